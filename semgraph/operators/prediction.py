@@ -1,0 +1,154 @@
+"""Filling gaps in the graph from its structure and its vectors: missing types and links."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from semgraph.functions.matrices import sum_by_label, to_lists, to_matrix, unit_rows
+from semgraph.functions.vectors import is_nonzero
+from semgraph.model import ENTITY_KEY, Graph
+from semgraph.operators.blocks import Side, Tiling, combine_chunks, sum_vectors
+from semgraph.operators.graph.walks import both_ways
+from semgraph.operators.keyed import first_row, top_rows
+from semgraph.operators.vector.index import VectorIndex
+from semgraph.runtime import materialize, measure, spread
+
+CHUNK_ROWS = 16384
+BLOCK_ROWS = 1024
+POSITION_SIZE = 96
+
+
+def embedded_entities(nodes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The given vertices whose id is that of a non-zero vector, with its ``embedding``."""
+    stored = vectors.where(is_nonzero("embedding")).selectExpr(
+        "db_id", "vector_id AS entity_id", "embedding"
+    )
+    return nodes.join(stored.hint("merge"), ENTITY_KEY)
+
+
+def fit_type_model(examples: DataFrame, ridge: float = 1.0) -> DataFrame:
+    """A linear classifier as one row of ``weights`` per ``entity_type``.
+
+    It is ridge regression on unit embeddings, which wrong labels barely disturb. One pass gives
+    the sums per type and the Gram matrix, whose size depends on the dimension alone.
+    """
+
+    def moments(chunk: pa.Table) -> pa.Table:
+        units = unit_rows(to_matrix(chunk["embedding"]))
+        types = chunk["entity_type"].combine_chunks().dictionary_encode()
+        sums = sum_by_label(units, types.indices.to_numpy())[1]
+        dim = units.shape[1]
+        return pa.table(
+            {
+                "axis": pa.array([*range(dim), *[None] * len(sums)], pa.int32()),
+                "entity_type": pa.array([None] * dim + types.dictionary.to_pylist(), pa.string()),
+                "weights": to_lists(np.vstack([units.T @ units, sums])),
+            }
+        )
+
+    schema = "axis int, entity_type string, weights array<double>"
+    partial = combine_chunks(examples.select("entity_type", "embedding"), moments, schema, CHUNK_ROWS)
+    totals = materialize(sum_vectors(partial, "weights").selectExpr("*", "'' AS scope"))
+
+    def solve(sums: pa.Table, axes: pa.Table) -> pa.Table:
+        gram = to_matrix(axes.sort_by("axis")["weights"])
+        weights = np.linalg.solve(gram + ridge * np.eye(len(gram)), to_matrix(sums["weights"]).T)
+        return pa.table({"entity_type": sums["entity_type"], "weights": to_lists(weights.T)})
+
+    types = Side(totals.where("axis IS NULL"), "entity_type", BLOCK_ROWS)
+    tiling = Tiling(types, Side(totals.where("axis IS NOT NULL")), ["scope"])
+    return tiling.apply(solve, "entity_type string, weights array<double>")
+
+
+def predict_types(entities: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the best scoring type of each ``embedding`` as ``predicted``; null without a model."""
+
+    def best(block: pa.Table, types: pa.Table) -> pa.Table:
+        types = types.sort_by("entity_type")
+        scores = unit_rows(to_matrix(block["embedding"])) @ to_matrix(types["weights"]).T
+        predicted = types["entity_type"].take(scores.round(12).argmax(axis=1))
+        return pa.table({"node_key": block["node_key"], "predicted": predicted, "fit": scores.max(1)})
+
+    asked = Side(entities.selectExpr("'' AS scope", "node_key", "embedding"), "node_key", BLOCK_ROWS)
+    known = Side(model.selectExpr("'' AS scope", "*"), "entity_type", BLOCK_ROWS)
+    scored = Tiling(asked, known, ["scope"]).apply(best, "node_key long, predicted string, fit double")
+    return entities.join(first_row(scored, ["node_key"], "fit DESC, predicted"), "node_key", "left")
+
+
+def suggest_links(graph: Graph, vectors: DataFrame, relation: str, top: int = 10) -> DataFrame:
+    """For each entity linked by ``relation``, the ``top`` such entities it most likely lacks.
+
+    Every member gets a position: a random signature plus a projection of its vector, averaged over
+    its neighbourhood three times (Chen et al., "Fast and Accurate Network Embeddings via Very
+    Sparse Random Projection"). Members with common contacts or similar vectors end up close, so a
+    search of the positions finds them, and the contacts of a hub are never paired.
+    """
+    edges = graph.entity_edges.where((F.col("label") == relation) & F.expr("src != dst"))
+    links = materialize(both_ways(edges, "db_id").drop("forward").distinct())
+    positions = _positions(graph, vectors, links)
+    # The members it is linked to may all come first, so each asks for that many more.
+    queries = positions.selectExpr(
+        "db_id", "vector_id AS exclude_id", "embedding AS query_vector", f"int(degree + {top}) AS k"
+    )
+    unlinked = (
+        VectorIndex.build(positions.drop("degree"))
+        .candidates(queries, by=["exclude_id"])
+        .selectExpr("exclude_id AS node", "vector_id AS next", "round(1 - score, 6) AS score")
+        .join(links, ["node", "next"], "left_anti")
+    )
+    return top_rows(unlinked, ["node"], "score DESC, next", top).selectExpr(
+        "node AS node_key", "rank", "next AS suggested_key", "score"
+    )
+
+
+def hidden_link_recall(suggestions: DataFrame, known: DataFrame, hidden: DataFrame) -> DataFrame:
+    """Of the pairs of members that only ``hidden`` edges join, the share suggested by either end."""
+    known = known.where("src != dst")
+    members = known.selectExpr("explode(array(src, dst)) AS member")
+    suggested = suggestions.selectExpr("node_key AS src", "suggested_key AS dst")
+    wanted, linked, found = (
+        rows.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b", f"'{kind}' AS kind")
+        for kind, rows in (("hidden", hidden), ("known", known), ("suggested", suggested))
+    )
+    for end in ("a", "b"):
+        wanted = wanted.join(members, F.expr(f"{end} = member"), "left_semi")
+    pairs = wanted.union(linked).union(found).groupBy("a", "b").agg(
+        *(F.expr(f"any(kind = '{kind}') AS {kind}") for kind in ("hidden", "known", "suggested"))
+    )
+    return pairs.where("a != b AND hidden AND NOT known").selectExpr(
+        "count(*) AS hidden_pairs", "count_if(suggested) AS found", "avg(int(suggested)) AS share"
+    )
+
+
+def _positions(graph: Graph, vectors: DataFrame, links: DataFrame) -> DataFrame:
+    members = links.select("db_id", "node").distinct()
+    around = measure(links.union(members.selectExpr("*", "node")))
+    projected = spread(vectors, "vector_id").select(
+        "db_id", F.expr("vector_id AS entity_id"), _projection("embedding").alias("meaning")
+    )
+    signs = [f"bit_get(xxhash64({i // 64}, node), {i % 64}) * 2 - 1" for i in range(POSITION_SIZE)]
+    start = ", ".join(f"float({sign} + nvl(meaning[{i}], 0))" for i, sign in enumerate(signs))
+    positions = (
+        members.join(graph.entities.selectExpr("node_key AS node", "entity_id"), "node")
+        .join(projected, ENTITY_KEY, "left")
+        .selectExpr("node", f"array({start}) AS embedding")
+    )
+    mean = ", ".join(f"float(sum(embedding[{i}]) / count(*))" for i in range(POSITION_SIZE))
+    for _ in range(3):
+        positions = (
+            positions.selectExpr("node AS next", "embedding")
+            .join(around.for_join, "next")
+            .groupBy("db_id", "node")
+            .agg(F.expr(f"array({mean}) AS embedding"), F.expr("count(*) - 1 AS degree"))
+        )
+    return materialize(positions.withColumnRenamed("node", "vector_id"))
+
+
+def _projection(column: str) -> Column:
+    def project(embeddings: pa.Array) -> pa.Array:
+        units = unit_rows(to_matrix(embeddings))
+        basis = np.random.default_rng(0).standard_normal((units.shape[1], POSITION_SIZE))
+        return to_lists((units @ basis).astype(np.float32))
+
+    return F.arrow_udf(project, "array<float>")(column)
