@@ -28,7 +28,6 @@ from semgraph.runtime import concurrently, join_side, materialize
 
 SEARCHES = ("vector_nearest_neighbors", "vector_query_by_id", "cross_join_query")
 _VERTEX = "to_json(struct(node_key, entity_id AS id, name, description, entity_type AS type))"
-_METADATA = "try_parse_json(metadata) AS metadata"
 
 
 class Execution(NamedTuple):
@@ -85,6 +84,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
+def _vector_json(fields: str, metadata: str = "nvl(metadata, 'null')") -> str:
+    """SQL for an object of the non-null ``fields`` and the metadata, whose text stays as it is."""
+    return f"""concat('{{"metadata":', {metadata}, ',', substr(to_json(struct({fields})), 2))"""
+
+
 def _write_graph(store: Store, run: DataFrame) -> Graph:
     entities = _using(run, "graph_create_entity").selectExpr(
         "seq", "db_id", "'create_entity' AS op", "id AS entity_id", "name", "description"
@@ -137,9 +141,7 @@ def _write_results(run: DataFrame, graph: Graph, vectors: DataFrame, items: Scre
         """to_json(struct(edge_key, rel_id AS id, src, dst, label AS relation,
                           map_from_entries(props) AS properties))""",
     )
-    added = _using(run, "vector_add").selectExpr(
-        "seq", "to_json(struct(id, try_parse_json(nvl(metadata, '{}')) AS metadata))"
-    )
+    added = _using(run, "vector_add").selectExpr("seq", _vector_json("id", "nvl(metadata, '{}')"))
     counts = changes.batch_counts(vectors, items).withColumnRenamed("call_id", "seq")
     bulk = _using(run, "vector_batch_add", "vector_batch_delete").select("seq", "tool")
     counted = bulk.join(counts, "seq", "left").fillna(0)
@@ -157,11 +159,9 @@ def _lookup_results(run: DataFrame, graph: Graph, history: DataFrame) -> DataFra
     oldest = join_side(first_row(named, ENTITY_KEY, "created_seq NULLS FIRST, node_key"))
     entities = asked.join(oldest, ENTITY_KEY).where("nvl(created_seq < seq, true)")
     reads = _using(run, "vector_get").select("seq", "db_id", "id", "include_vector")
-    vector = f"struct(vector_id AS id, {_METADATA}, IF(include_vector, embedding, NULL) AS vector)"
+    vector = _vector_json("vector_id AS id, IF(include_vector, embedding, NULL) AS vector")
     vectors = visible_versions(reads, history, "id").join(reads, "seq")
-    return materialize(
-        entities.selectExpr("seq", _VERTEX).union(vectors.selectExpr("seq", f"to_json({vector})"))
-    )
+    return materialize(entities.selectExpr("seq", _VERTEX).union(vectors.selectExpr("seq", vector)))
 
 
 def _neighbor_results(run: DataFrame, graph: Graph) -> DataFrame:
@@ -199,9 +199,9 @@ def _search_results(
     )
     queries = materialize(hybrid.with_defaults(resolved).where(is_nonzero("query_vector")))
     rows = "".join(f", {name}_row" for name in tables)
-    hit = f"""to_json(struct(vector_id AS id, score, {_METADATA}, embedding AS vector,
-                             neighbor_keys{rows})) AS hit"""
-    listed = f"concat('[', array_join(sort_array(collect_list(struct(rank, {hit}))).hit, ','), ']')"
+    hit = _vector_json(f"vector_id AS id, score, embedding AS vector, neighbor_keys{rows}")
+    ranked = f"sort_array(collect_list(struct(rank, {hit} AS hit))).hit"
+    listed = f"concat('[', array_join({ranked}, ','), ']')"
     hits = hybrid.answer(queries, graph, history, tables)
     return materialize(hits.groupBy("request_id").agg(F.expr(listed)))
 

@@ -32,5 +32,7 @@ verdicts AS (
                      AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE'], json_type(given, '$.vector[*]')))
                 THEN 'bad_vector'
                 ELSE 'ok' END AS verdict
-    FROM invocations LEFT JOIN tools USING (tool)
+    -- Merging into an empty object keeps the last of repeated keys.
+    FROM (SELECT * REPLACE (json_merge_patch('{}', given) AS given) FROM invocations)
+    LEFT JOIN tools USING (tool)
 )

@@ -17,8 +17,15 @@ SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    local_memory: str | None = None,
 ) -> SparkSession:
-    """Start or reuse a session; without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("semgraph").config(map={**SETTINGS, **(settings or {})})
+    """Start or reuse a session; without ``master``, spark-submit decides where it runs.
+
+    ``local_memory`` is the heap size, such as '8g', of a JVM that this call starts.
+    """
+    memory = {"spark.driver.memory": local_memory} if local_memory else {}
+    builder = SparkSession.builder.appName("semgraph")
+    builder = builder.config(map={**SETTINGS, **memory, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
