@@ -17,8 +17,9 @@ DEFAULT_K = 10
 MAX_K = 200
 MAX_DEPTH = 5
 
-VECTOR_KEY = ["db_id", "vector_id"]
-ENTITY_KEY = ["db_id", "entity_id"]
+# Spark sorts far faster when the first column of a key is the one that tells rows apart.
+VECTOR_KEY = ["vector_id", "db_id"]
+ENTITY_KEY = ["entity_id", "db_id"]
 
 
 def entities_of(nodes: DataFrame) -> DataFrame:

@@ -97,27 +97,25 @@ class SplitTable:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], split_by: str):
         table = measure(rows)
-        self.rows, self._keys, self._hot = table.rows, list(keys), None
-        matches = table.for_join
+        self.rows, self._matches = table.rows, table.for_join
+        self._keys, self._hot = list(keys), None
         if not table.is_small:
             parts = F.expr(f"ceil(count(*) / {PART_ROWS}) AS _parts")
             hot = measure(self.rows.groupBy(*keys).agg(parts).where("_parts > 1"))
-            if hot.count:
+            if not hot.is_empty:
                 self._hot = hot.for_join
-                matches = self._with_part(matches, f"pmod(xxhash64({split_by}), nvl(_parts, 1))")
-        self._join_keys = self._keys if self._hot is None else [*keys, "_part"]
-        self._matches = matches.withColumnsRenamed({key: f"_on_{key}" for key in self._join_keys})
-
-    def join(self, probes: DataFrame, how: str = "inner", condition: str = "true") -> DataFrame:
-        """Join ``probes`` on the keys. A left join keeps a probe once per part without a match."""
-        if self._hot is not None:
-            probes = self._with_part(probes, "explode(sequence(0L, nvl(_parts, 1) - 1))")
-        on = " AND ".join([*(f"{key} = _on_{key}" for key in self._join_keys), f"({condition})"])
-        joined = probes.join(self._matches, F.expr(on), how)
-        return joined.drop("_part", *(f"_on_{key}" for key in self._join_keys))
+                self._matches = self._with_part(self.rows, f"pmod(xxhash64({split_by}), _parts)")
+
+    def join(self, probes: DataFrame) -> DataFrame:
+        """The inner join of ``probes`` with the table on its keys."""
+        if self._hot is None:
+            return probes.join(self._matches, self._keys)
+        repeated = self._with_part(probes, "explode(sequence(0L, _parts - 1))")
+        return repeated.join(self._matches, [*self._keys, "_part"]).drop("_part")
 
     def _with_part(self, rows: DataFrame, part: str) -> DataFrame:
-        return rows.join(self._hot, self._keys, "left").selectExpr(*rows.columns, f"{part} AS _part")
+        counted = rows.join(self._hot, self._keys, "left").fillna({"_parts": 1})
+        return counted.selectExpr("* EXCEPT (_parts)", f"{part} AS _part")
 
 
 def combine_chunks(

@@ -32,7 +32,7 @@ REQUIRED_ARGUMENTS = {
 # The properties that an entity update may set, and the columns that hold them.
 ENTITY_PROPERTIES = {"name": "name", "description": "description", "type": "entity_type"}
 
-REL_KEY = ["db_id", "rel_id"]
+REL_KEY = ["rel_id", "db_id"]
 
 
 def screen_calls(calls: DataFrame, spaces: DataFrame | None = None) -> Screened:
@@ -272,10 +272,10 @@ def _resolve(graph: Graph, calls: DataFrame, target: str) -> DataFrame:
     vertices = _dated(graph.nodes).selectExpr(
         "db_id", f"{_handle()} AS handle", "node_key", "created_seq"
     )
-    key = ["db_id", "handle"]
+    key = ["handle", "db_id"]
     holders = SplitTable(vertices.join(named, key, "left_semi"), key, "node_key")
     for end, handle in ends.items():
-        found = holders.join(calls.selectExpr("*", f"{handle} AS handle"), condition=_after("seq"))
+        found = holders.join(calls.selectExpr("*", f"{handle} AS handle")).where(_after("seq"))
         calls = found.selectExpr(*calls.columns, f"node_key AS {end}")
     return calls
 

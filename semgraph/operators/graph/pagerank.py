@@ -31,7 +31,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.008) -> D
     weighted = edges.join(join_side(edges.groupBy("src").count()), "src").selectExpr(
         "db_id", "src AS node_key", "dst", f"{damping}D / count AS share"
     )
-    links = SplitTable(weighted.hint("rebalance", "db_id"), ["db_id", "node_key"], "dst")
+    links = SplitTable(weighted.hint("rebalance", "db_id"), ["node_key", "db_id"], "dst")
     base = graph.entities.selectExpr("db_id", "node_key", "1D AS mass")
     head_start = combine_chunks(
         links.rows.sortWithinPartitions("db_id"),

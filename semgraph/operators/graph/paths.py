@@ -6,18 +6,20 @@ never walk on from them, and each landmark is searched once on behalf of all pai
 avoids all landmarks or passes one, so the shorter of the two answers is exact.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, Graph
-from semgraph.operators.blocks import SplitTable
 from semgraph.operators.graph.walks import (
     CLOSES,
+    Steps,
     closed_trails,
     explore,
+    lane,
     number_searches,
     starts,
-    steps_in,
 )
 from semgraph.operators.keyed import first_row, top_rows
 from semgraph.runtime import Measured, concurrently, join_side, measure
@@ -45,19 +47,18 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
         .agg(F.expr("max(radius) AS depth"), F.expr("max(longest) AS longest_from")),
         longest="coalesce(max(longest_from), 0)",
     )
-    links, landmarks = concurrently(
-        pairs.sparkSession,
-        lambda: _links(asked, searches),
-        lambda: _landmarks(graph, searches.for_join),
+    spark = pairs.sparkSession
+    links, landmarks, steps = concurrently(
+        spark,
+        partial(_links, asked, searches),
+        partial(_landmarks, graph, searches),
+        partial(Steps, graph.edges, searches),
     )
-    moves = steps_in(graph.edges, searches.for_join.selectExpr("db_id", "'both' AS lane"))
-    seeds = starts(graph, searches.for_join).drop(*ENTITY_KEY)
-    free = moves.join(landmarks.for_join, "node", "left_anti") if landmarks.count else moves
-    trails = _meet_half_way(links, seeds, free, searches.metrics["deepest"])
-    if landmarks.count:
-        trails = trails.unionByName(
-            _pass_landmarks(links, seeds, moves, landmarks.rows, searches.metrics["longest"])
-        )
+    seeds = starts(graph, searches)
+    avoiding = partial(_meet_half_way, links, seeds, steps, landmarks, searches.metrics["deepest"])
+    passing = partial(_pass_landmarks, links, seeds, steps, landmarks, searches.metrics["longest"])
+    routes = [avoiding] if landmarks.is_empty else [avoiding, passing]
+    trails = reduce(DataFrame.unionByName, concurrently(spark, *routes))
     best = first_row(trails.where("hops <= longest"), _LINK_KEY, "hops, edge_keys, node_keys")
     answers = best.join(links.for_join, _LINK_KEY).withColumnRenamed("longest", "depth")
     return pairs.join(join_side(answers.drop("search", "other")), PAIR_KEY, "left")
@@ -78,52 +79,56 @@ def _links(asked: DataFrame, searches: Measured) -> Measured:
     return measure(linked.withColumnRenamed("depth", "longest"), closed="count_if(search = other)")
 
 
-def _landmarks(graph: Graph, searches: DataFrame) -> Measured:
+def _landmarks(graph: Graph, searches: Measured) -> Measured:
     hubs = (
         graph.edges.selectExpr("db_id", "explode(array(src, dst)) AS node")
         .groupBy("db_id", "node")
         .count()
         .where(f"count > {LANDMARK_DEGREE}")
-        .join(searches, "db_id", "left_semi")
+        .join(searches.for_join, "db_id", "left_semi")
     )
     largest = top_rows(hubs, ["db_id"], "count DESC, node", LANDMARKS_PER_NAMESPACE)
     return measure(largest.select("node"))
 
 
-def _meet_half_way(links: Measured, seeds: DataFrame, moves: DataFrame, radius: int) -> DataFrame:
-    steps = SplitTable(moves, ["lane", "node"], "edge_key")
-    track = max(radius, 1)
-    reached = explore(seeds.selectExpr("*", "'both' AS route"), steps, radius, track)
+def _meet_half_way(
+    links: Measured, seeds: DataFrame, steps: Steps, landmarks: Measured, radius: int
+) -> DataFrame:
+    """Trails that pass no landmark, found at their middle edge."""
+    track, near = max(radius, 1), "2 * hops < longest_from"
+    seeds = seeds.selectExpr("*", f"{lane()} AS lane")
+    reached = explore(seeds, steps, track=track, subsets=[near], halt_at=landmarks)
     targets = (
-        reached.selectExpr("search AS other", "node AS next", "struct(*) AS far")
+        reached.rows.selectExpr("search AS other", "node AS next", "struct(*) AS far")
         .join(links.for_join.selectExpr(*_LINK_KEY), "other")
         .where("2 * far.hops <= longest")
     )
     met = (
-        steps.join(reached.where("2 * hops < longest_from"))
-        .join(targets, ["search", "next"])
-        .where(f"far.hops - hops IN (0, 1) AND (search != other OR ({CLOSES}))")
+        steps.follow(reached.where(near).without(landmarks, "node"))
+        .join(targets, ["next", "search"])
+        .where(f"far.hops - hops IN (0, 1) AND (search != other OR {CLOSES})")
     )
     return met.selectExpr(*_LINK_KEY, *_bridged(track))
 
 
 def _pass_landmarks(
-    links: Measured, seeds: DataFrame, moves: DataFrame, landmarks: DataFrame, longest: int
+    links: Measured, seeds: DataFrame, steps: Steps, landmarks: Measured, longest: int
 ) -> DataFrame:
     """Trails from a start to a landmark and on to the other id, or to a second start."""
-    steps = SplitTable(moves, ["lane", "node"], "edge_key")
-    roots = landmarks.selectExpr("node AS search", "'both' AS route", f"{longest} AS depth", "node")
-    reached = explore(roots, steps, longest, track=longest)
+    roots = landmarks.rows.selectExpr(
+        "node AS search", f"{lane()} AS lane", f"{longest} AS depth", "node"
+    )
+    half = "2 * hops <= depth"
+    reached = explore(roots, steps, track=longest, subsets=[half])
     seeds = seeds.select("search", "node")
-    arrivals = reached.selectExpr(
-        "search AS landmark", "node", "hops", f"{_nodes(longest)} AS nodes", f"{_edges(longest)} AS edges"
-    ).join(seeds, "node")
-    nearest = join_side(top_rows(arrivals, ["landmark", "search"], "hops, node", 2))
+    paths = [f"{_nodes(longest)} AS nodes", f"{_edges(longest)} AS edges"]
+    arrivals = reached.rows.selectExpr("search AS landmark", "node", "hops", *paths).join(seeds, "node")
+    nearest = join_side(top_rows(arrivals, ["search", "landmark"], "hops, node", 2))
     onward = nearest.selectExpr("landmark", "search AS other", "rank", "struct(*) AS far")
     trails = (
         links.rows.join(nearest.where("rank = 1"), "search")
         .withColumn("rank", F.expr("IF(search = other, 2, 1)"))
-        .join(onward, ["landmark", "other", "rank"])
+        .join(onward, ["other", "landmark", "rank"])
         .selectExpr(
             *_LINK_KEY,
             "hops + far.hops AS hops",
@@ -133,27 +138,26 @@ def _pass_landmarks(
     )
     if not links.metrics["closed"]:
         return trails
-    returning = seeds.join(links.for_join.where("search = other").selectExpr(*_LINK_KEY), "search")
-    return trails.unionByName(_cycles(reached, steps, join_side(returning), longest))
+    returning = seeds.join(links.for_join.where("search = other"), "search")
+    returning = returning.selectExpr("node AS start", "other", "longest")
+    return trails.unionByName(_cycles(reached.where(half), steps, returning, longest))
 
 
-def _cycles(reached: DataFrame, steps: SplitTable, returning: DataFrame, track: int) -> DataFrame:
+def _cycles(around: Measured, steps: Steps, returning: DataFrame, track: int) -> DataFrame:
     """The cycles that close in the landmarks' searches, turned to begin at a start they pass.
 
     A cycle of up to five edges stays within two hops of its landmark. That close to the root, if
     a vertex's shortest cycle passes the landmark, the search closes an equally short one over it.
     """
-    return (
-        closed_trails(reached, steps)
-        .selectExpr(*_bridged(track))
-        .selectExpr("*", "posexplode(slice(node_keys, 1, hops)) AS (turn, node)")
-        .join(returning, "node")
-        .selectExpr(
-            *_LINK_KEY,
-            "hops",
-            "slice(concat(slice(node_keys, 1, hops), node_keys), turn + 1, hops + 1) AS node_keys",
-            "slice(concat(edge_keys, edge_keys), turn + 1, hops) AS edge_keys",
-        )
+    passed = around.rows.selectExpr("*", f"posexplode({_nodes(track)}) AS (turn, start)")
+    cycles = closed_trails(measure(passed.join(returning, "start")), around, steps)
+    return cycles.selectExpr("other", "longest", "turn", *_bridged(track)).selectExpr(
+        "other AS search",
+        "other",
+        "longest",
+        "hops",
+        "slice(concat(slice(node_keys, 1, hops), node_keys), turn + 1, hops + 1) AS node_keys",
+        "slice(concat(edge_keys, edge_keys), turn + 1, hops) AS edge_keys",
     )
 
 

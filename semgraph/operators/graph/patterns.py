@@ -135,9 +135,8 @@ def _follow(rows: DataFrame, edge: Edge, steps: SplitTable) -> DataFrame:
     lengths = []
     for hops in range(edge.max_hops + 1):
         if hops:
-            rows = steps.join(rows, condition="NOT array_contains(_used, _edge)").selectExpr(
-                *bound, "_next AS _at", "concat(_used, array(_edge)) AS _used"
-            )
+            moved = steps.join(rows).where("NOT array_contains(_used, _edge)")
+            rows = moved.selectExpr(*bound, "_next AS _at", "concat(_used, array(_edge)) AS _used")
         if hops >= edge.min_hops:
             walked = f"slice(_used, size(_used) - {hops} + 1, {hops})" + ("[0]" if single else "")
             lengths.append(rows.selectExpr("*", f"{walked} AS `{edge.name}`"))

@@ -84,11 +84,12 @@ def similar_pairs(graph: Graph, threshold: float = 0.5, min_shared: int = 2) ->
         .selectExpr("member", "set_id", "size", "size - earlier AS rest")
         .where(f"rest >= {min_shared} AND rest * {bottom} >= {top} * size")
     )
-    smaller = prefixes.where(enough("rest", "size", "size")).toDF("member", "set_a", "size_a", "rest_a")
-    candidates = SplitTable(smaller, ["member"], "set_a").join(
-        prefixes.toDF("member", "set_b", "size_b", "rest_b"),
-        condition="(size_a < size_b OR (size_a = size_b AND set_a < set_b)) AND "
-        + enough("least(rest_a, rest_b)", "size_a", "size_b"),
+    smaller = prefixes.where(enough("rest", "size", "size"))
+    candidates = (
+        SplitTable(smaller.toDF("member", "set_a", "size_a", "rest_a"), ["member"], "set_a")
+        .join(prefixes.toDF("member", "set_b", "size_b", "rest_b"))
+        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(enough("least(rest_a, rest_b)", "size_a", "size_b"))
     )
     pairs = join_side(candidates.select("set_a", "size_a", "set_b", "size_b").distinct())
     return (

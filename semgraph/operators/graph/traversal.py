@@ -4,29 +4,30 @@ A trail uses no edge twice; its vertices may repeat and may have any label. A re
 all entities of its namespace that have its ``entity_id``.
 """
 
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, MAX_DEPTH, TYPE, Graph
-from semgraph.operators.blocks import SplitTable
 from semgraph.operators.graph.walks import (
-    advance,
-    both_ways,
+    DUE,
+    Steps,
     closed_trails,
     explore,
-    in_time,
     lane,
     number_searches,
     starts,
-    steps_in,
 )
-from semgraph.runtime import Measured, join_side, measure
+from semgraph.runtime import Measured, concurrently, join_side, measure
 
 # The depth of each kind of request that gives none.
 DEFAULT_DEPTHS = {"neighbors": 1, "paths": 5, "traverse": 3, "subgraph": 2, "similarity": 2}
 
+_TYPE_ENDS = ("src_is_type", "dst_is_type")
+
 
 class Reach(NamedTuple):
     """Distinct searches with their ids, and per ``search`` each ``node_key`` with its ``hops``."""
@@ -54,28 +55,23 @@ def reach(graph: Graph, asks: DataFrame) -> Reach:
     """
     distinct = asks.where("entity_id IS NOT NULL").selectExpr(*search_key(asks)).distinct()
     searches = number_searches(distinct)
-    route = lane("'both'", "nullif(relation, '')")
-    seeds = starts(graph, searches.for_join)
+    own_lane = lane("nullif(relation, '')")
+    seeds = starts(graph, searches).selectExpr("* EXCEPT (relation)", f"{own_lane} AS lane")
     if searches.metrics["deepest"] <= 1:
-        arrivals = (
-            both_ways(graph.edges.drop("db_id"), "*")
-            .join(seeds, "node")
-            .where(f"relation IN ('', label) AND {in_time(asks)}")
-        )
-        found = arrivals.selectExpr("search", "next AS node_key", "1 AS hops").distinct()
+        steps, first = _prepare(seeds, lambda: Steps(graph.edges, searches))
+        found = steps.follow(first).selectExpr("search", "next AS node_key", "1 AS hops").distinct()
     else:
-        lanes = searches.for_join.selectExpr("db_id", f"{route} AS lane")
-        steps = SplitTable(steps_in(graph.edges, lanes), ["lane", "node"], "edge_key")
-        seeds = seeds.selectExpr("search", f"{route} AS route", *search_key(asks)[3:], "node")
-        reached = explore(seeds, steps, searches.metrics["deepest"], track=1)
+        steps = Steps(graph.edges, searches)
+        near, far = "2 * hops < depth", "2 * hops <= depth"
+        reached = explore(seeds, steps, track=1, subsets=[near, far])
         ends = "explode(array(nvl(node_0, node), nvl(far.node_0, next))) AS node_key"
         returned = (
-            closed_trails(reached, steps)
+            closed_trails(reached.where(near), reached.where(far), steps)
             .selectExpr("search", ends, "hops + 1 + far.hops AS hops")
             .groupBy("search", "node_key")
             .agg(F.expr("min(hops) AS hops"))
         )
-        found = returned.union(reached.where("hops > 0").selectExpr("search", "node", "hops"))
+        found = returned.union(reached.rows.where("hops > 0").selectExpr("search", "node", "hops"))
     return Reach(searches, graph.only_entities(found, "node_key"))
 
 
@@ -107,20 +103,25 @@ def traverse(graph: Graph, requests: DataFrame) -> DataFrame:
 
     A direction other than 'out' or 'in' means both.
     """
-    direction = "IF(direction IN ('out', 'in'), direction, 'both')"
-    named = f"transform(array_distinct(array_compact(relations)), one -> {lane(direction, 'one')})"
-    lanes = f"IF(array_size(relations) > 0, {named}, array({lane(direction)})) AS lanes"
-    searches = with_depth(requests, "traverse").selectExpr("request_id", *ENTITY_KEY, "depth", lanes)
+    labels = "IF(array_size(relations) > 0, array_distinct(array_compact(relations)), array(NULL))"
+    ways = """CASE direction WHEN 'out' THEN array(true, NULL) WHEN 'in' THEN array(false, NULL)
+                             ELSE array(true, false, NULL) END"""
+    lanes = f"flatten(transform({labels}, one -> transform({ways}, way -> {lane('one', 'way')})))"
+    searches = with_depth(requests, "traverse").selectExpr(
+        "request_id", *ENTITY_KEY, "depth", f"{lanes} AS lanes"
+    )
     ends = graph.entities.selectExpr("node_key AS node", "entity_id AS end_id")
-    return _trails(graph, searches, ("out", "in", "both")).join(ends, "node").drop("node")
+    return _trails(graph, searches, directed=True).join(ends, "node").drop("node")
 
 
 def subgraph_paths(graph: Graph, requests: DataFrame) -> DataFrame:
     """Every undirected trail. Unless ``include_types``, type vertices are walked but not shown."""
     searches = with_depth(requests, "subgraph").selectExpr(
-        "request_id", *ENTITY_KEY, "depth", "array('both') AS lanes", "include_types"
+        "request_id", *ENTITY_KEY, "depth", f"array({lane()}) AS lanes", "include_types"
     )
-    return _trails(graph, searches, ("both",)).drop("node")
+    shown = "include_types IS NOT FALSE OR IF(forward, dst_is_type, src_is_type) IS NULL"
+    marked = Graph(graph.nodes, _mark_type_ends(graph))
+    return _trails(marked, searches, *_TYPE_ENDS, shown=shown).drop("node")
 
 
 def extract_subgraphs(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -130,57 +131,64 @@ def extract_subgraphs(graph: Graph, requests: DataFrame) -> DataFrame:
     """
     searches = measure(
         with_depth(requests, "subgraph").selectExpr(
-            "request_id AS search", *ENTITY_KEY, "depth", "'both' AS route", "include_types"
-        ),
-        deepest="coalesce(max(depth), 0)",
+            "request_id AS search", *ENTITY_KEY, "depth", f"{lane()} AS lane", "include_types"
+        )
     )
-    lanes = searches.for_join.selectExpr("db_id", "route AS lane")
-    steps = SplitTable(steps_in(graph.edges, lanes, "label"), ["lane", "node"], "edge_key")
-    seeds = starts(graph, searches.for_join).drop(*ENTITY_KEY)
-    reached = explore(seeds, steps, searches.metrics["deepest"])
+    steps = Steps(_mark_type_ends(graph), searches, *_TYPE_ENDS)
+    reached = explore(starts(graph, searches), steps)
     nodes = (
-        reached.join(graph.nodes.selectExpr("node_key AS node", "label"), "node")
+        reached.rows.join(graph.nodes.selectExpr("node_key AS node", "label"), "node")
         .where(f"include_types IS NOT FALSE OR label != '{TYPE}'")
         .selectExpr("search", "'node'", "node", "label", "hops")
     )
-    walked = steps.join(reached.where("hops < depth"))
-    for end in ("node", "next"):
-        hidden = graph.types.selectExpr("node_key AS hidden")
-        walked = walked.join(hidden, F.expr(f"{end} = hidden AND NOT include_types"), "left_anti")
-    edges = walked.groupBy("search", F.lit("edge"), "edge_key", "label").agg(F.expr("min(hops) + 1"))
+    edges = (
+        steps.follow(reached.where(DUE))
+        .where("include_types IS NOT FALSE OR coalesce(src_is_type, dst_is_type) IS NULL")
+        .groupBy("search", F.lit("edge"), "edge_key", "label")
+        .agg(F.expr("min(hops) + 1"))
+    )
     return nodes.union(edges).toDF("request_id", "kind", "element_key", "label", "distance")
 
 
-def _trails(graph: Graph, requests: DataFrame, directions: tuple[str, ...]) -> DataFrame:
-    """Per request, each trail's ``node_keys``, ``edge_keys``, ``hops`` and last ``node``."""
-    searches = measure(requests, deepest="coalesce(max(depth), 0)")
-    lanes = searches.for_join.selectExpr("db_id", "explode(lanes) AS lane")
-    moves, shown = steps_in(graph.edges, lanes, directions=directions), "next IS NOT NULL"
-    if "include_types" in requests.columns:
-        types = graph.types.selectExpr("node_key AS next", "true AS to_type")
-        moves = moves.join(types, "next", "left")
-        shown += " AND (include_types IS NOT FALSE OR to_type IS NULL)"
-    steps = SplitTable(moves, ["lane", "node"], "edge_key")
+def _mark_type_ends(graph: Graph) -> DataFrame:
+    edges = graph.edges
+    for end, mark in zip(("src", "dst"), _TYPE_ENDS):
+        edges = edges.join(graph.types.selectExpr(f"node_key AS {end}", f"true AS {mark}"), end, "left")
+    return edges
+
+
+def _prepare(seeds: DataFrame, make_steps: Callable[[], Steps]) -> list:
+    return concurrently(seeds.sparkSession, make_steps, lambda: measure(seeds))
+
+
+def _trails(
+    graph: Graph, requests: DataFrame, *columns: str, directed: bool = False, shown: str = "true"
+) -> DataFrame:
+    """Per request, each trail in its ``lanes``: ``node_keys``, ``edge_keys`` and last ``node``."""
+    searches = measure(requests, deepest="coalesce(max(depth), 1)")
     fixed = [column for column in requests.columns if column not in ENTITY_KEY]
-    # Few seeds multiply into many trails, so their tasks must not be merged for being small.
-    tasks = requests.sparkSession.sparkContext.defaultParallelism
-    walkers = starts(graph, searches.for_join).repartition(tasks, "request_id", "node")
-    walkers = walkers.selectExpr(
-        *fixed,
-        "node",
+    seeds = starts(graph, searches).selectExpr(
+        "*",
         "0 AS hops",
         "array(node) AS node_keys",
         "CAST(array() AS array<bigint>) AS edge_keys",
+        "explode(lanes) AS lane",
     )
-    for remaining in range(searches.metrics["deepest"], 0, -1):
-        unused = "NOT array_contains(edge_keys, edge_key)"
-        walkers = advance(walkers, steps, "lanes", remaining, unused).selectExpr(
+    steps, walkers = _prepare(seeds, lambda: Steps(graph.edges, searches, *columns, directed=directed))
+    levels = []
+    while True:
+        moved = steps.follow(walkers).where("NOT array_contains(edge_keys, edge_key)")
+        level = moved.selectExpr(
             *fixed,
-            "coalesce(next, node) AS node",
-            "hops + int(next IS NOT NULL) AS hops",
+            "next AS node",
+            "hops + 1 AS hops",
             f"IF({shown}, concat(node_keys, array(next)), node_keys) AS node_keys",
-            "IF(next IS NOT NULL, concat(edge_keys, array(edge_key)), edge_keys) AS edge_keys",
+            "concat(edge_keys, array(edge_key)) AS edge_keys",
         )
-    return walkers.where("hops > 0").selectExpr(
-        "request_id", "node_keys", "edge_keys", "hops", "node"
-    )
+        if len(levels) + 1 == searches.metrics["deepest"]:
+            trails = reduce(DataFrame.union, levels, level)
+            return trails.selectExpr("request_id", "node_keys", "edge_keys", "hops", "node")
+        per_lane = f"posexplode(IF({DUE}, lanes, array(NULL))) AS (copy, lane)"
+        saved = measure(level.selectExpr("*", per_lane), DUE)
+        levels.append(saved.rows.where("copy = 0").drop("copy", "lane"))
+        walkers = saved.where(DUE)

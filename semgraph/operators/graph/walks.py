@@ -1,122 +1,134 @@
 """Moving many searches through a graph at once, one join per hop.
 
 A *step* is an edge in the orientation in which it is walked, from ``node`` to ``next``. A *lane*
-names the steps a search may take: a direction, with or without a label. It is part of the join
-key, so a search that passes a hub never looks at edges it would reject.
-
-Searches of different depths start at different hops and finish together at the last. A walk is
-therefore a single chain of at most ``MAX_DEPTH`` joins, which shares one copy of the steps and
-carries no finished search along.
+names the steps a search may take: those of one label or of any, perhaps in one direction only. It
+is part of the join key, so a search that passes a hub never looks at edges it would reject.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.blocks import SplitTable
-from semgraph.runtime import Measured, materialize, measure, spread
-
-_FORWARD = "struct(src AS node, dst AS next, true AS forward)"
-_BACKWARD = "struct(dst AS node, src AS next, false AS forward)"
+from semgraph.runtime import Measured, join_side, materialize, measure
 
-# A step closes a trail if it joins two branches of a search, the edge to a branch's root aside.
-CLOSES = "far.hops >= hops AND NOT far.edge_0 <=> coalesce(edge_0, edge_key)"
+STEP_KEY = ["node", "lane"]
+# The rows of a search that have hops left.
+DUE = "hops < depth"
+# A step from a reached vertex to the reached vertex ``far`` links two branches of a search tree.
+CLOSES = "hops + far.hops = 0 OR nvl(edge_0, edge_key) != nvl(far.edge_0, edge_key)"
 
 
-def lane(direction: str, label: str = "NULL") -> str:
-    """SQL for a lane, from SQL for 'out', 'in' or 'both' and for a label (null allows any)."""
-    return f"concat_ws('=', {direction}, {label})"
+def lane(label: str = "NULL", forward: str = "NULL") -> str:
+    """SQL for a lane, from SQL for its label and its direction; null allows any."""
+    arrow = f"CASE {forward} WHEN true THEN '>' WHEN false THEN '<' ELSE '' END"
+    return f"concat_ws('=', {arrow}, {label})"
 
 
 def both_ways(edges: DataFrame, *columns: str) -> DataFrame:
-    """Every edge from ``node`` to ``next`` in both orientations, a self-loop once."""
-    ways = f"inline(IF(src = dst, array({_FORWARD}), array({_FORWARD}, {_BACKWARD})))"
-    return edges.selectExpr(*columns, ways)
-
-
-def steps_in(
-    edges: DataFrame, lanes: DataFrame, *columns: str, directions: Sequence[str] = ("both",)
-) -> DataFrame:
-    """The steps of just those pairs of ``db_id`` and ``lane`` that are asked for."""
-    columns = ("edge_key", *columns, *(["created_seq"] if "created_seq" in edges.columns else []))
-    offered = ", ".join(lane(f"'{way}'", label) for way in directions for label in ("NULL", "label"))
-    ways = f"""inline(CASE WHEN src = dst OR startswith(lane, 'out') THEN array({_FORWARD})
-                           WHEN startswith(lane, 'in') THEN array({_BACKWARD})
-                           ELSE array({_FORWARD}, {_BACKWARD}) END)"""
-    return (
-        spread(edges, "edge_key")
-        .selectExpr("*", f"explode(array({offered})) AS lane")
-        .join(lanes, ["db_id", "lane"], "left_semi")
-        .selectExpr("lane", *columns, ways)
-        .drop("forward")
+    """Every edge from ``node`` to ``next``, ``forward`` and not; a self-loop only forward."""
+    forward = "struct(src AS node, dst AS next, true AS forward)"
+    backward = "struct(dst AS node, src AS next, false AS forward)"
+    return edges.selectExpr(
+        *columns, f"inline(IF(src = dst, array({forward}), array({forward}, {backward})))"
     )
 
 
+class Steps:
+    """The steps of the namespaces in ``searches``, with any further ``columns`` of their edges.
+
+    The edges are hashed over the tasks once, so those of a hub lie everywhere.
+    """
+
+    def __init__(self, edges: DataFrame, searches: Measured, *columns: str, directed: bool = False):
+        kept = ["edge_key", "label", *columns, *({"created_seq"} & {*edges.columns})]
+        wanted = edges.join(searches.for_join, "db_id", "left_semi")
+        hashed = materialize(wanted.selectExpr("src", "dst", *kept).repartition("edge_key"))
+        # A self-loop goes both ways but is one step, so it has a lane without a direction.
+        forward = "IF(node = next, NULL, forward)" if directed else "NULL"
+        lanes = f"explode(array({lane('NULL', forward)}, {lane('label', forward)})) AS lane"
+        self._rows = both_ways(hashed, *kept).selectExpr("*", lanes)
+
+    def follow(self, walkers: Measured) -> DataFrame:
+        """Each walker once per step that leaves its ``node`` in its ``lane``.
+
+        Few walkers are sent to the edges. Many are joined by a shuffle in which hubs are split.
+        """
+        if walkers.is_small:
+            moved = self._rows.join(walkers.for_join, STEP_KEY)
+        else:
+            places = join_side(walkers.rows.select(STEP_KEY).distinct())
+            needed = self._rows.join(places, STEP_KEY, "left_semi")
+            moved = SplitTable(needed, STEP_KEY, "edge_key").join(walkers.rows)
+        return in_time(moved)
+
+
 def number_searches(searches: DataFrame, **metrics: str) -> Measured:
     """Give distinct searches a compact id, ``search``, and observe the ``deepest`` of them."""
     numbered = searches.selectExpr("*", "monotonically_increasing_id() AS search")
     return measure(numbered, deepest="coalesce(max(depth), 0)", **metrics)
 
 
-def starts(graph: Graph, searches: DataFrame) -> DataFrame:
+def starts(graph: Graph, searches: Measured) -> DataFrame:
     """Each search at every entity, ``node``, that has its ``entity_id``."""
-    born = ["created_seq"] if "as_of" in searches.columns else []
-    entities = graph.entities.selectExpr(*ENTITY_KEY, "node_key AS node", *born)
-    placed = entities.join(searches, ENTITY_KEY)
-    return placed.where(in_time(searches)).drop(*born) if born else placed
-
-
-def in_time(searches: DataFrame) -> str:
-    """SQL that hides, from searches with an ``as_of``, whatever was created at or after it."""
-    return "nvl(created_seq < as_of, true)" if "as_of" in searches.columns else "true"
-
-
-def advance(
-    walkers: DataFrame, steps: SplitTable, lanes: str, remaining: int, condition: str
-) -> DataFrame:
-    """Every walker once with a null ``next``, and once more per step it can take if it is due."""
-    due = f"hops + {remaining} = depth"
-    probes = walkers.withColumn(
-        "lane", F.expr(f"explode(IF({due}, array_append({lanes}, NULL), array(NULL)))")
-    )
-    return steps.join(probes, "left", condition).where("lane IS NULL OR next IS NOT NULL")
-
-
-def explore(seeds: DataFrame, steps: SplitTable, deepest: int, track: int = 0) -> DataFrame:
-    """Breadth-first search: every ``node`` within ``depth`` of a search's seeds, at least ``hops``.
-
-    ``seeds`` has ``search``, its lane in ``route``, ``depth`` and ``node``. The first ``track``
-    vertices and edges of one shortest path are kept as ``node_0``, ``edge_0`` and so on: unlike
-    arrays, plain columns let Spark aggregate by hashing.
+    dated = {"created_seq"} & {*graph.nodes.columns}
+    entities = graph.entities.selectExpr(*ENTITY_KEY, "node_key AS node", *dated)
+    return in_time(entities.join(searches.for_join, ENTITY_KEY)).drop(*ENTITY_KEY, *dated)
+
+
+def in_time(rows: DataFrame) -> DataFrame:
+    """Hide from searches with an ``as_of`` whatever has a ``created_seq`` at or after it."""
+    timed = {"as_of", "created_seq"} <= {*rows.columns}
+    return rows.where("nvl(created_seq < as_of, true)") if timed else rows
+
+
+def explore(
+    seeds: DataFrame,
+    steps: Steps,
+    *,
+    track: int = 0,
+    subsets: Sequence[str] = (),
+    halt_at: Measured | None = None,
+) -> Measured:
+    """Undirected breadth-first search: each ``node`` within ``depth`` of a search's seeds.
+
+    ``seeds`` has ``search``, ``lane``, ``depth`` and ``node``; the result adds the least ``hops``.
+    The first ``track`` vertices and edges of one shortest path are kept as ``node_0``, ``edge_0``
+    and so on: unlike arrays, plain columns let Spark aggregate by hashing. The vertices in
+    ``halt_at`` can be reached but not passed.
     """
     fixed = [column for column in seeds.columns if column != "node"]
-    hops = "hops + int(next IS NOT NULL)"
-    preference = f"shiftleft(bigint({hops}), 56) + shiftrightunsigned(xxhash64(edge_key), 8)"
-    tracked = {
-        f"{kind}_{hop}": f"IF(next IS NOT NULL AND hops = {hop}, {source}, {kind}_{hop})"
-        for hop in range(track)
-        for kind, source in (("node", "node"), ("edge", "edge_key"))
-    }
-    kept = [F.expr(f"min_by({value}, {preference}) AS {name}") for name, value in tracked.items()]
-    walkers = seeds.selectExpr("*", "0 AS hops", *(f"bigint(NULL) AS {name}" for name in tracked))
-    for remaining in range(deepest, 0, -1):
-        walkers = (
-            advance(walkers, steps, "array(route)", remaining, in_time(seeds))
-            .groupBy(*fixed, F.expr("coalesce(next, node) AS node"))
-            .agg(F.expr(f"min({hops}) AS hops"), *kept)
+    trail = [f"{kind}_{hop}" for hop in range(track) for kind in ("node", "edge")]
+    best = [F.expr("min(hops) AS hops"), *(F.expr(f"min_by({c}, via) AS {c}") for c in trail)]
+    first = seeds.selectExpr(*fixed, "node", "0 AS hops", *(f"bigint(NULL) AS {c}" for c in trail))
+    levels = [measure(first, DUE, *subsets)]
+    while not (frontier := levels[-1].where(DUE)).is_empty:
+        hop = len(levels) - 1
+        taken = {f"node_{hop}": "node", f"edge_{hop}": "edge_key"}
+        sightings = steps.follow(frontier.without(halt_at, "node") if halt_at else frontier).selectExpr(
+            *fixed,
+            "next AS node",
+            "hops + 1 AS hops",
+            *(f"{taken.get(column, column)} AS {column}" for column in trail),
+            "edge_key AS via",
         )
-    return materialize(walkers.withColumnRenamed("route", "lane"))
+        # Without directions, a step can lead back by one level at most.
+        for level in levels[-2:]:
+            sightings = sightings.union(level.rows.where(f"depth > {hop}").selectExpr("*", "NULL"))
+        new = sightings.groupBy(*fixed, "node").agg(*best).where(f"hops > {hop}")
+        levels.append(measure(new, DUE, *subsets))
+    return reduce(Measured.union, levels)
 
 
-def closed_trails(reached: DataFrame, steps: SplitTable) -> DataFrame:
-    """Trails of at most ``depth`` edges from a seed to a seed, with a shortest for every seed.
+def closed_trails(near: Measured, far: Measured, steps: Steps) -> DataFrame:
+    """Trails from a seed to a seed that cross from a ``near`` to a ``far`` row of one search.
 
     A trail may not use an edge twice, so going there and back is none. It has to leave by one
-    branch of the search tree and return by another. Each row is a reached vertex, the step that
-    crosses over, and in ``far`` the reached vertex at its other end.
+    branch of the search tree and return by another, and for every seed a shortest such trail
+    crosses within half its length of the seeds. Each row has the step and the struct ``far``.
     """
-    far = reached.where("2 * hops <= depth").selectExpr("search", "node AS next", "struct(*) AS far")
-    crossing = steps.join(reached.where("2 * hops < depth"), condition=in_time(reached))
-    return crossing.join(far, ["search", "next"]).where(CLOSES)
+    ends = far.for_join.selectExpr("node AS next", "search", "struct(*) AS far")
+    return steps.follow(near).join(ends, ["next", "search"]).where(CLOSES)

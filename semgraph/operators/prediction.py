@@ -16,7 +16,7 @@ from semgraph.runtime import materialize, measure, spread
 
 CHUNK_ROWS = 16384
 BLOCK_ROWS = 1024
-POSITION_SIZE = 96
+POSITION_SIZE = 128
 
 
 def embedded_entities(nodes: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from semgraph.operators.namespaces import with_namespace_check
 from semgraph.runtime import join_side, materialize, spread
 
 ADDS = "op IN ('upsert', 'insert')"
-STORED_COLUMNS = [*VECTOR_KEY, "embedding", "metadata", "payload"]
+STORED_COLUMNS = ["db_id", "vector_id", "embedding", "metadata", "payload"]
 EMPTY_OBJECT = "'{}'"
 
 
@@ -82,7 +82,8 @@ def update_vectors(vectors: DataFrame, items: DataFrame) -> DataFrame:
     untouched, touched = _split(vectors, items)
     latest = items.groupBy(*VECTOR_KEY).agg(*_last_given("true"))
     updated = touched.join(latest, VECTOR_KEY).selectExpr(
-        *VECTOR_KEY,
+        "db_id",
+        "vector_id",
         "coalesce(new_embedding.value, embedding) AS embedding",
         "coalesce(new_metadata.value, metadata) AS metadata",
         "payload",
@@ -136,7 +137,8 @@ def final_rows(vectors: DataFrame, items: DataFrame) -> DataFrame:
         .selectExpr("*", "coalesce(upserted, stored, inserted) AS base")
         .where("base IS NOT NULL")
         .selectExpr(
-            *VECTOR_KEY,
+            "db_id",
+            "vector_id",
             *fields,
             f"IF(stored IS NULL, {EMPTY_OBJECT}, payload) AS payload",
             "fresh_seq",

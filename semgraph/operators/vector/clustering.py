@@ -24,13 +24,13 @@ from semgraph.functions.matrices import (
 )
 from semgraph.functions.vectors import is_nonzero
 from semgraph.operators.blocks import Side, Tiling, sum_vectors
-from semgraph.operators.keyed import first_row
 from semgraph.operators.vector.knn import SCORES_AT_ONCE
-from semgraph.runtime import materialize, measure, spill
+from semgraph.runtime import join_side, materialize, measure, spill, spread
 
 BLOCK_ROWS = 16384
 # Consecutive cells form pages of about this many vectors: the unit to which queries are sent.
 PAGE_ROWS = 4096
+CELLS_PER_SEED_BLOCK = 256
 MAX_ITERATIONS = 30
 # The share of vectors that must already be nearest to their own centre for iterating to stop.
 SETTLED_IN_BLOCK = 0.995
@@ -50,7 +50,7 @@ class Clustering(NamedTuple):
 def cluster(vectors: DataFrame) -> Clustering:
     """Learn the cells of every namespace. Zero vectors are members of none."""
     large = measure(vectors.groupBy("db_id").count().where(f"count > {BLOCK_ROWS}"))
-    if not large.count:
+    if large.is_empty:
         return _cluster_in_blocks(vectors)
     small = _cluster_in_blocks(vectors.join(large.for_join, "db_id", "left_anti"))
     rest = _cluster_across_blocks(vectors.join(large.for_join, "db_id", "left_semi"))
@@ -93,7 +93,7 @@ def _cluster_block(block: pa.Table) -> pa.Table:
     usable = units.any(axis=1)
     labels, centres = np.zeros(len(block), np.int64), units[:1]
     if usable.any():
-        labels[usable], centres = _kmeans(units[usable])
+        labels[usable], centres = _kmeans(units[usable], math.isqrt(usable.sum() - 1) + 1)
     numbers = np.arange(len(centres), dtype=np.int32)
     cells = pa.table(
         {
@@ -113,9 +113,9 @@ def _cluster_block(block: pa.Table) -> pa.Table:
     )
 
 
-def _kmeans(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _kmeans(units: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Labels without gaps, and centres that are exactly the mean directions of those labels."""
-    seeds = np.linspace(0, len(units) - 1, math.isqrt(len(units) - 1) + 1).astype(int)
+    seeds = np.linspace(0, len(units) - 1, cells).astype(int)
     closest = _closest(units, units[seeds])
     for _ in range(MAX_ITERATIONS):
         labels = np.unique(closest, return_inverse=True)[1]
@@ -147,18 +147,9 @@ def _with_cells(block: pa.Table, units: np.ndarray, labels: np.ndarray, cells: p
 
 def _cluster_across_blocks(vectors: DataFrame) -> Clustering:
     """Each cell keeps the ``previous`` centre that chose its members beside their mean."""
-    usable = materialize(
-        vectors.where(is_nonzero("embedding")).selectExpr("db_id", "vector_id", "embedding")
-    )
-    wanted = measure(usable.groupBy("db_id").agg(F.expr("ceil(sqrt(count(*))) AS cells")))
-    drawn = usable.join(wanted.for_join, "db_id").selectExpr(
-        "*", "int(pmod(xxhash64(vector_id), cells)) AS cell"
-    )
-    cells = spill(
-        first_row(drawn, CELL_KEY, "xxhash64(vector_id), vector_id").selectExpr(
-            *CELL_KEY, "CAST(embedding AS array<double>) AS centre"
-        )
-    )
+    vectors = materialize(spread(vectors, "vector_id"))
+    usable = vectors.where(is_nonzero("embedding")).selectExpr("db_id", "vector_id", "embedding")
+    cells = materialize(_first_centres(usable))
     for iteration in range(MAX_ITERATIONS):
         totals = _cell_totals(usable, cells)
         shares = totals.groupBy("db_id").agg(F.expr("sum(settled) / sum(size) AS share"))
@@ -177,6 +168,28 @@ def _cluster_across_blocks(vectors: DataFrame) -> Clustering:
     )
 
 
+def _first_centres(vectors: DataFrame) -> DataFrame:
+    """Where the iterations start: a few blocks of each namespace learn a share of its cells each."""
+    sizes = vectors.groupBy("db_id").agg(
+        F.expr("ceil(sqrt(count(*))) AS cells"), F.expr(f"ceil(2 * count(*) / {BLOCK_ROWS}) AS blocks")
+    )
+    placed = vectors.join(join_side(sizes), "db_id").selectExpr(
+        "*",
+        "int(pmod(xxhash64(vector_id), blocks)) AS block",
+        f"least(ceil(cells / {CELLS_PER_SEED_BLOCK}), blocks) AS learners",
+    )
+
+    def learn(block: pa.Table) -> pa.Table:
+        numbers = range(*(block[name][0].as_py() for name in ("block", "cells", "learners")))
+        units = unit_rows(to_matrix(block.sort_by("vector_id")["embedding"]))
+        centres = _kmeans(units, len(numbers))[1]
+        cells = pa.array(numbers[: len(centres)], pa.int32())
+        return pa.table({"db_id": block["db_id"][: len(cells)], "cell": cells, "centre": to_lists(centres)})
+
+    learners = placed.where("block < learners").groupBy("db_id", "block")
+    return learners.applyInArrow(learn, "db_id string, cell int, centre array<double>")
+
+
 def _cell_totals(vectors: DataFrame, cells: DataFrame) -> DataFrame:
     """One iteration: per cell the sum and number of its vectors, and how many it had before."""
     schema = "db_id string, cell int, sums array<double>"

@@ -82,7 +82,8 @@ def _profiles(graph: Graph, vectors: DataFrame) -> DataFrame:
         .join(closest, ENTITY_KEY, "left")
         .selectExpr(
             "created_seq AS seq",
-            *ENTITY_KEY,
+            "db_id",
+            "entity_id",
             "name",
             "coalesce(types, array()) AS types",
             "entity_neighbors AS neighbors",

@@ -1,11 +1,12 @@
 """Intermediate results that survive the loss of executors, and decisions based on their size."""
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -54,12 +55,16 @@ def spill(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table and what was observed while it was written."""
+    """A checkpointed table, its size in bytes, and what else was observed while it was written."""
 
     rows: DataFrame
-    count: int
     size: int
-    metrics: dict[str, Any]
+    metrics: dict[str, Any] = field(default_factory=dict)
+    subsets: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size == 0
 
     @property
     def is_small(self) -> bool:
@@ -70,16 +75,35 @@ class Measured:
         """The rows, marked for broadcast only if their measured size allows it."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def where(self, subset: str) -> "Measured":
+        """One of the subsets that were measured along with the whole."""
+        return Measured(self.rows.where(subset), self.subsets[subset])
+
+    def without(self, other: "Measured", key: str) -> "Measured":
+        """The rows whose ``key`` is not in ``other``. The size remains an upper bound."""
+        if other.is_empty:
+            return self
+        return Measured(self.rows.join(other.for_join, key, "left_anti"), self.size)
+
+    def union(self, other: "Measured") -> "Measured":
+        subsets = {subset: size + other.subsets[subset] for subset, size in self.subsets.items()}
+        return Measured(self.rows.unionByName(other.rows), self.size + other.size, subsets=subsets)
 
-def measure(rows: DataFrame, **metrics: str) -> Measured:
-    """Materialize ``rows`` and, in the same pass, take their size and the given SQL aggregates."""
-    row_bytes = " + ".join(_field_bytes(field) for field in rows.schema)
-    wanted = {"_count": "count(*)", "_size": f"coalesce(sum({row_bytes}), 0)", **metrics}
+
+def measure(rows: DataFrame, *subsets: str, **metrics: str) -> Measured:
+    """Materialize ``rows`` and take their size in the same pass.
+
+    ``subsets`` are SQL conditions whose rows are sized too, ``metrics`` named SQL aggregates.
+    """
+    row_bytes = " + ".join(map(_column_bytes, rows.schema))
+    sizes = ", ".join(f"nvl(sum(IF({test}, {row_bytes}, 0)), 0)" for test in ("true", *subsets))
+    wanted = {"_sizes": f"to_json(array({sizes}))", **metrics}
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in wanted.items()]
     saved = materialize(rows.observe(observation, *columns))
     seen = dict(observation.get)
-    return Measured(saved, seen.pop("_count"), seen.pop("_size"), seen)
+    size, *parts = json.loads(seen.pop("_sizes"))
+    return Measured(saved, size, seen, dict(zip(subsets, parts)))
 
 
 def join_side(rows: DataFrame) -> DataFrame:
@@ -104,8 +128,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
-def _field_bytes(field: T.StructField) -> str:
-    name, kind = f"`{field.name}`", field.dataType
+def _column_bytes(column: T.StructField) -> str:
+    name, kind = f"`{column.name}`", column.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"8L + coalesce(octet_length({name}), 0)"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
