@@ -15,7 +15,7 @@ Embedder = Callable[[list[str]], Sequence[Sequence[float]]]
 
 
 def hashing_embedder(dim: int = DIMENSION) -> Embedder:
-    """Signed feature hashing of all words and adjacent word pairs, scaled to unit length."""
+    """Signed feature hashing of the words, their adjacent pairs and the exact text, at length one."""
 
     def embed(texts: list[str]) -> np.ndarray:
         split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
@@ -24,8 +24,9 @@ def hashing_embedder(dim: int = DIMENSION) -> Embedder:
         hashes = np.fromiter(map(zlib.crc32, vocabulary), np.int64)[words.indices.to_numpy()]
         owners = pc.list_parent_indices(split).to_numpy()
         adjacent = owners[1:] == owners[:-1]
-        features = np.concatenate([hashes, (hashes[:-1] * 1_000_003 + hashes[1:])[adjacent]])
-        owners = np.concatenate([owners, owners[1:][adjacent]])
+        pairs = (hashes[:-1] * 1_000_003 + hashes[1:])[adjacent]
+        features = np.concatenate([hashes, pairs, [zlib.crc32(text.encode()) for text in texts]])
+        owners = np.concatenate([owners, owners[1:][adjacent], np.arange(len(texts))])
         signs = 1 - 2 * (features // dim % 2)
         counts = np.bincount(owners * dim + features % dim, signs, len(texts) * dim)
         return unit_rows(counts.reshape(len(texts), dim)).astype(np.float32)

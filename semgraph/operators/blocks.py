@@ -3,7 +3,9 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -141,17 +143,28 @@ def combine_chunks(
     return rows.mapInArrow(run, schema)
 
 
-def sum_vectors(rows: DataFrame, column: str) -> DataFrame:
-    """Add up the equally long arrays of doubles in ``column``, grouped by all other columns.
+def sum_vectors(rows: DataFrame, column: str, combine_first: bool = False) -> DataFrame:
+    """Add up the equally long arrays in ``column``, grouped by all other columns.
 
-    A group streams through its task batch by batch. Feed it partial sums rather than raw rows.
+    Spark has no such aggregate, and one sum per element is slow. Here sorted rows stream through
+    NumPy batch by batch. Unless the rows are partial sums already, ``combine_first`` to shrink
+    large groups before the shuffle.
     """
     keys = [name for name in rows.columns if name != column]
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
-        for batch in batches:
-            total = total + to_matrix(batch[column]).sum(axis=0, keepdims=True)
-        yield batch.select(keys).slice(0, 1).append_column(column, to_lists(total))
-
-    return rows.groupBy(*keys).applyInArrow(add, rows.schema)
+    def add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            batch = pa.concat_batches([*unfinished, batch])
+            codes = [pc.dictionary_encode(batch[key], "encode").indices for key in keys]
+            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+            sums = to_lists(np.add.reduceat(to_matrix(batch[column]), starts))
+            totals = [sums if c == column else batch[c].take(starts) for c in batch.schema.names]
+            totals = pa.RecordBatch.from_arrays(totals, schema=batch.schema)
+            yield totals[:-1]
+            unfinished = [totals[-1:]]
+        yield from unfinished
+
+    if combine_first:
+        rows = rows.sortWithinPartitions(*keys).mapInArrow(add_runs, rows.schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(add_runs, rows.schema)

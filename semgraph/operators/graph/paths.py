@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.model import ENTITY_KEY, Graph
+from semgraph.model import ENTITY_KEY, MAX_DEPTH, Graph
 from semgraph.operators.graph.walks import (
     CLOSES,
     Steps,
@@ -22,12 +22,13 @@ from semgraph.operators.graph.walks import (
     starts,
 )
 from semgraph.operators.keyed import first_row, top_rows
-from semgraph.runtime import Measured, concurrently, join_side, measure
+from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
 
 LANDMARK_DEGREE = 1024
 LANDMARKS_PER_NAMESPACE = 16
 
 PAIR_KEY = [*ENTITY_KEY, "other_id", "depth"]
+# A distinct pair: the searches from its two ends, and the most edges its trail may have.
 _LINK_KEY = ["search", "other", "longest"]
 
 
@@ -47,6 +48,9 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
         .agg(F.expr("max(radius) AS depth"), F.expr("max(longest) AS longest_from")),
         longest="coalesce(max(longest_from), 0)",
     )
+    radius, longest = searches.metrics["deepest"], searches.metrics["longest"]
+    if longest > MAX_DEPTH:
+        raise ValueError(f"depth must be at most {MAX_DEPTH}, not {longest}")
     spark = pairs.sparkSession
     links, landmarks, steps = concurrently(
         spark,
@@ -55,75 +59,99 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
         partial(Steps, graph.edges, searches),
     )
     seeds = starts(graph, searches)
-    avoiding = partial(_meet_half_way, links, seeds, steps, landmarks, searches.metrics["deepest"])
-    passing = partial(_pass_landmarks, links, seeds, steps, landmarks, searches.metrics["longest"])
-    routes = [avoiding] if landmarks.is_empty else [avoiding, passing]
-    trails = reduce(DataFrame.unionByName, concurrently(spark, *routes))
-    best = first_row(trails.where("hops <= longest"), _LINK_KEY, "hops, edge_keys, node_keys")
+    routes = [partial(_meet_half_way, links, seeds, steps, landmarks, radius)]
+    if not landmarks.is_empty:
+        routes.append(partial(_pass_landmarks, links, seeds, steps, landmarks, longest))
+    best = _shortest(reduce(DataFrame.unionByName, concurrently(spark, *routes)))
     answers = best.join(links.for_join, _LINK_KEY).withColumnRenamed("longest", "depth")
     return pairs.join(join_side(answers.drop("search", "other")), PAIR_KEY, "left")
 
 
 def with_path_values(paths: DataFrame, keys: str, values: DataFrame, name: str) -> DataFrame:
     """Add the array ``name``: for each element of ``keys``, the ``value`` under that ``key``."""
-    listed = paths.selectExpr("*", f"posexplode_outer({keys}) AS (place, key)")
     ordered = f"IF({keys} IS NULL, NULL, sort_array(collect_list(struct(place, value))).value)"
-    return listed.join(values, "key", "left").groupBy(paths.columns).agg(F.expr(f"{ordered} AS {name}"))
+    return (
+        paths.selectExpr("*", f"posexplode_outer({keys}) AS (place, key)")
+        .join(values, "key", "left")
+        .groupBy(paths.columns)
+        .agg(F.expr(f"{ordered} AS {name}"))
+    )
+
+
+def with_path_ids(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``ids``: for each vertex of a path its ``entity_id``, or its key if it has none."""
+    name = "coalesce(nullif(entity_id, ''), string(node_key)) AS value"
+    return with_path_values(paths, "node_keys", nodes.selectExpr("node_key AS key", name), "ids")
 
 
 def _links(asked: DataFrame, searches: Measured) -> Measured:
-    """The distinct pairs, with the ids of the searches at their two ends."""
     sources = searches.for_join.selectExpr(*ENTITY_KEY, "search")
-    targets = searches.for_join.selectExpr("db_id", "entity_id AS other_id", "search AS other")
-    linked = asked.distinct().join(sources, ENTITY_KEY).join(targets, ["db_id", "other_id"])
+    targets = searches.for_join.selectExpr("entity_id AS other_id", "db_id", "search AS other")
+    linked = asked.distinct().join(sources, ENTITY_KEY).join(targets, ["other_id", "db_id"])
     return measure(linked.withColumnRenamed("depth", "longest"), closed="count_if(search = other)")
 
 
 def _landmarks(graph: Graph, searches: Measured) -> Measured:
     hubs = (
-        graph.edges.selectExpr("db_id", "explode(array(src, dst)) AS node")
+        graph.edges.join(searches.for_join, "db_id", "left_semi")
+        .selectExpr("db_id", "explode(array(src, dst)) AS node")
         .groupBy("db_id", "node")
         .count()
         .where(f"count > {LANDMARK_DEGREE}")
-        .join(searches.for_join, "db_id", "left_semi")
     )
     largest = top_rows(hubs, ["db_id"], "count DESC, node", LANDMARKS_PER_NAMESPACE)
     return measure(largest.select("node"))
 
 
+def _shortest(trails: DataFrame) -> DataFrame:
+    return first_row(trails.where("hops <= longest"), _LINK_KEY, "hops, edge_keys, node_keys")
+
+
 def _meet_half_way(
     links: Measured, seeds: DataFrame, steps: Steps, landmarks: Measured, radius: int
 ) -> DataFrame:
-    """Trails that pass no landmark, found at their middle edge."""
-    track, near = max(radius, 1), "2 * hops < longest_from"
-    seeds = seeds.selectExpr("*", f"{lane()} AS lane")
-    reached = explore(seeds, steps, track=track, subsets=[near], halt_at=landmarks)
-    targets = (
-        reached.rows.selectExpr("search AS other", "node AS next", "struct(*) AS far")
-        .join(links.for_join.selectExpr(*_LINK_KEY), "other")
-        .where("2 * far.hops <= longest")
-    )
-    met = (
-        steps.follow(reached.where(near).without(landmarks, "node"))
-        .join(targets, ["next", "search"])
-        .where(f"far.hops - hops IN (0, 1) AND (search != other OR {CLOSES})")
-    )
-    return met.selectExpr(*_LINK_KEY, *_bridged(track))
+    """Trails that pass no landmark, each found at its middle edge.
+
+    The steps out of a source's second level far outnumber all others. They give the trails of five
+    edges, and are taken only for the pairs that have no shorter one.
+    """
+    inner, outer = "hops < 2 AND 2 * hops < longest_from", "hops = 2 AND longest_from = 5"
+    track, seeds = max(radius, 1), seeds.selectExpr("*", f"{lane()} AS lane")
+    reached = explore(seeds, steps, track=track, subsets=[inner, outer], halt_at=landmarks)
+    around_targets = reached.rows.selectExpr("search AS other", "node AS next", "struct(*) AS far")
+
+    def meet(near: Measured, wanted: Measured) -> DataFrame:
+        far = around_targets.join(wanted.for_join.selectExpr(*_LINK_KEY), "other")
+        return (
+            steps.follow(near.without(landmarks, "node"))
+            .join(far.where("2 * far.hops <= longest"), ["next", "search"])
+            .where(f"far.hops - hops IN (0, 1) AND (search != other OR {CLOSES})")
+            .selectExpr(*_LINK_KEY, *_bridged(track))
+        )
+
+    trails = meet(reached.where(inner), links)
+    if reached.where(outer).is_empty:
+        return trails
+    trails = materialize(_shortest(trails))
+    apart = measure(links.rows.where("longest = 5").join(trails, _LINK_KEY, "left_anti"))
+    return trails.unionByName(meet(reached.where(outer).within(apart, "search"), apart))
 
 
 def _pass_landmarks(
     links: Measured, seeds: DataFrame, steps: Steps, landmarks: Measured, longest: int
 ) -> DataFrame:
     """Trails from a start to a landmark and on to the other id, or to a second start."""
-    roots = landmarks.rows.selectExpr(
-        "node AS search", f"{lane()} AS lane", f"{longest} AS depth", "node"
-    )
-    half = "2 * hops <= depth"
-    reached = explore(roots, steps, track=longest, subsets=[half])
     seeds = seeds.select("search", "node")
-    paths = [f"{_nodes(longest)} AS nodes", f"{_edges(longest)} AS edges"]
-    arrivals = reached.rows.selectExpr("search AS landmark", "node", "hops", *paths).join(seeds, "node")
-    nearest = join_side(top_rows(arrivals, ["search", "landmark"], "hops, node", 2))
+    # Unless it is an end itself, a landmark has at least one edge of the trail on its other side.
+    roots = landmarks.rows.join(seeds, "node", "left").groupBy("node")
+    roots = roots.agg(F.expr(f"{longest} - int(count(search) = 0) AS depth"))
+    half = f"2 * hops <= {longest}"
+    roots = roots.selectExpr("node AS search", f"{lane()} AS lane", "depth", "node")
+    reached = explore(roots, steps, track=longest, subsets=[half])
+    path = [f"{_nodes(longest)} AS nodes", f"{_edges(longest)} AS edges"]
+    arrivals = reached.rows.selectExpr("search AS landmark", "node", "hops", *path)
+    nearest = top_rows(arrivals.join(seeds, "node"), ["search", "landmark"], "hops, node", 2)
+    nearest = join_side(nearest)
     onward = nearest.selectExpr("landmark", "search AS other", "rank", "struct(*) AS far")
     trails = (
         links.rows.join(nearest.where("rank = 1"), "search")
@@ -162,7 +190,7 @@ def _cycles(around: Measured, steps: Steps, returning: DataFrame, track: int) ->
 
 
 def _bridged(track: int) -> list[str]:
-    """SQL for the trail that runs out along a tracked path, over one step and back along ``far``."""
+    """SQL for the trail out along a tracked path, over one step and back along that of ``far``."""
     return [
         "hops + 1 + far.hops AS hops",
         f"concat({_nodes(track)}, reverse({_nodes(track, 'far.')})) AS node_keys",

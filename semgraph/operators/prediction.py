@@ -1,22 +1,24 @@
 """Filling gaps in the graph from its structure and its vectors: missing types and links."""
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.functions.matrices import sum_by_label, to_lists, to_matrix, unit_rows
 from semgraph.functions.vectors import is_nonzero
 from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.blocks import Side, Tiling, combine_chunks, sum_vectors
-from semgraph.operators.graph.walks import both_ways
 from semgraph.operators.keyed import first_row, top_rows
 from semgraph.operators.vector.index import VectorIndex
-from semgraph.runtime import materialize, measure, spread
+from semgraph.runtime import Measured, materialize, measure
 
 CHUNK_ROWS = 16384
 BLOCK_ROWS = 1024
-POSITION_SIZE = 128
+POSITION_SIZE = 96
+SMOOTHING_HOPS = 3
 
 
 def embedded_entities(nodes: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -85,8 +87,11 @@ def suggest_links(graph: Graph, vectors: DataFrame, relation: str, top: int = 10
     search of the positions finds them, and the contacts of a hub are never paired.
     """
     edges = graph.entity_edges.where((F.col("label") == relation) & F.expr("src != dst"))
-    links = materialize(both_ways(edges, "db_id").drop("forward").distinct())
-    positions = _positions(graph, vectors, links)
+    ends = "stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, next)"
+    links = measure(edges.selectExpr("db_id", ends).distinct())
+    members = links.rows.groupBy("node", "db_id").agg(F.expr("count(*) - 1 AS degree"))
+    positions = _positions(graph, vectors, links, members).join(members, "node")
+    positions = materialize(positions.withColumnRenamed("node", "vector_id"))
     # The members it is linked to may all come first, so each asks for that many more.
     queries = positions.selectExpr(
         "db_id", "vector_id AS exclude_id", "embedding AS query_vector", f"int(degree + {top}) AS k"
@@ -95,7 +100,7 @@ def suggest_links(graph: Graph, vectors: DataFrame, relation: str, top: int = 10
         VectorIndex.build(positions.drop("degree"))
         .candidates(queries, by=["exclude_id"])
         .selectExpr("exclude_id AS node", "vector_id AS next", "round(1 - score, 6) AS score")
-        .join(links, ["node", "next"], "left_anti")
+        .join(links.for_join, ["node", "next"], "left_anti")
     )
     return top_rows(unlinked, ["node"], "score DESC, next", top).selectExpr(
         "node AS node_key", "rank", "next AS suggested_key", "score"
@@ -121,34 +126,30 @@ def hidden_link_recall(suggestions: DataFrame, known: DataFrame, hidden: DataFra
     )
 
 
-def _positions(graph: Graph, vectors: DataFrame, links: DataFrame) -> DataFrame:
-    members = links.select("db_id", "node").distinct()
-    around = measure(links.union(members.selectExpr("*", "node")))
-    projected = spread(vectors, "vector_id").select(
-        "db_id", F.expr("vector_id AS entity_id"), _projection("embedding").alias("meaning")
-    )
-    signs = [f"bit_get(xxhash64({i // 64}, node), {i % 64}) * 2 - 1" for i in range(POSITION_SIZE)]
-    start = ", ".join(f"float({sign} + nvl(meaning[{i}], 0))" for i, sign in enumerate(signs))
-    positions = (
-        members.join(graph.entities.selectExpr("node_key AS node", "entity_id"), "node")
-        .join(projected, ENTITY_KEY, "left")
-        .selectExpr("node", f"array({start}) AS embedding")
-    )
-    mean = ", ".join(f"float(sum(embedding[{i}]) / count(*))" for i in range(POSITION_SIZE))
-    for _ in range(3):
-        positions = (
-            positions.selectExpr("node AS next", "embedding")
-            .join(around.for_join, "next")
-            .groupBy("db_id", "node")
-            .agg(F.expr(f"array({mean}) AS embedding"), F.expr("count(*) - 1 AS degree"))
-        )
-    return materialize(positions.withColumnRenamed("node", "vector_id"))
+def _positions(graph: Graph, vectors: DataFrame, links: Measured, members: DataFrame) -> DataFrame:
+    """Each ``node`` with its position, of unit length, in ``embedding``."""
 
-
-def _projection(column: str) -> Column:
-    def project(embeddings: pa.Array) -> pa.Array:
-        units = unit_rows(to_matrix(embeddings))
+    def start(keys: pa.Array, embeddings: pa.Array) -> pa.Array:
+        digests = (hashlib.blake2b(key, digest_size=POSITION_SIZE // 8) for key in keys.to_numpy())
+        bits = np.unpackbits(np.frombuffer(b"".join(one.digest() for one in digests), np.uint8))
+        positions = bits.reshape(len(keys), POSITION_SIZE) * 2.0 - 1
+        units = unit_rows(to_matrix(embeddings.drop_null()))
         basis = np.random.default_rng(0).standard_normal((units.shape[1], POSITION_SIZE))
-        return to_lists((units @ basis).astype(np.float32))
+        positions[embeddings.is_valid().to_numpy(zero_copy_only=False)] += units @ basis
+        return to_lists(unit_rows(positions).astype(np.float32))
+
+    def rescale(sums: pa.Array) -> pa.Array:
+        return to_lists(unit_rows(to_matrix(sums)).astype(np.float32))
 
-    return F.arrow_udf(project, "array<float>")(column)
+    stored = vectors.selectExpr("db_id", "vector_id AS entity_id", "embedding")
+    positions = (
+        graph.entities.selectExpr("node_key AS node", *ENTITY_KEY)
+        .join(members, "node", "left_semi")
+        .join(stored.hint("merge"), ENTITY_KEY, "left")
+        .select("node", F.arrow_udf(start, "array<float>")("node", "embedding").alias("embedding"))
+    )
+    for _ in range(SMOOTHING_HOPS):
+        sent = positions.join(links.for_join, "node").selectExpr("next AS node", "embedding")
+        sums = sum_vectors(sent, "embedding", combine_first=True)
+        positions = sums.withColumn("embedding", F.arrow_udf(rescale, "array<float>")("embedding"))
+    return positions

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from semgraph.operators.graph import lookups, patterns, traversal
-from semgraph.operators.graph.paths import shortest_paths, with_path_values
+from semgraph.operators.graph.paths import shortest_paths, with_path_ids
 from semgraph.operators.graph.patterns import Edge, Node
 from semgraph.operators.graph.similarity import neighbor_overlap
 from semgraph.sources.tables import Tables
@@ -113,13 +113,10 @@ def graph_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One shortest trail per pair of entities, with the id, or else the key, of each vertex on it."""
+    """One shortest trail for each pair of entities."""
     tables = Tables(spark, data_dir)
-    pairs = traversal.with_depth(tables.calls("graph_requests", "paths"), "paths").selectExpr(*_PAIR)
-    names = tables.nodes.selectExpr(
-        "node_key AS key", "coalesce(nullif(entity_id, ''), string(node_key)) AS value"
-    )
-    paths = with_path_values(shortest_paths(tables.graph, pairs), "node_keys", names, "ids")
+    pairs = traversal.with_depth(tables.calls("graph_requests", "paths"), "paths")
+    paths = with_path_ids(shortest_paths(tables.graph, pairs.selectExpr(*_PAIR)), tables.nodes)
     return paths.selectExpr("request_id", "hops", "node_keys", "edge_keys", "ids")
 
 

@@ -79,6 +79,10 @@ class Measured:
         """One of the subsets that were measured along with the whole."""
         return Measured(self.rows.where(subset), self.subsets[subset])
 
+    def within(self, other: "Measured", key: str) -> "Measured":
+        """The rows whose ``key`` is in ``other``. The size remains an upper bound."""
+        return Measured(self.rows.join(other.for_join, key, "left_semi"), self.size)
+
     def without(self, other: "Measured", key: str) -> "Measured":
         """The rows whose ``key`` is not in ``other``. The size remains an upper bound."""
         if other.is_empty:

@@ -2,7 +2,9 @@
 
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from semgraph.functions.pairs import PAIRS
@@ -51,6 +53,14 @@ def schema_of(table: str) -> StructType:
     return schema
 
 
+def from_rows(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """A few Python rows as a table with its declared schema; columns left out are null."""
+    schema = to_arrow_schema(schema_of(table))
+    if unknown := {name for row in rows for name in row} - {*schema.names}:
+        raise ValueError(f"{table} has no column {', '.join(sorted(unknown))}")
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A table without rows, which the optimizer can see to be empty."""
     return spark.createDataFrame([], schema_of(table)).limit(0)

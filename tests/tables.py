@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from semgraph.model import DIMENSION
@@ -21,20 +20,12 @@ def vector(*leading: float | None, dim: int = DIMENSION) -> list:
     return [*leading, *[0.0] * (dim - len(leading))]
 
 
-def to_arrow(table: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, to_arrow_schema(schema_of(table)))
-
-
-def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
-    """Rows with the schema of an input table; columns left out are null."""
-    return spark.createDataFrame(to_arrow(table, rows))
-
-
 def write_tables(folder, **tables: list[dict]) -> str:
-    """Write all input tables, empty unless given."""
+    """Write all input tables, empty unless given. Columns left out are null."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(to_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema_of(name)))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

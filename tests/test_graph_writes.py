@@ -3,10 +3,10 @@ import pytest
 from semgraph.model import Graph
 from semgraph.operators.graph import changes
 from semgraph.plans import graph_writes
-from semgraph.sources.tables import Tables
+from semgraph.sources.tables import Tables, from_rows
 from semgraph.sources.versions import VersionedFolder
 from tests.brute_force import GraphModel
-from tests.tables import calls_of, frame, rows_of
+from tests.tables import calls_of, rows_of
 
 NODE_FIELDS = ["db_id", "label", "entity_id", "name", "description", "entity_type"]
 
@@ -75,8 +75,8 @@ def test_a_type_is_assigned_anew_only_after_its_link_is_deleted(spark):
     link = {"edge_key": 9, "db_id": "d", "src": 1, "dst": 2, "label": "HAS_TYPE", "rel_id": "r"}
     ops = ["assign_type", "delete_relationship", "assign_type", "delete_relationship", "assign_type"]
     named = {"db_id": "d", "entity_id": "e", "name": "T", "rel_id": "r"}
-    calls = frame(spark, "graph_changes", [{"seq": n, "op": op, **named} for n, op in enumerate(ops)])
-    graph = Graph(frame(spark, "kg_nodes", nodes), frame(spark, "kg_edges", [link]))
+    calls = from_rows(spark, "graph_changes", [{"seq": n, "op": op, **named} for n, op in enumerate(ops)])
+    graph = Graph(from_rows(spark, "kg_nodes", nodes), from_rows(spark, "kg_edges", [link]))
     assert [edge.created_seq for edge in changes.replay(graph, calls).edges.collect()] == [2]
 
 
