@@ -1,21 +1,39 @@
-"""The embedder interface and a model-free default."""
+"""The embedder interface, a client for embedding services and a model-free default."""
 
+import json
 import zlib
 from collections.abc import Callable, Sequence
+from urllib.request import Request, urlopen
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from semgraph.functions.matrices import unit_rows
+from semgraph.functions.replies import read_reply
 from semgraph.model import DIMENSION
 
 # Takes a batch of texts and returns one vector per text. It runs on the executors.
 Embedder = Callable[[list[str]], Sequence[Sequence[float]]]
 
 
+def service_embedder(url: str, dim: int = DIMENSION, timeout: float = 60) -> Embedder:
+    """Posts each text as ``{"inputs": text}``. A bad reply fails the task, which Spark retries."""
+
+    def embed_one(text: str) -> np.ndarray:
+        body = json.dumps({"inputs": text}).encode()
+        request = Request(url, body, {"Content-Type": "application/json"})
+        with urlopen(request, timeout=timeout) as reply:
+            outcome, _, vector = read_reply(reply.status, reply.read().decode(), dim)
+        if outcome != "ok":
+            raise ValueError(f"unusable reply from the embedding service: {outcome}")
+        return vector
+
+    return lambda texts: [embed_one(text) for text in texts]
+
+
 def hashing_embedder(dim: int = DIMENSION) -> Embedder:
-    """Signed feature hashing of the words, their adjacent pairs and the exact text, at length one."""
+    """Signed feature hashing of the words, their adjacent pairs and the exact text."""
 
     def embed(texts: list[str]) -> np.ndarray:
         split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))

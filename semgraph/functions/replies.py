@@ -26,13 +26,14 @@ def decode_reply(status: str, body: str, dim: int = DIMENSION) -> Column:
 
     def decode(statuses: pa.Array, bodies: pa.Array) -> pa.Array:
         replies = zip(statuses.to_pylist(), bodies.to_pylist())
-        return pa.array([_decode(*reply, dim) for reply in replies], pa.struct(fields))
+        return pa.array([read_reply(*reply, dim) for reply in replies], pa.struct(fields))
 
     schema = "struct<outcome:string,layout:string,embedding:array<float>>"
     return F.arrow_udf(decode, schema)(status, body)
 
 
-def _decode(status: int | None, body: str | None, dim: int) -> tuple:
+def read_reply(status: int | None, body: str | None, dim: int) -> tuple:
+    """The outcome, layout and vector of one reply. There is no falling back to a later layout."""
     if status != 200:
         return "no_reply" if status is None else "http_error", None, None
     reply = parse(body)

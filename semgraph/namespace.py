@@ -90,7 +90,9 @@ class Namespace:
         max_rows: int | None = None,
     ) -> DataFrame:
         """Entities by name, type property and a phrase of their description."""
-        asked = self._ask_graph(name=name, entity_type=entity_type, phrase=phrase, max_rows=max_rows)
+        asked = self._ask_graph(
+            name=name, entity_type=entity_type, phrase=phrase, max_rows=max_rows
+        )
         return _answer(lookups.find_entities(self.store.nodes, asked), "slot")
 
     def types(self, name: str | None = None) -> DataFrame:
@@ -233,6 +235,8 @@ def _json(value: Mapping | None) -> str | None:
 
 def _pairs(values: Mapping[str, Any] | None) -> list[dict]:
     def text(value: Any) -> str | None:
-        return json.dumps(value) if isinstance(value, bool) else None if value is None else str(value)
+        if value is None:
+            return None
+        return str(value).lower() if isinstance(value, bool) else str(value)
 
     return [{"key": key, "value": text(value)} for key, value in (values or {}).items()]

@@ -8,33 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.functions.ids import canonical_id
-from semgraph.model import HAS_TYPE, MAX_K, VECTOR_KEY, Graph
+from semgraph.model import ENTITY_KEY, HAS_TYPE, MAX_K, VECTOR_KEY, Graph
 from semgraph.operators.graph.paths import shortest_paths, with_path_values
 from semgraph.operators.graph.similarity import neighbor_overlap
 from semgraph.operators.graph.traversal import reach, with_neighbor_keys
 from semgraph.operators.keyed import top_rows
 from semgraph.operators.vector.knn import nearest
 from semgraph.operators.vector.search import pair_similarities
-from semgraph.runtime import materialize
+from semgraph.runtime import join_side, materialize
 
 
 def best_match_context(
     queries: DataFrame, graph: Graph, vectors: DataFrame, eligible: DataFrame
 ) -> DataFrame:
-    """Of each query's hits that have a row in ``eligible``: their number, the best, its neighbours."""
+    """Of each query's hits that are in ``eligible``: their number, the best and its neighbours."""
     per_request = "OVER (PARTITION BY request_id)"
     best = (
         nearest(queries, vectors, keep=["db_id"])
         .join(eligible, VECTOR_KEY)
-        .selectExpr("*", f"int(count(*) {per_request}) AS matches", f"min(rank) {per_request} AS top")
+        .selectExpr(
+            "*", f"int(count(*) {per_request}) AS matches", f"min(rank) {per_request} AS top"
+        )
         .where("rank = top")
         .selectExpr("*", "vector_id AS entity_id", "'' AS relation", "1 AS depth")
     )
     return with_neighbor_keys(graph, materialize(best))
 
 
-def explain_hits(anchored: DataFrame, graph: Graph, vectors: DataFrame, depth: int = 3) -> DataFrame:
-    """Each hit with a shortest chain of relationships from the anchor: ``node_keys`` and ``labels``.
+def explain_hits(
+    anchored: DataFrame, graph: Graph, vectors: DataFrame, depth: int = 3
+) -> DataFrame:
+    """Each hit with a shortest chain of edges from the anchor: ``node_keys`` and ``labels``.
 
     Type links are left out, since sharing a type explains nothing.
     """
@@ -54,7 +58,7 @@ def rerank_by_overlap(anchored: DataFrame, graph: Graph, vectors: DataFrame) ->
 def search_neighborhood(
     anchored: DataFrame, graph: Graph, vectors: DataFrame, relation: str, depth: int = 2
 ) -> DataFrame:
-    """The ``k`` nearest vectors among the entities within ``depth`` of the anchor by ``relation``."""
+    """The ``k`` nearest vectors among the entities within ``depth`` hops of the anchor."""
     asks = anchored.selectExpr("db_id", "exclude_id AS entity_id", f"{depth} AS depth")
     searches, found = reach(graph, asks.withColumn("relation", F.lit(relation)))
     circle = materialize(
@@ -76,7 +80,8 @@ def search_neighborhood(
 def weigh_relationships(graph: Graph, vectors: DataFrame) -> DataFrame:
     """Every edge between entities with the ``similarity`` of its ends' vectors."""
     stored = vectors.selectExpr("db_id", "vector_id AS entity_id", "vector_id")
-    ends = materialize(graph.entities.join(stored, ["db_id", "entity_id"], "left").select("node_key", "vector_id"))
+    ends = graph.entities.join(stored, ENTITY_KEY, "left")
+    ends = join_side(ends.select("node_key", "vector_id"))
     edges = graph.edges.select("edge_key", "db_id", "label", "src", "dst")
     for end in ("src", "dst"):
         edges = edges.join(ends.toDF(end, f"{end}_id"), end)
@@ -115,5 +120,7 @@ def audit(entities: DataFrame, vectors: DataFrame, people: DataFrame) -> DataFra
 def _anchor_and_hit(anchored: DataFrame, vectors: DataFrame, depth: int) -> DataFrame:
     hits = nearest(anchored, vectors, keep=["db_id", "exclude_id"])
     return materialize(
-        hits.selectExpr("*", "exclude_id AS entity_id", "vector_id AS other_id", f"{depth} AS depth")
+        hits.selectExpr(
+            "*", "exclude_id AS entity_id", "vector_id AS other_id", f"{depth} AS depth"
+        )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from semgraph.functions.embedders import Embedder
 from semgraph.functions.replies import decode_reply
+from semgraph.functions.times import utc_day
 from semgraph.functions.vectors import vector_problem
 from semgraph.model import DIMENSION, Screened
 from semgraph.operators.keyed import first_row
@@ -51,7 +52,9 @@ def embed_calls(calls: DataFrame, cache: DataFrame, dim: int = DIMENSION) -> Emb
     additions = materialize(first_good_replies(decoded, cache))
     entries = additions.unionByName(cache.select("content_hash", "embedding"), True)
     resolved = (
-        decoded.selectExpr("text_id", "db_id", "op", "vector_id", "content_hash", "outcome AS reply")
+        decoded.selectExpr(
+            "text_id", "db_id", "op", "vector_id", "content_hash", "outcome AS reply"
+        )
         .join(entries.withColumnRenamed("text_id", "added_by"), "content_hash", "left")
         .selectExpr("*", "embedding IS NULL OR nvl(text_id < added_by, false) AS failed")
         .selectExpr(
@@ -114,7 +117,7 @@ def with_cached_vectors(documents: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def cache_report(calls: DataFrame, cache: DataFrame) -> DataFrame:
-    """Per namespace, how many calls the stored cache serves and how many texts are left to embed."""
+    """Per namespace, the calls that the stored cache serves and the texts left to embed."""
     per_text = (
         calls.groupBy("db_id", F.expr("sha2(content, 256) AS content_hash"))
         .agg(F.expr("count(DISTINCT text_id) AS uses"))
@@ -129,3 +132,14 @@ def cache_report(calls: DataFrame, cache: DataFrame) -> DataFrame:
         F.expr("count(content_hash) AS distinct_texts"),
         F.expr("count_if(missing) AS texts_to_embed"),
     )
+
+
+def service_health(calls: DataFrame, dim: int = DIMENSION) -> DataFrame:
+    """Per UTC day, the service's replies: how many were errors, unusable or good."""
+    replies = decode_replies(calls.where("status IS NOT NULL"), dim)
+    return replies.groupBy(utc_day("sent_at").alias("day")).agg(
+        F.expr("count(*) AS replies"),
+        F.expr("count_if(outcome = 'http_error') AS http_errors"),
+        F.expr("count_if(outcome NOT IN ('ok', 'http_error')) AS unusable"),
+        F.expr("avg(int(outcome = 'ok')) AS good_share"),
+    )

@@ -91,13 +91,16 @@ def update_entities(nodes: DataFrame, calls: DataFrame) -> DataFrame:
 
 def delete_vertices(graph: Graph, calls: DataFrame) -> Graph:
     """Delete entities by id and types by name, together with every edge that touches them."""
-    doomed = join_side(_match_deletes(graph.nodes, _last_deletes(calls), "left_semi").select("node_key"))
+    doomed = _match_deletes(graph.nodes, _last_deletes(calls), "left_semi")
+    doomed = join_side(doomed.select("node_key"))
     return Graph(graph.nodes.join(doomed, "node_key", "left_anti"), _detach(graph.edges, doomed))
 
 
 def new_relationships(graph: Graph, calls: DataFrame) -> DataFrame:
     """The edges that 'create_relationship' calls make, still without keys."""
-    resolved = _resolve(graph, of_kind(calls, "create_relationship"), "concat('entity:', target_id)")
+    resolved = _resolve(
+        graph, of_kind(calls, "create_relationship"), "concat('entity:', target_id)"
+    )
     return resolved.selectExpr(
         "db_id",
         "src",
@@ -186,7 +189,9 @@ def replay(graph: Graph, calls: DataFrame) -> Graph:
     final = Graph(materialize(replay_vertices(graph.nodes, calls)), graph.edges)
     gone, created = concurrently(
         calls.sparkSession,
-        lambda: join_side(graph.nodes.select("node_key").join(final.nodes, "node_key", "left_anti")),
+        lambda: join_side(
+            graph.nodes.select("node_key").join(final.nodes, "node_key", "left_anti")
+        ),
         lambda: materialize(new_relationships(final, calls)),
     )
     links = _link_lifetimes(_dated(graph.edges).unionByName(created, True), calls)
@@ -288,7 +293,10 @@ def _assignments(graph: Graph, calls: DataFrame) -> DataFrame:
 def _new_links(assignments: DataFrame) -> DataFrame:
     firsts = assignments.groupBy("db_id", "src", "dst").agg(F.expr("min(seq) AS created_seq"))
     return firsts.selectExpr(
-        "*", f"'{HAS_TYPE}' AS label", "string(NULL) AS rel_id", f"CAST(array() AS {PAIRS}) AS props"
+        "*",
+        f"'{HAS_TYPE}' AS label",
+        "string(NULL) AS rel_id",
+        f"CAST(array() AS {PAIRS}) AS props",
     )
 
 

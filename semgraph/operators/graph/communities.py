@@ -21,7 +21,7 @@ def communities(graph: Graph, sweeps: int = 6) -> DataFrame:
     degrees = links.groupBy("db_id", "node").agg(F.expr("count(*) AS degree"))
     vertices = spill(degrees.join(totals, "db_id").drop("db_id"))
     links = materialize(links.drop("db_id").join(vertices, "node"))
-    state = spill(_seed(links, vertices))
+    state = _seed(links, vertices)
     for sweep in range(sweeps):
         state = spill(_move(links, state, sweep))
     return with_group(graph, state.select("node", "community"), "community")
@@ -34,7 +34,7 @@ def _seed(links: DataFrame, vertices: DataFrame) -> DataFrame:
     )
     around = links.unionByName(vertices.selectExpr("*", "node AS next"))
     for _ in range(2):
-        state = (
+        state = spill(
             around.join(state.selectExpr("node AS next", "community", "draw"), "next")
             .groupBy("node", "degree", "total")
             .agg(F.expr("min_by(community, draw) AS community"), F.expr("min(draw) AS draw"))
@@ -54,7 +54,7 @@ def _move(links: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
     volumes = state.groupBy("community").agg(F.expr("sum(degree) AS volume"))
     gain = "ties - degree * ((volume - own * degree) / total)"
     return (
-        votes.join(volumes, "community")
+        votes.join(join_side(volumes), "community")
         .groupBy("node", "degree", "total")
         .agg(F.expr(f"max_by(community, struct({gain}, community)) AS community"))
     )

@@ -76,7 +76,9 @@ def find_entities(nodes: DataFrame, requests: DataFrame) -> DataFrame:
     phrased = Tiling(phrases, Side(texts, "node_key", BLOCK_ROWS), ["db_id", "scope"]).apply(
         _find_phrases, "search bigint, node_key bigint"
     )
-    matches = _with_slots(plain.select("search", "node_key").union(phrased), searches.metrics["most"])
+    matches = _with_slots(
+        plain.select("search", "node_key").union(phrased), searches.metrics["most"]
+    )
     wanted = asked.join(searches.for_join, search_key).select("request_id", "search", "max_rows")
     return (
         matches.join(wanted, "search")
@@ -112,18 +114,19 @@ def find_relationships(graph: Graph, requests: DataFrame) -> DataFrame:
         f"struct({a} AS from_key, {b} AS to_key, {a}_id AS from_id, {b}_id AS to_id)"
         for a, b in (("src", "dst"), ("dst", "src"))
     ]
-    offers = edges.selectExpr("*", f"inline(slice(array({', '.join(ways)}), 1, IF(src = dst, 1, 2)))")
+    offers = edges.selectExpr(
+        "*", f"inline(slice(array({', '.join(ways)}), 1, IF(src = dst, 1, 2)))"
+    )
     for column, value in filters.items():
         choices = f"IF({value} IS NULL, array(NULL), array(NULL, {value}))"
         offers = offers.selectExpr("*", f"explode({choices}) AS {column}")
     matched = asked.join(offers.selectExpr("*", f"struct({', '.join(filters)}) AS pattern"))
-    return matched.selectExpr(
-        "request_id", "edge_key", "from_key", "to_key", "from_key = src AS forward", "label", "rel_id"
-    )
+    orientation = ["from_key", "to_key", "from_key = src AS forward"]
+    return matched.selectExpr("request_id", "edge_key", *orientation, "label", "rel_id")
 
 
 def _first_match(requests: DataFrame, rows: DataFrame, column: str, order: str) -> DataFrame:
-    key = ["db_id", column]
+    key = [column, "db_id"]
     asked = requests.selectExpr("request_id", *key)
     firsts = first_row(rows.join(asked, key, "left_semi"), key, order)
     return asked.join(join_side(firsts), key, "left")
@@ -153,4 +156,5 @@ def _with_slots(matches: DataFrame, most: int) -> DataFrame:
     counted = running(
         matches, "earlier", "sum", "1", keys=["search"], order=["node_key"], slice_by=salt
     )
-    return counted.where(f"earlier < {most}").selectExpr("search", "node_key", "int(earlier + 1) AS slot")
+    first = counted.where(f"earlier < {most}")
+    return first.selectExpr("search", "node_key", "int(earlier + 1) AS slot")

@@ -76,9 +76,8 @@ def shared_targets(graph: Graph, link: str, membership: str) -> DataFrame:
     has fewer and looks them up for the other end.
     """
     edges = graph.entity_edges.where("src != dst")
-    memberships = materialize(
-        edges.where(F.col("label") == membership).selectExpr("src AS member", "dst AS target").distinct()
-    )
+    memberships = edges.where(F.col("label") == membership)
+    memberships = materialize(memberships.selectExpr("src AS member", "dst AS target").distinct())
     counts = join_side(memberships.groupBy("member").count())
     pairs = (
         edges.where(F.col("label") == link)
@@ -92,7 +91,9 @@ def shared_targets(graph: Graph, link: str, membership: str) -> DataFrame:
         .withColumn("member", F.expr("IF(a_count <= b_count, b_key, a_key)"))
         .join(memberships, ["member", "target"], "left_semi")
         .join(graph.nodes.selectExpr("node_key AS target", "db_id", "name"), "target")
-        .selectExpr("a_key", "b_key", "target AS target_key", "db_id", "name AS target_name", "links")
+        .selectExpr(
+            "a_key", "b_key", "target AS target_key", "db_id", "name AS target_name", "links"
+        )
     )
 
 
@@ -101,7 +102,9 @@ def in_namespace(graph: Graph, db_id: str) -> Graph:
     return Graph(*(table.where(F.col("db_id") == db_id) for table in (graph.nodes, graph.edges)))
 
 
-def run_sql(text: str, parameters: Mapping[str, Any] | None = None, **tables: DataFrame) -> DataFrame:
+def run_sql(
+    text: str, parameters: Mapping[str, Any] | None = None, **tables: DataFrame
+) -> DataFrame:
     """Run a Spark SQL query over the named tables, which stay invisible to the rest of the session.
 
     Spark binds each ``:name`` marker to its parameter; values never become part of the text.
@@ -126,7 +129,9 @@ def _steps(graph: Graph, edge: Edge) -> SplitTable:
     ends = {"out": ("src", "dst"), "in": ("dst", "src"), "both": ("node", "next")}[edge.direction]
     if edge.direction == "both":
         rows = both_ways(rows, "edge_key")
-    return SplitTable(rows.select(*ends, "edge_key").toDF("_at", "_next", "_edge"), ["_at"], "_edge")
+    return SplitTable(
+        rows.select(*ends, "edge_key").toDF("_at", "_next", "_edge"), ["_at"], "_edge"
+    )
 
 
 def _follow(rows: DataFrame, edge: Edge, steps: SplitTable) -> DataFrame:

@@ -14,7 +14,7 @@ def transitive_closure(graph: Graph, relation: str) -> DataFrame:
     The known distance doubles with each pass. A longer shortest path must begin with one of
     exactly the known distance, so only those are extended, and cycles end by themselves.
     """
-    known = 1
+    pair, known = ["node_key", "ancestor_key", "db_id"], 1
     paths = (
         graph.entity_edges.where(F.col("label") == relation)
         .selectExpr("src AS node_key", "dst AS ancestor_key", "db_id", "1 AS hops")
@@ -27,8 +27,8 @@ def transitive_closure(graph: Graph, relation: str) -> DataFrame:
         longest = found.rows.where(f"hops = {known}").selectExpr("node_key", "ancestor_key AS via")
         longer = found.rows.withColumnRenamed("node_key", "via").join(longest, "via")
         paths = (
-            found.rows.union(longer.selectExpr("node_key", "ancestor_key", "db_id", f"hops + {known}"))
-            .groupBy("node_key", "ancestor_key", "db_id")
+            found.rows.union(longer.selectExpr(*pair, f"hops + {known}"))
+            .groupBy(*pair)
             .agg(F.expr("min(hops) AS hops"))
         )
         known *= 2
@@ -41,12 +41,10 @@ def estimate_reach(graph: Graph, max_depth: int = 3, precision: int = 11) -> Dat
     neighbours once per hop (Boldi et al., "HyperANF"), so a hub costs no more than its edges.
     """
     itself = graph.nodes.selectExpr("node_key", "node_key")
+    around = both_ways(graph.edges).drop("forward").union(itself)
     # Merging sketches is heavy for the few bytes it reads, so these tasks must not be coalesced.
-    spark = graph.nodes.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    around = materialize(
-        both_ways(graph.edges).drop("forward").union(itself).repartition(tasks, "node", "next").distinct()
-    )
+    tasks = int(around.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    around = materialize(around.repartition(tasks, "node", "next").distinct())
     merged = graph.only_entities(around, "next").groupBy("node")
     merged = merged.agg(F.expr(f"hll_sketch_agg(next, {precision}) AS sketch"))
     rows = graph.entities.selectExpr("node_key AS node")

@@ -39,7 +39,9 @@ def neighbor_overlap(graph: Graph, pairs: DataFrame) -> DataFrame:
         sized = sized.join(named, [*setting, column], "left")
     sized = materialize(sized)
     sets = ["set_a", "size_a", "set_b", "size_b"]
-    counted = sized.join(count_shared(sized.select(sets).dropna().distinct(), members), sets, "left")
+    counted = sized.join(
+        count_shared(sized.select(sets).dropna().distinct(), members), sets, "left"
+    )
     return counted.selectExpr(
         *pairs.columns,
         *(f"coalesce({count}, 0) AS {count}" for count in ("size_a", "size_b", "shared")),

@@ -153,7 +153,9 @@ def extract_subgraphs(graph: Graph, requests: DataFrame) -> DataFrame:
 def _mark_type_ends(graph: Graph) -> DataFrame:
     edges = graph.edges
     for end, mark in zip(("src", "dst"), _TYPE_ENDS):
-        edges = edges.join(graph.types.selectExpr(f"node_key AS {end}", f"true AS {mark}"), end, "left")
+        edges = edges.join(
+            graph.types.selectExpr(f"node_key AS {end}", f"true AS {mark}"), end, "left"
+        )
     return edges
 
 
@@ -174,7 +176,9 @@ def _trails(
         "CAST(array() AS array<bigint>) AS edge_keys",
         "explode(lanes) AS lane",
     )
-    steps, walkers = _prepare(seeds, lambda: Steps(graph.edges, searches, *columns, directed=directed))
+    steps, walkers = _prepare(
+        seeds, lambda: Steps(graph.edges, searches, *columns, directed=directed)
+    )
     levels = []
     while True:
         moved = steps.follow(walkers).where("NOT array_contains(edge_keys, edge_key)")

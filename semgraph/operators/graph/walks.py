@@ -108,7 +108,8 @@ def explore(
     while not (frontier := levels[-1].where(DUE)).is_empty:
         hop = len(levels) - 1
         taken = {f"node_{hop}": "node", f"edge_{hop}": "edge_key"}
-        sightings = steps.follow(frontier.without(halt_at, "node") if halt_at else frontier).selectExpr(
+        moving = frontier.without(halt_at, "node") if halt_at else frontier
+        sightings = steps.follow(moving).selectExpr(
             *fixed,
             "next AS node",
             "hops + 1 AS hops",

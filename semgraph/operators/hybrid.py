@@ -50,9 +50,17 @@ class RelationalTable:
 
     def as_text(self, name: str) -> str:
         """SQL for the attached row as a map from the names that conditions may use to text."""
-        entries = ", ".join(f"'{c}', string({name}.`{c}`)" for c in filter(is_identifier, self.fields))
+        entries = ", ".join(f"'{field}', string({name}.`{field}`)" for field in self._filterable)
         return f"IF({name} IS NULL, NULL, CAST(map({entries}) AS map<string, string>))"
 
+    def lacks(self, names: str) -> str:
+        """SQL: the array ``names`` holds something that conditions may not use."""
+        return f"size(array_except({names}, array({', '.join(map(repr, self._filterable))}))) > 0"
+
+    @property
+    def _filterable(self) -> list[str]:
+        return [field for field in self.fields if is_identifier(field)]
+
 
 def is_identifier(name: str) -> bool:
     return re.fullmatch(IDENTIFIER_PATTERN, name) is not None
@@ -76,15 +84,18 @@ def hybrid_search(
     and for each table a struct ``<table>_row``, which is null unless the request joined it.
     """
     resolved = with_source(requests, vectors, "embedding AS source_vector")
+    query = F.coalesce("query_vector", "source_vector")
     settled = with_defaults(resolved).withColumns(
-        {"query_vector": F.expr("nvl(query_vector, source_vector)"), "reason": request_problem(tables)}
+        {"query_vector": query, "reason": request_problem(tables)}
     )
     reason = F.coalesce(
         "reason",
         F.expr("IF(query_vector IS NULL, 'unknown_source', NULL)"),
         query_problem("query_vector", dim),
     )
-    checked = materialize(settled.withColumn("reason", reason).drop("source_vector", "metadata_filter"))
+    checked = materialize(
+        settled.withColumn("reason", reason).drop("source_vector", "metadata_filter")
+    )
     queries, refused = Screened.by_reason(checked)
     hits = answer(queries, graph, vectors, tables, filter_first=filter_first, index=index)
     return Screened(hits, refused.select("request_id", "db_id", "reason"))
@@ -111,9 +122,8 @@ def request_problem(tables: Mapping[str, RelationalTable]) -> Column:
             raise ValueError(f"not a plain identifier: {name!r} or {table.id_column!r}")
     plain = rf"RLIKE r'\A{IDENTIFIER_PATTERN}\z'"
     known = " ".join(
-        f"""WHEN join_table = '{name}' THEN IF(
-                exists(conditions, c -> c.key NOT IN {("", "", *filter(is_identifier, table.fields))}),
-                'unknown_column', NULL)"""
+        f"WHEN join_table = '{name}'"
+        f" THEN IF({table.lacks('conditions.key')}, 'unknown_column', NULL)"
         for name, table in tables.items()
     )
     return F.expr(f"""
@@ -164,7 +174,9 @@ def _nearest_compliant(
         candidates = table.attach(candidates, f"{name}_row")
     rows = ", ".join(f"'{name}', {table.as_text(f'{name}_row')}" for name, table in tables.items())
     wanted = "IF(join_table IS NULL, NULL, to_json(map(join_table, map_from_entries(conditions))))"
-    satisfiable = queries.where("join_table IS NULL OR forall(conditions, c -> c.value IS NOT NULL)")
+    satisfiable = queries.where(
+        "join_table IS NULL OR forall(conditions, c -> c.value IS NOT NULL)"
+    )
     hits = nearest(
         satisfiable.withColumn("metadata_filter", F.expr(wanted)),
         candidates.withColumn("metadata", F.expr(f"to_json(map({rows}))")),

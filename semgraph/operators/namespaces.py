@@ -43,7 +43,9 @@ def row_counts(store: Store) -> DataFrame:
 
 def inventory(store: Store) -> DataFrame:
     """Row counts and content totals per namespace, for checking a copy against its source."""
-    nodes = store.nodes.selectExpr("db_id", "1 AS nodes", "length(description) AS description_chars")
+    nodes = store.nodes.selectExpr(
+        "db_id", "1 AS nodes", "length(description) AS description_chars"
+    )
     edges = store.edges.selectExpr("db_id", "1 AS edges", "array_size(props) AS edge_props")
     vectors = (
         spread(store.vectors, "vector_id")

@@ -18,7 +18,7 @@ def upsert_people(people: DataFrame, calls: DataFrame, spaces: DataFrame) -> Scr
     A call names its person in ``entity_id``, and an absent property gives null. The merged table
     has the winning call in ``last_seq``.
     """
-    reason = "CASE WHEN NOT listed THEN 'unknown_namespace' WHEN person_id IS NULL THEN 'bad_id' END"
+    reason = "IF(listed, nvl2(person_id, NULL, 'bad_id'), 'unknown_namespace')"
     identified = calls.withColumn("person_id", canonical_id("entity_id"))
     checked = with_namespace_check(identified, spaces).withColumn("reason", F.expr(reason))
     accepted, refused = Screened.by_reason(checked.drop("listed"))

@@ -50,7 +50,9 @@ def fit_type_model(examples: DataFrame, ridge: float = 1.0) -> DataFrame:
         )
 
     schema = "axis int, entity_type string, weights array<double>"
-    partial = combine_chunks(examples.select("entity_type", "embedding"), moments, schema, CHUNK_ROWS)
+    partial = combine_chunks(
+        examples.select("entity_type", "embedding"), moments, schema, CHUNK_ROWS
+    )
     totals = materialize(sum_vectors(partial, "weights").selectExpr("*", "'' AS scope"))
 
     def solve(sums: pa.Table, axes: pa.Table) -> pa.Table:
@@ -70,11 +72,17 @@ def predict_types(entities: DataFrame, model: DataFrame) -> DataFrame:
         types = types.sort_by("entity_type")
         scores = unit_rows(to_matrix(block["embedding"])) @ to_matrix(types["weights"]).T
         predicted = types["entity_type"].take(scores.round(12).argmax(axis=1))
-        return pa.table({"node_key": block["node_key"], "predicted": predicted, "fit": scores.max(1)})
+        return pa.table(
+            {"node_key": block["node_key"], "predicted": predicted, "fit": scores.max(1)}
+        )
 
-    asked = Side(entities.selectExpr("'' AS scope", "node_key", "embedding"), "node_key", BLOCK_ROWS)
+    asked = Side(
+        entities.selectExpr("'' AS scope", "node_key", "embedding"), "node_key", BLOCK_ROWS
+    )
     known = Side(model.selectExpr("'' AS scope", "*"), "entity_type", BLOCK_ROWS)
-    scored = Tiling(asked, known, ["scope"]).apply(best, "node_key long, predicted string, fit double")
+    scored = Tiling(asked, known, ["scope"]).apply(
+        best, "node_key long, predicted string, fit double"
+    )
     return entities.join(first_row(scored, ["node_key"], "fit DESC, predicted"), "node_key", "left")
 
 
@@ -108,7 +116,7 @@ def suggest_links(graph: Graph, vectors: DataFrame, relation: str, top: int = 10
 
 
 def hidden_link_recall(suggestions: DataFrame, known: DataFrame, hidden: DataFrame) -> DataFrame:
-    """Of the pairs of members that only ``hidden`` edges join, the share suggested by either end."""
+    """Of the pairs of members that only ``hidden`` edges join, the share that is suggested."""
     known = known.where("src != dst")
     members = known.selectExpr("explode(array(src, dst)) AS member")
     suggested = suggestions.selectExpr("node_key AS src", "suggested_key AS dst")

@@ -17,7 +17,8 @@ from semgraph.operators.tools.catalog import TOOLS, argument_schema
 
 UNNAMED = "<unknown>"
 STEP_SCHEMA = """call_id bigint, path array<int>, scope array<int>, tool string, problem string,
-    missing_key string, needs_namespace boolean, db_id string, bad_vector boolean, arguments string"""
+    missing_key string, needs_namespace boolean, db_id string, bad_vector boolean,
+    arguments string"""
 
 
 def unfold(calls: DataFrame, levels: float, dim: int = DIMENSION) -> DataFrame:

@@ -129,8 +129,9 @@ def _write_vectors(store: Store, run: DataFrame, dim: int) -> tuple[Screened, Da
         .selectExpr("call_id", "db_id", "call_id + pos", "'delete'", "col", "NULL", "NULL")
     )
     items = changes.screen_items(_union([single, added, deleted]), dim=dim)
-    effective = changes.with_presence(store.vectors, items.rows).where("op != 'insert' OR NOT present")
-    return items, versions(store.vectors, materialize(effective))
+    applied = changes.with_presence(store.vectors, items.rows)
+    effective = materialize(applied.where("op != 'insert' OR NOT present"))
+    return items, versions(store.vectors, effective)
 
 
 def _write_results(run: DataFrame, graph: Graph, vectors: DataFrame, items: Screened) -> DataFrame:

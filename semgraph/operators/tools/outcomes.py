@@ -63,8 +63,8 @@ def _typed_steps(calls: DataFrame, tables: Mapping[str, RelationalTable], dim: i
         F.when(F.expr("tool = 'vector_add'") & F.isnull(canonical_id("id")), "bad_id"),
         F.when(F.expr("tool = 'cross_join_query'"), request_problem(tables)),
         F.expr(f"""CASE WHEN depth NOT BETWEEN 1 AND {MAX_DEPTH} THEN 'bad_depth'
-                        WHEN tool = 'graph_create_relationship' AND relation = '' THEN 'bad_argument'
-                        WHEN metadata NOT LIKE '{{%' OR metadata_filter NOT LIKE '{{%'
+                        WHEN (tool = 'graph_create_relationship' AND relation = '')
+                          OR metadata NOT LIKE '{{%' OR metadata_filter NOT LIKE '{{%'
                         THEN 'bad_argument' END"""),
     )
     created = F.replace(derived_id("call_id", "place"), F.lit("-"))
@@ -90,23 +90,24 @@ def _lifetimes(outline: DataFrame, spaces: DataFrame) -> Measured:
         events = (
             _outcomes(relevant, lifetimes.for_join)
             .where("outcome = 'ok' AND tool IN ('create_db', 'delete_db')")
-            .selectExpr("db_id", "IF(tool = 'create_db', seq, NULL)", "IF(tool = 'delete_db', seq, NULL)")
+            .selectExpr(
+                "db_id", "IF(tool = 'create_db', seq, NULL)", "IF(tool = 'delete_db', seq, NULL)"
+            )
         )
         spans = stored.union(events).groupBy("db_id")
-        revised = measure(
-            spans.agg(F.expr("min(born) AS born"), F.expr("min(died) AS died")), fingerprint=fingerprint
-        )
+        spans = spans.agg(F.expr("min(born) AS born"), F.expr("min(died) AS died"))
+        revised = measure(spans, fingerprint=fingerprint)
         if revised.metrics == lifetimes.metrics:
             return revised
         lifetimes = revised
 
 
 def _outcomes(outline: DataFrame, lifetimes: DataFrame) -> DataFrame:
-    """Steps are ordered by when they end, a batch after its operations; a failure ends its scope."""
+    """Order steps by when they end, a batch after its operations. A failure ends its scope."""
     last = 2**31 - 1
     exists = "nvl(born < seq, false) AND nvl(seq <= died, true)"
     fault = f"coalesce(problem, IF(needs_namespace AND NOT ({exists}), 'unknown_namespace', flaw))"
-    failure = f"IF(fault IS NULL, NULL, struct(concat(scope, array({last})) AS until, -seq AS early))"
+    failure = f"nvl2(fault, struct(concat(scope, array({last})) AS until, -seq AS early), NULL)"
     earlier = "PARTITION BY call_id ORDER BY ends ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         outline.join(lifetimes, "db_id", "left")

@@ -29,7 +29,7 @@ def check_items(items: DataFrame, spaces: DataFrame | None, dim: int = DIMENSION
             F.expr(f"{ADDS} OR (op = 'update' AND embedding IS NOT NULL)"),
             vector_problem("embedding", dim),
         ),
-        F.expr(f"IF(clean_id IS NULL AND NOT ({ADDS} AND nvl(vector_id, '') = ''), 'bad_id', NULL)"),
+        F.expr(f"IF(clean_id IS NOT NULL OR {ADDS} AND nvl(vector_id, '') = '', NULL, 'bad_id')"),
     )
     identified = items.withColumn("clean_id", canonical_id("vector_id"))
     return with_namespace_check(identified, spaces).withColumn("reason", reason).drop("listed")
@@ -78,7 +78,7 @@ def insert_vectors(vectors: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def update_vectors(vectors: DataFrame, items: DataFrame) -> DataFrame:
-    """Replace the fields that items give, naming the last in ``embedding_seq``, ``metadata_seq``."""
+    """Replace the fields that items give. ``embedding_seq`` and ``metadata_seq`` name the last."""
     untouched, touched = _split(vectors, items)
     latest = items.groupBy(*VECTOR_KEY).agg(*_last_given("true"))
     updated = touched.join(latest, VECTOR_KEY).selectExpr(
@@ -147,7 +147,7 @@ def final_rows(vectors: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def with_presence(vectors: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``present`` to distinct upserts, inserts and deletes: whether the id existed just then."""
+    """Add ``present`` to distinct upserts, inserts and deletes: whether the id existed then."""
     preceded = running(items, "before", "max", f"struct(seq, {ADDS} AS adds)", keys=VECTOR_KEY)
     joined = preceded.join(vectors.selectExpr(*VECTOR_KEY, "true AS stored"), VECTOR_KEY, "left")
     return joined.selectExpr(*items.columns, "coalesce(before.adds, stored, false) AS present")

@@ -134,7 +134,9 @@ def _closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(chunk @ directions).round(10).argmax(axis=1) for chunk in chunks])
 
 
-def _with_cells(block: pa.Table, units: np.ndarray, labels: np.ndarray, cells: pa.Table) -> pa.Table:
+def _with_cells(
+    block: pa.Table, units: np.ndarray, labels: np.ndarray, cells: pa.Table
+) -> pa.Table:
     zero = ~units.any(axis=1)
     chosen = pa.array(labels, mask=zero)
     distances = to_score(1 - row_dots(units, unit_rows(to_matrix(cells["centre"]))[labels]))
@@ -159,7 +161,9 @@ def _cluster_across_blocks(vectors: DataFrame) -> Clustering:
     number = "row_number() OVER (PARTITION BY db_id ORDER BY cell) - 1"
     per_page = f"greatest({PAGE_ROWS} DIV count(*) OVER (PARTITION BY db_id), 1)"
     cells = materialize(
-        cells.withColumn("cell", F.expr(number)).selectExpr("*", f"int(cell DIV {per_page}) AS page")
+        cells.withColumn("cell", F.expr(number)).selectExpr(
+            "*", f"int(cell DIV {per_page}) AS page"
+        )
     )
     members = assign(vectors, cells, chooser="previous").hint("rebalance", "db_id", "page")
     return Clustering(
@@ -169,9 +173,11 @@ def _cluster_across_blocks(vectors: DataFrame) -> Clustering:
 
 
 def _first_centres(vectors: DataFrame) -> DataFrame:
-    """Where the iterations start: a few blocks of each namespace learn a share of its cells each."""
+    """Where the iterations start: a few blocks of a namespace each learn a share of its cells."""
     sizes = vectors.groupBy("db_id").agg(
-        F.expr("ceil(sqrt(count(*))) AS cells"), F.expr(f"ceil(2 * count(*) / {BLOCK_ROWS}) AS blocks")
+        F.expr("ceil(sqrt(count(*))) AS cells"), F.expr(
+            f"ceil(2 * count(*) / {BLOCK_ROWS}) AS blocks"
+        )
     )
     placed = vectors.join(join_side(sizes), "db_id").selectExpr(
         "*",
@@ -184,7 +190,9 @@ def _first_centres(vectors: DataFrame) -> DataFrame:
         units = unit_rows(to_matrix(block.sort_by("vector_id")["embedding"]))
         centres = _kmeans(units, len(numbers))[1]
         cells = pa.array(numbers[: len(centres)], pa.int32())
-        return pa.table({"db_id": block["db_id"][: len(cells)], "cell": cells, "centre": to_lists(centres)})
+        return pa.table(
+            {"db_id": block["db_id"][: len(cells)], "cell": cells, "centre": to_lists(centres)}
+        )
 
     learners = placed.where("block < learners").groupBy("db_id", "block")
     return learners.applyInArrow(learn, "db_id string, cell int, centre array<double>")

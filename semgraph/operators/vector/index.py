@@ -109,6 +109,20 @@ class VectorIndex:
             "db_id", "exclude_id AS vector_id", "rank", "vector_id AS neighbor_id", "score"
         )
 
+    def describe(self, spaces: DataFrame) -> DataFrame:
+        """Per namespace, whether it has cells, and how even and how tight they are."""
+        per_cell = self.members.groupBy(*CELL_KEY).agg(
+            F.expr("count(*) AS size"), F.expr("sum(distance) AS distance")
+        )
+        rows = per_cell.unionByName(spaces.select("db_id"), allowMissingColumns=True)
+        return rows.groupBy("db_id").agg(
+            F.expr("coalesce(sum(size), 0) AS vectors"),
+            F.expr("count(cell) > 0 AS has_index"),
+            F.expr("count(cell) AS cells"),
+            F.expr("max(nvl2(cell, size, 0)) AS largest_cell"),
+            F.expr("sum(distance) / sum(nvl2(cell, size, NULL)) AS mean_distance"),
+        )
+
     def _visits(self, queries: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each query once per ``page`` it has to search, with the ``cells`` to search there."""
         schema = StructType([*queries.schema, *StructType.fromDDL("page int, cells array<int>")])

@@ -22,6 +22,8 @@ from semgraph.operators.keyed import top_rows
 BLOCK_ROWS = 8192
 SCORES_AT_ONCE = 1 << 21
 
+HIT_COLUMNS = ["request_id", "rank", "vector_id", "score"]
+
 # Optional query columns that narrow down the candidates, and the vector columns each one needs.
 RESTRICTIONS = {
     "metadata_filter": ("metadata",),

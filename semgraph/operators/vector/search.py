@@ -12,12 +12,12 @@ from semgraph.functions.vectors import (
     query_problem,
 )
 from semgraph.model import DEFAULT_K, DIMENSION, VECTOR_KEY, Screened
-from semgraph.operators.vector.knn import nearest
+from semgraph.operators.vector.knn import HIT_COLUMNS, nearest
 from semgraph.runtime import join_side, materialize, spread
 
 
 def screen_queries(requests: DataFrame, dim: int = DIMENSION) -> Screened:
-    """Separate the requests with a usable ``query_vector`` from the rest, and settle their ``k``."""
+    """Separate the requests with a usable ``query_vector`` from the rest; settle their ``k``."""
     checks = {"k": clamped_k(), "reason": query_problem("query_vector", dim)}
     return Screened.by_reason(materialize(requests.withColumns(checks)))
 
@@ -35,7 +35,7 @@ def with_source(requests: DataFrame, vectors: DataFrame, *stored: str) -> DataFr
         "db_id", "vector_id AS _id", *stored
     )
     wanted = requests.withColumn("_id", canonical_id("source_id"))
-    return wanted.join(found, ["db_id", "_id"], "left").drop("_id")
+    return wanted.join(found, ["_id", "db_id"], "left").drop("_id")
 
 
 def anchor_queries(requests: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -47,14 +47,14 @@ def anchor_queries(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     asked = requests.drop("query_vector").withColumns(
         {"k": clamped_k(), "exclude_id": canonical_id("source_id")}
     )
-    anchored = materialize(anchors.join(join_side(asked), ["db_id", "exclude_id"]))
+    anchored = materialize(anchors.join(join_side(asked), ["exclude_id", "db_id"]))
     return anchored.where(is_nonzero("query_vector"))
 
 
 def search(queries: DataFrame, vectors: DataFrame) -> DataFrame:
     """The exact hits of screened or anchored queries, with what is stored about them."""
     hits = nearest(queries, vectors, keep=["metadata", "embedding"])
-    return hits.selectExpr("request_id", "rank", "vector_id", "score", "metadata", "embedding")
+    return hits.selectExpr(*HIT_COLUMNS, "metadata", "embedding")
 
 
 def self_queries(vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -94,17 +94,17 @@ def pair_similarities(pairs: DataFrame, vectors: DataFrame, left: str, right: st
     Only the distinct pairs of ids travel with embeddings, not the rows that ask for them. The
     vectors are never broadcast: their files are far smaller than they are in memory.
     """
-    keys = ["db_id", left, right]
+    keys = [left, right, "db_id"]
     scored = pairs.selectExpr(*keys).dropna().distinct()
     for column in (left, right):
         stored = vectors.selectExpr("db_id", f"vector_id AS {column}", f"embedding AS _{column}")
-        scored = scored.join(stored.hint("merge"), ["db_id", column])
+        scored = scored.join(stored.hint("merge"), [column, "db_id"])
     scored = scored.select(*keys, cosine_similarity(f"_{left}", f"_{right}").alias("similarity"))
     return pairs.join(scored, keys, "left")
 
 
 def requested_similarities(requests: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Per request, the ``similarity`` of the vectors ``source_id`` and ``other_id``, either case."""
+    """Per request, the ``similarity`` of the vectors named in ``source_id`` and ``other_id``."""
     ids = ("source_id", "other_id")
     pairs = requests.select("request_id", "db_id", *(canonical_id(id_).alias(id_) for id_ in ids))
     return pair_similarities(pairs, named_vectors(vectors, pairs, *ids), *ids)

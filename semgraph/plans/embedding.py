@@ -26,7 +26,7 @@ def embedding_reply_decode(
 
 
 def embed_texts_cached(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each call's vector, from the cache or its reply. Writes the grown ``cache`` and ``failed``."""
+    """Each call's vector, from the cache or its reply. Writes ``cache`` and ``failed``."""
     embedded = _embed(Tables(spark, data_dir))
     publish(spark, out_dir, cache=embedded.cache, failed=embedded.failures)
     return embedded.calls.selectExpr("text_id", "content_hash", "outcome", "embedding")
@@ -38,6 +38,11 @@ def embedding_cache_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding.cache_report(tables.deliveries("embed_calls"), tables.read("embedding_cache"))
 
 
+def embedding_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliable the embedding service was on each day, judged by its recorded replies."""
+    return embedding.service_health(Tables(spark, data_dir).calls("embed_calls"))
+
+
 def embed_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
@@ -67,11 +72,13 @@ def text_vector_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = publish(
         spark, out_dir, vectors=merged, cache=embedded.cache, failed=failed.drop("embedding")
     )
-    return folder.read("vectors").selectExpr("db_id", "vector_id", "embedding", "metadata", "text_id")
+    return folder.read("vectors").selectExpr(
+        "db_id", "vector_id", "embedding", "metadata", "text_id"
+    )
 
 
 def text_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ten stored vectors nearest to each query text. Texts without a vector go to ``failed``."""
+    """The ten vectors nearest to each query text. Texts without a vector go to ``failed``."""
     tables = Tables(spark, data_dir)
     searches = materialize(_embed(tables).calls.where("op = 'search'"))
     publish(spark, out_dir, failed=searches.where("outcome = 'failed'").drop("embedding"))

@@ -1,7 +1,8 @@
 """Jobs that apply the log of write calls to the graph and to the people table.
 
 They commit the changed ``nodes``, ``edges`` or ``people`` as one version, with refused calls in
-``quarantine``. In their results a *ref* is a stored key, or 'c' and the ``seq`` of the creating call.
+``quarantine``. In their results a *ref* is a stored key, or 'c' and the ``seq`` of the call
+that created the row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,7 +136,9 @@ def with_end_refs(graph: Graph) -> DataFrame:
     edges = graph.edges
     for end in ("src", "dst"):
         edges = edges.join(created.toDF(end, f"{end}_seq"), end, "left")
-    return edges.withColumns({f"{end}_ref": origin_ref(end, f"{end}_seq") for end in ("src", "dst")})
+    return edges.withColumns(
+        {f"{end}_ref": origin_ref(end, f"{end}_seq") for end in ("src", "dst")}
+    )
 
 
 def _complete_calls(tables: Tables, *ops: str) -> Screened:

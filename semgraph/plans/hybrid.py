@@ -7,12 +7,12 @@ from semgraph.functions.vectors import clamped_k
 from semgraph.model import entities_of
 from semgraph.operators import context, hybrid
 from semgraph.operators.vector.index import VectorIndex
+from semgraph.operators.vector.knn import HIT_COLUMNS
 from semgraph.operators.vector.search import anchor_queries
 from semgraph.plans.vector_reads import unfiltered_queries
 from semgraph.sources.tables import Tables
 from semgraph.sources.versions import VersionedFolder
 
-_HIT = ["request_id", "rank", "vector_id", "score"]
 _PERSON = ["people_row.region", "people_row.role"]
 
 
@@ -27,7 +27,7 @@ def hybrid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes ``refused``: the requests that cannot be answered, with the reason.
     """
     hits = _search(Tables(spark, data_dir), VersionedFolder(spark, out_dir))
-    return hits.selectExpr(*_HIT, "metadata", *_PERSON, "embedding", "neighbor_keys")
+    return hits.selectExpr(*HIT_COLUMNS, "metadata", *_PERSON, "embedding", "neighbor_keys")
 
 
 def hybrid_filter_first(
@@ -35,7 +35,7 @@ def hybrid_filter_first(
 ) -> DataFrame:
     """Hybrid search with the relational filter before the cut, so that ``k`` hits remain."""
     hits = _search(Tables(spark, data_dir), VersionedFolder(spark, out_dir), filter_first=True)
-    return hits.selectExpr(*_HIT, *_PERSON, "neighbor_keys")
+    return hits.selectExpr(*HIT_COLUMNS, *_PERSON, "neighbor_keys")
 
 
 def hybrid_search_approx(
@@ -63,7 +63,7 @@ def hybrid_explain_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits around each anchor, with a shortest chain of relationships that links the two."""
     tables = Tables(spark, data_dir)
     explained = context.explain_hits(_anchored(tables), tables.graph, tables.vectors)
-    return explained.selectExpr(*_HIT, "hops", "node_keys", "labels")
+    return explained.selectExpr(*HIT_COLUMNS, "hops", "node_keys", "labels")
 
 
 def hit_overlap_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def neighborhood_vector_search(
     """Graph first, vectors second: each anchor's circle of colleagues, most similar first."""
     tables = Tables(spark, data_dir)
     hits = context.search_neighborhood(_anchored(tables), tables.graph, tables.vectors, relation)
-    return hits.selectExpr(*_HIT, "hops")
+    return hits.selectExpr(*HIT_COLUMNS, "hops")
 
 
 def relationship_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +105,5 @@ def _search(tables: Tables, folder: VersionedFolder, **options) -> DataFrame:
 
 
 def _anchored(tables: Tables) -> DataFrame:
-    requests = tables.calls("search_requests", "by_id").select("request_id", "db_id", "source_id", "k")
-    return anchor_queries(requests, tables.vectors)
+    requests = tables.calls("search_requests", "by_id")
+    return anchor_queries(requests.select("request_id", "db_id", "source_id", "k"), tables.vectors)

@@ -13,7 +13,7 @@ from semgraph.operators.namespaces import drop_namespaces, empty_store, inventor
 from semgraph.operators.vector.changes import screen_items, upsert_vectors
 from semgraph.operators.vector.knn import nearest
 from semgraph.operators.vector.search import self_queries
-from semgraph.runtime import concurrently
+from semgraph.runtime import concurrently, join_side
 from semgraph.sources.namespaces import NamespaceFolder
 from semgraph.sources.tables import Tables
 from semgraph.sources.versions import publish
@@ -79,7 +79,7 @@ def _profiles(graph: Graph, vectors: DataFrame) -> DataFrame:
     return (
         graph.entities.join(summaries.degrees(graph).drop("db_id", "label"), "node_key")
         .join(types.agg(F.expr("sort_array(collect_list(type_name)) AS types")), "node_key", "left")
-        .join(closest, ENTITY_KEY, "left")
+        .join(join_side(closest), ENTITY_KEY, "left")
         .selectExpr(
             "created_seq AS seq",
             "db_id",

@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from semgraph.model import Screened
 from semgraph.operators.vector import search
 from semgraph.operators.vector.changes import screen_items
 from semgraph.operators.vector.filters import matching_vectors
 from semgraph.operators.vector.history import SEND_TIME, versions
-from semgraph.operators.vector.knn import nearest
+from semgraph.operators.vector.knn import HIT_COLUMNS, nearest
+from semgraph.runtime import concurrently
 from semgraph.sources.tables import Tables
 from semgraph.sources.versions import publish
 
 
+def nearest_requests(tables: Tables) -> Screened:
+    """The 'nearest' requests, usable and not."""
+    return search.screen_queries(tables.calls("search_requests", "nearest"))
+
+
 def unfiltered_queries(tables: Tables) -> DataFrame:
     """The usable 'nearest' requests, without their metadata filters."""
-    requests = tables.calls("search_requests", "nearest").drop("metadata_filter")
-    return search.screen_queries(requests).rows
+    return nearest_requests(tables).rows.drop("metadata_filter")
 
 
 def named_writes(tables: Tables) -> DataFrame:
@@ -29,7 +35,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``refused``: the requests whose vector is unusable, with the reason.
     """
     tables = Tables(spark, data_dir)
-    queries, refused = search.screen_queries(tables.calls("search_requests", "nearest"))
+    queries, refused = nearest_requests(tables)
     publish(spark, out_dir, refused=refused.selectExpr("request_id", "db_id", "reason"))
     return search.search(queries, tables.vectors)
 
@@ -49,10 +55,13 @@ def nearest_self_join(spark: SparkSession, data_dir: str, dim: int = 64, k: int
 def nearest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches among writes: each sees the upserts and deletes that were sent before it."""
     tables = Tables(spark, data_dir)
-    queries = unfiltered_queries(tables).selectExpr("*", f"{SEND_TIME.moment} AS as_of")
-    history = versions(tables.vectors, named_writes(tables), SEND_TIME)
+    queries, history = concurrently(
+        spark,
+        lambda: unfiltered_queries(tables).selectExpr("*", f"{SEND_TIME.moment} AS as_of"),
+        lambda: versions(tables.vectors, named_writes(tables), SEND_TIME),
+    )
     hits = nearest(queries, history, keep=["version_seq"])
-    return hits.selectExpr("request_id", "rank", "vector_id", "score", "version_seq")
+    return hits.selectExpr(*HIT_COLUMNS, "version_seq")
 
 
 def vector_get(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +73,8 @@ def vector_get(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_pair_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine similarity of requested pairs of stored vectors."""
     tables = Tables(spark, data_dir)
-    requests = tables.calls("search_requests", "cosine")
-    return search.requested_similarities(requests, tables.vectors).select("request_id", "similarity")
+    pairs = search.requested_similarities(tables.calls("search_requests", "cosine"), tables.vectors)
+    return pairs.select("request_id", "similarity")
 
 
 def metadata_filter_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ def vector_text_import(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Parse vectors given as text. Writes ``accepted``, and ``quarantine`` with the raw text."""
     items = Tables(spark, data_dir).calls("vector_changes", "import")
     identity = ["seq", "db_id", "vector_id"]
-    parsed = materialize(parse_vector_text(items.selectExpr(*identity, "metadata", "embedding_text")))
+    parsed = materialize(
+        parse_vector_text(items.selectExpr(*identity, "metadata", "embedding_text"))
+    )
     publish(
         spark,
         out_dir,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_BYTES = 32 << 20
+FEW_FILES = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -119,10 +120,15 @@ def join_side(rows: DataFrame) -> DataFrame:
     return measure(rows).for_join
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` reads, without fetching their names one by one from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash a scan of very few files over all cores, ahead of work that is heavy per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *columns) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *columns) if 0 < file_count(rows) <= FEW_FILES else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

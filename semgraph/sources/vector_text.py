@@ -7,7 +7,8 @@ from semgraph.functions.replies import DECIMAL_PATTERN
 from semgraph.functions.vectors import vector_problem
 from semgraph.model import DIMENSION
 
-TEXT_SCHEMA = "db_id string, vector_id string, embedding_text string, metadata string, payload string"
+TEXT_SCHEMA = """db_id string, vector_id string, embedding_text string, metadata string,
+    payload string"""
 
 _SPACE = r"\p{IsWhite_Space}"
 _NUMBER = rf"(?:{DECIMAL_PATTERN}|[+-]?(?i:nan|infinity|inf))"
@@ -21,11 +22,11 @@ def parse_vector_text(rows: DataFrame, dim: int = DIMENSION) -> DataFrame:
     The other statuses are 'null_text', 'not_a_number', 'bad_dim' and 'non_finite'.
     """
     body = "btrim(embedding_text, '[]')"
+    pieces = f"split(regexp_replace({body}, r'[{_SPACE}&&[^ ]]', ''), ',')"
     numbers = F.expr(f"""
         CASE WHEN {body} = '' THEN array()
              WHEN concat(',', {body}) NOT RLIKE r'{_BAD_PIECE}'
-             THEN try_cast(split(regexp_replace({body}, r'[{_SPACE}&&[^ ]]', ''), ',') AS array<float>)
-        END""")
+             THEN try_cast({pieces} AS array<float>) END""")
     status = F.coalesce(
         F.expr(f"""CASE WHEN embedding_text IS NULL THEN 'null_text'
                         WHEN embedding IS NULL THEN 'not_a_number'

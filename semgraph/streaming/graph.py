@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.graph.changes import new_entities, new_relationships, screen_calls
 from semgraph.operators.keyed import with_fresh_keys
-from semgraph.runtime import materialize, measure
+from semgraph.runtime import measure
 from semgraph.sources.tables import of_kind
 from semgraph.sources.versions import Append, VersionedFolder
 from semgraph.streaming.runner import write_versions
@@ -31,13 +31,16 @@ def ingest_graph(
     def handle(batch: DataFrame) -> dict:
         accepted, refused = screen_calls(batch, spaces)
         nodes, edges = folder.read("nodes"), folder.read("edges")
-        arrived = measure(with_fresh_keys(new_entities(accepted), "node_key", ["created_seq"], nodes))
+        arrived = measure(
+            with_fresh_keys(new_entities(accepted), "node_key", ["created_seq"], nodes)
+        )
         due = fresh = of_kind(accepted, "create_relationship")
         if folder.has("relationships"):
             due = due.unionByName(_naming(folder.read("relationships"), arrived.for_join))
-        grown = Graph(nodes.unionByName(arrived.rows), edges)
-        found = new_relationships(grown, materialize(due))
-        added = found.join(edges.where("created_seq IS NOT NULL"), EDGE_IDENTITY, "left_anti")
+        due = measure(due)
+        found = new_relationships(Graph(nodes.unionByName(arrived.rows), edges), due.rows)
+        made = edges.join(due.for_join.selectExpr("seq AS created_seq"), "created_seq", "left_semi")
+        added = found.join(made, EDGE_IDENTITY, "left_anti")
         return {
             "nodes": Append(arrived.rows),
             "edges": Append(with_fresh_keys(added, "edge_key", EDGE_IDENTITY, edges)),
@@ -51,6 +54,8 @@ def ingest_graph(
 
 def _naming(relationships: DataFrame, entities: DataFrame) -> DataFrame:
     """The relationship calls that come after one of the entities and give its id for an end."""
-    ends = relationships.selectExpr("seq", "db_id", "explode(array(entity_id, target_id)) AS entity_id")
+    ends = relationships.selectExpr(
+        "seq", "db_id", "explode(array(entity_id, target_id)) AS entity_id"
+    )
     late = ends.join(entities.select(*ENTITY_KEY, "created_seq"), ENTITY_KEY)
     return relationships.join(late.where("created_seq < seq"), "seq", "left_semi")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from semgraph.runtime import materialize
+from semgraph.runtime import file_count, materialize
 from semgraph.sources.files import create_text, exists
 from semgraph.sources.versions import Change, VersionedFolder
 
@@ -51,7 +51,7 @@ def replay(log: DataFrame, folder: VersionedFolder, batches: int = 3) -> DataFra
             period = f"timestamp_micros({start}) AND timestamp_micros({start + width - 1})"
             log.where(f"received_at BETWEEN {period}").write.mode("append").parquet(inbox)
         create_text(spark, f"{inbox}.complete", "")
-    files = len(spark.read.schema(log.schema).parquet(inbox).inputFiles())
+    files = file_count(spark.read.schema(log.schema).parquet(inbox))
     reader = spark.readStream.schema(log.schema)
     return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(inbox)
 

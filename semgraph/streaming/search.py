@@ -11,14 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from semgraph.model import DIMENSION, Graph, Screened
 from semgraph.operators.hybrid import RelationalTable, hybrid_search
-from semgraph.operators.vector.knn import nearest
+from semgraph.operators.vector.knn import HIT_COLUMNS, nearest
 from semgraph.operators.vector.search import screen_queries
 from semgraph.sources.tables import of_kind
 from semgraph.sources.versions import Append, VersionedFolder
 from semgraph.streaming.runner import write_versions
 
-_HIT = ["request_id", "rank", "vector_id", "score"]
-
 
 def serve_nearest(
     requests: DataFrame, vectors: DataFrame, folder: VersionedFolder, dim: int = DIMENSION
@@ -27,7 +25,7 @@ def serve_nearest(
 
     def answer(batch: DataFrame) -> Screened:
         queries, refused = screen_queries(batch, dim)
-        return Screened(nearest(queries, vectors).selectExpr(*_HIT), refused)
+        return Screened(nearest(queries, vectors).selectExpr(*HIT_COLUMNS), refused)
 
     return _serve(of_kind(requests, "nearest"), folder, answer)
 
@@ -44,7 +42,7 @@ def serve_hybrid(
 
     def answer(batch: DataFrame) -> Screened:
         hits, refused = hybrid_search(batch, graph, vectors, tables, dim=dim)
-        return Screened(hits.selectExpr(*_HIT, "neighbor_keys"), refused)
+        return Screened(hits.selectExpr(*HIT_COLUMNS, "neighbor_keys"), refused)
 
     return _serve(of_kind(requests, "hybrid"), folder, answer)
 

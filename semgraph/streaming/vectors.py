@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from semgraph.functions.times import utc_day
 from semgraph.model import DIMENSION, VECTOR_KEY
 from semgraph.operators.embedding import decode_replies, first_good_replies
 from semgraph.operators.keyed import first_row
@@ -52,7 +53,9 @@ def apply_changes(
 
     def handle(batch: DataFrame) -> dict:
         accepted, refused = screen_items(batch, spaces, dim)
-        arrived = accepted.selectExpr(*VECTOR_KEY, "seq", "op", "embedding", "metadata", "fresh_seq")
+        arrived = accepted.selectExpr(
+            *VECTOR_KEY, "seq", "op", "embedding", "metadata", "fresh_seq"
+        )
         named = measure(arrived.select(VECTOR_KEY).distinct())
         history = arrived
         if folder.has("history"):
@@ -61,7 +64,9 @@ def apply_changes(
         current = final_rows(vectors.join(named.for_join, VECTOR_KEY, "left_semi"), history)
         changed = named.rows.join(current, VECTOR_KEY, "left")
         return {
-            "vectors": Merge(changed.selectExpr("*", f"embedding IS NULL AS {REMOVED}"), VECTOR_KEY),
+            "vectors": Merge(
+                changed.selectExpr("*", f"embedding IS NULL AS {REMOVED}"), VECTOR_KEY
+            ),
             "history": Append(arrived),
             "quarantine": _once(refused, "seq"),
         }
@@ -72,14 +77,14 @@ def apply_changes(
 def count_loads(
     items: DataFrame, spaces: DataFrame, folder: VersionedFolder, dim: int = DIMENSION
 ) -> DataStreamWriter:
-    """Keep in ``counts`` the inserted, updated, refused and late items per namespace and UTC day."""
-    day = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
+    """Keep in ``counts`` the accepted, refused and late items per namespace and UTC day."""
     counts = (
         check_items(of_kind(items, "insert", "upsert"), spaces, dim)
+        .withColumn("day", utc_day("sent_at"))
         .selectExpr(
             "seq",
             "db_id",
-            f"string({day}) AS day",
+            "day",
             "IF(reason IS NULL, op, 'error') AS kind",
             "received_at > sent_at + INTERVAL 1 HOUR AS is_late",
         )
@@ -99,7 +104,7 @@ def count_loads(
 def fill_cache(
     calls: DataFrame, cache: DataFrame, folder: VersionedFolder, dim: int = DIMENSION
 ) -> DataStreamWriter:
-    """Keep in ``cache`` the stored entries and, for other texts, the good reply that ranks first."""
+    """Keep in ``cache`` the stored entries and, for other texts, the first good reply."""
     if not folder.has("cache"):
         folder.commit({"cache": cache.selectExpr("*", "bigint(NULL) AS text_id")})
 

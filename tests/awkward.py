@@ -18,7 +18,9 @@ BUSY, QUIET, DOOMED, EMPTY, UNLISTED = (letter * 32 for letter in "abcde")
 UUIDS = [uid(number) for number in range(14)]
 ODD_IDS = [UUIDS[0].upper(), UUIDS[1].upper(), f"{UUIDS[2]}\n", "staffer/1", "", None]
 NAMES = ["Staffer", "Staffer", "Firm", "Report", "staffer", "Staffer ", "名前", "", None]
-LABELS = ["WORKS_WITH", "WORKS_FOR", "REPORTS_TO", "WROTE", "CITES", "HAS_TYPE"] * 3 + ["a'b`=", "*"]
+LABELS = (
+    ["WORKS_WITH", "WORKS_FOR", "REPORTS_TO", "WROTE", "CITES", "HAS_TYPE"] * 3 + ["a'b`=", "*"]
+)
 REL_IDS = [f"r{number}" for number in range(25)] + ["R1", "", None, None]
 TEXTS = ["the other one", "100% a_b", "größe 😀", "The", " ", "", None]
 METADATA = [
@@ -54,7 +56,10 @@ VECTOR_TEXTS = [
     "[1, 2,]",
     "[1, 0x1p3]",
     "[1f]",
-    *(f"[[{first}{', 0' * 767}]" for first in ("\t-.5 ", "1.E+2", "-NaN", "iNf", "1e39", "1 2", "+3")),
+    *(
+        f"[[{first}{', 0' * 767}]"
+        for first in ("\t-.5 ", "1.E+2", "-NaN", "iNf", "1e39", "1 2", "+3")
+    ),
 ]
 
 
@@ -89,11 +94,17 @@ class _Generator(random.Random):
         cached = hashlib.sha256(TEXTS[0].encode()).hexdigest()
         return {
             "kg_spaces": [
-                {"db_id": db_id, "created_at": START, "drop_asked_at": START if db_id == DOOMED else None}
+                {
+                    "db_id": db_id,
+                    "created_at": START,
+                    "drop_asked_at": START if db_id == DOOMED else None,
+                }
                 for db_id in (*sizes, EMPTY)
             ],
             "kg_nodes": nodes,
-            "kg_edges": [self.edge(3 * number - 9, nodes) for number in range(130)] + _motifs(nodes),
+            "kg_edges": [
+                self.edge(3 * number - 9, nodes) for number in range(130)
+            ] + _motifs(nodes),
             "kg_vectors": [self.stored_vector(*key) for key in stored if self.random() < 0.8],
             "people": [self.person(*key) for key in stored if self.random() < 0.8],
             "embedding_cache": [{"content_hash": cached, "embedding": vector(1, 2)}],
@@ -116,7 +127,9 @@ class _Generator(random.Random):
             sent = START + timedelta(hours=96 * number // length + self.randrange(3))
             delay = timedelta(seconds=self.choice([0, 5, 3600, 3601, 250_000]))
             row = {key: 300_000 * number, "db_id": self.namespace(), **make()}
-            rows += [row | {"sent_at": sent, "received_at": sent + delay}] * self.choice([1, 1, 1, 2])
+            rows += (
+                [row | {"sent_at": sent, "received_at": sent + delay}] * self.choice([1, 1, 1, 2])
+            )
         self.shuffle(rows)
         return rows
 
@@ -136,7 +149,9 @@ class _Generator(random.Random):
 
     def pairs(self, keys: list[str], values: list) -> list[dict] | None:
         chosen = self.sample(keys, self.randrange(3))
-        return [{"key": key, "value": self.choice(values)} for key in chosen] or self.choice([[], None])
+        return [
+            {"key": key, "value": self.choice(values)} for key in chosen
+        ] or self.choice([[], None])
 
     def flag(self) -> bool | None:
         return self.choice([True, False, None])
@@ -163,7 +178,9 @@ class _Generator(random.Random):
             "dst": dst["node_key"],
             "label": self.choice(LABELS),
             "rel_id": self.choice(REL_IDS),
-            "props": self.pairs(["weight", "from_year"], ["2010", "0999", "1990\n", "٢٠٠٠", "", None]),
+            "props": self.pairs(
+                ["weight", "from_year"], ["2010", "0999", "1990\n", "٢٠٠٠", "", None]
+            ),
         }
 
     def stored_vector(self, db_id: str, id_: str) -> dict:
@@ -195,7 +212,9 @@ class _Generator(random.Random):
     def vector_change(self) -> dict:
         return {
             "call_id": self.randrange(40),
-            "op": self.choice(["upsert", "insert", "insert", "update", "update", "delete", "import"]),
+            "op": self.choice(
+                ["upsert", "insert", "insert", "update", "update", "delete", "import"]
+            ),
             "vector_id": self.any_id(),
             "embedding": self.any_vector() if self.random() < 0.85 else None,
             "embedding_text": self.choice(VECTOR_TEXTS),
@@ -237,12 +256,16 @@ class _Generator(random.Random):
             "depth": self.choice([None, 0, 1, 2, 3, 6, *deep]),
             "direction": self.choice(["out", "in", "both", "OUT", None]),
             "relation": self.choice([None, "", self.choice(LABELS)]),
-            "relations": self.choice([None, [], self.choices(LABELS, k=4), [None], ["CITES", None]]),
+            "relations": self.choice(
+                [None, [], self.choices(LABELS, k=4), [None], ["CITES", None]]
+            ),
             "include_types": self.flag(),
         }
 
     def embed_call(self) -> dict:
-        values = self.choice([self.good_vector()] * 4 + [[1], vector(None), vector(True), vector(1e39)])
+        values = self.choice(
+            [self.good_vector()] * 4 + [[1], vector(None), vector(True), vector(1e39)]
+        )
         reply = self.choice(
             [
                 values,
@@ -268,25 +291,38 @@ class _Generator(random.Random):
         tool, arguments = self.invocation(nesting=0)
         text = json.dumps(arguments)
         repeated_key = f'{{"db_id": 5, {text[1:]}' if arguments.get("db_id") else text
-        return {"tool": tool, "arguments": self.choice([text] * 25 + [repeated_key, text[:-1], "[]", None])}
+        return {
+            "tool": tool,
+            "arguments": self.choice([text] * 25 + [repeated_key, text[:-1], "[]", None]),
+        }
 
     def invocation(self, nesting: int) -> tuple[str, dict]:
         tool = self.choice([*TOOLS, "BATCH", *["batch"] * 3])
         if tool == "batch":
             length = self.randrange(6) if nesting < 3 else 0
-            steps = [dict(zip(("name", "arguments"), self.invocation(nesting + 1))) for _ in range(length)]
-            steps += self.choice([[]] * 6 + [[7], [{"name": ""}], [{"name": "create_db", "arguments": 1}]])
+            steps = [
+                dict(zip(("name", "arguments"), self.invocation(nesting + 1)))
+                for _ in range(length)
+            ]
+            steps += self.choice(
+                [[]] * 6 + [[7], [{"name": ""}], [{"name": "create_db", "arguments": 1}]]
+            )
             self.shuffle(steps)
             return tool, {"operations": steps, "continue_on_error": self.flag()}
         metadata = json.loads(self.choice(METADATA[1:]))
-        items = [{"id": self.any_id(), "vector": self.choice([self.good_vector()] * 4 + [[1]])} for _ in range(3)]
+        items = [
+            {"id": self.any_id(), "vector": self.choice([self.good_vector()] * 4 + [[1]])}
+            for _ in range(3)
+        ]
         values = {
             "db_id": self.choice([DOOMED, EMPTY]) if tool == "delete_db" else self.namespace(),
             "name": self.choice(NAMES),
             "description": self.choice(TEXTS),
             "relation": self.choice([*LABELS[:3], None]),
             "properties": {"weight": "1"},
-            "vector": self.choice([self.good_vector()] * 12 + [None, None, vector("1"), vector(True)]),
+            "vector": self.choice(
+                [self.good_vector()] * 12 + [None, None, vector("1"), vector(True)]
+            ),
             "metadata": metadata,
             "metadata_filter": json.loads(self.choice(FILTERS) or "null"),
             "k": self.choice([None, 0, 2, 4]),

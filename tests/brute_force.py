@@ -74,9 +74,13 @@ class GraphModel:
         return steps
 
     def entity_edges(self) -> list:
-        return [e for e in self.edges if self.nodes[e.src].label == self.nodes[e.dst].label == "Entity"]
+        return [
+            e for e in self.edges if self.nodes[e.src].label == self.nodes[e.dst].label == "Entity"
+        ]
 
-    def neighbors(self, db_id: str, entity_id: str, depth: int, relation: str | None = None) -> dict:
+    def neighbors(
+        self, db_id: str, entity_id: str, depth: int, relation: str | None = None
+    ) -> dict:
         """The least hops to each entity, found by listing every trail."""
         steps = self.steps(lambda edge: not relation or edge.label == relation)
 

@@ -21,7 +21,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [_kind(f.type) for f in actual.schema] == [_kind(f.type) for f in expected.schema]
     assert len(actual) == len(expected)
     exact = [f.name for f in actual.schema if not pa.types.is_nested(f.type) and f.type != "double"]
-    actual, expected = (table.sort_by([(c, "ascending") for c in exact]) for table in (actual, expected))
+    actual, expected = (
+        table.sort_by([(c, "ascending") for c in exact]) for table in (actual, expected)
+    )
     for field in expected.schema:
         got, wanted = actual[field.name].cast(field.type), expected[field.name]
         if field.type == "double":

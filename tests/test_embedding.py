@@ -1,8 +1,12 @@
 import hashlib
+import json
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
 
-from semgraph.functions.embedders import hashing_embedder
+from semgraph.functions.embedders import hashing_embedder, service_embedder
 from semgraph.model import DIMENSION
 from semgraph.operators.embedding import embed_calls
 from semgraph.plans import embedding
@@ -23,7 +27,9 @@ def test_documents_get_the_vector_of_their_text(spark, data_dir):
             assert row[1:] == (None,) * 4
             continue
         digest, first = hashlib.sha256(text.encode()).hexdigest(), firsts[text]
-        assert row[1:] == (digest, first, first != row.doc_id, hashing_embedder()([text])[0].tolist())
+        assert (
+            row[1:] == (digest, first, first != row.doc_id, hashing_embedder()([text])[0].tolist())
+        )
     assert len({str(row.embedding) for row in rows}) >= 0.85 * len(firsts)
 
 
@@ -33,6 +39,20 @@ def test_the_default_embedder_reads_to_the_end():
     assert (first != second).any() and np.isfinite(empty).all() and len(empty) == DIMENSION
 
 
+def test_the_service_embedder_posts_texts_and_checks_replies(monkeypatch):
+    # The service and its replies are made up for the test; nothing is sent anywhere.
+    def reply_to(request, timeout):
+        length = len(json.loads(request.data)["inputs"])
+        body = json.dumps({"data": [{"embedding": [0.5] * length}]}).encode()
+        return nullcontext(SimpleNamespace(status=200, read=lambda: body))
+
+    monkeypatch.setattr("semgraph.functions.embedders.urlopen", reply_to)
+    embed = service_embedder("http://embedder.invalid/embed", dim=2)
+    assert np.array(embed(["ab", "cd"])).tolist() == [[0.5, 0.5]] * 2
+    with pytest.raises(ValueError, match="bad_dim"):
+        embed(["abc"])
+
+
 def test_each_text_is_embedded_once_across_runs(spark, tmp_path):
     embedded = spark.sparkContext.accumulator(0)
 

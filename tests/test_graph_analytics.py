@@ -59,14 +59,18 @@ def test_long_chains_and_cycles(spark, tmp_path, monkeypatch, name):
     assert_same_table(result, run_statement(statements()[name], folder))
 
 
-def test_similar_pairs_when_every_vertex_counts_as_a_hub(spark, sample, monkeypatch, nothing_is_small):
+def test_similar_pairs_when_every_vertex_counts_as_a_hub(
+    spark, sample, monkeypatch, nothing_is_small
+):
     monkeypatch.setattr(similarity, "PART_ROWS", 2)
     result = graph_analytics.similar_entity_pairs(spark, sample).toArrow()
     assert_same_table(result, run_statement(statements()["similar_entity_pairs"], sample))
 
 
 def test_communities_are_dense_and_stay_within_components(spark, sample):
-    rows = {row.node_key: row for row in graph_analytics.entity_communities(spark, sample).collect()}
+    rows = {
+        row.node_key: row for row in graph_analytics.entity_communities(spark, sample).collect()
+    }
     groups = defaultdict(list)
     for entity in run_statement(statements()["connected_components"], sample).to_pylist():
         groups[rows[entity["node_key"]].community].append(entity)
@@ -118,7 +122,11 @@ def test_nothing_is_predicted_without_training_examples(spark, awkward, tmp_path
 def test_most_hidden_links_are_suggested(spark, sample, tmp_path):
     edges = [e for e in GraphModel.load(sample).entity_edges() if e.label == "WORKS_WITH"]
     known, hidden = (
-        {frozenset((e.src, e.dst)) for e in edges if e.src != e.dst and (e.edge_key % 10 == 0) == out}
+        {
+            frozenset((e.src, e.dst))
+            for e in edges
+            if e.src != e.dst and (e.edge_key % 10 == 0) == out
+        }
         for out in (False, True)
     )
     members = set().union(*known)

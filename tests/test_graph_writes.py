@@ -73,9 +73,13 @@ def test_a_type_is_assigned_anew_only_after_its_link_is_deleted(spark):
         {"node_key": 2, "db_id": "d", "label": "kg_type", "name": "T"},
     ]
     link = {"edge_key": 9, "db_id": "d", "src": 1, "dst": 2, "label": "HAS_TYPE", "rel_id": "r"}
-    ops = ["assign_type", "delete_relationship", "assign_type", "delete_relationship", "assign_type"]
+    ops = [
+        "assign_type", "delete_relationship", "assign_type", "delete_relationship", "assign_type"
+    ]
     named = {"db_id": "d", "entity_id": "e", "name": "T", "rel_id": "r"}
-    calls = from_rows(spark, "graph_changes", [{"seq": n, "op": op, **named} for n, op in enumerate(ops)])
+    calls = from_rows(
+        spark, "graph_changes", [{"seq": n, "op": op, **named} for n, op in enumerate(ops)]
+    )
     graph = Graph(from_rows(spark, "kg_nodes", nodes), from_rows(spark, "kg_edges", [link]))
     assert [edge.created_seq for edge in changes.replay(graph, calls).edges.collect()] == [2]
 

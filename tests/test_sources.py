@@ -22,7 +22,9 @@ def contents(rows):
 def test_a_failed_commit_changes_nothing(spark, tmp_path):
     publish(spark, tmp_path, a=spark.range(2), b=spark.range(3))
     with pytest.raises(PySparkException):
-        publish(spark, tmp_path, a=spark.range(9), b=spark.range(1).where("raise_error('x') IS NULL"))
+        publish(
+            spark, tmp_path, a=spark.range(9), b=spark.range(1).where("raise_error('x') IS NULL")
+        )
     folder = publish(spark, tmp_path, b=Append(spark.range(1)))
     assert (folder.version, folder.read("a").count(), folder.read("b").count()) == (2, 2, 4)
 

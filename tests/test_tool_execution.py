@@ -86,7 +86,9 @@ class Interpreter:
     def graph_similarity(self, call):
         a, b = (
             {
-                (key,) if self.graph.nodes[key].entity_id is None else self.graph.nodes[key].entity_id
+                (
+                    key,
+                ) if self.graph.nodes[key].entity_id is None else self.graph.nodes[key].entity_id
                 for key in self.graph.neighbors(call.db_id, id_, call.depth or 2)
             }
             for id_ in (call.entity_a, call.entity_b)
@@ -137,7 +139,9 @@ class Interpreter:
     def search(self, call, query, source_id, wanted=None, without=None):
         source = self.vectors.get((call.db_id, as_uuid(source_id)))
         query = query or (source.embedding if source else [])
-        stored = [v for (db_id, id_), v in self.vectors.items() if db_id == call.db_id and id_ != without]
+        stored = [
+            v for (db_id, id_), v in self.vectors.items() if db_id == call.db_id and id_ != without
+        ]
         hits = ranking(query, stored, wanted) if any(query) else []
         return hits[: 10 if call.k is None else max(call.k, 1)]
 
@@ -157,7 +161,9 @@ def summarize(tool, text):
     if tool in ("vector_nearest_neighbors", "vector_query_by_id"):
         return [hit["score"] for hit in result]
     if tool == "cross_join_query":
-        return [(h["score"], len(h["neighbor_keys"]) if "neighbor_keys" in h else None) for h in result]
+        return [
+            (h["score"], len(h["neighbor_keys"]) if "neighbor_keys" in h else None) for h in result
+        ]
     return result
 
 
@@ -170,6 +176,8 @@ def test_running_the_log_equals_running_each_call(spark, data_dir, tmp_path):
         assert (row.error is not None) == (row.outcome == "error")
     folder, alive = VersionedFolder(spark, tmp_path), expected.spaces
     assert folder.read("spaces").count() == len(alive)
-    assert folder.read("nodes").count() == sum(n.db_id in alive for n in expected.graph.nodes.values())
+    assert (
+        folder.read("nodes").count() == sum(n.db_id in alive for n in expected.graph.nodes.values())
+    )
     assert folder.read("edges").count() == sum(edge.db_id in alive for edge in expected.graph.edges)
     assert folder.read("vectors").count() == sum(db_id in alive for db_id, _ in expected.vectors)

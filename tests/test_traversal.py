@@ -29,8 +29,12 @@ def multigraphs(spark, tmp_path_factory):
         for op in ("neighbors", "paths", "paths", "similarity", "traverse", "subgraph"):
             for key in keys:
                 ids = {"entity_id": str(key), "other_id": str(rng.choice([key, rng.choice(keys)]))}
-                walk = {"depth": rng.choice([1, 2, 3, 4, 5, 5]), "relation": rng.choice([None, "A"])}
-                requests.append({"request_id": len(requests), "db_id": db_id, "op": op} | ids | walk)
+                walk = {
+                    "depth": rng.choice([1, 2, 3, 4, 5, 5]), "relation": rng.choice([None, "A"])
+                }
+                requests.append(
+                    {"request_id": len(requests), "db_id": db_id, "op": op} | ids | walk
+                )
     folder = tmp_path_factory.mktemp("multigraphs")
     return write_tables(folder, kg_nodes=nodes, kg_edges=edges, graph_requests=requests)
 
@@ -93,7 +97,9 @@ def test_hits_are_explained_by_shortest_chains(spark, data_dir):
     for request in calls_of(data_dir, "search_requests", "by_id"):
         stored = {v.vector_id: v for v in vectors if v.db_id == request.db_id}
         anchor = stored.pop(as_uuid(request.source_id), None)
-        hits = ranking(anchor.embedding, stored.values()) if anchor and any(anchor.embedding) else []
+        hits = (
+            ranking(anchor.embedding, stored.values()) if anchor and any(anchor.embedding) else []
+        )
         k = 10 if request.k is None else min(max(request.k, 1), 200)
         for rank, hit in enumerate(hits[:k], 1):
             row = rows.pop((request.request_id, rank))
@@ -119,7 +125,8 @@ def test_found_entities_match_their_filters(spark, data_dir, monkeypatch, partia
             if e.db_id == request.db_id
             and request.name in (None, e.name)
             and request.entity_type in (None, e.entity_type)
-            and (request.phrase is None or e.description is not None and request.phrase in e.description)
+            and (request.phrase is None or e.description is not None)
+            and (request.phrase or "") in (e.description or "")
         }
         own = [row for row in rows if row.request_id == request.request_id]
         limit = 50 if request.max_rows is None else max(request.max_rows, 0)

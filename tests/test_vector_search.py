@@ -29,7 +29,9 @@ def exact_rankings(folder, vectors, filtered=False):
     return {
         r.request_id: (
             10 if r.k is None else min(max(r.k, 1), 200),
-            ranking(r.query_vector, stored[r.db_id], filtered and json.loads(r.metadata_filter or "{}")),
+            ranking(
+                r.query_vector, stored[r.db_id], filtered and json.loads(r.metadata_filter or "{}")
+            ),
         )
         for r in calls_of(folder, "search_requests", "nearest")
         if is_valid(r.query_vector) and any(r.query_vector)
@@ -61,11 +63,15 @@ def test_tiles_merge_to_the_exact_answer(spark, awkward, monkeypatch, nothing_is
 def test_distances_ties_and_refusals(spark, tmp_path):
     directions = [(1, 0), (0, 1), (1, 1), (-1, 0), (0, 0), (1e-30, 0), (3e38, 0)]
     stored = [
-        {"db_id": "d", "vector_id": uid(n), "embedding": vector(*d)} for n, d in enumerate(directions)
+        {
+            "db_id": "d", "vector_id": uid(n), "embedding": vector(*d)
+        } for n, d in enumerate(directions)
     ]
     queries = [vector(2), vector(), [1.0], vector(math.inf), None]
     asked = [
-        {"request_id": n, "db_id": "d", "op": "nearest", "query_vector": q} for n, q in enumerate(queries)
+        {
+            "request_id": n, "db_id": "d", "op": "nearest", "query_vector": q
+        } for n, q in enumerate(queries)
     ]
     folder = write_tables(tmp_path / "in", kg_vectors=stored, search_requests=asked)
     hits = sorted(vector_reads.nearest_neighbors(spark, folder, tmp_path / "out").collect())
@@ -124,7 +130,12 @@ def test_neighbor_table(spark, data_dir):
     assert_good_approximation([(row[:2], *row[2:]) for row in rows], exact)
 
 
-def test_searches_after_changes_see_no_stale_vectors(spark, data_dir):
+@pytest.mark.parametrize(
+    "data_dir, rebuild",
+    [("sample", False), ("awkward", False), ("awkward", True)],
+    indirect=["data_dir"],
+)
+def test_searches_after_changes_see_no_stale_vectors(spark, data_dir, rebuild):
     final = {(v.db_id, v.vector_id): v for v in rows_of(data_dir, "kg_vectors")}
     spaces = {space.db_id for space in rows_of(data_dir, "kg_spaces")}
     for item in calls_of(data_dir, "vector_changes", "upsert", "delete"):
@@ -133,7 +144,7 @@ def test_searches_after_changes_see_no_stale_vectors(spark, data_dir):
             final.pop((item.db_id, id_), None)
         elif id_ and item.db_id in spaces and is_valid(item.embedding):
             final[item.db_id, id_] = SimpleNamespace(**vars(item) | {"vector_id": id_})
-    rows = approximate.ann_search_after_changes(spark, data_dir).collect()
+    rows = approximate.ann_search_after_changes(spark, data_dir, rebuild=rebuild).collect()
     assert_good_approximation(rows, exact_rankings(data_dir, final.values()))
 
 
@@ -155,3 +166,15 @@ def test_approximate_hybrid_search_nearly_equals_the_exact(spark, sample):
         for rows in (exact, found)
     )
     assert len(exact & found) >= 0.95 * len(exact | found)
+
+
+def test_index_stats_agree_with_its_members(spark, awkward, tmp_path):
+    members = by_namespace(approximate.vector_index_build(spark, awkward, tmp_path).collect())
+    rows = approximate.vector_index_stats(spark, awkward, tmp_path).collect()
+    assert len(rows) == len(rows_of(awkward, "kg_spaces"))
+    for row in rows:
+        placed = [member for member in members[row.db_id] if member.cell is not None]
+        sizes = Counter(member.cell for member in placed).values()
+        mean = pytest.approx(np.mean([member.distance for member in placed])) if placed else None
+        counts = (len(members[row.db_id]), bool(placed), len(sizes), max(sizes, default=0))
+        assert row[1:] == (*counts, mean)
