@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.functions.ids import canonical_id
+from semgraph.functions.vectors import is_nonzero
 from semgraph.model import ENTITY_KEY, HAS_TYPE, MAX_K, VECTOR_KEY, Graph
+from semgraph.operators.graph.landmarks import find_landmarks, surroundings
 from semgraph.operators.graph.paths import shortest_paths, with_path_values
 from semgraph.operators.graph.similarity import neighbor_overlap
-from semgraph.operators.graph.traversal import reach, with_neighbor_keys
-from semgraph.operators.keyed import top_rows
-from semgraph.operators.vector.knn import nearest
+from semgraph.operators.graph.traversal import with_neighbor_keys
+from semgraph.operators.keyed import first_row, top_rows
+from semgraph.operators.vector.knn import candidates, nearest
 from semgraph.operators.vector.search import pair_similarities
 from semgraph.runtime import join_side, materialize
 
+_ANCHOR_KEY = ["exclude_id", "db_id"]
+
 
 def best_match_context(
     queries: DataFrame, graph: Graph, vectors: DataFrame, eligible: DataFrame
@@ -58,23 +62,37 @@ def rerank_by_overlap(anchored: DataFrame, graph: Graph, vectors: DataFrame) ->
 def search_neighborhood(
     anchored: DataFrame, graph: Graph, vectors: DataFrame, relation: str, depth: int = 2
 ) -> DataFrame:
-    """The ``k`` nearest vectors among the entities within ``depth`` hops of the anchor."""
+    """The ``k`` nearest vectors among the entities within ``depth`` hops of the anchor.
+
+    Small circles are scored pair by pair. What lies beyond a landmark is the same for all anchors
+    that reach it, and is searched by them together like a table of its own.
+    """
+    related = Graph(graph.nodes, graph.edges.where(F.col("label") == relation))
     asks = anchored.selectExpr("db_id", "exclude_id AS entity_id", f"{depth} AS depth")
-    searches, found = reach(graph, asks.withColumn("relation", F.lit(relation)))
+    landmarks = find_landmarks(related.edges, asks)
+    around = surroundings(related, asks, landmarks)
+    anchors = around.searches.for_join.selectExpr("search", "db_id", "entity_id AS exclude_id")
     circle = materialize(
-        found.join(graph.entities.selectExpr("node_key", "entity_id AS vector_id"), "node_key")
-        .join(searches.for_join, "search")
-        .where("vector_id != entity_id")
+        _vector_ids(graph, around.listed.join(anchors, "search"), *_ANCHOR_KEY)
+        .where("vector_id != exclude_id")
         .join(vectors, VECTOR_KEY, "left_semi")
-        .groupBy("db_id", F.expr("entity_id AS exclude_id"), "vector_id")
-        .agg(F.expr("min(hops) AS hops"))
     )
-    scored = pair_similarities(circle, vectors, "vector_id", "exclude_id").selectExpr(
-        "*", "round(1 - similarity, 6) AS score"
+    usable = vectors.where(is_nonzero("embedding"))
+    scored = (
+        pair_similarities(circle, usable, "vector_id", "exclude_id")
+        .where("similarity IS NOT NULL")
+        .selectExpr(*_ANCHOR_KEY, "vector_id", "round(1 - similarity, 6) AS score", "hops")
     )
-    ranked = top_rows(scored, ["db_id", "exclude_id"], "score, vector_id", MAX_K)
-    asked = anchored.select("request_id", "db_id", "exclude_id", "k")
-    return asked.join(ranked, ["db_id", "exclude_id"]).where("rank <= k")
+    if not landmarks.is_empty:
+        gates = around.gates.drop("db_id").join(anchors, "search")
+        scored = (
+            scored.union(_search_balls(anchored, gates, around.balls, graph, vectors))
+            .groupBy(*_ANCHOR_KEY, "vector_id")
+            .agg(F.expr("min(score) AS score"), F.expr("min(hops) AS hops"))
+        )
+    ranked = top_rows(scored, _ANCHOR_KEY, "score, vector_id", MAX_K)
+    asked = anchored.select("request_id", *_ANCHOR_KEY, "k")
+    return asked.join(join_side(ranked), _ANCHOR_KEY).where("rank <= k")
 
 
 def weigh_relationships(graph: Graph, vectors: DataFrame) -> DataFrame:
@@ -124,3 +142,24 @@ def _anchor_and_hit(anchored: DataFrame, vectors: DataFrame, depth: int) -> Data
             "*", "exclude_id AS entity_id", "vector_id AS other_id", f"{depth} AS depth"
         )
     )
+
+
+def _vector_ids(graph: Graph, reached: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the distinct ids of the entities among the reached nodes, at their least hops."""
+    ids = graph.entities.selectExpr("node_key AS node", "entity_id AS vector_id")
+    return reached.join(ids, "node").groupBy(*keys, "vector_id").agg(F.expr("min(hops) AS hops"))
+
+
+def _search_balls(
+    anchored: DataFrame, gates: DataFrame, balls: DataFrame, graph: Graph, vectors: DataFrame
+) -> DataFrame:
+    """Each anchor's best hits in every ball it enters. Its best overall are among those."""
+    scope = ["landmark", "radius"]
+    members = (
+        _vector_ids(graph, balls, "db_id", "landmark", "depth")
+        .join(vectors, VECTOR_KEY)
+        .selectExpr("*", "hops AS onward", "explode(sequence(hops, depth)) AS radius")
+    )
+    queries = gates.join(first_row(anchored, _ANCHOR_KEY, "k DESC"), _ANCHOR_KEY)
+    hits = candidates(queries, members, by=_ANCHOR_KEY, keep=["hops", "onward"], scope=scope).rows
+    return hits.selectExpr(*_ANCHOR_KEY, "vector_id", "score", "hops + onward")

@@ -1,9 +1,7 @@
 """One shortest trail for each of many pairs of entity ids.
 
-Both ends search half way and meet across one edge. Through a hub such a search would cover most
-of the graph, once per pair. So the largest hubs of each namespace become *landmarks*: the ends
-never walk on from them, and each landmark is searched once on behalf of all pairs. A trail either
-avoids all landmarks or passes one, so the shorter of the two answers is exact.
+Both ends search half way and meet across one edge, halting at landmarks. A trail either avoids all
+landmarks or passes one, so the shorter of the best trail of each kind is exact.
 """
 
 from functools import partial, reduce
@@ -12,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, MAX_DEPTH, Graph
+from semgraph.operators.graph.landmarks import find_landmarks
 from semgraph.operators.graph.walks import (
     CLOSES,
     Steps,
@@ -24,9 +23,6 @@ from semgraph.operators.graph.walks import (
 from semgraph.operators.keyed import first_row, top_rows
 from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
 
-LANDMARK_DEGREE = 1024
-LANDMARKS_PER_NAMESPACE = 16
-
 PAIR_KEY = [*ENTITY_KEY, "other_id", "depth"]
 # A distinct pair: the searches from its two ends, and the most edges its trail may have.
 _LINK_KEY = ["search", "other", "longest"]
@@ -55,7 +51,7 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
     links, landmarks, steps = concurrently(
         spark,
         partial(_links, asked, searches),
-        partial(_landmarks, graph, searches),
+        partial(find_landmarks, graph.edges, searches.rows.where("longest_from > 2")),
         partial(Steps, graph.edges, searches),
     )
     seeds = starts(graph, searches)
@@ -91,18 +87,6 @@ def _links(asked: DataFrame, searches: Measured) -> Measured:
     return measure(linked.withColumnRenamed("depth", "longest"), closed="count_if(search = other)")
 
 
-def _landmarks(graph: Graph, searches: Measured) -> Measured:
-    hubs = (
-        graph.edges.join(searches.for_join, "db_id", "left_semi")
-        .selectExpr("db_id", "explode(array(src, dst)) AS node")
-        .groupBy("db_id", "node")
-        .count()
-        .where(f"count > {LANDMARK_DEGREE}")
-    )
-    largest = top_rows(hubs, ["db_id"], "count DESC, node", LANDMARKS_PER_NAMESPACE)
-    return measure(largest.select("node"))
-
-
 def _shortest(trails: DataFrame) -> DataFrame:
     return first_row(trails.where("hops <= longest"), _LINK_KEY, "hops, edge_keys, node_keys")
 

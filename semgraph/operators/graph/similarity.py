@@ -1,108 +1,139 @@
-"""Similarity of entities by the overlap of their neighbourhoods (Jaccard)."""
+"""Similarity of given pairs of entities by the overlap of their neighbourhoods (Jaccard)."""
 
-from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.model import Graph
-from semgraph.operators.blocks import PART_ROWS, SplitTable
+from semgraph.model import MAX_DEPTH, Graph
+from semgraph.operators.graph.landmarks import find_landmarks, surroundings
+from semgraph.operators.graph.paths import shortest_paths
 from semgraph.operators.graph.traversal import reach
-from semgraph.operators.graph.walks import both_ways
-from semgraph.operators.keyed import count_shared, running
-from semgraph.runtime import join_side, materialize, measure
+from semgraph.operators.keyed import count_shared
+from semgraph.runtime import Measured, concurrently, join_side, materialize
+
+_COUNTS = ["size_a", "size_b", "shared"]
+_SIDES = {"a": "entity_id", "b": "other_id"}
 
 
 def neighbor_overlap(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Compare the neighbours within ``depth`` of each pair's ``entity_id`` and ``other_id``.
 
     Adds ``size_a``, ``size_b``, ``shared`` and ``similarity``. Neighbours that share an id count
-    as one, and those without an id each count alone.
+    as one, and those without an id each count alone. Pairs with an ``as_of`` each see a graph of
+    their own, so they cannot share landmarks.
     """
-    setting = ["db_id", "depth", *(["as_of"] if "as_of" in pairs.columns else [])]
-    asks = pairs.selectExpr(
-        *setting, "explode(array(entity_id, other_id)) AS entity_id", "'' AS relation"
-    )
-    searches, found = reach(graph, asks)
-    identity = "nvl(concat('id:', entity_id), string(node_key)) AS member"
-    members = materialize(
-        found.join(graph.entities.selectExpr("node_key", identity), "node_key")
-        .selectExpr("search AS set_id", "member")
-        .distinct()
-    )
-    sizes = members.groupBy(F.expr("set_id AS search")).count().join(searches.for_join, "search")
-    sized = pairs
-    for side, column in (("a", "entity_id"), ("b", "other_id")):
-        named = sizes.selectExpr(
-            *setting, f"entity_id AS {column}", f"search AS set_{side}", f"count AS size_{side}"
+    deep = pairs.where("depth > 1")
+    if "as_of" in pairs.columns or (landmarks := find_landmarks(graph.edges, deep)).is_empty:
+        counted = _count_listed(graph, pairs)
+    else:
+        around_hubs = deep.join(landmarks.for_join, "db_id", "left_semi")
+        others = deep.join(landmarks.for_join, "db_id", "left_anti")
+        counted = DataFrame.unionByName(
+            *concurrently(
+                pairs.sparkSession,
+                partial(_count_listed, graph, others.unionByName(pairs.where("depth = 1"))),
+                partial(_count_by_class, graph, around_hubs, landmarks),
+            )
         )
-        sized = sized.join(named, [*setting, column], "left")
-    sized = materialize(sized)
-    sets = ["set_a", "size_a", "set_b", "size_b"]
-    counted = sized.join(
-        count_shared(sized.select(sets).dropna().distinct(), members), sets, "left"
-    )
-    return counted.selectExpr(
-        *pairs.columns,
-        *(f"coalesce({count}, 0) AS {count}" for count in ("size_a", "size_b", "shared")),
-        "coalesce(shared / (size_a + size_b - shared), 0) AS similarity",
-    )
+    similarity = "shared / greatest(size_a + size_b - shared, 1) AS similarity"
+    return counted.selectExpr(*pairs.columns, *_COUNTS, similarity)
 
 
-def similar_pairs(graph: Graph, threshold: float = 0.5, min_shared: int = 2) -> DataFrame:
-    """All pairs of entities whose direct neighbours overlap by at least ``threshold``, exactly.
+def _asks(pairs: DataFrame) -> DataFrame:
+    ids = F.explode(F.array(*_SIDES.values()))
+    return pairs.withColumns({"entity_id": ids, "relation": F.lit("")})
 
-    Uses prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection").
-    With every neighbour list sorted from the rarest neighbour to the most common, two lists can
-    only overlap enough if they meet early on. Hubs come last and so bring no candidates together,
-    but they count like any other neighbour when the candidates are verified.
-    """
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    top, bottom = ratio.numerator, ratio.denominator
 
-    def enough(shared: str, size_a: str, size_b: str) -> str:
-        jaccard = f"({shared}) * {top + bottom} >= {top} * ({size_a} + {size_b})"
-        return f"{shared} >= {min_shared} AND {jaccard}"
+def _members(graph: Graph, vertices: DataFrame, key: str) -> DataFrame:
+    """The entities among the vertices, each with the ``member`` that it counts as."""
+    identity = "nvl(concat('id:', entity_id), string(node_key)) AS member"
+    return vertices.join(graph.entities.selectExpr(f"node_key AS {key}", identity), key)
 
-    members = materialize(
-        both_ways(graph.entity_edges).selectExpr("node AS set_id", "next AS member").distinct()
-    )
-    sizes = measure(members.groupBy("set_id").agg(F.expr("count(*) AS size")))
-    listed = members.join(sizes.for_join.where(f"size >= {min_shared}"), "set_id").join(
-        sizes.for_join.selectExpr("set_id AS member", "size AS popularity"), "member"
-    )
-    # What is left of a list from a neighbour on bounds the overlap of a match that starts there.
-    ranked = running(
-        listed.selectExpr("*", "pmod(xxhash64(member), 1024) AS salt"),
-        "earlier",
-        "sum",
-        "1",
-        keys=["set_id"],
-        order=["popularity", "salt", "member"],
-        slice_by=f"IF(size > {PART_ROWS}, popularity * 1024 + salt, 0)",
-    )
-    prefixes = materialize(
-        ranked.where("popularity > 1")
-        .selectExpr("member", "set_id", "size", "size - earlier AS rest")
-        .where(f"rest >= {min_shared} AND rest * {bottom} >= {top} * size")
+
+def _count_listed(graph: Graph, pairs: DataFrame) -> DataFrame:
+    searches, found = reach(graph, _asks(pairs))
+    members = _members(graph, found, "node_key").selectExpr("search AS set_id", "member")
+    counted = _count(pairs, searches.rows, materialize(members.distinct()))
+    return counted.selectExpr(*pairs.columns, *_COUNTS)
+
+
+def _count(pairs: DataFrame, searches: DataFrame, members: DataFrame, *carried: str) -> DataFrame:
+    """Add the counts of listed members, and for both sides the set and the ``carried`` columns."""
+    setting = ["db_id", "depth", *({"as_of"} & {*pairs.columns})]
+    sizes = searches.join(members.groupBy(F.expr("set_id AS search")).count(), "search", "left")
+    for side, column in _SIDES.items():
+        own = {"set": "search", "size": "count", **{name: name for name in carried}}
+        renamed = [f"{source} AS {name}_{side}" for name, source in own.items()]
+        named = sizes.selectExpr(*setting, f"entity_id AS {column}", *renamed)
+        pairs = pairs.join(named, [column, *setting], "left")
+    pairs = materialize(pairs)
+    sets = ["set_a", "size_a", "set_b", "size_b"]
+    shared = count_shared(pairs.select(sets).dropna().distinct(), members)
+    return pairs.join(shared, sets, "left").fillna(0, _COUNTS)
+
+
+def _count_by_class(graph: Graph, pairs: DataFrame, landmarks: Measured) -> DataFrame:
+    """Count what lies beyond landmarks without listing it for each pair.
+
+    One bit stands for each ball, a landmark with a radius. A member's ``mask`` has the balls that
+    hold it and a search's ``signature`` those it enters, so it reaches the member if they share a
+    bit. Members with equal masks are counted together. Only the remaining ones are listed.
+    """
+    searches, listed, gates, balls = surroundings(graph, _asks(pairs), landmarks)
+    holding = f"shiftleft((2L << {MAX_DEPTH}) - (1L << hops), slot * {MAX_DEPTH})"
+    masks = _members(graph, balls, "node").groupBy("member", "db_id")
+    masks = materialize(masks.agg(F.expr(f"bit_or({holding}) AS mask")))
+    entered = F.expr(f"bit_or(shiftleft(1L << radius, slot * {MAX_DEPTH})) AS signature")
+    signed = materialize(searches.rows.join(gates.groupBy("search").agg(entered), "search", "left"))
+    remaining = materialize(
+        _members(graph, listed.select("search", "node"), "node")
+        .join(signed, "search")
+        .join(masks, ["member", "db_id"], "left")
+        .where("nvl(mask & signature, 0) = 0")
+        .selectExpr("search AS set_id", "db_id", "mask", "member")
+        .distinct()
     )
-    smaller = prefixes.where(enough("rest", "size", "size"))
-    candidates = (
-        SplitTable(smaller.toDF("member", "set_a", "size_a", "rest_a"), ["member"], "set_a")
-        .join(prefixes.toDF("member", "set_b", "size_b", "rest_b"))
-        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(enough("least(rest_a, rest_b)", "size_a", "size_b"))
+    counted = materialize(_count(pairs, signed, remaining.select("set_id", "member"), "signature"))
+    everyone = masks.selectExpr("-1L AS set_id", "db_id", "mask", "member")
+    classes = join_side(everyone.union(remaining).groupBy("set_id", "db_id", "mask").count())
+    pair_key = ["db_id", "depth", "set_a", "set_b", "signature_a", "signature_b"]
+    keyed = counted.selectExpr("*", f"struct({', '.join(pair_key)}) AS pair")
+    in_a, in_b = "(mask & signature_a) != 0", "(mask & signature_b) != 0"
+    beyond = (
+        keyed.select("pair", *pair_key)
+        .distinct()
+        .selectExpr("*", "stack(3, 'a', set_a, 'b', set_b, 'all', -1L) AS (side, set_id)")
+        .join(classes, ["set_id", "db_id"])
+        .groupBy("pair")
+        .agg(
+            F.expr(f"sum(IF(side = 'all' AND {in_a}, count, 0)) AS more_size_a"),
+            F.expr(f"sum(IF(side = 'all' AND {in_b}, count, 0)) AS more_size_b"),
+            F.expr(f"""sum(IF((side = 'a' OR {in_a}) AND (side = 'b' OR {in_b}), count, 0))
+                       AS more_shared"""),
+        )
     )
-    pairs = join_side(candidates.select("set_a", "size_a", "set_b", "size_b").distinct())
-    return (
-        count_shared(pairs, members)
-        .where(enough("shared", "size_a", "size_b"))
-        .join(graph.nodes.selectExpr("node_key AS set_a", "db_id"), "set_a")
-        .selectExpr(
-            "least(set_a, set_b) AS a_key",
-            "greatest(set_a, set_b) AS b_key",
-            "db_id",
-            "shared",
-            "shared / (size_a + size_b - shared) AS similarity",
+    totals = [f"{count} + nvl(more_{count}, 0) AS {count}" for count in _COUNTS]
+    with_starts = keyed.join(beyond, "pair", "left").selectExpr(*pairs.columns, *totals)
+    return _without_unreached_starts(graph, pairs, with_starts)
+
+
+def _without_unreached_starts(graph: Graph, pairs: DataFrame, counted: DataFrame) -> DataFrame:
+    """Correct counts that took every id for its own neighbour: that needs a trail back to it."""
+    ends = {"a": "entity_id, entity_id", "b": "other_id, other_id", "ab": "entity_id, other_id"}
+    probes = f"stack(3, {', '.join(ends.values())}) AS (entity_id, other_id)"
+    trails = shortest_paths(graph, pairs.selectExpr("db_id", "depth", probes).distinct())
+    for name, ids in ends.items():
+        linked = trails.selectExpr(
+            "db_id", "depth", f"array({ends['ab']}) AS ids", f"hops IS NOT NULL AS linked_{name}"
         )
+        counted = counted.withColumn("ids", F.expr(f"array({ids})"))
+        counted = counted.join(linked, ["db_id", "depth", "ids"])
+    open_a, open_b = (f"int(size_{side} > 0 AND NOT linked_{side})" for side in _SIDES)
+    miscounted = f"IF(entity_id = other_id, {open_a}, IF(linked_ab, {open_a} + {open_b}, 0))"
+    return counted.selectExpr(
+        *pairs.columns,
+        f"size_a - {open_a} AS size_a",
+        f"size_b - {open_b} AS size_b",
+        f"shared - {miscounted} AS shared",
     )

@@ -8,6 +8,7 @@ and scores are true distances. Only which vectors are found is approximate.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from semgraph.functions.matrices import to_matrix, unit_rows
-from semgraph.model import DEFAULT_K, VECTOR_KEY
+from semgraph.model import DEFAULT_K, MAX_K, VECTOR_KEY
 from semgraph.operators.blocks import Side, Tiling
-from semgraph.operators.keyed import first_row
+from semgraph.operators.keyed import first_row, top_rows
 from semgraph.operators.vector.clustering import CELL_KEY, assign, cluster
 from semgraph.operators.vector.filters import FILTER_KEY, matching_vectors
 from semgraph.operators.vector.knn import SCORES_AT_ONCE, candidates, nearest
 from semgraph.operators.vector.search import self_queries
-from semgraph.runtime import join_side, materialize
+from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
 from semgraph.sources.versions import REMOVED, Merge, VersionedFolder
 
 QUERY_BLOCK_ROWS = 2048
+# A cell this many times the mean size of its namespace is checked for copies of one vector.
+CROWDING = 8
 PAGE_KEY = ["db_id", "page"]
 
 
@@ -96,11 +99,11 @@ class VectorIndex:
         self, queries: DataFrame, *, by: Sequence[str] = ("request_id",), keep: Sequence[str] = ()
     ) -> DataFrame:
         """The approximate counterpart of ``knn.nearest``, with the same inputs and outputs."""
-        return nearest(self._visits(queries, by), self.members, by=by, keep=keep, scope=PAGE_KEY)
+        return nearest(*self._plan(queries, by), by=by, keep=keep, scope=PAGE_KEY)
 
     def candidates(self, queries: DataFrame, *, by: Sequence[str]) -> DataFrame:
         """The best ``k`` of each page a query visits, for callers that do their own final cut."""
-        return candidates(self._visits(queries, by), self.members, by=by, scope=PAGE_KEY).rows
+        return candidates(*self._plan(queries, by), by=by, scope=PAGE_KEY).rows
 
     def neighbor_table(self, k: int = DEFAULT_K) -> DataFrame:
         """The ``k`` nearest other vectors of every non-zero vector."""
@@ -123,6 +126,24 @@ class VectorIndex:
             F.expr("sum(distance) / sum(nvl2(cell, size, NULL)) AS mean_distance"),
         )
 
+    def _plan(self, queries: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The visits of the queries, and the members that are worth comparing with them."""
+        if "metadata_filter" in queries.columns:
+            return self._visits(queries, by), self.members
+        visits, crowded = concurrently(
+            queries.sparkSession,
+            partial(self._visits, queries, by),
+            self._crowded_cells,
+        )
+        if crowded.is_empty:
+            return visits, self.members
+        # No clustering can part copies of one vector. But they tie, and ties go to the smaller
+        # id, so only the first few can be hits: one more than k, for one may be excluded.
+        copies = self.members.join(crowded.for_join, CELL_KEY, "left_semi")
+        leading = top_rows(copies, [*CELL_KEY, "xxhash64(embedding)"], "vector_id", MAX_K + 1)
+        others = self.members.join(crowded.for_join, CELL_KEY, "left_anti")
+        return visits, others.unionByName(leading.drop("rank"))
+
     def _visits(self, queries: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each query once per ``page`` it has to search, with the ``cells`` to search there."""
         schema = StructType([*queries.schema, *StructType.fromDDL("page int, cells array<int>")])
@@ -143,6 +164,12 @@ class VectorIndex:
         tiling = Tiling(Side(queries, ", ".join(by), QUERY_BLOCK_ROWS), Side(self.cells), ["db_id"])
         return materialize(tiling.apply(plan, schema))
 
+    def _crowded_cells(self) -> Measured:
+        sized = self.cells.selectExpr(
+            *CELL_KEY, "size", "avg(size) OVER (PARTITION BY db_id) AS mean"
+        )
+        return measure(sized.where(f"size > greatest({MAX_K + 1}, {CROWDING} * mean)"))
+
     def _with_filter_counts(self, queries: DataFrame) -> DataFrame:
         """Add ``matches``: at most one entry per cell, with how many of its members pass."""
         counts = (

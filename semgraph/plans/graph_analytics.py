@@ -8,7 +8,7 @@ from semgraph.operators import prediction
 from semgraph.operators.graph import components, reachability, summaries
 from semgraph.operators.graph.communities import communities
 from semgraph.operators.graph.pagerank import pagerank
-from semgraph.operators.graph.similarity import similar_pairs
+from semgraph.operators.graph.similar_pairs import similar_pairs
 from semgraph.runtime import materialize
 from semgraph.sources.tables import Tables
 from semgraph.sources.versions import publish

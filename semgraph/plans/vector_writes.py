@@ -71,7 +71,7 @@ def vector_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None
     remaining, deleted = changes.delete_vectors(tables.vectors, items)
     report = deleted.selectExpr("count(*) AS deleted")
     folder = publish(spark, out_dir, vectors=remaining, report=report, quarantine=refused)
-    return folder.read("vectors")
+    return folder.read("vectors").selectExpr(*changes.STORED_COLUMNS)
 
 
 def vector_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

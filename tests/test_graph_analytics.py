@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from semgraph.operators.graph import components, pagerank, similarity
+from semgraph.operators.graph import components, pagerank, similar_pairs
 from semgraph.plans import graph_analytics
 from semgraph.plans.sql import statements
 from semgraph.sources.versions import VersionedFolder
@@ -62,7 +62,7 @@ def test_long_chains_and_cycles(spark, tmp_path, monkeypatch, name):
 def test_similar_pairs_when_every_vertex_counts_as_a_hub(
     spark, sample, monkeypatch, nothing_is_small
 ):
-    monkeypatch.setattr(similarity, "PART_ROWS", 2)
+    monkeypatch.setattr(similar_pairs, "PART_ROWS", 2)
     result = graph_analytics.similar_entity_pairs(spark, sample).toArrow()
     assert_same_table(result, run_statement(statements()["similar_entity_pairs"], sample))
 

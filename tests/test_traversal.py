@@ -4,12 +4,12 @@ import random
 
 import pytest
 
-from semgraph.operators.graph import lookups, paths
+from semgraph.operators.graph import lookups
 from semgraph.plans import graph_reads, hybrid
 from semgraph.plans.sql import statements
 from tests.brute_force import GraphModel, as_uuid, assert_is_trail, ranking, shortest_trail
 from tests.comparison import assert_same_table, run_statement
-from tests.tables import calls_of, rows_of, write_tables
+from tests.tables import calls_of, rows_of, uid, vector, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,8 @@ def multigraphs(spark, tmp_path_factory):
             edges.append({"edge_key": len(edges), "db_id": db_id, **ends})
         for op in ("neighbors", "paths", "paths", "similarity", "traverse", "subgraph"):
             for key in keys:
-                ids = {"entity_id": str(key), "other_id": str(rng.choice([key, rng.choice(keys)]))}
+                others = [str(key), str(rng.choice(keys))] * 5 + [None]
+                ids = {"entity_id": str(key), "other_id": rng.choice(others)}
                 walk = {
                     "depth": rng.choice([1, 2, 3, 4, 5, 5]), "relation": rng.choice([None, "A"])
                 }
@@ -82,13 +83,40 @@ def test_paths_are_shortest_trails(spark, data_dir):
     assert_shortest_paths(spark, data_dir)
 
 
-@pytest.mark.parametrize("degree, landmarks", [(1000, 16), (2, 1), (3, 16)])
-def test_landmarks_never_change_a_length(spark, multigraphs, monkeypatch, degree, landmarks):
-    monkeypatch.setattr(paths, "LANDMARK_DEGREE", degree)
-    monkeypatch.setattr(paths, "LANDMARKS_PER_NAMESPACE", landmarks)
+def test_long_paths_and_cycles(spark, multigraphs):
     assert_shortest_paths(spark, multigraphs)
 
 
+def test_landmarks_never_change_a_length(spark, multigraphs, small_landmarks):
+    assert_shortest_paths(spark, multigraphs)
+
+
+def test_landmarks_never_change_an_overlap(spark, multigraphs, small_landmarks):
+    result = graph_reads.neighbor_similarity(spark, multigraphs).toArrow()
+    assert_same_table(result, run_statement(statements()["neighbor_similarity"], multigraphs))
+
+
+def test_landmarks_never_change_the_nearest_colleagues(spark, sample, small_landmarks):
+    result = hybrid.neighborhood_vector_search(spark, sample).toArrow()
+    assert_same_table(result, run_statement(statements()["neighborhood_vector_search"], sample))
+
+
+def test_a_colleague_with_a_zero_vector_is_no_hit(spark, tmp_path):
+    keys = range(3)
+    folder = write_tables(
+        tmp_path,
+        kg_nodes=[
+            {"node_key": k, "db_id": "d", "label": "Entity", "entity_id": uid(k)} for k in keys
+        ],
+        kg_edges=[
+            {"edge_key": k, "db_id": "d", "src": 0, "dst": k, "label": "WORKS_WITH"} for k in keys
+        ],
+        kg_vectors=[{"db_id": "d", "vector_id": uid(k), "embedding": vector(k)} for k in keys],
+        search_requests=[{"request_id": 1, "db_id": "d", "op": "by_id", "source_id": uid(1)}],
+    )
+    assert hybrid.neighborhood_vector_search(spark, folder).collect() == [(1, 1, uid(2), 0.0, 2)]
+
+
 def test_hits_are_explained_by_shortest_chains(spark, data_dir):
     model, vectors = GraphModel.load(data_dir), rows_of(data_dir, "kg_vectors")
     steps = model.steps(lambda edge: edge.label != "HAS_TYPE")

@@ -8,6 +8,7 @@ import pytest
 
 from semgraph.cli import jobs
 from semgraph.operators.vector import clustering, knn
+from semgraph.operators.vector.index import VectorIndex
 from semgraph.plans import approximate, hybrid, vector_reads
 from semgraph.plans.sql import statements
 from semgraph.sources.versions import VersionedFolder
@@ -178,3 +179,12 @@ def test_index_stats_agree_with_its_members(spark, awkward, tmp_path):
         mean = pytest.approx(np.mean([member.distance for member in placed])) if placed else None
         counts = (len(members[row.db_id]), bool(placed), len(sizes), max(sizes, default=0))
         assert row[1:] == (*counts, mean)
+
+
+def test_a_crowd_of_copies_gives_its_smallest_ids(spark):
+    embeddings = [[1.0, 1.0, 1.0]] * 500 + np.random.default_rng(0).normal(size=(500, 3)).tolist()
+    rows = [("d", id_, embedding) for id_, embedding in enumerate(embeddings)]
+    vectors = spark.createDataFrame(rows, "db_id string, vector_id int, embedding array<float>")
+    table = VectorIndex.build(vectors).neighbor_table(k=200).where("vector_id IN (0, 499)")
+    found = [row.neighbor_id for row in sorted(table.collect())]
+    assert found == [*range(1, 201), *range(200)]
