@@ -22,7 +22,7 @@ loaded AS (
     FROM items WHERE op = 'upsert' AND clean_id IS NOT NULL GROUP BY ALL
     HAVING list_max(latest) != 0 OR list_min(latest) != 0
 ),
-candidates AS (
+candidates AS NOT MATERIALIZED (
     SELECT seq AS request_id, 2 AS k, own.latest AS query, v.vector_id, v.latest AS embedding
     FROM made JOIN loaded own ON own.db_id = made.db_id AND own.vector_id = entity_id
     JOIN loaded v ON v.db_id = made.db_id AND v.vector_id != entity_id

@@ -1,7 +1,7 @@
 WITH RECURSIVE
 -- include searches,
 -- include graph,
-candidates AS (
+candidates AS NOT MATERIALIZED (
     SELECT request_id, db_id, 5 AS k, query_vector AS query, vector_id, embedding
     FROM searches JOIN nonzero USING (db_id) WHERE op = 'nearest' AND usable
 ),

@@ -1,7 +1,7 @@
 WITH RECURSIVE
 -- include anchors,
 -- include graph,
-candidates AS (
+candidates AS NOT MATERIALIZED (
     SELECT request_id, db_id, k, anchor_id, query, vector_id, embedding
     FROM anchors JOIN nonzero USING (db_id) WHERE vector_id != anchor_id
 ),

@@ -15,7 +15,7 @@ seen AS (
     QUALIFY row_number() OVER (
         PARTITION BY request_id, vector_id ORDER BY written_at DESC NULLS LAST, seq DESC) = 1
 ),
-candidates AS (
+candidates AS NOT MATERIALIZED (
     SELECT request_id, k, query_vector AS query, vector_id, embedding, version_seq
     FROM seen JOIN writes USING (db_id, vector_id) JOIN searches USING (request_id)
     WHERE seq IS NOT DISTINCT FROM version_seq

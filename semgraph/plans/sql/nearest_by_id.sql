@@ -1,7 +1,7 @@
 WITH RECURSIVE
 -- include anchors,
 -- include containment,
-candidates AS (
+candidates AS NOT MATERIALIZED (
     SELECT request_id, db_id, k, include_vector, query, vector_id, embedding
     FROM anchors JOIN nonzero USING (db_id)
     LEFT JOIN passing USING (db_id, metadata_filter, vector_id)

@@ -7,7 +7,7 @@ circle AS (
     SELECT db_id, entity_id AS anchor_id, reached_id AS vector_id, min(hops) AS hops
     FROM reached WHERE reached_id != entity_id GROUP BY ALL
 ),
-candidates AS (
+candidates AS NOT MATERIALIZED (
     SELECT request_id, k, query, vector_id, embedding, hops
     FROM anchors JOIN circle USING (db_id, anchor_id) JOIN nonzero USING (db_id, vector_id)
 ),

@@ -1,6 +1,6 @@
 -- include searches,
 -- include containment,
-candidates AS (
+candidates AS NOT MATERIALIZED (
     SELECT request_id, db_id, k, include_vector, query_vector AS query, vector_id, embedding
     FROM searches JOIN nonzero USING (db_id)
     LEFT JOIN passing USING (db_id, metadata_filter, vector_id)

@@ -9,7 +9,7 @@ queries AS (
     WHERE op = 'hybrid' AND coalesce(usable, embedding IS NOT NULL)
       AND coalesce(depth, 1) BETWEEN 1 AND 5
 ),
-offered AS (
+offered AS NOT MATERIALIZED (
     SELECT q.* EXCLUDE (conditions), vector_id, embedding, region, role,
            join_table = '' OR (person_id IS NOT NULL AND len(conditions) = len(list_filter(
                conditions,
