@@ -12,14 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from semgraph.functions.matrices import to_lists, to_matrix
-from semgraph.runtime import measure
+from semgraph.runtime import join_side, measure
 
 PART_ROWS = 2048
 
 
 @dataclass(frozen=True)
 class Side:
-    """One input of a tiling, hashed on ``split_by`` into blocks of about ``block_rows`` rows.
+    """Rows whose groups are hashed on ``split_by`` into blocks of about ``block_rows`` rows.
 
     Without ``split_by`` a group stays whole, so the caller must know a bound on its size.
     """
@@ -28,11 +28,13 @@ class Side:
     split_by: str | None = None
     block_rows: int = 0
 
-    def _blocks(self, count: str) -> str:
+    def block_count(self, count: str) -> str:
+        """SQL for the number of blocks of a group of ``count`` rows."""
         blocks = f"ceil({count} / {self.block_rows})" if self.split_by else f"least({count}, 1)"
         return f"int({blocks})"
 
-    def _block(self, blocks: str) -> str:
+    def block(self, blocks: str) -> str:
+        """SQL for which of that many ``blocks`` a row is in."""
         return f"int(pmod(xxhash64({self.split_by or 0}), {blocks}))"
 
 
@@ -50,8 +52,8 @@ class Tiling:
             right.rows.selectExpr(*keys, "false")
         )
         grid = both.groupBy(*keys).agg(
-            F.expr(f"{left._blocks('count_if(_left)')} AS _lefts"),
-            F.expr(f"{right._blocks('count_if(NOT _left)')} AS _rights"),
+            F.expr(f"{left.block_count('count_if(_left)')} AS _lefts"),
+            F.expr(f"{right.block_count('count_if(NOT _left)')} AS _rights"),
         )
         self._grid = measure(grid.where("_lefts > 0 AND _rights > 0"), widest="max(_rights)")
 
@@ -78,11 +80,12 @@ class Tiling:
 
     def _tiles(self, side: Side, own: str, other: str):
         return (
-            side.rows.join(self._grid.for_join, self._keys)
+            self._grid.prune(side.rows, self._keys[0])
+            .join(self._grid.for_join, self._keys)
             .selectExpr(
                 # New aliases keep the two sides apart even if they come from the same table.
                 *(f"{column} AS {column}" for column in side.rows.columns),
-                f"{side._block(f'{own}s')} AS {own}",
+                f"{side.block(f'{own}s')} AS {own}",
                 f"explode(sequence(0, {other}s - 1)) AS {other}",
             )
             .groupBy(*self._keys, "_left", "_right")
@@ -120,27 +123,33 @@ class SplitTable:
         return counted.selectExpr("* EXCEPT (_parts)", f"{part} AS _part")
 
 
-def combine_chunks(
-    rows: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str, chunk_rows: int
+def combine_blocks(
+    side: Side, key: str, kernel: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply a combiner to runs of about ``chunk_rows`` rows of each partition.
+    """Run a combiner over blocks of rows, a few at a time; a later step must finish its work.
 
-    Which rows meet in a run is arbitrary, so a later aggregation has to finish the work.
+    A group that fits a block reaches the kernel in one piece. A larger one is hashed over many.
     """
+    counted = side.rows.groupBy(key).agg(F.expr(f"{side.block_count('count(*)')} AS _blocks"))
+    large = join_side(counted.where("_blocks > 1"))
+    block = f"xxhash64({key}, {side.block('nvl(_blocks, 1)')}) AS _block"
+    placed = side.rows.join(large, key, "left").selectExpr(*side.rows.columns, block)
+    enough = side.block_rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
+        held, count, current = [], 0, None
         for batch in batches:
-            for start in range(0, len(batch), chunk_rows):
-                held.append(batch.slice(start, chunk_rows))
-                count += len(held[-1])
-                if count >= chunk_rows:
+            blocks, starts = np.unique(batch["_block"].to_numpy(), return_index=True)
+            for block, start, end in zip(blocks, starts, [*starts[1:], len(batch)]):
+                if block != current and 2 * count >= enough:
                     yield from kernel(pa.Table.from_batches(held)).to_batches()
                     held, count = [], 0
+                held.append(batch[start:end])
+                count, current = count + end - start, block
         if held:
             yield from kernel(pa.Table.from_batches(held)).to_batches()
 
-    return rows.mapInArrow(run, schema)
+    return placed.repartition("_block").sortWithinPartitions("_block").mapInArrow(run, schema)
 
 
 def sum_vectors(rows: DataFrame, column: str, combine_first: bool = False) -> DataFrame:

@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import Graph
-from semgraph.operators.blocks import combine_chunks
+from semgraph.operators.blocks import Side, combine_blocks
 from semgraph.runtime import join_side, materialize, measure, spill
 
-CHUNK_EDGES = 2_000_000
+BLOCK_EDGES = 2_000_000
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Every entity with its ``component``, the smallest key it is connected to, and its ``size``.
 
-    A combiner first merges what is connected within each chunk of edges; as edges are clustered by
-    namespace, little is left of small ones. The links between chunks are then contracted by joins.
+    A combiner first merges what is connected within each block of edges, which leaves nothing to
+    do for small namespaces. The links between the blocks of a large one are contracted by joins.
     """
-    edges = graph.entity_edges.select("db_id", "src", "dst").hint("rebalance", "db_id")
-    chunks = edges.sortWithinPartitions("db_id").drop("db_id")
-    roots = materialize(combine_chunks(chunks, _roots, "node bigint, root bigint", CHUNK_EDGES))
+    edges = Side(
+        graph.entity_edges.select("db_id", "edge_key", "src", "dst"), "edge_key", BLOCK_EDGES
+    )
+    roots = materialize(combine_blocks(edges, "db_id", _roots, "node bigint, root bigint"))
     leaders = measure(
         roots.groupBy("node").agg(F.expr("min(root) AS leader"), F.expr("max(root) AS rival")),
         disputed="count_if(leader != rival)",
@@ -49,7 +50,7 @@ def with_group(graph: Graph, groups: DataFrame, name: str) -> DataFrame:
 
 
 def _roots(edges: pa.Table) -> pa.Table:
-    """Each vertex of a chunk with the smallest vertex that the chunk connects it to."""
+    """Each vertex of some edges with the smallest vertex that they connect it to."""
     ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
     nodes, positions = np.unique(ends, return_inverse=True)
     a, b = positions.reshape(2, -1)

@@ -6,7 +6,7 @@ needs no total per iteration.
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,55 +14,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import Graph
-from semgraph.operators.blocks import SplitTable, combine_chunks
+from semgraph.operators.blocks import Side, SplitTable, combine_blocks
 from semgraph.runtime import join_side, materialize, measure, spill
 
-CHUNK_EDGES = 2_000_000
+BLOCK_EDGES = 2_000_000
 STEPS_PER_CHECK = 8
 
+_VERTEX = ["node_key", "db_id"]
+
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
     """Every entity's ``pagerank``, within a relative ``tolerance`` of the fixed point.
 
-    The power iteration starts from what each chunk of edges yields on its own, as in BlockRank
+    The power iteration starts from what each block of edges yields on its own, as in BlockRank
     (Kamvar et al.). A namespace leaves the iteration as soon as its error is provably small.
     """
-    edges = graph.entity_edges.select("db_id", "src", "dst")
-    weighted = edges.join(join_side(edges.groupBy("src").count()), "src").selectExpr(
-        "db_id", "src AS node_key", "dst", f"{damping}D / count AS share"
+    edges = graph.entity_edges
+    links = materialize(
+        edges.join(join_side(edges.groupBy("src").count()), "src").selectExpr(
+            "db_id", "edge_key", "src AS node_key", "dst", f"{damping}D / count AS share"
+        )
     )
-    links = SplitTable(weighted.hint("rebalance", "db_id"), ["node_key", "db_id"], "dst")
     base = graph.entities.selectExpr("db_id", "node_key", "1D AS mass")
-    head_start = combine_chunks(
-        links.rows.sortWithinPartitions("db_id"),
-        lambda chunk: _inflow_within(chunk, tolerance / 1000),
+    head_start = combine_blocks(
+        Side(links, "edge_key", BLOCK_EDGES),
+        "db_id",
+        lambda block: _inflow_within(block, tolerance / 1000),
         "db_id string, node_key bigint, mass double",
-        CHUNK_EDGES,
     )
-
-    def step(masses: DataFrame) -> DataFrame:
-        return base.union(links.join(masses).selectExpr("db_id", "dst", "mass * share"))
-
     # What is still missing is at most this many times the largest relative change of one step.
     horizon = f"ln(count(*) / {1 - damping}D) / {-math.log(damping)}D + {1 / (1 - damping)}D"
     settled = f"max(abs(mass - before) / mass) * ({horizon}) <= {tolerance}D AS settled"
     masses, finished = _total(base.union(head_start)), []
+    follow = partial(links.join, on=_VERTEX)
     while True:
         masses = materialize(masses)
-        previous = masses.withColumnRenamed("mass", "before")
-        masses = materialize(_total(step(masses).unionByName(previous, allowMissingColumns=True)))
+        before = masses.withColumnRenamed("mass", "before")
+        masses = materialize(_total(_sent(base, follow(masses)).unionByName(before, True)))
         spaces = measure(
-            masses.groupBy("db_id").agg(F.expr("sum(mass) AS total"), F.expr(settled)),
-            unsettled="count_if(NOT settled)",
+            masses.groupBy("db_id").agg(
+                F.expr("sum(mass) AS total"), F.expr(settled)
+            ), "NOT settled"
         )
-        judged = masses.join(spaces.for_join, "db_id")
-        finished.append(judged.where("settled").selectExpr("node_key", "db_id", "mass / total"))
-        if not spaces.metrics["unsettled"]:
-            return reduce(DataFrame.union, finished).toDF("node_key", "db_id", "pagerank")
-        masses = spill(judged.where("NOT settled").select("db_id", "node_key", "mass"))
+        done = masses.join(spaces.for_join, "db_id").where("settled")
+        finished.append(done.selectExpr(*_VERTEX, "mass / total AS pagerank"))
+        if (unsettled := spaces.where("NOT settled")).is_empty:
+            return reduce(DataFrame.union, finished)
+        if len(finished) == 1:
+            remaining = links.join(unsettled.for_join, "db_id", "left_semi")
+            follow = SplitTable(remaining, _VERTEX, "edge_key").join
+        masses = spill(masses.join(unsettled.for_join, "db_id", "left_semi").drop("before"))
         base = masses.withColumn("mass", F.lit(1.0))
         for _ in range(STEPS_PER_CHECK):
-            masses = _total(step(masses))
+            masses = _total(_sent(base, follow(masses)))
+
+
+def _sent(base: DataFrame, followed: DataFrame) -> DataFrame:
+    return base.union(followed.selectExpr("db_id", "dst", "mass * share"))
 
 
 def _total(rows: DataFrame) -> DataFrame:
@@ -71,7 +79,7 @@ def _total(rows: DataFrame) -> DataFrame:
 
 
 def _inflow_within(links: pa.Table, precision: float) -> pa.Table:
-    """What each vertex would receive if the chunk's links were the only ones."""
+    """What each vertex would receive if these links were the only ones."""
     ends = np.concatenate([links["node_key"].to_numpy(), links["dst"].to_numpy()])
     nodes, seen_at, positions = np.unique(ends, return_index=True, return_inverse=True)
     sources, targets = positions.reshape(2, -1)

@@ -4,8 +4,7 @@ A trail uses no edge twice; its vertices may repeat and may have any label. A re
 all entities of its namespace that have its ``entity_id``.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -58,8 +57,8 @@ def reach(graph: Graph, asks: DataFrame) -> Reach:
     own_lane = lane("nullif(relation, '')")
     seeds = starts(graph, searches).selectExpr("* EXCEPT (relation)", f"{own_lane} AS lane")
     if searches.metrics["deepest"] <= 1:
-        steps, first = _prepare(seeds, lambda: Steps(graph.edges, searches))
-        found = steps.follow(first).selectExpr("search", "next AS node_key", "1 AS hops").distinct()
+        arrivals = Steps(graph.edges, searches=None).follow(measure(seeds))
+        found = arrivals.selectExpr("search", "next AS node_key", "1 AS hops").distinct()
     else:
         steps = Steps(graph.edges, searches)
         near, far = "2 * hops < depth", "2 * hops <= depth"
@@ -159,10 +158,6 @@ def _mark_type_ends(graph: Graph) -> DataFrame:
     return edges
 
 
-def _prepare(seeds: DataFrame, make_steps: Callable[[], Steps]) -> list:
-    return concurrently(seeds.sparkSession, make_steps, lambda: measure(seeds))
-
-
 def _trails(
     graph: Graph, requests: DataFrame, *columns: str, directed: bool = False, shown: str = "true"
 ) -> DataFrame:
@@ -176,8 +171,10 @@ def _trails(
         "CAST(array() AS array<bigint>) AS edge_keys",
         "explode(lanes) AS lane",
     )
-    steps, walkers = _prepare(
-        seeds, lambda: Steps(graph.edges, searches, *columns, directed=directed)
+    steps, walkers = concurrently(
+        requests.sparkSession,
+        partial(Steps, graph.edges, searches, *columns, directed=directed),
+        partial(measure, seeds),
     )
     levels = []
     while True:

@@ -38,19 +38,23 @@ def both_ways(edges: DataFrame, *columns: str) -> DataFrame:
 
 
 class Steps:
-    """The steps of the namespaces in ``searches``, with any further ``columns`` of their edges.
+    """The steps of a graph, with any further ``columns`` of their edges.
 
-    The edges are hashed over the tasks once, so those of a hub lie everywhere.
+    Given the ``searches`` of a walk, the edges of their namespaces are hashed over the tasks and
+    saved: every hop then reads only those, and the edges of a hub lie everywhere.
     """
 
-    def __init__(self, edges: DataFrame, searches: Measured, *columns: str, directed: bool = False):
+    def __init__(
+        self, edges: DataFrame, searches: Measured | None, *columns: str, directed: bool = False
+    ):
         kept = ["edge_key", "label", *columns, *({"created_seq"} & {*edges.columns})]
-        wanted = edges.join(searches.for_join, "db_id", "left_semi")
-        hashed = materialize(wanted.selectExpr("src", "dst", *kept).repartition("edge_key"))
+        if searches is not None:
+            wanted = searches.prune(edges, "db_id").join(searches.for_join, "db_id", "left_semi")
+            edges = materialize(wanted.selectExpr("src", "dst", *kept).repartition("edge_key"))
         # A self-loop goes both ways but is one step, so it has a lane without a direction.
         forward = "IF(node = next, NULL, forward)" if directed else "NULL"
         lanes = f"explode(array({lane('NULL', forward)}, {lane('label', forward)})) AS lane"
-        self._rows = both_ways(hashed, *kept).selectExpr("*", lanes)
+        self._rows = both_ways(edges, *kept).selectExpr("*", lanes)
 
     def follow(self, walkers: Measured) -> DataFrame:
         """Each walker once per step that leaves its ``node`` in its ``lane``.
@@ -75,7 +79,8 @@ def number_searches(searches: DataFrame, **metrics: str) -> Measured:
 def starts(graph: Graph, searches: Measured) -> DataFrame:
     """Each search at every entity, ``node``, that has its ``entity_id``."""
     dated = {"created_seq"} & {*graph.nodes.columns}
-    entities = graph.entities.selectExpr(*ENTITY_KEY, "node_key AS node", *dated)
+    entities = searches.prune(graph.entities, "db_id")
+    entities = entities.selectExpr(*ENTITY_KEY, "node_key AS node", *dated)
     return in_time(entities.join(searches.for_join, ENTITY_KEY)).drop(*ENTITY_KEY, *dated)
 
 

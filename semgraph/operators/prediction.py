@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from semgraph.functions.matrices import sum_by_label, to_lists, to_matrix, unit_rows
 from semgraph.functions.vectors import is_nonzero
 from semgraph.model import ENTITY_KEY, Graph
-from semgraph.operators.blocks import Side, Tiling, combine_chunks, sum_vectors
+from semgraph.operators.blocks import Side, Tiling, combine_blocks, sum_vectors
 from semgraph.operators.keyed import first_row, top_rows
 from semgraph.operators.vector.index import VectorIndex
 from semgraph.runtime import Measured, materialize, measure
 
-CHUNK_ROWS = 16384
+TRAINING_ROWS = 8192
 BLOCK_ROWS = 1024
 POSITION_SIZE = 96
 SMOOTHING_HOPS = 3
@@ -36,9 +36,9 @@ def fit_type_model(examples: DataFrame, ridge: float = 1.0) -> DataFrame:
     the sums per type and the Gram matrix, whose size depends on the dimension alone.
     """
 
-    def moments(chunk: pa.Table) -> pa.Table:
-        units = unit_rows(to_matrix(chunk["embedding"]))
-        types = chunk["entity_type"].combine_chunks().dictionary_encode()
+    def moments(block: pa.Table) -> pa.Table:
+        units = unit_rows(to_matrix(block["embedding"]))
+        types = block["entity_type"].combine_chunks().dictionary_encode()
         sums = sum_by_label(units, types.indices.to_numpy())[1]
         dim = units.shape[1]
         return pa.table(
@@ -50,9 +50,8 @@ def fit_type_model(examples: DataFrame, ridge: float = 1.0) -> DataFrame:
         )
 
     schema = "axis int, entity_type string, weights array<double>"
-    partial = combine_chunks(
-        examples.select("entity_type", "embedding"), moments, schema, CHUNK_ROWS
-    )
+    rows = examples.selectExpr("'' AS scope", "node_key", "entity_type", "embedding")
+    partial = combine_blocks(Side(rows, "node_key", TRAINING_ROWS), "scope", moments, schema)
     totals = materialize(sum_vectors(partial, "weights").selectExpr("*", "'' AS scope"))
 
     def solve(sums: pa.Table, axes: pa.Table) -> pa.Table:

@@ -115,7 +115,10 @@ def _cluster_block(block: pa.Table) -> pa.Table:
 
 def _kmeans(units: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Labels without gaps, and centres that are exactly the mean directions of those labels."""
-    seeds = np.linspace(0, len(units) - 1, cells).astype(int)
+    # Copies of one vector must not use up the seeds; one projection tells vectors apart.
+    marks = (units @ np.sin(np.arange(1, units.shape[1] + 1))).round(10)
+    distinct = np.sort(np.unique(marks, return_index=True)[1])
+    seeds = distinct[np.linspace(0, len(distinct) - 1, cells).astype(int)]
     closest = _closest(units, units[seeds])
     for _ in range(MAX_ITERATIONS):
         labels = np.unique(closest, return_inverse=True)[1]
@@ -165,7 +168,7 @@ def _cluster_across_blocks(vectors: DataFrame) -> Clustering:
             "*", f"int(cell DIV {per_page}) AS page"
         )
     )
-    members = assign(vectors, cells, chooser="previous").hint("rebalance", "db_id", "page")
+    members = assign(vectors, cells, chooser="previous").hint("rebalance", *CELL_KEY)
     return Clustering(
         cells.withColumn("centre", F.expr("CAST(centre AS array<float>)")).select(CELL_COLUMNS),
         materialize(members.sortWithinPartitions(*CELL_KEY)),

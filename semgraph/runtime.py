@@ -7,14 +7,16 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_BYTES = 32 << 20
+PUSHDOWN_BYTES = 1 << 10
 FEW_FILES = 3
 
 
@@ -80,6 +82,15 @@ class Measured:
         """One of the subsets that were measured along with the whole."""
         return Measured(self.rows.where(subset), self.subsets[subset])
 
+    def prune(self, table: DataFrame, column: str) -> DataFrame:
+        """Narrow a table that is about to be joined with these rows on ``column``.
+
+        If the rows are tiny, their values become a filter with which Parquet skips row groups.
+        """
+        if self.size > PUSHDOWN_BYTES:
+            return table
+        return table.where(F.col(column).isin({row[column] for row in self._collected}))
+
     def within(self, other: "Measured", key: str) -> "Measured":
         """The rows whose ``key`` is in ``other``. The size remains an upper bound."""
         return Measured(self.rows.join(other.for_join, key, "left_semi"), self.size)
@@ -94,6 +105,10 @@ class Measured:
         subsets = {subset: size + other.subsets[subset] for subset, size in self.subsets.items()}
         return Measured(self.rows.unionByName(other.rows), self.size + other.size, subsets=subsets)
 
+    @cached_property
+    def _collected(self) -> list[Row]:
+        return self.rows.collect()
+
 
 def measure(rows: DataFrame, *subsets: str, **metrics: str) -> Measured:
     """Materialize ``rows`` and take their size in the same pass.

@@ -17,7 +17,7 @@ def spark():
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings, local_memory="4g")
+    session = build_session("local[*]", settings, local_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -39,14 +39,14 @@ def test_pagerank_is_near_the_fixed_point(spark, sample):
     assert_pagerank(spark, sample)
 
 
-def test_pagerank_converges_across_chunks(spark, awkward, monkeypatch):
-    monkeypatch.setattr(pagerank, "CHUNK_EDGES", 20)
+def test_pagerank_converges_across_blocks(spark, awkward, monkeypatch):
+    monkeypatch.setattr(pagerank, "BLOCK_EDGES", 20)
     assert_pagerank(spark, awkward)
 
 
 @pytest.mark.parametrize("name", ["connected_components", "reporting_closure"])
 def test_long_chains_and_cycles(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(components, "CHUNK_EDGES", 8)
+    monkeypatch.setattr(components, "BLOCK_EDGES", 8)
     links = [(key, key + 1) for key in range(90) if key not in (59, 79, 80)] + [(79, 60), (80, 80)]
     random.Random(1).shuffle(links)
     nodes = [{"node_key": key, "db_id": "d", "label": "Entity"} for key in range(93)]

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from semgraph.cli import jobs
@@ -5,9 +7,22 @@ from semgraph.plans.sql import statements
 from tests.comparison import assert_same_table, run_statement
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Runs the selected cases a few at a time: on tiny tables a job mostly waits for planning."""
+
+    def run(name, folder):
+        return jobs()[name](spark, folder).toArrow()
+
+    own = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["name"], request.getfixturevalue(params["data_dir"])) for params in own]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", statements())
-def test_job_equals_its_statement(spark, data_dir, name):
-    result = jobs()[name](spark, data_dir)
+def test_job_equals_its_statement(results, data_dir, name):
     expected = run_statement(statements()[name], data_dir)
     assert len(expected) > 0
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(results.pop((name, data_dir)).result(), expected)
