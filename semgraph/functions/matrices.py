@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 SCORE_SCALE = 1e6
+# Products of matrices are taken in pieces of at most this many entries.
+SCORES_AT_ONCE = 1 << 21
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -47,12 +47,12 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
     radius, longest = searches.metrics["deepest"], searches.metrics["longest"]
     if longest > MAX_DEPTH:
         raise ValueError(f"depth must be at most {MAX_DEPTH}, not {longest}")
-    spark = pairs.sparkSession
-    links, landmarks, steps = concurrently(
+    spark, steps = pairs.sparkSession, Steps(graph.edges, searches)
+    links, landmarks, _ = concurrently(
         spark,
         partial(_links, asked, searches),
         partial(find_landmarks, graph.edges, searches.rows.where("longest_from > 2")),
-        partial(Steps, graph.edges, searches),
+        lambda: steps.rows,
     )
     seeds = starts(graph, searches)
     routes = [partial(_meet_half_way, links, seeds, steps, landmarks, radius)]

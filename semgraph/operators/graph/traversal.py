@@ -4,7 +4,7 @@ A trail uses no edge twice; its vertices may repeat and may have any label. A re
 all entities of its namespace that have its ``entity_id``.
 """
 
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from semgraph.operators.graph.walks import (
     number_searches,
     starts,
 )
-from semgraph.runtime import Measured, concurrently, join_side, measure
+from semgraph.runtime import Measured, join_side, measure
 
 # The depth of each kind of request that gives none.
 DEFAULT_DEPTHS = {"neighbors": 1, "paths": 5, "traverse": 3, "subgraph": 2, "similarity": 2}
@@ -171,12 +171,8 @@ def _trails(
         "CAST(array() AS array<bigint>) AS edge_keys",
         "explode(lanes) AS lane",
     )
-    steps, walkers = concurrently(
-        requests.sparkSession,
-        partial(Steps, graph.edges, searches, *columns, directed=directed),
-        partial(measure, seeds),
-    )
-    levels = []
+    steps = Steps(graph.edges, searches, *columns, directed=directed)
+    walkers, levels = steps.place(seeds), []
     while True:
         moved = steps.follow(walkers).where("NOT array_contains(edge_keys, edge_key)")
         level = moved.selectExpr(

@@ -6,14 +6,14 @@ is part of the join key, so a search that passes a hub never looks at edges it w
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.blocks import SplitTable
-from semgraph.runtime import Measured, join_side, materialize, measure
+from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
 
 STEP_KEY = ["node", "lane"]
 # The rows of a search that have hops left.
@@ -47,14 +47,25 @@ class Steps:
     def __init__(
         self, edges: DataFrame, searches: Measured | None, *columns: str, directed: bool = False
     ):
-        kept = ["edge_key", "label", *columns, *({"created_seq"} & {*edges.columns})]
+        self._edges, self._searches, self._directed = edges, searches, directed
+        self._columns = ["edge_key", "label", *columns, *({"created_seq"} & {*edges.columns})]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Each step once per lane that it is in."""
+        edges, searches = self._edges, self._searches
         if searches is not None:
             wanted = searches.prune(edges, "db_id").join(searches.for_join, "db_id", "left_semi")
-            edges = materialize(wanted.selectExpr("src", "dst", *kept).repartition("edge_key"))
+            edges = materialize(wanted.select("src", "dst", *self._columns).repartition("edge_key"))
         # A self-loop goes both ways but is one step, so it has a lane without a direction.
-        forward = "IF(node = next, NULL, forward)" if directed else "NULL"
+        forward = "IF(node = next, NULL, forward)" if self._directed else "NULL"
         lanes = f"explode(array({lane('NULL', forward)}, {lane('label', forward)})) AS lane"
-        self._rows = both_ways(edges, *kept).selectExpr("*", lanes)
+        return both_ways(edges, *self._columns).selectExpr("*", lanes)
+
+    def place(self, walkers: DataFrame, *subsets: str) -> Measured:
+        """Measure the walkers at their starts, while the steps are being prepared."""
+        measuring = partial(measure, walkers, *subsets)
+        return concurrently(walkers.sparkSession, measuring, lambda: self.rows)[0]
 
     def follow(self, walkers: Measured) -> DataFrame:
         """Each walker once per step that leaves its ``node`` in its ``lane``.
@@ -62,10 +73,10 @@ class Steps:
         Few walkers are sent to the edges. Many are joined by a shuffle in which hubs are split.
         """
         if walkers.is_small:
-            moved = self._rows.join(walkers.for_join, STEP_KEY)
+            moved = self.rows.join(walkers.for_join, STEP_KEY)
         else:
             places = join_side(walkers.rows.select(STEP_KEY).distinct())
-            needed = self._rows.join(places, STEP_KEY, "left_semi")
+            needed = self.rows.join(places, STEP_KEY, "left_semi")
             moved = SplitTable(needed, STEP_KEY, "edge_key").join(walkers.rows)
         return in_time(moved)
 
@@ -109,7 +120,7 @@ def explore(
     trail = [f"{kind}_{hop}" for hop in range(track) for kind in ("node", "edge")]
     best = [F.expr("min(hops) AS hops"), *(F.expr(f"min_by({c}, via) AS {c}") for c in trail)]
     first = seeds.selectExpr(*fixed, "node", "0 AS hops", *(f"bigint(NULL) AS {c}" for c in trail))
-    levels = [measure(first, DUE, *subsets)]
+    levels = [steps.place(first, DUE, *subsets)]
     while not (frontier := levels[-1].where(DUE)).is_empty:
         hop = len(levels) - 1
         taken = {f"node_{hop}": "node", f"edge_{hop}": "edge_key"}

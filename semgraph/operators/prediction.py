@@ -18,7 +18,10 @@ from semgraph.runtime import Measured, materialize, measure
 TRAINING_ROWS = 8192
 BLOCK_ROWS = 1024
 POSITION_SIZE = 96
+POSITION_LENGTH = 1024
 SMOOTHING_HOPS = 3
+# Close positions are the easiest to find. What a search misses are those near only by chance.
+POSITION_RECALL = 0.6
 
 
 def embedded_entities(nodes: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def suggest_links(graph: Graph, vectors: DataFrame, relation: str, top: int = 10
         "db_id", "vector_id AS exclude_id", "embedding AS query_vector", f"int(degree + {top}) AS k"
     )
     unlinked = (
-        VectorIndex.build(positions.drop("degree"))
+        VectorIndex.build(positions.drop("degree"), POSITION_RECALL)
         .candidates(queries, by=["exclude_id"])
         .selectExpr("exclude_id AS node", "vector_id AS next", "round(1 - score, 6) AS score")
         .join(links.for_join, ["node", "next"], "left_anti")
@@ -134,7 +137,13 @@ def hidden_link_recall(suggestions: DataFrame, known: DataFrame, hidden: DataFra
 
 
 def _positions(graph: Graph, vectors: DataFrame, links: Measured, members: DataFrame) -> DataFrame:
-    """Each ``node`` with its position, of unit length, in ``embedding``."""
+    """Each ``node`` with its position in ``embedding``.
+
+    Coordinates are whole numbers, so their sums do not depend on how the rows are partitioned.
+    """
+
+    def on_grid(positions: np.ndarray) -> pa.Array:
+        return to_lists(np.rint(unit_rows(positions) * POSITION_LENGTH))
 
     def start(keys: pa.Array, embeddings: pa.Array) -> pa.Array:
         digests = (hashlib.blake2b(key, digest_size=POSITION_SIZE // 8) for key in keys.to_numpy())
@@ -143,20 +152,20 @@ def _positions(graph: Graph, vectors: DataFrame, links: Measured, members: DataF
         units = unit_rows(to_matrix(embeddings.drop_null()))
         basis = np.random.default_rng(0).standard_normal((units.shape[1], POSITION_SIZE))
         positions[embeddings.is_valid().to_numpy(zero_copy_only=False)] += units @ basis
-        return to_lists(unit_rows(positions).astype(np.float32))
+        return on_grid(positions)
 
     def rescale(sums: pa.Array) -> pa.Array:
-        return to_lists(unit_rows(to_matrix(sums)).astype(np.float32))
+        return on_grid(to_matrix(sums))
 
     stored = vectors.selectExpr("db_id", "vector_id AS entity_id", "embedding")
     positions = (
         graph.entities.selectExpr("node_key AS node", *ENTITY_KEY)
         .join(members, "node", "left_semi")
         .join(stored.hint("merge"), ENTITY_KEY, "left")
-        .select("node", F.arrow_udf(start, "array<float>")("node", "embedding").alias("embedding"))
+        .select("node", F.arrow_udf(start, "array<double>")("node", "embedding").alias("embedding"))
     )
     for _ in range(SMOOTHING_HOPS):
         sent = positions.join(links.for_join, "node").selectExpr("next AS node", "embedding")
         sums = sum_vectors(sent, "embedding", combine_first=True)
-        positions = sums.withColumn("embedding", F.arrow_udf(rescale, "array<float>")("embedding"))
+        positions = sums.withColumn("embedding", F.arrow_udf(rescale, "array<double>")("embedding"))
     return positions

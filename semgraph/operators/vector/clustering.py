@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from semgraph.functions.kmeans import MAX_ITERATIONS, closest, kmeans, probe_counts
 from semgraph.functions.matrices import (
     row_dots,
     sum_by_label,
@@ -24,50 +25,57 @@ from semgraph.functions.matrices import (
 )
 from semgraph.functions.vectors import is_nonzero
 from semgraph.operators.blocks import Side, Tiling, sum_vectors
-from semgraph.operators.vector.knn import SCORES_AT_ONCE
-from semgraph.runtime import join_side, materialize, measure, spill, spread
+from semgraph.runtime import concurrently, join_side, materialize, measure, spill, spread
 
 BLOCK_ROWS = 16384
 # Consecutive cells form pages of about this many vectors: the unit to which queries are sent.
-PAGE_ROWS = 4096
-CELLS_PER_SEED_BLOCK = 256
-MAX_ITERATIONS = 30
-# The share of vectors that must already be nearest to their own centre for iterating to stop.
-SETTLED_IN_BLOCK = 0.995
-SETTLED_ACROSS_BLOCKS = 0.92
+PAGE_ROWS = 7000
+CELLS_PER_SEED_BLOCK = 400
+# The share of vectors that must be nearest to their own centre for the passes to stop.
+SETTLED = 0.92
+DEFAULT_RECALL = 0.97
 
 CELL_KEY = ["db_id", "cell"]
-CELL_COLUMNS = [*CELL_KEY, "page", "size", "centre"]
+CELL_COLUMNS = [*CELL_KEY, "page", "size", "centre", "probes"]
 
 
 class Clustering(NamedTuple):
-    """The cells, and the vectors with their ``cell``, ``page`` and ``distance`` to its centre."""
+    """The cells, and the vectors with their ``cell``, ``page`` and ``distance`` to its centre.
+
+    Every cell repeats the ``probes`` of its namespace: see ``kmeans.probe_counts``.
+    """
 
     cells: DataFrame
     members: DataFrame
 
 
-def cluster(vectors: DataFrame) -> Clustering:
+def cluster(vectors: DataFrame, recall: float = DEFAULT_RECALL) -> Clustering:
     """Learn the cells of every namespace. Zero vectors are members of none."""
     large = measure(vectors.groupBy("db_id").count().where(f"count > {BLOCK_ROWS}"))
     if large.is_empty:
-        return _cluster_in_blocks(vectors)
-    small = _cluster_in_blocks(vectors.join(large.for_join, "db_id", "left_anti"))
-    rest = _cluster_across_blocks(vectors.join(large.for_join, "db_id", "left_semi"))
-    return Clustering(*(first.unionByName(second) for first, second in zip(small, rest)))
+        return _cluster_in_blocks(vectors, recall)
+    parts = concurrently(
+        vectors.sparkSession,
+        lambda: _cluster_in_blocks(vectors.join(large.for_join, "db_id", "left_anti"), recall),
+        lambda: _cluster_across_blocks(vectors.join(large.for_join, "db_id", "left_semi"), recall),
+    )
+    return Clustering(*(first.unionByName(second) for first, second in zip(*parts)))
 
 
 def assign(vectors: DataFrame, cells: DataFrame, chooser: str = "centre") -> DataFrame:
     """Put each vector in the cell whose ``chooser`` is nearest, if its namespace has cells."""
 
     def place(block: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("cell")
-        units = unit_rows(to_matrix(block["embedding"]))
-        return _with_cells(block, units, _closest(units, to_matrix(known[chooser])), known)
+        known, units = known.sort_by("cell"), _units(block)
+        return _with_cells(block, units, closest(units, to_matrix(known[chooser])), known)
 
     return _blocks_by_cells(vectors, cells).apply(place, _member_schema(vectors))
 
 
+def _units(block: pa.Table) -> np.ndarray:
+    return unit_rows(to_matrix(block["embedding"]))
+
+
 def _blocks_by_cells(vectors: DataFrame, cells: DataFrame) -> Tiling:
     # The cells stay whole: their number is only the square root of the namespace's size.
     return Tiling(Side(vectors, "vector_id", BLOCK_ROWS), Side(cells), ["db_id"])
@@ -77,128 +85,121 @@ def _member_schema(vectors: DataFrame) -> StructType:
     return StructType([*vectors.schema, *StructType.fromDDL("cell int, page int, distance double")])
 
 
-def _cluster_in_blocks(vectors: DataFrame) -> Clustering:
+def _with_cells(
+    block: pa.Table, units: np.ndarray, labels: np.ndarray, cells: pa.Table
+) -> pa.Table:
+    zero = ~units.any(axis=1)
+    chosen = pa.array(labels, mask=zero)
+    distances = to_score(1 - row_dots(units, unit_rows(to_matrix(cells["centre"]))[labels]))
+    return (
+        block.append_column("cell", cells["cell"].take(chosen))
+        .append_column("page", cells["page"].take(chosen))
+        .append_column("distance", pa.array(distances, mask=zero))
+    )
+
+
+def _cluster_in_blocks(vectors: DataFrame, recall: float) -> Clustering:
     """The first member of each cell carries the cell's own columns, so one pass yields both."""
-    schema = StructType(
-        [*_member_schema(vectors), *StructType.fromDDL("size bigint, centre array<float>")]
+    carried = StructType.fromDDL("size bigint, centre array<float>, probes array<int>")
+    rows = vectors.groupBy("db_id").applyInArrow(
+        lambda block: _cluster_block(block.sort_by("vector_id"), recall),
+        StructType([*_member_schema(vectors), *carried]),
     )
-    rows = materialize(vectors.groupBy("db_id").applyInArrow(_cluster_block, schema))
+    rows = materialize(rows)
     cells = rows.where("size IS NOT NULL").selectExpr(*CELL_COLUMNS)
-    return Clustering(cells, rows.drop("size", "centre"))
+    return Clustering(cells, rows.drop(*carried.names))
 
 
-def _cluster_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by("vector_id")
-    units = unit_rows(to_matrix(block["embedding"]))
-    usable = units.any(axis=1)
-    labels, centres = np.zeros(len(block), np.int64), units[:1]
-    if usable.any():
-        labels[usable], centres = _kmeans(units[usable], math.isqrt(usable.sum() - 1) + 1)
+def _cluster_block(block: pa.Table, recall: float) -> pa.Table:
+    units = _units(block)
+    usable = np.flatnonzero(units.any(axis=1))
+    labels, centres, probes = np.zeros(len(block), np.int64), units[:1], np.ones(1, np.int32)
+    if len(usable):
+        labels[usable], centres = kmeans(units[usable], math.ceil(math.sqrt(len(usable))))
+        probes = probe_counts(units[usable], len(usable), centres, recall)
     numbers = np.arange(len(centres), dtype=np.int32)
-    cells = pa.table(
-        {
-            "cell": numbers,
-            "page": numbers // max(PAGE_ROWS // len(centres), 1),
-            "centre": to_lists(centres),
-        }
-    )
+    pages = numbers // max(PAGE_ROWS // len(centres), 1)
+    cells = pa.table({"cell": numbers, "page": pages, "centre": to_lists(centres)})
     follower = np.ones(len(block), bool)
-    follower[np.flatnonzero(usable)[np.unique(labels[usable], return_index=True)[1]]] = False
+    follower[usable[np.unique(labels[usable], return_index=True)[1]]] = False
     led = pa.array(labels, mask=follower)
     return (
         _with_cells(block, units, labels, cells)
         .append_column("size", pa.array(np.bincount(labels[usable], minlength=1)).take(led))
         .append_column("centre", to_lists(centres.astype(np.float32)).take(led))
+        .append_column("probes", to_lists(np.tile(probes, (len(centres), 1))).take(led))
         .sort_by("cell")
     )
 
 
-def _kmeans(units: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Labels without gaps, and centres that are exactly the mean directions of those labels."""
-    # Copies of one vector must not use up the seeds; one projection tells vectors apart.
-    marks = (units @ np.sin(np.arange(1, units.shape[1] + 1))).round(10)
-    distinct = np.sort(np.unique(marks, return_index=True)[1])
-    seeds = distinct[np.linspace(0, len(distinct) - 1, cells).astype(int)]
-    closest = _closest(units, units[seeds])
-    for _ in range(MAX_ITERATIONS):
-        labels = np.unique(closest, return_inverse=True)[1]
-        centres = unit_rows(sum_by_label(units, labels)[1])
-        closest = _closest(units, centres)
-        if np.mean(closest == labels) >= SETTLED_IN_BLOCK:
-            break
-    return labels, centres
-
-
-def _closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The nearest centre of each row. Differences as small as summation noise count as ties."""
-    directions = unit_rows(centres).T
-    step = max(SCORES_AT_ONCE // len(centres), 1)
-    chunks = np.split(units, range(step, len(units), step))
-    return np.concatenate([(chunk @ directions).round(10).argmax(axis=1) for chunk in chunks])
-
-
-def _with_cells(
-    block: pa.Table, units: np.ndarray, labels: np.ndarray, cells: pa.Table
-) -> pa.Table:
-    zero = ~units.any(axis=1)
-    chosen = pa.array(labels, mask=zero)
-    distances = to_score(1 - row_dots(units, unit_rows(to_matrix(cells["centre"]))[labels]))
-    return (
-        block.append_column("cell", cells["cell"].take(chosen))
-        .append_column("page", cells["page"].take(chosen))
-        .append_column("distance", pa.array(distances, mask=zero))
-    )
-
-
-def _cluster_across_blocks(vectors: DataFrame) -> Clustering:
+def _cluster_across_blocks(vectors: DataFrame, recall: float) -> Clustering:
     """Each cell keeps the ``previous`` centre that chose its members beside their mean."""
     vectors = materialize(spread(vectors, "vector_id"))
-    usable = vectors.where(is_nonzero("embedding")).selectExpr("db_id", "vector_id", "embedding")
-    cells = materialize(_first_centres(usable))
+    has_direction = is_nonzero("embedding")
+    usable = vectors.where(has_direction).selectExpr("db_id", "vector_id", "embedding")
+    seed_blocks = materialize(_seed_blocks(usable))
+    cells = materialize(_first_centres(seed_blocks))
     for iteration in range(MAX_ITERATIONS):
         totals = _cell_totals(usable, cells)
         shares = totals.groupBy("db_id").agg(F.expr("sum(settled) / sum(size) AS share"))
-        if iteration and shares.where(f"share < {SETTLED_ACROSS_BLOCKS}").isEmpty():
+        if iteration and shares.where(f"share < {SETTLED}").isEmpty():
             break
         cells = spill(totals.join(cells.selectExpr(*CELL_KEY, "centre AS previous"), CELL_KEY))
-    number = "row_number() OVER (PARTITION BY db_id ORDER BY cell) - 1"
-    per_page = f"greatest({PAGE_ROWS} DIV count(*) OVER (PARTITION BY db_id), 1)"
-    cells = materialize(
-        cells.withColumn("cell", F.expr(number)).selectExpr(
-            "*", f"int(cell DIV {per_page}) AS page"
-        )
-    )
-    members = assign(vectors, cells, chooser="previous").hint("rebalance", *CELL_KEY)
-    return Clustering(
-        cells.withColumn("centre", F.expr("CAST(centre AS array<float>)")).select(CELL_COLUMNS),
-        materialize(members.sortWithinPartitions(*CELL_KEY)),
-    )
+    number = F.expr("row_number() OVER (PARTITION BY db_id ORDER BY cell) - 1")
+    page = f"int(cell DIV greatest({PAGE_ROWS} DIV count(*) OVER (PARTITION BY db_id), 1)) AS page"
+    cells = materialize(cells.withColumn("cell", number).selectExpr("*", page))
+
+    def members() -> DataFrame:
+        placed = assign(vectors.where(has_direction), cells, chooser="previous")
+        rows = placed.unionByName(vectors.where(~has_direction), allowMissingColumns=True)
+        return materialize(rows.hint("rebalance", *CELL_KEY).sortWithinPartitions(*CELL_KEY))
+
+    def calibrated() -> DataFrame:
+        rows = cells.join(_probes(seed_blocks, cells, recall), "db_id")
+        rows = rows.withColumn("centre", F.expr("CAST(centre AS array<float>)"))
+        return materialize(rows.select(CELL_COLUMNS))
+
+    return Clustering(*concurrently(vectors.sparkSession, calibrated, members))
 
 
-def _first_centres(vectors: DataFrame) -> DataFrame:
-    """Where the iterations start: a few blocks of a namespace each learn a share of its cells."""
+def _seed_blocks(vectors: DataFrame) -> DataFrame:
+    """The few blocks of each namespace, its ``learners``, that give the iterations a start."""
     sizes = vectors.groupBy("db_id").agg(
-        F.expr("ceil(sqrt(count(*))) AS cells"), F.expr(
-            f"ceil(2 * count(*) / {BLOCK_ROWS}) AS blocks"
-        )
+        F.expr("count(*) AS total"),
+        F.expr("ceil(sqrt(count(*))) AS cells"),
+        F.expr(f"ceil(count(*) / {BLOCK_ROWS}) AS blocks"),
     )
     placed = vectors.join(join_side(sizes), "db_id").selectExpr(
         "*",
-        "int(pmod(xxhash64(vector_id), blocks)) AS block",
+        "pmod(xxhash64(vector_id), blocks) AS block",
         f"least(ceil(cells / {CELLS_PER_SEED_BLOCK}), blocks) AS learners",
     )
+    return placed.where("block < learners")
+
 
+def _first_centres(seed_blocks: DataFrame) -> DataFrame:
     def learn(block: pa.Table) -> pa.Table:
         numbers = range(*(block[name][0].as_py() for name in ("block", "cells", "learners")))
-        units = unit_rows(to_matrix(block.sort_by("vector_id")["embedding"]))
-        centres = _kmeans(units, len(numbers))[1]
-        cells = pa.array(numbers[: len(centres)], pa.int32())
-        return pa.table(
-            {"db_id": block["db_id"][: len(cells)], "cell": cells, "centre": to_lists(centres)}
+        centres = kmeans(_units(block.sort_by("vector_id")), len(numbers))[1]
+        return (
+            block.select(["db_id"])[: len(centres)]
+            .append_column("cell", pa.array(numbers[: len(centres)], pa.int32()))
+            .append_column("centre", to_lists(centres))
         )
 
-    learners = placed.where("block < learners").groupBy("db_id", "block")
-    return learners.applyInArrow(learn, "db_id string, cell int, centre array<double>")
+    schema = "db_id string, cell int, centre array<double>"
+    return seed_blocks.groupBy("db_id", "block").applyInArrow(learn, schema)
+
+
+def _probes(seed_blocks: DataFrame, cells: DataFrame, recall: float) -> DataFrame:
+    def calibrate(block: pa.Table, known: pa.Table) -> pa.Table:
+        sample, centres = _units(block.sort_by("vector_id")), to_matrix(known["centre"])
+        counts = probe_counts(sample, block["total"][0].as_py(), centres, recall)
+        return pa.table({"db_id": block["db_id"][:1], "probes": [counts]})
+
+    one_block = Side(seed_blocks.where("block = 0"))
+    tiling = Tiling(one_block, Side(cells.select("db_id", "centre")), ["db_id"])
+    return tiling.apply(calibrate, "db_id string, probes array<int>")
 
 
 def _cell_totals(vectors: DataFrame, cells: DataFrame) -> DataFrame:
@@ -216,11 +217,10 @@ def _cell_totals(vectors: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _block_sums(block: pa.Table, cells: pa.Table) -> pa.Table:
-    cells = cells.sort_by("cell")
-    units = unit_rows(to_matrix(block["embedding"]))
-    labels = _closest(units, to_matrix(cells["centre"]))
+    cells, units = cells.sort_by("cell"), _units(block)
+    labels = closest(units, to_matrix(cells["centre"]))
     settled = np.zeros(len(block))
     if "previous" in cells.column_names:
-        settled = labels == _closest(units, to_matrix(cells["previous"]))
+        settled = labels == closest(units, to_matrix(cells["previous"]))
     used, sums = sum_by_label(np.column_stack([np.ones(len(block)), settled, units]), labels)
     return cells.select(CELL_KEY).take(used).append_column("sums", to_lists(sums))

@@ -1,8 +1,8 @@
 """Approximate search: an inverted file whose cells and members are two ordinary tables.
 
 A query is compared with the centres of its namespace and then only with the members of the
-nearest cells. It always visits enough cells to get a full answer, filters are never approximate,
-and scores are true distances. Only which vectors are found is approximate.
+nearest cells. How many cells give the wanted recall is measured per namespace when the index is
+built. Answers are always full, filters are never approximate, and scores are true distances.
 """
 
 import math
@@ -17,18 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semgraph.functions.matrices import to_matrix, unit_rows
+from semgraph.functions.matrices import SCORES_AT_ONCE, to_matrix, unit_rows
 from semgraph.model import DEFAULT_K, MAX_K, VECTOR_KEY
 from semgraph.operators.blocks import Side, Tiling
 from semgraph.operators.keyed import first_row, top_rows
-from semgraph.operators.vector.clustering import CELL_KEY, assign, cluster
+from semgraph.operators.vector.clustering import CELL_KEY, DEFAULT_RECALL, assign, cluster
 from semgraph.operators.vector.filters import FILTER_KEY, matching_vectors
-from semgraph.operators.vector.knn import SCORES_AT_ONCE, candidates, nearest
+from semgraph.operators.vector.knn import candidates, nearest
 from semgraph.operators.vector.search import self_queries
 from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
 from semgraph.sources.versions import REMOVED, Merge, VersionedFolder
 
 QUERY_BLOCK_ROWS = 2048
+# However well the data clusters, a query sees at least this many candidates per hit.
+OVERSAMPLING = 6
 # A cell this many times the mean size of its namespace is checked for copies of one vector.
 CROWDING = 8
 PAGE_KEY = ["db_id", "page"]
@@ -36,30 +38,26 @@ PAGE_KEY = ["db_id", "page"]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The index of any number of namespaces.
-
-    A query visits ``probe_factor`` times the square root of its namespace's cells, and goes on
-    until it has seen ``oversampling`` candidates per hit. Raising either trades time for recall.
-    """
+    """The index of any number of namespaces."""
 
     cells: DataFrame
     members: DataFrame
-    probe_factor: float = 1.5
-    oversampling: int = 6
 
     @classmethod
-    def build(cls, vectors: DataFrame) -> "VectorIndex":
-        """Learn an index without saving it."""
-        return cls(*cluster(vectors.drop("payload")))
+    def build(cls, vectors: DataFrame, recall: float = DEFAULT_RECALL) -> "VectorIndex":
+        """Learn an index, without saving it, that finds about ``recall`` of the exact hits."""
+        return cls(*cluster(vectors.drop("payload"), recall))
 
     @classmethod
     def open(cls, folder: VersionedFolder) -> "VectorIndex":
         return cls(folder.read("cells"), folder.read("members"))
 
     @classmethod
-    def rebuild(cls, folder: VersionedFolder, vectors: DataFrame) -> "VectorIndex":
+    def rebuild(
+        cls, folder: VersionedFolder, vectors: DataFrame, recall: float = DEFAULT_RECALL
+    ) -> "VectorIndex":
         """Learn an index and save it in place of whichever the folder holds."""
-        index = cls.build(vectors)
+        index = cls.build(vectors, recall)
         folder.commit({"cells": index.cells, "members": index.members})
         return cls.open(folder)
 
@@ -149,20 +147,8 @@ class VectorIndex:
         schema = StructType([*queries.schema, *StructType.fromDDL("page int, cells array<int>")])
         if "metadata_filter" in queries.columns:
             queries = self._with_filter_counts(queries)
-        probe_factor, oversampling = self.probe_factor, self.oversampling
-
-        def plan(asked: pa.Table, cells: pa.Table) -> pa.Table:
-            cells = cells.sort_by("cell")
-            centres = unit_rows(to_matrix(cells["centre"])).T
-            chunks = asked.to_batches(max(SCORES_AT_ONCE // len(cells), 1))
-            least = math.ceil(probe_factor * math.sqrt(len(cells)))
-            return pa.Table.from_batches(
-                _by_page(chunk, cells, _choose_cells(chunk, cells, centres, least, oversampling))
-                for chunk in chunks
-            )
-
         tiling = Tiling(Side(queries, ", ".join(by), QUERY_BLOCK_ROWS), Side(self.cells), ["db_id"])
-        return materialize(tiling.apply(plan, schema))
+        return materialize(tiling.apply(_plan_visits, schema))
 
     def _crowded_cells(self) -> Measured:
         sized = self.cells.selectExpr(
@@ -183,7 +169,7 @@ class VectorIndex:
         return counted.where("metadata_filter IS NULL OR matches IS NOT NULL")
 
 
-def recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
+def measure_recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
     """Per request, the share of approximate hits that are as near as the last exact one."""
     targets = exact.groupBy("request_id").agg(
         F.expr("int(count(*)) AS expected"), F.expr("max(score) AS cutoff")
@@ -196,21 +182,33 @@ def recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
     )
 
 
-def _choose_cells(
-    queries: pa.RecordBatch, cells: pa.Table, centres: np.ndarray, least: int, oversampling: int
-) -> np.ndarray:
+def _plan_visits(queries: pa.Table, cells: pa.Table) -> pa.Table:
+    cells = cells.sort_by("cell")
+    centres = unit_rows(to_matrix(cells["centre"])).T
+    chunks = queries.to_batches(max(SCORES_AT_ONCE // len(cells), 1))
+    return pa.Table.from_batches(
+        _by_page(chunk, cells, _choose_cells(chunk, cells, centres)) for chunk in chunks
+    )
+
+
+def _choose_cells(queries: pa.RecordBatch, cells: pa.Table, centres: np.ndarray) -> np.ndarray:
     """Marks, per query, the nearest cells that hold candidates for it."""
     sizes = np.tile(cells["size"].to_numpy(), (len(queries), 1))
+    total = max(sizes[0].sum(), 1)
     if "matches" in queries.schema.names:
         matches = queries["matches"]
         numbers, counts = (field.to_numpy() for field in matches.flatten().flatten())
         sizes[matches.is_valid().to_numpy(zero_copy_only=False)] = 0
         sizes[pc.list_parent_indices(matches).to_numpy(), numbers] = counts
+    # One more than k, because the excluded anchor of a query may be among the candidates.
+    hits = queries["k"].to_numpy()[:, None] + 1.0
+    # Under a filter that one in ten passes, the hits lie among ten times as many nearest vectors.
+    depths = hits * total / np.maximum(sizes.sum(axis=1, keepdims=True), 1)
+    curve = cells["probes"][0].as_py()
+    probes = np.maximum(np.interp(np.log2(depths), range(len(curve)), curve), math.sqrt(len(cells)))
     order = np.argsort(-(to_matrix(queries["query_vector"]) @ centres), axis=1, kind="stable")
     sizes = np.take_along_axis(sizes, order, axis=1)
-    # One more than k, because the excluded anchor of a query may be among the candidates.
-    needed = oversampling * (queries["k"].to_numpy().astype(np.int64)[:, None] + 1)
-    wanted = ((sizes > 0).cumsum(axis=1) <= least) | (sizes.cumsum(axis=1) - sizes < needed)
+    wanted = (np.arange(len(cells)) < probes) | (sizes.cumsum(axis=1) - sizes < OVERSAMPLING * hits)
     chosen = np.empty_like(wanted)
     np.put_along_axis(chosen, order, wanted & (sizes > 0), axis=1)
     return chosen

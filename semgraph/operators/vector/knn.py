@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from semgraph.functions.containment import match_matrix
-from semgraph.functions.matrices import SCORE_SCALE, to_matrix, unit_rows
+from semgraph.functions.matrices import SCORE_SCALE, SCORES_AT_ONCE, to_matrix, unit_rows
 from semgraph.model import MAX_K
 from semgraph.operators.blocks import Side, Tiling
 from semgraph.operators.keyed import top_rows
 
 BLOCK_ROWS = 8192
-SCORES_AT_ONCE = 1 << 21
 
 HIT_COLUMNS = ["request_id", "rank", "vector_id", "score"]
 

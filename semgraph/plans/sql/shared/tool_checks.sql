@@ -16,6 +16,14 @@ tools(tool, required) AS (VALUES
     ('vector_batch_delete', ['db_id', 'ids']),
     ('batch', ['operations'])
 ),
+without_repeats AS (
+    SELECT * EXCLUDE (given), CASE WHEN json_type(given) = 'OBJECT' THEN coalesce((
+        SELECT json_group_object(key, value)
+        FROM (SELECT key, arg_max(value, id) AS value FROM json_each(given) GROUP BY key)
+        WHERE key IS NOT NULL
+    ), '{}') END AS given
+    FROM invocations
+),
 verdicts AS (
     SELECT *,
            list_filter(
@@ -32,7 +40,5 @@ verdicts AS (
                      AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE'], json_type(given, '$.vector[*]')))
                 THEN 'bad_vector'
                 ELSE 'ok' END AS verdict
-    -- Merging into an empty object keeps the last of repeated keys.
-    FROM (SELECT * REPLACE (json_merge_patch('{}', given) AS given) FROM invocations)
-    LEFT JOIN tools USING (tool)
+    FROM without_repeats LEFT JOIN tools USING (tool)
 )

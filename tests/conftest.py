@@ -9,6 +9,10 @@ from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--seed", type=int, default=7, help="seed of the random awkward tables")
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -29,9 +33,10 @@ def sample():
 
 
 @pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory):
+def awkward(spark, pytestconfig, tmp_path_factory):
     """A folder of tiny tables in which the edge cases are the rule."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
+    tables = awkward_tables(pytestconfig.getoption("seed"))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(params=["sample", "awkward"])

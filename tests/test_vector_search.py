@@ -8,7 +8,7 @@ import pytest
 
 from semgraph.cli import jobs
 from semgraph.operators.vector import clustering, knn
-from semgraph.operators.vector.index import VectorIndex
+from semgraph.operators.vector.index import VectorIndex, measure_recall
 from semgraph.plans import approximate, hybrid, vector_reads
 from semgraph.plans.sql import statements
 from semgraph.sources.versions import VersionedFolder
@@ -188,3 +188,26 @@ def test_a_crowd_of_copies_gives_its_smallest_ids(spark):
     table = VectorIndex.build(vectors).neighbor_table(k=200).where("vector_id IN (0, 499)")
     found = [row.neighbor_id for row in sorted(table.collect())]
     assert found == [*range(1, 201), *range(200)]
+
+
+@pytest.mark.parametrize("block_rows", [clustering.BLOCK_ROWS, 1000])
+def test_recall_holds_on_data_without_any_clusters(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(clustering, "BLOCK_ROWS", block_rows)
+    embeddings = np.random.default_rng(0).normal(size=(3100, 48)).tolist()
+    rows = [("d", id_, embedding) for id_, embedding in enumerate(embeddings)]
+    rows = spark.createDataFrame(rows, "db_id string, vector_id int, embedding array<float>")
+    vectors = rows.where("vector_id >= 100")
+    queries = rows.where("vector_id < 100").selectExpr(
+        "db_id", "vector_id AS request_id", "embedding AS query_vector", "1 + vector_id % 40 AS k"
+    )
+    approximate_hits = VectorIndex.build(vectors).nearest(queries)
+    recalls = measure_recall(knn.nearest(queries, vectors), approximate_hits).collect()
+    assert 0.94 <= sum(row.found for row in recalls) / sum(row.expected for row in recalls) < 1
+
+
+def test_namespaces_of_zero_vectors_keep_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "BLOCK_ROWS", 3)
+    rows = [(db_id, id_, [0.0, 0.0]) for id_, db_id in enumerate("aaaaab")]
+    vectors = spark.createDataFrame(rows, "db_id string, vector_id int, embedding array<float>")
+    index = VectorIndex.build(vectors)
+    assert [row.cell for row in index.members.collect()] == [None] * 6 and index.cells.isEmpty()
