@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from semgraph.functions.matrices import to_lists, to_matrix
-from semgraph.runtime import join_side, measure
+from semgraph.runtime import Measured, measure
 
 PART_ROWS = 2048
 
@@ -43,10 +43,10 @@ class Tiling:
 
     This is the layout of a blocked matrix product. A task holds one tile at a time however large
     the group is, and its kernel returns only what matters, never a row per pair. Groups that
-    occur on one side only are dropped before the shuffle.
+    occur on one side only are dropped before the shuffle. Without keys, all rows are one group.
     """
 
-    def __init__(self, left: Side, right: Side, keys: Sequence[str]):
+    def __init__(self, left: Side, right: Side, keys: Sequence[str] = ()):
         self._left, self._right, self._keys = left, right, list(keys)
         both = left.rows.selectExpr(*keys, "true AS _left").union(
             right.rows.selectExpr(*keys, "false")
@@ -55,12 +55,16 @@ class Tiling:
             F.expr(f"{left.block_count('count_if(_left)')} AS _lefts"),
             F.expr(f"{right.block_count('count_if(NOT _left)')} AS _rights"),
         )
-        self._grid = measure(grid.where("_lefts > 0 AND _rights > 0"), widest="max(_rights)")
+        self._grid = measure(
+            grid.where("_lefts > 0 AND _rights > 0"),
+            _lefts="nvl(max(_lefts), 1)",
+            _rights="nvl(max(_rights), 1)",
+        )
 
     @property
     def splits_right(self) -> bool:
         """Whether any left row takes part in several tiles, whose results must then be merged."""
-        return (self._grid.metrics["widest"] or 0) > 1
+        return self._grid.metrics["_rights"] > 1
 
     def apply(
         self, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
@@ -80,8 +84,7 @@ class Tiling:
 
     def _tiles(self, side: Side, own: str, other: str):
         return (
-            self._grid.prune(side.rows, self._keys[0])
-            .join(self._grid.for_join, self._keys)
+            _with_block_counts(side.rows, self._grid, self._keys, "inner")
             .selectExpr(
                 # New aliases keep the two sides apart even if they come from the same table.
                 *(f"{column} AS {column}" for column in side.rows.columns),
@@ -124,16 +127,17 @@ class SplitTable:
 
 
 def combine_blocks(
-    side: Side, key: str, kernel: Callable[[pa.Table], pa.Table], schema: str
+    side: Side, keys: Sequence[str], kernel: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Run a combiner over blocks of rows, a few at a time; a later step must finish its work.
 
     A group that fits a block reaches the kernel in one piece. A larger one is hashed over many.
     """
-    counted = side.rows.groupBy(key).agg(F.expr(f"{side.block_count('count(*)')} AS _blocks"))
-    large = join_side(counted.where("_blocks > 1"))
-    block = f"xxhash64({key}, {side.block('nvl(_blocks, 1)')}) AS _block"
-    placed = side.rows.join(large, key, "left").selectExpr(*side.rows.columns, block)
+    counted = side.rows.groupBy(*keys).agg(F.expr(f"{side.block_count('count(*)')} AS _blocks"))
+    large = measure(counted.where("_blocks > 1"), _blocks="nvl(max(_blocks), 1)")
+    block_id = f"xxhash64({', '.join([*keys, side.block('nvl(_blocks, 1)')])}) AS _block"
+    placed = _with_block_counts(side.rows, large, keys, "left")
+    placed = placed.selectExpr(*side.rows.columns, block_id)
     enough = side.block_rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,3 +181,13 @@ def sum_vectors(rows: DataFrame, column: str, combine_first: bool = False) -> Da
     if combine_first:
         rows = rows.sortWithinPartitions(*keys).mapInArrow(add_runs, rows.schema)
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(add_runs, rows.schema)
+
+
+def _with_block_counts(
+    rows: DataFrame, counts: Measured, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join the block counts of each group; those of a single group were observed as metrics."""
+    if not keys:
+        return rows.withColumns({name: F.lit(count) for name, count in counts.metrics.items()})
+    narrowed = counts.prune(rows, keys[0]) if how == "inner" else rows
+    return narrowed.join(counts.for_join, list(keys), how)

@@ -21,7 +21,7 @@ def connected_components(graph: Graph) -> DataFrame:
     edges = Side(
         graph.entity_edges.select("db_id", "edge_key", "src", "dst"), "edge_key", BLOCK_EDGES
     )
-    roots = materialize(combine_blocks(edges, "db_id", _roots, "node bigint, root bigint"))
+    roots = materialize(combine_blocks(edges, ["db_id"], _roots, "node bigint, root bigint"))
     leaders = measure(
         roots.groupBy("node").agg(F.expr("min(root) AS leader"), F.expr("max(root) AS rival")),
         disputed="count_if(leader != rival)",

@@ -38,7 +38,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.008) -> D
     base = graph.entities.selectExpr("db_id", "node_key", "1D AS mass")
     head_start = combine_blocks(
         Side(links, "edge_key", BLOCK_EDGES),
-        "db_id",
+        ["db_id"],
         lambda block: _inflow_within(block, tolerance / 1000),
         "db_id string, node_key bigint, mass double",
     )

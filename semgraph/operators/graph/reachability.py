@@ -41,20 +41,17 @@ def estimate_reach(graph: Graph, max_depth: int = 3, precision: int = 11) -> Dat
     neighbours once per hop (Boldi et al., "HyperANF"), so a hub costs no more than its edges.
     """
     itself = graph.nodes.selectExpr("node_key", "node_key")
-    around = both_ways(graph.edges).drop("forward").union(itself)
-    # Merging sketches is heavy for the few bytes it reads, so these tasks must not be coalesced.
-    tasks = int(around.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    around = materialize(around.repartition(tasks, "node", "next").distinct())
+    around = materialize(both_ways(graph.edges).drop("forward").union(itself).distinct())
     merged = graph.only_entities(around, "next").groupBy("node")
     merged = merged.agg(F.expr(f"hll_sketch_agg(next, {precision}) AS sketch"))
     rows = graph.entities.selectExpr("node_key AS node")
     for depth in range(1, max_depth + 1):
-        sketches = measure(merged) if depth < max_depth else None
+        sketches = materialize(merged) if depth < max_depth else merged
         size = f"hll_sketch_estimate(sketch) - 1 AS reach_{depth}"
-        rows = rows.join((sketches.rows if sketches else merged).selectExpr("node", size), "node")
-        if sketches:
-            received = around.join(sketches.for_join.toDF("next", "sketch"), "next")
-            merged = received.groupBy("node").agg(F.expr("hll_union_agg(sketch) AS sketch"))
+        rows = rows.join(sketches.selectExpr("node", size), "node")
+        # Spark takes a sketch for a few bytes, and must be kept from broadcasting them.
+        received = around.join(sketches.toDF("next", "sketch").hint("merge"), "next")
+        merged = received.groupBy("node").agg(F.expr("hll_union_agg(sketch) AS sketch"))
     sizes = f"array({', '.join(rows.columns[1:])})"
     return rows.selectExpr("*", f"explode(sequence(1, {max_depth})) AS depth").selectExpr(
         "node AS node_key", "depth", f"array_max(slice({sizes}, 1, depth)) AS reach"

@@ -53,9 +53,8 @@ def fit_type_model(examples: DataFrame, ridge: float = 1.0) -> DataFrame:
         )
 
     schema = "axis int, entity_type string, weights array<double>"
-    rows = examples.selectExpr("'' AS scope", "node_key", "entity_type", "embedding")
-    partial = combine_blocks(Side(rows, "node_key", TRAINING_ROWS), "scope", moments, schema)
-    totals = materialize(sum_vectors(partial, "weights").selectExpr("*", "'' AS scope"))
+    rows = Side(examples.select("node_key", "entity_type", "embedding"), "node_key", TRAINING_ROWS)
+    totals = materialize(sum_vectors(combine_blocks(rows, [], moments, schema), "weights"))
 
     def solve(sums: pa.Table, axes: pa.Table) -> pa.Table:
         gram = to_matrix(axes.sort_by("axis")["weights"])
@@ -63,7 +62,7 @@ def fit_type_model(examples: DataFrame, ridge: float = 1.0) -> DataFrame:
         return pa.table({"entity_type": sums["entity_type"], "weights": to_lists(weights.T)})
 
     types = Side(totals.where("axis IS NULL"), "entity_type", BLOCK_ROWS)
-    tiling = Tiling(types, Side(totals.where("axis IS NOT NULL")), ["scope"])
+    tiling = Tiling(types, Side(totals.where("axis IS NOT NULL")))
     return tiling.apply(solve, "entity_type string, weights array<double>")
 
 
@@ -78,13 +77,9 @@ def predict_types(entities: DataFrame, model: DataFrame) -> DataFrame:
             {"node_key": block["node_key"], "predicted": predicted, "fit": scores.max(1)}
         )
 
-    asked = Side(
-        entities.selectExpr("'' AS scope", "node_key", "embedding"), "node_key", BLOCK_ROWS
-    )
-    known = Side(model.selectExpr("'' AS scope", "*"), "entity_type", BLOCK_ROWS)
-    scored = Tiling(asked, known, ["scope"]).apply(
-        best, "node_key long, predicted string, fit double"
-    )
+    asked = Side(entities.select("node_key", "embedding"), "node_key", BLOCK_ROWS)
+    tiling = Tiling(asked, Side(model, "entity_type", BLOCK_ROWS))
+    scored = tiling.apply(best, "node_key bigint, predicted string, fit double")
     return entities.join(first_row(scored, ["node_key"], "fit DESC, predicted"), "node_key", "left")
 
 

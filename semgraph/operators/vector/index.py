@@ -105,7 +105,8 @@ class VectorIndex:
 
     def neighbor_table(self, k: int = DEFAULT_K) -> DataFrame:
         """The ``k`` nearest other vectors of every non-zero vector."""
-        queries = self_queries(self.members.where("cell IS NOT NULL"), k)
+        placed = self.members.where("cell IS NOT NULL")
+        queries = self_queries(placed.select(*VECTOR_KEY, "embedding"), k)
         return self.nearest(queries, by=["db_id", "exclude_id"]).selectExpr(
             "db_id", "exclude_id AS vector_id", "rank", "vector_id AS neighbor_id", "score"
         )

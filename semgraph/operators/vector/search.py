@@ -58,21 +58,18 @@ def search(queries: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def self_queries(vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """One query per vector, identified by ``db_id`` and ``exclude_id``, for its ``k`` others."""
-    return vectors.selectExpr(
-        "db_id", "vector_id AS exclude_id", "embedding AS query_vector"
-    ).withColumn("k", clamped_k(str(int(k))))
+    """One query per vector for its ``k`` nearest others, with its own id in ``exclude_id``."""
+    renamed = vectors.withColumnsRenamed({"vector_id": "exclude_id", "embedding": "query_vector"})
+    return renamed.withColumn("k", clamped_k(str(int(k))))
 
 
 def self_join(
     rows: DataFrame, id_column: str, dim: int = DIMENSION, k: int = DEFAULT_K
 ) -> DataFrame:
     """For every usable ``embedding`` of a plain table, its exact ``k`` nearest other rows."""
-    vectors = rows.where(F.isnull(query_problem("embedding", dim))).selectExpr(
-        "'' AS db_id", f"{id_column} AS vector_id", "embedding"
-    )
-    vectors = materialize(vectors)
-    return nearest(self_queries(vectors, k), vectors, by=["exclude_id"]).selectExpr(
+    usable = rows.where(F.isnull(query_problem("embedding", dim)))
+    vectors = materialize(usable.selectExpr(f"{id_column} AS vector_id", "embedding"))
+    return nearest(self_queries(vectors, k), vectors, by=["exclude_id"], scope=[]).selectExpr(
         f"exclude_id AS {id_column}", "rank", "vector_id AS neighbor_id", "score"
     )
 

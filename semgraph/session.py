@@ -11,6 +11,8 @@ SETTINGS = {
     # Hubs and large namespaces are the norm, so splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed sizes arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Walks and loops submit many similar plans. These make each cheaper to build and compile.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

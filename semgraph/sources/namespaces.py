@@ -33,7 +33,7 @@ class NamespaceFolder:
         Those in ``dropping`` are unlisted by the same commit.
         """
         stamp = f"{self._folder.version + 1}L AS saved_in"
-        listing = store.spaces.selectExpr("*", stamp, f"false AS {REMOVED}")
+        listing = store.spaces.selectExpr("*", stamp)
         if dropping is not None:
             unlisted = dropping.selectExpr("db_id", f"true AS {REMOVED}").distinct()
             listing = listing.join(unlisted, "db_id", "left_anti").unionByName(unlisted, True)

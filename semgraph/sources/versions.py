@@ -90,15 +90,21 @@ class VersionedFolder:
         return self._read(self._manifest["tables"][name], schema)
 
     def _write(self, name: str, change: Change, folder: str) -> dict:
-        replaces = isinstance(change, DataFrame)
-        rows = change if replaces else change.rows
+        previous = self._manifest["tables"].get(name, {"parts": []})
+        if isinstance(change, DataFrame):
+            rows, earlier, entry = change, [], {}
+        elif isinstance(change, Append):
+            if "keys" in previous:
+                raise ValueError(f"table {name!r} has pending merges and takes no appends")
+            rows, earlier, entry = change.rows, previous["parts"], {}
+        else:
+            rows, earlier = change.rows, previous["parts"]
+            rows = rows if REMOVED in rows.columns else rows.selectExpr("*", f"false AS {REMOVED}")
+            entry = {"keys": list(change.keys), "order": change.order}
         rows.write.parquet(f"{self.path}/{folder}/{name}")
-        earlier = [] if replaces or not self.has(name) else self._manifest["tables"][name]["parts"]
-        entry = {"schema": rows.schema.jsonValue(), "parts": [*earlier, f"{folder}/{name}"]}
-        if isinstance(change, Merge):
-            entry |= {"keys": list(change.keys), "order": change.order}
-            if len(earlier) >= MAX_PENDING_MERGES:
-                return self._write(name, self._read(entry), f"{folder}/compacted")
+        entry |= {"schema": rows.schema.jsonValue(), "parts": [*earlier, f"{folder}/{name}"]}
+        if "keys" in entry and len(earlier) >= MAX_PENDING_MERGES:
+            return self._write(name, self._read(entry), f"{folder}/compacted")
         return entry
 
     def _read(self, entry: dict, schema: StructType | None = None) -> DataFrame:
@@ -116,9 +122,7 @@ class VersionedFolder:
                 rivals = changed.unionByName(rows.join(changed, keys, "left_semi"))
             winners = first_row(rivals, keys, entry["order"] or "_age DESC")
             rows = winners.unionByName(rows.join(changed, keys, "left_anti"))
-        if REMOVED in rows.columns:
-            rows = rows.where(f"{REMOVED} IS NOT TRUE")
-        return rows.drop("_age", REMOVED)
+        return rows.where(f"{REMOVED} IS NOT TRUE").drop("_age", REMOVED)
 
 
 def publish(spark: SparkSession, path: str | None, **tables: Change) -> VersionedFolder:
