@@ -5,9 +5,9 @@ import sys
 from pyspark import cloudpickle
 
 from semgraph.model import Graph, Store
-from semgraph.session import build_session
+from semgraph.session import build_session, local_session
 
-__all__ = ["Graph", "Store", "build_session"]
+__all__ = ["Graph", "Store", "build_session", "local_session"]
 
 # Arrow kernels travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

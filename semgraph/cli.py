@@ -28,7 +28,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     available = jobs()
     listing = (
-        f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in available.items()
+        f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(
+            available.items()
+        )
     )
     parser = argparse.ArgumentParser(
         prog="semgraph",

@@ -154,7 +154,7 @@ def _with_slots(matches: DataFrame, most: int) -> DataFrame:
         return top_rows(matches, ["search"], "node_key", most, "slot")
     salt = "pmod(xxhash64(node_key), 4096)"
     counted = running(
-        matches, "earlier", "sum", "1", keys=["search"], order=["node_key"], slice_by=salt
+        matches, "earlier", "sum", "1", keys=["search"], order=["node_key"], slices=[salt]
     )
     first = counted.where(f"earlier < {most}")
     return first.selectExpr("search", "node_key", "int(earlier + 1) AS slot")

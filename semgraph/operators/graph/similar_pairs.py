@@ -42,7 +42,7 @@ def similar_pairs(graph: Graph, threshold: float = 0.5, min_shared: int = 2) ->
         "1",
         keys=["set_id"],
         order=["popularity", "salt", "member"],
-        slice_by=f"IF(size > {PART_ROWS}, popularity * 1024 + salt, 0)",
+        slices=[f"IF(size > {PART_ROWS}, popularity * 1024 + salt, 0)"],
     )
     prefixes = materialize(
         ranked.where("popularity > 1")

@@ -20,7 +20,7 @@ from semgraph.operators.graph.walks import (
     number_searches,
     starts,
 )
-from semgraph.runtime import Measured, join_side, measure
+from semgraph.runtime import Measured, measure
 
 # The depth of each kind of request that gives none.
 DEFAULT_DEPTHS = {"neighbors": 1, "paths": 5, "traverse": 3, "subgraph": 2, "similarity": 2}
@@ -57,7 +57,8 @@ def reach(graph: Graph, asks: DataFrame) -> Reach:
     own_lane = lane("nullif(relation, '')")
     seeds = starts(graph, searches).selectExpr("* EXCEPT (relation)", f"{own_lane} AS lane")
     if searches.metrics["deepest"] <= 1:
-        arrivals = Steps(graph.edges, searches=None).follow(measure(seeds))
+        steps = Steps(searches.prune(graph.edges, "db_id"), searches=None)
+        arrivals = steps.follow(measure(seeds))
         found = arrivals.selectExpr("search", "next AS node_key", "1 AS hops").distinct()
     else:
         steps = Steps(graph.edges, searches)
@@ -78,12 +79,11 @@ def neighbors(graph: Graph, requests: DataFrame) -> DataFrame:
     """One row per request and entity within its ``depth``, along its ``relation`` if it has one."""
     asks = with_depth(requests, "neighbors").fillna({"relation": ""})
     searches, found = reach(graph, asks)
-    key = search_key(asks)
-    asked = asks.join(searches.for_join, key).selectExpr("request_id", "search")
+    asked = asks.join(searches.for_join, search_key(asks)).selectExpr("request_id", "search")
     vertices = graph.entities.selectExpr("node_key", "entity_id", "name")
     return (
         found.join(vertices, "node_key")
-        .join(join_side(asked), "search")
+        .join(asked, "search")
         .selectExpr("request_id", "node_key", "entity_id", "name", "hops")
     )
 
@@ -103,6 +103,7 @@ def traverse(graph: Graph, requests: DataFrame) -> DataFrame:
     A direction other than 'out' or 'in' means both.
     """
     labels = "IF(array_size(relations) > 0, array_distinct(array_compact(relations)), array(NULL))"
+    # Null is the way of a self-loop, which every direction allows.
     ways = """CASE direction WHEN 'out' THEN array(true, NULL) WHEN 'in' THEN array(false, NULL)
                              ELSE array(true, false, NULL) END"""
     lanes = f"flatten(transform({labels}, one -> transform({ways}, way -> {lane('one', 'way')})))"
@@ -152,9 +153,8 @@ def extract_subgraphs(graph: Graph, requests: DataFrame) -> DataFrame:
 def _mark_type_ends(graph: Graph) -> DataFrame:
     edges = graph.edges
     for end, mark in zip(("src", "dst"), _TYPE_ENDS):
-        edges = edges.join(
-            graph.types.selectExpr(f"node_key AS {end}", f"true AS {mark}"), end, "left"
-        )
+        types = graph.types.selectExpr(f"node_key AS {end}", f"true AS {mark}")
+        edges = edges.join(types, end, "left")
     return edges
 
 
@@ -185,6 +185,7 @@ def _trails(
         if len(levels) + 1 == searches.metrics["deepest"]:
             trails = reduce(DataFrame.union, levels, level)
             return trails.selectExpr("request_id", "node_keys", "edge_keys", "hops", "node")
+        # A trail that goes on is saved once per lane; its first copy is the one to report.
         per_lane = f"posexplode(IF({DUE}, lanes, array(NULL))) AS (copy, lane)"
         saved = measure(level.selectExpr("*", per_lane), DUE)
         levels.append(saved.rows.where("copy = 0").drop("copy", "lane"))

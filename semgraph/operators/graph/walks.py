@@ -132,8 +132,8 @@ def explore(
             *(f"{taken.get(column, column)} AS {column}" for column in trail),
             "edge_key AS via",
         )
-        # Without directions, a step can lead back by one level at most.
-        for level in levels[-2:]:
+        # Without directions, a step leads back by one level at most, unless it is to a halt.
+        for level in levels if halt_at else levels[-2:]:
             sightings = sightings.union(level.rows.where(f"depth > {hop}").selectExpr("*", "NULL"))
         new = sightings.groupBy(*fixed, "node").agg(*best).where(f"hops > {hop}")
         levels.append(measure(new, DUE, *subsets))

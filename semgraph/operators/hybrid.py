@@ -46,7 +46,7 @@ class RelationalTable:
         keyed = self.rows.selectExpr(
             *scope, f"`{self.id_column}` AS vector_id", f"struct({row}) AS {name}"
         )
-        return hits.join(keyed, [*scope, "vector_id"], "left")
+        return hits.join(keyed, ["vector_id", *scope], "left")
 
     def as_text(self, name: str) -> str:
         """SQL for the attached row as a map from the names that conditions may use to text."""

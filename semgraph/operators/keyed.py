@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A slice of 2**20 distinct sequence numbers cannot hold more rows than a task sorts with ease.
-SEQ_SLICE = "shiftright(seq, 20)"
 KEY_LANES = 1 << 16
 
 _COMBINE = {
@@ -33,6 +31,11 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def slices_of(counter: str) -> tuple[str, str]:
+    """Nested slices of a 64-bit counter. However dense or sparse, none has over 2**22 parts."""
+    return f"{counter} >> 20", f"{counter} >> 42"
+
+
 def running(
     rows: DataFrame,
     name: str,
@@ -41,31 +44,32 @@ def running(
     *,
     keys: Sequence[str],
     order: Sequence[str] = ("seq",),
-    slice_by: str = SEQ_SLICE,
+    slices: Sequence[str] = slices_of("seq"),
     backwards: bool = False,
 ) -> DataFrame:
     """Add the 'max', 'min' or 'sum' of ``value`` over the earlier rows of the same non-null key.
 
     With ``backwards`` it is taken over the later rows. A plain window would sort a whole key in
-    one task. Here each slice of a key is a window of its own, and only one total per slice goes
-    through a window over the key. ``slice_by`` must not decrease along ``order``.
+    one task. Here each slice of a key is a window of its own, and only its total goes on to the
+    next coarser level. ``slices`` are SQL expressions, finest first, that rise along ``order``.
     """
-
-    def over_earlier(expression: str, partition: Sequence[str], by: Sequence[str]) -> str:
-        grouping = f"PARTITION BY {', '.join(partition)}" if partition else ""
-        ordering = ", ".join(f"{column} {'DESC' if backwards else 'ASC'}" for column in by)
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{aggregate}({expression}) OVER ({grouping} ORDER BY {ordering} {frame})"
-
-    slices = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", F.expr(slice_by))
-    carried = (
-        sliced.groupBy(*slices)
-        .agg(F.expr(f"{aggregate}({value}) AS _total"))
-        .selectExpr(*slices, f"{over_earlier('_total', keys, ['_slice'])} AS _carried")
-    )
-    total = _COMBINE[aggregate].format("_carried", over_earlier(value, slices, order))
-    return sliced.join(carried, slices).withColumn(name, F.expr(total)).drop("_slice", "_carried")
+    direction = "DESC" if backwards else "ASC"
+
+    def accumulate(part: DataFrame, term: str, by: Sequence[str], levels: list[str]) -> DataFrame:
+        window = [*keys, *levels]
+        grouping = f"PARTITION BY {', '.join(window)}" if window else ""
+        ordering = ", ".join(f"{column} {direction}" for column in by)
+        within = f"""{aggregate}({term}) OVER ({grouping} ORDER BY {ordering}
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        if not levels:
+            return part.withColumn(name, F.expr(within))
+        totals = part.groupBy(*window).agg(F.expr(f"{aggregate}({term}) AS _total"))
+        carried = accumulate(totals, "_total", levels[:1], levels[1:])
+        joined = part.join(carried.selectExpr(*window, f"{name} AS _carried"), window)
+        return joined.withColumn(name, F.expr(_COMBINE[aggregate].format("_carried", within)))
+
+    sliced = {f"_slice_{level}": F.expr(expression) for level, expression in enumerate(slices)}
+    return accumulate(rows.withColumns(sliced), value, order, [*sliced]).drop("_carried", *sliced)
 
 
 def with_fresh_keys(

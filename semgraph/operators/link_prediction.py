@@ -1,4 +1,4 @@
-"""Filling gaps in the graph from its structure and its vectors: missing types and links."""
+"""Suggesting missing relationships from the structure of the graph and from its vectors."""
 
 import hashlib
 
@@ -7,16 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.functions.matrices import sum_by_label, to_lists, to_matrix, unit_rows
-from semgraph.functions.vectors import is_nonzero
+from semgraph.functions.matrices import to_lists, to_matrix, unit_rows
 from semgraph.model import ENTITY_KEY, Graph
-from semgraph.operators.blocks import Side, Tiling, combine_blocks, sum_vectors
-from semgraph.operators.keyed import first_row, top_rows
+from semgraph.operators.blocks import sum_vectors
+from semgraph.operators.keyed import top_rows
 from semgraph.operators.vector.index import VectorIndex
 from semgraph.runtime import Measured, materialize, measure
 
-TRAINING_ROWS = 8192
-BLOCK_ROWS = 1024
 POSITION_SIZE = 96
 POSITION_LENGTH = 1024
 SMOOTHING_HOPS = 3
@@ -24,65 +21,6 @@ SMOOTHING_HOPS = 3
 POSITION_RECALL = 0.6
 
 
-def embedded_entities(nodes: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The given vertices whose id is that of a non-zero vector, with its ``embedding``."""
-    stored = vectors.where(is_nonzero("embedding")).selectExpr(
-        "db_id", "vector_id AS entity_id", "embedding"
-    )
-    return nodes.join(stored.hint("merge"), ENTITY_KEY)
-
-
-def fit_type_model(examples: DataFrame, ridge: float = 1.0) -> DataFrame:
-    """A linear classifier as one row of ``weights`` per ``entity_type``.
-
-    It is ridge regression on unit embeddings, which wrong labels barely disturb. One pass gives
-    the sums per type and the Gram matrix, whose size depends on the dimension alone.
-    """
-
-    def moments(block: pa.Table) -> pa.Table:
-        units = unit_rows(to_matrix(block["embedding"]))
-        types = block["entity_type"].combine_chunks().dictionary_encode()
-        sums = sum_by_label(units, types.indices.to_numpy())[1]
-        dim = units.shape[1]
-        return pa.table(
-            {
-                "axis": pa.array([*range(dim), *[None] * len(sums)], pa.int32()),
-                "entity_type": pa.array([None] * dim + types.dictionary.to_pylist(), pa.string()),
-                "weights": to_lists(np.vstack([units.T @ units, sums])),
-            }
-        )
-
-    schema = "axis int, entity_type string, weights array<double>"
-    rows = Side(examples.select("node_key", "entity_type", "embedding"), "node_key", TRAINING_ROWS)
-    totals = materialize(sum_vectors(combine_blocks(rows, [], moments, schema), "weights"))
-
-    def solve(sums: pa.Table, axes: pa.Table) -> pa.Table:
-        gram = to_matrix(axes.sort_by("axis")["weights"])
-        weights = np.linalg.solve(gram + ridge * np.eye(len(gram)), to_matrix(sums["weights"]).T)
-        return pa.table({"entity_type": sums["entity_type"], "weights": to_lists(weights.T)})
-
-    types = Side(totals.where("axis IS NULL"), "entity_type", BLOCK_ROWS)
-    tiling = Tiling(types, Side(totals.where("axis IS NOT NULL")))
-    return tiling.apply(solve, "entity_type string, weights array<double>")
-
-
-def predict_types(entities: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the best scoring type of each ``embedding`` as ``predicted``; null without a model."""
-
-    def best(block: pa.Table, types: pa.Table) -> pa.Table:
-        types = types.sort_by("entity_type")
-        scores = unit_rows(to_matrix(block["embedding"])) @ to_matrix(types["weights"]).T
-        predicted = types["entity_type"].take(scores.round(12).argmax(axis=1))
-        return pa.table(
-            {"node_key": block["node_key"], "predicted": predicted, "fit": scores.max(1)}
-        )
-
-    asked = Side(entities.select("node_key", "embedding"), "node_key", BLOCK_ROWS)
-    tiling = Tiling(asked, Side(model, "entity_type", BLOCK_ROWS))
-    scored = tiling.apply(best, "node_key bigint, predicted string, fit double")
-    return entities.join(first_row(scored, ["node_key"], "fit DESC, predicted"), "node_key", "left")
-
-
 def suggest_links(graph: Graph, vectors: DataFrame, relation: str, top: int = 10) -> DataFrame:
     """For each entity linked by ``relation``, the ``top`` such entities it most likely lacks.
 
@@ -92,6 +30,7 @@ def suggest_links(graph: Graph, vectors: DataFrame, relation: str, top: int = 10
     search of the positions finds them, and the contacts of a hub are never paired.
     """
     edges = graph.entity_edges.where((F.col("label") == relation) & F.expr("src != dst"))
+    # Links go both ways, and each member also has one to itself.
     ends = "stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, next)"
     links = measure(edges.selectExpr("db_id", ends).distinct())
     members = links.rows.groupBy("node", "db_id").agg(F.expr("count(*) - 1 AS degree"))

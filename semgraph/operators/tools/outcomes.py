@@ -14,7 +14,7 @@ from semgraph.functions.ids import canonical_id, derived_id
 from semgraph.functions.vectors import vector_problem
 from semgraph.model import MAX_DEPTH
 from semgraph.operators.hybrid import RelationalTable, request_problem
-from semgraph.operators.keyed import running
+from semgraph.operators.keyed import running, slices_of
 from semgraph.operators.tools.calls import unfold
 from semgraph.operators.tools.catalog import TOOLS, argument_schema
 from semgraph.runtime import Measured, materialize, measure
@@ -40,16 +40,16 @@ def decide_steps(
         "flaw",
         "1 + coalesce(array_size(items), 0) + coalesce(array_size(ids), 0) AS width",
     )
-    outline = materialize(
-        running(outline, "seq", "sum", "width", keys=[], order=STEP_KEY, slice_by="call_id >> 16")
-    )
+    in_order = {"keys": [], "order": STEP_KEY, "slices": slices_of("call_id")}
+    outline = materialize(running(outline, "seq", "sum", "width", **in_order))
     decided = _outcomes(outline, _lifetimes(outline, spaces).for_join)
     return materialize(steps.join(decided.select(*STEP_KEY, "seq", "outcome", "error"), STEP_KEY))
 
 
 def _typed_steps(calls: DataFrame, tables: Mapping[str, RelationalTable], dim: int) -> DataFrame:
     """Adds the arguments as columns, and the ``flaw`` that only shows in their types and values."""
-    schema = f"{argument_schema(*TOOLS)}, _corrupt_record string"
+    plain_tools = argument_schema(*(tool for tool in TOOLS if tool != "batch"))
+    schema = f"{plain_tools}, operations array<string>, _corrupt_record string"
     typed = (
         unfold(calls, math.inf, dim)
         .selectExpr("*", f"from_json(IF(problem IS NULL, arguments, NULL), '{schema}') AS given")
@@ -91,7 +91,9 @@ def _lifetimes(outline: DataFrame, spaces: DataFrame) -> Measured:
             _outcomes(relevant, lifetimes.for_join)
             .where("outcome = 'ok' AND tool IN ('create_db', 'delete_db')")
             .selectExpr(
-                "db_id", "IF(tool = 'create_db', seq, NULL)", "IF(tool = 'delete_db', seq, NULL)"
+                "db_id",
+                "IF(tool = 'create_db', seq, NULL) AS born",
+                "IF(tool = 'delete_db', seq, NULL) AS died",
             )
         )
         spans = stored.union(events).groupBy("db_id")
@@ -103,7 +105,11 @@ def _lifetimes(outline: DataFrame, spaces: DataFrame) -> Measured:
 
 
 def _outcomes(outline: DataFrame, lifetimes: DataFrame) -> DataFrame:
-    """Order steps by when they end, a batch after its operations. A failure ends its scope."""
+    """Order steps by when they end, a batch after its operations. A failure ends its scope.
+
+    A step's ``cause`` is the earliest of the failures before it that reach furthest. If that
+    reaches the step, it lies either inside it, a batch that then fails too, or before its start.
+    """
     last = 2**31 - 1
     exists = "nvl(born < seq, false) AND nvl(seq <= died, true)"
     fault = f"coalesce(problem, IF(needs_namespace AND NOT ({exists}), 'unknown_namespace', flaw))"

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from semgraph.functions.ids import canonical_id
 from semgraph.model import VECTOR_KEY
-from semgraph.operators.keyed import SEQ_SLICE, running
+from semgraph.operators.keyed import running, slices_of
 from semgraph.runtime import join_side, materialize
 
 BEGINNING, END = -(2**63), 2**63 - 1
 
 
 class Clock(NamedTuple):
-    """SQL for the moment at which an item takes effect, and for a coarser slice of time."""
+    """SQL for the moment at which an item takes effect, and for coarser slices of time."""
 
     moment: str
-    slice_by: str
+    slices: tuple[str, ...]
 
 
-LOG_ORDER = Clock("seq", SEQ_SLICE)
-SEND_TIME = Clock("unix_micros(sent_at)", "floor(unix_seconds(sent_at) / 3600)")
+LOG_ORDER = Clock("seq", slices_of("seq"))
+SEND_TIME = Clock("unix_micros(sent_at)", ("floor(unix_seconds(sent_at) / 60)",))
 
 
 def versions(vectors: DataFrame, items: DataFrame, clock: Clock = LOG_ORDER) -> DataFrame:
@@ -39,7 +39,7 @@ def versions(vectors: DataFrame, items: DataFrame, clock: Clock = LOG_ORDER) ->
         "moment",
         keys=VECTOR_KEY,
         order=["moment", "seq"],
-        slice_by=clock.slice_by,
+        slices=clock.slices,
         backwards=True,
     )
     valid_to = f"coalesce(next_moment, {END}) AS valid_to"

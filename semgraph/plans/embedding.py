@@ -44,16 +44,23 @@ def embedding_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    embedder: Embedder | None = None,
+    commits: int = 1,
 ) -> DataFrame:
     """Embed all documents, each distinct text once, adding to the ``cache`` found in ``out_dir``.
 
-    A later run embeds only what is not cached by then. Invalid vectors go to ``refused``.
+    A later run embeds only what is not cached by then, so with a slow embedder several ``commits``
+    keep a stop from costing all the work. Invalid vectors are added to ``refused``.
     """
     documents, folder = Tables(spark, data_dir).read("documents"), VersionedFolder(spark, out_dir)
     cache = folder.read("cache") if folder.has("cache") else empty_table(spark, "embedding_cache")
-    added, refused = embedding.embed_missing(documents, cache, embedder or hashing_embedder())
-    folder.commit({"cache": Append(added), "refused": refused})
+    for turn in range(commits):
+        share = documents.where(f"pmod(xxhash64(text), {commits}) = {turn}")
+        added, refused = embedding.embed_missing(share, cache, embedder or hashing_embedder())
+        folder.commit({"cache": Append(added), "refused": Append(refused)})
     return embedding.with_cached_vectors(documents, folder.read("cache"))
 
 

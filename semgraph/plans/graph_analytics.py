@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semgraph.model import Graph, entities_of
-from semgraph.operators import prediction
 from semgraph.operators.graph import components, reachability, summaries
 from semgraph.operators.graph.communities import communities
 from semgraph.operators.graph.pagerank import pagerank
 from semgraph.operators.graph.similar_pairs import similar_pairs
+from semgraph.operators.link_prediction import hidden_link_recall, suggest_links
+from semgraph.operators.type_prediction import embedded_entities, fit_type_model, predict_types
 from semgraph.runtime import materialize
 from semgraph.sources.tables import Tables
 from semgraph.sources.versions import publish
@@ -82,10 +83,10 @@ def entity_type_prediction(
     """
     tables = Tables(spark, data_dir)
     role = "IF(entity_type IS NULL, 'unlabelled', IF(node_key % 5 = 0, 'test', 'train')) AS role"
-    embedded = prediction.embedded_entities(entities_of(tables.nodes), tables.vectors)
+    embedded = embedded_entities(entities_of(tables.nodes), tables.vectors)
     entities = materialize(embedded.selectExpr("node_key", role, "entity_type", "embedding"))
-    model = materialize(prediction.fit_type_model(entities.where("role = 'train'")))
-    predicted = prediction.predict_types(entities, model)
+    model = materialize(fit_type_model(entities.where("role = 'train'")))
+    predicted = predict_types(entities, model)
     predicted = materialize(predicted.selectExpr("node_key", "role", "entity_type", "predicted"))
     accuracy = predicted.where("role = 'test'").selectExpr(
         "count(*) AS tested", "avg(int(predicted <=> entity_type)) AS accuracy"
@@ -105,8 +106,8 @@ def link_prediction(
     is_link = F.col("label") == relation
     held_out = is_link & F.expr("edge_key % 10 = 0")
     visible = Graph(tables.nodes, tables.edges.where(~held_out))
-    suggestions = materialize(prediction.suggest_links(visible, tables.vectors, relation))
-    report = prediction.hidden_link_recall(
+    suggestions = materialize(suggest_links(visible, tables.vectors, relation))
+    report = hidden_link_recall(
         suggestions, known=visible.entity_edges.where(is_link), hidden=tables.edges.where(held_out)
     )
     publish(spark, out_dir, report=report)

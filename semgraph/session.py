@@ -1,5 +1,6 @@
 """A Spark session with the settings this library recommends. Any other session works too."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,15 +24,22 @@ SETTINGS = {
 
 
 def build_session(
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
-    local_memory: str | None = None,
+    master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session; without ``master``, spark-submit decides where it runs.
-
-    ``local_memory`` is the heap size, such as '8g', of a JVM that this call starts.
-    """
-    memory = {"spark.driver.memory": local_memory} if local_memory else {}
-    builder = SparkSession.builder.appName("semgraph")
-    builder = builder.config(map={**SETTINGS, **memory, **(settings or {})})
+    """Start or reuse a session; without ``master``, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("semgraph").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(
+    cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine alone, sized for its cores and for many short tasks."""
+    cores = cores or os.cpu_count()
+    local = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    }
+    return build_session(f"local[{cores}]", {**local, **(settings or {})})

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from semgraph import build_session, runtime
+from semgraph import local_session, runtime
 from semgraph.operators import blocks
 from semgraph.operators.graph import landmarks
 from tests.awkward import awkward_tables
@@ -21,7 +21,7 @@ def spark():
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings, local_memory="6g")
+    session = local_session(memory="6g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -63,8 +63,8 @@ def test_each_text_is_embedded_once_across_runs(spark, tmp_path):
     def run(*texts):
         documents = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
         folder = write_tables(tmp_path / str(len(texts)), documents=documents)
-        rows = embedding.embed_documents(spark, folder, tmp_path / "out", embedder).collect()
-        return [row.embedding is not None for row in sorted(rows)]
+        rows = embedding.embed_documents(spark, folder, tmp_path / "out", embedder, commits=2)
+        return [row.embedding is not None for row in sorted(rows.collect())]
 
     assert run("a", "a", "b", "short") == [True, True, True, False] and embedded.value == 3
     assert VersionedFolder(spark, tmp_path / "out").read("refused").first().reason == "bad_dim"

@@ -42,7 +42,7 @@ def test_a_split_join_equals_a_plain_one(skewed, nothing_is_small, capsys):
 @pytest.mark.parametrize("aggregate, backwards", [("sum", False), ("max", False), ("min", True)])
 def test_running_totals_cross_slices(skewed, aggregate, backwards):
     rows = skewed.selectExpr("*", "pmod(seq * 37, 1009) AS value")
-    options = {"keys": ["key"], "slice_by": "seq >> 4", "backwards": backwards}
+    options = {"keys": ["key"], "slices": ["seq >> 3", "seq >> 6"], "backwards": backwards}
     totals = running(rows, "total", aggregate, "value", **options).where("key = 7").collect()
     totals.sort(key=lambda row: row.seq, reverse=backwards)
     combine = {"sum": int.__add__, "max": max, "min": min}[aggregate]
