@@ -56,22 +56,20 @@ class Namespace:
 
         ``props`` is a mapping here, and a new relationship without a ``rel_id`` gets a random one.
         """
-        rows = [
-            {"rel_id": str(uuid.uuid4()) if call.get("op") == "create_relationship" else None}
-            | dict(call, props=_pairs(call.get("props")))
-            for call in calls
-        ]
+        rows = [dict(call, props=_pairs(call.get("props"))) for call in calls]
+        _fill_ids(rows, "rel_id", "create_relationship")
         complete = _or_raise(graph_changes.screen_calls(self._log("graph_changes", rows)))
         graph = graph_changes.replay(self.store.graph, complete)
         nodes, edges = (spill(table.drop("created_seq")) for table in (graph.nodes, graph.edges))
         return replace(self, store=replace(self.store, nodes=nodes, edges=edges))
 
     def change_vectors(self, items: Iterable[Mapping[str, Any]]) -> "Namespace":
-        """Apply items in order: an ``op`` with ``vector_id``, ``embedding`` and ``metadata``."""
-        rows = [
-            {"vector_id": str(uuid.uuid4())} | dict(item, metadata=_json(item.get("metadata")))
-            for item in items
-        ]
+        """Apply items in order: an ``op`` with ``vector_id``, ``embedding`` and ``metadata``.
+
+        ``metadata`` is a mapping here, and a new vector without an id gets a random one.
+        """
+        rows = [dict(item, metadata=_json(item.get("metadata"))) for item in items]
+        _fill_ids(rows, "vector_id", "upsert", "insert")
         log = self._log("vector_changes", rows)
         valid = _or_raise(vector_changes.screen_items(log, dim=self.dim))
         vectors = spill(vector_changes.replay_items(self.store.vectors, valid).drop("fresh_seq"))
@@ -224,6 +222,12 @@ def _or_raise(screened: Screened) -> DataFrame:
     return screened.rows
 
 
+def _fill_ids(rows: list[dict], column: str, *ops: str) -> None:
+    for row in rows:
+        if row["op"] in ops and not row.get(column):
+            row[column] = str(uuid.uuid4())
+
+
 def _answer(rows: DataFrame, *order: str) -> DataFrame:
     rows = rows.drop("request_id", "db_id")
     return rows.orderBy(*order) if order else rows

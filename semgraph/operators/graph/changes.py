@@ -49,6 +49,13 @@ def screen_calls(calls: DataFrame, spaces: DataFrame | None = None) -> Screened:
     return Screened.by_reason(materialize(checked))
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """The rows with a ``created_seq``, which is null unless they have one already."""
+    if "created_seq" in rows.columns:
+        return rows
+    return rows.selectExpr("*", "bigint(NULL) AS created_seq")
+
+
 def new_entities(calls: DataFrame) -> DataFrame:
     """The vertices that 'create_entity' calls make, still without keys."""
     return of_kind(calls, "create_entity").selectExpr(
@@ -80,7 +87,7 @@ def update_entities(nodes: DataFrame, calls: DataFrame) -> DataFrame:
         .groupBy(*ENTITY_KEY, F.expr(f"'{ENTITY}' AS label"))
         .agg(F.expr("map_from_entries(collect_list(struct(key, last))) AS updates"))
     )
-    nodes = _dated(nodes)
+    nodes = dated(nodes)
     fields = {
         column: F.expr(f"IF({_after(f'updates.{key}.seq')}, updates.{key}.value, {column})")
         for key, column in ENTITY_PROPERTIES.items()
@@ -147,7 +154,7 @@ def update_relationships(edges: DataFrame, calls: DataFrame) -> DataFrame:
         .groupBy(*REL_KEY)
         .agg(F.expr("sort_array(collect_list(struct(key, last.value, last.seq))) AS updates"))
     )
-    edges = _dated(edges)
+    edges = dated(edges)
     merged = """concat(
         filter(coalesce(props, array()), own -> NOT array_contains(updates.key, own.key)),
         transform(filter(updates, u -> u.value IS NOT NULL), u -> struct(u.key, u.value)))"""
@@ -167,7 +174,7 @@ def delete_relationships(edges: DataFrame, calls: DataFrame) -> DataFrame:
         .agg(F.expr("max(seq) AS seq"))
     )
     applies = F.expr(f"db_id = in_db AND rel_id = named AND {_after('seq')}")
-    return _dated(edges).join(join_side(deletes), applies, "left_anti")
+    return dated(edges).join(join_side(deletes), applies, "left_anti")
 
 
 def replay_vertices(nodes: DataFrame, calls: DataFrame) -> DataFrame:
@@ -194,7 +201,7 @@ def replay(graph: Graph, calls: DataFrame) -> Graph:
         ),
         lambda: materialize(new_relationships(final, calls)),
     )
-    links = _link_lifetimes(_dated(graph.edges).unionByName(created, True), calls)
+    links = _link_lifetimes(dated(graph.edges).unionByName(created, True), calls)
     linked = F.expr(f"""src = link_src AND dst = link_dst AND {_after("seq")}
                         AND nvl(seq < deleted_seq, true)""")
     assigned = _new_links(_assignments(final, calls).join(links, linked, "left_anti"))
@@ -202,12 +209,6 @@ def replay(graph: Graph, calls: DataFrame) -> Graph:
     return Graph(final.nodes, update_relationships(delete_relationships(edges, calls), calls))
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    if "created_seq" in rows.columns:
-        return rows
-    return rows.selectExpr("*", "bigint(NULL) AS created_seq")
-
-
 def _after(seq: str) -> str:
     """SQL: there is a call ``seq``, and the row existed before it."""
     return f"({seq} IS NOT NULL AND (created_seq IS NULL OR created_seq < {seq}))"
@@ -234,7 +235,7 @@ def _last_deletes(calls: DataFrame) -> DataFrame:
 
 def _match_deletes(nodes: DataFrame, deletes: DataFrame, how: str) -> DataFrame:
     applies = F.expr(f"db_id = in_db AND {_handle()} = named AND {_after('seq')}")
-    return _dated(nodes).join(deletes, applies, how)
+    return dated(nodes).join(deletes, applies, how)
 
 
 def _detach(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -274,7 +275,7 @@ def _resolve(graph: Graph, calls: DataFrame, target: str) -> DataFrame:
     """Each call once per ``src`` and ``dst`` that have its handles and are older than it."""
     ends = {"src": "concat('entity:', entity_id)", "dst": target}
     named = calls.selectExpr("db_id", f"explode(array({', '.join(ends.values())})) AS handle")
-    vertices = _dated(graph.nodes).selectExpr(
+    vertices = dated(graph.nodes).selectExpr(
         "db_id", f"{_handle()} AS handle", "node_key", "created_seq"
     )
     key = ["handle", "db_id"]

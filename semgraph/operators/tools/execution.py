@@ -93,7 +93,9 @@ def _write_graph(store: Store, run: DataFrame) -> Graph:
     entities = _using(run, "graph_create_entity").selectExpr(
         "seq", "db_id", "'create_entity' AS op", "id AS entity_id", "name", "description"
     )
-    nodes = materialize(create_entities(store.nodes, entities))
+    # Places in an earlier log mean nothing in this one.
+    nodes, edges = store.nodes.drop("created_seq"), store.edges.drop("created_seq")
+    nodes = materialize(create_entities(nodes, entities))
     relationships = _using(run, "graph_create_relationship").withColumn(
         "rel_id", derived_id("call_id", "place")
     )
@@ -107,7 +109,7 @@ def _write_graph(store: Store, run: DataFrame) -> Graph:
         "coalesce(properties['id'], rel_id) AS rel_id",
         "map_entries(properties) AS props",
     )
-    return Graph(nodes, materialize(create_relationships(Graph(nodes, store.edges), relationships)))
+    return Graph(nodes, materialize(create_relationships(Graph(nodes, edges), relationships)))
 
 
 def _write_vectors(store: Store, run: DataFrame, dim: int) -> tuple[Screened, DataFrame]:
@@ -119,9 +121,17 @@ def _write_vectors(store: Store, run: DataFrame, dim: int) -> tuple[Screened, Da
     item = "from_json(col, 'id string, vector array<float>, metadata string') AS item"
     added = (
         _using(run, "vector_batch_add")
-        .selectExpr(*call, "IF(upsert, 'upsert', 'insert') AS op", "posexplode(items)")
+        .selectExpr("call_id", "place", "seq", "db_id", "upsert", "posexplode(items)")
+        .withColumn("fresh_id", derived_id("call_id", "place", "pos"))
         .selectExpr("*", item)
-        .selectExpr("call_id", "db_id", "call_id + pos", "op", "item.*")
+        .selectExpr(
+            *call,
+            "seq + pos",
+            "IF(upsert, 'upsert', 'insert')",
+            "coalesce(nullif(item.id, ''), fresh_id)",
+            "item.vector",
+            "item.metadata",
+        )
     )
     deleted = (
         _using(run, "vector_batch_delete")

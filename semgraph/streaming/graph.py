@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from semgraph.model import ENTITY_KEY, Graph
-from semgraph.operators.graph.changes import new_entities, new_relationships, screen_calls
+from semgraph.operators.graph.changes import dated, new_entities, new_relationships, screen_calls
 from semgraph.operators.keyed import with_fresh_keys
 from semgraph.runtime import measure
 from semgraph.sources.tables import of_kind
@@ -24,9 +24,7 @@ def ingest_graph(
     and looked at again when an entity with one of their ids comes in.
     """
     if not folder.has("nodes"):
-        stored = {"nodes": graph.nodes, "edges": graph.edges}
-        undated = "bigint(NULL) AS created_seq"
-        folder.commit({name: rows.selectExpr("*", undated) for name, rows in stored.items()})
+        folder.commit({"nodes": dated(graph.nodes), "edges": dated(graph.edges)})
 
     def handle(batch: DataFrame) -> dict:
         accepted, refused = screen_calls(batch, spaces)

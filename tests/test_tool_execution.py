@@ -4,7 +4,9 @@ import json
 from types import SimpleNamespace
 
 from semgraph.operators.tools.catalog import TOOLS
+from semgraph.operators.tools.outcomes import decide_steps
 from semgraph.plans import tools
+from semgraph.sources.tables import from_rows
 from semgraph.sources.versions import VersionedFolder
 from tests.brute_force import GraphModel, as_uuid, is_valid, ranking
 from tests.tables import calls_of, rows_of
@@ -181,3 +183,33 @@ def test_running_the_log_equals_running_each_call(spark, data_dir, tmp_path):
     )
     assert folder.read("edges").count() == sum(edge.db_id in alive for edge in expected.graph.edges)
     assert folder.read("vectors").count() == sum(db_id in alive for db_id, _ in expected.vectors)
+
+
+def test_mistyped_arguments_and_a_drop_that_skips_another(spark):
+    # These calls are made up for the test.
+    def batch(*steps, **options):
+        return "batch", {"operations": [{"name": n, "arguments": a} for n, a in steps], **options}
+
+    drop_a, drop_b = ("delete_db", {"db_id": "a"}), ("delete_db", {"db_id": "b"})
+    read_b = ("vector_get", {"db_id": "b", "id": "x"})
+    mistyped = ("vector_query_by_id", {"db_id": "b", "id": "x", "k": "many"})
+    log = [drop_a, batch(drop_a, drop_b), batch(read_b, continue_on_error="yes"), mistyped]
+    rows = [{"call_id": n, "tool": t, "arguments": json.dumps(a)} for n, (t, a) in enumerate(log)]
+    spaces = from_rows(spark, "kg_spaces", [{"db_id": "a"}, {"db_id": "b"}])
+    steps = decide_steps(from_rows(spark, "tool_calls", rows), spaces, {}, dim=2)
+    assert [step.error or step.outcome for step in steps.orderBy("seq").collect()] == [
+        "ok",
+        *["operation_failed", "unknown_namespace", "skipped"],
+        *["ok", "ok"],
+        "bad_argument",
+    ]
+
+
+def test_accepted_calls_are_typed_and_the_rest_quarantined(spark, sample, tmp_path):
+    verdicts = tools.tool_call_validate(spark, sample, tmp_path)
+    raw = {call.call_id: call.arguments for call in calls_of(sample, "tool_calls")}
+    accepted, refused = map(VersionedFolder(spark, tmp_path).read, ("accepted", "quarantine"))
+    assert accepted.count() + refused.count() == verdicts.count()
+    assert all(row.arguments == raw[row.call_id] for row in refused.collect())
+    walks = accepted.where("tool = 'graph_neighbors'").collect()
+    assert walks and all(row.graph_neighbors.asDict() == json.loads(raw[row[0]]) for row in walks)
