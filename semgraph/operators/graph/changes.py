@@ -34,6 +34,15 @@ ENTITY_PROPERTIES = {"name": "name", "description": "description", "type": "enti
 
 REL_KEY = ["rel_id", "db_id"]
 
+# Calls address a vertex by a handle: an entity by its id, a type by its name.
+_HANDLE = f"""CASE label WHEN '{ENTITY}' THEN 'entity:' || entity_id
+                         WHEN '{TYPE}' THEN 'type:' || name END"""
+_HANDLE_KEY = ["handle", "db_id"]
+_ENDS = {
+    "create_relationship": {"src": "'entity:' || entity_id", "dst": "'entity:' || target_id"},
+    "assign_type": {"src": "'entity:' || entity_id", "dst": "'type:' || name"},
+}
+
 
 def screen_calls(calls: DataFrame, spaces: DataFrame | None = None) -> Screened:
     """Separate complete calls from those with an unknown namespace or a missing argument."""
@@ -105,10 +114,7 @@ def delete_vertices(graph: Graph, calls: DataFrame) -> Graph:
 
 def new_relationships(graph: Graph, calls: DataFrame) -> DataFrame:
     """The edges that 'create_relationship' calls make, still without keys."""
-    resolved = _resolve(
-        graph, of_kind(calls, "create_relationship"), "concat('entity:', target_id)"
-    )
-    return resolved.selectExpr(
+    return _resolve(graph, calls, "create_relationship").selectExpr(
         "db_id",
         "src",
         "dst",
@@ -128,22 +134,19 @@ def assign_types(graph: Graph, calls: DataFrame) -> DataFrame:
     """The edges after linking entities to types by name, where they are not linked yet."""
     first_calls = calls.groupBy("op", *ENTITY_KEY, "name").agg(F.expr("min(seq) AS seq"))
     links = graph.edges.where(f"label = '{HAS_TYPE}'")
-    wanted = _assignments(graph, first_calls).join(links, ["src", "dst"], "left_anti")
+    wanted = _resolve(graph, first_calls, "assign_type").join(links, ["src", "dst"], "left_anti")
     return _add_edges(graph.edges, _new_links(wanted), stored=graph.edges)
 
 
-def without_ends(graph: Graph, calls: DataFrame) -> DataFrame:
-    """The relationship and assignment calls that add nothing because an end does not exist."""
-    ends = join_side(graph.nodes.selectExpr("db_id", f"{_handle()} AS handle", "true").distinct())
-    named = calls.selectExpr(
-        "*",
-        "concat('entity:', entity_id) AS source",
-        "IF(op = 'assign_type', concat('type:', name), concat('entity:', target_id)) AS target",
-    )
-    for end in ("source", "target"):
-        named = named.join(ends.toDF("db_id", end, f"has_{end}"), ["db_id", end], "left")
-    return named.where("has_source IS NULL OR has_target IS NULL").selectExpr(
-        *calls.columns, "IF(has_source, 'unknown_target', 'unknown_source') AS reason"
+def without_ends(graph: Graph, calls: DataFrame, op: str) -> DataFrame:
+    """The 'create_relationship' or 'assign_type' calls that add nothing, for want of an end."""
+    calls, ends = of_kind(calls, op), _ENDS[op]
+    known = join_side(_holders(graph, calls, op).selectExpr(*_HANDLE_KEY, "true").distinct())
+    named = calls.withColumns({end: F.expr(handle) for end, handle in ends.items()})
+    for end in ends:
+        named = named.join(known.toDF(end, "db_id", f"has_{end}"), [end, "db_id"], "left")
+    return named.where("has_src IS NULL OR has_dst IS NULL").selectExpr(
+        *calls.columns, "IF(has_src, 'unknown_target', 'unknown_source') AS reason"
     )
 
 
@@ -194,17 +197,16 @@ def replay(graph: Graph, calls: DataFrame) -> Graph:
     An edge survives only if both its ends do, so calls are resolved against the final vertices.
     """
     final = Graph(materialize(replay_vertices(graph.nodes, calls)), graph.edges)
+    deleted = graph.nodes.select("node_key").join(final.nodes, "node_key", "left_anti")
     gone, created = concurrently(
         calls.sparkSession,
-        lambda: join_side(
-            graph.nodes.select("node_key").join(final.nodes, "node_key", "left_anti")
-        ),
+        lambda: join_side(deleted),
         lambda: materialize(new_relationships(final, calls)),
     )
     links = _link_lifetimes(dated(graph.edges).unionByName(created, True), calls)
     linked = F.expr(f"""src = link_src AND dst = link_dst AND {_after("seq")}
                         AND nvl(seq < deleted_seq, true)""")
-    assigned = _new_links(_assignments(final, calls).join(links, linked, "left_anti"))
+    assigned = _new_links(_resolve(final, calls, "assign_type").join(links, linked, "left_anti"))
     edges = _add_edges(_detach(graph.edges, gone), created.unionByName(assigned), graph.edges)
     return Graph(final.nodes, update_relationships(delete_relationships(edges, calls), calls))
 
@@ -214,19 +216,13 @@ def _after(seq: str) -> str:
     return f"({seq} IS NOT NULL AND (created_seq IS NULL OR created_seq < {seq}))"
 
 
-def _handle() -> str:
-    """SQL for how calls address a vertex: an entity by id, a type by name."""
-    return f"""CASE label WHEN '{ENTITY}' THEN concat('entity:', entity_id)
-                          WHEN '{TYPE}' THEN concat('type:', name) END"""
-
-
 def _last_values(calls: DataFrame, keys: list[str]) -> DataFrame:
     entries = calls.selectExpr(*keys, "seq", "inline(props)")
     return entries.groupBy(*keys, "key").agg(F.expr("max_by(struct(seq, value), seq) AS last"))
 
 
 def _last_deletes(calls: DataFrame) -> DataFrame:
-    named = "IF(op = 'delete_type', concat('type:', name), concat('entity:', entity_id)) AS named"
+    named = "IF(op = 'delete_type', 'type:' || name, 'entity:' || entity_id) AS named"
     deletes = of_kind(calls, "delete_entity", "delete_type")
     return join_side(
         deletes.groupBy(F.expr("db_id AS in_db"), F.expr(named)).agg(F.expr("max(seq) AS seq"))
@@ -234,7 +230,7 @@ def _last_deletes(calls: DataFrame) -> DataFrame:
 
 
 def _match_deletes(nodes: DataFrame, deletes: DataFrame, how: str) -> DataFrame:
-    applies = F.expr(f"db_id = in_db AND {_handle()} = named AND {_after('seq')}")
+    applies = F.expr(f"db_id = in_db AND {_HANDLE} = named AND {_after('seq')}")
     return dated(nodes).join(deletes, applies, how)
 
 
@@ -271,26 +267,25 @@ def _add_edges(edges: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame
     return edges.unionByName(keyed, allowMissingColumns=True)
 
 
-def _resolve(graph: Graph, calls: DataFrame, target: str) -> DataFrame:
-    """Each call once per ``src`` and ``dst`` that have its handles and are older than it."""
-    ends = {"src": "concat('entity:', entity_id)", "dst": target}
-    named = calls.selectExpr("db_id", f"explode(array({', '.join(ends.values())})) AS handle")
+def _holders(graph: Graph, calls: DataFrame, op: str) -> DataFrame:
+    """The vertices that have a handle which the calls give for an end."""
+    named = calls.selectExpr("db_id", f"explode(array({', '.join(_ENDS[op].values())})) AS handle")
     vertices = dated(graph.nodes).selectExpr(
-        "db_id", f"{_handle()} AS handle", "node_key", "created_seq"
+        "db_id", f"{_HANDLE} AS handle", "node_key", "created_seq"
     )
-    key = ["handle", "db_id"]
-    holders = SplitTable(vertices.join(named, key, "left_semi"), key, "node_key")
-    for end, handle in ends.items():
+    return vertices.join(named, _HANDLE_KEY, "left_semi")
+
+
+def _resolve(graph: Graph, calls: DataFrame, op: str) -> DataFrame:
+    """Each call of ``op`` once per ``src`` and ``dst`` that it names and that are older than it."""
+    calls = of_kind(calls, op)
+    holders = SplitTable(_holders(graph, calls, op), _HANDLE_KEY, "node_key")
+    for end, handle in _ENDS[op].items():
         found = holders.join(calls.selectExpr("*", f"{handle} AS handle")).where(_after("seq"))
         calls = found.selectExpr(*calls.columns, f"node_key AS {end}")
     return calls
 
 
-def _assignments(graph: Graph, calls: DataFrame) -> DataFrame:
-    asked = of_kind(calls, "assign_type").selectExpr(*ENTITY_KEY, "name", "seq")
-    return _resolve(graph, asked, "concat('type:', name)")
-
-
 def _new_links(assignments: DataFrame) -> DataFrame:
     firsts = assignments.groupBy("db_id", "src", "dst").agg(F.expr("min(seq) AS created_seq"))
     return firsts.selectExpr(
@@ -310,7 +305,7 @@ def _link_lifetimes(edges: DataFrame, calls: DataFrame) -> DataFrame:
     events = (
         links.where("rel_id IS NOT NULL")
         .selectExpr("*", f"coalesce(created_seq, {-(2**63)}) AS seq")
-        .unionByName(deletes, allowMissingColumns=True)
+        .unionByName(deletes.join(links, REL_KEY, "left_semi"), allowMissingColumns=True)
     )
     mortal = running(events, "deleted_seq", "min", "deletion", keys=REL_KEY, backwards=True)
     lifetimes = links.where("rel_id IS NULL").unionByName(mortal.where("deletion IS NULL"), True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY, HAS_TYPE, TYPE, Graph
 from semgraph.operators.graph.walks import both_ways
-from semgraph.runtime import join_side
+from semgraph.runtime import join_side, spread
 
 UNTYPED = "(untyped)"
 
@@ -58,7 +58,7 @@ def assigned_types(graph: Graph) -> DataFrame:
 def type_relations(graph: Graph) -> DataFrame:
     """Which types of entity are linked by which label, by how many edges and distinct ends."""
     types = join_side(assigned_types(graph))
-    edges = graph.entity_edges
+    edges = spread(graph.entity_edges, "src", "dst")
     for end in ("src", "dst"):
         edges = edges.join(types.toDF(end, f"{end}_name"), end, "left")
     return edges.groupBy(

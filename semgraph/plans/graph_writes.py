@@ -5,6 +5,8 @@ They commit the changed ``nodes``, ``edges`` or ``people`` as one version, with
 that created the row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from semgraph.functions.pairs import sorted_pairs
 from semgraph.model import HAS_TYPE, Graph, Screened, types_of
 from semgraph.operators.graph import changes
 from semgraph.operators.people import upsert_people
+from semgraph.runtime import spread
 from semgraph.sources.tables import Tables
-from semgraph.sources.versions import publish
+from semgraph.sources.versions import VersionedFolder, publish
 
 _NODE = ["node_key", "db_id", "label", "entity_id", "name", "description", "entity_type"]
 _EDGE = ["edge_key", "db_id", "src", "dst", "label", "rel_id", "props"]
@@ -25,14 +28,14 @@ def entity_create(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Tables(spark, data_dir)
     calls, refused = _complete_calls(tables, "create_entity")
     nodes = changes.create_entities(tables.nodes, calls)
-    return _with_refs(publish(spark, out_dir, nodes=nodes, quarantine=refused).read("nodes"))
+    return _with_refs(_publish(spark, out_dir, nodes=nodes, quarantine=refused).read("nodes"))
 
 
 def entity_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set or clear the names, descriptions and type properties of entities."""
     tables = Tables(spark, data_dir)
     nodes = changes.update_entities(tables.nodes, tables.deliveries("graph_changes"))
-    return publish(spark, out_dir, nodes=nodes.selectExpr(*_NODE)).read("nodes")
+    return _publish(spark, out_dir, nodes=nodes.selectExpr(*_NODE)).read("nodes")
 
 
 def entity_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,7 +48,7 @@ def type_create(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     tables = Tables(spark, data_dir)
     calls, refused = _complete_calls(tables, "create_type")
     nodes = changes.create_types(tables.nodes, calls)
-    written = publish(spark, out_dir, nodes=nodes, quarantine=refused).read("nodes")
+    written = _publish(spark, out_dir, nodes=nodes, quarantine=refused).read("nodes")
     return _with_refs(types_of(written)).selectExpr("ref", "node_key", "db_id", "name")
 
 
@@ -57,10 +60,7 @@ def type_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def type_assign(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link entities to types, never twice; returns all type links."""
     tables = Tables(spark, data_dir)
-    calls, incomplete = changes.screen_calls(tables.calls("graph_changes", "assign_type"))
-    refused = incomplete.unionByName(changes.without_ends(tables.graph, calls))
-    edges = changes.assign_types(tables.graph, calls)
-    written = publish(spark, out_dir, edges=edges, quarantine=refused).read("edges")
+    written = _link(tables, "assign_type", changes.assign_types, out_dir)
     links = _described(written.where(f"label = '{HAS_TYPE}'"))
     return links.selectExpr("edge_ref", "src", "dst", "db_id")
 
@@ -70,10 +70,7 @@ def relationship_create(
 ) -> DataFrame:
     """Create relationships between the stored entities that the calls name by id."""
     tables = Tables(spark, data_dir)
-    calls, incomplete = changes.screen_calls(tables.calls("graph_changes", "create_relationship"))
-    refused = incomplete.unionByName(changes.without_ends(tables.graph, calls))
-    edges = changes.create_relationships(tables.graph, calls)
-    written = publish(spark, out_dir, edges=edges, quarantine=refused).read("edges")
+    written = _link(tables, "create_relationship", changes.create_relationships, out_dir)
     return _described(written).selectExpr(
         "edge_ref", "src", "dst", "db_id", "label", "rel_id", "props"
     )
@@ -85,7 +82,7 @@ def relationship_update(
     """Set or remove properties of relationships, keeping their other ones."""
     tables = Tables(spark, data_dir)
     edges = changes.update_relationships(tables.edges, tables.deliveries("graph_changes"))
-    written = publish(spark, out_dir, edges=edges.selectExpr(*_EDGE)).read("edges")
+    written = _publish(spark, out_dir, edges=edges.selectExpr(*_EDGE)).read("edges")
     return written.withColumn("props", sorted_pairs("props"))
 
 
@@ -96,7 +93,7 @@ def relationship_delete(
     tables = Tables(spark, data_dir)
     edges = changes.delete_relationships(tables.edges, tables.deliveries("graph_changes"))
     report = _losses(tables.edges, edges, "edge")
-    written = publish(spark, out_dir, edges=edges.selectExpr(*_EDGE), report=report).read("edges")
+    written = _publish(spark, out_dir, edges=edges.selectExpr(*_EDGE), report=report).read("edges")
     return written.withColumn("props", sorted_pairs("props"))
 
 
@@ -107,7 +104,7 @@ def graph_log_replay_nodes(
     tables = Tables(spark, data_dir)
     calls, refused = _complete_calls(tables)
     nodes = changes.replay_vertices(tables.nodes, calls)
-    return _with_refs(publish(spark, out_dir, nodes=nodes, quarantine=refused).read("nodes"))
+    return _with_refs(_publish(spark, out_dir, nodes=nodes, quarantine=refused).read("nodes"))
 
 
 def graph_log_replay_edges(
@@ -117,7 +114,7 @@ def graph_log_replay_edges(
     tables = Tables(spark, data_dir)
     calls, refused = _complete_calls(tables)
     graph = changes.replay(tables.graph, calls)
-    folder = publish(spark, out_dir, nodes=graph.nodes, edges=graph.edges, quarantine=refused)
+    folder = _publish(spark, out_dir, nodes=graph.nodes, edges=graph.edges, quarantine=refused)
     edges = _described(with_end_refs(Graph(folder.read("nodes"), folder.read("edges"))))
     return edges.selectExpr("edge_ref", "src_ref", "dst_ref", "db_id", "label", "rel_id", "props")
 
@@ -127,7 +124,7 @@ def people_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Tables(spark, data_dir)
     calls = tables.calls("graph_changes", "upsert_person")
     people, refused = upsert_people(tables.read("people"), calls, tables.spaces)
-    return publish(spark, out_dir, people=people, quarantine=refused).read("people")
+    return _publish(spark, out_dir, people=people, quarantine=refused).read("people")
 
 
 def with_end_refs(graph: Graph) -> DataFrame:
@@ -141,10 +138,25 @@ def with_end_refs(graph: Graph) -> DataFrame:
     )
 
 
+def _publish(spark: SparkSession, out_dir: str | None, **tables: DataFrame) -> VersionedFolder:
+    if "edges" in tables:
+        tables["edges"] = spread(tables["edges"], "edge_key")
+    return publish(spark, out_dir, **tables)
+
+
 def _complete_calls(tables: Tables, *ops: str) -> Screened:
     return changes.screen_calls(tables.calls("graph_changes", *ops), tables.spaces)
 
 
+def _link(
+    tables: Tables, op: str, add: Callable[[Graph, DataFrame], DataFrame], out_dir: str | None
+) -> DataFrame:
+    calls, incomplete = changes.screen_calls(tables.calls("graph_changes", op))
+    refused = incomplete.unionByName(changes.without_ends(tables.graph, calls, op))
+    edges = add(tables.graph, calls)
+    return _publish(tables.spark, out_dir, edges=edges, quarantine=refused).read("edges")
+
+
 def _with_refs(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("ref", origin_ref("node_key")).selectExpr("ref", *_NODE)
 
@@ -163,7 +175,7 @@ def _delete_vertices(tables: Tables, op: str, out_dir: str | None) -> DataFrame:
     report = _losses(tables.nodes, graph.nodes, "node").union(
         _losses(tables.edges, graph.edges, "edge")
     )
-    folder = publish(tables.spark, out_dir, nodes=graph.nodes, edges=graph.edges, report=report)
+    folder = _publish(tables.spark, out_dir, nodes=graph.nodes, edges=graph.edges, report=report)
     edges = folder.read("edges").selectExpr(
         "'edge' AS kind", "edge_key AS element_key", "db_id", "label", "src", "dst"
     )
