@@ -12,9 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from semgraph.functions.matrices import to_lists, to_matrix
-from semgraph.runtime import Measured, measure
+from semgraph.runtime import Measured, file_count, measure, row_bytes
 
 PART_ROWS = 2048
+# Every task answers for a broadcast side, so beyond this size the answers outweigh a shuffle.
+IN_PLACE_BYTES = 4 << 20
+MANY_FILES = 16
+
+TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -43,32 +48,40 @@ class Tiling:
 
     This is the layout of a blocked matrix product. A task holds one tile at a time however large
     the group is, and its kernel returns only what matters, never a row per pair. Groups that
-    occur on one side only are dropped before the shuffle. Without keys, all rows are one group.
+    occur on one side only are dropped first. Keys are scalars; without any, all rows are one group.
+
+    If the left side measures small and the right is a scan of many files, the right is not
+    shuffled at all: the left is broadcast, and meets the right batch by batch as it is read.
     """
 
     def __init__(self, left: Side, right: Side, keys: Sequence[str] = ()):
         self._left, self._right, self._keys = left, right, list(keys)
-        both = left.rows.selectExpr(*keys, "true AS _left").union(
-            right.rows.selectExpr(*keys, "false")
+        both = left.rows.selectExpr(*keys, f"{row_bytes(left.rows)} AS _bytes").union(
+            right.rows.selectExpr(*keys, "NULL")
         )
         grid = both.groupBy(*keys).agg(
-            F.expr(f"{left.block_count('count_if(_left)')} AS _lefts"),
-            F.expr(f"{right.block_count('count_if(NOT _left)')} AS _rights"),
+            F.expr(f"{left.block_count('count(_bytes)')} AS _lefts"),
+            F.expr(f"{right.block_count('count_if(_bytes IS NULL)')} AS _rights"),
+            F.expr("sum(_bytes) AS _bytes"),
         )
         self._grid = measure(
             grid.where("_lefts > 0 AND _rights > 0"),
             _lefts="nvl(max(_lefts), 1)",
             _rights="nvl(max(_rights), 1)",
+            _bytes="nvl(sum(_bytes), 0)",
+        )
+        self._in_place = (
+            right.split_by is not None
+            and self._grid.metrics["_bytes"] <= IN_PLACE_BYTES
+            and file_count(right.rows) >= MANY_FILES
         )
 
     @property
     def splits_right(self) -> bool:
-        """Whether any left row takes part in several tiles, whose results must then be merged."""
-        return self._grid.metrics["_rights"] > 1
+        """Whether a left row may take part in several tiles, whose results must then be merged."""
+        return self._in_place or self._grid.metrics["_rights"] > 1
 
-    def apply(
-        self, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
-    ) -> DataFrame:
+    def apply(self, kernel: TileKernel, schema: StructType | str) -> DataFrame:
         """Run ``kernel(left block, right block)`` on each tile with rows on both sides."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         empty = to_arrow_schema(schema).empty_table()
@@ -79,9 +92,26 @@ class Tiling:
             result = kernel(left.combine_chunks(), right.combine_chunks())
             return result.select(empty.column_names).cast(empty.schema)
 
+        if self._in_place:
+            return self._apply_in_place(run, schema)
         lefts = self._tiles(self._left, "_left", "_right")
         return lefts.cogroup(self._tiles(self._right, "_right", "_left")).applyInArrow(run, schema)
 
+    def _apply_in_place(self, kernel: TileKernel, schema: StructType) -> DataFrame:
+        keys = self._keys
+        left, right = (
+            _with_block_counts(side.rows, self._grid, keys, "inner").selectExpr(*side.rows.columns)
+            for side in (self._left, self._right)
+        )
+        lefts = right.sparkSession.sparkContext.broadcast(dict(_groups(left.toArrow(), keys)))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for key, block in _groups(pa.Table.from_batches([batch]), keys):
+                    yield from kernel(lefts.value[key], block).to_batches()
+
+        return right.mapInArrow(run, schema)
+
     def _tiles(self, side: Side, own: str, other: str):
         return (
             _with_block_counts(side.rows, self._grid, self._keys, "inner")
@@ -191,3 +221,15 @@ def _with_block_counts(
         return rows.withColumns({name: F.lit(count) for name, count in counts.metrics.items()})
     narrowed = counts.prune(rows, keys[0]) if how == "inner" else rows
     return narrowed.join(counts.for_join, list(keys), how)
+
+
+def _groups(table: pa.Table, keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    if not keys:
+        yield (), table
+        return
+    table = table.combine_chunks()
+    numbered = table.select(keys).append_column("_row", pa.array(np.arange(len(table))))
+    for group in numbered.group_by(
+        keys, use_threads=False
+    ).aggregate([("_row", "list")]).to_pylist():
+        yield tuple(group[key] for key in keys), table.take(group["_row_list"])

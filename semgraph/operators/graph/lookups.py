@@ -13,7 +13,7 @@ from semgraph.functions.pairs import sorted_pairs
 from semgraph.model import ENTITY_KEY, Graph, entities_of, types_of
 from semgraph.operators.blocks import Side, SplitTable, Tiling
 from semgraph.operators.keyed import first_row, running, top_rows
-from semgraph.runtime import join_side, measure, spread
+from semgraph.runtime import Measured, join_side, measure, spread
 
 DEFAULT_MAX_ROWS = 50
 BLOCK_ROWS = 32768
@@ -69,16 +69,8 @@ def find_entities(nodes: DataFrame, requests: DataFrame) -> DataFrame:
     plain = offered.join(searches.for_join.where("nvl(phrase, '') = ''"), ["db_id", "scope"]).where(
         "phrase IS NULL OR description IS NOT NULL"
     )
-    phrases = Side(searches.rows.where("phrase != ''").drop("text"), "search", BLOCK_ROWS)
-    texts = offered.where("description != ''").join(
-        searches.for_join.where("phrase != ''"), ["db_id", "scope"], "left_semi"
-    )
-    phrased = Tiling(phrases, Side(texts, "node_key", BLOCK_ROWS), ["db_id", "scope"]).apply(
-        _find_phrases, "search bigint, node_key bigint"
-    )
-    matches = _with_slots(
-        plain.select("search", "node_key").union(phrased), searches.metrics["most"]
-    )
+    found = plain.select("search", "node_key").union(_phrase_matches(searches, offered))
+    matches = _with_slots(found, searches.metrics["most"])
     wanted = asked.join(searches.for_join, search_key).select("request_id", "search", "max_rows")
     return (
         matches.join(wanted, "search")
@@ -132,6 +124,19 @@ def _first_match(requests: DataFrame, rows: DataFrame, column: str, order: str)
     return asked.join(join_side(firsts), key, "left")
 
 
+def _phrase_matches(searches: Measured, offered: DataFrame) -> DataFrame:
+    """Per tile, the first entities whose description has a search's phrase, up to its ``room``."""
+    has_phrase, group = "phrase != ''", ["db_id", "to_json(scope) AS scope"]
+    phrases = searches.rows.where(has_phrase).selectExpr(*group, "search", "phrase", "room")
+    texts = (
+        offered.where("description != ''")
+        .join(searches.for_join.where(has_phrase), ["db_id", "scope"], "left_semi")
+        .selectExpr(*group, "node_key", "description")
+    )
+    sides = Side(phrases, "search", BLOCK_ROWS), Side(texts, "node_key", BLOCK_ROWS)
+    return Tiling(*sides, ["db_id", "scope"]).apply(_find_phrases, "search bigint, node_key bigint")
+
+
 def _find_phrases(searches: pa.Table, entities: pa.Table) -> pa.Table:
     """Reads each description once, whatever the number of phrases."""
     automaton = ahocorasick.Automaton()

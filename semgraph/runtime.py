@@ -110,13 +110,18 @@ class Measured:
         return self.rows.collect()
 
 
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for about how many bytes one of the rows takes in memory."""
+    return " + ".join(map(_column_bytes, rows.schema))
+
+
 def measure(rows: DataFrame, *subsets: str, **metrics: str) -> Measured:
     """Materialize ``rows`` and take their size in the same pass.
 
     ``subsets`` are SQL conditions whose rows are sized too, ``metrics`` named SQL aggregates.
     """
-    row_bytes = " + ".join(map(_column_bytes, rows.schema))
-    sizes = ", ".join(f"nvl(sum(IF({test}, {row_bytes}, 0)), 0)" for test in ("true", *subsets))
+    each = row_bytes(rows)
+    sizes = ", ".join(f"nvl(sum(IF({test}, {each}, 0)), 0)" for test in ("true", *subsets))
     wanted = {"_sizes": f"to_json(array({sizes}))", **metrics}
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in wanted.items()]

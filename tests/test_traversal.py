@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from semgraph.operators import blocks
 from semgraph.operators.graph import lookups
 from semgraph.plans import graph_reads, hybrid
 from semgraph.plans.sql import statements
@@ -140,9 +141,11 @@ def test_hits_are_explained_by_shortest_chains(spark, data_dir):
     assert not rows
 
 
-@pytest.mark.parametrize("partial_limit", [1000, 0])
-def test_found_entities_match_their_filters(spark, data_dir, monkeypatch, partial_limit):
-    monkeypatch.setattr(lookups, "PARTIAL_LIMIT", partial_limit)
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_found_entities_match_their_filters(spark, data_dir, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(lookups, "PARTIAL_LIMIT", 0)
+        monkeypatch.setattr(blocks, "MANY_FILES", 0)
     monkeypatch.setattr(lookups, "BLOCK_ROWS", 64)
     entities = [node for node in rows_of(data_dir, "kg_nodes") if node.label == "Entity"]
     rows = graph_reads.entity_find(spark, data_dir).collect()

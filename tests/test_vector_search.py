@@ -1,5 +1,6 @@
 import json
 import math
+import shutil
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
@@ -7,10 +8,12 @@ import numpy as np
 import pytest
 
 from semgraph.cli import jobs
+from semgraph.operators import blocks
 from semgraph.operators.vector import clustering, knn
 from semgraph.operators.vector.index import VectorIndex, measure_recall
 from semgraph.plans import approximate, hybrid, vector_reads
 from semgraph.plans.sql import statements
+from semgraph.sources.tables import Tables
 from semgraph.sources.versions import VersionedFolder
 from tests.brute_force import as_uuid, is_valid, ranking
 from tests.comparison import assert_same_table, run_statement
@@ -61,6 +64,15 @@ def test_tiles_merge_to_the_exact_answer(spark, awkward, monkeypatch, nothing_is
     assert_same_table(result, run_statement(statements()[name], awkward))
 
 
+@pytest.mark.parametrize("name", ["nearest_by_id", "nearest_self_join", "hybrid_filter_first"])
+def test_few_queries_are_sent_to_the_vectors(spark, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(blocks, "MANY_FILES", 0)
+    folder = shutil.copytree(awkward, tmp_path / "in", ignore=shutil.ignore_patterns("kg_vectors*"))
+    Tables(spark, awkward).vectors.repartition(4).write.parquet(f"{folder}/kg_vectors.parquet")
+    result = jobs()[name](spark, folder).toArrow()
+    assert_same_table(result, run_statement(statements()[name], awkward))
+
+
 def test_distances_ties_and_refusals(spark, tmp_path):
     directions = [(1, 0), (0, 1), (1, 1), (-1, 0), (0, 0), (1e-30, 0), (3e38, 0)]
     stored = [
