@@ -219,7 +219,7 @@ def _with_block_counts(
     """Join the block counts of each group; those of a single group were observed as metrics."""
     if not keys:
         return rows.withColumns({name: F.lit(count) for name, count in counts.metrics.items()})
-    narrowed = counts.prune(rows, keys[0]) if how == "inner" else rows
+    narrowed = counts.prune(rows, *keys) if how == "inner" else rows
     return narrowed.join(counts.for_join, list(keys), how)
 
 

@@ -152,7 +152,9 @@ def _cluster_across_blocks(vectors: DataFrame, recall: float) -> Clustering:
     def members() -> DataFrame:
         placed = assign(vectors.where(has_direction), cells, chooser="previous")
         rows = placed.unionByName(vectors.where(~has_direction), allowMissingColumns=True)
-        return materialize(rows.hint("rebalance", *CELL_KEY).sortWithinPartitions(*CELL_KEY))
+        # Files in the order of the cells let a few queries skip all pages but their own.
+        in_order = materialize(rows).repartitionByRange(*CELL_KEY, "vector_id")
+        return in_order.sortWithinPartitions(*CELL_KEY)
 
     def calibrated() -> DataFrame:
         rows = cells.join(_probes(seed_blocks, cells, recall), "db_id")

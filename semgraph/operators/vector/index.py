@@ -31,7 +31,7 @@ from semgraph.sources.versions import REMOVED, Merge, VersionedFolder
 QUERY_BLOCK_ROWS = 2048
 # However well the data clusters, a query sees at least this many candidates per hit.
 OVERSAMPLING = 6
-# A cell this many times the mean size of its namespace is checked for copies of one vector.
+# A cell this many times as large as an even share is checked for copies of one vector.
 CROWDING = 8
 PAGE_KEY = ["db_id", "page"]
 
@@ -152,10 +152,9 @@ class VectorIndex:
         return materialize(tiling.apply(_plan_visits, schema))
 
     def _crowded_cells(self) -> Measured:
-        sized = self.cells.selectExpr(
-            *CELL_KEY, "size", "avg(size) OVER (PARTITION BY db_id) AS mean"
-        )
-        return measure(sized.where(f"size > greatest({MAX_K + 1}, {CROWDING} * mean)"))
+        even = "sqrt(sum(size) OVER (PARTITION BY db_id)) AS even_size"
+        sized = self.cells.selectExpr(*CELL_KEY, "size", even)
+        return measure(sized.where(f"size > greatest({MAX_K + 1}, {CROWDING} * even_size)"))
 
     def _with_filter_counts(self, queries: DataFrame) -> DataFrame:
         """Add ``matches``: at most one entry per cell, with how many of its members pass."""

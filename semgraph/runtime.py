@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_BYTES = 32 << 20
-PUSHDOWN_BYTES = 1 << 10
+PUSHDOWN_BYTES = 16 << 10
 FEW_FILES = 3
 
 
@@ -82,14 +82,15 @@ class Measured:
         """One of the subsets that were measured along with the whole."""
         return Measured(self.rows.where(subset), self.subsets[subset])
 
-    def prune(self, table: DataFrame, column: str) -> DataFrame:
-        """Narrow a table that is about to be joined with these rows on ``column``.
+    def prune(self, table: DataFrame, *columns: str) -> DataFrame:
+        """Narrow a scan of many files that is about to be joined with these rows on ``columns``.
 
-        If the rows are tiny, their values become a filter with which Parquet skips row groups.
+        If the rows are tiny, their values become filters with which Parquet skips row groups.
         """
-        if self.size > PUSHDOWN_BYTES:
-            return table
-        return table.where(F.col(column).isin({row[column] for row in self._collected}))
+        if self.size <= PUSHDOWN_BYTES and file_count(table) > FEW_FILES:
+            for column in columns:
+                table = table.where(F.col(column).isin({row[column] for row in self._collected}))
+        return table
 
     def within(self, other: "Measured", key: str) -> "Measured":
         """The rows whose ``key`` is in ``other``. The size remains an upper bound."""

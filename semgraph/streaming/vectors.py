@@ -64,9 +64,7 @@ def apply_changes(
         current = final_rows(vectors.join(named.for_join, VECTOR_KEY, "left_semi"), history)
         changed = named.rows.join(current, VECTOR_KEY, "left")
         return {
-            "vectors": Merge(
-                changed.selectExpr("*", f"embedding IS NULL AS {REMOVED}"), VECTOR_KEY
-            ),
+            "vectors": Merge(changed.withColumn(REMOVED, F.isnull("embedding")), VECTOR_KEY),
             "history": Append(arrived),
             "quarantine": _once(refused, "seq"),
         }

@@ -2,10 +2,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from semgraph.cli import jobs
 from semgraph.operators.vector.knn import nearest
+from semgraph.plans.sql import statements
 from semgraph.runtime import scratch_path, shared_folder
 from semgraph.sources.tables import Tables, from_rows
 from tests.awkward import QUIET
+from tests.comparison import assert_same_table, run_statement
 from tests.tables import vector
 
 
@@ -29,9 +32,17 @@ def test_a_cluster_never_gets_a_local_folder():
         shared_folder(cluster_session({}, []))
 
 
-def test_a_search_in_one_namespace_is_pushed_into_the_scan(spark, awkward, capsys):
+def test_a_search_in_one_namespace_is_pushed_into_the_scan(spark, awkward, capsys, monkeypatch):
+    monkeypatch.setattr("semgraph.runtime.FEW_FILES", 0)
     query = {"request_id": 1, "db_id": QUIET, "query_vector": vector(1), "k": 3}
     hits = nearest(from_rows(spark, "search_requests", [query]), Tables(spark, awkward).vectors)
     hits.explain("formatted")
     plan = capsys.readouterr().out
     assert f"EqualTo(db_id,{QUIET})" in plan and "payload" not in plan
+
+
+@pytest.mark.parametrize("name", ["graph_neighbors", "first_match_context"])
+def test_pushing_keys_into_scans_changes_no_result(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("semgraph.runtime.FEW_FILES", 0)
+    result = jobs()[name](spark, awkward).toArrow()
+    assert_same_table(result, run_statement(statements()[name], awkward))
