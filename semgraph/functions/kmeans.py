@@ -41,9 +41,20 @@ def probe_counts(sample: np.ndarray, total: int, centres: np.ndarray, recall: fl
     if len(units) == 1:
         return np.full(len(depths), len(centres), np.int32)
     trials = _evenly(units, TRIAL_QUERIES)
-    places = np.argsort(np.argsort(-(trials @ unit_rows(centres).T), axis=1), axis=1) + 1
     others = np.argsort(-(trials @ units.T), axis=1)[:, 1:]
-    needed = np.take_along_axis(places, closest(units, centres)[others], axis=1)
+    return cells_needed(trials, closest(units, centres)[others], centres, depths, recall)
+
+
+def cells_needed(
+    trials: np.ndarray,
+    hit_cells: np.ndarray,
+    centres: np.ndarray,
+    depths: np.ndarray,
+    recall: float,
+) -> np.ndarray:
+    """Per depth, how many nearest cells hold ``recall`` of that many of the trials' first hits."""
+    places = np.argsort(np.argsort(-(trials @ unit_rows(centres).T), axis=1), axis=1) + 1
+    needed = np.take_along_axis(places, hit_cells, axis=1)
     counts = [np.quantile(needed[:, : int(np.ceil(depth))], recall) for depth in depths]
     return np.maximum.accumulate(np.ceil(counts)).astype(np.int32)
 

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semgraph.functions.kmeans import MAX_ITERATIONS, closest, kmeans, probe_counts
+from semgraph.functions.kmeans import (
+    MAX_ITERATIONS,
+    TRIAL_QUERIES,
+    cells_needed,
+    closest,
+    kmeans,
+    probe_counts,
+)
 from semgraph.functions.matrices import (
     row_dots,
     sum_by_label,
@@ -24,7 +31,11 @@ from semgraph.functions.matrices import (
     unit_rows,
 )
 from semgraph.functions.vectors import is_nonzero
+from semgraph.model import MAX_K, VECTOR_KEY
 from semgraph.operators.blocks import Side, Tiling, sum_vectors
+from semgraph.operators.keyed import first_row, top_rows
+from semgraph.operators.vector.knn import nearest
+from semgraph.operators.vector.search import self_queries
 from semgraph.runtime import concurrently, join_side, materialize, measure, spill, spread
 
 BLOCK_ROWS = 16384
@@ -148,20 +159,16 @@ def _cluster_across_blocks(vectors: DataFrame, recall: float) -> Clustering:
     number = F.expr("row_number() OVER (PARTITION BY db_id ORDER BY cell) - 1")
     page = f"int(cell DIV greatest({PAGE_ROWS} DIV count(*) OVER (PARTITION BY db_id), 1)) AS page"
     cells = materialize(cells.withColumn("cell", number).selectExpr("*", page))
-
-    def members() -> DataFrame:
-        placed = assign(vectors.where(has_direction), cells, chooser="previous")
-        rows = placed.unionByName(vectors.where(~has_direction), allowMissingColumns=True)
-        # Files in the order of the cells let a few queries skip all pages but their own.
-        in_order = materialize(rows).repartitionByRange(*CELL_KEY, "vector_id")
-        return in_order.sortWithinPartitions(*CELL_KEY)
-
-    def calibrated() -> DataFrame:
-        rows = cells.join(_probes(seed_blocks, cells, recall), "db_id")
-        rows = rows.withColumn("centre", F.expr("CAST(centre AS array<float>)"))
-        return materialize(rows.select(CELL_COLUMNS))
-
-    return Clustering(*concurrently(vectors.sparkSession, calibrated, members))
+    placed = materialize(assign(vectors.where(has_direction), cells, chooser="previous"))
+    cells = cells.join(_probes(seed_blocks.where("block = 0"), placed, cells, recall), "db_id")
+    cells = cells.withColumn("centre", F.expr("CAST(centre AS array<float>)"))
+    # Files in the order of the cells let a few queries skip all pages but their own.
+    members = (
+        placed.unionByName(vectors.where(~has_direction), allowMissingColumns=True)
+        .repartitionByRange(*CELL_KEY, "vector_id")
+        .sortWithinPartitions(*CELL_KEY)
+    )
+    return Clustering(materialize(cells.select(CELL_COLUMNS)), members)
 
 
 def _seed_blocks(vectors: DataFrame) -> DataFrame:
@@ -193,14 +200,33 @@ def _first_centres(seed_blocks: DataFrame) -> DataFrame:
     return seed_blocks.groupBy("db_id", "block").applyInArrow(learn, schema)
 
 
-def _probes(seed_blocks: DataFrame, cells: DataFrame, recall: float) -> DataFrame:
+def _probes(sample: DataFrame, members: DataFrame, cells: DataFrame, recall: float) -> DataFrame:
+    """Measure the ``probes`` of large namespaces, given one block of each as a ``sample``.
+
+    A vector's closest neighbours are rarely in the same sample, so the first entries come from an
+    exact search of the whole namespace for a few trial queries.
+    """
+    depths = 2 ** np.arange(MAX_K.bit_length())
+
     def calibrate(block: pa.Table, known: pa.Table) -> pa.Table:
-        sample, centres = _units(block.sort_by("vector_id")), to_matrix(known["centre"])
-        counts = probe_counts(sample, block["total"][0].as_py(), centres, recall)
+        block, centres = block.sort_by("vector_id"), to_matrix(known.sort_by("cell")["centre"])
+        counts = probe_counts(_units(block), block["total"][0].as_py(), centres, recall)
+        if len(tried := block.filter(block["hit_cells"].is_valid())):
+            hit_cells = to_matrix(tried["hit_cells"]).astype(int)
+            exact = cells_needed(_units(tried), hit_cells, centres, depths, recall)
+            counts = np.maximum.accumulate([*exact, *counts[len(exact) :]])
         return pa.table({"db_id": block["db_id"][:1], "probes": [counts]})
 
-    one_block = Side(seed_blocks.where("block = 0"))
-    tiling = Tiling(one_block, Side(cells.select("db_id", "centre")), ["db_id"])
+    direction, plain = "xxhash64(embedding)", sample.select(*VECTOR_KEY, "embedding")
+    distinct = first_row(plain, ["db_id", direction], "vector_id")
+    trials = materialize(top_rows(distinct, ["db_id"], direction, TRIAL_QUERIES))
+    hits = (
+        nearest(self_queries(trials, MAX_K), members, by=["exclude_id", "db_id"], keep=["cell"])
+        .groupBy(F.expr("exclude_id AS vector_id"), "db_id")
+        .agg(F.expr("sort_array(collect_list(struct(rank, cell))).cell AS hit_cells"))
+    )
+    block, known = sample.join(hits, VECTOR_KEY, "left"), cells.select(*CELL_KEY, "centre")
+    tiling = Tiling(Side(materialize(block)), Side(known), ["db_id"])
     return tiling.apply(calibrate, "db_id string, probes array<int>")
 
 
