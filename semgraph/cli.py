@@ -27,11 +27,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     available = jobs()
-    listing = (
-        f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(
-            available.items()
-        )
-    )
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in available.items()}
+    listing = (f"  {name:28}{summary}" for name, summary in sorted(summaries.items()))
     parser = argparse.ArgumentParser(
         prog="semgraph",
         description="Run a job over a folder of Parquet tables.",

@@ -45,6 +45,7 @@ def find_entities(nodes: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``name`` and ``entity_type`` must be equal, and ``phrase`` must occur in the description.
     """
+    # Inside a struct, a filter that is not given is a null that still equals itself in a join.
     search_key = ["db_id", "scope", "text"]
     asked = requests.selectExpr(
         "request_id",

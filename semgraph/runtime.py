@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Up to these measured sizes a table is broadcast, and its values are pushed into scans.
 BROADCAST_BYTES = 32 << 20
 PUSHDOWN_BYTES = 16 << 10
+# A scan of this few files may be a task or two, as Parquet splits only between row groups.
 FEW_FILES = 3
 
 

@@ -1,12 +1,13 @@
 """Growing a graph from a stream in which a relationship may arrive before its ends."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.graph.changes import dated, new_entities, new_relationships, screen_calls
 from semgraph.operators.keyed import with_fresh_keys
-from semgraph.runtime import measure
+from semgraph.runtime import join_side, materialize, measure
 from semgraph.sources.tables import of_kind
 from semgraph.sources.versions import Append, VersionedFolder
 from semgraph.streaming.runner import write_versions
@@ -29,18 +30,17 @@ def ingest_graph(
     def handle(batch: DataFrame) -> dict:
         accepted, refused = screen_calls(batch, spaces)
         nodes, edges = folder.read("nodes"), folder.read("edges")
-        arrived = measure(
-            with_fresh_keys(new_entities(accepted), "node_key", ["created_seq"], nodes)
-        )
+        arrived = with_fresh_keys(new_entities(accepted), "node_key", ["created_seq"], nodes)
+        arrived = materialize(arrived)
         due = fresh = of_kind(accepted, "create_relationship")
         if folder.has("relationships"):
-            due = due.unionByName(_naming(folder.read("relationships"), arrived.for_join))
+            due = due.unionByName(_naming(folder.read("relationships"), arrived))
         due = measure(due)
-        found = new_relationships(Graph(nodes.unionByName(arrived.rows), edges), due.rows)
+        found = new_relationships(Graph(nodes.unionByName(arrived), edges), due.rows)
         made = edges.join(due.for_join.selectExpr("seq AS created_seq"), "created_seq", "left_semi")
         added = found.join(made, EDGE_IDENTITY, "left_anti")
         return {
-            "nodes": Append(arrived.rows),
+            "nodes": Append(arrived),
             "edges": Append(with_fresh_keys(added, "edge_key", EDGE_IDENTITY, edges)),
             "relationships": Append(fresh),
             "quarantine": Append(refused),
@@ -52,8 +52,7 @@ def ingest_graph(
 
 def _naming(relationships: DataFrame, entities: DataFrame) -> DataFrame:
     """The relationship calls that come after one of the entities and give its id for an end."""
-    ends = relationships.selectExpr(
-        "seq", "db_id", "explode(array(entity_id, target_id)) AS entity_id"
-    )
-    late = ends.join(entities.select(*ENTITY_KEY, "created_seq"), ENTITY_KEY)
-    return relationships.join(late.where("created_seq < seq"), "seq", "left_semi")
+    earliest = entities.groupBy(*ENTITY_KEY).agg(F.expr("min(created_seq) AS created_seq"))
+    ends = relationships.withColumn("entity_id", F.expr("explode(array(entity_id, target_id))"))
+    late = ends.join(join_side(earliest), ENTITY_KEY).where("created_seq < seq")
+    return relationships.join(late, "seq", "left_semi")
