@@ -11,6 +11,8 @@ from semgraph.runtime import join_side, materialize, measure, spill
 
 BLOCK_EDGES = 2_000_000
 
+_ROOTS = "node bigint, root bigint"
+
 
 def connected_components(graph: Graph) -> DataFrame:
     """Every entity with its ``component``, the smallest key it is connected to, and its ``size``.
@@ -21,18 +23,18 @@ def connected_components(graph: Graph) -> DataFrame:
     edges = Side(
         graph.entity_edges.select("db_id", "edge_key", "src", "dst"), "edge_key", BLOCK_EDGES
     )
-    roots = materialize(combine_blocks(edges, ["db_id"], _roots, "node bigint, root bigint"))
-    leaders = measure(
-        roots.groupBy("node").agg(F.expr("min(root) AS leader"), F.expr("max(root) AS rival")),
-        disputed="count_if(leader != rival)",
-    )
-    groups = leaders.rows.select("node", "leader")
-    if leaders.metrics["disputed"]:
-        links = roots.join(groups, "node").selectExpr("root AS a", "leader AS b")
-        groups = _compose([groups, *_contract(links)])
+    groups = _merge_blocks(combine_blocks(edges, ["db_id"], _roots, _ROOTS))
     return with_group(graph, groups, "component")
 
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Each ``node`` of some (``src``, ``dst``) links with the ``leader`` of its component."""
+    saved = measure(links.select("src", "dst"), count="count(*)")
+    block = F.pmod(F.xxhash64("src", "dst"), F.lit(saved.metrics["count"] // BLOCK_EDGES + 1))
+    blocks = saved.rows.withColumn("block", block).groupBy("block")
+    return _merge_blocks(blocks.applyInArrow(_roots, _ROOTS))
+
+
 def with_group(graph: Graph, groups: DataFrame, name: str) -> DataFrame:
     """Every entity with the smallest key and the ``size`` of its group, from (node, leader) pairs.
 
@@ -64,6 +66,20 @@ def _roots(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[root]})
 
 
+def _merge_blocks(roots: DataFrame) -> DataFrame:
+    """Turn the roots that each block found for its vertices into one leader per component."""
+    roots = materialize(roots)
+    leaders = measure(
+        roots.groupBy("node").agg(F.expr("min(root) AS leader"), F.expr("max(root) AS rival")),
+        disputed="count_if(leader != rival)",
+    )
+    groups = leaders.rows.select("node", "leader")
+    if not leaders.metrics["disputed"]:
+        return groups
+    links = roots.join(groups, "node").selectExpr("root AS a", "leader AS b")
+    return _compose([groups, *_contract(links)])
+
+
 def _contract(links: DataFrame) -> list[DataFrame]:
     """Merge each vertex into a neighbour until no link is left; returns each pass's leaders.
 

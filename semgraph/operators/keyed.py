@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from semgraph.runtime import measure
+
 KEY_LANES = 1 << 16
+JOIN_LANES = 1 << 12
 
 _COMBINE = {
     "max": "greatest({}, {})",
@@ -31,6 +34,22 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def join_facts(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows whose ``keys`` may be hot to ``facts`` that have one row per key.
+
+    Facts that measure small are broadcast. Otherwise the rows of a key are salted into lanes by
+    the SQL expression ``spread_by``, and its fact is copied to the lanes that are in use.
+    """
+    known = measure(facts)
+    if known.is_small:
+        return rows.join(known.for_join, [*keys], how)
+    salted = rows.withColumn("_lane", F.expr(f"pmod(xxhash64({spread_by}), {JOIN_LANES})"))
+    copies = salted.select(*keys, "_lane").distinct().join(known.rows, [*keys])
+    return salted.join(copies, [*keys, "_lane"], how).drop("_lane")
+
+
 def slices_of(counter: str) -> tuple[str, str]:
     """Nested slices of a 64-bit counter. However dense or sparse, none has over 2**22 parts."""
     return f"{counter} >> 20", f"{counter} >> 42"
