@@ -118,7 +118,8 @@ def learn_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 def _merges(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     """The branches of one level that join siblings, and the name of the ``merged`` branch.
 
-    Siblings are compared within three camps: the rare, the mostly bad and the mostly good.
+    Siblings are compared within three camps: the rare, the mostly bad and the mostly good. A
+    labelled branch stays apart if a two-proportion test tells it from the rest of its camp.
     """
     camp = f"""CASE WHEN pages < {settings.min_support} THEN 'rare'
                     WHEN labelled < {settings.min_support} THEN NULL
@@ -132,10 +133,12 @@ def _merges(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     camps = branches.groupBy("host", "parent", "camp").agg(
         F.expr("count(*) AS siblings"),
         F.expr("min(segment) AS first"),
-        F.expr("(sum(bad) + 0.5D) / (sum(labelled) + 1) AS rate"),
+        F.expr("sum(labelled) AS pooled"),
+        F.expr("try_divide(sum(bad), sum(labelled)) AS rate"),
     )
     camps = camps.where(f"siblings >= IF(camp = 'rare', {settings.min_variants}, 2)")
-    alike = f"abs(bad - labelled * rate) <= {settings.max_z} * sqrt(labelled * rate * (1 - rate))"
+    variance = "labelled * rate * (1 - rate) * (1 - try_divide(labelled, pooled))"
+    alike = f"abs(bad - labelled * rate) <= {settings.max_z} * sqrt({variance})"
     name = "IF(camp = 'rare', '*', '{' || first || ',...}')"
     return (
         join_facts(branches, camps, ["host", "parent", "camp"], spread_by="segment")
