@@ -1,18 +1,22 @@
-"""Exact top-k dot products over sparse vectors (Ding and Suel, "Block-Max Indexes", 2011)."""
+"""Exact top-k cosines over sparse vectors (Ding and Suel, "Block-Max Indexes", 2011)."""
 
 import numpy as np
 
 from semgraph.llm import arrays
 
-BLOCK_ROWS = 128
-DECIMALS = 9
+BLOCK_ROWS = 256
+# Queries are answered together as long as no matrix of theirs has more than this many cells.
+BATCH_CELLS = 1 << 20
+# Scores count in these units, so that summation noise breaks no tie.
+SCORE_SCALE = 10**9
 
 
 class BlockMaxIndex:
-    """An inverted index of non-negative vectors that knows each term's top weight per block.
+    """An inverted index of non-negative unit vectors that knows each term's top weight per block.
 
     A *segment* is the part of a posting list in one block of rows. Rows are laid out by their
-    rarest term, so that similar ones share blocks and the maxima are tight.
+    rarest term, so that similar ones share blocks and the maxima are tight. A hit is ranked by one
+    integer, its *merit*, made of its score and then of how small its id is.
     """
 
     def __init__(
@@ -21,10 +25,10 @@ class BlockMaxIndex:
         given = arrays.owners(np.diff(offsets))
         rarest = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(rarest, given, np.bincount(terms)[terms] << 32 | terms)
-        self._given = np.lexsort((ids, rarest))
-        self._ids = ids[self._given]
-        self._least_id = np.minimum.reduceat(self._ids, np.arange(0, len(ids), BLOCK_ROWS))
-        row = np.argsort(self._given)[given]
+        layout, self._by_precedence = np.lexsort((ids, rarest)), np.argsort(ids)[::-1]
+        precedence = np.argsort(self._by_precedence)[layout]
+        self._precedence = np.pad(precedence, (0, -len(ids) % BLOCK_ROWS)).reshape(-1, BLOCK_ROWS)
+        row = np.argsort(layout)[given]
         postings = np.lexsort((row, terms))
         block, self._place = np.divmod(row[postings], BLOCK_ROWS)
         self._weights = weights[postings]
@@ -33,40 +37,56 @@ class BlockMaxIndex:
         self._term, self._block = terms[postings][self._starts], block[self._starts]
         self._maximum = np.maximum.reduceat(self._weights, self._starts)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` best rows with a positive score, and those scores. Ties go to the smaller id.
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, scores and offsets of each query's ``k`` best hits with a positive score.
 
-        Blocks are opened by falling upper bound, ever more at a time, and dropped unopened once
-        their bound cannot beat the k-th row.
+        Ties go to the smaller id.
         """
+        width = max(len(np.unique(terms)), *self._precedence.shape)
+        merits = np.zeros((len(offsets) - 1, k), np.int64)
+        for batch in arrays.slices(np.full(len(merits), width), BATCH_CELLS):
+            own = slice(offsets[batch.start], offsets[batch.stop])
+            used, column = np.unique(terms[own], return_inverse=True)
+            queries = np.zeros((batch.stop - batch.start, len(used)))
+            queries[arrays.owners(np.diff(offsets)[batch]), column] = weights[own]
+            merits[batch] = self._best_merits(queries, used, k)
+        is_hit = merits >> 32 > 0
+        rows, scores = self._by_precedence[merits[is_hit] & 0xFFFFFFFF], merits[is_hit] >> 32
+        return rows, scores / SCORE_SCALE, arrays.offsets_of(is_hit.sum(axis=1))
+
+    def _best_merits(self, queries: np.ndarray, terms: np.ndarray, k: int) -> np.ndarray:
+        """Each query opens its most promising block, then those that can beat its k-th hit."""
         first = np.searchsorted(self._term, terms)
         count = np.searchsorted(self._term, terms, "right") - first
-        segments, factors = arrays.ranges(first, count), weights.repeat(count)
-        bounds = np.bincount(self._block[segments], factors * self._maximum[segments])
-        bounds = bounds.round(DECIMALS)
-        queue = np.flatnonzero(bounds)
-        queue = queue[np.lexsort((self._least_id[queue], -bounds[queue]))]
-        rows, scores, step = np.zeros(0, np.int64), np.zeros(0), 4
-        while len(queue):
-            new_rows, new_scores = self._score(queue[:step], segments, factors)
-            worthy = new_scores >= (scores[-1] if len(rows) == k else 0)
-            rows, scores = np.append(rows, new_rows[worthy]), np.append(scores, new_scores[worthy])
-            best = np.lexsort((self._ids[rows], -scores))[:k]
-            rows, scores, queue, step = rows[best], scores[best], queue[step:], 4 * step
-            if len(rows) == k:
-                lead = bounds[queue] - scores[-1]
-                wins_tie = self._least_id[queue] < self._ids[rows[-1]]
-                queue = queue[(lead > 0) | (lead == 0) & wins_tie]
-        return self._given[rows], scores
+        segments, columns = arrays.ranges(first, count), arrays.owners(count)
+        maxima = np.zeros((len(terms), len(self._precedence)))
+        maxima[columns, self._block[segments]] = self._maximum[segments]
+        bounds = _merits(queries @ maxima + 1e-12, self._precedence.max(axis=1))
+        promising = bounds == bounds.max(axis=1, keepdims=True, initial=0)
+        best = np.full((len(queries), k), 0xFFFFFFFF)
+        for turn in (promising, ~promising):
+            for block in np.flatnonzero(turn.any(axis=0)):
+                askers = np.flatnonzero(turn[:, block] & (bounds[:, block] > best[:, 0]))
+                if not len(askers):
+                    continue
+                inside = self._block[segments] == block
+                scores = self._score(queries.take(askers, 0), columns[inside], segments[inside])
+                gains = _merits(scores.max(axis=1), self._precedence[block].max()) > best[askers, 0]
+                merits = _merits(scores[gains], self._precedence[block])
+                rivals = np.hstack([best[askers[gains]], merits])
+                best[askers[gains]] = np.partition(rivals, -k, axis=1)[:, -k:]
+        return np.sort(best, axis=1)[:, ::-1]
 
-    def _score(self, blocks: np.ndarray, segments: np.ndarray, factors: np.ndarray) -> tuple:
-        slot = np.full(len(self._least_id), -1)
-        slot[blocks] = np.arange(len(blocks))
-        slots = slot[self._block[segments]]
-        segments, factors, slots = (values[slots >= 0] for values in (segments, factors, slots))
+    def _score(self, queries: np.ndarray, columns: np.ndarray, segments: np.ndarray) -> np.ndarray:
+        """Unpack the postings of one block once for all the queries that open it."""
         lengths = self._lengths[segments]
         postings = arrays.ranges(self._starts[segments], lengths)
-        cells = (slots * BLOCK_ROWS).repeat(lengths) + self._place[postings]
-        sums = np.bincount(cells, factors.repeat(lengths) * self._weights[postings]).round(DECIMALS)
-        scored = np.flatnonzero(sums)
-        return blocks[scored // BLOCK_ROWS] * BLOCK_ROWS + scored % BLOCK_ROWS, sums[scored]
+        unpacked = np.zeros((len(segments), self._precedence.shape[1]))
+        unpacked[arrays.owners(lengths), self._place[postings]] = self._weights[postings]
+        return queries.take(columns, 1) @ unpacked
+
+
+def _merits(scores: np.ndarray, precedence: np.ndarray) -> np.ndarray:
+    return np.rint(scores * SCORE_SCALE).astype(np.int64) << 32 | precedence

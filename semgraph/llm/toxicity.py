@@ -208,17 +208,12 @@ class _Jury:
 
     def hear(self, packed: pa.Array) -> pa.ListArray:
         """The nearest examples of each text. Equal vectors are searched for once."""
-        terms, weights, offsets = _unit_vectors(packed, self.idf)
-        answers, found = {}, []
-        for own in map(slice, offsets[:-1], offsets[1:]):
-            key = terms[own].tobytes(), weights[own].tobytes()
-            if key not in answers:
-                answers[key] = self.index.search(terms[own], weights[own], self.k)
-            found.append(answers[key])
-        rows, similarities = (np.concatenate(parts) for parts in zip(*found))
+        numbered = packed.dictionary_encode()
+        vectors = _unit_vectors(numbered.dictionary, self.idf)
+        rows, similarities, offsets = self.index.search(*vectors, self.k)
         fields = [self.ids[rows], similarities, self.labels[rows]]
         near = pa.StructArray.from_arrays(fields, ["doc_id", "similarity", "label"])
-        return arrays.as_lists(near, arrays.offsets_of([len(each) for each, _ in found]))
+        return arrays.as_lists(near, offsets).take(numbered.indices)
 
     def judge(self, packed: pa.Array) -> list:
         evidence = self.hear(packed)
