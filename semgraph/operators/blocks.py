@@ -51,10 +51,11 @@ class Tiling:
     occur on one side only are dropped first. Keys are scalars; without any, all rows are one group.
 
     If the left side measures small and the right is a scan of many files, the right is not
-    shuffled at all: the left is broadcast, and meets the right batch by batch as it is read.
+    shuffled at all: the left is broadcast, and meets the right batch by batch as it is read. The
+    same goes for a left side of up to ``shared_bytes`` that would be copied to several blocks.
     """
 
-    def __init__(self, left: Side, right: Side, keys: Sequence[str] = ()):
+    def __init__(self, left: Side, right: Side, keys: Sequence[str] = (), shared_bytes: int = -1):
         self._left, self._right, self._keys = left, right, list(keys)
         both = left.rows.selectExpr(*keys, f"{row_bytes(left.rows)} AS _bytes").union(
             right.rows.selectExpr(*keys, "NULL")
@@ -70,10 +71,10 @@ class Tiling:
             _rights="nvl(max(_rights), 1)",
             _bytes="nvl(sum(_bytes), 0)",
         )
-        self._in_place = (
-            right.split_by is not None
-            and self._grid.metrics["_bytes"] <= IN_PLACE_BYTES
-            and file_count(right.rows) >= MANY_FILES
+        size, copies = self._grid.metrics["_bytes"], self._grid.metrics["_rights"]
+        self._in_place = right.split_by is not None and (
+            (size <= shared_bytes and copies > 1)
+            or (size <= IN_PLACE_BYTES and file_count(right.rows) >= MANY_FILES)
         )
 
     @property

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.runtime import measure
+from semgraph.runtime import Measured, measure
 
 KEY_LANES = 1 << 16
 JOIN_LANES = 1 << 12
+RANK_LANES = 1 << 8
+# Up to this limit Spark cuts a ranking short before the shuffle.
+PARTIAL_LIMIT = 1000
 
 _COMBINE = {
     "max": "greatest({}, {})",
@@ -22,11 +25,18 @@ def top_rows(
 ) -> DataFrame:
     """The first ``limit`` rows of each key by a SQL ordering, numbered from 1.
 
-    Spark applies a constant limit of up to 1000 before the shuffle too, so each map task sends
-    at most ``limit`` rows of a key.
+    Spark applies a small limit before the shuffle too, so each map task sends at most ``limit``
+    rows of a key. A larger one is first applied within salted lanes, to the same effect.
     """
-    number = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
-    return rows.withColumn(rank, number).where(f"{rank} <= {limit}")
+
+    def cut(part: DataFrame, *within: str) -> DataFrame:
+        number = F.expr(f"row_number() OVER (PARTITION BY {', '.join(within)} ORDER BY {order})")
+        return part.withColumn(rank, number).where(f"{rank} <= {limit}")
+
+    if limit > PARTIAL_LIMIT:
+        salted = rows.selectExpr("*", f"pmod(xxhash64(*), {RANK_LANES}) AS _lane")
+        rows = cut(salted, *keys, "_lane").drop("_lane")
+    return cut(rows, *keys)
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -35,14 +45,19 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def join_facts(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame | Measured,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
 ) -> DataFrame:
     """Join rows whose ``keys`` may be hot to ``facts`` that have one row per key.
 
     Facts that measure small are broadcast. Otherwise the rows of a key are salted into lanes by
     the SQL expression ``spread_by``, and its fact is copied to the lanes that are in use.
     """
-    known = measure(facts)
+    known = facts if isinstance(facts, Measured) else measure(facts)
     if known.is_small:
         return rows.join(known.for_join, [*keys], how)
     salted = rows.withColumn("_lane", F.expr(f"pmod(xxhash64({spread_by}), {JOIN_LANES})"))
@@ -94,15 +109,19 @@ def running(
 def with_fresh_keys(
     rows: DataFrame, key: str, identity: Sequence[str], existing: DataFrame
 ) -> DataFrame:
-    """Give each row a distinct ``key`` above all those of ``existing``, the same on every run.
+    """Give each row a distinct ``key`` that ``existing`` lacks, the same on every run.
 
     Rows are hashed to lanes by their unique ``identity`` columns and numbered within the lane.
-    The lanes interleave, so neither a global sort nor offsets are needed.
+    The lanes interleave, so neither a global sort nor offsets are needed. The keys follow the
+    largest existing one or, if that is close to the limit, fill an unused range of 2**52.
     """
     columns = ", ".join(identity)
     lane = f"pmod(xxhash64({columns}), {KEY_LANES})"
     number = f"row_number() OVER (PARTITION BY {lane} ORDER BY {columns})"
-    floor = existing.selectExpr(f"coalesce(max({key}), 0) + 1").scalar()
+    top = f"coalesce(max({key}), 0)"
+    ranges = "sequence(1L, 2046L) || sequence(-2048L, -1L)"
+    unused = f"array_except({ranges}, collect_set({key} >> 52))[0] << 52"
+    floor = existing.selectExpr(f"IF({top} >> 52 < 2047, {top} + 1, {unused})").scalar()
     return rows.withColumn(key, floor + F.expr(f"({number} - 1L) * {KEY_LANES} + {lane}"))
 
 

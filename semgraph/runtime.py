@@ -84,6 +84,10 @@ class Measured:
         """One of the subsets that were measured along with the whole."""
         return Measured(self.rows.where(subset), self.subsets[subset])
 
+    def project(self, *expressions: str) -> "Measured":
+        """Some of the columns, perhaps renamed. The size remains an upper bound."""
+        return Measured(self.rows.selectExpr(*expressions), self.size)
+
     def prune(self, table: DataFrame, *columns: str) -> DataFrame:
         """Narrow a scan of many files that is about to be joined with these rows on ``columns``.
 

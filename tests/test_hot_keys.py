@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from semgraph import runtime
 from semgraph.operators.blocks import Side, SplitTable, Tiling, sum_vectors
-from semgraph.operators.keyed import running, top_rows, with_fresh_keys
+from semgraph.operators.keyed import join_facts, running, top_rows, with_fresh_keys
 
 
 def plan_of(rows, capsys):
@@ -78,3 +78,17 @@ def test_only_tables_that_measure_small_are_broadcast(spark, skewed, monkeypatch
     for width, strategy in ((10, "BroadcastHashJoin"), (1000, "SortMergeJoin")):
         rows = spark.range(10).selectExpr("id AS key", f"repeat('x', {width}) AS text")
         assert strategy in plan_of(probes.join(runtime.join_side(rows), "key"), capsys)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, skewed, nothing_is_small, capsys, how):
+    facts = spark.range(1, 9).selectExpr("id AS key", "id * 2 AS fact")
+    joined = join_facts(skewed, facts, ["key"], spread_by="seq", how=how)
+    assert "_lane" in plan_of(joined, capsys)
+    assert sorted(joined.collect()) == sorted(skewed.join(facts, "key", how).collect())
+
+
+def test_long_rankings_are_cut_in_lanes_first(spark, capsys):
+    best = top_rows(spark.range(5000).selectExpr("id % 2 AS key", "id"), ["key"], "id", 1500)
+    assert "_lane" in plan_of(best, capsys)
+    assert sorted(best.collect()) == sorted((n % 2, n, n // 2 + 1) for n in range(3000))
