@@ -1,4 +1,4 @@
-"""Run any ready-made job by name: ``python -m semgraph JOB DATA_DIR [--out OUT_DIR]``."""
+"""Run any ready-made job by name: ``python -m semgraph JOB DATA_DIR... [--out OUT_DIR]``."""
 
 import argparse
 import importlib
@@ -6,6 +6,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,20 +14,32 @@ from semgraph import plans
 from semgraph.session import build_session
 from semgraph.sources.versions import publish
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions under ``semgraph.plans`` that take a session and a folder of tables."""
+
+def jobs() -> Jobs:
+    """The jobs of all modules under ``semgraph.plans``."""
     names = (module.name for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    return jobs_in(*map(importlib.import_module, names))
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The functions that need nothing but a session and a folder of tables."""
+
+    def required(function: Callable) -> list[str]:
+        parameters = inspect.signature(function).parameters.values()
+        return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
     return {
         name: function
-        for module in map(importlib.import_module, names)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if required(function) == ["spark", "data_dir"]
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(argv: Sequence[str] | None = None, available: Jobs | None = None) -> None:
+    available = available or jobs()
     summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in available.items()}
     listing = (f"  {name:28}{summary}" for name, summary in sorted(summaries.items()))
     parser = argparse.ArgumentParser(
@@ -36,7 +49,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=available, metavar="JOB")
-    parser.add_argument("data_dir", metavar="DATA_DIR")
+    parser.add_argument(
+        "data_dir",
+        metavar="DATA_DIR",
+        nargs="+",
+        help="plain folders or outputs of jobs; each table comes from the first that has it",
+    )
     parser.add_argument("--out", help="commit the job's tables and its 'result' to this folder")
     parser.add_argument("--options", type=json.loads, default={}, help="job arguments, as JSON")
     parser.add_argument("--master", help="Spark master; by default, that of spark-submit")

@@ -5,5 +5,7 @@ takes ``out_dir``, a ``VersionedFolder`` to which it commits its tables; without
 folder under ``spark.checkpoint.dir``. Inputs are never changed and generated ids are
 deterministic, so running a job again, after a stop or not, publishes the same tables.
 
+``data_dir`` may be a list of folders, among them the ``out_dir`` of earlier jobs: see ``Tables``.
+
 ``sql/`` states in DuckDB's SQL what the jobs with a fixed result compute.
 """

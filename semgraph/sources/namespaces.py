@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from semgraph.model import Store
 from semgraph.runtime import join_side
-from semgraph.sources.tables import schema_of
+from semgraph.sources.schemas import schema_of
 from semgraph.sources.versions import REMOVED, Append, Merge, VersionedFolder
 
 ROW_KEYS = {"nodes": "node_key", "edges": "edge_key", "vectors": "vector_id"}

@@ -1,57 +1,30 @@
-"""The input tables: a snapshot of the store and the logs of the calls sent to it."""
+"""Reading the input tables from plain folders and from what earlier jobs have written."""
 
+import os
+from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
 
-from semgraph.functions.pairs import PAIRS
 from semgraph.model import Graph, Store
 from semgraph.sources.files import exists
-
-_TIMES = "sent_at timestamp, received_at timestamp"
-
-SCHEMAS = {
-    "kg_spaces": "db_id string, created_at timestamp, drop_asked_at timestamp",
-    "kg_nodes": """node_key bigint, db_id string, label string, entity_id string, name string,
-        description string, entity_type string""",
-    "kg_edges": f"""edge_key bigint, db_id string, src bigint, dst bigint, label string,
-        rel_id string, props {PAIRS}""",
-    "kg_vectors": "vector_id string, db_id string, embedding array<float>",
-    "people": "person_id string, db_id string, region string, role string",
-    "embedding_cache": "content_hash string, embedding array<float>",
-    "documents": "doc_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "graph_changes": f"""seq bigint, db_id string, op string, entity_id string, target_id string,
-        name string, description string, relation string, rel_id string, props {PAIRS}, {_TIMES}""",
-    "vector_changes": f"""seq bigint, call_id bigint, db_id string, op string, vector_id string,
-        embedding array<float>, embedding_text string, metadata string, {_TIMES}""",
-    "search_requests": f"""request_id bigint, db_id string, op string, query_vector array<float>,
-        source_id string, other_id string, k int, metadata_filter string, include_vector boolean,
-        join_table string, conditions {PAIRS}, include_neighbors boolean, depth int,
-        relation string, {_TIMES}""",
-    "graph_requests": f"""request_id bigint, db_id string, op string, entity_id string,
-        other_id string, rel_id string, name string, entity_type string, phrase string,
-        max_rows int, depth int, direction string, relation string, relations array<string>,
-        include_types boolean, {_TIMES}""",
-    "embed_calls": f"""text_id bigint, db_id string, op string, vector_id string, content string,
-        status int, response string, {_TIMES}""",
-    "tool_calls": f"call_id bigint, tool string, arguments string, {_TIMES}",
+from semgraph.sources.namespaces import NamespaceFolder
+from semgraph.sources.schemas import OPTIONAL_OBJECTS, schema_of
+from semgraph.sources.versions import VersionedFolder
+
+# The names under which jobs commit the tables of a store.
+WRITTEN_AS = {
+    "kg_spaces": "spaces",
+    "kg_nodes": "nodes",
+    "kg_edges": "edges",
+    "kg_vectors": "vectors",
+    "people": "people",
+    "embedding_cache": "cache",
 }
 
-# JSON columns that older files may lack. Those files read as an empty object; nulls stay null.
-OPTIONAL_OBJECTS = {"kg_vectors": ("metadata", "payload")}
-
-
-def schema_of(table: str) -> StructType:
-    """The declared schema of an input table."""
-    schema = StructType.fromDDL(SCHEMAS[table])
-    for column in OPTIONAL_OBJECTS.get(table, ()):
-        schema.add(column, StringType(), metadata={"EXISTS_DEFAULT": "'{}'"})
-    return schema
-
 
 def from_rows(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """A few Python rows as a table with its declared schema; columns left out are null."""
@@ -72,17 +45,42 @@ def of_kind(calls: DataFrame, *ops: str) -> DataFrame:
 
 
 class Tables:
-    """A folder with one Parquet file or directory per table, named ``<table>.parquet``."""
+    """The tables of one folder or of several, each read from the first folder that has it.
+
+    A folder has a table as the Parquet file or directory ``<table>.parquet``, or because a job has
+    committed it there. So ``[out_dir, data_dir]`` is the input as the job that wrote it left it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folders: str | Sequence[str]):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        paths = [folders] if isinstance(folders, (str, os.PathLike)) else folders
+        self._folders = [VersionedFolder(spark, path) for path in paths]
 
     def has(self, table: str) -> bool:
-        return exists(self.spark, f"{self.folder}/{table}.parquet")
+        return any(self._holds(folder, table) for folder in self._folders)
+
+    def read_plain(self, table: str) -> DataFrame:
+        """Any ``<table>.parquet``, with all the columns that its files have."""
+        return self.spark.read.parquet(f"{self._folder_of(table).path}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schema_of(table)).parquet(f"{self.folder}/{table}.parquet")
+        """A table with the columns of its declared schema."""
+        folder, schema, name = self._folder_of(table), schema_of(table), WRITTEN_AS.get(table)
+        if not folder.has(name):
+            return self.spark.read.schema(schema).parquet(f"{folder.path}/{table}.parquet")
+        rows = folder.read(name)
+        if "saved_in" in rows.columns:
+            rows = getattr(NamespaceFolder(self.spark, folder.path).load(), name)
+        absent = {*OPTIONAL_OBJECTS.get(table, ())} - {*rows.columns}
+        return rows.withColumns(dict.fromkeys(absent, F.lit("{}"))).select(schema.names)
+
+    def _folder_of(self, table: str) -> VersionedFolder:
+        *upper, lowest = self._folders
+        return next((folder for folder in upper if self._holds(folder, table)), lowest)
+
+    def _holds(self, folder: VersionedFolder, table: str) -> bool:
+        plain = f"{folder.path}/{table}.parquet"
+        return folder.has(WRITTEN_AS.get(table)) or exists(self.spark, plain)
 
     def deliveries(self, log: str, *ops: str) -> DataFrame:
         """The rows of a log, repeats included: enough for work that repeats cannot change."""

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from semgraph.model import DIMENSION
-from semgraph.sources.tables import SCHEMAS, schema_of
+from semgraph.sources.schemas import SCHEMAS, schema_of
 
 
 def uid(number: int) -> str:

@@ -2,7 +2,7 @@ import pytest
 
 from semgraph.cli import main
 from semgraph.sources.versions import VersionedFolder
-from tests.tables import rows_of
+from tests.tables import rows_of, uid, vector, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -23,3 +23,19 @@ def test_options_reach_the_job(awkward, capsys):
     assert "hello" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["graph_stats", awkward, "--options", '{"nonsense": 1}'])
+
+
+def test_a_search_finds_what_an_earlier_command_upserted(spark, tmp_path):
+    call = {"db_id": "d", "seq": 1, "request_id": 1}
+    tables = write_tables(
+        tmp_path / "in",
+        kg_spaces=[call],
+        kg_vectors=[call | {"vector_id": uid(1), "embedding": vector(1, 0)}],
+        vector_changes=[call | {"op": "upsert", "vector_id": uid(2), "embedding": vector(0, 1)}],
+        search_requests=[call | {"op": "nearest", "query_vector": vector(0, 1)}],
+    )
+    store, answers = str(tmp_path / "store"), str(tmp_path / "answers")
+    main(["vector_batch_upsert", tables, "--out", store])
+    main(["nearest_neighbors", store, tables, "--out", answers])
+    hits = sorted(VersionedFolder(spark, answers).read("result").collect())
+    assert [(hit.vector_id, hit.score) for hit in hits] == [(uid(2), 0.0), (uid(1), 1.0)]
