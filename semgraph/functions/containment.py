@@ -5,85 +5,96 @@ another if each element of that is contained in one of its own. Scalars agree in
 
 A document is described by *terms*, one per value in it: the path, with array positions left out,
 and the scalar or the kind of container found there. A container has all the terms of what it
-contains, so terms serve as join and index keys.
+contains, so terms serve as join and index keys. Documents are walked only along the paths that
+some filter has, and nothing here recurses, so they may be nested to any depth.
 """
 
-import json
+import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from semgraph.functions.strict_json import load
+
+_EXACT = Context(MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX)
+# A longer path is replaced by its digest, so that deep documents have short terms too.
+_LONGEST_PATH = 200
+
 
 def load_object(text: str | None) -> Any:
     """Parse with exact numbers. Null counts as the empty object, malformed text as JSON null."""
     try:
-        return {} if text is None else json.loads(text, parse_float=Decimal, parse_int=Decimal)
+        return {} if text is None else load(text, parse_float=Decimal, parse_int=Decimal)
     except (ValueError, ArithmeticError):
         return None
 
 
 def contains(document: Any, wanted: Any) -> bool:
     """Whether one parsed JSON value contains another."""
-    if type(document) is not type(wanted):
-        return False
-    if isinstance(wanted, dict):
-        return all(key in document and contains(document[key], wanted[key]) for key in wanted)
-    if isinstance(wanted, list):
-        return all(any(contains(own, element) for own in document) for element in wanted)
-    return document == wanted
-
-
-def terms(value: Any, path: str = "", leaves_only: bool = False) -> Iterator[str]:
-    """The terms of a parsed JSON value. Those of its leaves imply the rest."""
-    if isinstance(value, (dict, list)):
-        is_object = isinstance(value, dict)
-        if not (leaves_only and value):
-            yield path + ("{}" if is_object else "[]")
-        for key, child in value.items() if is_object else enumerate(value):
-            yield from terms(child, f"{path}{key!a}" if is_object else f"{path}*", leaves_only)
-    elif isinstance(value, Decimal):
-        yield f"{path}={value.normalize(Context(MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX)) or 0}"
-    else:
-        yield f"{path}={value!a}"
+    pending, verdict = [_compare(document, wanted)], None
+    while pending:
+        try:
+            pending.append(_compare(*pending[-1].send(verdict)))
+            verdict = None
+        except StopIteration as decided:
+            pending.pop()
+            verdict = decided.value
+    return verdict
+
+
+def terms(value: Any, leaves_only: bool = False, within: set[str] | None = None) -> Iterator[str]:
+    """The terms of a parsed JSON value, at the paths ``within``. Those of leaves imply the rest."""
+    for path, found in _walk(value, within):
+        if isinstance(found, Decimal):
+            yield f"{path}={found.normalize(_EXACT) or 0}"
+        elif not isinstance(found, (dict, list)):
+            yield f"{path}={found!a}"
+        elif not (leaves_only and found):
+            yield path + ("{}" if isinstance(found, dict) else "[]")
+
+
+def paths_of(filters: Iterable[Any]) -> set[str]:
+    """All the paths that some parsed filters look at."""
+    return {path for wanted in filters for path, _ in _walk(wanted)}
 
 
 def needs_recheck(wanted: Any) -> bool:
     """Terms cannot tell whether the parts of an array's nested element were found together."""
-    if isinstance(wanted, dict):
-        return any(needs_recheck(value) for value in wanted.values())
-    return isinstance(wanted, list) and any(isinstance(item, (dict, list)) for item in wanted)
+    arrays = (found for _, found in _walk(wanted) if isinstance(found, list))
+    return any(isinstance(item, (dict, list)) for array in arrays for item in array)
 
 
 def match_matrix(filters: Sequence[str | None], documents: Sequence[str | None]) -> np.ndarray:
-    """For each filter, which of the documents contain it."""
+    """For each filter, which of the documents contain it. Equal documents are parsed once."""
     wanted = [load_object(text) for text in filters]
-    matches = np.zeros((len(filters), len(documents)), dtype=bool)
-    keys = {key for value in wanted if isinstance(value, dict) for key in value}
-    parsed = [_stored_object(text) for text in documents] if keys else []
-    holders = defaultdict(set)
-    for position, document in enumerate(parsed):
-        for term in terms({key: document[key] for key in document.keys() & keys}):
-            holders[term].add(position)
+    numbers = {text: number for number, text in enumerate(dict.fromkeys(documents))}
+    parsed = [*map(_stored_object, numbers)] if any(wanted) else []
+    holders, paths = defaultdict(set), paths_of(wanted)
+    for number, document in enumerate(parsed):
+        for term in terms(document, within=paths):
+            holders[term].add(number)
+    matches = np.zeros((len(filters), len(numbers)), dtype=bool)
     for row, value in zip(matches, wanted):
         if value == {}:
             row[:] = True
             continue
         found = set.intersection(*(holders[term] for term in terms(value, leaves_only=True)))
         if needs_recheck(value):
-            found = [position for position in found if contains(parsed[position], value)]
+            found = [number for number in found if contains(parsed[number], value)]
         row[list(found)] = True
-    return matches
+    return matches[:, [numbers[text] for text in documents]]
 
 
-def document_terms(column: str) -> Column:
-    """The distinct terms of stored JSON text."""
-    return _distinct_terms(column, lambda text: terms(_stored_object(text)))
+def document_terms(column: str, paths: Broadcast) -> Column:
+    """The distinct terms of stored JSON text at the broadcast ``paths``, or at all if None."""
+    return _distinct_terms(column, lambda text: terms(_stored_object(text), within=paths.value))
 
 
 def filter_terms(column: str) -> Column:
@@ -92,19 +103,54 @@ def filter_terms(column: str) -> Column:
 
 
 def json_contains(document: str | Column, wanted: str | Column) -> Column:
-    """Whether one column of JSON text contains another, row by row."""
+    """Whether one column of JSON text contains another. Equal pairs of a batch are tested once."""
 
     def test(documents: pa.Array, filters: pa.Array) -> pa.Array:
-        rows = zip(documents.to_pylist(), filters.to_pylist())
-        return pa.array([contains(_stored_object(d), load_object(f)) for d, f in rows], pa.bool_())
+        pairs = [*zip(documents.to_pylist(), filters.to_pylist())]
+        verdicts = {(d, f): contains(_stored_object(d), load_object(f)) for d, f in set(pairs)}
+        return pa.array([verdicts[pair] for pair in pairs], pa.bool_())
 
     return F.arrow_udf(test, "boolean")(document, wanted)
 
 
+def _compare(document: Any, wanted: Any) -> Generator[tuple, bool, bool]:
+    """One level of the test. It yields the inner pairs that it needs to have decided."""
+    if type(document) is not type(wanted):
+        return False
+    if isinstance(wanted, dict):
+        needs = ((part, [document[key]] if key in document else []) for key, part in wanted.items())
+    elif isinstance(wanted, list):
+        needs = ((part, document) for part in wanted)
+    else:
+        return document == wanted
+    for part, candidates in needs:
+        for candidate in candidates:
+            if (yield candidate, part):
+                break
+        else:
+            return False
+    return True
+
+
+def _walk(value: Any, within: set[str] | None = None) -> Iterator[tuple[str, Any]]:
+    pending = [("", value)]
+    while pending:
+        path, value = pending.pop()
+        if len(path) > _LONGEST_PATH:
+            path = hashlib.sha256(path.encode()).hexdigest()
+        if within is None or path in within:
+            yield path, value
+            if isinstance(value, dict):
+                pending += [(f"{path}{key!a}", child) for key, child in value.items()]
+            elif isinstance(value, list):
+                pending += [(f"{path}*", child) for child in value]
+
+
 def _distinct_terms(column: str, extract: Callable[[str | None], Iterator[str]]) -> Column:
     def run(texts: pa.Array) -> pa.Array:
-        found = [sorted(set(extract(text))) for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
+        numbered = texts.dictionary_encode(null_encoding="encode")
+        found = [sorted(set(extract(text))) for text in numbered.dictionary.to_pylist()]
+        return pa.array(found, pa.list_(pa.string())).take(numbered.indices)
 
     return F.arrow_udf(run, "array<string>")(column)
 

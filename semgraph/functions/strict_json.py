@@ -6,18 +6,29 @@ text that is not JSON. So replies and tool calls are parsed in Python, in Arrow
 
 import json
 import math
+import re
 from typing import Any
 
 import numpy as np
 
 MALFORMED = NotImplemented
 
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]')
+
+
+def load(text: str, **options: Any) -> Any:
+    """Like ``json.loads``, but at any depth of nesting, and without NaN or Infinity."""
+    try:
+        return json.loads(text, parse_constant=_refuse, **options)
+    except RecursionError:
+        return _load_inside_out(text, options)
+
 
 def parse(text: str | None) -> Any:
     """The parsed value, or ``MALFORMED``."""
     try:
-        return json.loads(text, parse_constant=_refuse)
-    except (TypeError, ValueError, RecursionError):
+        return load(text)
+    except (TypeError, ValueError):
         return MALFORMED
 
 
@@ -35,5 +46,27 @@ def to_floats(numbers: list) -> np.ndarray:
             return np.array([x if abs(x) < 1e300 else math.inf for x in numbers], dtype=np.float32)
 
 
+def _load_inside_out(text: str, options: dict) -> Any:
+    """Parse each container when it closes, with a NaN standing in for each container in it."""
+
+    def close(rest: str) -> Any:
+        pieces, inner = levels.pop()
+        inner.reverse()
+        fill_in = {"parse_constant": lambda name: inner.pop() if inner else _refuse(name)}
+        return json.loads("NaN".join([*pieces, rest]), **fill_in, **options)
+
+    levels, done = [([], [])], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in "[{":
+            levels[-1][0].append(text[done : token.start()])
+            levels.append(([], []))
+            done = token.start()
+        elif token[0] in "]}" and len(levels) > 1:
+            container = close(text[done : token.end()])
+            levels[-1][1].append(container)
+            done = token.end()
+    return close(text[done:])
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")

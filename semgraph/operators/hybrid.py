@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from semgraph.functions.ids import IDENTIFIER_PATTERN
 from semgraph.functions.vectors import clamped_k, query_problem
-from semgraph.model import DIMENSION, MAX_DEPTH, Graph, Screened
+from semgraph.model import DIMENSION, MAX_DEPTH, VECTOR_KEY, Graph, Screened
 from semgraph.operators.graph.traversal import with_neighbor_keys
+from semgraph.operators.keyed import join_facts
 from semgraph.operators.vector.index import VectorIndex
 from semgraph.operators.vector.knn import nearest
 from semgraph.operators.vector.search import with_source
-from semgraph.runtime import materialize
+from semgraph.runtime import join_side, materialize
 
+NEIGHBOR_COLUMNS = ["entity_id", "name", "description"]
 _SETTINGS = ["db_id", "join_table", "conditions", "include_neighbors", "depth", "relation"]
 
 
@@ -41,12 +43,29 @@ class RelationalTable:
 
     def attach(self, hits: DataFrame, name: str) -> DataFrame:
         """Add the row of each ``vector_id`` as the struct column ``name``, or null."""
-        scope = ["db_id"] if "db_id" in self.rows.columns else []
         row = ", ".join(f"`{column}`" for column in (self.id_column, *self.fields))
         keyed = self.rows.selectExpr(
-            *scope, f"`{self.id_column}` AS vector_id", f"struct({row}) AS {name}"
+            *self._scope, f"`{self.id_column}` AS vector_id", f"struct({row}) AS {name}"
         )
-        return hits.join(keyed, ["vector_id", *scope], "left")
+        return hits.join(keyed, ["vector_id", *self._scope], "left")
+
+    def eligible(self, queries: DataFrame, name: str) -> DataFrame:
+        """Each ``selection`` of the queries on this table, with every ``vector_id`` that meets it.
+
+        A row offers its values once per set of columns that queries test, and an equi-join does
+        the rest.
+        """
+        keys, row_id = [*self._scope, "join_table"], f"`{self.id_column}` AS vector_id"
+        tested = queries.groupBy(*keys).agg(F.expr("collect_set(sort_array(conditions.key)) sets"))
+        rows = self.rows.selectExpr(*self._scope, f"'{name}' join_table", row_id, "struct(*) row")
+        own = f"transform(names, key -> struct(key, {self.as_text('row')}[key] AS value))"
+        offers = (
+            join_facts(rows, tested, keys, spread_by="vector_id")
+            .selectExpr("*", "explode(sets) AS names")
+            .selectExpr(*self._scope, "vector_id", f"{_selection(own)} AS selection")
+        )
+        asked = queries.select("db_id", "selection").distinct()
+        return join_facts(offers, asked, [*self._scope, "selection"], spread_by="vector_id")
 
     def as_text(self, name: str) -> str:
         """SQL for the attached row as a map from the names that conditions may use to text."""
@@ -57,6 +76,10 @@ class RelationalTable:
         """SQL: the array ``names`` holds something that conditions may not use."""
         return f"size(array_except({names}, array({', '.join(map(repr, self._filterable))}))) > 0"
 
+    @property
+    def _scope(self) -> list[str]:
+        return ["db_id"] if "db_id" in self.rows.columns else []
+
     @property
     def _filterable(self) -> list[str]:
         return [field for field in self.fields if is_identifier(field)]
@@ -165,21 +188,36 @@ def answer(
     return with_neighbor_keys(graph, hits).drop(*_SETTINGS, "entity_id", "k", "as_of")
 
 
+def with_neighbor_records(hits: DataFrame, graph: Graph) -> DataFrame:
+    """One row per hit and neighbour, with its ``NEIGHBOR_COLUMNS`` and a ``neighbor_no`` by them.
+
+    A hit without neighbours keeps one row, with nulls and the number 0.
+    """
+    hits = materialize(hits)
+    listed = hits.selectExpr("* EXCEPT (neighbor_keys)", "explode_outer(neighbor_keys) AS node_key")
+    wanted = join_side(listed.select("node_key").distinct())
+    records = graph.entities.select("node_key", *NEIGHBOR_COLUMNS).join(wanted, "node_key", "semi")
+    order = ", ".join(f"{column} NULLS LAST" for column in (*NEIGHBOR_COLUMNS, "node_key"))
+    number = f"row_number() OVER (PARTITION BY request_id, rank ORDER BY {order})"
+    joined = join_facts(listed, records, ["node_key"], spread_by="request_id", how="left")
+    return joined.withColumn("neighbor_no", F.expr(f"nvl2(node_key, {number}, 0)"))
+
+
 def _nearest_compliant(
     queries: DataFrame, vectors: DataFrame, tables: Mapping[str, RelationalTable], keep: list[str]
 ) -> DataFrame:
-    """Equality conditions on a row are JSON containment, so they run as a metadata filter."""
-    candidates = vectors.withColumnRenamed("metadata", "stored_metadata")
+    """Search each *selection*, a table with a set of conditions, among the vectors that meet it."""
+    selection = f"nvl2(join_table, {_selection('sort_array(conditions)')}, '')"
+    queries = queries.where("join_table IS NULL OR forall(conditions, c -> c.value IS NOT NULL)")
+    queries = queries.withColumn("selection", F.expr(selection))
+    candidates = vectors.withColumn("selection", F.lit(""))
     for name, table in tables.items():
-        candidates = table.attach(candidates, f"{name}_row")
-    rows = ", ".join(f"'{name}', {table.as_text(f'{name}_row')}" for name, table in tables.items())
-    wanted = "IF(join_table IS NULL, NULL, to_json(map(join_table, map_from_entries(conditions))))"
-    satisfiable = queries.where(
-        "join_table IS NULL OR forall(conditions, c -> c.value IS NOT NULL)"
-    )
-    hits = nearest(
-        satisfiable.withColumn("metadata_filter", F.expr(wanted)),
-        candidates.withColumn("metadata", F.expr(f"to_json(map({rows}))")),
-        keep=["stored_metadata" if column == "metadata" else column for column in keep],
-    )
-    return hits.withColumnRenamed("stored_metadata", "metadata")
+        eligible = table.eligible(queries.where(F.col("join_table") == name), name)
+        candidates = candidates.unionByName(vectors.join(join_side(eligible), VECTOR_KEY))
+    return nearest(queries, candidates, keep=keep, scope=["db_id", "selection"])
+
+
+def _selection(pairs: str) -> str:
+    """SQL for a join key that stands for ``join_table`` with sorted pairs of column and value."""
+    spelled = "concat_ws(' ', pair.key, nvl(length(pair.value), -1), pair.value)"
+    return f"concat_ws(' ', join_table, transform({pairs}, pair -> {spelled}))"

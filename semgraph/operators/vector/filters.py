@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.functions.containment import document_terms, filter_terms, json_contains
+from semgraph.functions.containment import (
+    document_terms,
+    filter_terms,
+    json_contains,
+    load_object,
+    paths_of,
+)
 from semgraph.model import VECTOR_KEY
 from semgraph.operators.keyed import first_row
 from semgraph.runtime import join_side, materialize, measure, spread
@@ -17,7 +23,9 @@ def matching_vectors(filters: DataFrame, vectors: DataFrame, keep: Sequence[str]
     """Each distinct ``metadata_filter`` of a namespace, with every vector whose metadata has it.
 
     A filter is never tried on its whole namespace. It is joined to the vectors that have its
-    rarest term, and only those of filters with several terms are then checked in full.
+    rarest term, and only those of filters with several terms are then checked in full. Metadata
+    is parsed only in namespaces that have a filter and, if the filters measure small enough to
+    share, only along their paths.
     """
     term_key = ["db_id", "term"]
     wanted = measure(
@@ -27,9 +35,16 @@ def matching_vectors(filters: DataFrame, vectors: DataFrame, keep: Sequence[str]
         .withColumn("terms", filter_terms("metadata_filter"))
         .selectExpr(*FILTER_KEY, "size(terms) = 1 AS decided", "explode_outer(terms) AS term")
     )
+    if wanted.is_small:
+        texts = wanted.rows.select("metadata_filter").toArrow()[0].unique().to_pylist()
+        asked, paths = wanted.for_join, paths_of(map(load_object, texts))
+    else:
+        asked, paths = join_side(wanted.rows.select("db_id").distinct()), None
+    terms = document_terms("metadata", vectors.sparkSession.sparkContext.broadcast(paths))
     postings = materialize(
         spread(vectors.selectExpr(*VECTOR_KEY, *keep, "metadata"), "vector_id")
-        .select(*VECTOR_KEY, *keep, F.explode_outer(document_terms("metadata")).alias("term"))
+        .join(asked, "db_id", "left_semi")
+        .select(*VECTOR_KEY, *keep, F.explode_outer(terms).alias("term"))
         .join(wanted.for_join, term_key, "left_semi")
     )
     frequencies = postings.groupBy(*term_key).agg(F.expr("count(*) AS holders"))

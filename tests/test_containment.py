@@ -3,9 +3,13 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from semgraph.functions.containment import contains, load_object, match_matrix, terms
+from semgraph.operators.vector import filters, knn
+from semgraph.plans import hybrid, vector_reads
 from tests import brute_force
+from tests.tables import uid, vector, write_tables
 
 keys = st.sampled_from(["a", "b", "a'b", "*"])
 values = st.recursive(
@@ -48,3 +52,42 @@ def test_terms_decide_containment_like_its_definition(documents):
 )
 def test_edge_cases(wanted, document, matches):
     assert match_matrix([wanted], [document]).tolist() == [[matches]]
+
+
+def nested(levels, leaf):
+    return '{"top": "]\\"}", "deep": ' + '{"a": [' * levels + leaf + "]}" * levels + "}"
+
+
+@pytest.mark.parametrize("levels", [2500, 30_000])
+def test_nesting_has_no_limit(levels):
+    documents = [nested(levels, "1, 2"), nested(levels, "3"), nested(levels, "1")[:-1]]
+    wanted = [nested(levels, "2.0"), nested(2, ""), nested(2, "1")]
+    assert match_matrix(wanted, documents).astype(int).tolist() == [[1, 0, 0], [1, 1, 0], [0, 0, 0]]
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_deep_metadata_is_searched_and_other_namespaces_are_not_parsed(
+    spark, tmp_path, monkeypatch, request, large
+):
+    if large:
+        request.getfixturevalue("nothing_is_small")
+    stored = [("d", nested(2500, "1")), ("d", nested(2500, "2")), ("elsewhere", '{"unread": 1}')]
+    asked = {"op": "nearest", "query_vector": vector(1), "metadata_filter": nested(2500, "1")}
+    folder = write_tables(
+        tmp_path,
+        kg_vectors=[
+            {"db_id": db_id, "vector_id": uid(n), "embedding": vector(1), "metadata": metadata}
+            for n, (db_id, metadata) in enumerate(stored)
+        ],
+        search_requests=[{"request_id": 1, "db_id": "d"} | asked],
+    )
+    parse = filters.document_terms
+    guarded = F.expr("IF(contains(metadata, 'unread'), raise_error('parsed'), metadata)")
+    monkeypatch.setattr(filters, "document_terms", lambda _, paths: parse(guarded, paths))
+    for job in (vector_reads.metadata_filter_match, vector_reads.nearest_neighbors):
+        assert [row.vector_id for row in job(spark, folder).collect()] == [uid(0)]
+
+
+def test_relational_conditions_are_not_matched_as_json(spark, awkward, monkeypatch):
+    monkeypatch.setattr(knn, "match_matrix", None)
+    assert hybrid.hybrid_filter_first(spark, awkward).where("region IS NOT NULL").count() > 0
