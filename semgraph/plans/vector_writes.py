@@ -16,13 +16,14 @@ from semgraph.sources.tables import Tables
 from semgraph.sources.vector_text import parse_vector_text, read_vector_text, write_vector_text
 from semgraph.sources.versions import publish
 
-VECTOR_ROW = [
-    "db_id",
-    "coalesce(string(fresh_seq), vector_id) AS ref",
-    "vector_id",
-    "embedding",
-    "metadata",
-]
+REF = "coalesce(string(fresh_seq), vector_id) AS ref"
+VECTOR_ROW = ["db_id", REF, "vector_id", "embedding", "metadata"]
+
+
+def all_writes(tables: Tables) -> Screened:
+    """The upserts, inserts, updates and deletes, valid and not."""
+    log = tables.calls("vector_changes", "upsert", "insert", "update", "delete")
+    return changes.screen_items(log, tables.spaces)
 
 
 def vector_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,8 +78,7 @@ def vector_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def vector_log_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the vector table up to date from all upserts, inserts, updates and deletes."""
     tables = Tables(spark, data_dir)
-    log = tables.calls("vector_changes", "upsert", "insert", "update", "delete")
-    final = _apply(changes.replay_items, tables, changes.screen_items(log, tables.spaces), out_dir)
+    final = _apply(changes.replay_items, tables, all_writes(tables), out_dir)
     return final.selectExpr(*VECTOR_ROW, "payload")
 
 

@@ -1,3 +1,6 @@
+"""Jobs with a fixed result against their SQL statements, and against plain Python models."""
+
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -5,6 +8,7 @@ import pytest
 from semgraph.cli import jobs
 from semgraph.plans.sql import statements
 from tests.comparison import assert_same_table, run_statement
+from tests.models import Model
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +21,7 @@ def results(request, spark):
     own = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = [(params["name"], request.getfixturevalue(params["data_dir"])) for params in own]
     pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -25,4 +29,17 @@ def results(request, spark):
 def test_job_equals_its_statement(results, data_dir, name):
     expected = run_statement(statements()[name], data_dir)
     assert len(expected) > 0
-    assert_same_table(results.pop((name, data_dir)).result(), expected)
+    assert_same_table(results[name, data_dir].result(), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in vars(Model) if not name.startswith("_")])
+def test_job_equals_its_model(results, data_dir, name):
+    def bag(rows):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
+
+    result = results[name, data_dir].result()
+    if {"ref", "vector_id"} <= {*result.column_names}:
+        result = result.drop_columns("vector_id")
+    found = bag(map(dict.values, result.to_pylist()))
+    expected = bag(getattr(Model(data_dir), name)())
+    assert expected and not [*(found - expected)][:1] and not [*(expected - found)][:1]

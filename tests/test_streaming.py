@@ -4,7 +4,34 @@ from pyspark.errors import StreamingQueryException
 from semgraph.plans import streams
 from semgraph.plans.sql import statements
 from semgraph.sources.versions import VersionedFolder
+from tests.brute_force import as_uuid, is_valid
 from tests.comparison import assert_same_table, run_statement
+from tests.models import WRITES, decoded
+from tests.tables import calls_of, rows_of
+
+
+def invalid_items(folder, *ops):
+    spaces = {space.db_id for space in rows_of(folder, "kg_spaces")}
+    for item in calls_of(folder, "vector_changes", *ops):
+        adds = item.op in ("upsert", "insert")
+        needs_vector = adds or item.op == "update" and item.embedding is not None
+        named = as_uuid(item.vector_id) or adds and not item.vector_id
+        if item.db_id not in spaces or not named or needs_vector and not is_valid(item.embedding):
+            yield item.seq
+
+
+def set_aside(name, folder):
+    """The table in which a stream sets rows aside, their id column, and the ids expected there."""
+    replies = calls_of(folder, "embed_calls")
+    bad_replies = [c.text_id for c in replies if decoded(c)[0] not in ("ok", "no_reply")]
+    queries = {r.request_id: r.query_vector for r in calls_of(folder, "search_requests", "nearest")}
+    unusable = [id_ for id_, query in queries.items() if not (is_valid(query) and any(query))]
+    return {
+        "stream_vector_upserts": ("quarantine", "seq", [*invalid_items(folder, "upsert")]),
+        "stream_vector_changes": ("quarantine", "seq", [*invalid_items(folder, *WRITES)]),
+        "stream_embedding_cache": ("quarantine", "text_id", bad_replies),
+        "stream_nearest_neighbors": ("refused", "request_id", unusable),
+    }.get(name)
 
 
 @pytest.mark.parametrize(
@@ -13,6 +40,10 @@ from tests.comparison import assert_same_table, run_statement
         ("stream_graph_ingest", True),
         ("stream_nearest_neighbors", True),
         ("stream_ingest_counts", False),
+        ("stream_vector_upserts", False),
+        ("stream_vector_changes", True),
+        ("stream_embedding_cache", True),
+        ("stream_hybrid_search", False),
     ],
 )
 def test_a_stopped_stream_resumes_without_loss_or_repeats(
@@ -34,3 +65,7 @@ def test_a_stopped_stream_resumes_without_loss_or_repeats(
     result = job(spark, awkward, tmp_path).toArrow()
     assert_same_table(result, run_statement(statements()[name], awkward))
     assert VersionedFolder(spark, tmp_path).batch_id >= 2
+    if refusals := set_aside(name, awkward):
+        table, key, expected = refusals
+        found = VersionedFolder(spark, tmp_path).read(table).select(key).collect()
+        assert sorted(row[0] for row in found) == expected != []
