@@ -1,13 +1,16 @@
 """Spherical k-means on one block of unit vectors, and how far a search of its cells has to go."""
 
+import math
+
 import numpy as np
 
 from semgraph.functions.matrices import SCORES_AT_ONCE, sum_by_label, unit_rows
+from semgraph.model import MAX_K
 
-MAX_ITERATIONS = 30
 # The share of vectors that must be nearest to their own centre for iterating to stop.
-SETTLED = 0.995
-TRIAL_QUERIES = 256
+SETTLED = 0.97
+# Measured recall is within this much of the true one, at two standard errors.
+RECALL_ERROR = 0.02
 
 
 def closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -18,52 +21,40 @@ def closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(chunk @ directions).round(10).argmax(axis=1) for chunk in chunks])
 
 
-def kmeans(units: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Labels without gaps, and centres that are exactly the mean directions of those labels."""
-    nearest = closest(units, _evenly(_distinct(units), cells))
-    for _ in range(MAX_ITERATIONS):
+def kmeans(units: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels without gaps, and centres that are exactly the mean directions of those labels.
+
+    Every iteration that moves a vector lowers the total distance, so the labels do settle.
+    """
+    nearest = closest(units, seeds)
+    while True:
         labels = np.unique(nearest, return_inverse=True)[1]
         centres = unit_rows(sum_by_label(units, labels)[1])
         nearest = closest(units, centres)
         if np.mean(nearest == labels) >= SETTLED:
-            break
-    return labels, centres
+            return labels, centres
 
 
-def probe_counts(sample: np.ndarray, total: int, centres: np.ndarray, recall: float) -> np.ndarray:
-    """Entry ``j``: how many of a query's nearest cells hold ``recall`` of its ``2**j`` nearest.
-
-    It depends on how well the data clusters, so it is measured, with members as trial queries. In
-    a random ``sample`` of the ``total``, the d nearest stand for proportionally more of the whole.
-    """
-    units = _distinct(sample)
-    depths = 2 ** np.arange(int(total).bit_length() + 1) * (len(sample) / total)
-    if len(units) == 1:
-        return np.full(len(depths), len(centres), np.int32)
-    trials = _evenly(units, TRIAL_QUERIES)
-    others = np.argsort(-(trials @ units.T), axis=1)[:, 1:]
-    return cells_needed(trials, closest(units, centres)[others], centres, depths, recall)
+def trial_count(recall: float) -> int:
+    """How many trial queries keep within ``RECALL_ERROR``, even if each finds all or nothing."""
+    return math.ceil(4 * max(recall * (1 - recall), RECALL_ERROR) / RECALL_ERROR**2)
 
 
-def cells_needed(
-    trials: np.ndarray,
-    hit_cells: np.ndarray,
-    centres: np.ndarray,
-    depths: np.ndarray,
-    recall: float,
+def probe_counts(
+    trials: np.ndarray, hit_cells: np.ndarray, centres: np.ndarray, recall: float
 ) -> np.ndarray:
-    """Per depth, how many nearest cells hold ``recall`` of that many of the trials' first hits."""
-    places = np.argsort(np.argsort(-(trials @ unit_rows(centres).T), axis=1), axis=1) + 1
-    needed = np.take_along_axis(places, hit_cells, axis=1)
-    counts = [np.quantile(needed[:, : int(np.ceil(depth))], recall) for depth in depths]
-    return np.maximum.accumulate(np.ceil(counts)).astype(np.int32)
-
-
-def _distinct(units: np.ndarray) -> np.ndarray:
-    """The rows without their copies. One projection is enough to tell vectors apart."""
-    marks = (units @ np.sin(np.arange(1, units.shape[1] + 1))).round(10)
-    return units[np.sort(np.unique(marks, return_index=True)[1])]
-
+    """Entry ``j``: how many of a query's nearest cells hold ``recall`` of its ``2**j`` nearest.
 
-def _evenly(rows: np.ndarray, count: int) -> np.ndarray:
-    return rows[np.linspace(0, len(rows) - 1, min(count, len(rows))).astype(int)]
+    It depends on how well the data clusters, so it is measured: ``hit_cells`` has the cells of the
+    exact ``MAX_K`` hits of each trial query. Beyond those, twice the hits get twice the cells.
+    """
+    if not hit_cells.size:
+        return np.array([len(centres)], np.int32)
+    nearness = (trials @ unit_rows(centres).T).round(10)
+    places = np.argsort(np.argsort(-nearness, axis=1, kind="stable"), axis=1) + 1
+    needed = np.take_along_axis(places, hit_cells, axis=1)
+    depths = 2 ** np.arange(MAX_K.bit_length())
+    counts = [math.ceil(np.quantile(needed[:, :depth], recall)) for depth in depths]
+    while counts[-1] < len(centres):
+        counts.append(min(2 * counts[-1], len(centres)))
+    return np.maximum.accumulate(counts).astype(np.int32)

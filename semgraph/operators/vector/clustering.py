@@ -1,11 +1,16 @@
 """Spherical k-means per namespace: ``n`` non-zero vectors go into about ``sqrt(n)`` cells.
 
-A cell's centre is the mean direction of its members. A namespace counted to fit one block runs
-its iterations inside a task. A larger one is cut into blocks, and every iteration is a pass in
-which the blocks report partial sums per cell. The same input gives the same cells.
+A cell's centre is the mean direction of its members. The seeds are the distinct vectors with the
+lowest hashes, their *draws*, and a namespace iterates until its own vectors have settled.
+
+A namespace that fits one block iterates inside a task. The larger ones are written out once, and
+every iteration is a scan that meets their centres and reports partial sums per cell. Either way a
+namespace gets the same cells, whatever other namespaces there are.
 """
 
 import math
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -14,14 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semgraph.functions.kmeans import (
-    MAX_ITERATIONS,
-    TRIAL_QUERIES,
-    cells_needed,
-    closest,
-    kmeans,
-    probe_counts,
-)
+from semgraph.functions.kmeans import SETTLED, closest, kmeans, probe_counts, trial_count
 from semgraph.functions.matrices import (
     row_dots,
     sum_by_label,
@@ -30,10 +28,10 @@ from semgraph.functions.matrices import (
     to_score,
     unit_rows,
 )
-from semgraph.functions.vectors import is_nonzero
+from semgraph.functions.vectors import is_nonzero, norm
 from semgraph.model import MAX_K, VECTOR_KEY
 from semgraph.operators.blocks import Side, Tiling, sum_vectors
-from semgraph.operators.keyed import first_row, top_rows
+from semgraph.operators.keyed import first_row, join_facts, running, top_rows
 from semgraph.operators.vector.knn import nearest
 from semgraph.operators.vector.search import self_queries
 from semgraph.runtime import concurrently, join_side, materialize, measure, spill, spread
@@ -41,13 +39,13 @@ from semgraph.runtime import concurrently, join_side, materialize, measure, spil
 BLOCK_ROWS = 16384
 # Consecutive cells form pages of about this many vectors: the unit to which queries are sent.
 PAGE_ROWS = 7000
-CELLS_PER_SEED_BLOCK = 400
-# The share of vectors that must be nearest to their own centre for the passes to stop.
-SETTLED = 0.92
+# Centres up to this measured size, those of a billion vectors, are broadcast and not shuffled.
+CENTRE_BYTES = 400 << 20
 DEFAULT_RECALL = 0.97
 
 CELL_KEY = ["db_id", "cell"]
 CELL_COLUMNS = [*CELL_KEY, "page", "size", "centre", "probes"]
+_DRAW = "xxhash64(embedding) AS draw"
 
 
 class Clustering(NamedTuple):
@@ -80,16 +78,25 @@ def assign(vectors: DataFrame, cells: DataFrame, chooser: str = "centre") -> Dat
         known, units = known.sort_by("cell"), _units(block)
         return _with_cells(block, units, closest(units, to_matrix(known[chooser])), known)
 
-    return _blocks_by_cells(vectors, cells).apply(place, _member_schema(vectors))
+    return meet_cells(Side(vectors, "vector_id", BLOCK_ROWS), cells, place, _member_schema(vectors))
 
 
-def _units(block: pa.Table) -> np.ndarray:
-    return unit_rows(to_matrix(block["embedding"]))
+def meet_cells(
+    blocks: Side,
+    cells: DataFrame,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Run ``kernel(block, cells of its namespace)``.
+
+    Where a namespace has several blocks, they stay in place and the cells go once to each executor.
+    """
+    tiling = Tiling(Side(cells), blocks, ["db_id"], shared_bytes=CENTRE_BYTES)
+    return tiling.apply(lambda known, block: kernel(block, known), schema)
 
 
-def _blocks_by_cells(vectors: DataFrame, cells: DataFrame) -> Tiling:
-    # The cells stay whole: their number is only the square root of the namespace's size.
-    return Tiling(Side(vectors, "vector_id", BLOCK_ROWS), Side(cells), ["db_id"])
+def _units(block: pa.Table) -> np.ndarray:
+    return unit_rows(to_matrix(block["embedding"]))
 
 
 def _member_schema(vectors: DataFrame) -> StructType:
@@ -112,7 +119,7 @@ def _with_cells(
 def _cluster_in_blocks(vectors: DataFrame, recall: float) -> Clustering:
     """The first member of each cell carries the cell's own columns, so one pass yields both."""
     carried = StructType.fromDDL("size bigint, centre array<float>, probes array<int>")
-    rows = vectors.groupBy("db_id").applyInArrow(
+    rows = vectors.selectExpr("*", _DRAW).groupBy("db_id").applyInArrow(
         lambda block: _cluster_block(block.sort_by("vector_id"), recall),
         StructType([*_member_schema(vectors), *carried]),
     )
@@ -126,8 +133,8 @@ def _cluster_block(block: pa.Table, recall: float) -> pa.Table:
     usable = np.flatnonzero(units.any(axis=1))
     labels, centres, probes = np.zeros(len(block), np.int64), units[:1], np.ones(1, np.int32)
     if len(usable):
-        labels[usable], centres = kmeans(units[usable], math.ceil(math.sqrt(len(usable))))
-        probes = probe_counts(units[usable], len(usable), centres, recall)
+        drawn = np.unique(block["draw"].to_numpy()[usable], return_index=True)[1]
+        labels[usable], centres, probes = _learn(units[usable], drawn, recall)
     numbers = np.arange(len(centres), dtype=np.int32)
     pages = numbers // max(PAGE_ROWS // len(centres), 1)
     cells = pa.table({"cell": numbers, "page": pages, "centre": to_lists(centres)})
@@ -135,7 +142,7 @@ def _cluster_block(block: pa.Table, recall: float) -> pa.Table:
     follower[usable[np.unique(labels[usable], return_index=True)[1]]] = False
     led = pa.array(labels, mask=follower)
     return (
-        _with_cells(block, units, labels, cells)
+        _with_cells(block.drop_columns("draw"), units, labels, cells)
         .append_column("size", pa.array(np.bincount(labels[usable], minlength=1)).take(led))
         .append_column("centre", to_lists(centres.astype(np.float32)).take(led))
         .append_column("probes", to_lists(np.tile(probes, (len(centres), 1))).take(led))
@@ -143,99 +150,94 @@ def _cluster_block(block: pa.Table, recall: float) -> pa.Table:
     )
 
 
+def _learn(units: np.ndarray, drawn: np.ndarray, recall: float) -> tuple[np.ndarray, ...]:
+    """Labels, centres and probes of vectors in id order; ``drawn`` lists the distinct ones."""
+    labels, centres = kmeans(units, units[drawn[: math.ceil(math.sqrt(len(units)))]])
+    trials = drawn[: trial_count(recall)]
+    scores = to_score(1 - units[trials] @ units.T)
+    scores[np.arange(len(trials)), trials] = np.inf
+    hits = np.argsort(scores, axis=1, kind="stable")[:, : min(MAX_K, len(units) - 1)]
+    return labels, centres, probe_counts(units[trials], labels[hits], centres, recall)
+
+
 def _cluster_across_blocks(vectors: DataFrame, recall: float) -> Clustering:
-    """Each cell keeps the ``previous`` centre that chose its members beside their mean."""
-    vectors = materialize(spread(vectors, "vector_id"))
-    has_direction = is_nonzero("embedding")
-    usable = vectors.where(has_direction).selectExpr("db_id", "vector_id", "embedding")
-    seed_blocks = materialize(_seed_blocks(usable))
-    cells = materialize(_first_centres(seed_blocks))
-    for iteration in range(MAX_ITERATIONS):
-        totals = _cell_totals(usable, cells)
-        shares = totals.groupBy("db_id").agg(F.expr("sum(settled) / sum(size) AS share"))
-        if iteration and shares.where(f"share < {SETTLED}").isEmpty():
-            break
-        cells = spill(totals.join(cells.selectExpr(*CELL_KEY, "centre AS previous"), CELL_KEY))
+    vectors = spill(spread(vectors, "vector_id").withColumn("usable", is_nonzero("embedding")))
+    usable, zero = (vectors.where(test).drop("usable") for test in ("usable", "NOT usable"))
+    plain = usable.selectExpr(*VECTOR_KEY, "embedding")
     number = F.expr("row_number() OVER (PARTITION BY db_id ORDER BY cell) - 1")
     page = f"int(cell DIV greatest({PAGE_ROWS} DIV count(*) OVER (PARTITION BY db_id), 1)) AS page"
-    cells = materialize(cells.withColumn("cell", number).selectExpr("*", page))
-    placed = materialize(assign(vectors.where(has_direction), cells, chooser="previous"))
-    cells = cells.join(_probes(seed_blocks.where("block = 0"), placed, cells, recall), "db_id")
-    cells = cells.withColumn("centre", F.expr("CAST(centre AS array<float>)"))
+    cells = materialize(_iterate(plain).withColumn("cell", number).selectExpr("*", page))
+    placed = materialize(assign(usable, cells, chooser="previous"))
+    cells = cells.join(_probes(placed, cells, recall), "db_id")
+    unit = "transform(centre, x -> float(nvl(try_divide(x, length), 0))) AS centre"
+    cells = cells.withColumn("length", norm("centre")).selectExpr("* EXCEPT (centre)", unit)
     # Files in the order of the cells let a few queries skip all pages but their own.
     members = (
-        placed.unionByName(vectors.where(~has_direction), allowMissingColumns=True)
+        placed.unionByName(zero, allowMissingColumns=True)
         .repartitionByRange(*CELL_KEY, "vector_id")
         .sortWithinPartitions(*CELL_KEY)
     )
     return Clustering(materialize(cells.select(CELL_COLUMNS)), members)
 
 
-def _seed_blocks(vectors: DataFrame) -> DataFrame:
-    """The few blocks of each namespace, its ``learners``, that give the iterations a start."""
-    sizes = vectors.groupBy("db_id").agg(
-        F.expr("count(*) AS total"),
-        F.expr("ceil(sqrt(count(*))) AS cells"),
-        F.expr(f"ceil(count(*) / {BLOCK_ROWS}) AS blocks"),
+def _iterate(vectors: DataFrame) -> DataFrame:
+    """The settled cells. Each keeps the ``previous`` centre, which chose its members."""
+    cells, finished = spill(_seeds(vectors)), []
+    while True:
+        totals = _cell_totals(vectors, cells)
+        verdict = F.expr(f"sum(settled) / sum(size) >= {SETTLED}D AS done")
+        verdicts = measure(totals.groupBy("db_id").agg(verdict), "NOT done")
+        unsettled = verdicts.where("NOT done")
+        moved = totals.join(cells.selectExpr(*CELL_KEY, "centre AS previous"), CELL_KEY)
+        if "previous" in cells.columns and unsettled.size < verdicts.size:
+            finished.append(cells.join(unsettled.for_join, "db_id", "left_anti"))
+        if unsettled.is_empty:
+            return reduce(DataFrame.unionByName, finished or [moved])
+        cells = spill(moved.join(unsettled.for_join, "db_id", "left_semi"))
+
+
+def _seeds(vectors: DataFrame) -> DataFrame:
+    drawn = vectors.selectExpr("*", _DRAW)
+    wanted = vectors.groupBy("db_id").agg(F.expr("ceil(sqrt(count(*))) AS cells"))
+    by_draw = {"keys": ["db_id"], "order": ["draw"], "slices": ["draw >> 52"]}
+    ranked = running(drawn.select("db_id", "draw").distinct(), "cell", "sum", "1", **by_draw)
+    chosen = join_facts(ranked, wanted, ["db_id"], spread_by="draw").where("cell < cells")
+    seeds = join_facts(drawn, chosen, ["db_id", "draw"], spread_by="vector_id")
+    return first_row(seeds, CELL_KEY, "vector_id").selectExpr(
+        "db_id", "int(cell) AS cell", "CAST(embedding AS array<double>) AS centre"
     )
-    placed = vectors.join(join_side(sizes), "db_id").selectExpr(
-        "*",
-        "pmod(xxhash64(vector_id), blocks) AS block",
-        f"least(ceil(cells / {CELLS_PER_SEED_BLOCK}), blocks) AS learners",
-    )
-    return placed.where("block < learners")
 
 
-def _first_centres(seed_blocks: DataFrame) -> DataFrame:
-    def learn(block: pa.Table) -> pa.Table:
-        numbers = range(*(block[name][0].as_py() for name in ("block", "cells", "learners")))
-        centres = kmeans(_units(block.sort_by("vector_id")), len(numbers))[1]
-        return (
-            block.select(["db_id"])[: len(centres)]
-            .append_column("cell", pa.array(numbers[: len(centres)], pa.int32()))
-            .append_column("centre", to_lists(centres))
-        )
+def _probes(members: DataFrame, cells: DataFrame, recall: float) -> DataFrame:
+    """Measure the ``probes`` of large namespaces by exact searches for their trial queries."""
 
-    schema = "db_id string, cell int, centre array<double>"
-    return seed_blocks.groupBy("db_id", "block").applyInArrow(learn, schema)
+    def calibrate(trials: pa.Table, known: pa.Table) -> pa.Table:
+        hit_cells = np.array(trials["hit_cells"].to_pylist(), np.int64)
+        centres = to_matrix(known.sort_by("cell")["centre"])
+        counts = probe_counts(_units(trials), hit_cells, centres, recall)
+        return pa.table({"db_id": trials["db_id"][:1], "probes": [counts]})
 
-
-def _probes(sample: DataFrame, members: DataFrame, cells: DataFrame, recall: float) -> DataFrame:
-    """Measure the ``probes`` of large namespaces, given one block of each as a ``sample``.
-
-    A vector's closest neighbours are rarely in the same sample, so the first entries come from an
-    exact search of the whole namespace for a few trial queries.
-    """
-    depths = 2 ** np.arange(MAX_K.bit_length())
-
-    def calibrate(block: pa.Table, known: pa.Table) -> pa.Table:
-        block, centres = block.sort_by("vector_id"), to_matrix(known.sort_by("cell")["centre"])
-        counts = probe_counts(_units(block), block["total"][0].as_py(), centres, recall)
-        if len(tried := block.filter(block["hit_cells"].is_valid())):
-            hit_cells = to_matrix(tried["hit_cells"]).astype(int)
-            exact = cells_needed(_units(tried), hit_cells, centres, depths, recall)
-            counts = np.maximum.accumulate([*exact, *counts[len(exact) :]])
-        return pa.table({"db_id": block["db_id"][:1], "probes": [counts]})
-
-    direction, plain = "xxhash64(embedding)", sample.select(*VECTOR_KEY, "embedding")
-    distinct = first_row(plain, ["db_id", direction], "vector_id")
-    trials = materialize(top_rows(distinct, ["db_id"], direction, TRIAL_QUERIES))
+    drawn = members.selectExpr(*VECTOR_KEY, _DRAW)
+    distinct = drawn.groupBy("db_id", "draw").agg(F.expr("min(vector_id) AS vector_id"))
+    chosen = top_rows(distinct, ["db_id"], "draw", trial_count(recall)).select(VECTOR_KEY)
+    plain = members.select(*VECTOR_KEY, "embedding")
+    trials = materialize(plain.join(join_side(chosen), VECTOR_KEY))
     hits = (
         nearest(self_queries(trials, MAX_K), members, by=["exclude_id", "db_id"], keep=["cell"])
         .groupBy(F.expr("exclude_id AS vector_id"), "db_id")
-        .agg(F.expr("sort_array(collect_list(struct(rank, cell))).cell AS hit_cells"))
+        .agg(F.expr("sort_array(collect_list(struct(rank, cell))).cell AS found"))
     )
-    block, known = sample.join(hits, VECTOR_KEY, "left"), cells.select(*CELL_KEY, "centre")
-    tiling = Tiling(Side(materialize(block)), Side(known), ["db_id"])
-    return tiling.apply(calibrate, "db_id string, probes array<int>")
+    tried = trials.join(hits, VECTOR_KEY, "left").selectExpr("*", "nvl(found, array()) hit_cells")
+    known = cells.select(*CELL_KEY, "centre")
+    return meet_cells(Side(materialize(tried)), known, calibrate, "db_id string, probes array<int>")
 
 
 def _cell_totals(vectors: DataFrame, cells: DataFrame) -> DataFrame:
     """One iteration: per cell the sum and number of its vectors, and how many it had before."""
     schema = "db_id string, cell int, sums array<double>"
-    partial = _blocks_by_cells(vectors, cells).apply(_block_sums, schema)
+    partial = meet_cells(Side(vectors, "vector_id", BLOCK_ROWS), cells, _block_sums, schema)
     return materialize(
-        sum_vectors(partial, "sums").selectExpr(
+        sum_vectors(partial, "sums", combine_first=True).selectExpr(
             *CELL_KEY,
             "bigint(sums[0]) AS size",
             "sums[1] AS settled",

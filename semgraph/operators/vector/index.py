@@ -19,12 +19,19 @@ from pyspark.sql.types import StructType
 
 from semgraph.functions.matrices import SCORES_AT_ONCE, to_matrix, unit_rows
 from semgraph.model import DEFAULT_K, MAX_K, VECTOR_KEY
-from semgraph.operators.blocks import Side, Tiling
-from semgraph.operators.keyed import first_row, top_rows
-from semgraph.operators.vector.clustering import CELL_KEY, DEFAULT_RECALL, assign, cluster
+from semgraph.operators.blocks import Side
+from semgraph.operators.keyed import top_rows
+from semgraph.operators.vector.changes import final_rows
+from semgraph.operators.vector.clustering import (
+    CELL_KEY,
+    DEFAULT_RECALL,
+    assign,
+    cluster,
+    meet_cells,
+)
 from semgraph.operators.vector.filters import FILTER_KEY, matching_vectors
 from semgraph.operators.vector.knn import candidates, nearest
-from semgraph.operators.vector.search import self_queries
+from semgraph.operators.vector.search import anchor_queries, self_queries
 from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
 from semgraph.sources.versions import REMOVED, Merge, VersionedFolder
 
@@ -67,22 +74,25 @@ class VectorIndex:
 
     @classmethod
     def fold(cls, folder: VersionedFolder, items: DataFrame) -> "VectorIndex":
-        """Apply screened upserts and deletes to a saved index, writing only the changed members.
+        """Apply screened writes of every kind to a saved index, writing only the changed members.
 
         Centres stay as they were learnt, except that a namespace without any gets its first.
         Rebuild once much of the data has changed.
         """
         index = cls.open(folder)
-        latest = materialize(first_row(items, VECTOR_KEY, "seq DESC"))
-        written = latest.where("op != 'delete'").selectExpr(*VECTOR_KEY, "embedding", "metadata")
+        named = measure(items.select(VECTOR_KEY).distinct())
+        touched = index.members.join(named.for_join, VECTOR_KEY, "left_semi")
+        final = final_rows(touched.selectExpr("*", "string(NULL) AS payload"), items)
+        written = materialize(final.selectExpr(*VECTOR_KEY, "embedding", "metadata"))
         first = cluster(written.join(index.cells, "db_id", "left_anti"))
-        removed = latest.where("op = 'delete'").selectExpr(*VECTOR_KEY, f"true AS {REMOVED}")
+        gone = named.rows.join(written, VECTOR_KEY, "left_anti")
+        removed = gone.selectExpr(*VECTOR_KEY, f"true AS {REMOVED}")
         changes = materialize(
             assign(written, index.cells)
             .unionByName(first.members)
             .unionByName(removed, allowMissingColumns=True)
         )
-        staying = index.members.join(latest, VECTOR_KEY, "left_anti")
+        staying = index.members.join(named.for_join, VECTOR_KEY, "left_anti")
         sizes = staying.select(CELL_KEY).union(changes.select(CELL_KEY)).groupBy(CELL_KEY).count()
         cells = (
             index.cells.unionByName(first.cells)
@@ -99,6 +109,10 @@ class VectorIndex:
         """The approximate counterpart of ``knn.nearest``, with the same inputs and outputs."""
         return nearest(*self._plan(queries, by), by=by, keep=keep, scope=PAGE_KEY)
 
+    def nearest_by_id(self, requests: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
+        """The approximately nearest others of the member that each request has as ``source_id``."""
+        return self.nearest(anchor_queries(requests, self.members), keep=keep)
+
     def candidates(self, queries: DataFrame, *, by: Sequence[str]) -> DataFrame:
         """The best ``k`` of each page a query visits, for callers that do their own final cut."""
         return candidates(*self._plan(queries, by), by=by, scope=PAGE_KEY).rows
@@ -128,28 +142,30 @@ class VectorIndex:
     def _plan(self, queries: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The visits of the queries, and the members that are worth comparing with them."""
         if "metadata_filter" in queries.columns:
-            return self._visits(queries, by), self.members
+            return self._visits(queries, by).rows, self.members
         visits, crowded = concurrently(
             queries.sparkSession,
             partial(self._visits, queries, by),
             self._crowded_cells,
         )
         if crowded.is_empty:
-            return visits, self.members
+            return visits.rows, self.members
         # No clustering can part copies of one vector. But they tie, and ties go to the smaller
-        # id, so only the first few can be hits: one more than k, for one may be excluded.
+        # id, so only the first can be hits: one more than the largest k, for one may be excluded.
         copies = self.members.join(crowded.for_join, CELL_KEY, "left_semi")
-        leading = top_rows(copies, [*CELL_KEY, "xxhash64(embedding)"], "vector_id", MAX_K + 1)
+        equal = [*CELL_KEY, "xxhash64(embedding)", "embedding"]
+        leading = top_rows(copies, equal, "vector_id", visits.metrics["largest_k"] + 1)
         others = self.members.join(crowded.for_join, CELL_KEY, "left_anti")
-        return visits, others.unionByName(leading.drop("rank"))
+        return visits.rows, others.unionByName(leading.drop("rank"))
 
-    def _visits(self, queries: DataFrame, by: Sequence[str]) -> DataFrame:
+    def _visits(self, queries: DataFrame, by: Sequence[str]) -> Measured:
         """Each query once per ``page`` it has to search, with the ``cells`` to search there."""
         schema = StructType([*queries.schema, *StructType.fromDDL("page int, cells array<int>")])
         if "metadata_filter" in queries.columns:
             queries = self._with_filter_counts(queries)
-        tiling = Tiling(Side(queries, ", ".join(by), QUERY_BLOCK_ROWS), Side(self.cells), ["db_id"])
-        return materialize(tiling.apply(_plan_visits, schema))
+        blocks = Side(queries, ", ".join(by), QUERY_BLOCK_ROWS)
+        visits = meet_cells(blocks, self.cells, _plan_visits, schema)
+        return measure(visits, largest_k="nvl(max(k), 0)")
 
     def _crowded_cells(self) -> Measured:
         even = "sqrt(sum(size) OVER (PARTITION BY db_id)) AS even_size"

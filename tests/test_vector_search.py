@@ -17,6 +17,7 @@ from semgraph.sources.tables import Tables
 from semgraph.sources.versions import VersionedFolder
 from tests.brute_force import as_uuid, is_valid, ranking
 from tests.comparison import assert_same_table, run_statement
+from tests.models import Model, limit
 from tests.tables import calls_of, rows_of, uid, vector, write_tables
 
 
@@ -223,3 +224,47 @@ def test_namespaces_of_zero_vectors_keep_their_rows(spark, monkeypatch):
     vectors = spark.createDataFrame(rows, "db_id string, vector_id int, embedding array<float>")
     index = VectorIndex.build(vectors)
     assert [row.cell for row in index.members.collect()] == [None] * 6 and index.cells.isEmpty()
+
+
+def test_any_number_of_copies_can_be_asked_for(spark):
+    vectors = spark.range(400).selectExpr("'d' db_id", "id vector_id", "array(1F, 2F) embedding")
+    query = vectors.limit(1).selectExpr("db_id", "1 request_id", "embedding query_vector", "300 k")
+    hits = VectorIndex.build(vectors).candidates(query, by=["request_id"]).collect()
+    assert sorted(hit.vector_id for hit in hits) == [*range(300)]
+
+
+def test_cells_depend_neither_on_blocks_nor_on_other_namespaces(spark, monkeypatch):
+    embeddings = np.random.default_rng(1).integers(-2, 3, (700, 5)).astype(float).tolist()
+    rows = [("aaabbbc"[id_ % 7], id_, embedding) for id_, embedding in enumerate(embeddings)]
+    vectors = spark.createDataFrame(rows, "db_id string, vector_id int, embedding array<float>")
+
+    def index_of_a(rows):
+        index = VectorIndex.build(rows.coalesce(2))
+        members = index.members.where("db_id = 'a'").select("vector_id", "cell", "distance")
+        cells = index.cells.where("db_id = 'a'").select("cell", "page", "size", "probes")
+        return sorted(members.collect()), sorted(cells.collect())
+
+    alone = index_of_a(vectors.where("db_id = 'a'"))
+    monkeypatch.setattr(clustering, "BLOCK_ROWS", 70)
+    assert index_of_a(vectors) == alone
+    monkeypatch.setattr(clustering, "CENTRE_BYTES", -1)
+    assert index_of_a(vectors.where("db_id != 'b'")) == alone
+
+
+def test_the_index_follows_every_kind_of_write(spark, data_dir, tmp_path):
+    names = ["db_id", "vector_id", "embedding", "metadata"]
+    final = {
+        row[:2]: SimpleNamespace(**dict(zip(names, row)))
+        for row in Model(data_dir).vector_log_replay()
+    }
+    stored, exact, spaces = by_namespace(final.values()), {}, {}
+    for r in calls_of(data_dir, "search_requests", "by_id"):
+        anchor, spaces[r.request_id] = final.get((r.db_id, as_uuid(r.source_id))), r.db_id
+        if anchor and any(anchor.embedding):
+            others = [v for v in stored[r.db_id] if v is not anchor]
+            wanted = json.loads(r.metadata_filter or "{}")
+            exact[r.request_id] = limit(r), ranking(anchor.embedding, others, wanted)
+    rows = approximate.ann_by_id_after_log(spark, data_dir, tmp_path).collect()
+    assert_good_approximation([row[:4] for row in rows], exact)
+    assert all(row.metadata == final[spaces[row.request_id], row.ref].metadata for row in rows)
+    assert VersionedFolder(spark, tmp_path).read("quarantine").first().reason
