@@ -1,7 +1,7 @@
 """Reading raw tool calls, unfolding their batches and judging them against a list of namespaces."""
 
-import json
 from collections.abc import Iterator
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -13,32 +13,32 @@ from pyspark.sql.types import StructType
 from semgraph.functions.strict_json import all_numbers, parse
 from semgraph.model import DIMENSION
 from semgraph.operators.namespaces import with_namespace_check
-from semgraph.operators.tools.catalog import TOOLS, argument_schema
+from semgraph.operators.tools.arguments import argument_schema, as_string, typed_arguments
+from semgraph.operators.tools.catalog import TOOLS
 
 UNNAMED = "<unknown>"
-STEP_SCHEMA = """call_id bigint, path array<int>, scope array<int>, tool string, problem string,
+STEPS_AT_ONCE = 2000
+VERDICT_COLUMNS = ["call_id", "tool", "verdict", "missing_key"]
+STEP_SCHEMA = f"""call_id bigint, path array<int>, scope array<int>, tool string, problem string,
     missing_key string, needs_namespace boolean, db_id string, bad_vector boolean,
-    arguments string"""
+    arguments string, given struct<{argument_schema(*TOOLS)}>, mistyped array<string>"""
 
 
 def unfold(calls: DataFrame, levels: float, dim: int = DIMENSION) -> DataFrame:
     """One step per call and per operation of a batch, opening batches ``levels`` deep.
 
     ``path`` holds a step's positions in the batches around it. ``scope`` is the path of the
-    outermost batch that its failure would end, or its own path if none.
+    outermost batch that its failure would end, or its own path if none. ``given`` has the values
+    under the tool's own keys, of a repeated key the last, and ``mistyped`` names the keys whose
+    values do not fit. Only a call itself keeps its raw ``arguments``.
     """
     schema = to_arrow_schema(StructType.fromDDL(STEP_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for call in batch.to_pylist():
-                given = {} if call["arguments"] is None else parse(call["arguments"])
-                for path, scope, tool, arguments in _steps(call["tool"], given, levels):
-                    text = json.dumps(arguments) if path else call["arguments"]
-                    place = {"path": path, "scope": scope, "tool": _text(tool), "arguments": text}
-                    rows.append(call | place | _inspect(tool, arguments, dim))
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        rows = (call for batch in batches for call in batch.to_pylist())
+        steps = (step for call in rows for step in _steps(call, levels, dim))
+        for some in batched(steps, STEPS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     return calls.select("call_id", "tool", "arguments").mapInArrow(read, STEP_SCHEMA)
 
@@ -54,17 +54,21 @@ def with_verdict(steps: DataFrame, spaces: DataFrame) -> DataFrame:
 def validate_calls(calls: DataFrame, spaces: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Each distinct call with its ``verdict`` and ``missing_key``; batches are not looked into."""
     judged = with_verdict(unfold(calls, 0, dim), spaces)
-    return judged.select("call_id", "tool", "verdict", "missing_key", "arguments")
+    return judged.select(*VERDICT_COLUMNS, "arguments", "given", "mistyped")
 
 
 def typed_calls(accepted: DataFrame) -> DataFrame:
-    """Calls with their arguments as a typed struct, in the column named after their tool."""
+    """Calls with their arguments as a typed struct, in the column named after their tool.
+
+    A value that does not fit its type is null there. Its key is then listed in ``mistyped``, and
+    the raw ``arguments`` still have it.
+    """
     structs = [
-        f"IF(tool = '{tool}', from_json(arguments, '{argument_schema(tool)}'), NULL) AS {tool}"
-        for tool in TOOLS
-        if argument_schema(tool)
+        F.when(F.col("tool") == name, F.struct(*(f"given.{key}" for key in tool.keys))).alias(name)
+        for name, tool in TOOLS.items()
+        if tool.keys
     ]
-    return accepted.selectExpr("call_id", "tool", *structs)
+    return accepted.select("call_id", "tool", "arguments", "mistyped", *structs)
 
 
 def batch_outcomes(calls: DataFrame, spaces: DataFrame, dim: int = DIMENSION) -> DataFrame:
@@ -79,17 +83,22 @@ def batch_outcomes(calls: DataFrame, spaces: DataFrame, dim: int = DIMENSION) ->
     )
 
 
-def _steps(tool: str, arguments: Any, levels: float, path=(), scope=()) -> Iterator[tuple]:
-    yield path, scope, tool, arguments
-    operations = arguments.get("operations") if isinstance(arguments, dict) else None
-    if tool != "batch" or len(path) >= levels or not isinstance(operations, list):
-        return
-    tolerant = arguments.get("continue_on_error") is True
-    for position, element in enumerate(operations, 1):
-        name, given = (_object(element).get(key) for key in ("name", "arguments"))
-        named = name if name and isinstance(name, str) else UNNAMED
-        inner = (*path, position)
-        yield from _steps(named, _object(given), levels, inner, inner if tolerant else scope)
+def _steps(call: dict, levels: float, dim: int) -> Iterator[dict]:
+    given = {} if call["arguments"] is None else parse(call["arguments"])
+    pending = [((), (), call["tool"], given)]
+    while pending:
+        path, scope, tool, arguments = pending.pop()
+        operations = _object(arguments).get("operations")
+        if tool == "batch" and len(path) < levels and isinstance(operations, list):
+            tolerant = arguments.get("continue_on_error") is True
+            for position, element in enumerate(operations, 1):
+                name, own = (_object(element).get(key) for key in ("name", "arguments"))
+                named = as_string(name) if name and isinstance(name, str) else UNNAMED
+                inner = (*path, position)
+                pending.append((inner, inner if tolerant else scope, named, _object(own)))
+            arguments = {"operations": [], "continue_on_error": tolerant}
+        place = {"call_id": call["call_id"], "path": path, "scope": scope, "tool": tool}
+        yield ({} if path else call) | place | _inspect(tool, arguments, dim)
 
 
 def _inspect(tool: str, arguments: Any, dim: int) -> dict:
@@ -100,19 +109,17 @@ def _inspect(tool: str, arguments: Any, dim: int) -> dict:
     for key in TOOLS[tool].required:
         if arguments.get(key) is None:
             return {"problem": "missing_argument", "missing_key": key}
+    given, mistyped = typed_arguments(TOOLS[tool].keys, arguments)
     vector = arguments.get("vector")
     is_vector = isinstance(vector, list) and len(vector) == dim and all_numbers(vector)
     return {
         "needs_namespace": "db_id" in TOOLS[tool].required,
-        "db_id": _text(arguments.get("db_id")),
+        "db_id": given.get("db_id"),
         "bad_vector": vector is not None and not is_vector,
+        "given": given,
+        "mistyped": mistyped,
     }
 
 
 def _object(value: Any) -> dict:
     return value if isinstance(value, dict) else {}
-
-
-def _text(value: Any) -> str | None:
-    """JSON can spell lone surrogates, which no UTF-8 column can hold."""
-    return value.encode(errors="replace").decode() if isinstance(value, str) else None

@@ -7,6 +7,11 @@ class Tool(NamedTuple):
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """All the arguments that the tool looks at. It ignores any others."""
+        return self.required + self.optional
+
 
 # The tool and argument names that callers use; required arguments are in the order of checking.
 TOOLS = {
@@ -43,25 +48,3 @@ TOOLS = {
     "vector_batch_delete": Tool(("db_id", "ids")),
     "batch": Tool(("operations",), ("continue_on_error",)),
 }
-
-# The Spark type of each argument that is not a string. Objects in strings stay JSON text.
-ARGUMENT_TYPES = {
-    "vector": "array<float>",
-    "k": "int",
-    "depth": "int",
-    "properties": "map<string,string>",
-    "where": "map<string,string>",
-    "ids": "array<string>",
-    "items": "array<string>",
-    "operations": "array<string>",
-    "include_vector": "boolean",
-    "include_neighbors": "boolean",
-    "upsert": "boolean",
-    "continue_on_error": "boolean",
-}
-
-
-def argument_schema(*tools: str) -> str:
-    """The schema of all arguments that the named tools take."""
-    names = dict.fromkeys(name for tool in tools for group in TOOLS[tool] for name in group)
-    return ", ".join(f"`{name}` {ARGUMENT_TYPES.get(name, 'string')}" for name in names)

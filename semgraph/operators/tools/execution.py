@@ -19,7 +19,7 @@ from semgraph.operators import hybrid
 from semgraph.operators.graph.changes import create_entities, create_relationships
 from semgraph.operators.graph.similarity import neighbor_overlap
 from semgraph.operators.graph.traversal import neighbors, with_depth
-from semgraph.operators.keyed import first_row
+from semgraph.operators.keyed import first_row, join_facts
 from semgraph.operators.namespaces import drop_namespaces
 from semgraph.operators.tools.outcomes import decide_steps
 from semgraph.operators.vector import changes
@@ -27,14 +27,20 @@ from semgraph.operators.vector.history import versions, visible_versions
 from semgraph.runtime import concurrently, join_side, materialize
 
 SEARCHES = ("vector_nearest_neighbors", "vector_query_by_id", "cross_join_query")
+_STEP = "array_join(CAST(path AS array<string>), '.') AS step"
 _VERTEX = "to_json(struct(node_key, entity_id AS id, name, description, entity_type AS type))"
 
 
 class Execution(NamedTuple):
-    """The store afterwards, and per step its ``outcome`` with a JSON ``result`` or an ``error``."""
+    """The store afterwards, and per step its ``outcome`` with a JSON ``result`` or an ``error``.
+
+    A hub has too many neighbours for one value, so a 'graph_neighbors' step only counts them in
+    its result, and lists them as rows of ``neighbors``.
+    """
 
     store: Store
     results: DataFrame
+    neighbors: DataFrame
 
 
 def execute(
@@ -54,26 +60,30 @@ def execute(
     graph, (items, history) = concurrently(
         spark, partial(_write_graph, store, run), partial(_write_vectors, store, run, dim)
     )
-    answers = concurrently(
+    found, *answers = concurrently(
         spark,
+        lambda: materialize(neighbors(graph, _using(run, "graph_neighbors"))),
         partial(_search_results, run, graph, history, tables),
-        partial(_neighbor_results, run, graph),
         partial(_similarity_results, run, graph),
         partial(_lookup_results, run, graph, history),
         partial(_write_results, run, graph, store.vectors, items),
     )
+    answers.append(found.groupBy("request_id").agg(F.expr("to_json(struct(count(*) neighbors))")))
     otherwise = f"""CASE WHEN tool = 'create_db' THEN to_json(struct(db_id))
                          WHEN tool = 'delete_db' THEN to_json(struct(db_id AS deleted))
-                         WHEN tool IN {(*SEARCHES, "graph_neighbors")} THEN '[]' ELSE 'null' END"""
+                         WHEN tool = 'graph_neighbors' THEN to_json(struct(0 AS neighbors))
+                         WHEN tool IN {SEARCHES} THEN '[]' ELSE 'null' END"""
     results = steps.join(_union(answers).toDF("seq", "result"), "seq", "left").selectExpr(
         "call_id",
-        "array_join(CAST(path AS array<string>), '.') AS step",
+        _STEP,
         "tool",
         "outcome",
         "error",
         f"IF(outcome = 'ok', coalesce(result, {otherwise}), NULL) AS result",
     )
-    return Execution(_final_store(store, calls, run, graph, items.rows), results)
+    askers = _using(run, "graph_neighbors").selectExpr("request_id", "call_id", _STEP)
+    listed = join_facts(found, askers, ["request_id"], spread_by="node_key").drop("request_id")
+    return Execution(_final_store(store, calls, run, graph, items.rows), results, listed)
 
 
 def _using(run: DataFrame, *tools: str) -> DataFrame:
@@ -118,12 +128,11 @@ def _write_vectors(store: Store, run: DataFrame, dim: int) -> tuple[Screened, Da
     single = _using(run, "vector_add").selectExpr(
         *call, "seq", "'upsert' AS op", "id AS vector_id", "query_vector AS embedding", "metadata"
     )
-    item = "from_json(col, 'id string, vector array<float>, metadata string') AS item"
     added = (
         _using(run, "vector_batch_add")
         .selectExpr("call_id", "place", "seq", "db_id", "upsert", "posexplode(items)")
         .withColumn("fresh_id", derived_id("call_id", "place", "pos"))
-        .selectExpr("*", item)
+        .withColumnRenamed("col", "item")
         .selectExpr(
             *call,
             "seq + pos",
@@ -175,12 +184,6 @@ def _lookup_results(run: DataFrame, graph: Graph, history: DataFrame) -> DataFra
     return materialize(entities.selectExpr("seq", _VERTEX).union(vectors.selectExpr("seq", vector)))
 
 
-def _neighbor_results(run: DataFrame, graph: Graph) -> DataFrame:
-    found = neighbors(graph, _using(run, "graph_neighbors"))
-    listed = "to_json(sort_array(collect_list(struct(node_key, entity_id AS id, name, hops))))"
-    return materialize(found.groupBy("request_id").agg(F.expr(listed)))
-
-
 def _similarity_results(run: DataFrame, graph: Graph) -> DataFrame:
     pairs = with_depth(_using(run, "graph_similarity"), "similarity").selectExpr(
         "as_of", "db_id", "entity_a AS entity_id", "entity_b AS other_id", "depth"

@@ -16,7 +16,7 @@ from semgraph.model import MAX_DEPTH
 from semgraph.operators.hybrid import RelationalTable, request_problem
 from semgraph.operators.keyed import running, slices_of
 from semgraph.operators.tools.calls import unfold
-from semgraph.operators.tools.catalog import TOOLS, argument_schema
+from semgraph.operators.tools.catalog import TOOLS
 from semgraph.runtime import Measured, materialize, measure
 
 STEP_KEY = ["call_id", "path"]
@@ -48,30 +48,27 @@ def decide_steps(
 
 def _typed_steps(calls: DataFrame, tables: Mapping[str, RelationalTable], dim: int) -> DataFrame:
     """Adds the arguments as columns, and the ``flaw`` that only shows in their types and values."""
-    plain_tools = argument_schema(*(tool for tool in TOOLS if tool != "batch"))
-    schema = f"{plain_tools}, operations array<string>, _corrupt_record string"
     typed = (
         unfold(calls, math.inf, dim)
-        .selectExpr("*", f"from_json(IF(problem IS NULL, arguments, NULL), '{schema}') AS given")
         .selectExpr("* EXCEPT (db_id, arguments, given)", "given.*", "string(path) AS place")
         .withColumnsRenamed({"vector": "query_vector", "table": "join_table"})
         .withColumn("conditions", F.expr("map_entries(`where`)"))
     )
+    takes_vector = F.col("tool").isin([name for name in TOOLS if "vector" in TOOLS[name].keys])
     flaw = F.coalesce(
-        F.expr("IF(bad_vector, 'bad_vector', nvl2(_corrupt_record, 'bad_argument', NULL))"),
+        F.when(takes_vector & F.col("bad_vector"), "bad_vector"),
+        F.expr("IF(size(mistyped) > 0, 'bad_argument', NULL)"),
         F.when(F.expr("query_vector IS NOT NULL"), vector_problem("query_vector", dim)),
-        F.when(F.expr("tool = 'vector_add'") & F.isnull(canonical_id("id")), "bad_id"),
+        F.when(F.expr("tool = 'vector_add' AND id != ''") & F.isnull(canonical_id("id")), "bad_id"),
         F.when(F.expr("tool = 'cross_join_query'"), request_problem(tables)),
-        F.expr(f"""CASE WHEN depth NOT BETWEEN 1 AND {MAX_DEPTH} THEN 'bad_depth'
-                        WHEN (tool = 'graph_create_relationship' AND relation = '')
-                          OR metadata NOT LIKE '{{%' OR metadata_filter NOT LIKE '{{%'
-                        THEN 'bad_argument' END"""),
-    )
-    created = F.replace(derived_id("call_id", "place"), F.lit("-"))
-    db_id = F.when(F.expr("tool = 'create_db'"), created).otherwise(F.col("db_id"))
-    return typed.withColumns({"flaw": flaw, "db_id": db_id}).drop(
-        "_corrupt_record", "operations", "where"
+        F.expr(f"IF(depth NOT BETWEEN 1 AND {MAX_DEPTH}, 'bad_depth', NULL)"),
+        F.expr("IF(tool = 'graph_create_relationship' AND relation = '', 'bad_argument', NULL)"),
     )
+    fresh = derived_id("call_id", "place")
+    created = F.when(F.expr("tool = 'create_db'"), F.replace(fresh, F.lit("-")))
+    added = F.when(F.expr("tool = 'vector_add' AND id = ''"), fresh)
+    settled = {"flaw": flaw, "db_id": F.coalesce(created, "db_id"), "id": F.coalesce(added, "id")}
+    return typed.withColumns(settled).drop("mistyped", "operations", "where")
 
 
 def _lifetimes(outline: DataFrame, spaces: DataFrame) -> Measured:

@@ -1,8 +1,13 @@
-"""Jobs over the log of raw JSON tool calls."""
+"""Jobs over the logs of raw JSON tool calls."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from semgraph.operators.tools.calls import batch_outcomes, typed_calls, validate_calls
+from semgraph.operators.tools.calls import (
+    VERDICT_COLUMNS,
+    batch_outcomes,
+    typed_calls,
+    validate_calls,
+)
 from semgraph.operators.tools.execution import execute
 from semgraph.plans.hybrid import joinable_tables
 from semgraph.runtime import materialize
@@ -15,8 +20,9 @@ def tool_call_validate(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Tables(spark, data_dir)
     judged = materialize(validate_calls(tables.calls("tool_calls"), tables.spaces))
     accepted = typed_calls(judged.where("verdict = 'ok'"))
-    publish(spark, out_dir, accepted=accepted, quarantine=judged.where("verdict != 'ok'"))
-    return judged.drop("arguments")
+    refused = judged.where("verdict != 'ok'").select(*VERDICT_COLUMNS, "arguments")
+    publish(spark, out_dir, accepted=accepted, quarantine=refused)
+    return judged.select(VERDICT_COLUMNS)
 
 
 def tool_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +32,18 @@ def tool_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tool_call_execute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole log in order. Writes the changed store and every step's ``results``."""
-    tables = Tables(spark, data_dir)
-    store, results = execute(tables.calls("tool_calls"), tables.store, joinable_tables(tables))
-    return publish(spark, out_dir, results=results, **vars(store)).read("results")
+    """Run the whole log in order. Writes the changed store, ``results`` and ``neighbors``."""
+    return _execute(Tables(spark, data_dir), "tool_calls", out_dir)
+
+
+def session_call_execute(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """As ``tool_call_execute``, for the log of the callers who read back what they wrote."""
+    return _execute(Tables(spark, data_dir), "session_calls", out_dir)
+
+
+def _execute(tables: Tables, log: str, out_dir: str | None) -> DataFrame:
+    store, results, neighbors = execute(tables.calls(log), tables.store, joinable_tables(tables))
+    folder = publish(tables.spark, out_dir, results=results, neighbors=neighbors, **vars(store))
+    return folder.read("results")

@@ -1,7 +1,11 @@
 """The set-based run of a tool log against an interpreter that takes one call at a time."""
 
 import json
+from collections import defaultdict
 from types import SimpleNamespace
+from unittest.mock import ANY
+
+import pytest
 
 from semgraph.operators.tools.catalog import TOOLS
 from semgraph.operators.tools.outcomes import decide_steps
@@ -9,19 +13,38 @@ from semgraph.plans import tools
 from semgraph.sources.tables import from_rows
 from semgraph.sources.versions import VersionedFolder
 from tests.brute_force import GraphModel, as_uuid, is_valid, ranking
-from tests.tables import calls_of, rows_of
+from tests.models import floats
+from tests.tables import calls_of, rows_of, uid, vector, write_tables
+
+KINDS = {
+    int: "k depth",
+    bool: "upsert include_vector include_neighbors",
+    dict: "properties metadata metadata_filter where",
+    list: "operations items ids vector",
+}
+ELEMENTS = {"vector": {int, float}, "ids": {str, type(None)}}
+
+
+def fits(key, value):
+    if key == "continue_on_error":
+        return True
+    if type(value) is not next((kind for kind in KINDS if key in KINDS[kind].split()), str):
+        return False
+    return key not in ELEMENTS or (
+        {*map(type, value)} <= ELEMENTS[key] and (key == "ids" or is_valid(floats(value)))
+    )
 
 
 class Interpreter:
     """Records per step its outcome and a summary of its result that involves no generated key."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, log="tool_calls"):
         self.graph = GraphModel.load(folder)
         self.spaces = {space.db_id for space in rows_of(folder, "kg_spaces")}
         self.vectors = {(v.db_id, v.vector_id): v for v in rows_of(folder, "kg_vectors")}
         self.people = {(p.db_id, p.person_id): vars(p) for p in rows_of(folder, "people")}
         self.steps = {}
-        for call in calls_of(folder, "tool_calls"):
+        for call in calls_of(folder, log):
             try:
                 arguments = json.loads("{}" if call.arguments is None else call.arguments)
             except ValueError:
@@ -46,16 +69,18 @@ class Interpreter:
     def is_faulty(self, tool, given):
         if not isinstance(tool, str) or tool not in TOOLS or not isinstance(given, dict):
             return True
-        vector = given.get("vector")
+        own = {key: given[key] for key in TOOLS[tool].keys if given.get(key) is not None}
+        conditions = own.get("where", {}) if own.get("table") else {}
         return (
-            any(given.get(name) is None for name in TOOLS[tool].required)
-            or ("db_id" in TOOLS[tool].required and given["db_id"] not in self.spaces)
-            or not (vector is None or {*map(type, vector)} <= {int, float} and is_valid(vector))
-            or given.get("depth") not in (None, 1, 2, 3, 4, 5)
-            or given.get("table") not in (None, "people")
-            or not isinstance(given.get("operations", []), list)
-            or (tool == "vector_add" and not as_uuid(given["id"]))
-            or (tool == "cross_join_query" and vector is None and given.get("source_id") is None)
+            not own.keys() >= {*TOOLS[tool].required}
+            or not all(fits(key, value) for key, value in own.items())
+            or ("db_id" in own and own["db_id"] not in self.spaces)
+            or own.get("depth") not in (None, 1, 2, 3, 4, 5)
+            or own.get("table") not in (None, "", "people")
+            or not conditions.keys() <= {"region", "role"}
+            or (tool == "vector_add" and own["id"] != "" and not as_uuid(own["id"]))
+            or (tool == "graph_create_relationship" and not own["relation"])
+            or (tool == "cross_join_query" and not own.keys() & {"vector", "source_id"})
         )
 
     def create_db(self, call):
@@ -100,13 +125,15 @@ class Interpreter:
     def vector_add(self, call):
         item = {"id": call.id, "vector": call.vector, "metadata": call.metadata}
         self.vector_batch_add(SimpleNamespace(items=[item], upsert=True, **vars(call)))
-        return {"id": call.id, "metadata": call.metadata or {}}
+        return {"id": call.id or ANY, "metadata": call.metadata or {}}
 
     def vector_batch_add(self, call):
         counts = {"inserted": 0, "updated": 0, "errors": 0}
         for position, item in enumerate(call.items):
-            id_ = as_uuid(item["id"]) if item.get("id") else f"fresh {call.seq} {position}"
-            valid = id_ and is_valid(item.get("vector"))
+            given = item.items() if isinstance(item, dict) else []
+            item = {k: v for k, v in given if k in ("id", "vector", "metadata") and v is not None}
+            id_ = as_uuid(str(item["id"])) if item.get("id") else f"fresh {call.seq} {position}"
+            valid = id_ and "vector" in item and all(fits(*entry) for entry in item.items())
             counts["errors" if not valid else "updated" if call.upsert else "inserted"] += 1
             if valid and (call.upsert or (call.db_id, id_) not in self.vectors):
                 metadata = json.dumps(item.get("metadata") or {})
@@ -133,7 +160,9 @@ class Interpreter:
         result = []
         for score, id_ in self.search(call, call.vector, call.source_id):
             person = self.people.get((call.db_id, id_))
-            if not call.table or (person and (call.where or {}).items() <= person.items()):
+            wanted = call.where or {}
+            meets = person and None not in wanted.values() and wanted.items() <= person.items()
+            if not call.table or meets:
                 found = self.graph.neighbors(call.db_id, id_, call.depth or 1, call.relation)
                 result.append((score, None if call.include_neighbors is False else len(found)))
         return result
@@ -145,10 +174,10 @@ class Interpreter:
             v for (db_id, id_), v in self.vectors.items() if db_id == call.db_id and id_ != without
         ]
         hits = ranking(query, stored, wanted) if any(query) else []
-        return hits[: 10 if call.k is None else max(call.k, 1)]
+        return hits[: 10 if call.k is None else min(max(call.k, 1), 200)]
 
 
-def summarize(tool, text):
+def summarize(tool, text, neighbors):
     result = json.loads(text or "null")
     if result is None or tool == "create_db":
         return None
@@ -157,7 +186,8 @@ def summarize(tool, text):
     if tool == "graph_create_relationship":
         return result["relation"], result["properties"]
     if tool == "graph_neighbors":
-        return sorted((node["hops"], str(node.get("id"))) for node in result)
+        assert result == {"neighbors": len(neighbors)}
+        return sorted((node.hops, str(node.entity_id)) for node in neighbors)
     if tool == "vector_get":
         return result.get("metadata"), "vector" in result
     if tool in ("vector_nearest_neighbors", "vector_query_by_id"):
@@ -169,14 +199,17 @@ def summarize(tool, text):
     return result
 
 
-def test_running_the_log_equals_running_each_call(spark, data_dir, tmp_path):
-    rows = tools.tool_call_execute(spark, data_dir, tmp_path).collect()
-    expected = Interpreter(data_dir)
+def assert_same_as_one_by_one(spark, job, data_dir, out_dir, log="tool_calls"):
+    rows = job(spark, data_dir, out_dir).collect()
+    expected, folder = Interpreter(data_dir, log), VersionedFolder(spark, out_dir)
+    neighbors, alive = defaultdict(list), expected.spaces
+    for node in folder.read("neighbors").collect():
+        neighbors[node.call_id, node.step].append(node)
     assert len(rows) == len(expected.steps)
     for row in sorted(rows):
-        assert (row.outcome, summarize(row.tool, row.result)) == expected.steps[row[:2]], row
+        summary = summarize(row.tool, row.result, neighbors[row[:2]])
+        assert (row.outcome, summary) == expected.steps[row[:2]], row
         assert (row.error is not None) == (row.outcome == "error")
-    folder, alive = VersionedFolder(spark, tmp_path), expected.spaces
     assert folder.read("spaces").count() == len(alive)
     assert (
         folder.read("nodes").count() == sum(n.db_id in alive for n in expected.graph.nodes.values())
@@ -185,6 +218,59 @@ def test_running_the_log_equals_running_each_call(spark, data_dir, tmp_path):
     assert folder.read("vectors").count() == sum(db_id in alive for db_id, _ in expected.vectors)
 
 
+def test_running_the_log_equals_running_each_call(spark, data_dir, tmp_path):
+    assert_same_as_one_by_one(spark, tools.tool_call_execute, data_dir, tmp_path)
+
+
+def test_sessions_read_back_what_they_wrote(spark, sample, tmp_path):
+    assert_same_as_one_by_one(spark, tools.session_call_execute, sample, tmp_path, "session_calls")
+
+
+@pytest.fixture
+def odd_calls(spark, tmp_path):
+    # These calls are made up for the test.
+    link = '"source_id": "e", "target_id": "e", "relation": "R"'
+    search = f'"source_id": "{uid(1)}", "table": "people"'
+    calls = [
+        ("graph_create_relationship", link + ', "properties": {"w": "1", "w": "2"}'),
+        ("cross_join_query", search + ', "where": {"role": "x", "role": "y"}'),
+        ("graph_get_entity", '"id": "other", "id": "e", "depth": 9, "k": "x"'),
+        ("vector_batch_delete", '"ids": "x"'),
+        ("graph_neighbors", '"entity_id": "e", "depth": "3"'),
+        ("batch", '"operations": [{"name": "batch", "arguments": {' * 1100 + "}}]" * 1100),
+    ]
+    return write_tables(
+        tmp_path / "in",
+        kg_spaces=[{"db_id": "d"}],
+        kg_nodes=[{"node_key": 1, "db_id": "d", "label": "Entity", "entity_id": "e"}],
+        kg_vectors=[{"db_id": "d", "vector_id": uid(1), "embedding": vector(1)}],
+        people=[{"db_id": "d", "person_id": uid(1), "role": "y"}],
+        tool_calls=[
+            {"call_id": number, "tool": tool, "arguments": f'{{"db_id": "d", {keys}}}'}
+            for number, (tool, keys) in enumerate(calls)
+        ],
+    )
+
+
+def test_repeated_stray_and_mistyped_keys_affect_only_their_call(spark, odd_calls):
+    steps = tools.tool_call_execute(spark, odd_calls)
+    link, search, lookup, *failed = sorted(steps.where("step = ''").collect())
+    assert json.loads(link.result)["properties"] == {"w": "2"}
+    assert [hit["id"] for hit in json.loads(search.result)] == [uid(1)]
+    assert json.loads(lookup.result)["id"] == "e"
+    assert [call.error for call in failed] == ["bad_argument", "bad_argument", "operation_failed"]
+    assert steps.count() == 6 + 1100
+
+
+def test_accepted_calls_lose_no_argument_silently(spark, odd_calls, tmp_path):
+    tools.tool_call_validate(spark, odd_calls, tmp_path / "out")
+    accepted = sorted(VersionedFolder(spark, tmp_path / "out").read("accepted").collect())
+    assert [call.mistyped for call in accepted[:5]] == [[], [], [], ["ids"], ["depth"]]
+    assert accepted[0].graph_create_relationship.properties == {"w": "2"}
+    raw = [call.arguments for call in calls_of(odd_calls, "tool_calls")]
+    assert [call.arguments for call in accepted] == raw
+
+
 def test_mistyped_arguments_and_a_drop_that_skips_another(spark):
     # These calls are made up for the test.
     def batch(*steps, **options):
