@@ -1,60 +1,106 @@
 """Densely linked groups of entities, by moving vertices to where modularity gains most."""
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import Graph
 from semgraph.operators.graph.components import with_group
 from semgraph.operators.graph.walks import both_ways
-from semgraph.runtime import join_side, materialize, spill
+from semgraph.operators.keyed import join_facts
+from semgraph.runtime import materialize, measure, spill
+
+# Some vertices rest in each sweep, so it takes this many sweeps without a gain to be done.
+PATIENCE = 2
 
+_VERTEX = ["node", "db_id", "degree", "total"]
 
-def communities(graph: Graph, sweeps: int = 6) -> DataFrame:
+
+def communities(graph: Graph, tolerance: float = 0.001) -> DataFrame:
     """Every entity with its ``community``, named by its smallest key, and that group's ``size``.
 
-    This is the local moving phase of the Louvain method, with all vertices deciding at once.
+    This is the local moving phase of the Louvain method, with all vertices deciding at once. Each
+    namespace sweeps until its modularity stops gaining ``tolerance``, and keeps its best grouping.
     Groups only spread along links, and the same input gives the same groups.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     links = both_ways(graph.entity_edges.where("src != dst"), "db_id")
     links = materialize(links.drop("forward").distinct())
-    totals = join_side(links.groupBy("db_id").agg(F.expr("count(*) AS total")))
+    totals = links.groupBy("db_id").agg(F.expr("count(*) AS total"))
     degrees = links.groupBy("db_id", "node").agg(F.expr("count(*) AS degree"))
-    vertices = spill(degrees.join(totals, "db_id").drop("db_id"))
-    links = materialize(links.drop("db_id").join(vertices, "node"))
-    state = _seed(links, vertices)
-    for sweep in range(sweeps):
-        state = spill(_move(links, state, sweep))
-    return with_group(graph, state.select("node", "community"), "community")
+    vertices = spill(join_facts(degrees, totals, ["db_id"], spread_by="node"))
+    links = links.drop("db_id")
+    state = _seed(links, vertices).selectExpr("*", "community AS best")
+    records, finished = totals.selectExpr("db_id", "-1D AS record", "0 AS idle"), []
+    active = f"idle < {PATIENCE}"
+    for sweep in count():
+        moves = spill(_moves(links, state, sweep))
+        progress = measure(_progress(moves, records, tolerance), active)
+        judged = join_facts(moves, progress, ["db_id"], spread_by="node").selectExpr(
+            *_VERTEX, "choice AS community", "IF(improved, community, best) AS best", "idle"
+        )
+        finished.append(judged.where(f"NOT {active}").select("node", "best"))
+        if progress.where(active).is_empty:
+            return with_group(graph, reduce(DataFrame.union, finished), "community")
+        state, records = judged.where(active).drop("idle"), progress.rows.drop("improved")
 
 
 def _seed(links: DataFrame, vertices: DataFrame) -> DataFrame:
     """Gather vertices around the lowest draw within two hops; hubs are unlikely to draw low."""
-    state = vertices.selectExpr(
-        "*", "node AS community", "abs(double(xxhash64(node))) * degree AS draw"
-    )
-    around = links.unionByName(vertices.selectExpr("*", "node AS next"))
+    draws = vertices.selectExpr("node", "node", "abs(double(xxhash64(node))) * degree")
+    around = links.union(vertices.select("node", "node"))
     for _ in range(2):
-        state = spill(
-            around.join(state.selectExpr("node AS next", "community", "draw"), "next")
-            .groupBy("node", "degree", "total")
+        draws = (
+            join_facts(around, draws.toDF("next", "community", "draw"), ["next"], spread_by="node")
+            .groupBy("node")
             .agg(F.expr("min_by(community, draw) AS community"), F.expr("min(draw) AS draw"))
         )
-    return state.drop("draw")
+    return vertices.join(draws.drop("draw"), "node")
+
 
+def _moves(links: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
+    """Each vertex with its ``choice``, and the ties ``inside`` and ``volume`` of its own group.
 
-def _move(links: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
-    """One sweep. A changing quarter of the vertices rests, or neighbours would swap for ever."""
+    A changing quarter of the vertices rests, or neighbours would swap for ever.
+    """
+    placed = measure(state)
+    groups = placed.project("node AS next", "community AS option")
+    volumes = placed.rows.groupBy(F.expr("community AS option")).agg(F.expr("sum(degree) volume"))
     votes = (
-        links.where(f"pmod(xxhash64({sweep}, node), 4) > 0")
-        .join(state.selectExpr("node AS next", "community"), "next")
-        .unionByName(state, allowMissingColumns=True)
-        .groupBy("node", "degree", "total", "community")
-        .agg(F.expr("count(next) AS ties"), F.expr("count_if(next IS NULL) AS own"))
+        join_facts(links, groups, ["next"], spread_by="node")
+        .unionByName(placed.rows.selectExpr("node", "community AS option"), True)
+        .groupBy("node", "option")
+        .agg(F.expr("count(next) AS ties"))
     )
-    volumes = state.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    gain = "ties - degree * ((volume - own * degree) / total)"
+    own, rests = "option = community", f"pmod(xxhash64({sweep}, node), 4) = 0"
+    gain = f"ties - degree * ((volume - IF({own}, degree, 0)) / total)"
+    options = join_facts(votes, volumes, ["option"], spread_by="node")
     return (
-        votes.join(join_side(volumes), "community")
-        .groupBy("node", "degree", "total")
-        .agg(F.expr(f"max_by(community, struct({gain}, community)) AS community"))
+        join_facts(options, placed, ["node"], spread_by="option")
+        .groupBy(*state.columns)
+        .agg(
+            F.expr(f"max_by(option, struct({rests} AND {own}, {gain}, option)) AS choice"),
+            F.expr(f"max(IF({own}, ties, 0)) AS inside"),
+            F.expr(f"max(IF({own}, volume, 0)) AS volume"),
+        )
+    )
+
+
+def _progress(moves: DataFrame, records: DataFrame, tolerance: float) -> DataFrame:
+    """Per namespace, its ``record`` modularity and for how many sweeps it has been ``idle``."""
+    by_chance = "double(sum(CAST(degree AS decimal(19)) * volume))"
+    modularity = F.expr(f"(sum(inside) - {by_chance} / total) / total AS modularity")
+    return (
+        moves.groupBy("db_id", "total")
+        .agg(modularity)
+        .join(records, "db_id")
+        .selectExpr(
+            "db_id",
+            "greatest(modularity, record) AS record",
+            f"IF(modularity >= record + {tolerance}, 0, idle + 1) AS idle",
+            "modularity > record AS improved",
+        )
     )

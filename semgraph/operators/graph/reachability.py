@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import Graph
+from semgraph.operators.blocks import SplitTable
 from semgraph.operators.graph.walks import both_ways
 from semgraph.runtime import materialize, measure
 
@@ -25,7 +26,8 @@ def transitive_closure(graph: Graph, relation: str) -> DataFrame:
         if not found.metrics["extensible"]:
             return found.rows
         longest = found.rows.where(f"hops = {known}").selectExpr("node_key", "ancestor_key AS via")
-        longer = found.rows.withColumnRenamed("node_key", "via").join(longest, "via")
+        onward = found.rows.withColumnRenamed("node_key", "via")
+        longer = SplitTable(longest, ["via"], "node_key").join(onward)
         paths = (
             found.rows.union(longer.selectExpr(*pair, f"hops + {known}"))
             .groupBy(*pair)

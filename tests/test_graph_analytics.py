@@ -4,9 +4,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from semgraph.model import Graph
 from semgraph.operators.graph import components, pagerank, similar_pairs
+from semgraph.operators.graph.communities import communities
 from semgraph.plans import graph_analytics
 from semgraph.plans.sql import statements
+from semgraph.sources.tables import from_rows
 from semgraph.sources.versions import VersionedFolder
 from tests.brute_force import GraphModel
 from tests.comparison import assert_same_table, run_statement
@@ -88,6 +91,16 @@ def test_communities_are_dense_and_stay_within_components(spark, sample):
     assert (inside - by_chance) / len(links) >= 0.53
 
 
+def test_each_namespace_sweeps_until_its_own_cliques_are_found(spark):
+    cliques = [(a, b) for a in range(48) for b in range(a) if a // 8 == b // 8]
+    ring = [(a, (a + 9) % 48) for a in range(0, 48, 8)]
+    nodes = [{"node_key": -1 - key, "db_id": "ring", "label": "Entity"} for key in range(48)]
+    edges = [{"db_id": "ring", "src": -1 - a, "dst": -1 - b} for a, b in cliques + ring]
+    own = Graph(from_rows(spark, "kg_nodes", nodes), from_rows(spark, "kg_edges", edges))
+    found = {row.node_key: row.community for row in communities(own).collect()}
+    assert found == {-1 - key: -8 * (key // 8 + 1) for key in range(48)}
+
+
 def test_reach_estimates_are_close(spark, data_dir):
     model = GraphModel.load(data_dir)
     steps = model.steps()
