@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, MAX_DEPTH, Graph
+from semgraph.operators.blocks import SplitTable
 from semgraph.operators.graph.walks import DUE, Steps, explore, lane, number_searches, starts
 from semgraph.operators.keyed import top_rows
 from semgraph.runtime import Measured, measure
@@ -51,6 +52,26 @@ def find_landmarks(edges: DataFrame, searches: DataFrame) -> Measured:
     return measure(largest.selectExpr("db_id", "node", "rank - 1 AS slot"))
 
 
+def explore_sharing(seeds: DataFrame, steps: Steps, landmarks: Measured) -> DataFrame:
+    """The ``search``, ``node`` and least ``hops`` of ``explore``, passing each landmark once."""
+    listed = explore(seeds, steps, halt_at=landmarks).rows
+    gates = (
+        listed.where(DUE)
+        .join(landmarks.for_join, "node", "left_semi")
+        .selectExpr("search", "lane", "node AS landmark", "hops AS lead", "depth - hops AS radius")
+    )
+    roots = gates.groupBy("landmark", "lane").agg(F.expr("max(radius) AS depth"))
+    balls = explore(roots.selectExpr("*", "landmark AS node"), steps).rows.drop("depth")
+    rings = gates.selectExpr("*", "explode(sequence(1, radius)) AS hops")
+    beyond = SplitTable(balls, ["landmark", "lane", "hops"], "node").join(rings)
+    return (
+        listed.select("search", "node", "hops")
+        .union(beyond.selectExpr("search", "node", "lead + hops"))
+        .groupBy("search", "node")
+        .agg(F.expr("min(hops) AS hops"))
+    )
+
+
 def surroundings(graph: Graph, asks: DataFrame, landmarks: Measured) -> Surroundings:
     """The vertices within ``depth`` undirected hops of each distinct ``entity_id``."""
     searches = number_searches(asks.select(*ENTITY_KEY, "depth").dropna().distinct())

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from semgraph.functions.pairs import sorted_pairs
 from semgraph.model import ENTITY_KEY, Graph, entities_of, types_of
 from semgraph.operators.blocks import Side, SplitTable, Tiling
-from semgraph.operators.keyed import first_row, running, top_rows
+from semgraph.operators.keyed import PARTIAL_LIMIT, first_row, running, slices_of, top_rows
 from semgraph.runtime import Measured, join_side, measure, spread
 
 DEFAULT_MAX_ROWS = 50
 BLOCK_ROWS = 32768
-# Up to this limit Spark cuts a ranking short before the shuffle.
-PARTIAL_LIMIT = 1000
 
 ENTITY_COLUMNS = ["node_key", "entity_id", "name", "description", "entity_type"]
 
@@ -44,6 +42,7 @@ def find_entities(nodes: DataFrame, requests: DataFrame) -> DataFrame:
     """Up to ``max_rows`` entities per request, numbered by ``slot``, that pass all its filters.
 
     ``name`` and ``entity_type`` must be equal, and ``phrase`` must occur in the description.
+    The entities with the smallest keys are returned, in that order.
     """
     # Inside a struct, a filter that is not given is a null that still equals itself in a join.
     search_key = ["db_id", "scope", "text"]
@@ -158,9 +157,7 @@ def _find_phrases(searches: pa.Table, entities: pa.Table) -> pa.Table:
 def _with_slots(matches: DataFrame, most: int) -> DataFrame:
     if most <= PARTIAL_LIMIT:
         return top_rows(matches, ["search"], "node_key", most, "slot")
-    salt = "pmod(xxhash64(node_key), 4096)"
-    counted = running(
-        matches, "earlier", "sum", "1", keys=["search"], order=["node_key"], slices=[salt]
-    )
+    in_key_order = {"keys": ["search"], "order": ["node_key"], "slices": slices_of("node_key")}
+    counted = running(matches, "earlier", "sum", "1", **in_key_order)
     first = counted.where(f"earlier < {most}")
     return first.selectExpr("search", "node_key", "int(earlier + 1) AS slot")

@@ -52,7 +52,7 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
         spark,
         partial(_links, asked, searches),
         partial(find_landmarks, graph.edges, searches.rows.where("longest_from > 2")),
-        lambda: steps.rows,
+        lambda: steps.saved,
     )
     seeds = starts(graph, searches)
     routes = [partial(_meet_half_way, links, seeds, steps, landmarks, radius)]
@@ -60,7 +60,7 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
         routes.append(partial(_pass_landmarks, links, seeds, steps, landmarks, longest))
     best = _shortest(reduce(DataFrame.unionByName, concurrently(spark, *routes)))
     answers = best.join(links.for_join, _LINK_KEY).withColumnRenamed("longest", "depth")
-    return pairs.join(join_side(answers.drop("search", "other")), PAIR_KEY, "left")
+    return pairs.join(answers.drop("search", "other"), PAIR_KEY, "left")
 
 
 def with_path_values(paths: DataFrame, keys: str, values: DataFrame, name: str) -> DataFrame:

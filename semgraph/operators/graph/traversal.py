@@ -4,13 +4,14 @@ A trail uses no edge twice; its vertices may repeat and may have any label. A re
 all entities of its namespace that have its ``entity_id``.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, MAX_DEPTH, TYPE, Graph
+from semgraph.operators.graph.landmarks import explore_sharing, find_landmarks
 from semgraph.operators.graph.walks import (
     DUE,
     Steps,
@@ -20,12 +21,13 @@ from semgraph.operators.graph.walks import (
     number_searches,
     starts,
 )
-from semgraph.runtime import Measured, measure
+from semgraph.runtime import Measured, concurrently, measure
 
 # The depth of each kind of request that gives none.
 DEFAULT_DEPTHS = {"neighbors": 1, "paths": 5, "traverse": 3, "subgraph": 2, "similarity": 2}
 
 _TYPE_ENDS = ("src_is_type", "dst_is_type")
+_LABEL = "nullif(relation, '')"
 
 
 class Reach(NamedTuple):
@@ -53,28 +55,53 @@ def reach(graph: Graph, asks: DataFrame) -> Reach:
     With ``as_of``, an ask sees the graph as it was before that ``created_seq``.
     """
     distinct = asks.where("entity_id IS NOT NULL").selectExpr(*search_key(asks)).distinct()
-    searches = number_searches(distinct)
-    own_lane = lane("nullif(relation, '')")
-    seeds = starts(graph, searches).selectExpr("* EXCEPT (relation)", f"{own_lane} AS lane")
-    if searches.metrics["deepest"] <= 1:
-        steps = Steps(searches.prune(graph.edges, "db_id"), searches=None)
-        arrivals = steps.follow(measure(seeds))
-        found = arrivals.selectExpr("search", "next AS node_key", "1 AS hops").distinct()
-    else:
-        steps = Steps(graph.edges, searches)
-        near, far = "2 * hops < depth", "2 * hops <= depth"
-        reached = explore(seeds, steps, track=1, subsets=[near, far])
-        ends = "explode(array(nvl(node_0, node), nvl(far.node_0, next))) AS node_key"
-        returned = (
-            closed_trails(reached.where(near), reached.where(far), steps)
-            .selectExpr("search", ends, "hops + 1 + far.hops AS hops")
-            .groupBy("search", "node_key")
-            .agg(F.expr("min(hops) AS hops"))
-        )
-        found = returned.union(reached.rows.where("hops > 0").selectExpr("search", "node", "hops"))
+    shallow, deep = "depth <= 1", "depth > 1"
+    searches = number_searches(distinct, shallow, deep)
+    routes = []
+    if not searches.where(deep).is_empty:
+        routes.append(partial(_within_depth, graph, searches.where(deep)))
+    if not routes or not searches.where(shallow).is_empty:
+        routes.append(partial(_adjacent, graph, searches.where(shallow)))
+    found = reduce(DataFrame.union, concurrently(asks.sparkSession, *routes))
     return Reach(searches, graph.only_entities(found, "node_key"))
 
 
+def _seeds(graph: Graph, searches: Measured) -> DataFrame:
+    return starts(graph, searches).selectExpr("* EXCEPT (relation)", f"{lane(_LABEL)} AS lane")
+
+
+def _adjacent(graph: Graph, searches: Measured) -> DataFrame:
+    """One hop is one join with the edges where they lie."""
+    steps = Steps(searches.prune(graph.edges, "db_id"), searches=None)
+    arrivals = steps.follow(measure(_seeds(graph, searches)))
+    return arrivals.selectExpr("search", "next AS node_key", "1 AS hops").distinct()
+
+
+def _within_depth(graph: Graph, searches: Measured) -> DataFrame:
+    """What lies beyond a landmark is searched once for all, unless each sees a graph of its own.
+
+    Whether a trail leads back to a start shows within half the depth.
+    """
+    steps, seeds = Steps(graph.edges, searches, labels=f"array({_LABEL})"), _seeds(graph, searches)
+    near, far, landmarks = "2 * hops < longest", "2 * hops <= longest", None
+    if "as_of" not in seeds.columns:
+        choose = partial(find_landmarks, graph.edges, searches.rows)
+        landmarks, _ = concurrently(seeds.sparkSession, choose, lambda: steps.saved)
+    shared = landmarks is not None and not landmarks.is_empty
+    radius = F.expr("int(depth DIV 2)" if shared else "depth")
+    walkers = seeds.withColumns({"longest": F.col("depth"), "depth": radius})
+    reached = explore(walkers, steps, track=1, subsets=[near, far])
+    around = explore_sharing(seeds, steps, landmarks) if shared else reached.rows
+    ends = "explode(array(nvl(node_0, node), nvl(far.node_0, next))) AS node_key"
+    returned = (
+        closed_trails(reached.where(near), reached.where(far), steps)
+        .selectExpr("search", ends, "hops + 1 + far.hops AS hops")
+        .groupBy("search", "node_key")
+        .agg(F.expr("min(hops) AS hops"))
+    )
+    return returned.union(around.where("hops > 0").selectExpr("search", "node", "hops"))
+
+
 def neighbors(graph: Graph, requests: DataFrame) -> DataFrame:
     """One row per request and entity within its ``depth``, along its ``relation`` if it has one."""
     asks = with_depth(requests, "neighbors").fillna({"relation": ""})
@@ -108,7 +135,7 @@ def traverse(graph: Graph, requests: DataFrame) -> DataFrame:
                              ELSE array(true, false, NULL) END"""
     lanes = f"flatten(transform({labels}, one -> transform({ways}, way -> {lane('one', 'way')})))"
     searches = with_depth(requests, "traverse").selectExpr(
-        "request_id", *ENTITY_KEY, "depth", f"{lanes} AS lanes"
+        "request_id", *ENTITY_KEY, "depth", f"{lanes} AS lanes", f"{labels} AS labels"
     )
     ends = graph.entities.selectExpr("node_key AS node", "entity_id AS end_id")
     return _trails(graph, searches, directed=True).join(ends, "node").drop("node")
@@ -163,15 +190,16 @@ def _trails(
 ) -> DataFrame:
     """Per request, each trail in its ``lanes``: ``node_keys``, ``edge_keys`` and last ``node``."""
     searches = measure(requests, deepest="coalesce(max(depth), 1)")
-    fixed = [column for column in requests.columns if column not in ENTITY_KEY]
-    seeds = starts(graph, searches).selectExpr(
+    fixed = [column for column in requests.columns if column not in (*ENTITY_KEY, "labels")]
+    seeds = starts(graph, searches).drop("labels").selectExpr(
         "*",
         "0 AS hops",
         "array(node) AS node_keys",
         "CAST(array() AS array<bigint>) AS edge_keys",
         "explode(lanes) AS lane",
     )
-    steps = Steps(graph.edges, searches, *columns, directed=directed)
+    labels = "labels" if "labels" in requests.columns else None
+    steps = Steps(graph.edges, searches, *columns, directed=directed, labels=labels)
     walkers, levels = steps.place(seeds), []
     while True:
         moved = steps.follow(walkers).where("NOT array_contains(edge_keys, edge_key)")

@@ -5,6 +5,7 @@ names the steps a search may take: those of one label or of any, perhaps in one
 is part of the join key, so a search that passes a hub never looks at edges it would reject.
 """
 
+import sys
 from collections.abc import Sequence
 from functools import cached_property, partial, reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.blocks import SplitTable
-from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
+from semgraph.runtime import Measured, concurrently, join_side, measure
 
 STEP_KEY = ["node", "lane"]
 # The rows of a search that have hops left.
@@ -40,32 +41,35 @@ def both_ways(edges: DataFrame, *columns: str) -> DataFrame:
 class Steps:
     """The steps of a graph, with any further ``columns`` of their edges.
 
-    Given the ``searches`` of a walk, the edges of their namespaces are hashed over the tasks and
-    saved: every hop then reads only those, and the edges of a hub lie everywhere.
+    Given the ``searches`` of a walk, the edges that they may take are hashed over the tasks and
+    saved: every hop then reads only those, and the edges of a hub lie everywhere. ``labels`` is SQL
+    for the array of labels that a search allows, in which null allows any.
     """
 
     def __init__(
-        self, edges: DataFrame, searches: Measured | None, *columns: str, directed: bool = False
+        self,
+        edges: DataFrame,
+        searches: Measured | None,
+        *columns: str,
+        directed: bool = False,
+        labels: str | None = None,
     ):
-        self._edges, self._searches, self._directed = edges, searches, directed
+        self._edges, self._searches = edges, searches
+        self._directed, self._labels = directed, labels
         self._columns = ["edge_key", "label", *columns, *({"created_seq"} & {*edges.columns})]
 
     @cached_property
-    def rows(self) -> DataFrame:
-        """Each step once per lane that it is in."""
-        edges, searches = self._edges, self._searches
-        if searches is not None:
-            wanted = searches.prune(edges, "db_id").join(searches.for_join, "db_id", "left_semi")
-            edges = materialize(wanted.select("src", "dst", *self._columns).repartition("edge_key"))
-        # A self-loop goes both ways but is one step, so it has a lane without a direction.
-        forward = "IF(node = next, NULL, forward)" if self._directed else "NULL"
-        lanes = f"explode(array({lane('NULL', forward)}, {lane('label', forward)})) AS lane"
-        return both_ways(edges, *self._columns).selectExpr("*", lanes)
+    def saved(self) -> Measured:
+        """The edges that the searches may take. Without searches, all edges, of unknown size."""
+        if self._searches is None:
+            return Measured(self._edges, size=sys.maxsize)
+        wanted = allowed_edges(self._edges, self._searches, self._labels)
+        return measure(wanted.select("src", "dst", *self._columns).repartition("edge_key"))
 
     def place(self, walkers: DataFrame, *subsets: str) -> Measured:
         """Measure the walkers at their starts, while the steps are being prepared."""
         measuring = partial(measure, walkers, *subsets)
-        return concurrently(walkers.sparkSession, measuring, lambda: self.rows)[0]
+        return concurrently(walkers.sparkSession, measuring, lambda: self.saved)[0]
 
     def follow(self, walkers: Measured) -> DataFrame:
         """Each walker once per step that leaves its ``node`` in its ``lane``.
@@ -73,18 +77,39 @@ class Steps:
         Few walkers are sent to the edges. Many are joined by a shuffle in which hubs are split.
         """
         if walkers.is_small:
-            moved = self.rows.join(walkers.for_join, STEP_KEY)
+            moved = self._leaving(walkers.for_join).join(walkers.for_join, STEP_KEY)
         else:
             places = join_side(walkers.rows.select(STEP_KEY).distinct())
-            needed = self.rows.join(places, STEP_KEY, "left_semi")
+            needed = self._leaving(places).join(places, STEP_KEY, "left_semi")
             moved = SplitTable(needed, STEP_KEY, "edge_key").join(walkers.rows)
         return in_time(moved)
 
+    def _leaving(self, places: DataFrame) -> DataFrame:
+        """Each step once per lane that it is in; of many edges, only those out of ``places``."""
+        steps = both_ways(self.saved.rows, *self._columns)
+        if not self.saved.is_small:
+            steps = steps.join(places, "node", "left_semi")
+        # A self-loop goes both ways but is one step, so it has a lane without a direction.
+        forward = "IF(node = next, NULL, forward)" if self._directed else "NULL"
+        lanes = f"explode(array({lane('NULL', forward)}, {lane('label', forward)})) AS lane"
+        return steps.selectExpr("*", lanes)
+
+
+def allowed_edges(edges: DataFrame, searches: Measured, labels: str | None) -> DataFrame:
+    """The edges whose namespace has a search, and whose label is among its ``labels`` if given."""
+    edges = searches.prune(edges, "db_id")
+    if labels is None and searches.is_small:
+        return edges.join(searches.for_join, "db_id", "left_semi")
+    label = f"explode({labels})" if labels else "string(NULL)"
+    asked = searches.rows.selectExpr("db_id AS asked_in", f"{label} AS asked_for").distinct()
+    asked = F.broadcast(asked) if searches.is_small else join_side(asked)
+    return edges.join(asked, F.expr("db_id = asked_in AND label = nvl(asked_for, label)"), "semi")
+
 
-def number_searches(searches: DataFrame, **metrics: str) -> Measured:
+def number_searches(searches: DataFrame, *subsets: str, **metrics: str) -> Measured:
     """Give distinct searches a compact id, ``search``, and observe the ``deepest`` of them."""
     numbered = searches.selectExpr("*", "monotonically_increasing_id() AS search")
-    return measure(numbered, deepest="coalesce(max(depth), 0)", **metrics)
+    return measure(numbered, *subsets, deepest="coalesce(max(depth), 0)", **metrics)
 
 
 def starts(graph: Graph, searches: Measured) -> DataFrame:

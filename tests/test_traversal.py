@@ -5,9 +5,10 @@ import random
 import pytest
 
 from semgraph.operators import blocks
-from semgraph.operators.graph import lookups
+from semgraph.operators.graph import lookups, traversal, walks
 from semgraph.plans import graph_reads, hybrid
 from semgraph.plans.sql import statements
+from semgraph.sources.tables import Tables, from_rows
 from tests.brute_force import GraphModel, as_uuid, assert_is_trail, ranking, shortest_trail
 from tests.comparison import assert_same_table, run_statement
 from tests.tables import calls_of, rows_of, uid, vector, write_tables
@@ -61,7 +62,7 @@ def assert_shortest_paths(spark, folder):
     assert not rows
 
 
-def test_neighbors_equal_listing_every_trail(spark, multigraphs, nothing_is_small):
+def assert_neighbors(spark, multigraphs):
     model = GraphModel.load(multigraphs)
     expected = [
         (r.request_id, *found)
@@ -72,6 +73,35 @@ def test_neighbors_equal_listing_every_trail(spark, multigraphs, nothing_is_smal
     assert sorted((row.request_id, row.node_key, row.hops) for row in rows) == sorted(expected)
 
 
+def test_neighbors_equal_listing_every_trail(spark, multigraphs, nothing_is_small):
+    assert_neighbors(spark, multigraphs)
+
+
+def test_landmarks_never_change_the_neighbors(spark, multigraphs, small_landmarks):
+    assert_neighbors(spark, multigraphs)
+
+
+def test_only_the_edges_that_deep_walks_may_take_are_copied(spark, multigraphs, monkeypatch):
+    copies, allowed_edges = [], walks.allowed_edges
+
+    def recorded(*arguments):
+        copies.append(allowed_edges(*arguments))
+        return copies[-1]
+
+    monkeypatch.setattr(walks, "allowed_edges", recorded)
+    asks = [("3", 1, None), ("4", 2, "B"), ("5", 3, "A"), ("5", 2, None)]
+    requests = [
+        {"request_id": n, "db_id": db_id, "entity_id": "0", "depth": depth, "relation": label}
+        | {"relations": label and [label]}
+        for n, (db_id, depth, label) in enumerate(asks)
+    ]
+    graph, requests = Tables(spark, multigraphs).graph, from_rows(spark, "graph_requests", requests)
+    traversal.neighbors(graph, requests)
+    traversal.traverse(graph, requests.where("depth > 1"))
+    expected = sorted(graph.edges.where("db_id = '5' OR db_id = '4' AND label = 'B'").collect())
+    assert [sorted(copy.select(graph.edges.columns).collect()) for copy in copies] == [expected] * 2
+
+
 @pytest.mark.parametrize(
     "name", ["graph_traverse", "subgraph_paths", "subgraph_extract", "neighbor_similarity"]
 )
@@ -162,4 +192,4 @@ def test_found_entities_match_their_filters(spark, data_dir, monkeypatch, as_if_
         own = [row for row in rows if row.request_id == request.request_id]
         limit = 50 if request.max_rows is None else max(request.max_rows, 0)
         assert sorted(row.slot for row in own) == list(range(1, min(limit, len(matches)) + 1))
-        assert len({row[2:] for row in own} & matches) == len(own)
+        assert [row[2:] for row in sorted(own)] == sorted(matches)[:limit]
