@@ -3,6 +3,8 @@
 import json
 import zlib
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import numpy as np
@@ -13,23 +15,36 @@ from semgraph.functions.matrices import unit_rows
 from semgraph.functions.replies import read_reply
 from semgraph.model import DIMENSION
 
-# Takes a batch of texts and returns one vector per text. It runs on the executors.
-Embedder = Callable[[list[str]], Sequence[Sequence[float]]]
+# Takes a batch of texts and returns one vector per text, or None for a text that it refuses. It
+# runs on the executors.
+Embedder = Callable[[list[str]], Sequence[Sequence[float] | None]]
 
 
-def service_embedder(url: str, dim: int = DIMENSION, timeout: float = 60) -> Embedder:
-    """Posts each text as ``{"inputs": text}``. A bad reply fails the task, which Spark retries."""
+def service_embedder(
+    url: str, dim: int = DIMENSION, timeout: float = 60, connections: int = 8
+) -> Embedder:
+    """Posts each text as ``{"inputs": text}``, several at a time.
 
-    def embed_one(text: str) -> np.ndarray:
+    An error status or an unusable reply refuses only its text, which the next run tries again. A
+    service that cannot be reached fails the task, which Spark retries.
+    """
+
+    def embed_one(text: str) -> np.ndarray | None:
         body = json.dumps({"inputs": text}).encode()
         request = Request(url, body, {"Content-Type": "application/json"})
-        with urlopen(request, timeout=timeout) as reply:
-            outcome, _, vector = read_reply(reply.status, reply.read().decode(), dim)
-        if outcome != "ok":
-            raise ValueError(f"unusable reply from the embedding service: {outcome}")
-        return vector
+        try:
+            with urlopen(request, timeout=timeout) as reply:
+                status, answer = reply.status, reply.read().decode(errors="replace")
+        except HTTPError:
+            return None
+        outcome, _, vector = read_reply(status, answer, dim)
+        return vector if outcome == "ok" else None
+
+    def embed(texts: list[str]) -> list[np.ndarray | None]:
+        with ThreadPoolExecutor(connections) as pool:
+            return [*pool.map(embed_one, texts)]
 
-    return lambda texts: [embed_one(text) for text in texts]
+    return embed
 
 
 def hashing_embedder(dim: int = DIMENSION) -> Embedder:

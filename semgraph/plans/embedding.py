@@ -15,6 +15,8 @@ from semgraph.runtime import materialize
 from semgraph.sources.tables import Tables, empty_table
 from semgraph.sources.versions import Append, VersionedFolder, publish
 
+DOCUMENTS_IN_ONE_COMMIT = 5000
+
 
 def embedding_reply_decode(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -48,19 +50,24 @@ def embed_documents(
     data_dir: str,
     out_dir: str | None = None,
     embedder: Embedder | None = None,
-    commits: int = 1,
+    commits: int | None = None,
 ) -> DataFrame:
     """Embed all documents, each distinct text once, adding to the ``cache`` found in ``out_dir``.
 
-    A later run embeds only what is not cached by then, so with a slow embedder several ``commits``
-    keep a stop from costing all the work. Invalid vectors are added to ``refused``.
+    A later run embeds only what is not cached by then, so several ``commits`` keep a stop from
+    costing all the work; by default their number grows with the logarithm of the table's size.
+    ``refused`` lists, once each, the texts that have no valid vector yet.
     """
     documents, folder = Tables(spark, data_dir).read("documents"), VersionedFolder(spark, out_dir)
     cache = folder.read("cache") if folder.has("cache") else empty_table(spark, "embedding_cache")
+    commits = commits or 1 + (documents.count() // DOCUMENTS_IN_ONE_COMMIT).bit_length()
     for turn in range(commits):
         share = documents.where(f"pmod(xxhash64(text), {commits}) = {turn}")
         added, refused = embedding.embed_missing(share, cache, embedder or hashing_embedder())
-        folder.commit({"cache": Append(added), "refused": Append(refused)})
+        if folder.has("refused"):
+            tried = added.select("content_hash").union(refused.select("content_hash"))
+            refused = refused.union(folder.read("refused").join(tried, "content_hash", "left_anti"))
+        folder.commit({"cache": Append(added), "refused": refused})
     return embedding.with_cached_vectors(documents, folder.read("cache"))
 
 

@@ -2,9 +2,9 @@ import hashlib
 import json
 from contextlib import nullcontext
 from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import numpy as np
-import pytest
 
 from semgraph.functions.embedders import hashing_embedder, service_embedder
 from semgraph.model import DIMENSION
@@ -43,14 +43,15 @@ def test_the_service_embedder_posts_texts_and_checks_replies(monkeypatch):
     # The service and its replies are made up for the test; nothing is sent anywhere.
     def reply_to(request, timeout):
         length = len(json.loads(request.data)["inputs"])
+        if not length:
+            raise HTTPError(request.full_url, 422, "empty input", None, None)
         body = json.dumps({"data": [{"embedding": [0.5] * length}]}).encode()
         return nullcontext(SimpleNamespace(status=200, read=lambda: body))
 
     monkeypatch.setattr("semgraph.functions.embedders.urlopen", reply_to)
     embed = service_embedder("http://embedder.invalid/embed", dim=2)
     assert np.array(embed(["ab", "cd"])).tolist() == [[0.5, 0.5]] * 2
-    with pytest.raises(ValueError, match="bad_dim"):
-        embed(["abc"])
+    assert [vector is None for vector in embed(["abc", "ab", ""])] == [True, False, True]
 
 
 def test_each_text_is_embedded_once_across_runs(spark, tmp_path):
@@ -69,6 +70,9 @@ def test_each_text_is_embedded_once_across_runs(spark, tmp_path):
     assert run("a", "a", "b", "short") == [True, True, True, False] and embedded.value == 3
     assert VersionedFolder(spark, tmp_path / "out").read("refused").first().reason == "bad_dim"
     assert run("a", "c") == [True, True] and embedded.value == 4
+    assert run("a", "c", "short") == [True, True, False] and embedded.value == 5
+    cache, refused = map(VersionedFolder(spark, tmp_path / "out").read, ("cache", "refused"))
+    assert (cache.count(), refused.count()) == (3, 1)
 
 
 def test_a_rerun_on_the_grown_cache_adds_nothing(spark, awkward, tmp_path):
