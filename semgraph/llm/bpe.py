@@ -15,6 +15,7 @@ import math
 import re
 from array import array
 from functools import cached_property
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -27,13 +28,7 @@ from tokenizers import Tokenizer
 
 from semgraph.llm import arrays
 from semgraph.llm.corpus import derive, share, texts_of
-from semgraph.llm.word_cache import (
-    WORD_PATTERN,
-    WordCache,
-    read_tokenizer,
-    trim,
-    works_word_by_word,
-)
+from semgraph.llm.word_cache import WORD_PATTERN, WordCache, read_tokenizer, works_word_by_word
 
 CACHED_PIECES = 300_000
 CACHED_PAIRS = 600_000
@@ -140,7 +135,7 @@ class Codec:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._encode_all, self._by_word)
+        return WordCache(self._encode_all, json.loads(self._json))
 
     @cached_property
     def _encoder(self) -> "BacktrackingEncoder":
@@ -151,8 +146,8 @@ class Codec:
         return Tokenizer.from_str(self._cutter_json)
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
-        trim(self._pieces, CACHED_PIECES)
-        trim(self._encoder.compatible, CACHED_PAIRS)
+        _trim(self._pieces, CACHED_PIECES)
+        _trim(self._encoder.compatible, CACHED_PAIRS)
         return [*map(self._encode_one, texts)]
 
     def _encode_one(self, text: str) -> bytes:
@@ -266,3 +261,10 @@ class PairTable(dict):
             else:
                 return True
         return False
+
+
+def _trim(cache: dict, limit: int) -> None:
+    """Shrink a full cache by its newest entries: what is frequent has turned up early."""
+    if len(cache) > limit:
+        for key in list(islice(reversed(cache), len(cache) - limit * 7 // 8)):
+            del cache[key]

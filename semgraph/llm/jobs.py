@@ -7,11 +7,11 @@ runs can be compared; the operators themselves return the texts, spans and ids.
 
 import zlib
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semgraph.llm import arrays, bpe, pii
+from semgraph.llm import bpe, pii
 from semgraph.llm.decontamination import find_contamination
 from semgraph.llm.exact_dedup import deduplicate, in_batches
 from semgraph.llm.near_dedup import near_duplicate_classes
@@ -57,15 +57,12 @@ def token_files(
 ) -> DataFrame:
     """Write all documents as compressed token ids, and report each as it is read back."""
 
-    @F.arrow_udf("bigint")
-    def checksum(ids: pa.Array) -> pa.Array:
-        values, offsets = arrays.from_lists(ids)
-        parts = map(slice, offsets[:-1], offsets[1:])
-        return pa.array([zlib.crc32(values[part].astype("<u4")) for part in parts], pa.int64())
+    def checksums(documents: list[np.ndarray]) -> list[list[int]]:
+        return [[zlib.crc32(ids.astype("<u4")) for ids in documents]]
 
     path = out_dir or scratch_path(spark, "tokens")
     store = write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer, END_ID)
-    return store.read().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    return store.map_ids(checksums, "ids_crc32 bigint")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

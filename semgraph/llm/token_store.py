@@ -16,9 +16,11 @@ unpacking its neighbours.
 import hashlib
 import json
 import math
-from collections.abc import Iterator, Sequence
+import os
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from semgraph.llm import arrays
 from semgraph.llm.corpus import derive, share, texts_of
-from semgraph.llm.word_cache import WordCache, read_tokenizer, works_word_by_word
+from semgraph.llm.word_cache import LATIN_LETTERS, WordCache, read_tokenizer, works_word_by_word
 from semgraph.operators.keyed import running
 from semgraph.runtime import join_side
 
@@ -39,6 +41,12 @@ WORDS_PER_CALL = 256
 
 _PACKS = """shard int, first_doc_id bigint, last_doc_id bigint, dictionary_sha256 string,
     doc_ids array<bigint>, byte_offsets array<int>, token_offsets array<bigint>, payload binary"""
+# Small row groups and a page per pack let readers skip more, and keep their buffers small.
+_PACK_LAYOUT = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 _MANIFEST = "dictionary binary, dictionary_sha256 string, tokenizer_sha256 string, id_bytes int"
 
 
@@ -90,7 +98,7 @@ def write_tokens(
     n_shards = math.ceil(size / SHARD_BYTES)
     ranged = texts.repartitionByRange(n_shards, "doc_id", F.left("text", F.lit(64)))
     packs = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PACKS)
-    packs.write.parquet(f"{path}/packs", compression="none")
+    packs.write.options(**_PACK_LAYOUT).parquet(f"{path}/packs", compression="none")
 
     written = spark.read.schema(_PACKS).parquet(f"{path}/packs")
     totals = written.groupBy("shard").agg(F.expr("max(array_max(token_offsets)) AS n_tokens"))
@@ -126,6 +134,20 @@ class TokenStore:
 
         Given ``doc_ids``, it skips the packs of other ranges and unpacks only their frames.
         """
+
+        def as_column(ids: list[np.ndarray]) -> list[pa.Array]:
+            offsets = arrays.offsets_of([*map(len, ids)])
+            return [arrays.as_lists(np.concatenate(ids).astype(np.int32), offsets)]
+
+        return self.map_ids(as_column, "ids array<int>", doc_ids)
+
+    def map_ids(
+        self,
+        compute: Callable[[list[np.ndarray]], Sequence],
+        columns: str,
+        doc_ids: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """As ``read``, but with the ``columns`` that ``compute`` makes of some documents' ids."""
         packs, dictionary = self.packs, bytes(self.manifest.dictionary)
         kind = f"<u{self.manifest.id_bytes}"
         if doc_ids:
@@ -137,20 +159,19 @@ class TokenStore:
             doc_id,
             before + token_offsets[i] AS start,
             token_offsets[i + 1] - token_offsets[i] AS n_tokens,
-            substring(payload, byte_offsets[i] + 1, byte_offsets[i + 1] - byte_offsets[i]) frame))"""
+            substr(payload, byte_offsets[i] + 1, byte_offsets[i + 1] - byte_offsets[i]) frame))"""
         frames = packs.join(join_side(self.shards), "shard").select(
             F.inline(F.when(own, F.expr(entries)).otherwise(foreign))
         )
         if doc_ids is not None:
             frames = frames.where(F.col("doc_id").isin([*doc_ids]))
 
-        def unpack(chunk: pa.Array) -> list[pa.Array]:
+        def unpack(chunk: pa.Array) -> Sequence:
             decompressor = zstandard.ZstdDecompressor(_loaded(dictionary))
-            ids = [np.frombuffer(decompressor.decompress(each), kind) for each in chunk.to_pylist()]
-            offsets = arrays.offsets_of([*map(len, ids)])
-            return [arrays.as_lists(np.concatenate(ids).astype(np.int32), offsets)]
+            unpacked = map(decompressor.decompress, chunk.to_pylist())
+            return compute([np.frombuffer(ids, kind) for ids in unpacked])
 
-        return derive(frames, unpack, "ids array<int>", source="frame")
+        return derive(frames, unpack, columns, source="frame")
 
 
 class _Serialiser:
@@ -170,10 +191,13 @@ class _Serialiser:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words if self._by_word else self._encode_texts, self._by_word)
+        encode = self._encode_words if self._by_word else self._encode_texts
+        return WordCache(encode, json.loads(self._json))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library's own thread pool would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -188,15 +212,32 @@ class _Serialiser:
     def _encode_texts(self, texts: list[str]) -> list[bytes]:
         return [self._ids(text).astype(f"<u{self.id_bytes}").tobytes() for text in texts]
 
+    @cached_property
+    def _ends_piece(self) -> np.ndarray:
+        """Flags the ids of the tokens that are marked as the end of a word, if any are."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        marked = [id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), marked)
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Many words to a call. No word holds a line feed, so its token marks where they end."""
-        codes, mark = [], self._tokenizer.token_to_id("\n")
-        for first in range(0, len(words), WORDS_PER_CALL):
-            ids = self._ids("\n".join(words[first : first + WORDS_PER_CALL]) + "\n")
-            lengths = np.diff(np.flatnonzero(ids == mark), prepend=-1) - 1
+        """Many words go into one call. Plain ones show by their own tokens where they end."""
+        has_ends = bool(self._ends_piece.any())
+        is_plain = [has_ends and not word.strip(LATIN_LETTERS) for word in words]
+        codes = {
+            plain: self._joined([word for word, p in zip(words, is_plain) if p is plain], plain)
+            for plain in (True, False)
+        }
+        return [next(codes[plain]) for plain in is_plain]
+
+    def _joined(self, words: list[str], plain: bool) -> Iterator[bytes]:
+        """Words that are not plain are each followed by the token of a line feed."""
+        between, mark = " " if plain else "\n", self._tokenizer.token_to_id("\n")
+        for some in batched(words, WORDS_PER_CALL):
+            ids = self._ids(between.join(some) + between)
+            ends = np.cumsum(ids != mark)[self._ends_piece[ids] if plain else ids == mark]
             data = ids[ids != mark].astype(f"<u{self.id_bytes}")
-            codes += arrays.as_binary(data, arrays.offsets_of(lengths) * self.id_bytes).to_pylist()
-        return codes
+            yield from arrays.as_binary(data, np.append(0, ends) * self.id_bytes).to_pylist()
 
 
 def _train(

@@ -2,16 +2,18 @@
 
 import os
 import string
+from array import array
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from semgraph.llm import arrays
 from semgraph.llm.words import Words
 
-CACHED_WORDS = 700_000
+CACHE_BYTES = 64 << 20
+SLOT_BITS = 23
 
 # The text handling of lower-casing word tokenizers, as a tokenizer file states it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -25,8 +27,15 @@ _PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_IS_LETTER = np.isin(np.arange(256), [*string.ascii_letters.encode()])
-_IS_STOP = np.isin(np.arange(256), [*b".,;:!?"])
+# The letters of ASCII and the accented ones of Latin-1. A run of them is always one piece.
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# No combining mark begins with a lower byte in UTF-8.
+_FIRST_MARK = "\u0300".encode()[0]
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
+# Whether two bytes of UTF-8 end in one of the letters.
+_ENDS_LETTER = np.zeros((256, 256), bool)
+_ENDS_LETTER[:, [*string.ascii_letters.encode()]] = True
+_ENDS_LETTER[0xC3, [letter.encode()[1] for letter in LATIN_LETTERS if letter > "z"]] = True
 
 
 def read_tokenizer(path: str) -> str:
@@ -42,7 +51,7 @@ def works_word_by_word(spec: dict) -> bool:
         (spec["normalizer"] or {}).get("normalizers") == _NORMALIZERS
         and (spec["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
         and all(
-            not (token["single_word"] or {*token["content"]} & {*string.whitespace, *".,;:!?"})
+            not (token["single_word"] or {*token["content"]} & {*string.whitespace})
             for token in spec["added_tokens"]
         )
     )
@@ -51,43 +60,78 @@ def works_word_by_word(spec: dict) -> bool:
 class WordCache:
     """Encodes chunks of texts with a function from strings to their serialised ids.
 
-    Without ``by_word`` the function sees whole texts and nothing is remembered.
+    A word's hash picks a slot, which names the entry last put there. The entry counts only if its
+    bytes are those of the word, so a collision merely costs encoding the word again. A full cache
+    starts afresh. If the tokenizer ``spec`` may look beyond a word, the function sees whole texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], by_word: bool):
-        self._encode, self._by_word = encode, by_word
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], spec: dict):
+        self._encode, self._by_word = encode, works_word_by_word(spec)
+        self._added = [token["content"].encode().lower() for token in spec["added_tokens"]]
+        self._clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The serialised ids of all texts, and the offset of each text in those bytes."""
         if not self._by_word:
-            return arrays.from_binary(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
-        words = _detach_stops(Words.split(texts))
-        numbered = words.take(np.arange(len(words))).dictionary_encode()
-        codes = pa.array(self._look_up(numbered.dictionary.to_pylist()), pa.large_binary())
-        data, offsets = arrays.from_binary(codes.take(numbered.indices))
+            return arrays.from_binary(self._encoded(texts))
+        if self._words.nbytes + self._codes.nbytes > CACHE_BYTES:
+            self._clear()
+        words = _simplified(Words.split(texts), self._added)
+        spelled = words.take(np.arange(len(words)))
+        slots = (words.hashes() >> 64 - SLOT_BITS).view(np.int64)
+        entries = self._slots[slots]
+        differs = pc.not_equal(self._words.take(entries), spelled)
+        missed = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+        new = spelled.take(missed).dictionary_encode()
+        self._codes.extend(self._encoded(new.dictionary.cast(pa.large_string())))
+        self._slots[slots[missed]] = entries[missed] = len(self._words) + new.indices.to_numpy()
+        self._words.extend(new.dictionary)
+        data, offsets = arrays.from_binary(self._codes.take(entries))
         return data, offsets[words.offsets]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        trim(self._known, CACHED_WORDS)
-        codes = list(map(self._known.get, words))
-        new = [place for place, code in enumerate(codes) if code is None]
-        for place, code in zip(new, self._encode([words[place].decode() for place in new])):
-            codes[place] = self._known[words[place]] = code
-        return codes
-
-
-def trim(cache: dict, limit: int) -> None:
-    """Shrink a full cache by its newest entries: what is frequent has turned up early."""
-    if len(cache) > limit:
-        for key in list(islice(reversed(cache), len(cache) - limit * 7 // 8)):
-            del cache[key]
-
-
-def _detach_stops(words: Words) -> Words:
-    """Make a word of a final stop after a letter, where the tokenizer would cut anyway."""
-    data, last = np.frombuffer(words.data, np.uint8), words.ends - 1
-    cut = np.flatnonzero(_IS_STOP[data[last]] & _IS_LETTER[data[last - 1]])
-    starts = np.insert(words.starts, cut + 1, last[cut])
-    ends = np.insert(words.ends, cut, last[cut])
-    return Words(words.data, starts, ends, words.offsets + np.searchsorted(cut, words.offsets))
+    def _encoded(self, texts: pa.Array) -> pa.LargeBinaryArray:
+        return pa.array(self._encode(texts.to_pylist()), pa.large_binary())
+
+    def _clear(self) -> None:
+        self._slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self._words, self._codes = _Shelf(), _Shelf()
+
+
+class _Shelf:
+    """A growing list of byte strings in one buffer. The first is empty, as no word is."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + 8 * len(self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = arrays.from_binary(values)
+        self._offsets.frombytes((len(self._data) + offsets[1:]).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, numbers: np.ndarray) -> pa.LargeBinaryArray:
+        return arrays.as_binary(self._data, np.frombuffer(self._offsets, np.int64)).take(numbers)
+
+
+def _simplified(words: Words, added_tokens: list[bytes]) -> Words:
+    """Do what the tokenizer would do anyway, so that fewer words are distinct.
+
+    A-Z is lowered, except before a combining mark, and punctuation is cut from a letter before it.
+    Either could make or break an added token, so a chunk with the like of one is left as it is.
+    """
+    lowered, given = words.data.lower(), np.frombuffer(words.data, np.uint8)
+    if any(token in lowered for token in added_tokens):
+        return words
+    data, bases = np.frombuffer(lowered, np.uint8).copy(), np.flatnonzero(given[1:] >= _FIRST_MARK)
+    data[bases] = given[bases]
+    signs = np.flatnonzero(np.frombuffer(lowered.translate(_IS_PUNCTUATION), bool))
+    cuts = signs[_ENDS_LETTER[data[signs - 2], data[signs - 1]]]
+    word = np.searchsorted(words.ends, cuts)
+    starts, ends = np.insert(words.starts, word + 1, cuts), np.insert(words.ends, word, cuts)
+    return Words(data.tobytes(), starts, ends, words.offsets + np.searchsorted(word, words.offsets))
