@@ -21,6 +21,7 @@ from semgraph.llm.token_store import write_tokens
 from semgraph.llm.toxicity import score_toxicity
 from semgraph.llm.url_filter import Rule, judge_urls
 from semgraph.runtime import scratch_path
+from semgraph.sources.tables import Tables
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -119,7 +120,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return Tables(spark, data_dir).read_plain(name)
 
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
