@@ -42,7 +42,7 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``class_id``, ``class_size``, ``kept`` and ``text_hash``.
 
-    Shingles are ``width`` lower-cased words, weighted by their counts. Texts are linked at a
+    Shingles are ``width`` lower-cased words, weighted by 1 + ln(count). Texts are linked at a
     probability Jaccard similarity of ``threshold`` or more. With the default ``bands`` of ``rows``
     registers, banding misses a pair at 0.8 once in 20,000 times, and one at 0.9 once in 5 billion.
 

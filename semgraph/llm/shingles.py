@@ -20,10 +20,13 @@ MATRIX_CELLS = 1 << 20
 
 @dataclass(frozen=True)
 class WeightedShingles:
-    """The distinct shingles of text ``t`` and their counts lie within ``offsets[t:t + 2]``."""
+    """The distinct shingles of text ``t`` and their weights lie within ``offsets[t:t + 2]``.
+
+    A weight is 1 + ln(count), so that one line which is repeated at length does not drown a text.
+    """
 
     hashes: np.ndarray
-    counts: np.ndarray
+    weights: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -37,7 +40,8 @@ class WeightedShingles:
         sizes = np.maximum(words.counts - width + 1, 1)
         hashes = gram_hashes(padded, width)[arrays.ranges(firsts, sizes)]
         places, counts = arrays.distinct_per_run(hashes, arrays.owners(sizes))
-        return cls(hashes[places], counts, np.searchsorted(places, arrays.offsets_of(sizes)))
+        offsets = np.searchsorted(places, arrays.offsets_of(sizes))
+        return cls(hashes[places], 1 + np.log(counts), offsets)
 
     def signatures(self, size: int) -> np.ndarray:
         """Per text, the shingle that arrives first at each of ``size`` registers.
@@ -49,7 +53,7 @@ class WeightedShingles:
         """
         earliest = np.full((len(self.offsets) - 1, size), np.inf)
         winners = np.zeros(earliest.shape, np.uint64)
-        hashes, rates, text = self.hashes, self.counts, arrays.owners(np.diff(self.offsets))
+        hashes, rates, text = self.hashes, self.weights, arrays.owners(np.diff(self.offsets))
         clock, drawn = np.zeros(len(hashes)), 0
         while len(hashes):
             ahead = 1 + min(drawn // 4, STEP_ARRIVALS // len(hashes))
@@ -76,11 +80,11 @@ class WeightedShingles:
         """
         a, b = (slice(*self.offsets[text : text + 2]) for text in (one, other))
         _, in_a, in_b = np.intersect1d(self.hashes[a], self.hashes[b], True, return_indices=True)
-        x, y = self.counts[a][in_a], self.counts[b][in_b]
+        x, y = self.weights[a][in_a], self.weights[b][in_b]
         order = np.argsort(x / y)
         x, y = x[order], y[order]
-        x_after = self.counts[a].sum() - np.cumsum(x)
-        y_up_to = self.counts[b].sum() - y.sum() + np.cumsum(y)
+        x_after = self.weights[a].sum() - np.cumsum(x)
+        y_up_to = self.weights[b].sum() - y.sum() + np.cumsum(y)
         return round(float((1 / (x_after / x + y_up_to / y)).sum()), 10)
 
     def similarity_ceilings(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -91,7 +95,7 @@ class WeightedShingles:
         """
         n_texts = len(self.offsets) - 1
         text = arrays.owners(np.diff(self.offsets))
-        shares = self.counts / arrays.run_sums(self.counts, self.offsets)[text]
+        shares = self.weights / np.bincount(text, self.weights)[text]
         _, shingle, holders = np.unique(self.hashes, return_inverse=True, return_counts=True)
         useful = holders > 1
         for side in (left, right):

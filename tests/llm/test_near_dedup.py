@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -16,7 +17,8 @@ from tests.llm.rows import in_order, odd_rows, prose, table
 
 def weights(text, width=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-    return Counter(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)))
+    counts = Counter(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)))
+    return Counter({shingle: 1 + math.log(count) for shingle, count in counts.items()})
 
 
 def probability_jaccard(x, y):
@@ -56,7 +58,7 @@ def rows():
     texts = [hub, hub, *(edited(hub, 1 + n % 6) for n in range(50)), *chain]
     texts += [prose(rng, 25) + footer for _ in range(20)]
     texts += [border, border[:84], border[21:], ["Short", "one"], ["short", "ONE"], ["short"]]
-    texts += [["spam"] * 300 + prose(rng, 12) for _ in range(3)]
+    texts += [["spam"] * 2000 + prose(rng, 1 + n // 2) for n in range(4)]
     rng.shuffle(texts)
     return [*enumerate(map(" ".join, texts)), *odd_rows()]
 
