@@ -54,14 +54,20 @@ def join_facts(
 ) -> DataFrame:
     """Join rows whose ``keys`` may be hot to ``facts`` that have one row per key.
 
-    Facts that measure small are broadcast. Otherwise the rows of a key are salted into lanes by
-    the SQL expression ``spread_by``, and its fact is copied to the lanes that are in use.
+    Facts that measure small are broadcast. Others go through ``salted_join``.
     """
     known = facts if isinstance(facts, Measured) else measure(facts)
     if known.is_small:
         return rows.join(known.for_join, [*keys], how)
+    return salted_join(rows, known.rows, keys, spread_by=spread_by, how=how)
+
+
+def salted_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Hash the rows of a key into lanes by the SQL ``spread_by``, and copy its fact to each."""
     salted = rows.withColumn("_lane", F.expr(f"pmod(xxhash64({spread_by}), {JOIN_LANES})"))
-    copies = salted.select(*keys, "_lane").distinct().join(known.rows, [*keys])
+    copies = salted.select(*keys, "_lane").distinct().join(facts, [*keys])
     return salted.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
