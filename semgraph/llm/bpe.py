@@ -187,11 +187,16 @@ class BacktrackingEncoder:
         self.compatible = PairTable()
         self._automaton = ahocorasick.Automaton()
         reachable = {number for number, length in self._lengths.items() if length == 1}
+        premature = []
         for merge in model["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair, token = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
-            if reachable.issuperset(pair) and self.compatible.add_merge(*pair, token):
+            if not reachable.issuperset(pair):
+                premature.append(pair)
+            elif self.compatible.add_merge(*pair, token):
                 reachable.add(token)
+        if any(map(reachable.issuperset, premature)):
+            raise ValueError("a merge ranks before the merge that makes one of its halves")
         for number in reachable:
             self._automaton.add_word(spellings[number], (number, self._lengths[number] - 1))
         self._automaton.make_automaton()

@@ -9,7 +9,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from semgraph.llm.arrays import CHUNK_BYTES, chunks
 from semgraph.runtime import measure
@@ -46,7 +46,10 @@ def derive(
     source: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Replace the ``source`` column by the ``columns`` that ``compute`` makes of its chunks."""
+    """Replace the ``source`` column by the ``columns`` that ``compute`` makes of its chunks.
+
+    Bytes of a text that are not UTF-8 arrive as replacement characters.
+    """
     carried = rows.drop(source).schema
     schema = StructType([*carried, *StructType.fromDDL(columns)])
     names, layout = carried.names, to_arrow_schema(schema)
@@ -56,6 +59,8 @@ def derive(
             made = [*chunk.select(names).columns, *compute(chunk[source])]
             yield pa.RecordBatch.from_arrays(made, schema=layout)
 
+    if isinstance(rows.schema[source].dataType, StringType):
+        rows = rows.withColumn(source, F.make_valid_utf8(source))
     return rows.mapInArrow(run, schema)
 
 

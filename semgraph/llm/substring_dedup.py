@@ -191,7 +191,7 @@ def _cut(block: pa.Table, repeated: np.ndarray, window: int) -> Iterator[pa.Reco
                 "n_words": words.counts,
                 "n_removed": n_removed,
                 "removed": arrays.flagged_spans(gone, words.offsets),
-                "text": pc.binary_join(by_text, b" ").cast(pa.string()),
+                "text": pc.binary_join(by_text, b" ").view(pa.string()),
             }
         )
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import runpy
 import zlib
 from itertools import accumulate
 
@@ -10,7 +11,9 @@ import pytest
 
 import corpus_pipeline
 from semgraph.llm import jobs, statements
+from semgraph.llm.token_store import TokenStore
 from semgraph.runtime import spill
+from semgraph.sources.versions import VersionedFolder
 from tests.comparison import assert_same_table, run_statement
 from tests.llm.rows import in_order, odd_rows, prose, table
 from tests.llm.test_classifiers import INSULTS
@@ -99,3 +102,20 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, planted):
 def test_every_stage_takes_an_empty_table(spark, planted):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, spill(table(spark, [])), planted[0]).collect() == [], name
+
+
+def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path):
+    # The corrupted text is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(unhex('61FF2062')) AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.repeated_passages(spark, tmp_path).first().n_words == 2
+    expected = ids_of(library(jobs.TOKENIZER), "a\ufffd b")
+    assert jobs.bpe_round_trip(spark, tmp_path).first().n_tokens == len(expected)
+
+
+def test_the_command_line_runs_a_text_job(spark, planted, tmp_path, monkeypatch):
+    monkeypatch.setattr("semgraph.cli.build_session", lambda master: spark)
+    monkeypatch.setattr("sys.argv", ["llm", "token_files", planted[0], "--out", str(tmp_path)])
+    runpy.run_module("semgraph.llm")
+    stored = TokenStore.open(spark, str(tmp_path)).read().count()
+    assert VersionedFolder(spark, tmp_path).read("result").count() == stored > 150
