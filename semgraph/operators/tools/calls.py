@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 
 from semgraph.functions.strict_json import all_numbers, parse
 from semgraph.model import DIMENSION
+from semgraph.operators.keyed import join_facts
 from semgraph.operators.namespaces import with_namespace_check
 from semgraph.operators.tools.arguments import argument_schema, as_string, typed_arguments
 from semgraph.operators.tools.catalog import TOOLS
+from semgraph.runtime import materialize
 
 UNNAMED = "<unknown>"
 STEPS_AT_ONCE = 2000
@@ -74,12 +76,18 @@ def typed_calls(accepted: DataFrame) -> DataFrame:
 def batch_outcomes(calls: DataFrame, spaces: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Whether each operation of a batch would 'run', be an 'error' or be 'skipped' after one."""
     operations = unfold(calls.where("tool = 'batch'"), 1, dim).where("size(path) = 1")
-    stop = "min(IF(verdict != 'ok' AND size(scope) = 0, path[0], NULL)) OVER (PARTITION BY call_id)"
-    return with_verdict(operations, spaces).selectExpr(
+    judged = materialize(
+        with_verdict(operations, spaces).selectExpr(
+            "call_id", "path[0] AS position", "tool", "verdict", "size(scope) = 0 AS stops"
+        )
+    )
+    fatal = judged.where("stops AND verdict != 'ok'")
+    ends = fatal.groupBy("call_id").agg(F.expr("min(position) AS last"))
+    return join_facts(judged, ends, ["call_id"], spread_by="position", how="left").selectExpr(
         "call_id",
-        "path[0] AS position",
+        "position",
         "tool",
-        f"IF(path[0] > {stop}, 'skipped', IF(verdict = 'ok', 'run', 'error')) AS outcome",
+        "IF(position > last, 'skipped', IF(verdict = 'ok', 'run', 'error')) AS outcome",
     )
 
 

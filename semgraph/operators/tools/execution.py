@@ -16,7 +16,7 @@ from semgraph.functions.ids import derived_id
 from semgraph.functions.vectors import is_nonzero
 from semgraph.model import DIMENSION, ENTITY_KEY, Graph, Screened, Store
 from semgraph.operators import hybrid
-from semgraph.operators.graph.changes import create_entities, create_relationships
+from semgraph.operators.graph.changes import create_entities, create_relationships, dated
 from semgraph.operators.graph.similarity import neighbor_overlap
 from semgraph.operators.graph.traversal import neighbors, with_depth
 from semgraph.operators.keyed import first_row, join_facts
@@ -105,7 +105,7 @@ def _write_graph(store: Store, run: DataFrame) -> Graph:
     )
     # Places in an earlier log mean nothing in this one.
     nodes, edges = store.nodes.drop("created_seq"), store.edges.drop("created_seq")
-    nodes = materialize(create_entities(nodes, entities))
+    nodes = _with_created(nodes, create_entities(nodes, entities))
     relationships = _using(run, "graph_create_relationship").withColumn(
         "rel_id", derived_id("call_id", "place")
     )
@@ -119,7 +119,13 @@ def _write_graph(store: Store, run: DataFrame) -> Graph:
         "coalesce(properties['id'], rel_id) AS rel_id",
         "map_entries(properties) AS props",
     )
-    return Graph(nodes, materialize(create_relationships(Graph(nodes, edges), relationships)))
+    linked = create_relationships(Graph(nodes, edges), relationships)
+    return Graph(nodes, _with_created(edges, linked))
+
+
+def _with_created(stored: DataFrame, grown: DataFrame) -> DataFrame:
+    """The grown table, of which only the new rows are checkpointed."""
+    return dated(stored).unionByName(materialize(grown.where("created_seq IS NOT NULL")))
 
 
 def _write_vectors(store: Store, run: DataFrame, dim: int) -> tuple[Screened, DataFrame]:

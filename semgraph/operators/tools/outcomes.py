@@ -111,15 +111,14 @@ def _outcomes(outline: DataFrame, lifetimes: DataFrame) -> DataFrame:
     exists = "nvl(born < seq, false) AND nvl(seq <= died, true)"
     fault = f"coalesce(problem, IF(needs_namespace AND NOT ({exists}), 'unknown_namespace', flaw))"
     failure = f"nvl2(fault, struct(concat(scope, array({last})) AS until, -seq AS early), NULL)"
-    earlier = "PARTITION BY call_id ORDER BY ends ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    placed = outline.join(lifetimes, "db_id", "left").selectExpr(
+        "*", f"{fault} AS fault", f"concat(path, array({last})) AS ends"
+    )
+    as_they_end = {"keys": ["call_id"], "order": ["ends"], "slices": ["ends[0] >> 12"]}
+    outcome = """CASE WHEN cause.until >= ends THEN IF(-cause.early > seq, 'error', 'skipped')
+                      ELSE nvl2(fault, 'error', 'ok') END"""
     return (
-        outline.join(lifetimes, "db_id", "left")
-        .selectExpr("*", f"{fault} AS fault", f"concat(path, array({last})) AS ends")
-        .selectExpr("*", f"max({failure}) OVER ({earlier}) AS cause")
-        .selectExpr(
-            "*",
-            """CASE WHEN cause.until >= ends THEN IF(-cause.early > seq, 'error', 'skipped')
-                    ELSE nvl2(fault, 'error', 'ok') END AS outcome""",
-        )
+        running(placed, "cause", "max", failure, **as_they_end)
+        .withColumn("outcome", F.expr(outcome))
         .selectExpr("*", "IF(outcome = 'error', nvl(fault, 'operation_failed'), NULL) AS error")
     )
