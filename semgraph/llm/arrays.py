@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on about this much text at a time. Each row counts for a little, even if empty.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 512 << 10
 ROW_BYTES = 128
 
 # The increment and the multipliers of the SplitMix64 generator.

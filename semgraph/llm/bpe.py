@@ -30,8 +30,8 @@ from semgraph.llm import arrays
 from semgraph.llm.corpus import derive, share, texts_of
 from semgraph.llm.word_cache import WORD_PATTERN, WordCache, read_tokenizer, works_word_by_word
 
-CACHED_PIECES = 300_000
-CACHED_PAIRS = 600_000
+CACHED_PIECES = 50_000
+CACHED_PAIRS = 300_000
 DECODE_TOKENS = 1 << 19
 
 # Byte-level alphabets keep the printable Latin-1 bytes, and move the others to U+0100 and up.

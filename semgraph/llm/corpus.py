@@ -15,10 +15,19 @@ from semgraph.llm.arrays import CHUNK_BYTES, chunks
 from semgraph.runtime import measure
 
 WORD_SPANS = "array<struct<start: bigint, end: bigint>>"
+BATCH_BYTES = 8 * CHUNK_BYTES
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with null texts made empty."""
+    """Just ``doc_id`` and ``text``, with null texts made empty.
+
+    Spark holds several copies of each batch that it hands to Python, by default of 64 MB. Unless
+    the session has chosen a size of its own, this sets a smaller one.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return docs.select(F.col("doc_id").cast("bigint"), _text().alias("text"))
 
 
@@ -40,11 +49,7 @@ def usable_labels(labels: DataFrame) -> DataFrame:
 
 
 def derive(
-    rows: DataFrame,
-    compute: Callable[[pa.Array], Sequence],
-    columns: str,
-    source: str = "text",
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str, source: str = "text"
 ) -> DataFrame:
     """Replace the ``source`` column by the ``columns`` that ``compute`` makes of its chunks.
 
@@ -55,7 +60,7 @@ def derive(
     names, layout = carried.names, to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, source, chunk_bytes):
+        for chunk in chunks(batches, source):
             made = [*chunk.select(names).columns, *compute(chunk[source])]
             yield pa.RecordBatch.from_arrays(made, schema=layout)
 

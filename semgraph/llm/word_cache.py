@@ -13,7 +13,7 @@ from semgraph.llm import arrays
 from semgraph.llm.words import Words
 
 CACHE_BYTES = 64 << 20
-SLOT_BITS = 23
+SLOT_BITS = 22
 
 # The text handling of lower-casing word tokenizers, as a tokenizer file states it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
