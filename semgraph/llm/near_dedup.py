@@ -4,11 +4,12 @@ Identical texts become one node. Nodes that agree in a band of their signatures
 the classes are the connected components of the pairs that share one and pass exact verification.
 Those pairs are never listed:
 
-1. Each node is verified against one leader of its buckets. That settles a group of near copies of
-   any size in linear time.
-2. A bucket that still holds several classes is cut into bounded tiles, leaving out those within
-   its largest class. Signatures rule out most members of a tile; the texts of the others are
-   fetched once per tile and verified, and only links that join two classes come out.
+1. Each node goes to one bounded *home* tile, with the best connected member of its buckets and
+   others that follow this leader. That settles a group of near copies of any size in linear time.
+2. A bucket that still holds several classes from several homes is cut into bounded tiles, leaving
+   out those within its largest class. Signatures rule out most members of a tile.
+
+A text is fetched once per tile and verified there, and only links that join two classes come out.
 """
 
 import math
@@ -24,8 +25,8 @@ from semgraph.llm.corpus import derive, keyed_texts
 from semgraph.llm.shingles import WeightedShingles
 from semgraph.llm.words import gram_hashes
 from semgraph.operators.graph.components import linked_groups
-from semgraph.operators.keyed import join_facts
-from semgraph.runtime import join_side, spill
+from semgraph.operators.keyed import join_facts, salted_join
+from semgraph.runtime import join_side, measure, spill
 
 # One side of a tile holds about this much text, where each member counts for at least a little.
 BLOCK_BYTES = 2 << 20
@@ -34,7 +35,8 @@ MEMBER_BYTES = 2 << 10
 SIGNATURE_MARGIN = 5
 
 _TILE = ["bucket", "left_block", "right_block"]
-_SEATS = "bucket long, left_block long, right_block long, is_left boolean, node long, class long"
+_SEATS = """bucket bigint, left_block bigint, right_block bigint, is_left boolean,
+    node bigint, class bigint, home bigint"""
 
 
 def near_duplicate_classes(
@@ -74,16 +76,20 @@ def near_duplicate_classes(
         def link(tile: pa.Table) -> pa.Table:
             return _spanning_links(tile, width, threshold)
 
-        tiles = bodies.select("node", "text").join(join_side(seats), "node").groupBy(*_TILE)
-        return spill(tiles.applyInArrow(link, "src bigint, dst bigint"))
+        seats, known = measure(seats), bodies.select("node", "text")
+        if seats.is_small:
+            tiles = known.join(seats.for_join, "node")
+        else:
+            tiles = salted_join(seats.rows, known, ["node"], spread_by="left_block, right_block")
+        return spill(tiles.groupBy(*_TILE).applyInArrow(link, "src bigint, dst bigint"))
 
     def shortlist(tile: pa.Table) -> pa.Table:
         return _plausible(tile, threshold).drop_columns("signature")
 
-    weights = bodies.select("node", "weight")
-    links = verified(_leader_tiles(members, weights))
-    classed = _with_class(candidates.select("node", "signature").join(weights, "node"), links)
-    open_tiles = _open_tiles(members, spill(classed)).groupBy(*_TILE)
+    homes = _homes(members, bodies.select("node", "weight"))
+    links = verified(_home_tiles(homes))
+    settled = candidates.select("node", "signature").join(homes.drop("leader", "block"), "node")
+    open_tiles = _open_tiles(members, spill(_with_class(settled, links))).groupBy(*_TILE)
     links = links.union(verified(open_tiles.applyInArrow(shortlist, _SEATS)))
     return _choose(_with_class(ledger, links))
 
@@ -103,47 +109,66 @@ def _signer(width: int, bands: int, rows: int) -> Callable[[pa.Array], list[pa.A
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """(``bucket``, ``node``, ``leader``) for the buckets with several nodes."""
+    """(``bucket``, ``node``, ``size``) for the buckets with several nodes."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.expr("min(node) leader"), F.expr("count(*) size"))
-    shared = leaders.where("size > 1").drop("size")
+    shared = entries.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
     return spill(join_facts(entries, shared, ["bucket"], spread_by="node"))
 
 
-def _leader_tiles(members: DataFrame, weights: DataFrame) -> DataFrame:
-    """Seat each node opposite the leader with which it shares most buckets."""
+def _homes(members: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each node with the ``leader`` of most of its buckets, and a ``block`` among its followers.
+
+    A bucket is led by the member with most company in all its buckets: in a family of edited
+    copies, that is the original.
+    """
+    company = members.groupBy("node").agg(F.expr("sum(size) AS company"))
+    leaders = (
+        members.join(company, "node")
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(company, node)).node AS leader"))
+    )
     followers = spill(
-        members.where("node != leader")
+        join_facts(members, leaders, ["bucket"], spread_by="node")
         .groupBy("node")
-        .agg(F.mode("leader", deterministic=True).alias("bucket"))
+        .agg(F.mode("leader", deterministic=True).alias("leader"))
         .join(weights, "node")
     )
-    sizes = followers.groupBy("bucket").agg(F.expr(f"ceil(sum(weight) / {BLOCK_BYTES}) blocks"))
-    seats = join_facts(followers, sizes, ["bucket"], spread_by="node").selectExpr(
-        "bucket",
-        "-1L AS left_block",
-        "pmod(xxhash64(node), blocks) AS right_block",
-        "stack(2, true, bucket, false, node) AS (is_left, node)",
+    sizes = followers.groupBy("leader").agg(F.expr(f"ceil(sum(weight) / {BLOCK_BYTES}) blocks"))
+    return (
+        join_facts(followers, sizes, ["leader"], spread_by="node")
+        .selectExpr("node", "weight", "leader", "pmod(xxhash64(node), blocks) AS block")
+        .withColumn("home", F.xxhash64("leader", "block"))
+    )
+
+
+def _home_tiles(homes: DataFrame) -> DataFrame:
+    """Seat each block of followers, and their leader with them."""
+    seats = homes.selectExpr(
+        "leader AS bucket",
+        "block AS left_block",
+        "block AS right_block",
+        "explode(array(leader, node)) AS node",
     )
-    return seats.distinct().withColumn("class", F.col("node"))
+    return seats.distinct().selectExpr("*", "true AS is_left", "node AS class", "node AS home")
 
 
 def _open_tiles(members: DataFrame, classed: DataFrame) -> DataFrame:
-    """Seat the members of mixed buckets so that any two of different classes meet in a tile.
+    """Seat the members of mixed buckets so that any two that are undecided meet in a tile.
 
     The blocks of a bucket's largest class are numbered last, and only ever take the right side.
     """
-    seats = members.drop("leader").join(join_side(classed.drop("signature")), "node")
+    seats = members.drop("size").join(join_side(classed.drop("signature")), "node")
     mixed = (
         seats.groupBy("bucket", "class")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("min(home) low"), F.expr("max(home) high"))
         .groupBy("bucket")
         .agg(
             F.expr("max_by(class, struct(weight, class)) AS largest"),
             F.expr(f"ceil((sum(weight) - max(weight)) / {BLOCK_BYTES}) AS minor_blocks"),
             F.expr(f"ceil(max(weight) / {BLOCK_BYTES}) AS major_blocks"),
+            F.expr("min(low) = max(high) AS have_met"),
         )
-        .where("minor_blocks > 0")
+        .where("minor_blocks > 0 AND NOT have_met")
     )
     block = """IF(class = largest, minor_blocks + pmod(xxhash64(node), major_blocks),
                   pmod(xxhash64(node), minor_blocks))"""
@@ -159,6 +184,7 @@ def _open_tiles(members: DataFrame, classed: DataFrame) -> DataFrame:
             "block <= facing AS is_left",
             "node",
             "class",
+            "home",
             "signature",
         )
     )
@@ -166,11 +192,12 @@ def _open_tiles(members: DataFrame, classed: DataFrame) -> DataFrame:
 
 def _open_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of the two sides of a tile, and a matrix that flags the pairs left to compare."""
-    is_left, classes = tile["is_left"].to_numpy(), tile["class"].to_numpy()
+    is_left, classes, homes = (tile[name].to_numpy() for name in ("is_left", "class", "home"))
     left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
     if tile["left_block"][0] == tile["right_block"][0]:
-        return left, left, classes[:, None] < classes
-    return left, right, classes[left, None] != classes[right]
+        return left, left, (classes[:, None] < classes) & (homes[:, None] != homes)
+    strangers = homes[left, None] != homes[right]
+    return left, right, (classes[left, None] != classes[right]) & strangers
 
 
 def _plausible(tile: pa.Table, threshold: float) -> pa.Table:
@@ -189,7 +216,7 @@ def _spanning_links(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     """Verified links that connect all that is connected within a tile, and no further ones."""
     left, right, is_open = _open_pairs(tile)
     shingles = WeightedShingles.of(tile["text"].combine_chunks(), width)
-    if is_open.sum() > 1:
+    if is_open.sum() > len(tile):
         is_open &= shingles.similarity_ceilings(left, right) >= threshold - 1e-9
     nodes, classes, links = tile["node"].to_numpy(), tile["class"].to_numpy().copy(), []
     for one, flags in zip(left, is_open):
