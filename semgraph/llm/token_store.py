@@ -3,7 +3,7 @@
 A store is a folder of three Parquet tables, so it can lie on any file system that Spark writes to
 and a task that is run twice leaves no trace.
 
-- ``packs``: the frames in ascending ``doc_id`` order, about a megabyte to a ``payload``. Each pack
+- ``packs``: the frames in ascending ``doc_id`` order, half a megabyte to a ``payload``. Each pack
   has the hash of the dictionary and an offset index: ``doc_ids``, ``byte_offsets`` into the
   payload, and ``token_offsets`` from the start of its shard. A frame holds little-endian ids.
 - ``shards``: for each range of ids, how many tokens come before it.
@@ -155,11 +155,13 @@ class TokenStore:
             packs = packs.where(begun & (F.col("last_doc_id") >= min(doc_ids)))
         own = F.col("dictionary_sha256") == self.manifest.dictionary_sha256
         foreign = F.raise_error("a pack was written with another dictionary")
-        entries = """transform(doc_ids, (doc_id, i) -> struct(
+        # Bound to a variable, the payload is not copied out of its row for every document.
+        entries = """transform(array(payload), bytes -> transform(doc_ids, (doc_id, i) -> struct(
             doc_id,
             before + token_offsets[i] AS start,
             token_offsets[i + 1] - token_offsets[i] AS n_tokens,
-            substr(payload, byte_offsets[i] + 1, byte_offsets[i + 1] - byte_offsets[i]) frame))"""
+            substr(bytes, byte_offsets[i] + 1, byte_offsets[i + 1] - byte_offsets[i]) AS frame
+        )))[0]"""
         frames = packs.join(join_side(self.shards), "shard").select(
             F.inline(F.when(own, F.expr(entries)).otherwise(foreign))
         )
