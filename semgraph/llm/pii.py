@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from semgraph.llm.corpus import texts_of
 from semgraph.llm.spans import excerpt, let, matches, paged, replaced
 from semgraph.operators.keyed import join_facts
-from semgraph.runtime import spill
+from semgraph.runtime import measure, spill
 
 STEM_CHARACTERS = 3
 
@@ -143,6 +143,16 @@ def _mentions(found: DataFrame, context: int) -> DataFrame:
     return spill(mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies")))
 
 
+def _frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many of all documents each term occurs. A few terms are picked before counting."""
+    wanted = measure(terms)
+    occurrences = texts.select(F.explode(_terms_and_stems(F.col("text"))).alias("term"))
+    if wanted.is_small:
+        occurrences = occurrences.join(wanted.for_join, "term", "left_semi")
+    counts = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
+    return counts.join(wanted.for_join, "term", "left_semi")
+
+
 def _revealing_terms(
     texts: DataFrame, mentions: DataFrame, max_disclosure: float, min_support: int
 ) -> DataFrame:
@@ -161,12 +171,7 @@ def _revealing_terms(
         .distinct()
     )
     pairs = spill(supported(together, ["entity", "n_entity", "term"], "n_both"))
-    frequencies = (
-        texts.select(F.explode(_terms_and_stems(F.col("text"))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-        .join(pairs.select("term").distinct(), "term")
-    )
+    frequencies = _frequencies(texts, pairs.select("term").distinct())
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
     mutual = information + F.log(F.col("n_both") / F.col("n_term"))
     risky = (
