@@ -65,12 +65,7 @@ def near_duplicate_classes(
     nodes = signed.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
     members = _shared_buckets(nodes)
     candidates = nodes.join(join_side(members.select("node").distinct()), "node", "left_semi")
-    wanted = texts.join(join_side(candidates.select("digest", "node")), "digest")
-    bodies = spill(
-        wanted.select("node", "text")
-        .distinct()
-        .withColumn("weight", F.octet_length("text") + MEMBER_BYTES)
-    )
+    bodies = _bodies(texts, candidates)
 
     def verified(seats: DataFrame) -> DataFrame:
         def link(tile: pa.Table) -> pa.Table:
@@ -115,6 +110,14 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return spill(join_facts(entries, shared, ["bucket"], spread_by="node"))
 
 
+def _bodies(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``text`` and ``weight`` of some nodes, fetched from one row each and not every copy."""
+    source = F.struct("doc_id", "digest").alias("source")
+    found = texts.select(source, "text").join(join_side(nodes.select(source, "node")), "source")
+    distinct = found.select("node", "text").distinct()
+    return spill(distinct.withColumn("weight", F.octet_length("text") + MEMBER_BYTES))
+
+
 def _homes(members: DataFrame, weights: DataFrame) -> DataFrame:
     """Each node with the ``leader`` of most of its buckets, and a ``block`` among its followers.
 
