@@ -104,7 +104,7 @@ class Codec:
         self._pieces: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = self._words.encode(texts)
+        data, offsets = self._words.encode(texts, self._encode_all)
         return arrays.as_lists(data.view(np.int32), offsets // 4)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -135,7 +135,7 @@ class Codec:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._encode_all, json.loads(self._json))
+        return WordCache(json.loads(self._json))
 
     @cached_property
     def _encoder(self) -> "BacktrackingEncoder":

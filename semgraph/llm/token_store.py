@@ -189,12 +189,13 @@ class _Serialiser:
         self._end = end_id.to_bytes(self.id_bytes, "little")
 
     def serialise(self, texts: pa.Array) -> list[bytes]:
-        return [ids + self._end for ids in arrays.as_binary(*self._cache.encode(texts)).to_pylist()]
+        encoder = self._encode_words if self._by_word else self._encode_texts
+        serialised = arrays.as_binary(*self._cache.encode(texts, encoder))
+        return [ids + self._end for ids in serialised.to_pylist()]
 
     @cached_property
     def _cache(self) -> WordCache:
-        encode = self._encode_words if self._by_word else self._encode_texts
-        return WordCache(encode, json.loads(self._json))
+        return WordCache(json.loads(self._json))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

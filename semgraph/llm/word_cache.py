@@ -15,6 +15,9 @@ from semgraph.llm.words import Words
 CACHE_BYTES = 64 << 20
 SLOT_BITS = 22
 
+# Takes some strings and returns the serialised ids of each.
+Encoder = Callable[[list[str]], list[bytes]]
+
 # The text handling of lower-casing word tokenizers, as a tokenizer file states it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [
@@ -58,22 +61,22 @@ def works_word_by_word(spec: dict) -> bool:
 
 
 class WordCache:
-    """Encodes chunks of texts with a function from strings to their serialised ids.
+    """Encodes chunks of texts with an encoder, which must be the same in every call.
 
     A word's hash picks a slot, which names the entry last put there. The entry counts only if its
     bytes are those of the word, so a collision merely costs encoding the word again. A full cache
-    starts afresh. If the tokenizer ``spec`` may look beyond a word, the function sees whole texts.
+    starts afresh. If the tokenizer ``spec`` may look beyond a word, the encoder sees whole texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], spec: dict):
-        self._encode, self._by_word = encode, works_word_by_word(spec)
+    def __init__(self, spec: dict):
+        self._by_word = works_word_by_word(spec)
         self._added = [token["content"].encode().lower() for token in spec["added_tokens"]]
         self._clear()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
         """The serialised ids of all texts, and the offset of each text in those bytes."""
         if not self._by_word:
-            return arrays.from_binary(self._encoded(texts))
+            return arrays.from_binary(_encoded(texts, encoder))
         if self._words.nbytes + self._codes.nbytes > CACHE_BYTES:
             self._clear()
         words = _simplified(Words.split(texts), self._added)
@@ -83,15 +86,12 @@ class WordCache:
         differs = pc.not_equal(self._words.take(entries), spelled)
         missed = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
         new = spelled.take(missed).dictionary_encode()
-        self._codes.extend(self._encoded(new.dictionary.cast(pa.large_string())))
+        self._codes.extend(_encoded(new.dictionary.cast(pa.large_string()), encoder))
         self._slots[slots[missed]] = entries[missed] = len(self._words) + new.indices.to_numpy()
         self._words.extend(new.dictionary)
         data, offsets = arrays.from_binary(self._codes.take(entries))
         return data, offsets[words.offsets]
 
-    def _encoded(self, texts: pa.Array) -> pa.LargeBinaryArray:
-        return pa.array(self._encode(texts.to_pylist()), pa.large_binary())
-
     def _clear(self) -> None:
         self._slots = np.zeros(1 << SLOT_BITS, np.int32)
         self._words, self._codes = _Shelf(), _Shelf()
@@ -119,6 +119,10 @@ class _Shelf:
         return arrays.as_binary(self._data, np.frombuffer(self._offsets, np.int64)).take(numbers)
 
 
+def _encoded(texts: pa.Array, encoder: Encoder) -> pa.LargeBinaryArray:
+    return pa.array(encoder(texts.to_pylist()), pa.large_binary())
+
+
 def _simplified(words: Words, added_tokens: list[bytes]) -> Words:
     """Do what the tokenizer would do anyway, so that fewer words are distinct.
 
