@@ -20,6 +20,25 @@ def invalid_items(folder, *ops):
             yield item.seq
 
 
+def incomplete_calls(folder):
+    spaces = {space.db_id for space in rows_of(folder, "kg_spaces")}
+    for call in calls_of(folder, "graph_changes", "create_entity", "create_relationship"):
+        own = [call.name] if call.op == "create_entity" else [call.target_id, call.relation or None]
+        if call.db_id not in spaces or None in (call.entity_id, *own):
+            yield call.seq
+
+
+def unanswerable_hybrids(folder):
+    stored = {(v.db_id, v.vector_id): v.embedding for v in rows_of(folder, "kg_vectors")}
+    for r in calls_of(folder, "search_requests", "hybrid"):
+        source = stored.get((r.db_id, as_uuid(r.source_id)))
+        query = source if r.query_vector is None else r.query_vector
+        columns = {condition["key"] for condition in r.conditions or []}
+        joinable = not r.join_table or r.join_table == "people" and columns <= {"region", "role"}
+        if not (is_valid(query) and any(query) and joinable and r.depth in (None, 1, 2, 3, 4, 5)):
+            yield r.request_id
+
+
 def set_aside(name, folder):
     """The table in which a stream sets rows aside, their id column, and the ids expected there."""
     replies = calls_of(folder, "embed_calls")
@@ -31,6 +50,8 @@ def set_aside(name, folder):
         "stream_vector_changes": ("quarantine", "seq", [*invalid_items(folder, *WRITES)]),
         "stream_embedding_cache": ("quarantine", "text_id", bad_replies),
         "stream_nearest_neighbors": ("refused", "request_id", unusable),
+        "stream_hybrid_search": ("refused", "request_id", [*unanswerable_hybrids(folder)]),
+        "stream_graph_ingest": ("quarantine", "seq", [*incomplete_calls(folder)]),
     }.get(name)
 
 
