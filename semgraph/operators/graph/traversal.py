@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, MAX_DEPTH, TYPE, Graph
 from semgraph.operators.graph.landmarks import explore_sharing, find_landmarks
+from semgraph.operators.graph.small_spaces import search_in_blocks, split_by_size
 from semgraph.operators.graph.walks import (
     DUE,
     Steps,
@@ -78,6 +79,19 @@ def _adjacent(graph: Graph, searches: Measured) -> DataFrame:
 
 
 def _within_depth(graph: Graph, searches: Measured) -> DataFrame:
+    """Small namespaces are searched in one pass; large ones, and past states, by a join per hop."""
+    if "as_of" in searches.rows.columns:
+        return _hop_by_hop(graph, searches)
+    small, large = split_by_size(graph, searches)
+    found = []
+    if not small.is_empty:
+        found.append(search_in_blocks(graph, searches, small))
+    if not large.is_empty:
+        found.append(_hop_by_hop(graph, searches.without(small, "db_id")))
+    return reduce(DataFrame.union, found)
+
+
+def _hop_by_hop(graph: Graph, searches: Measured) -> DataFrame:
     """What lies beyond a landmark is searched once for all, unless each sees a graph of its own.
 
     Whether a trail leads back to a start shows within half the depth.

@@ -4,7 +4,7 @@ import pytest
 
 from semgraph import local_session, runtime
 from semgraph.operators import blocks
-from semgraph.operators.graph import landmarks
+from semgraph.operators.graph import landmarks, small_spaces
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
@@ -49,11 +49,13 @@ def nothing_is_small(monkeypatch):
     """Sends tiny inputs down the routes for large ones: no broadcasts, and hot keys in parts."""
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(blocks, "PART_ROWS", 2)
+    monkeypatch.setattr(small_spaces, "MAX_EDGES", -1)
 
 
 @pytest.fixture(params=[1, landmarks.MAX_PER_NAMESPACE])
 def small_landmarks(request, monkeypatch):
     """Makes landmarks of the one, or the many, best linked vertices of even a tiny graph."""
+    monkeypatch.setattr(small_spaces, "MAX_EDGES", -1)
     monkeypatch.setattr(landmarks, "MIN_SEARCHES", 1)
     monkeypatch.setattr(landmarks, "MIN_DEGREE", 4)
     monkeypatch.setattr(landmarks, "MAX_PER_NAMESPACE", request.param)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from semgraph.operators import blocks
-from semgraph.operators.graph import lookups, traversal, walks
+from semgraph.operators.graph import lookups, small_spaces, traversal, walks
 from semgraph.plans import graph_reads, hybrid
 from semgraph.plans.sql import statements
 from semgraph.sources.tables import Tables, from_rows
@@ -77,11 +77,48 @@ def test_neighbors_equal_listing_every_trail(spark, multigraphs, nothing_is_smal
     assert_neighbors(spark, multigraphs)
 
 
+@pytest.mark.parametrize("max_edges, steps_at_once", [(10, 1), (1000, 64), (1000, 1 << 20)])
+def test_the_size_of_a_namespace_never_changes_the_neighbors(
+    spark, multigraphs, monkeypatch, max_edges, steps_at_once
+):
+    monkeypatch.setattr(small_spaces, "MAX_EDGES", max_edges)
+    monkeypatch.setattr(small_spaces, "STEPS_AT_ONCE", steps_at_once)
+    monkeypatch.setattr(small_spaces, "BLOCK_SEARCHES", 6)
+    assert_neighbors(spark, multigraphs)
+
+
+@pytest.mark.parametrize("max_edges", [-1, 1000])
+def test_a_repeated_edge_row_is_no_way_back(spark, tmp_path, monkeypatch, max_edges):
+    monkeypatch.setattr(small_spaces, "MAX_EDGES", max_edges)
+    spaces = ["repeated", "repeated", "parallel", "parallel", "edgeless"]
+    links = [(7, 0, 1), (7, 0, 1), (8, 2, 3), (9, 2, 3)]
+    folder = write_tables(
+        tmp_path,
+        kg_nodes=[
+            {"node_key": key, "db_id": db_id, "label": "Entity", "entity_id": str(key % 2)}
+            for key, db_id in enumerate(spaces)
+        ],
+        kg_edges=[
+            {"edge_key": key, "db_id": spaces[src], "src": src, "dst": dst, "label": "A"}
+            for key, src, dst in links
+        ],
+        graph_requests=[
+            {"request_id": n, "db_id": db_id, "op": "neighbors", "entity_id": "0", "depth": 4}
+            for n, db_id in enumerate(["repeated", "parallel", "edgeless", "unknown", None])
+        ],
+    )
+    rows = graph_reads.graph_neighbors(spark, folder).select("request_id", "node_key", "hops")
+    assert sorted(rows.collect()) == [(0, 1, 1), (1, 2, 2), (1, 3, 1)]
+
+
 def test_landmarks_never_change_the_neighbors(spark, multigraphs, small_landmarks):
     assert_neighbors(spark, multigraphs)
 
 
-def test_only_the_edges_that_deep_walks_may_take_are_copied(spark, multigraphs, monkeypatch):
+@pytest.mark.parametrize("max_edges", [-1, 1000])
+def test_only_the_edges_that_deep_walks_may_take_are_copied(
+    spark, multigraphs, monkeypatch, max_edges
+):
     copies, allowed_edges = [], walks.allowed_edges
 
     def recorded(*arguments):
@@ -89,6 +126,8 @@ def test_only_the_edges_that_deep_walks_may_take_are_copied(spark, multigraphs,
         return copies[-1]
 
     monkeypatch.setattr(walks, "allowed_edges", recorded)
+    monkeypatch.setattr(small_spaces, "allowed_edges", recorded)
+    monkeypatch.setattr(small_spaces, "MAX_EDGES", max_edges)
     asks = [("3", 1, None), ("4", 2, "B"), ("5", 3, "A"), ("5", 2, None)]
     requests = [
         {"request_id": n, "db_id": db_id, "entity_id": "0", "depth": depth, "relation": label}
