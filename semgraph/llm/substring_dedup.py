@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from semgraph.llm import arrays
 from semgraph.llm.corpus import WORD_SPANS, texts_of
 from semgraph.llm.words import Words, gram_hashes
+from semgraph.runtime import measure, spill
 
 BLOCK_BYTES = 6 << 20
 SHARD_BYTES = 12 << 20
@@ -50,13 +51,12 @@ def remove_repeated_passages(
     """
     if min(window, depth, width) < 1:
         raise ValueError("window, depth and width must be positive")
-    texts = texts_of(docs)
-    size = texts.agg(F.sum(F.octet_length("text") + arrays.ROW_BYTES)).first()[0] or 1
-    n_blocks, n_shards = math.ceil(size / BLOCK_BYTES), math.ceil(size / SHARD_BYTES)
+    texts, size = _in_blocks(texts_of(docs))
+    n_shards = math.ceil(size / SHARD_BYTES)
 
     def blocks():
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-        return texts_of(docs).withColumn("block", block).groupBy("block")
+        # New aliases keep the blocks apart from the replies that are derived from them.
+        return texts.select(*(F.col(name).alias(name) for name in texts.columns)).groupBy("block")
 
     def sketch(block: pa.Table) -> pa.Table:
         return _Tally.of(block, window).sketch(n_shards)
@@ -81,6 +81,26 @@ def remove_repeated_passages(
     return blocks().cogroup(confirmed.groupBy("block")).applyInArrow(cut, _RESULT)
 
 
+def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each text with its ``block``, and the size of all.
+
+    No hash parts the copies of a row that is repeated so often that it overfills a block. Those
+    are numbered instead, and saved, so that a task that is run again sends them the same way.
+    """
+    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    weight = F.sum(F.octet_length("text") + arrays.ROW_BYTES).alias("weight")
+    groups = drawn.groupBy("draw").agg(weight, F.count("*").alias("copies"))
+    overfull = f"copies > 1 AND weight > {BLOCK_BYTES}"
+    groups = measure(groups, overfull, total="nvl(sum(weight), 1)")
+    crowds, size = groups.where(overfull), groups.metrics["total"]
+    if not crowds.is_empty:
+        copies = drawn.join(crowds.for_join, "draw", "left_semi")
+        numbered = spill(copies.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+        drawn = drawn.join(crowds.for_join, "draw", "left_anti").union(numbered)
+    block = F.pmod("draw", F.lit(math.ceil(size / BLOCK_BYTES))).cast("int")
+    return drawn.select("doc_id", "text", block.alias("block")), size
+
+
 @dataclass(frozen=True)
 class _Tally:
     """The distinct windows of a block in fingerprint order, which no row order can change.

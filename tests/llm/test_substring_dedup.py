@@ -21,6 +21,10 @@ def brute_force(rows, window):
         yield doc_id, len(words), len(gone), sorted(gone), kept
 
 
+def spelled_out(row):
+    return *row[:3], [place for span in row.removed for place in range(*span)], row.text
+
+
 @pytest.mark.parametrize("window, width", [(35, 1 << 20), (35, 7), (1, 1 << 12)])
 def test_exactly_the_repeated_windows_go_however_full_the_sketch(spark, monkeypatch, window, width):
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 30_000)
@@ -32,8 +36,19 @@ def test_exactly_the_repeated_windows_go_however_full_the_sketch(spark, monkeypa
     texts += [own + prose(rng, 5) + own, ["echo"] * 35, ["again"] * 36]
     rows = [(n, rng.choice([" ", "\n", " \t"]).join(t)) for n, t in enumerate(texts)] + odd_rows()
     found = remove_repeated_passages(table(spark, rows), window, width=width).collect()
-    listed = [(*r[:3], [p for span in r.removed for p in range(*span)], r.text) for r in found]
-    assert in_order(listed) == in_order(brute_force(rows, window))
+    assert in_order(map(spelled_out, found)) == in_order(brute_force(rows, window))
+
+
+def test_a_crowd_of_repeated_rows_is_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 30_000)
+    rng = random.Random(3)
+    notice = prose(rng, 50)
+    rows = [(n, " ".join(prose(rng, 40) + notice[: n % 50])) for n in range(200)]
+    rows += [(None, " ".join(notice))] * 400 + [(7, " ".join(prose(rng, 30)))] * 400
+    placed, _ = substring_dedup._in_blocks(table(spark, rows).select("doc_id", "text"))
+    assert max(Counter(row.block for row in placed.collect()).values()) < 150
+    found = remove_repeated_passages(table(spark, rows), width=1 << 16).collect()
+    assert in_order(map(spelled_out, found)) == in_order(brute_force(rows, 35))
 
 
 def test_the_merged_sketch_spares_most_single_windows_and_no_repeated_one():
