@@ -1,7 +1,8 @@
 """One shortest trail for each of many pairs of entity ids.
 
 Both ends search half way and meet across one edge, halting at landmarks. A trail either avoids all
-landmarks or passes one, so the shorter of the best trail of each kind is exact.
+landmarks or passes one, so the shorter of the best trail of each kind is exact. Small namespaces
+need no landmarks and are searched in one pass.
 """
 
 from functools import partial, reduce
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, MAX_DEPTH, Graph
 from semgraph.operators.graph.landmarks import find_landmarks
+from semgraph.operators.graph.small_spaces import link_in_blocks, split_by_size
 from semgraph.operators.graph.walks import (
     CLOSES,
     Steps,
@@ -34,7 +36,38 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
     It leads from an entity with ``entity_id`` to one with ``other_id`` in 1 to ``depth`` edges,
     so equal ids need a self-loop, a cycle or a second vertex with that id.
     """
-    asked = pairs.selectExpr(*PAIR_KEY).dropna()
+    asked = number_searches(pairs.selectExpr(*PAIR_KEY).dropna().distinct())
+    if asked.metrics["deepest"] > MAX_DEPTH:
+        raise ValueError(f"depth must be at most {MAX_DEPTH}, not {asked.metrics['deepest']}")
+    small, large = split_by_size(graph, asked)
+    answers = []
+    if not large.is_empty:
+        answers.append(_hop_by_hop(graph, asked.without(small, "db_id").rows.select(PAIR_KEY)))
+    if not answers or not small.is_empty:
+        trails = link_in_blocks(graph, asked, small)
+        answers.append(trails.join(asked.for_join, "search").drop("search"))
+    return pairs.join(reduce(DataFrame.unionByName, answers), PAIR_KEY, "left")
+
+
+def with_path_values(paths: DataFrame, keys: str, values: DataFrame, name: str) -> DataFrame:
+    """Add the array ``name``: for each element of ``keys``, the ``value`` under that ``key``."""
+    ordered = f"IF({keys} IS NULL, NULL, sort_array(collect_list(struct(place, value))).value)"
+    return (
+        paths.selectExpr("*", f"posexplode_outer({keys}) AS (place, key)")
+        .join(values, "key", "left")
+        .groupBy(paths.columns)
+        .agg(F.expr(f"{ordered} AS {name}"))
+    )
+
+
+def with_path_ids(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``ids``: for each vertex of a path its ``entity_id``, or its key if it has none."""
+    name = "coalesce(nullif(entity_id, ''), string(node_key)) AS value"
+    return with_path_values(paths, "node_keys", nodes.selectExpr("node_key AS key", name), "ids")
+
+
+def _hop_by_hop(graph: Graph, asked: DataFrame) -> DataFrame:
+    """Each of the distinct pairs that has a trail, with a shortest one."""
     ends = """inline(array(
         struct(entity_id, int((depth - 1) DIV 2) AS radius, depth AS longest),
         struct(other_id AS entity_id, int(depth DIV 2) AS radius, 0 AS longest)))"""
@@ -45,9 +78,7 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
         longest="coalesce(max(longest_from), 0)",
     )
     radius, longest = searches.metrics["deepest"], searches.metrics["longest"]
-    if longest > MAX_DEPTH:
-        raise ValueError(f"depth must be at most {MAX_DEPTH}, not {longest}")
-    spark, steps = pairs.sparkSession, Steps(graph.edges, searches)
+    spark, steps = asked.sparkSession, Steps(graph.edges, searches)
     links, landmarks, _ = concurrently(
         spark,
         partial(_links, asked, searches),
@@ -60,30 +91,13 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
         routes.append(partial(_pass_landmarks, links, seeds, steps, landmarks, longest))
     best = _shortest(reduce(DataFrame.unionByName, concurrently(spark, *routes)))
     answers = best.join(links.for_join, _LINK_KEY).withColumnRenamed("longest", "depth")
-    return pairs.join(answers.drop("search", "other"), PAIR_KEY, "left")
-
-
-def with_path_values(paths: DataFrame, keys: str, values: DataFrame, name: str) -> DataFrame:
-    """Add the array ``name``: for each element of ``keys``, the ``value`` under that ``key``."""
-    ordered = f"IF({keys} IS NULL, NULL, sort_array(collect_list(struct(place, value))).value)"
-    return (
-        paths.selectExpr("*", f"posexplode_outer({keys}) AS (place, key)")
-        .join(values, "key", "left")
-        .groupBy(paths.columns)
-        .agg(F.expr(f"{ordered} AS {name}"))
-    )
-
-
-def with_path_ids(paths: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add ``ids``: for each vertex of a path its ``entity_id``, or its key if it has none."""
-    name = "coalesce(nullif(entity_id, ''), string(node_key)) AS value"
-    return with_path_values(paths, "node_keys", nodes.selectExpr("node_key AS key", name), "ids")
+    return answers.drop("search", "other")
 
 
 def _links(asked: DataFrame, searches: Measured) -> Measured:
     sources = searches.for_join.selectExpr(*ENTITY_KEY, "search")
     targets = searches.for_join.selectExpr("entity_id AS other_id", "db_id", "search AS other")
-    linked = asked.distinct().join(sources, ENTITY_KEY).join(targets, ["other_id", "db_id"])
+    linked = asked.join(sources, ENTITY_KEY).join(targets, ["other_id", "db_id"])
     return measure(linked.withColumnRenamed("depth", "longest"), closed="count_if(search = other)")
 
 

@@ -1,17 +1,19 @@
-"""Neighbourhood searches in namespaces whose edges fit one task.
+"""Neighbourhoods and shortest trails in namespaces whose edges fit one task.
 
 Most namespaces are small, and a join per hop would shuffle their searches again and again. Here
 their edges are shuffled once to each block of their searches, which take all hops in that task.
-Which namespaces count as small affects only the cost, never a result.
+Ties are broken as in ``walks``, so which namespaces count as small affects only the cost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from semgraph.model import MAX_DEPTH, Graph
 from semgraph.operators.graph.walks import allowed_edges, starts
@@ -23,7 +25,6 @@ BLOCK_SEARCHES = 128
 STEPS_AT_ONCE = 1 << 20
 
 _EDGE_COLUMNS = ["edge_key", "src", "dst", "label"]
-_FOUND = "search bigint, node_key bigint, hops int"
 _UNREACHED = MAX_DEPTH + 1
 
 
@@ -38,98 +39,179 @@ def split_by_size(graph: Graph, searches: Measured) -> tuple[Measured, Measured]
     return spaces.where("fits"), spaces.where("NOT fits")
 
 
-def search_in_blocks(graph: Graph, searches: Measured, spaces: Measured) -> DataFrame:
+def reach_in_blocks(graph: Graph, searches: Measured, spaces: Measured, label: str) -> DataFrame:
     """Per ``search`` in the small ``spaces``, each ``node_key`` it reaches and the least ``hops``.
 
-    A search has a ``depth`` and a ``relation``, which if empty allows any label.
+    ``label`` is SQL for the label that a search follows up to its ``depth``; null allows any.
     """
-    edges = (
-        allowed_edges(graph.edges, searches, "array(nullif(relation, ''))")
-        .dropna(subset=["src", "dst"])
+    edges = allowed_edges(graph.edges, searches, f"array({label})")
+    seeds = starts(graph, searches.project("*", "db_id AS space", f"{label} AS wanted"))
+    return _in_blocks(edges, seeds, spaces, _reached, "search bigint, node_key bigint, hops int")
+
+
+def link_in_blocks(graph: Graph, pairs: Measured, spaces: Measured) -> DataFrame:
+    """Per ``search`` in the small ``spaces``, a shortest trail from ``entity_id`` to ``other_id``.
+
+    It has ``hops``, ``node_keys`` and ``edge_keys``. Pairs over ``depth`` edges apart are left out.
+    """
+    both = ["search", "db_id", "db_id AS space", "depth", "string(NULL) AS wanted"]
+    both.append("entity_id = other_id AS closed")
+    sources = pairs.project(*both, "entity_id", "true AS is_source")
+    targets = pairs.project(*both, "other_id AS entity_id", "false AS is_source")
+    edges, seeds = allowed_edges(graph.edges, pairs, None), starts(graph, sources.union(targets))
+    columns = "search bigint, hops int, node_keys array<bigint>, edge_keys array<bigint>"
+    return _in_blocks(edges, seeds, spaces, _linked, columns)
+
+
+def _in_blocks(
+    edges: DataFrame,
+    seeds: DataFrame,
+    spaces: Measured,
+    kernel: Callable[["_Searches"], list],
+    columns: str,
+) -> DataFrame:
+    """The ``columns`` that ``kernel`` makes of the searches, a few of one namespace at a time."""
+    schema = StructType.fromDDL(columns)
+    layout = to_arrow_schema(schema)
+
+    def run(edges: pa.Table, seeds: pa.Table) -> pa.Table:
+        if not (len(edges) and len(seeds)):
+            return layout.empty_table()
+        space = _Space(edges, seeds)
+        at_once = max(STEPS_AT_ONCE // max(len(space.next), len(space.keys)), 1)
+        part = np.unique(seeds["search"].to_numpy(), return_inverse=True)[1] // at_once
+        parts = (_Searches(space, seeds.filter(part == number)) for number in np.unique(part))
+        return pa.concat_tables(pa.table(kernel(each), schema=layout) for each in parts)
+
+    copies = (
+        edges.dropna(subset=["src", "dst"])
         .join(spaces.for_join, "db_id")
         .selectExpr("db_id", "explode(sequence(0L, blocks - 1)) AS block", *_EDGE_COLUMNS)
     )
-    seeds = (
-        starts(graph, searches.project("*", "db_id AS space"))
-        .join(spaces.for_join, F.expr("space = db_id"))
-        .withColumn("block", F.expr("pmod(xxhash64(search), blocks)"))
-        .selectExpr("space", "block", "search", "node", "depth", "nullif(relation, '') AS relation")
+    dealt = seeds.join(spaces.for_join, F.expr("space = db_id")).selectExpr(
+        *seeds.columns, "pmod(xxhash64(search), blocks) AS block"
     )
-    tiles = edges.groupBy("db_id", "block").cogroup(seeds.groupBy("space", "block"))
-    return tiles.applyInArrow(_search_block, _FOUND)
-
-
-def _search_block(edges: pa.Table, seeds: pa.Table) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(edges) and len(seeds):
-        found.extend(_Block(edges, seeds).search())
-    search, node, hops = np.hstack(found)
-    return pa.table({"search": search, "node_key": node, "hops": hops.astype(np.int32)})
+    tiles = copies.groupBy("db_id", "block").cogroup(dealt.groupBy("space", "block"))
+    return tiles.applyInArrow(run, schema)
 
 
-class _Block:
-    """Some searches and the steps of their namespace, with vertices and labels numbered from 0."""
+class _Space:
+    """The steps of a namespace. Those out of vertex ``keys[v]`` lie within ``offsets[v:v + 2]``."""
 
     def __init__(self, edges: pa.Table, seeds: pa.Table):
-        ends = [edges["src"].to_numpy(), edges["dst"].to_numpy(), seeds["node"].to_numpy()]
-        self.keys, numbers = np.unique(np.concatenate(ends), return_inverse=True)
-        tails, self.seed_node = np.split(numbers, [2 * len(edges)])
+        ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+        self.keys = np.union1d(ends, seeds["node"].to_numpy())
+        tails = np.searchsorted(self.keys, ends)
         order = np.argsort(tails)
         steps = edges.take(order % len(edges))
-        self.next, self.edge = np.roll(tails, len(edges))[order], steps["edge_key"].to_numpy()
         self.offsets = np.searchsorted(tails[order], np.arange(len(self.keys) + 1))
+        self.next, self.edge = np.roll(tails, len(edges))[order], steps["edge_key"].to_numpy()
+        self._wanted = pc.unique(seeds["wanted"].drop_null())
+        self.label = self.numbered(steps["label"])
+
+    def numbered(self, labels: pa.ChunkedArray) -> np.ndarray:
+        """A number for each label that some search wants, and -1 for the others and for null."""
+        return pc.index_in(labels, self._wanted).fill_null(-1).to_numpy()
+
+
+class _Searches:
+    """Searches that advance together. Search ``s`` at vertex ``v`` is *place* ``s * size + v``."""
+
+    def __init__(self, space: _Space, seeds: pa.Table):
+        self.space, self.seeds, self.size = space, seeds, len(space.keys)
+        self.ids, first = np.unique(seeds["search"].to_numpy(), return_index=True)
+        self.rows = seeds.take(first)
+        self.depth, self.label = self.rows["depth"].to_numpy(), space.numbered(self.rows["wanted"])
+        search = np.searchsorted(self.ids, seeds["search"].to_numpy())
+        self.starts = search * self.size + np.searchsorted(space.keys, seeds["node"].to_numpy())
 
-        self.ids, first, self.seed_search = np.unique(
-            seeds["search"].to_numpy(), return_index=True, return_inverse=True
-        )
-        relations = seeds["relation"].take(first)
-        asked = pc.unique(relations.drop_null())
-        self.label = pc.index_in(steps["label"], asked).fill_null(-1).to_numpy()
-        self.wanted = pc.index_in(relations, asked).fill_null(-1).to_numpy()
-        self.depth = seeds["depth"].to_numpy()[first]
-
-    def search(self) -> Iterator[np.ndarray]:
-        """Searches, vertices and hops, as three rows for a few searches at a time."""
-        at_once = max(STEPS_AT_ONCE // max(len(self.next), len(self.keys)), 1)
-        for start in range(0, len(self.ids), at_once):
-            hops = self._hops(slice(start, start + at_once))
-            search, node = np.nonzero(hops < _UNREACHED)
-            yield np.array([self.ids[start + search], self.keys[node], hops[search, node]])
-
-    def _hops(self, part: slice) -> np.ndarray:
-        """Per search and vertex, the length of the shortest trail that leads there from a seed.
-
-        A *place* is a search at a vertex. Each remembers the seed and the first edge by which it
-        was reached, as a trail back to a seed must cross from one such branch to another.
-        """
-        depth, wanted, size = self.depth[part], self.wanted[part], len(self.keys)
-        hops, returns = np.full((2, len(depth) * size), _UNREACHED)
-        seed, branch = np.zeros((2, len(hops)), np.int64)
-        frontier = (self.seed_search - part.start) * size + self.seed_node
-        frontier = frontier[(frontier >= 0) & (frontier < len(hops))]
-        hops[frontier], seed[frontier] = 0, frontier
-        for hop in range(depth.max()):
-            here, there, edge = self._steps(frontier[depth[frontier // size] > hop], wanted)
-            left_by = branch[here] if hop else edge
-            new = np.flatnonzero(hops[there] == _UNREACHED)
-            frontier, first = np.unique(there[new], return_index=True)
-            hops[frontier] = hop + 1
-            seed[frontier], branch[frontier] = seed[here[new[first]]], left_by[new[first]]
-
-            length = hop + 1 + hops[there]
-            crosses = (length == 1) | (left_by != np.where(hops[there] > 0, branch[there], edge))
-            closes = crosses & (length <= depth[here // size])
-            for end in (here, there):
-                np.minimum.at(returns, seed[end[closes]], length[closes])
-        return np.where(hops > 0, hops, returns).reshape(-1, size)
-
-    def _steps(self, places: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each step that its search may take from one of ``places``: from, to, and the edge."""
-        search, node = np.divmod(places, len(self.keys))
-        degrees = self.offsets[node + 1] - self.offsets[node]
+    def steps(self, places: np.ndarray) -> np.ndarray:
+        """The steps that their searches may take from ``places``, as rows: from, to, edge key."""
+        space, (search, node) = self.space, np.divmod(places, self.size)
+        degrees = space.offsets[node + 1] - space.offsets[node]
         walker = np.arange(len(places)).repeat(degrees)
-        step = np.arange(len(walker)) + (self.offsets[node + 1] - degrees.cumsum())[walker]
-        label = wanted[search[walker]]
-        allowed = (label < 0) | (label == self.label[step])
+        step = np.arange(len(walker)) + (space.offsets[node + 1] - degrees.cumsum())[walker]
+        label = self.label[search[walker]]
+        allowed = (label < 0) | (label == space.label[step])
         walker, step = walker[allowed], step[allowed]
-        return places[walker], search[walker] * len(self.keys) + self.next[step], self.edge[step]
+        there = search[walker] * self.size + space.next[step]
+        return np.array([places[walker], there, space.edge[step]])
+
+    def node_keys(self, places: np.ndarray) -> np.ndarray:
+        return self.space.keys[places % self.size]
+
+
+class _Trees:
+    """Breadth-first trees. Per place: its ``hops``, its ``parent`` and the ``seed`` it came from.
+
+    ``via`` is the least edge that reaches a place, and ``branch`` the first edge on the way to it.
+    """
+
+    def __init__(self, searches: _Searches, frontier: np.ndarray, radius: np.ndarray):
+        self.hops = np.full(len(radius) * searches.size, _UNREACHED)
+        self.seed, self.parent, self.branch, self.via = np.zeros((4, len(self.hops)), np.int64)
+        self.hops[frontier], self.seed[frontier], self.parent[frontier] = 0, frontier, frontier
+        for hop in range(radius.max()):
+            steps = searches.steps(frontier[radius[frontier // searches.size] > hop])
+            new = steps[:, self.hops[steps[1]] == _UNREACHED]
+            new = new[:, np.argsort(new[2])]
+            here, frontier, edge = new[:, np.unique(new[1], return_index=True)[1]]
+            self.hops[frontier], self.parent[frontier], self.via[frontier] = hop + 1, here, edge
+            self.seed[frontier], self.branch[frontier] = self.seed[here], self.left_by(here, edge)
+
+    def left_by(self, places: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """The first edge of the way to each place and on over the given edge."""
+        return np.where(self.hops[places] > 0, self.branch[places], edges)
+
+
+def _bridges(searches: _Searches, near: _Trees, far: _Trees, closed: np.ndarray) -> np.ndarray:
+    """The middle steps of trails within the depth, as rows: from, to, edge key, length of trail.
+
+    Where a search is ``closed`` both trees are the same, and the step must join two branches.
+    """
+    depth = searches.depth.repeat(searches.size)
+    here, there, edge = searches.steps(np.flatnonzero(2 * near.hops < depth))
+    length = near.hops[here] + 1 + far.hops[there]
+    central = (length <= depth[here]) & (far.hops[there] == length // 2)
+    retraced = (length > 1) & (near.left_by(here, edge) == far.left_by(there, edge))
+    is_trail = ~(closed[here // searches.size] & retraced)
+    return np.array([here, there, edge, length])[:, central & is_trail]
+
+
+def _reached(searches: _Searches) -> list:
+    """Searches, vertices and hops. A seed counts only if a trail leads back to it."""
+    trees = _Trees(searches, searches.starts, searches.depth)
+    *ends, _, length = _bridges(searches, trees, trees, np.ones(len(searches.ids), bool))
+    hops = np.where(trees.hops > 0, trees.hops, _UNREACHED)
+    for end in ends:
+        np.minimum.at(hops, trees.seed[end], length)
+    found = np.flatnonzero(hops < _UNREACHED)
+    return [searches.ids[found // searches.size], searches.node_keys(found), hops[found]]
+
+
+def _linked(searches: _Searches) -> list:
+    """Searches, hops, vertices and edges. Of the shortest trails, that with the least keys wins."""
+    is_source, depth = searches.seeds["is_source"].to_numpy(), searches.depth
+    near = _Trees(searches, searches.starts[is_source], (depth - 1) // 2)
+    far = _Trees(searches, searches.starts[~is_source], depth // 2)
+    here, there, edge, length = _bridges(searches, near, far, searches.rows["closed"].to_numpy())
+    search, trail = here // searches.size, np.arange(len(here))
+
+    # Both halves are unwound to their seeds, whose own ``via`` lands beyond the end of the trail.
+    nodes, edges = np.zeros((2, MAX_DEPTH + 1, len(trail)), np.int64)
+    edges[near.hops[here], trail] = edge
+    for _ in range(MAX_DEPTH // 2 + 1):
+        early, late = near.hops[here], length - far.hops[there]
+        nodes[early, trail], edges[early - 1, trail] = searches.node_keys(here), near.via[here]
+        nodes[late, trail], edges[late, trail] = searches.node_keys(there), far.via[there]
+        here, there = near.parent[here], far.parent[there]
+    order = np.lexsort((*nodes[::-1], *edges[::-1], length, search))
+    best = order[np.unique(search[order], return_index=True)[1]]
+    hops = length[best]
+    keys = _prefixes(nodes.T[best], hops + 1), _prefixes(edges.T[best], hops)
+    return [searches.ids[search[best]], hops, *keys]
+
+
+def _prefixes(rows: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    values = rows[np.arange(rows.shape[1]) < lengths[:, None]]
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)

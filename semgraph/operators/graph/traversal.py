@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, MAX_DEPTH, TYPE, Graph
 from semgraph.operators.graph.landmarks import explore_sharing, find_landmarks
-from semgraph.operators.graph.small_spaces import search_in_blocks, split_by_size
+from semgraph.operators.graph.small_spaces import reach_in_blocks, split_by_size
 from semgraph.operators.graph.walks import (
     DUE,
     Steps,
@@ -85,7 +85,7 @@ def _within_depth(graph: Graph, searches: Measured) -> DataFrame:
     small, large = split_by_size(graph, searches)
     found = []
     if not small.is_empty:
-        found.append(search_in_blocks(graph, searches, small))
+        found.append(reach_in_blocks(graph, searches, small, _LABEL))
     if not large.is_empty:
         found.append(_hop_by_hop(graph, searches.without(small, "db_id")))
     return reduce(DataFrame.union, found)

@@ -149,7 +149,9 @@ def test_deep_walks_through_split_hubs(spark, multigraphs, nothing_is_small, nam
     assert_same_table(result, run_statement(statements()[name], multigraphs))
 
 
-def test_paths_are_shortest_trails(spark, data_dir):
+@pytest.mark.parametrize("max_edges", [-1, small_spaces.MAX_EDGES])
+def test_paths_are_shortest_trails(spark, data_dir, monkeypatch, max_edges):
+    monkeypatch.setattr(small_spaces, "MAX_EDGES", max_edges)
     assert_shortest_paths(spark, data_dir)
 
 
@@ -157,6 +159,16 @@ def test_long_paths_and_cycles(spark, multigraphs):
     assert_shortest_paths(spark, multigraphs)
 
 
+def test_the_size_of_a_namespace_never_changes_a_trail(spark, multigraphs, monkeypatch):
+    monkeypatch.setattr(small_spaces, "STEPS_AT_ONCE", 64)
+    monkeypatch.setattr(small_spaces, "BLOCK_SEARCHES", 6)
+    answers = []
+    for max_edges in (-1, 10, 1000):
+        monkeypatch.setattr(small_spaces, "MAX_EDGES", max_edges)
+        answers.append(sorted(graph_reads.graph_paths(spark, multigraphs).collect()))
+    assert answers[0] == answers[1] == answers[2]
+
+
 def test_landmarks_never_change_a_length(spark, multigraphs, small_landmarks):
     assert_shortest_paths(spark, multigraphs)
 
