@@ -194,7 +194,10 @@ def _linked(searches: _Searches) -> list:
     is_source, depth = searches.seeds["is_source"].to_numpy(), searches.depth
     near = _Trees(searches, searches.starts[is_source], (depth - 1) // 2)
     far = _Trees(searches, searches.starts[~is_source], depth // 2)
-    here, there, edge, length = _bridges(searches, near, far, searches.rows["closed"].to_numpy())
+    bridges = _bridges(searches, near, far, searches.rows["closed"].to_numpy())
+    search, least = bridges[0] // searches.size, np.full(len(depth), _UNREACHED)
+    np.minimum.at(least, search, bridges[-1])
+    here, there, edge, length = bridges[:, bridges[-1] == least[search]]
     search, trail = here // searches.size, np.arange(len(here))
 
     # Both halves are unwound to their seeds, whose own ``via`` lands beyond the end of the trail.
@@ -205,7 +208,7 @@ def _linked(searches: _Searches) -> list:
         nodes[early, trail], edges[early - 1, trail] = searches.node_keys(here), near.via[here]
         nodes[late, trail], edges[late, trail] = searches.node_keys(there), far.via[there]
         here, there = near.parent[here], far.parent[there]
-    order = np.lexsort((*nodes[::-1], *edges[::-1], length, search))
+    order = np.lexsort((*nodes[::-1], *edges[::-1], search))
     best = order[np.unique(search[order], return_index=True)[1]]
     hops = length[best]
     keys = _prefixes(nodes.T[best], hops + 1), _prefixes(edges.T[best], hops)
