@@ -40,7 +40,7 @@ def sanitise(
     docs: DataFrame,
     protected: Sequence[str] = (),
     max_disclosure: float = 0.9,
-    min_support: int = 3,
+    smoothing: float = 0.5,
     context: int = 200,
 ) -> DataFrame:
     """Per document: ``doc_id``, its ``spans`` and the sanitised ``text``.
@@ -49,17 +49,18 @@ def sanitise(
     come by kind: those of ``PATTERNS``, 'protected' for the given phrases in any case, and 'term'.
 
     A term is sanitised throughout each document that has it within ``context`` characters of an
-    entity, if it discloses more than ``max_disclosure`` of that entity and the two stand together
-    in ``min_support`` different texts. So repeated rows prove nothing by themselves, and a document
-    without an entity never changes. A null text is an empty one and has no spans.
+    entity, if it discloses more than ``max_disclosure`` of that entity. Every entity is scored,
+    however rare, and repeated rows all count. To damp thin evidence, each term counts as seen in
+    ``smoothing`` more documents, which hold the entity by chance only. A document without an entity
+    never changes. A null text is an empty one and has no spans.
     """
-    if not 0 < max_disclosure <= 1 or min_support < 1 or context < 0 or not all(protected):
+    if not 0 < max_disclosure <= 1 or smoothing < 0 or context < 0 or not all(protected):
         raise ValueError("a threshold is out of range, or a protected phrase is empty")
     texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     entities = _entities(F.col("text"), protected)
     # Behind a generator, the patterns are not matched a second time for the filter that follows.
     found = texts.select("*", F.explode(F.array(entities)).alias("found"))
-    revealing = _revealing_terms(texts, _mentions(found, context), max_disclosure, min_support)
+    revealing = _revealing_terms(texts, _mentions(found, context), max_disclosure, smoothing)
     judged = join_facts(texts, revealing, ["digest"], spread_by="doc_id", how="left")
 
     def masked(entity: Column) -> Column:
@@ -154,29 +155,31 @@ def _frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _revealing_terms(
-    texts: DataFrame, mentions: DataFrame, max_disclosure: float, min_support: int
+    texts: DataFrame, mentions: DataFrame, max_disclosure: float, smoothing: float
 ) -> DataFrame:
     """Per ``digest`` of a text that needs any, the map of ``treatments`` of its terms."""
+    prior = F.col("n_entity") / texts.count()
 
-    def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-        return counts.where(F.col("texts") >= min_support).drop("texts")
+    def discloses(n_both: Column) -> Column:
+        posterior = (n_both + smoothing * prior) / (F.col("n_term") + smoothing)
+        return posterior > F.pow(prior, 1 - max_disclosure)
 
     holders = mentions.select("digest", "entity", "copies").distinct()
-    entities = supported(holders, ["entity"], "n_entity")
+    entities = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     nearby = _terms_and_stems(F.col("around"), f"(?<=[^{_LETTERS}]){_TERM}(?=[^{_LETTERS}])")
-    together = spill(
+    words = spill(
         join_facts(mentions, entities, ["entity"], spread_by="digest")
         .select("digest", "copies", "entity", "n_entity", F.explode(nearby).alias("term"))
         .distinct()
     )
-    pairs = spill(supported(together, ["entity", "n_entity", "term"], "n_both"))
-    frequencies = _frequencies(texts, pairs.select("term").distinct())
-    information = F.log(F.lit(texts.count()) / F.col("n_entity"))
-    mutual = information + F.log(F.col("n_both") / F.col("n_term"))
+    frequencies = _frequencies(texts, words.select("term").distinct())
+    counted = join_facts(words, frequencies, ["term"], spread_by="digest")
+    # A pair need not be counted if it would be harmless even when together as often as possible.
+    together = spill(counted.where(discloses(F.least("n_entity", "n_term"))))
     risky = (
-        join_facts(pairs, frequencies, ["term"], spread_by="entity")
-        .where(mutual > max_disclosure * information)
+        together.groupBy("entity", "n_entity", "term", "n_term")
+        .agg(F.sum("copies").alias("n_both"))
+        .where(discloses(F.col("n_both")))
         .select("entity", "term")
     )
     exposed = join_facts(together, risky, ["entity", "term"], spread_by="digest")

@@ -54,7 +54,7 @@ def test_spans_and_masks_equal_the_plain_patterns(spark):
     lengths = [*(rng.randrange(12) for _ in range(1500)), 20_000]
     rows = [*enumerate("".join(rng.choices(FRAGMENTS, k=k)) for k in lengths), *odd_rows()]
     rows.append((5000, "a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1.1"))
-    found = sanitise(table(spark, rows), min_support=10**6).collect()
+    found = sanitise(table(spark, rows), max_disclosure=1).collect()
     assert in_order((r.doc_id, [s[:3] for s in r.spans], r.text) for r in found) == in_order(
         (doc_id, plain_spans(text), masked(text or "")) for doc_id, text in rows
     )
@@ -84,10 +84,18 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, reques
     assert found[1].text == "Write to qui* or [REMOVED]! at [EMAIL]"
     assert [s[:3] for s in found[1].spans] == [("email", 30, 44), ("term", 9, 16), ("term", 20, 25)]
     assert found[10].text.endswith("! with [REMOVED] or [PROTECTED]")
-    assert found[20].text == "Write to Loner at [EMAIL]" and found[30].text.startswith("Faraway")
+    assert found[20].text == "Write to [REMOVED] at [EMAIL]"
+    assert found[30].text.startswith("Faraway")
     assert all(found[doc_id].text == text for doc_id, text in rows[:100])
 
 
+def test_an_entity_of_a_single_text_is_scored(spark):
+    rows = [(0, "Ask Hermit at h@mail.example"), *((n, f"ask at desk {n}") for n in range(1, 100))]
+    assert sanitise(table(spark, rows)).where("doc_id = 0").first().text == (
+        "Ask [REMOVED] at [EMAIL]"
+    )
+
+
 def test_no_step_runs_python(spark, sample, monkeypatch, capsys):
     def explained(step):
         def run(*given, **options):
