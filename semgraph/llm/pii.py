@@ -1,14 +1,14 @@
 """Sanitising personal data and the words that give it away, in DataFrame functions only.
 
 Patterns find the *protected entities*: e-mail and IP addresses, card and phone numbers, and any
-phrases that the caller names. Masking them is not enough if a word beside them, such as a surname,
-hardly occurs anywhere else. Following Sánchez and Batet ("C-sanitized", 2016), a term t discloses
+phrases that the caller names. Masking them is not enough if a word of their text, such as a
+name, hardly occurs elsewhere. Following Sánchez and Batet ("C-sanitized", 2016), a term t discloses
 
     PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
 of the information in an entity c. The probabilities are shares of all documents, and t occurs with
-c where it stands near it. A term that discloses too much is generalised to its stem, or removed if
-the stem discloses too much as well.
+c in each document that holds both. A term that discloses too much is generalised to its stem, or
+removed if the stem discloses too much as well.
 """
 
 import re
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.llm.corpus import texts_of
-from semgraph.llm.spans import excerpt, let, matches, paged, replaced
+from semgraph.llm.spans import let, matches, replaced, scan
 from semgraph.operators.keyed import join_facts
 from semgraph.runtime import measure, spill
 
@@ -41,26 +41,25 @@ def sanitise(
     protected: Sequence[str] = (),
     max_disclosure: float = 0.9,
     smoothing: float = 0.5,
-    context: int = 200,
 ) -> DataFrame:
     """Per document: ``doc_id``, its ``spans`` and the sanitised ``text``.
 
     A span has a ``kind``, a ``start`` and an ``end`` in code points, and a ``replacement``. They
     come by kind: those of ``PATTERNS``, 'protected' for the given phrases in any case, and 'term'.
 
-    A term is sanitised throughout each document that has it within ``context`` characters of an
-    entity, if it discloses more than ``max_disclosure`` of that entity. Every entity is scored,
-    however rare, and repeated rows all count. To damp thin evidence, each term counts as seen in
-    ``smoothing`` more documents, which hold the entity by chance only. A document without an entity
-    never changes. A null text is an empty one and has no spans.
+    A term is sanitised throughout each document that holds an entity of which it discloses more
+    than ``max_disclosure``, except within a masked entity. Every entity is scored, however rare,
+    and repeated rows all count. To damp thin evidence, each term counts as seen in ``smoothing``
+    more documents, which hold the entity by chance only. A document without an entity never
+    changes. A null text is an empty one and has no spans.
     """
-    if not 0 < max_disclosure <= 1 or smoothing < 0 or context < 0 or not all(protected):
+    if not 0 < max_disclosure <= 1 or smoothing < 0 or not all(protected):
         raise ValueError("a threshold is out of range, or a protected phrase is empty")
     texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     entities = _entities(F.col("text"), protected)
     # Behind a generator, the patterns are not matched a second time for the filter that follows.
     found = texts.select("*", F.explode(F.array(entities)).alias("found"))
-    revealing = _revealing_terms(texts, _mentions(found, context), max_disclosure, smoothing)
+    revealing = _revealing_terms(texts, _bearers(found), max_disclosure, smoothing)
     judged = join_facts(texts, revealing, ["digest"], spread_by="doc_id", how="left")
 
     def masked(entity: Column) -> Column:
@@ -71,9 +70,11 @@ def sanitise(
 
     words = F.transform(matches(F.col("text"), _TERM), treated)
     terms = F.filter(words, lambda span: span["replacement"].isNotNull())
-    spans = F.concat(
+    spans = let(
         F.transform(entities, masked),
-        F.when(F.col("treatments").isNotNull(), terms).otherwise(F.array()),
+        lambda masks: F.when(F.col("treatments").isNull(), masks).otherwise(
+            F.concat(masks, _unmasked(terms, masks))
+        ),
     )
     marked = judged.select("doc_id", spans.alias("spans"), "text")
     return marked.withColumn("text", replaced(F.col("text"), F.col("spans")))
@@ -84,6 +85,24 @@ def _span(kind: Column, place: Column, replacement: Column) -> Column:
     return F.struct(kind.alias("kind"), *ends, replacement.alias("replacement"))
 
 
+def _unmasked(terms: Column, masks: Column) -> Column:
+    """The spans of ``terms`` that do not lie within one of the ``masks``."""
+
+    def sortable(span: Column) -> Column:
+        is_term = (span["kind"] == "term").alias("is_term")
+        return F.struct(span["start"].alias("start"), is_term, span.alias("span"))
+
+    def sticking_out(items: Column, reached: Column) -> Column:
+        kept = F.filter(items, lambda item, i: item["is_term"] & (item["span"]["end"] > reached[i]))
+        return kept["span"]
+
+    def sweep(items: Column) -> Column:
+        reach = F.array_prepend(scan(items["span"]["end"], lambda a, b: F.greatest(a, b)), 0)
+        return let(reach, lambda reached: sticking_out(items, reached))
+
+    return let(F.sort_array(F.transform(F.concat(masks, terms), sortable)), sweep)
+
+
 def _entities(text: Column, protected: Sequence[str]) -> Column:
     """The valid matches of every kind as (``start``, ``end``, ``value``, ``kind``)."""
     patterns = dict(PATTERNS)
@@ -120,28 +139,37 @@ def _stem(term: Column) -> Column:
     return F.concat(F.left(term, F.lit(STEM_CHARACTERS)), F.lit("*"))
 
 
-def _terms_and_stems(text: Column, pattern: str = _TERM) -> Column:
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _terms_and_stems(text: Column) -> Column:
+    terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
     return let(terms, lambda each: F.concat(each, F.array_distinct(F.transform(each, _stem))))
 
 
-def _mentions(found: DataFrame, context: int) -> DataFrame:
-    """Per distinct text and mention: the ``entity``, the text ``around`` it, and the ``copies``."""
+def _bearers(found: DataFrame) -> DataFrame:
+    """Per distinct text with an entity: ``digest``, ``entities``, ``terms`` and ``copies``."""
+    names = F.transform("found", lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"])))
+    bearers = found.where("size(found) > 0").select(
+        "digest",
+        F.array_distinct(names).alias("entities"),
+        _terms_and_stems(F.col("text")).alias("terms"),
+    )
+    return spill(bearers.groupBy(*bearers.columns).agg(F.count("*").alias("copies")))
 
-    def described(pages: Column) -> Column:
-        # The pages begin with a blank. One more character on each side shows if a word was cut.
-        def mention(entity: Column) -> Column:
-            start, end = entity["start"] + 1, entity["end"] + 1
-            before = excerpt(pages, F.greatest(start - context - 1, F.lit(0)), start)
-            around = F.concat_ws(" ", before, excerpt(pages, end, end + context + 1))
-            name = F.concat_ws(":", entity["kind"], F.lower(entity["value"]))
-            return F.struct(name.alias("entity"), start.alias("start"), around.alias("around"))
 
-        return F.transform("found", mention)
+def _holders(bearers: DataFrame) -> DataFrame:
+    """Each ``entity``, its number of documents ``n_entity``, and the ``digest`` of each of them.
 
-    pages = paged(F.concat(F.lit(" "), "text", F.lit(" ")))
-    mentions = found.where("size(found) > 0").select("digest", F.inline(let(pages, described)))
-    return spill(mentions.groupBy(*mentions.columns).agg(F.count("*").alias("copies")))
+    Entities that stand in just the same texts are disclosed by the same terms, so one speaks for
+    all. Otherwise a directory would pair each of its addresses with each of its names.
+    """
+    held = bearers.select("digest", "copies", F.explode("entities").alias("entity"))
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    entities = (
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), fingerprint.alias("texts"))
+        .groupBy("texts", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return join_facts(held.drop("copies"), entities.drop("texts"), ["entity"], spread_by="digest")
 
 
 def _frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -155,7 +183,7 @@ def _frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _revealing_terms(
-    texts: DataFrame, mentions: DataFrame, max_disclosure: float, smoothing: float
+    texts: DataFrame, bearers: DataFrame, max_disclosure: float, smoothing: float
 ) -> DataFrame:
     """Per ``digest`` of a text that needs any, the map of ``treatments`` of its terms."""
     prior = F.col("n_entity") / texts.count()
@@ -164,18 +192,12 @@ def _revealing_terms(
         posterior = (n_both + smoothing * prior) / (F.col("n_term") + smoothing)
         return posterior > F.pow(prior, 1 - max_disclosure)
 
-    holders = mentions.select("digest", "entity", "copies").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    nearby = _terms_and_stems(F.col("around"), f"(?<=[^{_LETTERS}]){_TERM}(?=[^{_LETTERS}])")
-    words = spill(
-        join_facts(mentions, entities, ["entity"], spread_by="digest")
-        .select("digest", "copies", "entity", "n_entity", F.explode(nearby).alias("term"))
-        .distinct()
-    )
+    words = bearers.select("digest", "copies", F.explode("terms").alias("term"))
     frequencies = _frequencies(texts, words.select("term").distinct())
     counted = join_facts(words, frequencies, ["term"], spread_by="digest")
+    pairs = counted.join(_holders(bearers), "digest")
     # A pair need not be counted if it would be harmless even when together as often as possible.
-    together = spill(counted.where(discloses(F.least("n_entity", "n_term"))))
+    together = spill(pairs.where(discloses(F.least("n_entity", "n_term"))))
     risky = (
         together.groupBy("entity", "n_entity", "term", "n_term")
         .agg(F.sum("copies").alias("n_both"))

@@ -1,7 +1,9 @@
 """All names, addresses and numbers here are made up for the test."""
 
+import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -85,7 +87,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, reques
     assert [s[:3] for s in found[1].spans] == [("email", 30, 44), ("term", 9, 16), ("term", 20, 25)]
     assert found[10].text.endswith("! with [REMOVED] or [PROTECTED]")
     assert found[20].text == "Write to [REMOVED] at [EMAIL]"
-    assert found[30].text.startswith("Faraway")
+    assert found[30].text == f"[REMOVED] {'or ' * 100}[EMAIL]"
     assert all(found[doc_id].text == text for doc_id, text in rows[:100])
 
 
@@ -96,6 +98,41 @@ def test_an_entity_of_a_single_text_is_scored(spark):
     )
 
 
+def test_terms_equal_scoring_every_pair_over_whole_texts(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 80, 3000) for _ in range(200)]
+    for number, words in enumerate(texts[:60]):
+        for person in {number % 25, rng.randrange(50)}:
+            words[:] = [f"n{person}ame", *words, f"n{person}ame@mail.example", f"192.0.2.{person}"]
+    rows = [*enumerate(map(" ".join, texts + texts[:5]))]
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        entities = [(kind, text[start:end]) for kind, start, end in plain_spans(text)]
+        words = re.findall(r"\w+", text)
+        for key in (*entities, *words, *(f"{word[:3]}*" for word in words)):
+            holders[key].add(doc_id)
+
+    def discloses(term, entity):
+        prior = len(holders[entity]) / len(rows)
+        posterior = (len(holders[term] & holders[entity]) + prior / 2) / (len(holders[term]) + 0.5)
+        return math.log(posterior / prior) / -math.log(prior) > 0.9
+
+    def term_spans(text):
+        masks = plain_spans(text)
+        entities = [(kind, text[start:end]) for kind, start, end in masks]
+        for word in re.finditer(r"\w+", text):
+            hidden = any(start <= word.start() and word.end() <= end for _, start, end in masks)
+            if not hidden and any(discloses(word[0], entity) for entity in entities):
+                stem = f"{word[0][:3]}*"
+                removed = len(word[0]) <= 3 or any(discloses(stem, entity) for entity in entities)
+                yield "term", *word.span(), "[REMOVED]" if removed else stem
+
+    expected = {doc_id: [*term_spans(text)] for doc_id, text in rows}
+    found = sanitise(table(spark, rows)).select("doc_id", "spans").collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans if s.kind == "term"] for r in found} == expected
+    assert all(expected[doc_id][0][1] == 0 for doc_id in range(60))
+
+
 def test_no_step_runs_python(spark, sample, monkeypatch, capsys):
     def explained(step):
         def run(*given, **options):
