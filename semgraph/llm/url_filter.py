@@ -38,13 +38,12 @@ class Rule(NamedTuple):
 class TreeSettings:
     """How templates are formed and judged.
 
-    Segments beyond ``depth`` match the wildcard ``**``. A branch is rare below ``min_support``
-    pages, and ``min_variants`` rare siblings make a wildcard. Branches with ``min_support`` labels
-    merge unless they differ by ``max_z`` standard errors. ``smoothing`` bad labels and as many good
-    ones are added to each template, which is rejected from ``min_purity`` on.
+    A branch is rare below ``min_support`` pages, and ``min_variants`` rare siblings make a
+    wildcard. Branches with ``min_support`` labels merge unless they differ by ``max_z`` standard
+    errors. ``smoothing`` bad labels and as many good ones are added to each template, which is
+    rejected from ``min_purity`` on.
     """
 
-    depth: int = 8
     min_support: int = 5
     min_variants: int = 8
     max_z: float = 2.0
@@ -73,7 +72,7 @@ def judge_urls(
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     located = pages.select("page_id", host.alias("host"), path.alias("path")).withColumns(
-        {"ruling": _ruling(rules), "shape": _shape(F.col("path"), settings.depth)}
+        {"ruling": _ruling(rules), "shape": _shape(F.col("path"))}
     )
     bad, taught = F.col("ruling.verdict") == "block", located
     if labels is not None:
@@ -99,7 +98,11 @@ def judge_urls(
 def learn_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template`` and ``purity`` of each (``host``, ``shape``), from its counts of pages."""
     leaves = spill(shapes.withColumn("template", F.col("shape")))
-    for level in range(leaves.agg(F.max(F.size("shape"))).first()[0] or 0):
+    depth, level = leaves.agg(F.max(F.size("shape"))).first()[0] or 0, 0
+    while level < depth:
+        # Unless a lone branch can become a wildcard, only levels with siblings change anything.
+        if settings.min_variants > 1 and (level := _next_fork(leaves, level)) is None:
+            break
         placed = leaves.withColumns(
             {"parent": F.slice("template", 1, level), "segment": F.get("template", level)}
         )
@@ -108,6 +111,7 @@ def learn_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
         moved = join_facts(placed, merges, keys, spread_by="shape", how="left")
         renamed = F.expr(f"transform(template, (old, i) -> IF(i = {level}, nvl(merged, old), old))")
         leaves = spill(moved.withColumn("template", renamed).select(leaves.columns))
+        level += 1
     purity = (F.sum("bad") + settings.smoothing) / (F.sum("labelled") + 2 * settings.smoothing)
     purities = leaves.groupBy("host", "template").agg(purity.alias("purity"))
     return join_facts(leaves, purities, ["host", "template"], spread_by="shape").selectExpr(
@@ -115,6 +119,16 @@ def learn_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     )
 
 
+def _next_fork(leaves: DataFrame, level: int) -> int | None:
+    """The first level, from ``level`` on, at which some branch has a sibling."""
+    deep = leaves.where(F.size("template") > level)
+    deep = deep.withColumn("parent", F.slice("template", 1, level))
+    lasts = deep.groupBy("host", "parent").agg(F.max("template").alias("last"))
+    fork = "array_min(transform(template, (name, i) -> IF(name != get(last, i), i, NULL)))"
+    compared = join_facts(deep, lasts, ["host", "parent"], spread_by="shape")
+    return compared.agg(F.min(F.expr(fork))).first()[0]
+
+
 def _merges(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     """The branches of one level that join siblings, and the name of the ``merged`` branch.
 
@@ -147,11 +161,10 @@ def _merges(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     )
 
 
-def _shape(path: Column, depth: int) -> Column:
+def _shape(path: Column) -> Column:
     for pattern, wildcard in _VARIABLES.items():
         path = F.regexp_replace(path, pattern, wildcard)
-    segments = F.slice(F.array_remove(F.split(path, "/"), ""), 1, depth + 1)
-    return F.transform(segments, lambda name, level: F.when(level < depth, name).otherwise("**"))
+    return F.array_remove(F.split(path, "/"), "")
 
 
 def _ruling(rules: Sequence[Rule]) -> Column:

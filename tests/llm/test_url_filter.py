@@ -3,7 +3,7 @@
 import pytest
 
 from semgraph.llm.jobs import URL_RULES
-from semgraph.llm.url_filter import Rule, TreeSettings, judge_urls
+from semgraph.llm.url_filter import Rule, judge_urls
 from tests.llm.rows import in_order, table
 
 PAGES = "page_id bigint, url string"
@@ -25,7 +25,7 @@ def test_the_longest_fitting_rule_decides(spark):
     ]
     expected = [(number or None, *case) for number, case in enumerate(cases)] * 2
     pages = table(spark, [row[:2] for row in expected], PAGES).selectExpr("*", "1 host", "2 bad")
-    found = judge_urls(pages, URL_RULES, settings=TreeSettings(depth=2)).collect()
+    found = judge_urls(pages, URL_RULES).collect()
     assert in_order(row[:5] for row in found) == in_order((r[0], *r[2:]) for r in expected)
 
 
@@ -56,6 +56,17 @@ def test_templates_generalise_and_are_rejected_by_purity(spark, request, large):
     assert {r.host + r.path: (r.template, r.purity, r.verdict) for r in found} == unseen
 
 
+def test_pages_that_differ_only_deep_in_the_path_are_told_apart(spark):
+    stem, ends = "/a" * 40, ["posts", "ads"]
+    pages = table(spark, [(n, f"http://a.test{stem}/{ends[n % 2]}/{n}") for n in range(14)], PAGES)
+    labels = table(spark, [(n, n % 2 == 1) for n in range(12)], "page_id long, bad boolean")
+    found = sorted(judge_urls(pages, labels=labels).where("page_id >= 12").collect())
+    assert [(row.template, row.verdict) for row in found] == [
+        (f"{stem}/posts/<n>", "allow"),
+        (f"{stem}/ads/<n>", "block"),
+    ]
+
+
 def test_rules_teach_the_templates(spark):
     pages = table(spark, [(n, f"http://a.test/item/{n}") for n in range(10, 21)], PAGES)
     last = max(judge_urls(pages, [Rule("block", "test", "/item/1")]).collect())
