@@ -10,12 +10,11 @@ long as the window, *contains* it if enough of the shingles stand at their offse
    as the window, and the shingle must leave room for the rest of the window on both sides.
 4. What remains is verified on the words themselves.
 
-The benchmark is broadcast in blocks of bounded size, and the corpus is never shuffled.
+A benchmark that measures small as a whole is broadcast, and the corpus is then never shuffled. A
+larger one stays on the executors, where the same steps run as joins.
 """
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,8 @@ from pyspark.sql import functions as F
 from semgraph.llm import arrays
 from semgraph.llm.corpus import WORD_SPANS, derive, keyed_texts, share
 from semgraph.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes
-from semgraph.runtime import join_side
+from semgraph.operators.keyed import join_facts
+from semgraph.runtime import join_side, spill
 
 BENCHMARK_BLOCK_BYTES = 4 << 20
 SHINGLE_WORDS = 3
@@ -53,14 +53,10 @@ def find_contamination(
     items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text IS NOT NULL")
     items = items.distinct()
     size = items.agg(F.sum(F.octet_length("text") + arrays.ROW_BYTES)).first()[0] or 1
-    n_blocks = math.ceil(size / BENCHMARK_BLOCK_BYTES)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    found, *more = (
-        _join(texts, _Windows(items.where(block == number).toArrow(), window, containment))
-        for number in range(n_blocks)
-    )
-    if more:
-        found = _merged(found, reduce(DataFrame.union, more))
+    if size <= BENCHMARK_BLOCK_BYTES:
+        found = _join(texts, _Windows(items.toArrow(), window, containment))
+    else:
+        found = _shuffled_join(texts, _window_table(items, window, containment), window)
     return found.withColumns(
         {
             "items": F.array_sort(F.array_distinct(F.array_compact("items"))),
@@ -71,7 +67,7 @@ def find_contamination(
 
 
 class _Windows:
-    """The windows of a block of items: where each starts, its length, and the misses allowed."""
+    """The windows of a small benchmark: where each starts, its length, and the misses allowed."""
 
     def __init__(self, items: pa.Table, window: int, containment: float):
         self.item_ids = items["item_id"].combine_chunks()
@@ -146,7 +142,7 @@ class _Windows:
 
 
 def _join(texts: DataFrame, windows: _Windows) -> DataFrame:
-    """Each text with what it contains of one block of the benchmark."""
+    """Each text with what it contains of a benchmark that is broadcast."""
     block = share(texts.sparkSession, windows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,26 +171,91 @@ def _join(texts: DataFrame, windows: _Windows) -> DataFrame:
     return derive(texts, search, f"n_words bigint, hit {WORD_SPANS}, items array<string>")
 
 
-def _merged(found: DataFrame, more: DataFrame) -> DataFrame:
-    """Add the hits of the other blocks to those of the first, and fuse ranges that touch."""
-    key = F.struct("doc_id", "text_hash").alias("key")
-    extra = (
-        more.where("size(hit) > 0")
-        .groupBy(key)
-        .agg(*(F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("hit", "items")))
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by the array of its ``words``."""
+
+    def split(chunk: pa.Array) -> list[pa.Array]:
+        words = _words(chunk)
+        return [arrays.as_lists(words.take(np.arange(len(words))).cast(pa.string()), words.offsets)]
+
+    return derive(rows, split, "words array<string>")
+
+
+def _window_table(items: DataFrame, window: int, containment: float) -> DataFrame:
+    """Per window: ``item_id``, its ``passage``, the ``width`` of its shingles and its ``slack``."""
+    starts = f"explode(sequence(1, greatest(size(words) - {window} + 1, 1))) AS start"
+    size = F.size("passage") - F.col("width") + 1
+    return spill(
+        _with_words(items)
+        .where("size(words) > 0")
+        .selectExpr("*", starts)
+        .selectExpr("item_id", f"slice(words, start, {window}) AS passage")
+        .distinct()
+        .withColumn("width", F.least(F.size("passage"), F.lit(SHINGLE_WORDS)))
+        .withColumn("slack", size - F.ceil(containment * size - 1e-9))
+    )
+
+
+def _shingles(rows: DataFrame, words: str, place: str) -> DataFrame:
+    """A row for each ``shingle`` of ``width`` of the ``words``, with its ``place`` among them."""
+    return (
+        rows.where(f"size({words}) >= width")
+        .selectExpr("*", f"explode(sequence(0, size({words}) - width)) AS {place}")
+        .selectExpr("*", f"xxhash64(slice({words}, {place} + 1, width)) AS shingle")
+    )
+
+
+def _shuffled_join(texts: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """Each text with what it contains of a table of windows, however large."""
+    docs = _with_words(texts).withColumn("key", F.struct("doc_id", "text_hash"))
+    widths = F.lit(windows.agg(F.collect_set("width")).first()[0]).cast("array<int>")
+    seen = _shingles(docs.withColumn("width", F.explode(widths)), "words", "place")
+    seen = seen.selectExpr("key", "size(words) AS n_words", "place", "shingle")
+    wanted = _shingles(windows, "passage", "shift")
+    known = seen.join(join_side(wanted.select("shingle").distinct()), "shingle", "left_semi")
+    rarity = "row_number() OVER (PARTITION BY item_id, passage ORDER BY count NULLS FIRST, shift)"
+    frequencies = known.groupBy("shingle").count()
+    prefixes = (
+        join_facts(wanted, frequencies, ["shingle"], spread_by="item_id, passage", how="left")
+        .withColumn("rank", F.expr(rarity))
+        .where("rank <= slack + 1 AND count > 0")
     )
-    fused = """aggregate(array_sort(concat(hit, more_hit)), slice(hit, 1, 0), (done, span) ->
+    candidates = spill(
+        join_facts(seen, prefixes, ["shingle"], spread_by="key")
+        .where("place - shift BETWEEN 0 AND n_words - size(passage)")
+        .selectExpr("key", "place - shift AS start", *windows.columns)
+        .distinct()
+    )
+    starts = candidates.groupBy("key").agg(F.collect_set("start").alias("starts"))
+    stretches = (
+        join_facts(docs, starts, ["key"], spread_by="doc_id")
+        .selectExpr("key", "words", "explode(starts) AS start")
+        .selectExpr("key", "start", f"slice(words, start + 1, {window}) AS stretch")
+        .distinct()
+    )
+    missed = """filter(sequence(1, size(passage) - width + 1),
+        i -> slice(stretch, i, width) != slice(passage, i, width))"""
+    spans = "array_sort(collect_set(struct(start, start + size(passage) AS end)))"
+    nothing = f"CAST(array() AS {WORD_SPANS})"
+    fused = f"""aggregate(CAST({spans} AS {WORD_SPANS}), {nothing}, (done, span) ->
         IF(try_element_at(done, -1).end >= span.start,
            array_append(slice(done, 1, size(done) - 1), named_struct(
                'start', element_at(done, -1).start,
                'end', greatest(element_at(done, -1).end, span.end))),
            array_append(done, span)))"""
-    return (
-        found.select("*", key)
-        .join(join_side(extra), "key", "left")
-        .withColumn("hit", F.expr(f"coalesce({fused}, hit)"))
-        .withColumn("items", F.expr("coalesce(concat(items, more_items), items)"))
-        .select(found.columns)
+    hits = (
+        candidates.join(stretches, ["key", "start"])
+        .where(f"size({missed}) <= slack")
+        .groupBy("key")
+        .agg(F.expr(fused).alias("hit"), F.collect_set("item_id").alias("items"))
+    )
+    sized = docs.withColumn("n_words", F.size("words").cast("bigint")).drop("words")
+    return join_facts(sized, hits, ["key"], spread_by="doc_id", how="left").selectExpr(
+        "doc_id",
+        "text_hash",
+        "n_words",
+        f"coalesce(hit, {nothing}) AS hit",
+        "coalesce(items, array()) AS items",
     )
 
 

@@ -69,6 +69,18 @@ def test_hits_equal_trying_every_window_everywhere(spark, corpus, monkeypatch, s
     assert in_order(listed) == in_order(brute_force(rows, items, share))
 
 
+def test_a_large_benchmark_is_never_collected(spark, corpus, monkeypatch, nothing_is_small):
+    rows, items = corpus
+    docs, benchmark = table(spark, rows), table(spark, items, ITEMS)
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 1500)
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("rows were collected"))
+    listed = [
+        (r.doc_id, r.n_words, [p for s in r.hit for p in range(*s)], r.n_hit, r["items"], r[-1])
+        for r in find_contamination(docs, benchmark, containment=0.6).collect()
+    ]
+    assert in_order(listed) == in_order(brute_force(rows, items, 0.6))
+
+
 def test_empty_tables(spark):
     docs, benchmark = table(spark, [(1, "two words")]), table(spark, [(1, "words")], ITEMS)
     assert find_contamination(docs.limit(0), benchmark).collect() == []
