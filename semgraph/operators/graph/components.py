@@ -23,7 +23,7 @@ def connected_components(graph: Graph) -> DataFrame:
     edges = Side(
         graph.entity_edges.select("db_id", "edge_key", "src", "dst"), "edge_key", BLOCK_EDGES
     )
-    groups = _merge_blocks(combine_blocks(edges, ["db_id"], _roots, _ROOTS))
+    groups = _merge_blocks(combine_blocks(edges, ["db_id"], local_roots, _ROOTS))
     return with_group(graph, groups, "component")
 
 
@@ -32,7 +32,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     saved = measure(links.select("src", "dst"), count="count(*)")
     block = F.pmod(F.xxhash64("src", "dst"), F.lit(saved.metrics["count"] // BLOCK_EDGES + 1))
     blocks = saved.rows.withColumn("block", block).groupBy("block")
-    return _merge_blocks(blocks.applyInArrow(_roots, _ROOTS))
+    return _merge_blocks(blocks.applyInArrow(local_roots, _ROOTS))
 
 
 def with_group(graph: Graph, groups: DataFrame, name: str) -> DataFrame:
@@ -51,7 +51,7 @@ def with_group(graph: Graph, groups: DataFrame, name: str) -> DataFrame:
     return members.join(join_side(totals), "leader").drop("leader")
 
 
-def _roots(edges: pa.Table) -> pa.Table:
+def local_roots(edges: pa.Table) -> pa.Table:
     """Each vertex of some edges with the smallest vertex that they connect it to."""
     ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
     nodes, positions = np.unique(ends, return_inverse=True)
