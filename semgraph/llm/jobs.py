@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semgraph.llm import bpe, pii
+from semgraph.llm.alignment import align_tokens
 from semgraph.llm.decontamination import find_contamination
 from semgraph.llm.exact_dedup import deduplicate, in_batches
+from semgraph.llm.fill_in_middle import fill_in_middle, restored
 from semgraph.llm.near_dedup import near_duplicate_classes
 from semgraph.llm.quality import score_quality
+from semgraph.llm.simhash import simhash_components
 from semgraph.llm.substring_dedup import remove_repeated_passages
 from semgraph.llm.token_store import write_tokens
 from semgraph.llm.toxicity import score_toxicity
@@ -24,6 +27,8 @@ from semgraph.runtime import scratch_path
 from semgraph.sources.tables import Tables
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 1
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
@@ -119,6 +124,37 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, TOXIC_FROM, "evidence")
 
 
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of each document, and the smallest id that chains of near ones lead to."""
+    return simhash_components(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "format_string('%016x', fingerprint) AS fingerprint",
+        "component_id",
+        "component_size",
+    )
+
+
+def token_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    byte_level: str = BYTE_LEVEL_TOKENIZER,
+    pieces: str = PIECE_TOKENIZER,
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), byte_level, pieces)
+    digest = "IF(n_groups = 0, '', sha2(`groups`, 256)) AS groups_sha256"
+    return aligned.selectExpr("* EXCEPT (`groups`)", digest)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, and each as it is restored."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        F.expr("* EXCEPT (text)"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Tables(spark, data_dir).read_plain(name)
 

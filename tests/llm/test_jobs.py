@@ -32,8 +32,9 @@ def sha256(text):
         (jobs.repeated_passages, statements.REPEATED_PASSAGES),
         (jobs.exact_duplicates, statements.EXACT_DUPLICATES),
         (jobs.benchmark_overlap, statements.BENCHMARK_OVERLAP),
+        (jobs.infilling_examples, statements.INFILLING_EXAMPLES),
     ],
-    ids=["repeated_passages", "exact_duplicates", "benchmark_overlap"],
+    ids=["repeated_passages", "exact_duplicates", "benchmark_overlap", "infilling_examples"],
 )
 def test_job_equals_its_statement(spark, sample, job, statement):
     assert_same_table(job(spark, sample).toArrow(), run_statement(statement, sample))
