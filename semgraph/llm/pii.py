@@ -9,20 +9,28 @@ name, hardly occurs elsewhere. Following Sánchez and Batet ("C-sanitized", 2016
 of the information in an entity c. The probabilities are shares of all documents, and t occurs with
 c in each document that holds both. A term that discloses too much is generalised to its stem, or
 removed if the stem discloses too much as well.
+
+Entities and terms are paired only in texts with few entities. In *directories*, which have many,
+all that stand in just the same directories form a *class*, and only the classes are paired. The two
+counts add up to the exact one, so a directory costs about as much as its length.
 """
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.llm.corpus import texts_of
 from semgraph.llm.spans import let, matches, replaced, scan
+from semgraph.operators.blocks import SplitTable
 from semgraph.operators.keyed import join_facts
-from semgraph.runtime import measure, spill
+from semgraph.runtime import concurrently, join_side, measure, spill
 
 STEM_CHARACTERS = 3
+# A text with more entities than this is a directory.
+DIRECTORY_ENTITIES = 8
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 # Possessive repeats, and starts only where a run begins, keep matching linear and off the stack.
@@ -34,6 +42,9 @@ PATTERNS = {
 }
 _LETTERS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_LETTERS}]++"
+# A term with anything in it but small letters: a capital, a digit or a script without case.
+_NAME = rf"(?<![{_LETTERS}])[\p{{Ll}}\p{{M}}]*+[{_LETTERS}]++"
+_CLASSES = ["term_class", "entity_class"]
 
 
 def sanitise(
@@ -50,36 +61,50 @@ def sanitise(
     A term is sanitised throughout each document that holds an entity of which it discloses more
     than ``max_disclosure``, except within a masked entity. Every entity is scored, however rare,
     and repeated rows all count. To damp thin evidence, each term counts as seen in ``smoothing``
-    more documents, which hold the entity by chance only. A document without an entity never
-    changes. A null text is an empty one and has no spans.
+    more documents, which hold the entity by chance only. That is for names: terms that are part of
+    an entity, or that a text with an entity spells with more than small letters. Of N documents,
+    many have a plain word that no other has, so plain words get ``2 * N ** (1 - max_disclosure)``
+    times the smoothing, which by default just outweighs one sighting in a corpus of any size.
+
+    A document without an entity never changes. A null text is an empty one and has no spans. The
+    work on a text grows about linearly with its length.
     """
     if not 0 < max_disclosure <= 1 or smoothing < 0 or not all(protected):
         raise ValueError("a threshold is out of range, or a protected phrase is empty")
     texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    entities = _entities(F.col("text"), protected)
-    # Behind a generator, the patterns are not matched a second time for the filter that follows.
-    found = texts.select("*", F.explode(F.array(entities)).alias("found"))
-    revealing = _revealing_terms(texts, _bearers(found), max_disclosure, smoothing)
-    judged = join_facts(texts, revealing, ["digest"], spread_by="doc_id", how="left")
+    bearers = _bearers(texts, protected)
+    exposed = _exposed_terms(texts, bearers, _Disclosure(texts.count(), max_disclosure, smoothing))
 
     def masked(entity: Column) -> Column:
         return _span(entity["kind"], entity, F.format_string("[%s]", F.upper(entity["kind"])))
 
-    def treated(word: Column) -> Column:
-        return _span(F.lit("term"), word, F.try_element_at("treatments", F.lower(word["value"])))
+    def with_terms(masks: Column) -> Column:
+        both = F.concat(masks, _unmasked(F.col("terms"), masks))
+        return F.when(F.col("terms").isNull(), masks).otherwise(both)
 
-    words = F.transform(matches(F.col("text"), _TERM), treated)
-    terms = F.filter(words, lambda span: span["replacement"].isNotNull())
-    spans = let(
-        F.transform(entities, masked),
-        lambda masks: F.when(F.col("treatments").isNull(), masks).otherwise(
-            F.concat(masks, _unmasked(terms, masks))
-        ),
+    findings = bearers.join(_term_spans(bearers, _treatments(exposed)), "bearer", "left").select(
+        "digest", let(F.transform("found", masked), with_terms).alias("spans")
     )
-    marked = judged.select("doc_id", spans.alias("spans"), "text")
+    judged = join_facts(texts, findings, ["digest"], spread_by="doc_id", how="left")
+    marked = judged.selectExpr("doc_id", "nvl(spans, array()) AS spans", "text")
     return marked.withColumn("text", replaced(F.col("text"), F.col("spans")))
 
 
+class _Disclosure(NamedTuple):
+    """The test of terms, on rows that have their number of documents ``n_term`` and ``is_name``."""
+
+    documents: int
+    limit: float
+    smoothing: float
+
+    def exceeded(self, n_both: str, n_entity: str) -> Column:
+        """From SQL for the documents that hold both the term and an entity, and the entity."""
+        caution = F.when(F.col("is_name"), 1.0).otherwise(2 * self.documents ** (1 - self.limit))
+        prior, unseen = F.expr(n_entity) / self.documents, self.smoothing * caution
+        posterior = (F.expr(n_both) + unseen * prior) / (F.col("n_term") + unseen)
+        return posterior > F.pow(prior, 1 - self.limit)
+
+
 def _span(kind: Column, place: Column, replacement: Column) -> Column:
     ends = (place[name].alias(name) for name in ("start", "end"))
     return F.struct(kind.alias("kind"), *ends, replacement.alias("replacement"))
@@ -144,76 +169,135 @@ def _terms_and_stems(text: Column) -> Column:
     return let(terms, lambda each: F.concat(each, F.array_distinct(F.transform(each, _stem))))
 
 
-def _bearers(found: DataFrame) -> DataFrame:
-    """Per distinct text with an entity: ``digest``, ``entities``, ``terms`` and ``copies``."""
+def _bearers(texts: DataFrame, protected: Sequence[str]) -> DataFrame:
+    """Each distinct text in which something is ``found``, with its ``entities`` and ``copies``."""
+    # Behind a generator, the patterns are not matched a second time for the filter that follows.
+    found = F.explode(F.array(_entities(F.col("text"), protected))).alias("found")
     names = F.transform("found", lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"])))
-    bearers = found.where("size(found) > 0").select(
-        "digest",
-        F.array_distinct(names).alias("entities"),
-        _terms_and_stems(F.col("text")).alias("terms"),
+    return spill(
+        texts.select("digest", "text", found)
+        .where("size(found) > 0")
+        .groupBy("digest", "text", "found")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("entities", F.array_distinct(names))
+        .withColumn("in_directory", F.size("entities") > DIRECTORY_ENTITIES)
+        .withColumn("bearer", F.monotonically_increasing_id())
     )
-    return spill(bearers.groupBy(*bearers.columns).agg(F.count("*").alias("copies")))
 
 
-def _holders(bearers: DataFrame) -> DataFrame:
-    """Each ``entity``, its number of documents ``n_entity``, and the ``digest`` of each of them.
+def _class() -> Column:
+    """An aggregate: the 128-bit fingerprint of the directories among some bearers, if any."""
+    halves = (f"bit_xor(xxhash64({seed}, bearer)) FILTER (WHERE in_directory)" for seed in (0, 1))
+    return F.expr(" || ':' || ".join(f"hex({half})" for half in halves))
 
-    Entities that stand in just the same texts are disclosed by the same terms, so one speaks for
-    all. Otherwise a directory would pair each of its addresses with each of its names.
-    """
-    held = bearers.select("digest", "copies", F.explode("entities").alias("entity"))
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
-    entities = (
-        held.groupBy("entity")
-        .agg(F.sum("copies").alias("n_entity"), fingerprint.alias("texts"))
-        .groupBy("texts", "n_entity")
-        .agg(F.min("entity").alias("entity"))
+
+def _held_entities(bearers: DataFrame) -> DataFrame:
+    """Each ``entity`` of each bearer, with its number of documents ``n_entity`` and its class."""
+    held = bearers.select("bearer", "copies", "in_directory", F.explode("entities").alias("entity"))
+    facts = held.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), _class().alias("entity_class")
     )
-    return join_facts(held.drop("copies"), entities.drop("texts"), ["entity"], spread_by="digest")
+    return spill(join_facts(held, facts, ["entity"], spread_by="bearer"))
 
 
-def _frequencies(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many of all documents each term occurs. A few terms are picked before counting."""
-    wanted = measure(terms)
-    occurrences = texts.select(F.explode(_terms_and_stems(F.col("text"))).alias("term"))
+def _suspect_terms(texts: DataFrame, bearers: DataFrame, disclosure: _Disclosure) -> DataFrame:
+    """Each ``term`` of each bearer that would give away an entity of just the same bearers.
+
+    No entity can be disclosed more than that one, so the other terms are harmless.
+    """
+    terms = F.explode(_terms_and_stems(F.col("text"))).alias("term")
+    words = bearers.select("bearer", "copies", "in_directory", terms)
+    spelled = F.concat(
+        F.regexp_extract_all("text", F.lit(_NAME), 0),
+        F.regexp_extract_all(F.array_join("found.value", " "), F.lit(_TERM), 0),
+    )
+    names = bearers.select(F.explode(spelled).alias("name")).selectExpr("lower(name) AS term")
+    wanted = measure(
+        words.unionByName(names, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(
+            F.sum("copies").alias("n_beside"),
+            F.expr("bool_or(bearer IS NULL) OR endswith(term, '*') AS is_name"),
+            _class().alias("term_class"),
+        )
+    )
+    occurrences = texts.select(terms)
     if wanted.is_small:
         occurrences = occurrences.join(wanted.for_join, "term", "left_semi")
     counts = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
-    return counts.join(wanted.for_join, "term", "left_semi")
+    facts = counts.join(wanted.for_join, "term").where(disclosure.exceeded("n_beside", "n_beside"))
+    return spill(join_facts(words.drop("copies"), facts, ["term"], spread_by="bearer"))
 
 
-def _revealing_terms(
-    texts: DataFrame, bearers: DataFrame, max_disclosure: float, smoothing: float
-) -> DataFrame:
-    """Per ``digest`` of a text that needs any, the map of ``treatments`` of its terms."""
-    prior = F.col("n_entity") / texts.count()
-
-    def discloses(n_both: Column) -> Column:
-        posterior = (n_both + smoothing * prior) / (F.col("n_term") + smoothing)
-        return posterior > F.pow(prior, 1 - max_disclosure)
-
-    words = bearers.select("digest", "copies", F.explode("terms").alias("term"))
-    frequencies = _frequencies(texts, words.select("term").distinct())
-    counted = join_facts(words, frequencies, ["term"], spread_by="digest")
-    pairs = counted.join(_holders(bearers), "digest")
-    # A pair need not be counted if it would be harmless even when together as often as possible.
-    together = spill(pairs.where(discloses(F.least("n_entity", "n_term"))))
-    risky = (
-        together.groupBy("entity", "n_entity", "term", "n_term")
-        .agg(F.sum("copies").alias("n_both"))
-        .where(discloses(F.col("n_both")))
-        .select("entity", "term")
+def _exposed_terms(texts: DataFrame, bearers: DataFrame, disclosure: _Disclosure) -> DataFrame:
+    """(``bearer``, ``term``) wherever a term discloses too much of an entity of the same text."""
+    entities, terms = concurrently(
+        texts.sparkSession,
+        lambda: _held_entities(bearers),
+        lambda: _suspect_terms(texts, bearers, disclosure),
     )
-    exposed = join_facts(together, risky, ["entity", "term"], spread_by="digest")
-    exposed = exposed.select("digest", "term").distinct()
+    listed = terms.where("in_directory")
+    pairs = terms.where("NOT in_directory").join(entities, ["bearer", "in_directory"])
+    pairs, meetings = concurrently(
+        texts.sparkSession,
+        lambda: spill(pairs.where(disclosure.exceeded("least(n_entity, n_beside)", "n_entity"))),
+        lambda: _meetings(entities.where("in_directory"), listed),
+    )
+    overlaps = measure(meetings.groupBy(*_CLASSES).agg(F.sum("copies").alias("n_listed")))
+    counted = pairs.groupBy("entity", "n_entity", "term", "n_term", "is_name", *_CLASSES).agg(
+        F.sum("copies").alias("n_paired")
+    )
+    risky = measure(
+        join_facts(counted, overlaps, _CLASSES, spread_by="entity, term", how="left")
+        .where(disclosure.exceeded("n_paired + nvl(n_listed, 0)", "n_entity"))
+        .select("entity", "term", *_CLASSES)
+    )
+    paired = join_facts(pairs.drop(*_CLASSES), risky, ["entity", "term"], spread_by="bearer")
+    also_listed = risky.rows.drop("entity").dropna().distinct().join(meetings, _CLASSES)
+    # Of the entities that a term meets equally often, it discloses most of the rarest.
+    rarest = (
+        join_facts(meetings, overlaps, _CLASSES, spread_by="bearer")
+        .groupBy("bearer", "term_class", "n_listed")
+        .agg(F.min("n_entity").alias("n_entity"))
+    )
+    only_listed = listed.join(rarest, ["bearer", "term_class"]).where(
+        disclosure.exceeded("n_listed", "n_entity")
+    )
+    first, second, third = (part["bearer", "term"] for part in (paired, also_listed, only_listed))
+    return spill(first.union(second).union(third).distinct())
+
+
+def _meetings(entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per directory, each class of its terms with the rarest entity of each class of entities."""
+    classes = entities.groupBy("bearer", "copies", "entity_class").agg(
+        F.min("n_entity").alias("n_entity")
+    )
+    meeting = SplitTable(classes, ["bearer"], "entity_class")
+    return spill(meeting.join(terms.select("bearer", "term_class").distinct()))
+
+
+def _treatments(exposed: DataFrame) -> DataFrame:
+    """The ``replacement`` of each exposed ``term`` of a ``bearer``: its stem, if that is safe."""
     is_stem = F.col("term").endswith("*")
-    stems = exposed.where(is_stem).selectExpr("digest", "term AS stem", "true AS tells")
+    stems = exposed.where(is_stem).selectExpr("bearer", "term AS stem", "true AS tells")
     harmless = F.col("tells").isNull() & (F.length("term") > STEM_CHARACTERS)
-    treatment = F.struct("term", F.when(harmless, F.col("stem")).otherwise("[REMOVED]"))
+    replacement = F.when(harmless, F.col("stem")).otherwise("[REMOVED]")
     return (
         exposed.where(~is_stem)
         .withColumn("stem", _stem(F.col("term")))
-        .join(stems, ["digest", "stem"], "left")
-        .groupBy("digest")
-        .agg(F.map_from_entries(F.collect_list(treatment)).alias("treatments"))
+        .join(stems, ["bearer", "stem"], "left")
+        .select("bearer", "term", replacement.alias("replacement"))
+    )
+
+
+def _term_spans(bearers: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Per ``bearer`` that has any, the spans of its treated ``terms``: at most one per word."""
+    affected = bearers.join(join_side(treatments.select("bearer").distinct()), "bearer")
+    words = affected.select("bearer", F.inline(matches(F.col("text"), _TERM)))
+    span = F.struct(F.lit("term").alias("kind"), "start", "end", "replacement")
+    return (
+        words.withColumn("term", F.lower("value"))
+        .join(join_side(treatments), ["bearer", "term"])
+        .groupBy("bearer")
+        .agg(F.collect_list(span).alias("terms"))
     )

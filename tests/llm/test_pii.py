@@ -98,23 +98,43 @@ def test_an_entity_of_a_single_text_is_scored(spark):
     )
 
 
-def test_terms_equal_scoring_every_pair_over_whole_texts(spark):
+def test_a_plain_word_needs_more_evidence_than_a_name(spark):
+    rows = [(0, "Ask Hermit or quill about xenon at ivy.quill@mail.example")]
+    rows += [(n, f"{n} zinc at z@mail.example") for n in range(1, 9)]
+    rows += [(n, f"ask or about at {n % 9}") for n in range(10, 200)]
+    assert [row.text for row in sorted(sanitise(table(spark, rows)).collect())[:2]] == [
+        "Ask [REMOVED] or [REMOVED] about xenon at [EMAIL]",
+        "1 [REMOVED] at [EMAIL]",
+    ]
+
+
+@pytest.mark.parametrize("directory_entities", [pii.DIRECTORY_ENTITIES, 2])
+def test_terms_equal_scoring_every_pair_over_whole_texts(spark, monkeypatch, directory_entities):
+    monkeypatch.setattr(pii, "DIRECTORY_ENTITIES", directory_entities)
     rng = random.Random(3)
     texts = [prose(rng, 80, 3000) for _ in range(200)]
     for number, words in enumerate(texts[:60]):
         for person in {number % 25, rng.randrange(50)}:
             words[:] = [f"n{person}ame", *words, f"n{person}ame@mail.example", f"192.0.2.{person}"]
-    rows = [*enumerate(map(" ".join, texts + texts[:5]))]
-    holders = defaultdict(set)
+    for first in (20, 40, 45):
+        texts.append([f"Name{n} plain n{n}ame@mail.example" for n in range(first, first + 20)])
+    rows = [*enumerate(map(" ".join, texts + texts[:5] + texts[-1:]))]
+    holders, names = defaultdict(set), set()
     for doc_id, text in rows:
         entities = [(kind, text[start:end]) for kind, start, end in plain_spans(text)]
         words = re.findall(r"\w+", text)
+        names.update(word for word in words if entities and not all(map(str.islower, word)))
+        names.update(part for _, value in entities for part in re.findall(r"\w+", value))
+        words = [word.lower() for word in words]
         for key in (*entities, *words, *(f"{word[:3]}*" for word in words)):
             holders[key].add(doc_id)
+    names = {name.lower() for name in names}
 
     def discloses(term, entity):
         prior = len(holders[entity]) / len(rows)
-        posterior = (len(holders[term] & holders[entity]) + prior / 2) / (len(holders[term]) + 0.5)
+        unseen = 0.5 if term in names or term.endswith("*") else len(rows) ** 0.1
+        both = len(holders[term] & holders[entity])
+        posterior = (both + unseen * prior) / (len(holders[term]) + unseen)
         return math.log(posterior / prior) / -math.log(prior) > 0.9
 
     def term_spans(text):
@@ -122,8 +142,8 @@ def test_terms_equal_scoring_every_pair_over_whole_texts(spark):
         entities = [(kind, text[start:end]) for kind, start, end in masks]
         for word in re.finditer(r"\w+", text):
             hidden = any(start <= word.start() and word.end() <= end for _, start, end in masks)
-            if not hidden and any(discloses(word[0], entity) for entity in entities):
-                stem = f"{word[0][:3]}*"
+            if not hidden and any(discloses(word[0].lower(), entity) for entity in entities):
+                stem = f"{word[0][:3].lower()}*"
                 removed = len(word[0]) <= 3 or any(discloses(stem, entity) for entity in entities)
                 yield "term", *word.span(), "[REMOVED]" if removed else stem
 
@@ -133,11 +153,23 @@ def test_terms_equal_scoring_every_pair_over_whole_texts(spark):
     assert all(expected[doc_id][0][1] == 0 for doc_id in range(60))
 
 
+def test_directories_and_long_texts_cost_as_much_as_their_length(spark, monkeypatch):
+    people, rare_words = 5000, 200_000
+    entries = [f"Person{n} p{n}@mail.example" for n in range(people)]
+    rows = [*enumerate(entries), (-1, ", ".join(entries)), (-2, "; ".join(entries))]
+    rows.append((-3, "l@mail.example " + " ".join(f"Rare{n}" for n in range(rare_words))))
+    steps, spill = [], pii.spill
+    monkeypatch.setattr(pii, "spill", lambda step: steps.append(kept := spill(step)) or kept)
+    found = dict(sanitise(table(spark, rows)).selectExpr("doc_id", "size(spans)").collect())
+    assert [found[n] for n in (0, -1, -2, -3)] == [2, 2 * people, 2 * people, 1 + rare_words]
+    assert max(step.count() for step in steps) < rare_words + 20 * people
+
+
 def test_no_step_runs_python(spark, sample, monkeypatch, capsys):
     def explained(step):
         def run(*given, **options):
             for frame in given[:2]:
-                frame.explain()
+                getattr(frame, "rows", frame).explain()
             return step(*given, **options)
 
         return run
