@@ -22,7 +22,7 @@ from semgraph.llm.simhash import simhash_components
 from semgraph.llm.substring_dedup import remove_repeated_passages
 from semgraph.llm.token_store import write_tokens
 from semgraph.llm.toxicity import score_toxicity
-from semgraph.llm.url_filter import Rule, judge_urls
+from semgraph.llm.url_filter import Rule, is_thin, judge_urls
 from semgraph.runtime import scratch_path
 from semgraph.sources.tables import Tables
 
@@ -77,8 +77,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page, by ``URL_RULES`` and the templates learnt from them."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether to allow or block each page, by ``URL_RULES`` or by how thin its like are."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, is_thin())
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

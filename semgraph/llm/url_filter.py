@@ -5,25 +5,40 @@ level by level, many rare siblings collapse into the wildcard ``*``, and labelle
 shares of bad pages cannot be told apart merge into one branch, whose subtrees merge with them.
 A template is rejected if its smoothed share of bad labels, its *purity*, is high.
 
-The tree is a table of counts per path shape, so a large host is never gathered in one place.
+The tree is a table of counts per path shape. A host that fits a task is grown there, to any depth.
+A larger one takes a level at a time by joins, until its subtrees fit, and is never gathered.
 """
 
+import math
 import string
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.operators.keyed import join_facts
-from semgraph.runtime import spill
+from semgraph.runtime import measure, spill
 
+# A subtree of up to this many path segments is grown in a task, bundled with others to that size.
+TASK_SEGMENTS = 200_000
+
+_COUNTS = ("pages", "labelled", "bad")
 # Parts of a path that are variable by their looks, and their wildcards.
 _VARIABLES = {
     r"(?i)\b(?=[a-f-]{0,40}+[0-9])[0-9a-f]{8}[0-9a-f-]{8,}+\b": "<id>",
     r"[0-9]+": "<n>",
 }
+# The parts of a web page that are not its own text: furniture, comments, tags and entities.
+_MARKUP = (
+    r"(?is)<(head|script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    r"|<[^<>]*+>|&#?\w++;"
+)
+_WORD = r"\p{IsIdeographic}|[\p{L}\p{M}&&\P{IsIdeographic}]++"
 
 
 class Rule(NamedTuple):
@@ -50,32 +65,39 @@ class TreeSettings:
     smoothing: float = 1.0
     min_purity: float = 0.85
 
+    def __post_init__(self):
+        if min(self.min_support, self.min_variants) < 1 or self.smoothing <= 0:
+            raise ValueError("min_support, min_variants and smoothing must be positive")
+
 
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = (),
-    labels: DataFrame | None = None,
+    labels: DataFrame | Column | None = None,
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
 
     The longest fitting rule decides, and of equally long ones a block. Other pages are judged by
-    their templates. These learn from ``labels`` (``page_id``, ``bad``) and, for pages that have
-    none, from the verdicts of the rules; a page is bad if any of its labels says so.
+    their templates. These learn from ``labels`` and, for pages that have none, from the verdicts
+    of the rules. ``labels`` is a table (``page_id``, ``bad``), by which a page is bad if any of its
+    rows says so, or a test of the page's own columns, such as ``is_thin``.
 
-    Only ``page_id`` and ``url`` are read. A null URL, or one without '://', has an empty host and
-    path. A template without labels is allowed. Repeated rows are all counted and returned.
+    Otherwise only ``page_id`` and ``url`` are read. A null URL, or one without '://', has an empty
+    host and path; a very long one counts to its last segment. A template without labels is
+    allowed. Repeated rows are all counted and returned.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("the verdict of a rule must be 'allow' or 'block'")
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    located = pages.select("page_id", host.alias("host"), path.alias("path")).withColumns(
+    own = (labels if isinstance(labels, Column) else F.lit(None)).cast("boolean").alias("own")
+    located = pages.select("page_id", host.alias("host"), path.alias("path"), own).withColumns(
         {"ruling": _ruling(rules), "shape": _shape(F.col("path"))}
     )
-    bad, taught = F.col("ruling.verdict") == "block", located
-    if labels is not None:
+    bad, taught = F.coalesce("own", F.col("ruling.verdict") == "block"), located
+    if isinstance(labels, DataFrame):
         given = labels.groupBy("page_id").agg(F.expr("bool_or(boolean(bad)) AS bad"))
         taught = join_facts(located, given, ["page_id"], spread_by="path", how="left")
         bad = F.coalesce("bad", bad)
@@ -95,23 +117,31 @@ def judge_urls(
     )
 
 
+def is_thin(html: str = "html", min_words: int = 50) -> Column:
+    """A label that needs no annotator: the page's own text has too few distinct words of letters.
+
+    That covers stubs, error pages and keyword stuffing. It is null for a page without HTML.
+    """
+    text = F.lower(F.regexp_replace(F.col(html).cast("string"), _MARKUP, " "))
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.array_size(F.array_distinct(words)) < min_words
+
+
 def learn_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template`` and ``purity`` of each (``host``, ``shape``), from its counts of pages."""
-    leaves = spill(shapes.withColumn("template", F.col("shape")))
-    depth, level = leaves.agg(F.max(F.size("shape"))).first()[0] or 0, 0
-    while level < depth:
+    leaves, level, grown = spill(shapes.withColumn("template", F.col("shape"))), 0, []
+    while True:
+        placed = leaves.withColumn("parent", F.slice("template", 1, level))
+        fitting, large = _grow_what_fits(placed, level, settings)
+        grown.append(fitting)
+        if large is None:
+            break
         # Unless a lone branch can become a wildcard, only levels with siblings change anything.
-        if settings.min_variants > 1 and (level := _next_fork(leaves, level)) is None:
+        if settings.min_variants > 1 and (level := _next_fork(large, level)) is None:
+            grown.append(large)
             break
-        placed = leaves.withColumns(
-            {"parent": F.slice("template", 1, level), "segment": F.get("template", level)}
-        )
-        merges = _merges(placed.where("segment IS NOT NULL"), settings)
-        keys = ["host", "parent", "segment"]
-        moved = join_facts(placed, merges, keys, spread_by="shape", how="left")
-        renamed = F.expr(f"transform(template, (old, i) -> IF(i = {level}, nvl(merged, old), old))")
-        leaves = spill(moved.withColumn("template", renamed).select(leaves.columns))
-        level += 1
+        leaves, level = _grow_level(large, level, settings), level + 1
+    leaves = spill(reduce(DataFrame.unionByName, grown))
     purity = (F.sum("bad") + settings.smoothing) / (F.sum("labelled") + 2 * settings.smoothing)
     purities = leaves.groupBy("host", "template").agg(purity.alias("purity"))
     return join_facts(leaves, purities, ["host", "template"], spread_by="shape").selectExpr(
@@ -119,6 +149,91 @@ def learn_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     )
 
 
+def _grow_what_fits(
+    leaves: DataFrame, level: int, settings: TreeSettings
+) -> tuple[DataFrame, DataFrame | None]:
+    """The finished leaves of the subtrees that fit a task, and the other leaves, if any."""
+    subtree, too_large = ["host", "parent"], f"segments > {TASK_SEGMENTS} AND open"
+    sizes = leaves.groupBy(*subtree).agg(
+        F.expr("sum(size(template) + 1) AS segments"),
+        F.expr(f"max(size(template)) > {level} AS open"),
+    )
+    sizes = measure(sizes, too_large, segments="nvl(sum(segments), 0)")
+    crowded, large = sizes.where(too_large).project(*subtree, "true AS is_large"), None
+    if not crowded.is_empty:
+        marked = spill(join_facts(leaves, crowded, subtree, spread_by="shape", how="left"))
+        leaves = marked.where("is_large IS NULL").drop("is_large")
+        large = marked.where("is_large").drop("is_large", "parent")
+    bundle = f"pmod(xxhash64(host, parent), {sizes.metrics['segments'] // TASK_SEGMENTS + 1})"
+    ended = leaves.where(F.size("template") <= level).drop("parent")
+    bundles = leaves.where(F.size("template") > level).groupBy(F.expr(bundle))
+    return ended.union(bundles.applyInArrow(_grower(level, settings), ended.schema)), large
+
+
+def _grower(top: int, settings: TreeSettings) -> Callable[[pa.Table], pa.Table]:
+    """Takes whole subtrees, which begin at the level ``top``, through all their levels."""
+
+    def grow(leaves: pa.Table) -> pa.Table:
+        rows = leaves.to_pylist()
+        subtrees = _grouped(rows, lambda row: (row["host"], *row["parent"]))
+        pending = [(top, subtree) for subtree in subtrees.values()]
+        while pending:
+            level, subtree = pending.pop()
+            deeper = [row for row in subtree if len(row["template"]) > level]
+            segment_of = partial(_segment, level)
+            branches = _grouped(deeper, segment_of)
+            for segment, merged in _merged_siblings(branches, settings).items():
+                for row in branches[segment]:
+                    row["template"][level] = merged
+            pending += [(level + 1, branch) for branch in _grouped(deeper, segment_of).values()]
+        return pa.Table.from_pylist(rows, leaves.schema).drop_columns("parent")
+
+    return grow
+
+
+def _segment(level: int, leaf: dict) -> str:
+    return leaf["template"][level]
+
+
+def _grouped(items: Iterable, key: Callable[..., Hashable]) -> dict[Hashable, list]:
+    groups = defaultdict(list)
+    for item in items:
+        groups[key(item)].append(item)
+    return groups
+
+
+def _merged_siblings(branches: dict[str, list[dict]], settings: TreeSettings) -> dict[str, str]:
+    """What ``_merges`` gives for the children of one parent."""
+    camps, merged = defaultdict(list), {}
+    for segment, rows in branches.items():
+        pages, labelled, bad = (sum(row[count] for row in rows) for count in _COUNTS)
+        if pages < settings.min_support:
+            camps["rare"].append(segment)
+        elif labelled >= settings.min_support:
+            camps[2 * bad > labelled].append((segment, labelled, bad))
+    if len(rare := camps.pop("rare", [])) >= settings.min_variants:
+        merged = dict.fromkeys(rare, "*")
+    for camp in (camp for camp in camps.values() if len(camp) > 1):
+        segments, labels, bad_labels = zip(*camp)
+        pooled, name = sum(labels), f"{{{min(segments)},...}}"
+        rate = sum(bad_labels) / pooled
+        for segment, labelled, bad in camp:
+            variance = labelled * rate * (1 - rate) * (1 - labelled / pooled)
+            if abs(bad - labelled * rate) <= settings.max_z * math.sqrt(variance):
+                merged[segment] = name
+    return merged
+
+
+def _grow_level(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+    placed = leaves.withColumns(
+        {"parent": F.slice("template", 1, level), "segment": F.get("template", level)}
+    )
+    merges = _merges(placed.where("segment IS NOT NULL"), settings)
+    moved = join_facts(placed, merges, ["host", "parent", "segment"], spread_by="shape", how="left")
+    renamed = F.expr(f"transform(template, (old, i) -> IF(i = {level}, nvl(merged, old), old))")
+    return spill(moved.withColumn("template", renamed).select(leaves.columns))
+
+
 def _next_fork(leaves: DataFrame, level: int) -> int | None:
     """The first level, from ``level`` on, at which some branch has a sibling."""
     deep = leaves.where(F.size("template") > level)
@@ -140,7 +255,7 @@ def _merges(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
                     WHEN 2 * bad > labelled THEN 'bad' ELSE 'good' END"""
     branches = (
         leaves.groupBy("host", "parent", "segment")
-        .agg(*(F.sum(count).alias(count) for count in ("pages", "labelled", "bad")))
+        .agg(*(F.sum(count).alias(count) for count in _COUNTS))
         .withColumn("camp", F.expr(camp))
         .where("camp IS NOT NULL")
     )

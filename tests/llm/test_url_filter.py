@@ -1,10 +1,16 @@
 """All hosts and paths here are made up for the test."""
 
+import math
+import random
+import re
+
 import pytest
 
+from semgraph.llm import jobs, url_filter
 from semgraph.llm.jobs import URL_RULES
 from semgraph.llm.url_filter import Rule, judge_urls
 from tests.llm.rows import in_order, table
+from tests.tables import rows_of
 
 PAGES = "page_id bigint, url string"
 
@@ -30,8 +36,9 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_templates_generalise_and_are_rejected_by_purity(spark, request, large):
+def test_templates_generalise_and_are_rejected_by_purity(spark, request, monkeypatch, large):
     if large:
+        monkeypatch.setattr(url_filter, "TASK_SEGMENTS", 30)
         request.getfixturevalue("nothing_is_small")
     names = ["ash", "birch", "cedar", "elm", "fir", "oak", "pine", "yew", "larch", "lime"]
     known = [(f"a.test/user/{name}/ads", True) for name in names]
@@ -67,6 +74,82 @@ def test_pages_that_differ_only_deep_in_the_path_are_told_apart(spark):
     ]
 
 
+def plain_tree(pages, template=()):
+    """Each (id, segments, label) of one host with its template and purity, by recursion."""
+
+    def tally(members):
+        known = [bad for *_, bad in members if bad is not None]
+        return len(known), sum(known)
+
+    ended, children = [page for page in pages if not page[1]], {}
+    labelled, bad = tally(ended)
+    yield from ((id_, "/" + "/".join(template), (bad + 1) / (labelled + 2)) for id_, *_ in ended)
+    for id_, segments, label in (page for page in pages if page[1]):
+        children.setdefault(segments[0], []).append((id_, segments[1:], label))
+    rare = [name for name in children if len(children[name]) < 5]
+    renamed, merged = dict.fromkeys(rare if len(rare) >= 8 else [], "*"), {}
+    tallies = {name: tally(members) for name, members in children.items()}
+    for side in (False, True):
+        camp = {name: (n, b) for name, (n, b) in tallies.items() if n >= 5 and (b > n / 2) == side}
+        total, all_bad = (sum(counts[part] for counts in camp.values()) for part in (0, 1))
+        for name, (n, b) in camp.items() if len(camp) > 1 else ():
+            error = math.sqrt(all_bad / total * (1 - all_bad / total) * (1 / n + 1 / (total - n)))
+            if abs(b / n - (all_bad - b) / (total - n)) <= 2 * error:
+                renamed[name] = f"{{{min(camp)},...}}"
+    for name, members in children.items():
+        merged.setdefault(renamed.get(name, name), []).extend(members)
+    for name, members in merged.items():
+        yield from plain_tree(members, (*template, name))
+
+
+@pytest.mark.parametrize("task_segments", [url_filter.TASK_SEGMENTS, 400])
+def test_templates_equal_those_of_a_plain_tree(spark, monkeypatch, task_segments):
+    monkeypatch.setattr(url_filter, "TASK_SEGMENTS", task_segments)
+    rng, letters, hosts = random.Random(2), "abcdefghijklmnopqrstuvwxyzé", {"a": [], "b": []}
+    for id_ in range(1500):
+        segments = rng.choices(letters, [n**-1.5 for n in range(1, 28)], k=rng.randrange(4))
+        bad = rng.random() < (0.95 if "b" in segments else 0.1) if id_ % 4 else None
+        hosts["a" if id_ % 7 else "b"].append((id_, segments, bad))
+    rows = [(n, f"x://{host}/{'/'.join(s)}", bad) for host in hosts for n, s, bad in hosts[host]]
+    pages = table(spark, rows, f"{PAGES}, spam boolean")
+    found = judge_urls(pages, labels=pages["spam"]).collect()
+    expected = sorted(row for own in hosts.values() for row in plain_tree(own))
+    assert sorted((row.page_id, row.template, row.purity) for row in found) == expected
+    assert all(any(mark in row.template for row in found) for mark in "*{")
+    assert {row.verdict for row in found} == {"allow", "block"}
+
+
+def test_a_crawler_trap_costs_no_step_per_level(spark, monkeypatch):
+    steps, spill = [], url_filter.spill
+    monkeypatch.setattr(url_filter, "spill", lambda rows: steps.append(rows) or spill(rows))
+    trap = [(n, f"http://a.test{'/on' * n}/off") for n in range(200)]
+    assert judge_urls(table(spark, trap, PAGES)).count() == 200 and len(steps) == 2
+
+
+def test_the_job_blocks_templates_of_thin_pages(spark, tmp_path):
+    words = " ".join(a + b for a in "abcdefgh" for b in "abcdefgh")
+    full, thin = f"<p>{words}</p>", f"<NAV>{words}</NAV><!-- {words} -->gone &amp; <script>{words}"
+    rows = [(n, f"http://a.test/tag/{n}", thin) for n in range(20)]
+    rows += [(n, f"http://a.test/post/{n}", full) for n in range(20, 40)]
+    rows += [(40, "http://a.test/tag/40", full), (41, "http://a.test/post/41", thin)]
+    rows += [(42, "http://a.test/tag/42", None), (43, "http://a.test/post/43", "<" * 200_000)]
+    table(spark, rows, f"{PAGES}, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    blocked = jobs.url_verdicts(spark, tmp_path).where("verdict = 'block'").collect()
+    assert sorted(row.page_id for row in blocked) == [*range(20), 40, 42]
+
+
+def test_the_job_on_realistic_pages(spark, sample):
+    found = {row.page_id: row for row in jobs.url_verdicts(spark, sample).collect()}
+    for page in rows_of(sample, "pages"):
+        host, path = re.search("://([^/?#]*)([^?#]*)", f"{page.url}#://").groups()
+        fitting = [r for r in URL_RULES if f".{host.lower()}".endswith(f".{r.host}")]
+        fitting = [(r.host + r.path, r.verdict) for r in fitting if path.startswith(r.path)]
+        learnt = None, "block" if found[page.page_id].purity >= 0.85 else "allow"
+        ruling = max(fitting, key=lambda rule: len(rule[0]), default=learnt)
+        assert found[page.page_id][1:5] == (host.lower(), path, *ruling)
+    assert len({row.purity for row in found.values() if row.rule is None}) > 5
+
+
 def test_rules_teach_the_templates(spark):
     pages = table(spark, [(n, f"http://a.test/item/{n}") for n in range(10, 21)], PAGES)
     last = max(judge_urls(pages, [Rule("block", "test", "/item/1")]).collect())
