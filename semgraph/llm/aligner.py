@@ -16,17 +16,17 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from semgraph.llm import arrays
-from semgraph.llm.words import WHITE_SPACE
+from semgraph.llm.word_cache import LATIN_LETTERS, Memo
+from semgraph.llm.words import WHITE_SPACE, Words
 
 IN_A, CLOSES_A, IN_B, CLOSES_B = range(4)
-# What a worker remembers of the segments that it has aligned, and what an entry costs besides.
-CACHE_BYTES = 96 << 20
-ENTRY_BYTES = 140
 
 # Stands for a segment whose bytes one of the tokenizers does not give back.
 _LOSSY = -1
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# In UTF-8, the accented letters of Latin-1 begin with this byte.
+_LATIN_LEAD = 0xC3
 # Any normalisation of case, white space or Unicode forms would change this text.
 _DELICATE_TEXT = "  Aa\t\n  ﬁ é é \x01  "
 
@@ -40,7 +40,6 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: str):
         self._a_file, self._b_file = _read(byte_level).decode(), _read(pieces)
-        self._known, self._known_bytes = {}, 0
 
     def align(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all texts, with a space put before each, and the offsets of the texts.
@@ -49,13 +48,15 @@ class Aligner:
         """
         spaced = pc.binary_join_element_wise(b"", texts.cast(pa.binary()), b" ")
         data, offsets = arrays.from_binary(spaced)
-        begins = np.ones(len(data) + 1, bool)
-        begins[1:-1] = self._cuts.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        contexts = data[:-1].astype(np.uint32) << 8 | data[1:]
+        contexts[np.flatnonzero(data[:-2] == _LATIN_LEAD) + 1] += 1 << 16
+        begins = np.pad(self._cuts.take(contexts), 1)
         begins[offsets] = True
-        starts = np.flatnonzero(begins)
-        segments = arrays.as_binary(data, starts).dictionary_encode()
-        packed, ends = arrays.from_binary(self._recall(segments.dictionary).take(segments.indices))
-        codes, by_text = packed.view("<i4"), ends[np.searchsorted(starts, offsets)] // 4
+        edges = np.flatnonzero(begins)
+        firsts = np.searchsorted(edges, offsets)
+        segments = Words(data.tobytes() + bytes(8), edges[:-1], edges[1:], firsts)
+        packed, ends = self._memo.recall(segments, self._tokenise)
+        codes, by_text = packed.view("<i4"), ends // 4
         usable = np.diff(offsets) > 1
         usable[np.searchsorted(by_text, np.flatnonzero(codes == _LOSSY), "right") - 1] = False
         counts = np.diff(by_text)
@@ -96,6 +97,10 @@ class Aligner:
     def _b(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._b_file)
 
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo()
+
     @cached_property
     def _spellings(self) -> pa.Array:
         ids = range(max(len(self.a_bytes), len(self.b_bytes)))
@@ -107,8 +112,9 @@ class Aligner:
 
         The pattern of A always splits before white space that follows something else, and between
         a letter or digit and punctuation. B cannot join two bytes that none of its pieces joins.
+        The second of the two tables is for pairs that follow ``_LATIN_LEAD``.
         """
-        cuts = np.zeros((256, 256), bool)
+        plain, latin = cuts = np.zeros((2, 256, 256), bool)
         spec, pieces = json.loads(self._a_file), self.b_bytes.to_pylist()
         splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         echo = b"".join(pieces[id_] for id_ in self._b.encode(_DELICATE_TEXT))
@@ -120,27 +126,17 @@ class Aligner:
             and not any(b"\n" in piece and piece != b"\n" for piece in pieces)
         ):
             blank = {c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()}
-            cuts[np.ix_([byte for byte in range(256) if byte not in blank], [*WHITE_SPACE])] = True
-            alphanumeric = (string.ascii_letters + string.digits).encode()
-            cuts[np.ix_([*alphanumeric], [*string.punctuation.encode()])] = True
+            plain[np.ix_([byte for byte in range(256) if byte not in blank], [*WHITE_SPACE])] = True
+            signs = [*string.punctuation.encode()]
+            plain[np.ix_([*(string.ascii_letters + string.digits).encode()], signs)] = True
+            accented = [letter.encode()[1] for letter in LATIN_LETTERS if not letter.isascii()]
+            latin[np.ix_(accented, [*signs, *WHITE_SPACE])] = True
             for before, after in {pair for piece in pieces for pair in zip(piece, piece[1:])}:
-                cuts[before, after] = False
+                cuts[:, before, after] = False
         return cuts
 
-    def _recall(self, segments: pa.Array) -> pa.Array:
-        """The packed codes of distinct segments. A full cache starts afresh."""
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        wanted = segments.to_numpy(zero_copy_only=False).tolist()
-        new = [segment for segment in wanted if segment not in self._known]
-        if new:
-            packed = self._tokenise(new)
-            self._known.update(zip(new, packed.to_numpy(zero_copy_only=False)))
-            self._known_bytes += packed.nbytes + sum(map(len, new)) + ENTRY_BYTES * len(new)
-        return pa.array([*map(self._known.__getitem__, wanted)], pa.large_binary())
-
-    def _tokenise(self, segments: list[bytes]) -> pa.Array:
-        strings = [segment.decode() for segment in segments]
+    def _tokenise(self, strings: list[str]) -> pa.Array:
+        """The packed codes of each segment."""
         encoded = self._a.encode(strings, is_pretokenized=True, add_special_tokens=False)
         a = np.array(encoded.ids, np.int32), np.array(encoded.word_ids, np.int64)
         # B adds a space of its own. A line feed keeps it from a segment, and both are then dropped.
@@ -151,11 +147,11 @@ class Aligner:
         counts = np.diff(offsets) - guard
         b = ids[arrays.ranges(offsets[:-1] + guard, counts)], arrays.owners(counts)
 
-        given = pa.array(segments, pa.large_binary())
+        given = pa.array(strings, pa.large_binary())
         intact = _give_back(given, *a, self.a_bytes) & _give_back(given, *b, self.b_bytes)
         (a_ids, a_owners), (b_ids, b_owners) = ((i[intact[o]], o[intact[o]]) for i, o in (a, b))
         codes = _interleave(a_ids, _ends(a_ids, self.a_bytes), b_ids, _ends(b_ids, self.b_bytes))
-        sizes = np.bincount(np.append(a_owners, b_owners), minlength=len(segments))
+        sizes = np.bincount(np.append(a_owners, b_owners), minlength=len(strings))
         packed = arrays.as_binary(codes, 4 * arrays.offsets_of(sizes))
         lossy = pa.scalar(np.int32(_LOSSY).tobytes(), pa.large_binary())
         return pc.if_else(intact, packed, lossy)

@@ -60,26 +60,21 @@ def works_word_by_word(spec: dict) -> bool:
     )
 
 
-class WordCache:
-    """Encodes chunks of texts with an encoder, which must be the same in every call.
+class Memo:
+    """Encodes words with an encoder, which must be the same in every call, and remembers them.
 
     A word's hash picks a slot, which names the entry last put there. The entry counts only if its
-    bytes are those of the word, so a collision merely costs encoding the word again. A full cache
-    starts afresh. If the tokenizer ``spec`` may look beyond a word, the encoder sees whole texts.
+    bytes are those of the word, so a collision merely costs encoding the word again. A full memo
+    starts afresh.
     """
 
-    def __init__(self, spec: dict):
-        self._by_word = works_word_by_word(spec)
-        self._added = [token["content"].encode().lower() for token in spec["added_tokens"]]
+    def __init__(self):
         self._clear()
 
-    def encode(self, texts: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
-        """The serialised ids of all texts, and the offset of each text in those bytes."""
-        if not self._by_word:
-            return arrays.from_binary(_encoded(texts, encoder))
+    def recall(self, words: Words, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
+        """The serialised ids of all words, and the offset of each text in those bytes."""
         if self._words.nbytes + self._codes.nbytes > CACHE_BYTES:
             self._clear()
-        words = _simplified(Words.split(texts), self._added)
         spelled = words.take(np.arange(len(words)))
         slots = (words.hashes() >> 64 - SLOT_BITS).view(np.int64)
         entries = self._slots[slots]
@@ -97,6 +92,21 @@ class WordCache:
         self._words, self._codes = _Shelf(), _Shelf()
 
 
+class WordCache:
+    """Encodes chunks of texts word by word, or whole if the tokenizer ``spec`` looks further."""
+
+    def __init__(self, spec: dict):
+        self._by_word = works_word_by_word(spec)
+        self._added = [token["content"].encode().lower() for token in spec["added_tokens"]]
+        self._memo = Memo()
+
+    def encode(self, texts: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
+        """The serialised ids of all texts, and the offset of each text in those bytes."""
+        if not self._by_word:
+            return arrays.from_binary(_encoded(texts, encoder))
+        return self._memo.recall(_simplified(Words.split(texts), self._added), encoder)
+
+
 class _Shelf:
     """A growing list of byte strings in one buffer. The first is empty, as no word is."""
 

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from semgraph.llm import aligner, alignment, jobs
+from semgraph.llm import alignment, jobs, word_cache
 from semgraph.llm.aligner import Aligner
 from semgraph.llm.alignment import LinkCounts, align_tokens
 from semgraph.llm.perfect_hash import PerfectHash
@@ -107,7 +107,7 @@ def test_segments_give_the_tokens_of_whole_texts(texts):
 
 
 def test_a_full_cache_and_an_unfamiliar_tokenizer_change_no_token(monkeypatch, tmp_path):
-    monkeypatch.setattr(aligner, "CACHE_BYTES", 0)
+    monkeypatch.setattr(word_cache, "CACHE_BYTES", 0)
     with open(path_of(FILES[0]), encoding="utf-8") as file:
         lowering = json.load(file) | {"normalizer": {"type": "Lowercase"}}
     (tmp_path / "a.json").write_text(json.dumps(lowering))
