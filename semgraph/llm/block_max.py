@@ -5,7 +5,9 @@ import numpy as np
 from semgraph.llm import arrays
 
 BLOCK_ROWS = 256
-# Queries are answered together as long as no matrix of theirs has more than this many cells.
+# A posting list is long if it holds this share of the rows.
+LONG_SHARE = 1 / 12
+# Queries are answered together as long as their scores and postings are no more than this many.
 BATCH_CELLS = 1 << 20
 # Scores count in these units, so that summation noise breaks no tie.
 SCORE_SCALE = 10**9
@@ -14,28 +16,38 @@ SCORE_SCALE = 10**9
 class BlockMaxIndex:
     """An inverted index of non-negative unit vectors that knows each term's top weight per block.
 
-    A *segment* is the part of a posting list in one block of rows. Rows are laid out by their
-    rarest term, so that similar ones share blocks and the maxima are tight. A hit is ranked by one
-    integer, its *merit*, made of its score and then of how small its id is.
+    As in block-max MaxScore, a query reads the short posting lists of its terms in full. The long
+    ones, which hold most postings but little weight, are cut into blocks of rows. A block is opened
+    only if its maxima could lift one of its rows above the query's k-th hit.
+
+    Rows are laid out by their commonest term and their weight in the long lists, so that similar
+    ones share blocks and the maxima are tight. A hit is ranked by one integer, its *merit*, made of
+    its score and then of how small its id is.
     """
 
     def __init__(
         self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray
     ):
-        given = arrays.owners(np.diff(offsets))
-        rarest = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(rarest, given, np.bincount(terms)[terms] << 32 | terms)
-        layout, self._by_precedence = np.lexsort((ids, rarest)), np.argsort(ids)[::-1]
+        given, holders = arrays.owners(np.diff(offsets)), np.append(np.bincount(terms), 0)
+        is_long = holders > LONG_SHARE * max(len(ids), BLOCK_ROWS)
+        in_long, commonest = is_long[terms], np.zeros(len(ids), np.int64)
+        np.maximum.at(commonest, given, holders[terms] << 32 | terms)
+        layout = np.lexsort((ids, np.bincount(given, weights**2 * in_long, len(ids)), commonest))
+        row, self._by_precedence = np.argsort(layout)[given], np.argsort(ids)[::-1]
         precedence = np.argsort(self._by_precedence)[layout]
         self._precedence = np.pad(precedence, (0, -len(ids) % BLOCK_ROWS)).reshape(-1, BLOCK_ROWS)
-        row = np.argsort(layout)[given]
-        postings = np.lexsort((row, terms))
-        block, self._place = np.divmod(row[postings], BLOCK_ROWS)
-        self._weights = weights[postings]
-        self._starts = np.flatnonzero(arrays.run_heads(terms[postings], block))
-        self._lengths = np.diff(self._starts, append=len(postings))
-        self._term, self._block = terms[postings][self._starts], block[self._starts]
-        self._maximum = np.maximum.reduceat(self._weights, self._starts)
+
+        short = np.flatnonzero(~in_long)
+        short = short[np.lexsort((row[short], terms[short]))]
+        self._rows, self._weights = row[short], weights[short]
+        self._starts = arrays.offsets_of(holders * ~is_long)
+
+        self._column = np.where(is_long, is_long.cumsum(dtype=np.int32) - 1, -1)
+        block, place = np.divmod(row[in_long], BLOCK_ROWS)
+        unpacked = np.zeros((len(self._precedence), is_long.sum(), BLOCK_ROWS))
+        unpacked[block, self._column[terms[in_long]], place] = weights[in_long]
+        self._maxima = unpacked.max(axis=2)
+        self._blocks = [lists[maxima > 0] for lists, maxima in zip(unpacked, self._maxima)]
 
     def search(
         self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, k: int
@@ -44,48 +56,55 @@ class BlockMaxIndex:
 
         Ties go to the smaller id.
         """
-        width = max(len(np.unique(terms)), *self._precedence.shape)
-        merits = np.zeros((len(offsets) - 1, k), np.int64)
-        for batch in arrays.slices(np.full(len(merits), width), BATCH_CELLS):
+        terms = np.minimum(terms, len(self._column) - 1)
+        postings = arrays.run_sums(self._starts[terms + 1] - self._starts[terms], offsets)
+        merits = np.zeros((len(postings), k), np.int64)
+        for batch in arrays.slices(postings + self._precedence.size, BATCH_CELLS):
             own = slice(offsets[batch.start], offsets[batch.stop])
-            used, column = np.unique(terms[own], return_inverse=True)
-            queries = np.zeros((batch.stop - batch.start, len(used)))
-            queries[arrays.owners(np.diff(offsets)[batch]), column] = weights[own]
-            merits[batch] = self._best_merits(queries, used, k)
+            merits[batch] = self._best_merits(terms[own], weights[own], np.diff(offsets)[batch], k)
         is_hit = merits >> 32 > 0
         rows, scores = self._by_precedence[merits[is_hit] & 0xFFFFFFFF], merits[is_hit] >> 32
         return rows, scores / SCORE_SCALE, arrays.offsets_of(is_hit.sum(axis=1))
 
-    def _best_merits(self, queries: np.ndarray, terms: np.ndarray, k: int) -> np.ndarray:
+    def _best_merits(
+        self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, k: int
+    ) -> np.ndarray:
         """Each query opens its most promising block, then those that can beat its k-th hit."""
-        first = np.searchsorted(self._term, terms)
-        count = np.searchsorted(self._term, terms, "right") - first
-        segments, columns = arrays.ranges(first, count), arrays.owners(count)
-        maxima = np.zeros((len(terms), len(self._precedence)))
-        maxima[columns, self._block[segments]] = self._maximum[segments]
-        bounds = _merits(queries @ maxima + 1e-12, self._precedence.max(axis=1))
+        owner, columns = arrays.owners(sizes), self._column[terms]
+        partial = self._read_short_lists(terms, weights, owner, len(sizes))
+        queries = np.zeros((len(sizes), self._maxima.shape[1] + 1))
+        queries[owner, columns] = weights
+        bounds = partial.max(axis=2) + queries[:, :-1] @ self._maxima.T
+        bounds = _merits(bounds + 1e-12, self._precedence.max(axis=1))
         promising = bounds == bounds.max(axis=1, keepdims=True, initial=0)
-        best = np.full((len(queries), k), 0xFFFFFFFF)
+        best = np.full((len(sizes), k), 0xFFFFFFFF)
         for turn in (promising, ~promising):
             for block in np.flatnonzero(turn.any(axis=0)):
                 askers = np.flatnonzero(turn[:, block] & (bounds[:, block] > best[:, 0]))
                 if not len(askers):
                     continue
-                inside = self._block[segments] == block
-                scores = self._score(queries.take(askers, 0), columns[inside], segments[inside])
+                scores = self._score(queries.take(askers, 0), block) + partial[askers, block]
                 gains = _merits(scores.max(axis=1), self._precedence[block].max()) > best[askers, 0]
                 merits = _merits(scores[gains], self._precedence[block])
                 rivals = np.hstack([best[askers[gains]], merits])
                 best[askers[gains]] = np.partition(rivals, -k, axis=1)[:, -k:]
         return np.sort(best, axis=1)[:, ::-1]
 
-    def _score(self, queries: np.ndarray, columns: np.ndarray, segments: np.ndarray) -> np.ndarray:
-        """Unpack the postings of one block once for all the queries that open it."""
-        lengths = self._lengths[segments]
-        postings = arrays.ranges(self._starts[segments], lengths)
-        unpacked = np.zeros((len(segments), self._precedence.shape[1]))
-        unpacked[arrays.owners(lengths), self._place[postings]] = self._weights[postings]
-        return queries.take(columns, 1) @ unpacked
+    def _read_short_lists(
+        self, terms: np.ndarray, weights: np.ndarray, owner: np.ndarray, count: int
+    ) -> np.ndarray:
+        """What they add to the score of each query, block and place in the block."""
+        starts, cells = self._starts[terms], self._precedence.size
+        lengths = self._starts[terms + 1] - starts
+        postings = arrays.ranges(starts, lengths)
+        targets, products = self._rows[postings], self._weights[postings]
+        targets += np.repeat(owner * cells, lengths)
+        products *= np.repeat(weights, lengths)
+        return np.bincount(targets, products, count * cells).reshape(count, *self._precedence.shape)
+
+    def _score(self, queries: np.ndarray, block: int) -> np.ndarray:
+        """What the long lists of one block add, for all the queries that open it."""
+        return queries.take(np.flatnonzero(self._maxima[block]), 1) @ self._blocks[block]
 
 
 def _merits(scores: np.ndarray, precedence: np.ndarray) -> np.ndarray:

@@ -1,20 +1,24 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Terms are lower-cased words and their stems. A few abusive words hardly move the cosine of two long
-texts, so the vocabulary is chosen first, as is usual for nearest-neighbour text classifiers (Yang
-and Pedersen, 1997): terms that a G-test ties to the toxic examples get a dimension each, and all
-others count towards one catch-all dimension. Document frequencies come from the whole corpus.
-
-The examples, which are bounded in number, are broadcast as a block-max inverted index. Each
-document's nearest ones vote with weights that fall with their distance, and a logistic curve,
-fitted on examples that had no say in the vocabulary, turns the votes into a probability.
+Every lower-cased word is a term. It weighs ``(1 + ln tf) * (1 + ln((1 + N) / (1 + df)))``, with
+document frequencies counted over the whole corpus. A few abusive words hardly move the cosine of
+two long texts, so the weights are supervised (Debole and Sebastiani, 2003): a word that a G-test
+ties to the toxic labels is *telling* and weighs more. A telling stem is a further term, by which
+other forms of those words are recognised. No word is left out.
+
+The examples, which are bounded in number and size, are broadcast as a block-max inverted index.
+Each document's nearest ones vote with weights that fall with their distance. A logistic curve,
+fitted on labelled texts that had no say in what is telling, turns the votes into a probability.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +27,27 @@ from semgraph.llm.block_max import BlockMaxIndex
 from semgraph.llm.corpus import derive, keyed_texts, share, texts_of, usable_labels
 from semgraph.llm.shingles import WeightedShingles
 from semgraph.llm.words import NOT_ALPHANUMERIC, Words
+from semgraph.operators.keyed import top_rows
 from semgraph.runtime import spill
 
 STEM_BYTES = (4, 6)
+# A term that only toxic texts hold gains this many times the weight of a plain word.
+EMPHASIS = 16.0
+MAX_TELLING = 1 << 16
+# The frequencies of this many terms are broadcast. Those of rarer terms are joined.
+SHARED_TERMS = 1 << 21
+# A task sends its partial frequencies whenever it has seen this many terms of texts.
+TALLY_TERMS = 1 << 21
 # A vote weighs 1 / (1 + distance / VOTE_RANGE). Each side starts with PRIOR_VOTE.
 VOTE_RANGE = 0.1
 PRIOR_VOTE = 0.05
-# One in this many examples is set aside for calibration.
+# One in this many labelled texts is set aside for calibration.
 CALIBRATION_EVERY = 5
-# An example is a near copy if half of this many min-hashes also belong to earlier ones.
+# A labelled text is a near copy if half of this many min-hashes also belong to earlier ones.
 COPY_REGISTERS = 16
 
-_ENTRY = np.dtype([("term", "<i4"), ("count", "<i4")])
-_EVIDENCE = "array<struct<doc_id: bigint, similarity: double, label: int>>"
+_EVIDENCE = "evidence array<struct<doc_id: bigint, similarity: double, label: int>>"
+_UNLISTED = "squared_norm double, unlisted array<struct<term: bigint, count: bigint>>"
 
 
 def score_toxicity(
@@ -43,33 +55,40 @@ def score_toxicity(
     labels: DataFrame,
     labelled_docs: DataFrame | None = None,
     k: int = 15,
-    max_examples: int = 30_000,
-    max_terms: int = 20_000,
+    max_labelled: int = 30_000,
+    max_examples: int = 4_000,
+    max_example_bytes: int = 24 << 20,
     min_g: float = 15.0,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``text_hash``, ``score`` and its ``k`` neighbours as ``evidence``.
 
     ``labels`` (``doc_id``, ``label``) refer to ``labelled_docs``, by default ``docs``. At most
-    ``max_examples`` of them, drawn by hash, are used, and near copies among those count once. The
-    vocabulary has the ``max_terms`` best terms whose G statistic reaches ``min_g``.
-
-    Null and contradicted labels are ignored. Equally near examples rank by id. A null, empty or
-    wordless text has no neighbours and scores the smoothed share of toxic examples, as does every
-    text if there are no examples; that share is then one in four.
+    ``max_labelled`` of them, drawn by hash, are learnt from, and near copies among those count
+    once. A term is telling from a G statistic of ``min_g``. Of each label, at most half of
+    ``max_examples`` are indexed; beyond ``max_example_bytes`` of text, the longest are not.
+
+    Null and contradicted labels are ignored. A label counts once however often it or its row is
+    repeated, and of several texts under its id, for the one that sorts first. Every row is scored
+    by its whole text, and other columns are ignored. Equally near examples rank by id. A text that
+    shares no term with an example, such as a null or empty one, has no neighbours and scores the
+    smoothed share of toxic labels; without any labels that is one in four.
     """
-    if min(k, max_examples, max_terms) < 1:
-        raise ValueError("k, max_examples and max_terms must be positive")
-    examples = _examples(docs if labelled_docs is None else labelled_docs, labels, max_examples)
-    vocabulary = _vocabulary(examples.where("NOT calibrates"), max_terms, min_g)
-    corpus = spill(_term_counts(keyed_texts(docs), vocabulary))
-    examples = spill(_term_counts(examples, vocabulary))
-    jury = _Jury.of(examples.toArrow(), _inverse_frequencies(corpus, len(vocabulary) + 1), k)
-    jury = share(docs.sparkSession, jury.calibrated(examples.where("calibrates")))
-    columns = f"score double, evidence {_EVIDENCE}"
-    return derive(corpus, lambda chunk: jury.value.judge(chunk), columns, source="entries")
-
-
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    if min(k, max_labelled, max_examples // 2, max_example_bytes) < 1:
+        raise ValueError("k and the bounds must be positive, and max_examples at least 2")
+    spark, texts = docs.sparkSession, keyed_texts(docs)
+    labelled = _labelled(docs if labelled_docs is None else labelled_docs, labels, max_labelled)
+    telling = _telling_terms(labelled.where("NOT calibrates"), min_g)
+    frequencies = _Frequencies.of(texts, telling)
+    examples = _examples(labelled, max_examples, max_example_bytes)
+    jury = share(spark, _Jury.of(examples, telling, frequencies))
+    slope, intercept = _calibration(labelled.where("calibrates"), jury, k)
+    base_rate = labelled.selectExpr("(count_if(label = 1) + 1) / (count(*) + 4)").first()[0]
+    voted = f"1 / (1 + exp(-({slope!r}D * {_log_vote_ratio('evidence')} + {intercept!r}D)))"
+    score = f"IF(size(evidence) > 0, {voted}, {base_rate!r}D) AS score"
+    return _hear(texts, jury, frequencies, k).selectExpr("doc_id", "text_hash", score, "evidence")
+
+
+def _labelled(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows of ``doc_id``, ``label``, ``text`` and whether it ``calibrates``."""
     texts = texts_of(docs)
     present = usable_labels(labels).join(texts.select("doc_id").distinct(), "doc_id")
@@ -93,141 +112,235 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return originals.withColumn("calibrates", F.hash("doc_id") % CALIBRATION_EVERY == 0)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and of each stem that is shorter than it, and the text of each."""
+def _examples(labelled: DataFrame, limit: int, size_limit: int) -> DataFrame:
+    """The labelled rows to index. The rarer label keeps more of its share, as it needs to."""
+    sized = labelled.selectExpr("doc_id", "label", "octet_length(text) AS size")
+    drawn = top_rows(sized, ["label"], "xxhash64(doc_id, label)", limit // 2)
+    fitting = drawn.selectExpr("doc_id", "sum(size) OVER (ORDER BY size, doc_id) AS total")
+    return labelled.join(F.broadcast(fitting.where(f"total <= {size_limit}")), "doc_id", "semi")
+
+
+def _terms(texts: pa.Array, stems: arrays.HashLookup | None) -> tuple[np.ndarray, ...]:
+    """The hashes and counts of each text's distinct words and ``stems``, and the texts' offsets.
+
+    A stem is the beginning of a longer word. None stands for all stems.
+    """
     words = Words.split(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
     hashes, owners = [words.hashes()], [arrays.owners(words.counts)]
     for size in STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts > size)
-        hashes.append(words.hashes(seed=size, first_bytes=size)[longer])
-        owners.append(owners[0][longer])
-    return np.concatenate(hashes), np.concatenate(owners)
+        cut = words.hashes(seed=size, first_bytes=size)[longer]
+        wanted = slice(None) if stems is None else stems.find(cut)[0]
+        hashes.append(cut[wanted])
+        owners.append(owners[0][longer[wanted]])
+    hashes, text = np.concatenate(hashes), np.concatenate(owners)
+    places, counts = arrays.distinct_per_run(hashes, text)
+    by_text = np.argsort(text[places], kind="stable")
+    offsets = arrays.offsets_of(np.bincount(text[places], minlength=len(texts)))
+    return hashes[places[by_text]].view(np.int64), counts[by_text], offsets
 
 
-def _vocabulary(examples: DataFrame, max_terms: int, min_g: float) -> arrays.HashLookup:
-    """The terms that are significantly more common in toxic examples than in the others."""
+class _Telling(NamedTuple):
+    """The telling words and stems, and what each gains, in multiples of its plain weight."""
+
+    terms: arrays.HashLookup
+    gains: np.ndarray
+
+
+def _telling_terms(labelled: DataFrame, min_g: float) -> _Telling:
+    """The terms that are significantly more common in toxic texts than in the others.
+
+    A large sample makes slight leanings significant too. So the gain goes with the square of how
+    far a term lifts the share of toxic texts from the base rate towards all.
+    """
 
     def distinct_terms(chunk: pa.Array) -> list[pa.Array]:
-        hashes, text = _terms(chunk)
-        places, _ = arrays.distinct_per_run(hashes, text)
-        places = places[np.argsort(text[places], kind="stable")]
-        by_text = np.searchsorted(text[places], np.arange(len(chunk) + 1))
-        return [arrays.as_lists(hashes[places].view(np.int64), by_text)]
+        terms, _, offsets = _terms(chunk, stems=None)
+        return [arrays.as_lists(terms, offsets)]
 
     def x_log_x(*counts: str | int) -> str:
         return " + ".join(f"({count}) * ln(greatest({count}, 1))" for count in counts)
 
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    total, toxic = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     clean = total - toxic
     cells = x_log_x("hits", "n - hits", f"{toxic} - hits", f"{clean} - n + hits", total)
     margins = x_log_x("n", f"{total} - n", toxic, clean)
+    lift = f"(hits / (n + 1) * {total} - {toxic}) / {max(clean, 1)} AS lift"
     chosen = (
-        derive(examples.select("label", "text"), distinct_terms, "terms array<bigint>")
+        derive(labelled.select("label", "text"), distinct_terms, "terms array<bigint>")
         .select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
-        .withColumn("g", F.expr(f"2 * ({cells} - ({margins}))"))
-        .where((F.col("hits") * total > F.col("n") * toxic) & (F.col("g") >= min_g))
+        .selectExpr("term", f"2 * ({cells} - ({margins})) AS g", lift)
+        .where((F.col("lift") > 0) & (F.col("g") >= min_g))
         .orderBy(F.desc("g"), "term")
-        .limit(max_terms)
+        .limit(MAX_TELLING)
+        .toArrow()
     )
-    return arrays.HashLookup(chosen.toArrow()["term"].to_numpy().view(np.uint64))
-
-
-def _term_counts(texts: DataFrame, vocabulary: arrays.HashLookup) -> DataFrame:
-    """Replace ``text`` by packed ``entries`` of (term, count). The last term is the catch-all."""
-    shared = share(texts.sparkSession, vocabulary)
-
-    def count(chunk: pa.Array) -> list[pa.Array]:
-        hashes, text = _terms(chunk)
-        places, numbers = shared.value.find(hashes)
-        term = np.full(len(hashes), len(shared.value))
-        term[places] = numbers
-        pairs, counts = np.unique(text << 32 | term, return_counts=True)
-        entries = np.rec.fromarrays([pairs & 0xFFFFFFFF, counts], dtype=_ENTRY)
-        by_text = np.searchsorted(pairs >> 32, np.arange(len(chunk) + 1))
-        return [arrays.as_binary(entries.tobytes(), by_text * _ENTRY.itemsize)]
+    hashes = chosen["term"].to_numpy().view(np.uint64)
+    lifts = chosen["lift"].to_numpy()[np.argsort(hashes)]
+    return _Telling(arrays.HashLookup(hashes), EMPHASIS * lifts**2)
 
-    return derive(texts, count, "entries binary")
 
+@dataclass(frozen=True)
+class _Frequencies:
+    """In how many of the ``documents`` each ``term`` is, as ``n``.
 
-def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = arrays.from_binary(packed)
-    return data.view(_ENTRY), offsets // _ENTRY.itemsize
-
-
-def _inverse_frequencies(corpus: DataFrame, n_terms: int) -> np.ndarray:
-    def terms_of(chunk: pa.Array) -> list[pa.Array]:
-        entries, offsets = _unpack(chunk)
-        return [arrays.as_lists(entries["term"], offsets)]
-
-    listed = derive(corpus.select("entries"), terms_of, "terms array<int>", source="entries")
-    counted = listed.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    frequencies = np.zeros(n_terms)
-    frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    return 1 + np.log((1 + corpus.count()) / (1 + frequencies))
+    The terms that are in at least ``shared_from`` of them are few enough to broadcast.
+    """
 
+    table: DataFrame
+    documents: int
+    shared_from: int
 
-def _unit_vectors(packed: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms, sublinear TF-IDF weights of unit length, and offsets."""
-    entries, offsets = _unpack(packed)
-    text = arrays.owners(np.diff(offsets))
-    weights = (1 + np.log(entries["count"])) * idf[entries["term"]]
-    norms = np.sqrt(np.bincount(text, weights**2))
-    return entries["term"].astype(np.int64), weights / norms[text], offsets
+    @classmethod
+    def of(cls, texts: DataFrame, telling: _Telling) -> "_Frequencies":
+        def counted(seen: list[np.ndarray]) -> pa.RecordBatch:
+            terms, counts = np.unique(np.concatenate(seen), return_counts=True)
+            return pa.record_batch({"term": terms, "n": counts})
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = []
+            for chunk in arrays.chunks(batches):
+                seen.append(_terms(chunk["text"], telling.terms)[0])
+                if sum(map(len, seen)) >= TALLY_TERMS:
+                    yield counted(seen)
+                    seen = []
+            if seen:
+                yield counted(seen)
+
+        valid = texts.select(F.make_valid_utf8("text").alias("text"))
+        partial = valid.mapInArrow(tally, "term bigint, n bigint")
+        table = spill(partial.groupBy("term").agg(F.sum("n").alias("n")))
+        octaves = dict(table.groupBy(F.expr("length(bin(n))")).count().collect())
+        bits = 2
+        while sum(count for own, count in octaves.items() if own >= bits) > SHARED_TERMS:
+            bits += 1
+        return cls(table, texts.count(), 1 << bits - 1)
+
+    def idf(self, n: str) -> str:
+        """SQL for the inverse frequency of a term that is in ``n`` documents."""
+        return f"(1 + ln({self.documents + 1}D / (1 + {n})))"
+
+    def listing(self, wanted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The shared terms and each ``wanted`` one, ascending, and their inverse frequencies."""
+        listed = (
+            self.table.selectExpr("term", "n", f"n >= {self.shared_from} AS wanted")
+            .union(wanted.selectExpr("term", "0", "true"))
+            .groupBy("term")
+            .agg(F.expr(f"{self.idf('sum(n)')} AS idf"), F.expr("bool_or(wanted) AS wanted"))
+        )
+        found = listed.where("wanted").select("term", "idf").toArrow().sort_by("term")
+        return found["term"].to_numpy(), found["idf"].to_numpy().copy()
 
 
 @dataclass(frozen=True)
 class _Jury:
-    """The indexed examples, and the slope and intercept from log vote ratios to log odds."""
+    """The indexed examples, and the listed ``terms`` with the weight of one occurrence of each."""
 
     ids: np.ndarray
     labels: np.ndarray
-    idf: np.ndarray
     index: BlockMaxIndex
-    k: int
-    curve: tuple[float, float] = (1.0, 0.0)
+    stems: arrays.HashLookup
+    terms: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def of(cls, examples: pa.Table, idf: np.ndarray, k: int) -> "_Jury":
-        ids = examples["doc_id"].to_numpy()
-        index = BlockMaxIndex(ids, *_unit_vectors(examples["entries"].combine_chunks(), idf))
-        return cls(ids, examples["label"].to_numpy(), idf, index, k)
-
-    def calibrated(self, examples: DataFrame) -> "_Jury":
-        """Fit the curve to the votes that some of the examples get from all the others."""
-        wider = share(examples.sparkSession, replace(self, k=self.k + 1))
-        heard = derive(
-            examples, lambda chunk: [wider.value.hear(chunk)], f"near {_EVIDENCE}", source="entries"
-        )
-        others = f"slice(filter(near, other -> other.doc_id != doc_id), 1, {self.k}) AS near"
-        trials = heard.selectExpr("doc_id", "label", others).where("size(near) > 0").toArrow()
-        trials = trials.sort_by("doc_id")
-        ratios = _log_vote_ratios(trials["near"].combine_chunks())
-        return replace(self, curve=_fit_curve(ratios, trials["label"].to_numpy()))
-
-    def hear(self, packed: pa.Array) -> pa.ListArray:
-        """The nearest examples of each text. Equal vectors are searched for once."""
-        numbered = packed.dictionary_encode()
-        vectors = _unit_vectors(numbered.dictionary, self.idf)
-        rows, similarities, offsets = self.index.search(*vectors, self.k)
+    def of(cls, examples: DataFrame, telling: _Telling, frequencies: _Frequencies) -> "_Jury":
+        def count(chunk: pa.Array) -> list[pa.Array]:
+            *columns, offsets = _terms(chunk, telling.terms)
+            return [arrays.as_lists(column, offsets) for column in columns]
+
+        bags = spill(derive(examples, count, "terms array<bigint>, counts array<bigint>"))
+        gaining = telling.terms.hashes.view(np.int64)
+        wanted = examples.sparkSession.createDataFrame(pa.table({"term": gaining}))
+        terms, weights = frequencies.listing(wanted.union(bags.select(F.explode("terms"))))
+        weights[np.searchsorted(terms, gaining)] *= 1 + telling.gains
+        weights = np.append(weights, 1 + np.log((1 + frequencies.documents) / 2))
+
+        bags = bags.toArrow()
+        (held, offsets), (counts, _) = map(arrays.from_lists, (bags["terms"], bags["counts"]))
+        ids, numbers = bags["doc_id"].to_numpy(), _numbers(terms, held)
+        units, _ = _unit_vectors(weights[numbers], counts, offsets)
+        index = BlockMaxIndex(ids, numbers, units, offsets)
+        return cls(ids, bags["label"].to_numpy(), index, telling.terms, terms, weights)
+
+    def hear(self, texts: pa.Array, k: int) -> list:
+        """The evidence, the squared norm and the unlisted terms of each text.
+
+        An unlisted term has the last weight, that of a term which no other document holds.
+        """
+        held, counts, offsets = _terms(texts, self.stems)
+        numbers = _numbers(self.terms, held)
+        units, squared_norms = _unit_vectors(self.weights[numbers], counts, offsets)
+        rows, similarities, by_text = self.index.search(numbers, units, offsets, k)
         fields = [self.ids[rows], similarities, self.labels[rows]]
         near = pa.StructArray.from_arrays(fields, ["doc_id", "similarity", "label"])
-        return arrays.as_lists(near, offsets).take(numbered.indices)
+        others = np.flatnonzero(numbers == len(self.terms))
+        unlisted = pa.StructArray.from_arrays([held[others], counts[others]], ["term", "count"])
+        unlisted = arrays.as_lists(unlisted, np.searchsorted(others, offsets))
+        return [arrays.as_lists(near, by_text), squared_norms, unlisted]
+
+
+def _numbers(listed: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The place of each term among the ascending ``listed`` ones, or their count if it is none."""
+    distinct, which = np.unique(terms, return_inverse=True)
+    first, last = (np.searchsorted(listed, distinct, side) for side in ("left", "right"))
+    return np.where(last > first, first, len(listed))[which]
+
+
+def _unit_vectors(
+    weights: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sublinear TF-IDF weights scaled to length one, and each text's squared length before."""
+    text, weights = arrays.owners(np.diff(offsets)), (1 + np.log(counts)) * weights
+    squared_norms = np.bincount(text, weights**2, len(offsets) - 1).astype(float)
+    return weights / np.sqrt(squared_norms)[text], squared_norms
 
-    def judge(self, packed: pa.Array) -> list:
-        evidence = self.hear(packed)
-        scores = _sigmoid(np.polyval(self.curve, _log_vote_ratios(evidence)))
-        base_rate = (self.labels.sum() + 1) / (len(self.labels) + 4)
-        return [np.where(np.diff(evidence.offsets) > 0, scores, base_rate), evidence]
 
+def _hear(texts: DataFrame, jury: Broadcast, frequencies: _Frequencies, k: int) -> DataFrame:
+    """Replace ``text`` by its ``evidence``.
 
-def _log_vote_ratios(evidence: pa.ListArray) -> np.ndarray:
-    near, text = evidence.flatten(), arrays.owners(np.diff(evidence.offsets))
-    weights = 1 / (1 + (1 - near.field("similarity").to_numpy()) / VOTE_RANGE)
-    ballot = 2 * text + near.field("label").to_numpy()
-    clean, toxic = (np.bincount(ballot, weights, 2 * len(evidence)) + PRIOR_VOTE).reshape(-1, 2).T
-    return np.log(toxic / clean)
+    Unlisted terms are in no example, so they change a text's norm but not who its neighbours are.
+    If some are in several documents, their frequencies are joined in afterwards. No such term is a
+    hot key, as ``SHARED_TERMS`` others are at least half as frequent.
+    """
+    if frequencies.shared_from == 2:
+        return derive(texts, lambda chunk: jury.value.hear(chunk, k)[:1], _EVIDENCE)
+    heard = derive(texts, lambda chunk: jury.value.hear(chunk, k), f"{_EVIDENCE}, {_UNLISTED}")
+    heard = spill(heard.withColumn("row", F.monotonically_increasing_id()))
+    overstated = f"pow({frequencies.idf('1')}, 2) - pow({frequencies.idf('n')}, 2)"
+    excesses = (
+        heard.selectExpr("row", "inline(unlisted)")
+        .join(frequencies.table.where(f"n BETWEEN 2 AND {frequencies.shared_from - 1}"), "term")
+        .groupBy("row")
+        .agg(F.expr(f"sum(pow(1 + ln(count), 2) * ({overstated})) AS excess"))
+    )
+    scale = F.expr("sqrt(squared_norm / (squared_norm - nvl(excess, 0)))")
+    rescaled = F.transform(
+        "evidence", lambda near: near.withField("similarity", F.round(near.similarity * scale, 9))
+    )
+    return heard.join(excesses, "row", "left").withColumn("evidence", rescaled)
+
+
+def _calibration(trials: DataFrame, jury: Broadcast, k: int) -> tuple[float, float]:
+    """The slope and intercept from log vote ratios to log odds. No trial votes for itself."""
+    heard = derive(trials, lambda chunk: jury.value.hear(chunk, k + 1)[:1], _EVIDENCE)
+    others = f"slice(filter(evidence, near -> near.doc_id != doc_id), 1, {k}) AS others"
+    voted = heard.selectExpr("doc_id", "label", others).where("size(others) > 0")
+    votes = voted.selectExpr("doc_id", "label", f"{_log_vote_ratio('others')} AS ratio").toArrow()
+    votes = votes.sort_by("doc_id")
+    return _fit_curve(votes["ratio"].to_numpy(), votes["label"].to_numpy())
+
+
+def _log_vote_ratio(evidence: str) -> str:
+    """SQL for the logarithm of the votes for 'toxic' over those against."""
+    vote = f"1 / (1 + (1 - near.similarity) / {VOTE_RANGE}D)"
+    clean, toxic = (
+        f"aggregate({evidence}, {PRIOR_VOTE}D, (sum, near) -> sum + IF({side}, {vote}, 0))"
+        for side in ("near.label = 0", "near.label = 1")
+    )
+    return f"ln({toxic} / {clean})"
 
 
 def _fit_curve(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

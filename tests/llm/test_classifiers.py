@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from semgraph.llm import arrays, block_max, jobs, quality
+from semgraph.llm import arrays, block_max, jobs, quality, toxicity
 from semgraph.llm.block_max import BlockMaxIndex
 from semgraph.llm.quality import Discriminant, describe, score_quality
 from semgraph.llm.toxicity import STEM_BYTES, score_toxicity
@@ -17,19 +17,40 @@ LABELS = "doc_id bigint, label int"
 INSULTS = ["zorp", "blag", "snik", "grux"]
 
 
-def held_out_f1(spark, folder, job, column):
+def held_out(spark, folder, job):
     judged = job(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    outcomes = Counter(map(tuple, judged.where("held_out").select("predicted", column).collect()))
+    return judged.where("held_out").collect()
+
+
+def lesser_f1(rows, column):
+    outcomes = Counter((row.predicted, row[column]) for row in rows)
     wrong = outcomes[0, 1] + outcomes[1, 0]
     return min(2 * outcomes[n, n] / (2 * outcomes[n, n] + wrong) for n in (0, 1))
 
 
+@pytest.fixture(scope="module")
+def held_out_toxicity(spark, sample):
+    return held_out(spark, f"{sample}/../sf0.1", jobs.toxicity_scores)
+
+
 def test_quality_is_recognised_on_held_out_rows(spark, sample):
-    assert held_out_f1(spark, sample, jobs.quality_scores, "quality") >= 0.95
+    assert lesser_f1(held_out(spark, sample, jobs.quality_scores), "quality") >= 0.95
+
+
+def test_toxicity_is_recognised_on_held_out_rows(held_out_toxicity):
+    assert lesser_f1(held_out_toxicity, "toxic") >= 0.9
 
 
-def test_toxicity_is_recognised_on_held_out_rows(spark, sample):
-    assert held_out_f1(spark, f"{sample}/../sf0.1", jobs.toxicity_scores, "toxic") >= 0.9
+def test_toxicity_scores_are_probabilities(held_out_toxicity):
+    scores, labels = np.array([(row.score, row.toxic) for row in held_out_toxicity]).T
+    gaps = np.bincount((10 * scores).astype(int), scores - labels)
+    assert np.abs(gaps).sum() / len(scores) < 0.02
+    assert np.mean((scores - labels) ** 2) < 0.15 * labels.var()
+
+
+def test_different_texts_have_different_evidence(held_out_toxicity):
+    juries = Counter(tuple(near.doc_id for near in row.evidence) for row in held_out_toxicity)
+    assert len(juries) > 0.95 * len(held_out_toxicity)
 
 
 def test_held_out_labels_are_never_learnt(spark, sample):
@@ -79,30 +100,64 @@ def test_empty_tables(spark, score, prior):
     assert score(table(spark, []), labels).collect() == []
 
 
-def test_the_evidence_is_the_nearest_examples_by_cosine(spark):
-    rng = random.Random(10)
-    abuse = [rng.choices(INSULTS, k=rng.randrange(3, 7)) if n % 3 == 0 else [] for n in range(400)]
-    rows = [(n, " ".join(prose(rng, 20 + n % 30) + words)) for n, words in enumerate(abuse)]
+def tf_idf_vectors(texts, labels):
+    """Unit vectors over all words, and the stems that the ``labels`` of some texts show to tell."""
+    bags = []
+    for text in texts:
+        words = [word.encode() for word in re.findall(r"\w+", text.lower())]
+        stems = [(word[:size],) for word in words for size in STEM_BYTES if len(word) > size]
+        bags.append(Counter(words + stems))
+    weights, base_rate = {}, np.mean([*labels.values()])
+    for term, holders in Counter(term for bag in bags for term in bag).items():
+        seen = np.zeros((2, 2))
+        for number, label in labels.items():
+            seen[int(term in bags[number]), label] += 1
+        expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+        g = 2 * sum(o * math.log(o / e) for o, e in zip(seen.flat, expected.flat) if o)
+        lift = (seen[1, 1] / (seen[1].sum() + 1) - base_rate) / (1 - base_rate)
+        gain = toxicity.EMPHASIS * lift**2 if g >= 15 and lift > 0 else 0
+        if gain or isinstance(term, bytes):
+            weights[term] = (1 + gain) * (1 + math.log((1 + len(texts)) / (1 + holders)))
+    vectors = [[b[t] and (1 + math.log(b[t])) * weights[t] for t in weights] for b in bags]
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("shared_terms", [toxicity.SHARED_TERMS, 10])
+def test_the_evidence_is_the_nearest_examples_by_cosine(spark, monkeypatch, shared_terms):
+    monkeypatch.setattr(toxicity, "SHARED_TERMS", shared_terms)
+    monkeypatch.setattr(block_max, "BLOCK_ROWS", 32)
+    rng, rows = random.Random(10), []
+    for n in range(400):
+        abuse = [word + rng.choice(["", "s", "ing"]) for word in rng.choices(INSULTS, k=3 + n % 4)]
+        rare = [f"n{n}", f"pair{n // 2}", *[f"group{n // 7}"] * (n % 3)]
+        rows.append((n, " ".join(prose(rng, 20 + n % 30) + rare + abuse * (n % 3 == 0))))
     given = [(n, int(n % 3 == 0)) for n in range(300)]
-
-    def term_counts(text):
-        words = [word.encode() for word in re.findall(r"\w+", text)]
-        counts = Counter(word if word.decode() in INSULTS else "other" for word in words)
-        return counts + Counter(other=sum(len(w) > size for w in words for size in STEM_BYTES))
-
-    counts = [term_counts(text) for _, text in rows]
-    holders = Counter(term for each in counts for term in each)
-    idf = {term: 1 + math.log(401 / (1 + n)) for term, n in holders.items()}
-    vectors = np.array([[c[t] and (1 + math.log(c[t])) * idf[t] for t in idf] for c in counts])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    for row in score_toxicity(table(spark, rows), table(spark, given, LABELS), min_g=40).collect():
+    labels = table(spark, given, LABELS)
+    tested = labels.where(f"hash(doc_id) % {toxicity.CALIBRATION_EVERY} != 0").collect()
+    vectors = tf_idf_vectors([text for _, text in rows], {row.doc_id: row.label for row in tested})
+    scored = score_toxicity(table(spark, rows), labels).collect()
+    assert len(scored) == len(rows)
+    for row in scored:
         cosines = (vectors[:300] @ vectors[row.doc_id]).round(9)
         nearest = np.argsort(-cosines, kind="stable")[:15]
         assert [(e.doc_id, e.label) for e in row.evidence] == [given[n] for n in nearest]
         assert [e.similarity for e in row.evidence] == pytest.approx(cosines[nearest])
+        assert all(e.similarity < 0.999 or e.doc_id == row.doc_id for e in row.evidence)
         assert (row.score >= 0.5) == (row.doc_id % 3 == 0)
 
 
+def test_the_examples_are_bounded_in_number_and_size(spark):
+    rng = random.Random(12)
+    lengths = [3000 if n % 10 < 2 else 30 for n in range(200)]
+    rows = [(n, " ".join(prose(rng, lengths[n]) + INSULTS * (n % 4 == 0))) for n in range(200)]
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    bounds = {"k": 100, "max_examples": 40, "max_example_bytes": 12_000}
+    scored = score_toxicity(table(spark, rows), labels, **bounds).collect()
+    examples = {near.doc_id: near.label for row in scored for near in row.evidence}
+    assert len(scored) == 200 and {lengths[n] for n in examples} == {30}
+    assert all(10 < count <= 20 for count in Counter(examples.values()).values())
+
+
 def test_a_crowd_of_toxic_near_copies_does_not_taint_its_harmless_words(spark):
     rng = random.Random(11)
     story = prose(rng, 200)
