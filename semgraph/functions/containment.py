@@ -3,29 +3,36 @@
 An object contains another if it has each of its keys with a containing value. An array contains
 another if each element of that is contained in one of its own. Scalars agree in type and value.
 
-A document is described by *terms*, one per value in it: the path, with array positions left out,
-and the scalar or the kind of container found there. A container has all the terms of what it
-contains, so terms serve as join and index keys. Documents are walked only along the paths that
-some filter has, and nothing here recurses, so they may be nested to any depth.
+A document is described by *terms*, one per value in its upper levels: the path, with array
+positions left out, and the scalar or the kind of container found there. A container has all the
+terms of what it contains, so terms serve as join and index keys.
+
+``variants`` computes the same terms in the JVM. This module takes the texts that are beyond it.
+Its numbers are exact and nothing in it recurses, so documents may be nested to any depth.
 """
 
-import hashlib
+import json
+import re
 from collections import defaultdict
-from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal
+from functools import cache
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from semgraph.functions.strict_json import load
 
+TERM_LEVELS = 8
+
 _EXACT = Context(MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX)
-# A longer path is replaced by its digest, so that deep documents have short terms too.
-_LONGEST_PATH = 200
+# Numbers up to this power of ten, as are all of Spark's decimals, are spelled without an exponent.
+_PLAIN_DIGITS = 40
+_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 def load_object(text: str | None) -> Any:
@@ -51,54 +58,56 @@ def contains(document: Any, wanted: Any) -> bool:
 
 def terms(value: Any, leaves_only: bool = False, within: set[str] | None = None) -> Iterator[str]:
     """The terms of a parsed JSON value, at the paths ``within``. Those of leaves imply the rest."""
-    for path, found in _walk(value, within):
-        if isinstance(found, Decimal):
-            yield f"{path}={found.normalize(_EXACT) or 0}"
-        elif not isinstance(found, (dict, list)):
-            yield f"{path}={found!a}"
-        elif not (leaves_only and found):
-            yield path + ("{}" if isinstance(found, dict) else "[]")
-
-
-def paths_of(filters: Iterable[Any]) -> set[str]:
-    """All the paths that some parsed filters look at."""
-    return {path for wanted in filters for path, _ in _walk(wanted)}
+    for level, path, found in _walk(value, within):
+        if not (leaves_only and isinstance(found, (dict, list)) and found and level < TERM_LEVELS):
+            term = f"{path}={_label(found)}"
+            yield ascii(term) if _SURROGATE.search(term) else term
 
 
 def needs_recheck(wanted: Any) -> bool:
-    """Terms cannot tell whether the parts of an array's nested element were found together."""
-    arrays = (found for _, found in _walk(wanted) if isinstance(found, list))
-    return any(isinstance(item, (dict, list)) for array in arrays for item in array)
-
-
-def match_matrix(filters: Sequence[str | None], documents: Sequence[str | None]) -> np.ndarray:
-    """For each filter, which of the documents contain it. Equal documents are parsed once."""
-    wanted = [load_object(text) for text in filters]
-    numbers = {text: number for number, text in enumerate(dict.fromkeys(documents))}
-    parsed = [*map(_stored_object, numbers)] if any(wanted) else []
-    holders, paths = defaultdict(set), paths_of(wanted)
-    for number, document in enumerate(parsed):
-        for term in terms(document, within=paths):
+    """Terms miss deep levels, and whether the parts of an array's element were found together."""
+    containers = (node for node in _walk(wanted) if isinstance(node[2], (dict, list)))
+    return any(
+        level == TERM_LEVELS or ("*" in path and len(found) > 1)
+        for level, path, found in containers
+    )
+
+
+def match_matrix(
+    filters: Sequence[str | None], documents: Sequence[str | None], listed: pa.Array | None = None
+) -> np.ndarray:
+    """For each filter, which of the documents contain it.
+
+    A document whose terms are ``listed`` is parsed only if it has all of a filter that they cannot
+    decide.
+    """
+    wanted, parse = [load_object(text) for text in filters], cache(_stored_object)
+    needs = [{*terms(value, leaves_only=True)} for value in wanted]
+    listed = pa.nulls(len(documents), pa.list_(pa.string())) if listed is None else listed
+    holders = _holders(listed, set().union(*needs))
+    paths = {path for value in wanted for _, path, _ in _walk(value)}
+    for number in np.flatnonzero(listed.is_null()) if any(wanted) else ():
+        for term in terms(parse(documents[number]), within=paths):
             holders[term].add(number)
-    matches = np.zeros((len(filters), len(numbers)), dtype=bool)
-    for row, value in zip(matches, wanted):
+    matches = np.zeros((len(filters), len(documents)), dtype=bool)
+    for row, value, needed in zip(matches, wanted, needs):
         if value == {}:
             row[:] = True
             continue
-        found = set.intersection(*(holders[term] for term in terms(value, leaves_only=True)))
+        found = set.intersection(*(holders[term] for term in needed))
         if needs_recheck(value):
-            found = [number for number in found if contains(parsed[number], value)]
+            found = [number for number in found if contains(parse(documents[number]), value)]
         row[list(found)] = True
-    return matches[:, [numbers[text] for text in documents]]
+    return matches
 
 
-def document_terms(column: str, paths: Broadcast) -> Column:
-    """The distinct terms of stored JSON text at the broadcast ``paths``, or at all if None."""
-    return _distinct_terms(column, lambda text: terms(_stored_object(text), within=paths.value))
+def document_terms(column: str) -> Column:
+    """The distinct terms of stored JSON text."""
+    return _distinct_terms(column, lambda text: terms(_stored_object(text)))
 
 
 def filter_terms(column: str) -> Column:
-    """The distinct terms that every match has. If there is just one, having it is a match."""
+    """The distinct terms that every match of a filter has."""
     return _distinct_terms(column, lambda text: terms(load_object(text), leaves_only=True))
 
 
@@ -132,18 +141,34 @@ def _compare(document: Any, wanted: Any) -> Generator[tuple, bool, bool]:
     return True
 
 
-def _walk(value: Any, within: set[str] | None = None) -> Iterator[tuple[str, Any]]:
-    pending = [("", value)]
+def _walk(value: Any, within: set[str] | None = None) -> Iterator[tuple[int, str, Any]]:
+    """The level and the path of each value, and the value."""
+    pending = [(0, "", value)]
     while pending:
-        path, value = pending.pop()
-        if len(path) > _LONGEST_PATH:
-            path = hashlib.sha256(path.encode()).hexdigest()
-        if within is None or path in within:
-            yield path, value
+        level, path, value = pending.pop()
+        if level <= TERM_LEVELS and (within is None or path in within):
+            yield level, path, value
             if isinstance(value, dict):
-                pending += [(f"{path}{key!a}", child) for key, child in value.items()]
+                pending += [(level + 1, f"{path}{len(key)}:{key}", value[key]) for key in value]
             elif isinstance(value, list):
-                pending += [(f"{path}*", child) for child in value]
+                pending += [(level + 1, f"{path}*", child) for child in value]
+
+
+def _label(value: Any) -> str:
+    if isinstance(value, Decimal):
+        number = value.normalize(_EXACT) or Decimal(0)
+        return format(number, "f" if abs(number.adjusted()) <= _PLAIN_DIGITS else "e")
+    if isinstance(value, str):
+        return f'"{value}'
+    return json.dumps(type(value)() if isinstance(value, (dict, list)) else value)
+
+
+def _holders(listed: pa.Array, needed: set[str]) -> defaultdict[str, set[int]]:
+    """For each needed term, the numbers of the lists that have it."""
+    found = pa.table({"term": pc.list_flatten(listed), "row": pc.list_parent_indices(listed)})
+    found = found.filter(pc.is_in(found["term"], pa.array(needed, found["term"].type)))
+    groups = found.group_by("term", use_threads=False).aggregate([("row", "list")]).to_pydict()
+    return defaultdict(set, zip(groups["term"], map(set, groups["row_list"])))
 
 
 def _distinct_terms(column: str, extract: Callable[[str | None], Iterator[str]]) -> Column:

@@ -1,7 +1,7 @@
 """Cutting groups of any size into bounded pieces of work."""
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +27,20 @@ class Side:
     """Rows whose groups are hashed on ``split_by`` into blocks of about ``block_rows`` rows.
 
     Without ``split_by`` a group stays whole, so the caller must know a bound on its size.
+
+    In a ``Tiling``, the ``derived`` columns are computed once for each row that takes part. Their
+    SQL may use ``_flags``, the bitwise union of the SQL ``flags`` of the group's left rows.
     """
 
     rows: DataFrame
     split_by: str | None = None
     block_rows: int = 0
+    flags: str = "0L"
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.rows.columns, *self.derived]
 
     def block_count(self, count: str) -> str:
         """SQL for the number of blocks of a group of ``count`` rows."""
@@ -57,19 +66,22 @@ class Tiling:
 
     def __init__(self, left: Side, right: Side, keys: Sequence[str] = (), shared_bytes: int = -1):
         self._left, self._right, self._keys = left, right, list(keys)
-        both = left.rows.selectExpr(*keys, f"{row_bytes(left.rows)} AS _bytes").union(
-            right.rows.selectExpr(*keys, "NULL")
+        about_left = f"{row_bytes(left.rows)} AS _bytes", f"{left.flags} AS _flags"
+        both = left.rows.selectExpr(*keys, *about_left).union(
+            right.rows.selectExpr(*keys, "NULL", "0L")
         )
         grid = both.groupBy(*keys).agg(
             F.expr(f"{left.block_count('count(_bytes)')} AS _lefts"),
             F.expr(f"{right.block_count('count_if(_bytes IS NULL)')} AS _rights"),
             F.expr("sum(_bytes) AS _bytes"),
+            F.expr("bit_or(_flags) AS _flags"),
         )
         self._grid = measure(
             grid.where("_lefts > 0 AND _rights > 0"),
             _lefts="nvl(max(_lefts), 1)",
             _rights="nvl(max(_rights), 1)",
             _bytes="nvl(sum(_bytes), 0)",
+            _flags="nvl(bit_or(_flags), 0)",
         )
         size, copies = self._grid.metrics["_bytes"], self._grid.metrics["_rights"]
         self._in_place = right.split_by is not None and (
@@ -101,8 +113,7 @@ class Tiling:
     def _apply_in_place(self, kernel: TileKernel, schema: StructType) -> DataFrame:
         keys = self._keys
         left, right = (
-            _with_block_counts(side.rows, self._grid, keys, "inner").selectExpr(*side.rows.columns)
-            for side in (self._left, self._right)
+            self._taking_part(side).selectExpr(*side.columns) for side in (self._left, self._right)
         )
         lefts = right.sparkSession.sparkContext.broadcast(dict(_groups(left.toArrow(), keys)))
 
@@ -113,12 +124,17 @@ class Tiling:
 
         return right.mapInArrow(run, schema)
 
+    def _taking_part(self, side: Side) -> DataFrame:
+        rows = _with_block_counts(side.rows, self._grid, self._keys, "inner")
+        derived = [f"{value} AS {name}" for name, value in side.derived.items()]
+        return rows.selectExpr("*", *derived) if derived else rows
+
     def _tiles(self, side: Side, own: str, other: str):
         return (
-            _with_block_counts(side.rows, self._grid, self._keys, "inner")
+            self._taking_part(side)
             .selectExpr(
                 # New aliases keep the two sides apart even if they come from the same table.
-                *(f"{column} AS {column}" for column in side.rows.columns),
+                *(f"{column} AS {column}" for column in side.columns),
                 f"{side.block(f'{own}s')} AS {own}",
                 f"explode(sequence(0, {other}s - 1)) AS {other}",
             )

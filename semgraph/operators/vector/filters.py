@@ -1,59 +1,98 @@
-"""Joining many metadata filters to the vectors that match them."""
+"""Joining many metadata filters to the vectors that match them.
+
+All of it runs in the JVM. A Python step joins the plan only once a text has turned up that Spark
+cannot read exactly, and it sees only such texts.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.functions.containment import (
-    document_terms,
-    filter_terms,
-    json_contains,
-    load_object,
-    paths_of,
-)
+from semgraph.functions.containment import document_terms, filter_terms, json_contains
+from semgraph.functions.variants import filter_outline, has_contents, stored_terms
 from semgraph.model import VECTOR_KEY
 from semgraph.operators.keyed import first_row
-from semgraph.runtime import join_side, materialize, measure, spread
+from semgraph.runtime import Measured, join_side, measure, spread
 
 FILTER_KEY = ["db_id", "metadata_filter"]
 
+_TERM_KEY = ["db_id", "term"]
+# No real term is empty, so this one stands for all those of a text that Spark has not read.
+_UNREAD = "term = ''"
+
 
 def matching_vectors(filters: DataFrame, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each distinct ``metadata_filter`` of a namespace, with every vector whose metadata has it.
 
     A filter is never tried on its whole namespace. It is joined to the vectors that have its
     rarest term, and only those of filters with several terms are then checked in full. Metadata
-    is parsed only in namespaces that have a filter and, if the filters measure small enough to
-    share, only along their paths.
+    is parsed only in namespaces that have a filter.
     """
-    term_key = ["db_id", "term"]
-    wanted = measure(
+    wanted = _wanted_terms(filters)
+    postings = _postings(vectors.selectExpr(*VECTOR_KEY, *keep, "metadata"), wanted)
+    frequencies = postings.rows.groupBy(*_TERM_KEY).agg(F.expr("count(*) AS holders"))
+    counted = wanted.rows.join(frequencies, _TERM_KEY, "left")
+    rarest = first_row(counted, FILTER_KEY, "holders, term").withColumnRenamed("plain", "simple")
+    likely = postings.rows.join(join_side(rarest), _TERM_KEY)
+    pairs = likely.where("NOT decided").join(vectors.select(*VECTOR_KEY, "metadata"), VECTOR_KEY)
+    contained = has_contents("metadata", "metadata_filter", wanted.metrics["levels"])
+    columns = [*FILTER_KEY, "vector_id", *keep]
+    checked = pairs.where(f"plain AND simple AND {contained}").select(columns)
+    if wanted.metrics["odd"] or postings.metrics["odd"]:
+        odd = pairs.where("NOT (plain AND simple)")
+        odd = odd.where(json_contains("metadata", "metadata_filter"))
+        checked = checked.union(odd.select(columns))
+    return likely.where("decided").select(columns).union(checked)
+
+
+def _wanted_terms(filters: DataFrame) -> Measured:
+    """Each ``term`` of each filter, and whether holding that one term has ``decided`` a match."""
+    outlined = (
         filters.where("metadata_filter IS NOT NULL")
         .selectExpr(*FILTER_KEY)
         .distinct()
-        .withColumn("terms", filter_terms("metadata_filter"))
-        .selectExpr(*FILTER_KEY, "size(terms) = 1 AS decided", "explode_outer(terms) AS term")
+        .selectExpr("*", f"{filter_outline('metadata_filter')} AS outline")
     )
-    if wanted.is_small:
-        texts = wanted.rows.select("metadata_filter").toArrow()[0].unique().to_pylist()
-        asked, paths = wanted.for_join, paths_of(map(load_object, texts))
-    else:
-        asked, paths = join_side(wanted.rows.select("db_id").distinct()), None
-    terms = document_terms("metadata", vectors.sparkSession.sparkContext.broadcast(paths))
-    postings = materialize(
-        spread(vectors.selectExpr(*VECTOR_KEY, *keep, "metadata"), "vector_id")
-        .join(asked, "db_id", "left_semi")
-        .select(*VECTOR_KEY, *keep, F.explode_outer(terms).alias("term"))
-        .join(wanted.for_join, term_key, "left_semi")
+    terms = outlined.selectExpr(
+        *FILTER_KEY,
+        "outline.levels",
+        "nvl(outline.mask, -1L) AS mask",
+        "array_size(outline.terms) <=> 1 AS decided",
+        "explode_outer(nvl(outline.terms, array(''))) AS term",
     )
-    frequencies = postings.groupBy(*term_key).agg(F.expr("count(*) AS holders"))
-    rarest = first_row(wanted.rows.join(frequencies, term_key, "left"), FILTER_KEY, "holders, term")
-    likely = postings.join(join_side(rarest), term_key)
-    checked = (
-        likely.where("NOT decided")
-        .join(vectors.selectExpr(*VECTOR_KEY, "metadata"), VECTOR_KEY)
-        .where(json_contains("metadata", "metadata_filter"))
+    wanted = measure(terms, _UNREAD, levels="nvl(max(levels), 1)")
+    unread = wanted.where(_UNREAD)
+    if unread.is_empty:
+        return _completed(wanted)
+    listed = F.explode_outer(filter_terms("metadata_filter"))
+    return _completed(wanted, unread.rows.withColumn("term", listed))
+
+
+def _postings(vectors: DataFrame, wanted: Measured) -> Measured:
+    """The vectors, without their metadata, once for each wanted ``term`` that it holds."""
+    carried = [name for name in vectors.columns if name != "metadata"]
+    masks = wanted.rows.groupBy("db_id").agg(F.expr("bit_or(mask) AS mask"))
+    keys = wanted.for_join.selectExpr("db_id", "explode(array(term, '')) AS term")
+    listed = f"explode_outer(coalesce({stored_terms('metadata', 'mask')}, array(''))) AS term"
+    postings = measure(
+        spread(vectors, "vector_id")
+        .join(F.broadcast(masks) if wanted.is_small else join_side(masks), "db_id")
+        .selectExpr(*carried, listed)
+        .join(keys, _TERM_KEY, "left_semi"),
+        _UNREAD,
     )
-    columns = [*FILTER_KEY, "vector_id", *keep]
-    return likely.where("decided").selectExpr(*columns).union(checked.selectExpr(*columns))
+    unread = postings.where(_UNREAD)
+    if unread.is_empty:
+        return _completed(postings)
+    odd = vectors.join(unread.for_join, VECTOR_KEY, "left_semi")
+    odd = odd.select(*carried, F.explode_outer(document_terms("metadata")).alias("term"))
+    return _completed(postings, odd.join(keys, _TERM_KEY, "left_semi"))
+
+
+def _completed(terms: Measured, odd: DataFrame | None = None) -> Measured:
+    """Mark the terms that Spark has read as ``plain``, and add the ``odd`` ones, if any."""
+    whole = Measured(terms.rows.where(f"NOT {_UNREAD}").selectExpr("*", "true plain"), terms.size)
+    if odd is not None:
+        whole = whole.union(measure(odd.selectExpr("*", "false plain")))
+    return Measured(whole.rows, whole.size, terms.metrics | {"odd": odd is not None})

@@ -5,6 +5,7 @@ to the smaller ``vector_id``. Zero vectors have no direction and are never hits.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from semgraph.functions.containment import match_matrix
 from semgraph.functions.matrices import SCORE_SCALE, SCORES_AT_ONCE, to_matrix, unit_rows
+from semgraph.functions.variants import filter_mask, stored_terms
 from semgraph.model import MAX_K
 from semgraph.operators.blocks import Side, Tiling
 from semgraph.operators.keyed import top_rows
@@ -97,9 +99,14 @@ def candidates(
 
     # The versions of one id are spread too: a single id may be rewritten without end.
     vector_identity = "vector_id, valid_from" if "as_of" in rules else "vector_id"
-    tiling = Tiling(
-        Side(queries, ", ".join(by), BLOCK_ROWS), Side(vectors, vector_identity, BLOCK_ROWS), scope
-    )
+    left = Side(queries, ", ".join(by), BLOCK_ROWS)
+    right = Side(vectors, vector_identity, BLOCK_ROWS)
+    if "metadata_filter" in rules:
+        # Metadata is parsed in the JVM, before it is copied to tiles, and only if a query asks.
+        left = replace(left, flags=filter_mask("metadata_filter"))
+        terms = f"IF(_flags = 0, NULL, {stored_terms('metadata', '_flags')})"
+        right = replace(right, derived={"terms": terms})
+    tiling = Tiling(left, right, scope)
     hits = tiling.apply(search, StructType(fields).add("score", "double").add("rank", "integer"))
     return Candidates(hits, final=not tiling.splits_right and "cells" not in rules)
 
@@ -172,7 +179,8 @@ def _rules(queries: pa.Table, vectors: pa.Table) -> Iterator[Rule]:
     if given("metadata_filter"):
         filters = pc.unique(queries["metadata_filter"])
         which = pc.index_in(queries["metadata_filter"], filters).to_numpy()
-        fails = ~match_matrix(filters.to_pylist(), vectors["metadata"].to_pylist())
+        documents, terms = vectors["metadata"].to_pylist(), vectors["terms"].combine_chunks()
+        fails = ~match_matrix(filters.to_pylist(), documents, terms)
         yield lambda rows, columns: fails[np.ix_(which[rows], columns)]
     if given("exclude_id"):
         ids = vectors["vector_id"].combine_chunks()

@@ -1,10 +1,11 @@
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
+from semgraph.functions import containment, variants
 from semgraph.functions.containment import contains, load_object, match_matrix, terms
 from semgraph.operators.vector import filters, knn
 from semgraph.plans import hybrid, vector_reads
@@ -81,9 +82,11 @@ def test_deep_metadata_is_searched_and_other_namespaces_are_not_parsed(
         ],
         search_requests=[{"request_id": 1, "db_id": "d"} | asked],
     )
-    parse = filters.document_terms
-    guarded = F.expr("IF(contains(metadata, 'unread'), raise_error('parsed'), metadata)")
-    monkeypatch.setattr(filters, "document_terms", lambda _, paths: parse(guarded, paths))
+    guarded = "IF(contains(metadata, 'unread'), raise_error('parsed'), metadata)"
+    for module in (filters, knn):
+        monkeypatch.setattr(
+            module, "stored_terms", lambda _, mask: variants.stored_terms(guarded, mask)
+        )
     for job in (vector_reads.metadata_filter_match, vector_reads.nearest_neighbors):
         assert [row.vector_id for row in job(spark, folder).collect()] == [uid(0)]
 
@@ -91,3 +94,103 @@ def test_deep_metadata_is_searched_and_other_namespaces_are_not_parsed(
 def test_relational_conditions_are_not_matched_as_json(spark, awkward, monkeypatch):
     monkeypatch.setattr(knn, "match_matrix", None)
     assert hybrid.hybrid_filter_first(spark, awkward).where("region IS NOT NULL").count() > 0
+
+
+# Texts that Spark reads exactly, and odd or corrupted ones that it does not, made up for the test.
+PLAIN_TEXTS = [
+    None,
+    " { } ",
+    '{"a": 100, "b": -0.0, "c": 0.000000100, "id": "12e4", "": {"": []}}',
+    '{"a": 100.00}',
+    '{"a": 9007199254740993, "b": 123456789012345678901234567890}',
+    '{"a": 9007199254740992}',
+    r'{"\ud83d\ude00": "\u001f\n\"\ud83d\ude00", "k.d[0]?": "\u00e9"}',
+    '{"k.d[0]?": "é"}',
+    '{"a": "?"}',
+    '{"a": [{"x": 1}, {"y": 2}]}',
+    '{"a": [{"x": 1, "y": 2}]}',
+]
+ODD_TEXTS = [
+    '{"a": 1.00e2}',
+    '{"c": 1E-7}',
+    '{"a": 1e999}',
+    '{"a": 100.000000000000000000000000000000000000001}',
+    '{"a": 1, "a": 100}',
+    r'{"a": "\ud800"}',
+    r'{"a": "\\ud83d\ude00"}',
+    '{"a": 100} and more',
+    '{"a": 100}, 5',
+    '{"a": 100}]',
+    '{"a": 100',
+    "[100]",
+    "",
+    nested(1200, "1"),
+]
+
+
+def random_texts(count):
+    rng = random.Random(1)
+
+    def value(levels):
+        kind = rng.choice([dict, list, list, None]) if levels else None
+        if kind is dict:
+            return {rng.choice("ab*"): value(levels - 1) for _ in range(rng.randrange(3))}
+        if kind is list:
+            return [value(levels - 1) for _ in range(rng.randrange(4))]
+        return rng.choice([None, True, 1, 1.0, "1", "true"])
+
+    return [json.dumps({key: value(3) for key in "ab"[: 1 + n % 2]}) for n in range(count)]
+
+
+def matched_by_spark(spark, texts):
+    stored = [("d", number, text, [1.0]) for number, text in enumerate(texts)]
+    schema = "db_id string, vector_id int, metadata string, embedding array<float>"
+    vectors = spark.createDataFrame(stored, schema).coalesce(2)
+    queries = vectors.toDF("db_id", "request_id", "metadata_filter", "query_vector")
+    searched = knn.candidates(
+        queries.dropna().selectExpr("*", f"{len(texts)} AS k"),
+        vectors,
+        by=["request_id"],
+        keep=["metadata_filter"],
+    )
+    return filters.matching_vectors(queries, vectors), searched.rows
+
+
+def assert_matches(rows, texts):
+    parsed = [value if isinstance(value, dict) else {} for value in map(load_object, texts)]
+    wanted = {text: load_object(text) for text in texts if text is not None}
+    assert sorted(rows.select("metadata_filter", "vector_id").collect()) == sorted(
+        (text, number)
+        for text in wanted
+        for number, document in enumerate(parsed)
+        if contains(document, wanted[text])
+    )
+
+
+def test_spark_finds_the_same_terms_or_none(spark):
+    texts = [*PLAIN_TEXTS, *random_texts(100), nested(6, "1"), *ODD_TEXTS]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    for text, found in rows.selectExpr("text", variants.stored_terms("text")).collect():
+        expected = None if text in ODD_TEXTS else sorted({*terms(load_object(text))})
+        assert (found and sorted(found)) == expected
+
+
+def test_plain_filters_need_no_python_worker(spark, capsys):
+    texts = [*dict.fromkeys([*PLAIN_TEXTS, *random_texts(200)])]
+    joined, searched = matched_by_spark(spark, texts)
+    joined.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert_matches(joined, texts)
+    assert_matches(searched, texts)
+
+
+def test_searches_parse_no_plain_metadata_in_python(spark, monkeypatch):
+    monkeypatch.setattr(containment, "_stored_object", lambda text: 1 / 0)
+    for rows in matched_by_spark(spark, PLAIN_TEXTS[:-1]):
+        assert_matches(rows, PLAIN_TEXTS[:-1])
+
+
+def test_odd_texts_fall_back_and_still_meet_plain_ones(spark):
+    texts = [*PLAIN_TEXTS, *ODD_TEXTS, nested(6, "1"), nested(6, "1, 2"), nested(2, "")]
+    for rows in matched_by_spark(spark, texts):
+        assert_matches(rows, texts)
