@@ -4,8 +4,8 @@ Spark's parser refuses repeated keys and deep nesting, rounds some numbers and o
 follows the first value. Every function here gives null for a text that it cannot read exactly, and
 only such texts need ``containment``. A null text counts as the empty object.
 
-A *mask* has one of 64 bits set for each path that some filters look at. However many filters there
-are, it is small enough to go with every document, whose other paths are then mostly not walked.
+A *mask* has one of 64 bits set for each top-level key of some filters. However many filters there
+are, it is small enough to go with every document, whose other keys are then mostly not walked.
 """
 
 from semgraph.functions.bindings import let
@@ -22,27 +22,25 @@ _INEXACT = [
 
 
 def stored_terms(text: str, mask: str = "-1L") -> str:
-    """SQL for the distinct terms of a document, at least at the paths of the ``mask``."""
-    return _terms(_nodes(text, mask))
+    """SQL for the distinct terms of a document, at least those under the keys of the ``mask``."""
+    return _terms(_nodes(text, f"level > 1 OR getbit(bigint({mask}), {_bit('node.path')}) = 1"))
 
 
 def filter_outline(text: str) -> str:
-    """SQL for the ``terms`` that every match of a filter has, its ``levels`` and its ``mask``.
+    """SQL for the ``terms`` that every match of a filter has, and for its ``levels``.
 
     It is null, too, for a filter that goes as deep as terms do.
     """
     leaves = _terms(f"filter(nodes, node -> size({_children('node.value')}) = 0)")
-    outline = f"named_struct('terms', {leaves}, 'levels', levels, 'mask', {_mask('nodes')})"
-    return let(
-        f"IF(levels < {TERM_LEVELS}, {outline}, NULL)",
-        nodes=_nodes(text),
-        levels="element_at(nodes, -1).level",
-    )
+    levels = "element_at(nodes, -1).level"
+    outline = f"named_struct('terms', {leaves}, 'levels', {levels})"
+    return let(f"IF({levels} < {TERM_LEVELS}, {outline}, NULL)", nodes=_nodes(text))
 
 
 def filter_mask(text: str) -> str:
-    """SQL for the mask of a filter: no bits if it passes everything, and all if it is inexact."""
-    return f"IF({text} IS NULL, 0L, coalesce({_mask(_nodes(text))}, -1L))"
+    """SQL for the mask of a filter: no bits if it passes everything, all if it cannot be read."""
+    add = f"(bits, key) -> bits | shiftleft(1L, {_bit(_step('key'))})"
+    return f"coalesce(aggregate(json_object_keys(nvl({text}, '{{}}')), 0L, {add}), -1L)"
 
 
 def has_contents(document: str, wanted: str, levels: int = TERM_LEVELS) -> str:
@@ -55,7 +53,7 @@ def has_contents(document: str, wanted: str, levels: int = TERM_LEVELS) -> str:
         if level < levels:
             test += f" AND {has_children(level + 1)}"
         held, needed = (_children(f"{side}_{level - 1}.value") for side in ("own", "sought"))
-        return let(f"forall({needed}, {sought} -> exists(held, {own} -> {test}))", held=held)
+        return f"forall({needed}, {sought} -> exists({held}, {own} -> {test}))"
 
     return let(
         f"IF(own_0.value IS NULL OR sought_0.value IS NULL, NULL, {has_children(1)})",
@@ -66,33 +64,40 @@ def has_contents(document: str, wanted: str, levels: int = TERM_LEVELS) -> str:
 
 def _parsed(text: str) -> str:
     """The text's own hash is parsed after it, which shows that it is one value and no more."""
-    whole = let(
-        "IF(try_variant_get(pair, '$[1]', 'bigint') = seal, variant_get(pair, '$[0]'), NULL)",
-        seal="xxhash64(json)",
-        pair="try_parse_json(concat('[', json, ',', string(seal), ']'))",
+    json = f"nvl({text}, '{{}}')"
+    pair = f"try_parse_json(concat('[', {json}, ',', string(xxhash64({json})), ']'))"
+    is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({json})"
+    return let(
+        f"IF({is_whole}, variant_get(pair, '$[0]'), NULL)",
+        pair=f"IF({json} RLIKE r'{'|'.join(_INEXACT)}', NULL, {pair})",
     )
-    return let(f"IF(json RLIKE r'{'|'.join(_INEXACT)}', NULL, {whole})", json=f"nvl({text}, '{{}}')")
 
 
-def _nodes(text: str, mask: str = "-1L") -> str:
-    """The ``level``, ``path`` and ``value`` of everything in a document, level by level."""
+def _nodes(text: str, wanted: str = "true") -> str:
+    """The ``level``, ``path`` and ``value`` of each ``wanted`` node of a document, level by level."""
     below = f"""transform({_children("node.value")}, child ->
         named_struct('level', level, 'path', node.path || child.step, 'value', child.value))"""
     found = f"flatten(transform(filter(known, node -> node.level = level - 1), node -> {below}))"
-    root = "array(named_struct('level', 0, 'path', '', 'value', root))"
-    walk = f"""aggregate(sequence(1, {TERM_LEVELS}), {root}, (known, level) ->
-        concat(known, filter({found}, node -> getbit(bigint({mask}), {_bit("node")}) = 1)))"""
-    return let(f"IF(root IS NULL, NULL, {walk})", root=_parsed(text))
+    return f"""aggregate(
+        sequence(1, {TERM_LEVELS}),
+        array(named_struct('level', 0, 'path', '', 'value', {_parsed(text)})),
+        (known, level) -> IF(element_at(known, -1).level < level - 1, known,
+                             concat(known, filter({found}, node -> {wanted}))),
+        known -> IF(known[0].value IS NULL, NULL, known))"""
 
 
 def _children(value: str) -> str:
     return f"""coalesce(
-        transform(map_entries({_as_object(value)}), entry -> named_struct(
-            'step', concat(string(length(entry.key)), ':', entry.key), 'value', entry.value)),
+        transform(map_entries({_as_object(value)}),
+                  entry -> named_struct('step', {_step("entry.key")}, 'value', entry.value)),
         transform({_as_array(value)}, element -> named_struct('step', '*', 'value', element)),
         array())"""
 
 
+def _step(key: str) -> str:
+    return f"concat(string(length({key})), ':', {key})"
+
+
 def _label(value: str) -> str:
     return f"""CASE WHEN {_as_object(value)} IS NOT NULL THEN '{{}}'
         WHEN {_as_array(value)} IS NOT NULL THEN '[]'
@@ -104,13 +109,8 @@ def _terms(nodes: str) -> str:
     return f"array_distinct(transform({nodes}, node -> node.path || '=' || {_label('node.value')}))"
 
 
-def _mask(nodes: str) -> str:
-    own = f"IF(node.level = 0, 0L, shiftleft(1L, {_bit('node')}))"
-    return f"aggregate({nodes}, 0L, (bits, node) -> bits | {own})"
-
-
-def _bit(node: str) -> str:
-    return f"pmod(hash({node}.path), 64)"
+def _bit(step: str) -> str:
+    return f"pmod(hash({step}), 64)"
 
 
 def _as_object(value: str) -> str:

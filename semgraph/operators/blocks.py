@@ -38,9 +38,10 @@ class Side:
     flags: str = "0L"
     derived: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def columns(self) -> list[str]:
-        return [*self.rows.columns, *self.derived]
+    def complete(self, rows: DataFrame, *more: str) -> DataFrame:
+        """Its own columns of the ``rows``, the derived ones, and some ``more``."""
+        derived = (f"{value} AS {name}" for name, value in self.derived.items())
+        return rows.selectExpr(*self.rows.columns, *derived, *more)
 
     def block_count(self, count: str) -> str:
         """SQL for the number of blocks of a group of ``count`` rows."""
@@ -111,35 +112,36 @@ class Tiling:
         return lefts.cogroup(self._tiles(self._right, "_right", "_left")).applyInArrow(run, schema)
 
     def _apply_in_place(self, kernel: TileKernel, schema: StructType) -> DataFrame:
-        keys = self._keys
+        keys, step = self._keys, self._right.block_rows
         left, right = (
-            self._taking_part(side).selectExpr(*side.columns) for side in (self._left, self._right)
+            side.complete(_with_block_counts(side.rows, self._grid, keys, "inner"))
+            for side in (self._left, self._right)
         )
         lefts = right.sparkSession.sparkContext.broadcast(dict(_groups(left.toArrow(), keys)))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for key, block in _groups(pa.Table.from_batches([batch]), keys):
-                    yield from kernel(lefts.value[key], block).to_batches()
+                for key, group in _groups(pa.Table.from_batches([batch]), keys):
+                    for start in range(0, len(group), step):
+                        yield from kernel(lefts.value[key], group.slice(start, step)).to_batches()
 
         return right.mapInArrow(run, schema)
 
-    def _taking_part(self, side: Side) -> DataFrame:
-        rows = _with_block_counts(side.rows, self._grid, self._keys, "inner")
-        derived = [f"{value} AS {name}" for name, value in side.derived.items()]
-        return rows.selectExpr("*", *derived) if derived else rows
-
     def _tiles(self, side: Side, own: str, other: str):
-        return (
-            self._taking_part(side)
-            .selectExpr(
-                # New aliases keep the two sides apart even if they come from the same table.
-                *(f"{column} AS {column}" for column in side.columns),
-                f"{side.block(f'{own}s')} AS {own}",
-                f"explode(sequence(0, {other}s - 1)) AS {other}",
-            )
-            .groupBy(*self._keys, "_left", "_right")
+        """Columns are derived before a row is copied, or else in its tile, where work is even."""
+        rows = _with_block_counts(side.rows, self._grid, self._keys, "inner")
+        tile, carried = [*self._keys, "_left", "_right"], side.rows.columns
+        in_tile = side.derived and self._grid.metrics[f"{other}s"] == 1
+        if side.derived and not in_tile:
+            rows = side.complete(rows, "_lefts", "_rights")
+        rows = rows.selectExpr(
+            # New aliases keep the two sides apart even if they come from the same table.
+            *(f"{column} AS {column}" for column in carried),
+            *(["_flags"] if in_tile else side.derived),
+            f"{side.block(f'{own}s')} AS {own}",
+            f"explode(sequence(0, {other}s - 1)) AS {other}",
         )
+        return (side.complete(rows.repartition(*tile), own, other) if in_tile else rows).groupBy(tile)
 
 
 class SplitTable:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.functions.containment import document_terms, filter_terms, json_contains
-from semgraph.functions.variants import filter_outline, has_contents, stored_terms
+from semgraph.functions.variants import filter_mask, filter_outline, has_contents, stored_terms
 from semgraph.model import VECTOR_KEY
 from semgraph.operators.keyed import first_row
 from semgraph.runtime import Measured, join_side, measure, spread
@@ -52,12 +52,16 @@ def _wanted_terms(filters: DataFrame) -> Measured:
         filters.where("metadata_filter IS NOT NULL")
         .selectExpr(*FILTER_KEY)
         .distinct()
-        .selectExpr("*", f"{filter_outline('metadata_filter')} AS outline")
+        .selectExpr(
+            "*",
+            f"{filter_outline('metadata_filter')} AS outline",
+            f"{filter_mask('metadata_filter')} AS mask",
+        )
     )
     terms = outlined.selectExpr(
         *FILTER_KEY,
         "outline.levels",
-        "nvl(outline.mask, -1L) AS mask",
+        "mask",
         "array_size(outline.terms) <=> 1 AS decided",
         "explode_outer(nvl(outline.terms, array(''))) AS term",
     )

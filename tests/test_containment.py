@@ -190,7 +190,8 @@ def test_searches_parse_no_plain_metadata_in_python(spark, monkeypatch):
         assert_matches(rows, PLAIN_TEXTS[:-1])
 
 
-def test_odd_texts_fall_back_and_still_meet_plain_ones(spark):
+def test_odd_texts_fall_back_and_still_meet_plain_ones(spark, monkeypatch):
+    monkeypatch.setattr(knn, "BLOCK_ROWS", 10)
     texts = [*PLAIN_TEXTS, *ODD_TEXTS, nested(6, "1"), nested(6, "1, 2"), nested(2, "")]
     for rows in matched_by_spark(spark, texts):
         assert_matches(rows, texts)
