@@ -11,6 +11,8 @@ from semgraph.model import MAX_K
 SETTLED = 0.97
 # Measured recall is within this much of the true one, at two standard errors.
 RECALL_ERROR = 0.02
+# However well the data clusters, a query sees at least this many candidates per hit.
+OVERSAMPLING = 6
 
 
 def closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -48,13 +50,17 @@ def probe_counts(
     It depends on how well the data clusters, so it is measured: ``hit_cells`` has the cells of the
     exact ``MAX_K`` hits of each trial query. Beyond those, twice the hits get twice the cells.
     """
-    if not hit_cells.size:
-        return np.array([len(centres)], np.int32)
     nearness = (trials @ unit_rows(centres).T).round(10)
     places = np.argsort(np.argsort(-nearness, axis=1, kind="stable"), axis=1) + 1
-    needed = np.take_along_axis(places, hit_cells, axis=1)
+    return probe_curve(np.take_along_axis(places, hit_cells, axis=1), len(centres), recall)
+
+
+def probe_curve(needed: np.ndarray, cells: int, recall: float) -> np.ndarray:
+    """``probe_counts`` from how many of its nearest cells each trial ``needed`` for each hit."""
+    if not needed.size:
+        return np.array([cells], np.int32)
     depths = 2 ** np.arange(MAX_K.bit_length())
     counts = [math.ceil(np.quantile(needed[:, :depth], recall)) for depth in depths]
-    while counts[-1] < len(centres):
-        counts.append(min(2 * counts[-1], len(centres)))
+    while counts[-1] < cells:
+        counts.append(min(2 * counts[-1], cells))
     return np.maximum.accumulate(counts).astype(np.int32)

@@ -5,7 +5,8 @@ lowest hashes, their *draws*, and a namespace iterates until its own vectors hav
 
 A namespace that fits one block iterates inside a task. The larger ones are written out once, and
 every iteration is a scan that meets their centres and reports partial sums per cell. Either way a
-namespace gets the same cells, whatever other namespaces there are.
+namespace gets the same cells, whatever other namespaces there are. The very largest, whose centres
+are too many to meet all at once, are left to ``regions``.
 """
 
 import math
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,16 +36,17 @@ from semgraph.operators.blocks import Side, Tiling, sum_vectors
 from semgraph.operators.keyed import first_row, join_facts, running, top_rows
 from semgraph.operators.vector.knn import nearest
 from semgraph.operators.vector.search import self_queries
-from semgraph.runtime import concurrently, join_side, materialize, measure, spill, spread
+from semgraph.runtime import join_side, materialize, measure, spill, spread
 
 BLOCK_ROWS = 16384
 # Consecutive cells form pages of about this many vectors: the unit to which queries are sent.
 PAGE_ROWS = 7000
-# Centres up to this measured size, those of a billion vectors, are broadcast and not shuffled.
-CENTRE_BYTES = 400 << 20
+# Centres up to this measured size are broadcast and not shuffled.
+CENTRE_BYTES = 32 << 20
 DEFAULT_RECALL = 0.97
 
 CELL_KEY = ["db_id", "cell"]
+PAGE_KEY = ["db_id", "page"]
 CELL_COLUMNS = [*CELL_KEY, "page", "size", "centre", "probes"]
 _DRAW = "xxhash64(embedding) AS draw"
 
@@ -56,19 +59,7 @@ class Clustering(NamedTuple):
 
     cells: DataFrame
     members: DataFrame
-
-
-def cluster(vectors: DataFrame, recall: float = DEFAULT_RECALL) -> Clustering:
-    """Learn the cells of every namespace. Zero vectors are members of none."""
-    large = measure(vectors.groupBy("db_id").count().where(f"count > {BLOCK_ROWS}"))
-    if large.is_empty:
-        return _cluster_in_blocks(vectors, recall)
-    parts = concurrently(
-        vectors.sparkSession,
-        lambda: _cluster_in_blocks(vectors.join(large.for_join, "db_id", "left_anti"), recall),
-        lambda: _cluster_across_blocks(vectors.join(large.for_join, "db_id", "left_semi"), recall),
-    )
-    return Clustering(*(first.unionByName(second) for first, second in zip(*parts)))
+    regions: DataFrame | None = None
 
 
 def assign(vectors: DataFrame, cells: DataFrame, chooser: str = "centre") -> DataFrame:
@@ -81,6 +72,18 @@ def assign(vectors: DataFrame, cells: DataFrame, chooser: str = "centre") -> Dat
     return meet_cells(Side(vectors, "vector_id", BLOCK_ROWS), cells, place, _member_schema(vectors))
 
 
+def with_distances(vectors: DataFrame, labels: DataFrame, cells: DataFrame) -> DataFrame:
+    """Put each vector in the ``cell`` and ``page`` of its label. A task meets one page at a time."""
+
+    def place(known: pa.Table, block: pa.Table) -> pa.Table:
+        own = pc.index_in(block["cell"], known["cell"].combine_chunks()).to_numpy()
+        return _with_cells(block.drop_columns(["cell", "page"]), _units(block), own, known)
+
+    labelled = vectors.join(labels.select(*VECTOR_KEY, "cell", "page"), VECTOR_KEY)
+    blocks = Side(labelled, "vector_id", BLOCK_ROWS)
+    return Tiling(Side(cells), blocks, PAGE_KEY).apply(place, _member_schema(vectors))
+
+
 def meet_cells(
     blocks: Side,
     cells: DataFrame,
@@ -116,7 +119,7 @@ def _with_cells(
     )
 
 
-def _cluster_in_blocks(vectors: DataFrame, recall: float) -> Clustering:
+def cluster_in_blocks(vectors: DataFrame, recall: float) -> Clustering:
     """The first member of each cell carries the cell's own columns, so one pass yields both."""
     carried = StructType.fromDDL("size bigint, centre array<float>, probes array<int>")
     rows = vectors.selectExpr("*", _DRAW).groupBy("db_id").applyInArrow(
@@ -160,15 +163,29 @@ def _learn(units: np.ndarray, drawn: np.ndarray, recall: float) -> tuple[np.ndar
     return labels, centres, probe_counts(units[trials], labels[hits], centres, recall)
 
 
-def _cluster_across_blocks(vectors: DataFrame, recall: float) -> Clustering:
-    vectors = spill(spread(vectors, "vector_id").withColumn("usable", is_nonzero("embedding")))
-    usable, zero = (vectors.where(test).drop("usable") for test in ("usable", "NOT usable"))
+def cluster_across_blocks(vectors: DataFrame, recall: float) -> Clustering:
+    """Every iteration is a scan of the vectors in which each block meets all its centres."""
+    usable, zero = split_usable(vectors)
     plain = usable.selectExpr(*VECTOR_KEY, "embedding")
     number = F.expr("row_number() OVER (PARTITION BY db_id ORDER BY cell) - 1")
-    page = f"int(cell DIV greatest({PAGE_ROWS} DIV count(*) OVER (PARTITION BY db_id), 1)) AS page"
-    cells = materialize(_iterate(plain).withColumn("cell", number).selectExpr("*", page))
+    cells = materialize(_iterate(plain).withColumn("cell", number).selectExpr("*", page_of("cell")))
     placed = materialize(assign(usable, cells, chooser="previous"))
-    cells = cells.join(_probes(placed, cells, recall), "db_id")
+    return finish(cells.join(_probes(placed, cells, recall), "db_id"), placed, zero)
+
+
+def split_usable(vectors: DataFrame) -> list[DataFrame]:
+    """The non-zero vectors and the zero ones, written out once."""
+    vectors = spill(spread(vectors, "vector_id").withColumn("usable", is_nonzero("embedding")))
+    return [vectors.where(test).drop("usable") for test in ("usable", "NOT usable")]
+
+
+def page_of(cell: str) -> str:
+    """SQL for the ``page`` of each of a table's cells, given its number."""
+    return f"int({cell} DIV greatest({PAGE_ROWS} DIV count(*) OVER (PARTITION BY db_id), 1)) page"
+
+
+def finish(cells: DataFrame, placed: DataFrame, zero: DataFrame) -> Clustering:
+    """Scale the centres to unit length, and bring all members into the order of the cells."""
     unit = "transform(centre, x -> float(nvl(try_divide(x, length), 0))) AS centre"
     cells = cells.withColumn("length", norm("centre")).selectExpr("* EXCEPT (centre)", unit)
     # Files in the order of the cells let a few queries skip all pages but their own.
@@ -182,7 +199,7 @@ def _cluster_across_blocks(vectors: DataFrame, recall: float) -> Clustering:
 
 def _iterate(vectors: DataFrame) -> DataFrame:
     """The settled cells. Each keeps the ``previous`` centre, which chose its members."""
-    cells, finished = spill(_seeds(vectors)), []
+    cells, finished = spill(seeds(vectors)), []
     while True:
         totals = _cell_totals(vectors, cells)
         verdict = F.expr(f"sum(settled) / sum(size) >= {SETTLED}D AS done")
@@ -196,7 +213,8 @@ def _iterate(vectors: DataFrame) -> DataFrame:
         cells = spill(moved.join(unsettled.for_join, "db_id", "left_semi"))
 
 
-def _seeds(vectors: DataFrame) -> DataFrame:
+def seeds(vectors: DataFrame) -> DataFrame:
+    """The first ``centre`` of each ``cell``, numbered in the order of their draws."""
     drawn = vectors.selectExpr("*", _DRAW)
     wanted = vectors.groupBy("db_id").agg(F.expr("ceil(sqrt(count(*))) AS cells"))
     by_draw = {"keys": ["db_id"], "order": ["draw"], "slices": ["draw >> 52"]}
@@ -217,6 +235,12 @@ def _probes(members: DataFrame, cells: DataFrame, recall: float) -> DataFrame:
         counts = probe_counts(_units(trials), hit_cells, centres, recall)
         return pa.table({"db_id": trials["db_id"][:1], "probes": [counts]})
 
+    tried, known = materialize(trial_hits(members, recall)), cells.select(*CELL_KEY, "centre")
+    return meet_cells(Side(tried), known, calibrate, "db_id string, probes array<int>")
+
+
+def trial_hits(members: DataFrame, recall: float) -> DataFrame:
+    """Enough members to measure the recall by, with the ``hit_cells`` of their exact searches."""
     drawn = members.selectExpr(*VECTOR_KEY, _DRAW)
     distinct = drawn.groupBy("db_id", "draw").agg(F.expr("min(vector_id) AS vector_id"))
     chosen = top_rows(distinct, ["db_id"], "draw", trial_count(recall)).select(VECTOR_KEY)
@@ -227,9 +251,7 @@ def _probes(members: DataFrame, cells: DataFrame, recall: float) -> DataFrame:
         .groupBy(F.expr("exclude_id AS vector_id"), "db_id")
         .agg(F.expr("sort_array(collect_list(struct(rank, cell))).cell AS found"))
     )
-    tried = trials.join(hits, VECTOR_KEY, "left").selectExpr("*", "nvl(found, array()) hit_cells")
-    known = cells.select(*CELL_KEY, "centre")
-    return meet_cells(Side(materialize(tried)), known, calibrate, "db_id string, probes array<int>")
+    return trials.join(hits, VECTOR_KEY, "left").selectExpr("*", "nvl(found, array()) hit_cells")
 
 
 def _cell_totals(vectors: DataFrame, cells: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 A query is compared with the centres of its namespace and then only with the members of the
 nearest cells. How many cells give the wanted recall is measured per namespace when the index is
-built. Answers are always full, filters are never approximate, and scores are true distances.
+built. Answers are always full, filters are never approximate, and scores are true distances. The
+largest namespaces have a third table, through which a query finds the centres: see ``regions``.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from semgraph.functions.kmeans import OVERSAMPLING
 from semgraph.functions.matrices import SCORES_AT_ONCE, to_matrix, unit_rows
 from semgraph.model import DEFAULT_K, MAX_K, VECTOR_KEY
 from semgraph.operators.blocks import Side
 from semgraph.operators.keyed import top_rows
+from semgraph.operators.vector import clustering, regions
 from semgraph.operators.vector.changes import final_rows
 from semgraph.operators.vector.clustering import (
     CELL_KEY,
     DEFAULT_RECALL,
+    PAGE_KEY,
+    Clustering,
     assign,
-    cluster,
     meet_cells,
 )
 from semgraph.operators.vector.filters import FILTER_KEY, matching_vectors
@@ -36,11 +40,8 @@ from semgraph.runtime import Measured, concurrently, join_side, materialize, mea
 from semgraph.sources.versions import REMOVED, Merge, VersionedFolder
 
 QUERY_BLOCK_ROWS = 2048
-# However well the data clusters, a query sees at least this many candidates per hit.
-OVERSAMPLING = 6
 # A cell this many times as large as an even share is checked for copies of one vector.
 CROWDING = 8
-PAGE_KEY = ["db_id", "page"]
 
 
 @dataclass(frozen=True)
@@ -49,23 +50,27 @@ class VectorIndex:
 
     cells: DataFrame
     members: DataFrame
+    regions: DataFrame | None = None
 
     @classmethod
     def build(cls, vectors: DataFrame, recall: float = DEFAULT_RECALL) -> "VectorIndex":
         """Learn an index, without saving it, that finds about ``recall`` of the exact hits."""
-        return cls(*cluster(vectors.drop("payload"), recall))
+        return cls(*_cluster(vectors.drop("payload"), recall))
 
     @classmethod
     def open(cls, folder: VersionedFolder) -> "VectorIndex":
-        return cls(folder.read("cells"), folder.read("members"))
+        has_regions = folder.has("regions") and not folder.read("regions").isEmpty()
+        coarse = folder.read("regions") if has_regions else None
+        return cls(folder.read("cells"), folder.read("members"), coarse)
 
     @classmethod
     def rebuild(
         cls, folder: VersionedFolder, vectors: DataFrame, recall: float = DEFAULT_RECALL
     ) -> "VectorIndex":
         """Learn an index and save it in place of whichever the folder holds."""
-        index = cls.build(vectors, recall)
-        folder.commit({"cells": index.cells, "members": index.members})
+        tables = vars(cls.build(vectors, recall))
+        emptied = {"regions": folder.read("regions").limit(0)} if folder.has("regions") else {}
+        folder.commit(emptied | {name: rows for name, rows in tables.items() if rows is not None})
         return cls.open(folder)
 
     @classmethod
@@ -84,11 +89,11 @@ class VectorIndex:
         touched = index.members.join(named.for_join, VECTOR_KEY, "left_semi")
         final = final_rows(touched.selectExpr("*", "string(NULL) AS payload"), items)
         written = materialize(final.selectExpr(*VECTOR_KEY, "embedding", "metadata"))
-        first = cluster(written.join(index.cells, "db_id", "left_anti"))
+        first = _cluster(written.join(index.cells, "db_id", "left_anti"))
         gone = named.rows.join(written, VECTOR_KEY, "left_anti")
         removed = gone.selectExpr(*VECTOR_KEY, f"true AS {REMOVED}")
         changes = materialize(
-            assign(written, index.cells)
+            index._assign(written)
             .unionByName(first.members)
             .unionByName(removed, allowMissingColumns=True)
         )
@@ -100,7 +105,10 @@ class VectorIndex:
             .withColumn("size", F.expr("coalesce(count, 0)"))
             .drop("count")
         )
-        folder.commit({"cells": cells, "members": Merge(changes, VECTOR_KEY)})
+        tables = {"cells": cells, "members": Merge(changes, VECTOR_KEY)}
+        if first.regions is not None:
+            tables["regions"] = _union([index.regions, first.regions])
+        folder.commit(tables)
         return cls.open(folder)
 
     def nearest(
@@ -139,6 +147,18 @@ class VectorIndex:
             F.expr("sum(distance) / sum(nvl2(cell, size, NULL)) AS mean_distance"),
         )
 
+    def _by_routing(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows of the namespaces without regions, and those of the ones with."""
+        routed = join_side(self.regions.select("db_id").distinct())
+        return [rows.join(routed, "db_id", how) for how in ("left_anti", "left_semi")]
+
+    def _assign(self, vectors: DataFrame) -> DataFrame:
+        if self.regions is None:
+            return assign(vectors, self.cells)
+        flat, routed = self._by_routing(vectors)
+        placed = regions.assign_in_regions(routed, self.cells, self.regions)
+        return assign(flat, self.cells).unionByName(placed)
+
     def _plan(self, queries: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The visits of the queries, and the members that are worth comparing with them."""
         if "metadata_filter" in queries.columns:
@@ -160,24 +180,36 @@ class VectorIndex:
 
     def _visits(self, queries: DataFrame, by: Sequence[str]) -> Measured:
         """Each query once per ``page`` it has to search, with the ``cells`` to search there."""
+        if self.regions is None:
+            visits = self._flat_visits(queries, by)
+        else:
+            flat, routed = self._by_routing(queries)
+            matches = self._filter_counts(routed) if "metadata_filter" in queries.columns else None
+            in_regions = partial(regions.plan_visits, routed, self.cells, self.regions, matches)
+            in_others = partial(self._flat_visits, flat, by)
+            visits = _union(concurrently(queries.sparkSession, in_others, in_regions))
+        return measure(visits, largest_k="nvl(max(k), 0)")
+
+    def _flat_visits(self, queries: DataFrame, by: Sequence[str]) -> DataFrame:
         schema = StructType([*queries.schema, *StructType.fromDDL("page int, cells array<int>")])
         if "metadata_filter" in queries.columns:
             queries = self._with_filter_counts(queries)
         blocks = Side(queries, ", ".join(by), QUERY_BLOCK_ROWS)
-        visits = meet_cells(blocks, self.cells, _plan_visits, schema)
-        return measure(visits, largest_k="nvl(max(k), 0)")
+        return meet_cells(blocks, self.cells, _plan_visits, schema)
 
     def _crowded_cells(self) -> Measured:
         even = "sqrt(sum(size) OVER (PARTITION BY db_id)) AS even_size"
         sized = self.cells.selectExpr(*CELL_KEY, "size", even)
         return measure(sized.where(f"size > greatest({MAX_K + 1}, {CROWDING} * even_size)"))
 
+    def _filter_counts(self, queries: DataFrame) -> DataFrame:
+        passing = matching_vectors(queries, self.members.where("cell IS NOT NULL"), keep=["cell"])
+        return passing.groupBy(*FILTER_KEY, "cell").count()
+
     def _with_filter_counts(self, queries: DataFrame) -> DataFrame:
         """Add ``matches``: at most one entry per cell, with how many of its members pass."""
         counts = (
-            matching_vectors(queries, self.members.where("cell IS NOT NULL"), keep=["cell"])
-            .groupBy(*FILTER_KEY, "cell")
-            .count()
+            self._filter_counts(queries)
             .groupBy(*FILTER_KEY)
             .agg(F.expr("collect_list(struct(cell, count)) AS matches"))
         )
@@ -198,6 +230,31 @@ def measure_recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
     )
 
 
+def _cluster(vectors: DataFrame, recall: float = DEFAULT_RECALL) -> Clustering:
+    """Learn the cells of every namespace, in the way that suits its size."""
+    most_flat = regions.FLAT_CELLS**2
+    ways = {
+        f"count <= {most_flat}": clustering.cluster_across_blocks,
+        f"count > {most_flat}": regions.cluster_in_regions,
+    }
+    sizes = vectors.groupBy("db_id").count()
+    large = measure(sizes.where(f"count > {min(clustering.BLOCK_ROWS, most_flat)}"), *ways)
+    if large.is_empty:
+        return clustering.cluster_in_blocks(vectors, recall)
+    small = vectors.join(large.for_join, "db_id", "left_anti")
+    parts = [partial(clustering.cluster_in_blocks, small, recall)] + [
+        partial(learn, vectors.join(large.where(size).for_join, "db_id", "left_semi"), recall)
+        for size, learn in ways.items()
+        if not large.where(size).is_empty
+    ]
+    return Clustering(*map(_union, zip(*concurrently(vectors.sparkSession, *parts))))
+
+
+def _union(tables: Sequence[DataFrame | None]) -> DataFrame | None:
+    given = [table for table in tables if table is not None]
+    return reduce(DataFrame.unionByName, given) if given else None
+
+
 def _plan_visits(queries: pa.Table, cells: pa.Table) -> pa.Table:
     cells = cells.sort_by("cell")
     centres = unit_rows(to_matrix(cells["centre"])).T
