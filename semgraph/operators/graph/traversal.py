@@ -4,6 +4,7 @@ A trail uses no edge twice; its vertices may repeat and may have any label. A re
 all entities of its namespace that have its ``entity_id``.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -26,6 +27,9 @@ from semgraph.runtime import Measured, concurrently, measure
 
 # The depth of each kind of request that gives none.
 DEFAULT_DEPTHS = {"neighbors": 1, "paths": 5, "traverse": 3, "subgraph": 2, "similarity": 2}
+# Searches up to this depth, and so few deeper ones, join the edges where they lie at every hop.
+SHALLOW_DEPTH = 2
+FEW_SEARCHES = 64
 
 _TYPE_ENDS = ("src_is_type", "dst_is_type")
 _LABEL = "nullif(relation, '')"
@@ -92,15 +96,21 @@ def _within_depth(graph: Graph, searches: Measured) -> DataFrame:
 
 
 def _hop_by_hop(graph: Graph, searches: Measured) -> DataFrame:
-    """What lies beyond a landmark is searched once for all, unless each sees a graph of its own.
+    """What lies beyond a landmark is searched once for all, unless each sees its own graph."""
+    steps, seeds = Steps(graph.edges, searches, labels=f"array({_LABEL})"), _seeds(graph, searches)
+    if "as_of" in seeds.columns:
+        return reach_from(seeds, steps)
+    choose = partial(find_landmarks, graph.edges, searches.rows)
+    landmarks, _ = concurrently(seeds.sparkSession, choose, lambda: steps.saved)
+    return reach_from(seeds, steps, landmarks)
+
+
+def reach_from(seeds: DataFrame, steps: Steps, landmarks: Measured | None = None) -> DataFrame:
+    """Per ``search`` of the seeds, each ``node_key`` that ends a trail, and the least ``hops``.
 
     Whether a trail leads back to a start shows within half the depth.
     """
-    steps, seeds = Steps(graph.edges, searches, labels=f"array({_LABEL})"), _seeds(graph, searches)
-    near, far, landmarks = "2 * hops < longest", "2 * hops <= longest", None
-    if "as_of" not in seeds.columns:
-        choose = partial(find_landmarks, graph.edges, searches.rows)
-        landmarks, _ = concurrently(seeds.sparkSession, choose, lambda: steps.saved)
+    near, far = "2 * hops < longest", "2 * hops <= longest"
     shared = landmarks is not None and not landmarks.is_empty
     radius = F.expr("int(depth DIV 2)" if shared else "depth")
     walkers = seeds.withColumns({"longest": F.col("depth"), "depth": radius})
@@ -143,14 +153,7 @@ def traverse(graph: Graph, requests: DataFrame) -> DataFrame:
 
     A direction other than 'out' or 'in' means both.
     """
-    labels = "IF(array_size(relations) > 0, array_distinct(array_compact(relations)), array(NULL))"
-    # Null is the way of a self-loop, which every direction allows.
-    ways = """CASE direction WHEN 'out' THEN array(true, NULL) WHEN 'in' THEN array(false, NULL)
-                             ELSE array(true, false, NULL) END"""
-    lanes = f"flatten(transform({labels}, one -> transform({ways}, way -> {lane('one', 'way')})))"
-    searches = with_depth(requests, "traverse").selectExpr(
-        "request_id", *ENTITY_KEY, "depth", f"{lanes} AS lanes", f"{labels} AS labels"
-    )
+    searches = trail_searches(with_depth(requests, "traverse"))
     ends = graph.entities.selectExpr("node_key AS node", "entity_id AS end_id")
     return _trails(graph, searches, directed=True).join(ends, "node").drop("node")
 
@@ -170,12 +173,67 @@ def extract_subgraphs(graph: Graph, requests: DataFrame) -> DataFrame:
 
     Unless ``include_types``, type vertices and their edges are left out after the walk.
     """
-    searches = measure(
-        with_depth(requests, "subgraph").selectExpr(
-            "request_id AS search", *ENTITY_KEY, "depth", f"{lane()} AS lane", "include_types"
-        )
+    searches = with_depth(requests, "subgraph").selectExpr(
+        "request_id AS search", *ENTITY_KEY, "depth", f"{lane()} AS lane", "include_types"
+    )
+    return _by_depth(
+        _mark_type_ends(graph),
+        searches,
+        lambda own, steps, _: _cut_out(graph, own, steps),
+        *_TYPE_ENDS,
+    )
+
+
+def trail_searches(requests: DataFrame, *carried: str) -> DataFrame:
+    """The ``labels`` and the directed ``lanes`` that ``direction`` and ``relations`` allow."""
+    labels = "IF(array_size(relations) > 0, array_distinct(array_compact(relations)), array(NULL))"
+    # Null is the way of a self-loop, which every direction allows.
+    ways = """CASE direction WHEN 'out' THEN array(true, NULL) WHEN 'in' THEN array(false, NULL)
+                             ELSE array(true, false, NULL) END"""
+    lanes = f"flatten(transform({labels}, one -> transform({ways}, way -> {lane('one', 'way')})))"
+    return requests.selectExpr(
+        "request_id", *ENTITY_KEY, "depth", *carried, f"{lanes} AS lanes", f"{labels} AS labels"
     )
-    steps = Steps(_mark_type_ends(graph), searches, *_TYPE_ENDS)
+
+
+def walk_trails(
+    seeds: DataFrame, steps: Steps, deepest: int, shown: str = "true", with_labels: bool = False
+) -> DataFrame:
+    """Each seed once per trail of 1 to ``depth`` steps in its ``lanes`` that leaves its ``node``.
+
+    A trail has its last ``node``, ``hops``, ``edge_keys``, perhaps their ``labels``, and the
+    ``node_keys`` of its start and of the steps that are ``shown``.
+    """
+    fixed = [column for column in seeds.columns if column != "node"]
+    walkers = seeds.selectExpr(
+        "*",
+        "0 AS hops",
+        "array(node) AS node_keys",
+        "CAST(array() AS array<bigint>) AS edge_keys",
+        *["CAST(array() AS array<string>) AS labels"] * with_labels,
+        "explode(lanes) AS lane",
+    )
+    walkers, levels = steps.place(walkers), []
+    while True:
+        moved = steps.follow(walkers).where("NOT array_contains(edge_keys, edge_key)")
+        level = moved.selectExpr(
+            *fixed,
+            "next AS node",
+            "hops + 1 AS hops",
+            f"IF({shown}, concat(node_keys, array(next)), node_keys) AS node_keys",
+            "concat(edge_keys, array(edge_key)) AS edge_keys",
+            *["concat(labels, array(label)) AS labels"] * with_labels,
+        )
+        if len(levels) + 1 == deepest:
+            return reduce(DataFrame.union, levels, level)
+        # A trail that goes on is saved once per lane; its first copy is the one to report.
+        per_lane = f"posexplode(IF({DUE}, lanes, array(NULL))) AS (copy, lane)"
+        saved = measure(level.selectExpr("*", per_lane), DUE)
+        levels.append(saved.rows.where("copy = 0").drop("copy", "lane"))
+        walkers = saved.where(DUE)
+
+
+def _cut_out(graph: Graph, searches: Measured, steps: Steps) -> DataFrame:
     reached = explore(starts(graph, searches), steps)
     nodes = (
         reached.rows.join(graph.nodes.selectExpr("node_key AS node", "label"), "node")
@@ -203,32 +261,35 @@ def _trails(
     graph: Graph, requests: DataFrame, *columns: str, directed: bool = False, shown: str = "true"
 ) -> DataFrame:
     """Per request, each trail in its ``lanes``: ``node_keys``, ``edge_keys`` and last ``node``."""
-    searches = measure(requests, deepest="coalesce(max(depth), 1)")
-    fixed = [column for column in requests.columns if column not in (*ENTITY_KEY, "labels")]
-    seeds = starts(graph, searches).drop("labels").selectExpr(
-        "*",
-        "0 AS hops",
-        "array(node) AS node_keys",
-        "CAST(array() AS array<bigint>) AS edge_keys",
-        "explode(lanes) AS lane",
-    )
-    labels = "labels" if "labels" in requests.columns else None
-    steps = Steps(graph.edges, searches, *columns, directed=directed, labels=labels)
-    walkers, levels = steps.place(seeds), []
-    while True:
-        moved = steps.follow(walkers).where("NOT array_contains(edge_keys, edge_key)")
-        level = moved.selectExpr(
-            *fixed,
-            "next AS node",
-            "hops + 1 AS hops",
-            f"IF({shown}, concat(node_keys, array(next)), node_keys) AS node_keys",
-            "concat(edge_keys, array(edge_key)) AS edge_keys",
-        )
-        if len(levels) + 1 == searches.metrics["deepest"]:
-            trails = reduce(DataFrame.union, levels, level)
-            return trails.selectExpr("request_id", "node_keys", "edge_keys", "hops", "node")
-        # A trail that goes on is saved once per lane; its first copy is the one to report.
-        per_lane = f"posexplode(IF({DUE}, lanes, array(NULL))) AS (copy, lane)"
-        saved = measure(level.selectExpr("*", per_lane), DUE)
-        levels.append(saved.rows.where("copy = 0").drop("copy", "lane"))
-        walkers = saved.where(DUE)
+
+    def walk(searches: Measured, steps: Steps, deepest: int) -> DataFrame:
+        trails = walk_trails(starts(graph, searches).drop("labels"), steps, deepest, shown)
+        return trails.selectExpr("request_id", "node_keys", "edge_keys", "hops", "node")
+
+    return _by_depth(graph.edges, requests, walk, *columns, directed=directed)
+
+
+def _by_depth(
+    edges: DataFrame,
+    requests: DataFrame,
+    walk: Callable[[Measured, Steps, int], DataFrame],
+    *columns: str,
+    directed: bool = False,
+) -> DataFrame:
+    """``walk`` the searches over their steps, to the greatest of their depths.
+
+    A copy of the edges that they may take is made only for many deep ones, which it repays.
+    """
+    shallow, deep = f"depth <= {SHALLOW_DEPTH}", f"depth > {SHALLOW_DEPTH}"
+    observed = {"deepest": "coalesce(max(depth), 1)", "deep": f"count_if({deep})"}
+    searches = measure(requests, shallow, deep, **observed)
+    deepest, routes = searches.metrics["deepest"], []
+    if searches.metrics["deep"] > FEW_SEARCHES:
+        labels = "labels" if "labels" in requests.columns else None
+        copied = Steps(edges, searches.where(deep), *columns, directed=directed, labels=labels)
+        routes.append(partial(walk, searches.where(deep), copied, deepest))
+        searches, deepest = searches.where(shallow), SHALLOW_DEPTH
+    if not routes or not searches.is_empty:
+        in_place = Steps(searches.prune(edges, "db_id"), None, *columns, directed=directed)
+        routes.append(partial(walk, searches, in_place, deepest))
+    return reduce(DataFrame.union, concurrently(requests.sparkSession, *routes))

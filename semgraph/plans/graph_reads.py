@@ -64,7 +64,7 @@ LARGEST_EMPLOYERS = r"""
     SELECT * FROM ranked WHERE rank <= :top
 """
 
-_PATH_TEXT = [
+PATH_TEXT = [
     "array_join(CAST(node_keys AS array<string>), ',') AS node_path",
     "array_join(CAST(edge_keys AS array<string>), ',') AS edge_path",
 ]
@@ -124,14 +124,14 @@ def graph_traverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trail from each root to an entity, by direction and relations."""
     tables = Tables(spark, data_dir)
     trails = traversal.traverse(tables.graph, tables.calls("graph_requests", "traverse"))
-    return trails.selectExpr("request_id", *_PATH_TEXT, "hops", "end_id")
+    return trails.selectExpr("request_id", *PATH_TEXT, "hops", "end_id")
 
 
 def subgraph_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surroundings of each centre as trails, with or without type vertices."""
     tables = Tables(spark, data_dir)
     trails = traversal.subgraph_paths(tables.graph, tables.calls("graph_requests", "subgraph"))
-    return trails.selectExpr("request_id", *_PATH_TEXT, "hops")
+    return trails.selectExpr("request_id", *PATH_TEXT, "hops")
 
 
 def subgraph_extract(spark: SparkSession, data_dir: str) -> DataFrame:

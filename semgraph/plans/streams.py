@@ -6,13 +6,15 @@ Called again with the same ``out_dir``, a job resumes where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from semgraph.model import Graph
+from semgraph.operators.graph.saved import READS, SavedGraph
+from semgraph.plans.graph_reads import PATH_TEXT
 from semgraph.plans.graph_writes import with_end_refs
 from semgraph.plans.hybrid import joinable_tables
 from semgraph.plans.vector_writes import VECTOR_ROW
 from semgraph.sources.tables import Tables, empty_table
 from semgraph.sources.versions import VersionedFolder
 from semgraph.streaming import search, vectors
-from semgraph.streaming.graph import ingest_graph
+from semgraph.streaming.graph import ingest_graph, serve_reads
 from semgraph.streaming.runner import drain, replay
 
 
@@ -88,3 +90,16 @@ def stream_graph_ingest(
     return with_end_refs(Graph(folder.read("nodes"), folder.read("edges"))).selectExpr(
         "created_seq AS seq", "src_ref", "dst_ref", "db_id", "label", "rel_id"
     )
+
+
+def stream_graph_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the graph by vertex once, then answer arriving requests for entities' surroundings.
+
+    Each neighbour or trail comes with the record of the vertex that it reaches.
+    """
+    tables, folder = Tables(spark, data_dir), VersionedFolder(spark, out_dir)
+    graph = SavedGraph.open_or_save(folder, tables.graph)
+    requests = replay(tables.deliveries("graph_requests", *READS), folder)
+    drain(serve_reads(requests, graph, folder))
+    others = "* EXCEPT (request_id, node_keys, edge_keys)"
+    return folder.read("answers").selectExpr("request_id", *PATH_TEXT, others)

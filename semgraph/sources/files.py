@@ -10,6 +10,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; none if it does not exist."""
     system, path = _resolve(spark, folder)

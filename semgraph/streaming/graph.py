@@ -1,4 +1,4 @@
-"""Growing a graph from a stream in which a relationship may arrive before its ends."""
+"""Growing a graph from a stream of writes, and serving a stream of reads from a saved one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.graph.changes import dated, new_entities, new_relationships, screen_calls
+from semgraph.operators.graph.saved import READS, SavedGraph
 from semgraph.operators.keyed import with_fresh_keys
 from semgraph.runtime import join_side, materialize, measure
 from semgraph.sources.tables import of_kind
@@ -50,6 +51,12 @@ def ingest_graph(
     return write_versions(creates.dropDuplicates(["seq"]), folder, handle)
 
 
+def serve_reads(requests: DataFrame, graph: SavedGraph, folder: VersionedFolder) -> DataStreamWriter:
+    """Append the surroundings that each request asks for to ``answers``, however often it comes."""
+    once = of_kind(requests, *READS).dropDuplicates(["request_id"])
+    return write_versions(once, folder, lambda batch: {"answers": Append(graph.surroundings(batch))})
+
+
 def _naming(relationships: DataFrame, entities: DataFrame) -> DataFrame:
     """The relationship calls that come after one of the entities and give its id for an end."""
     earliest = entities.groupBy(*ENTITY_KEY).agg(F.expr("min(created_seq) AS created_seq"))
