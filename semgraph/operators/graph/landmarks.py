@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.model import ENTITY_KEY, MAX_DEPTH, Graph
+from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.blocks import SplitTable
 from semgraph.operators.graph.walks import DUE, Steps, explore, lane, number_searches, starts
 from semgraph.operators.keyed import top_rows
@@ -18,8 +18,10 @@ from semgraph.runtime import Measured, measure
 
 MIN_DEGREE = 1024
 MIN_SEARCHES = 128
-# As many as have one bit per possible radius in a 64-bit mask.
-MAX_PER_NAMESPACE = 63 // MAX_DEPTH
+# A landmark costs one search of its own. So a namespace gets this many per MIN_SEARCHES searches,
+# up to a number at which a bitmap of them is as long as an embedding.
+LANDMARKS_EARNED = 12
+MAX_PER_NAMESPACE = 4096
 
 
 class Surroundings(NamedTuple):
@@ -37,7 +39,10 @@ class Surroundings(NamedTuple):
 
 
 def find_landmarks(edges: DataFrame, searches: DataFrame) -> Measured:
-    """The landmarks for the given searches: ``db_id``, ``node`` and a ``slot`` counting from 0."""
+    """The landmarks for the given searches: ``db_id``, ``node`` and a ``slot`` counting from 0.
+
+    The most ``slots`` that any namespace fills are observed.
+    """
     busy = measure(searches.groupBy("db_id").count().where(f"count >= {MIN_SEARCHES}"))
     if busy.is_empty:
         return Measured(busy.rows.selectExpr("db_id", "0L AS node", "0 AS slot"), size=0)
@@ -49,7 +54,9 @@ def find_landmarks(edges: DataFrame, searches: DataFrame) -> Measured:
         .where(f"count >= {MIN_DEGREE}")
     )
     largest = top_rows(hubs, ["db_id"], "count DESC, node", MAX_PER_NAMESPACE)
-    return measure(largest.selectExpr("db_id", "node", "rank - 1 AS slot"))
+    earned = largest.drop("count").join(busy.for_join, "db_id")
+    earned = earned.where(f"rank <= count * {LANDMARKS_EARNED} / {MIN_SEARCHES}")
+    return measure(earned.selectExpr("db_id", "node", "rank - 1 AS slot"), slots="max(slot) + 1")
 
 
 def explore_sharing(seeds: DataFrame, steps: Steps, landmarks: Measured) -> DataFrame:

@@ -14,6 +14,8 @@ from semgraph.runtime import Measured, concurrently, join_side, materialize
 
 _COUNTS = ["size_a", "size_b", "shared"]
 _SIDES = {"a": "entity_id", "b": "other_id"}
+# So many landmarks have one bit per possible radius in each word of a bitmap.
+_WORD_SLOTS = 63 // MAX_DEPTH
 
 
 def neighbor_overlap(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -81,16 +83,26 @@ def _count_by_class(graph: Graph, pairs: DataFrame, landmarks: Measured) -> Data
     bit. Members with equal masks are counted together. Only the remaining ones are listed.
     """
     searches, listed, gates, balls = surroundings(graph, _asks(pairs), landmarks)
-    holding = f"shiftleft((2L << {MAX_DEPTH}) - (1L << hops), slot * {MAX_DEPTH})"
+    words = range(-(-landmarks.metrics["slots"] // _WORD_SLOTS))
+
+    def bitmap(radii: str) -> str:
+        bits = f"shiftleft({radii}, slot % {_WORD_SLOTS} * {MAX_DEPTH})"
+        parts = (f"bit_or(IF(slot DIV {_WORD_SLOTS} = {word}, {bits}, 0L))" for word in words)
+        return f"array({', '.join(parts)})"
+
+    def within(signature: str) -> str:
+        return f"({' | '.join(f'(mask[{word}] & {signature}[{word}])' for word in words)}) != 0"
+
+    holding = bitmap(f"(2L << {MAX_DEPTH}) - (1L << hops)")
     masks = _members(graph, balls, "node").groupBy("member", "db_id")
-    masks = materialize(masks.agg(F.expr(f"bit_or({holding}) AS mask")))
-    entered = F.expr(f"bit_or(shiftleft(1L << radius, slot * {MAX_DEPTH})) AS signature")
+    masks = materialize(masks.agg(F.expr(f"{holding} AS mask")))
+    entered = F.expr(f"{bitmap('1L << radius')} AS signature")
     signed = materialize(searches.rows.join(gates.groupBy("search").agg(entered), "search", "left"))
     remaining = materialize(
         _members(graph, listed.select("search", "node"), "node")
         .join(signed, "search")
         .join(masks, ["member", "db_id"], "left")
-        .where("nvl(mask & signature, 0) = 0")
+        .where(f"({within('signature')}) IS NOT TRUE")
         .selectExpr("search AS set_id", "db_id", "mask", "member")
         .distinct()
     )
@@ -99,7 +111,7 @@ def _count_by_class(graph: Graph, pairs: DataFrame, landmarks: Measured) -> Data
     classes = join_side(everyone.union(remaining).groupBy("set_id", "db_id", "mask").count())
     pair_key = ["db_id", "depth", "set_a", "set_b", "signature_a", "signature_b"]
     keyed = counted.selectExpr("*", f"struct({', '.join(pair_key)}) AS pair")
-    in_a, in_b = "(mask & signature_a) != 0", "(mask & signature_b) != 0"
+    in_a, in_b = within("signature_a"), within("signature_b")
     beyond = (
         keyed.select("pair", *pair_key)
         .distinct()

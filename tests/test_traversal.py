@@ -5,7 +5,7 @@ import random
 import pytest
 
 from semgraph.operators import blocks
-from semgraph.operators.graph import lookups, small_spaces, traversal, walks
+from semgraph.operators.graph import landmarks, lookups, small_spaces, traversal, walks
 from semgraph.plans import graph_reads, hybrid
 from semgraph.plans.sql import statements
 from semgraph.sources.tables import Tables, from_rows
@@ -128,7 +128,8 @@ def test_only_the_edges_that_deep_walks_may_take_are_copied(
     monkeypatch.setattr(walks, "allowed_edges", recorded)
     monkeypatch.setattr(small_spaces, "allowed_edges", recorded)
     monkeypatch.setattr(small_spaces, "MAX_EDGES", max_edges)
-    asks = [("3", 1, None), ("4", 2, "B"), ("5", 3, "A"), ("5", 2, None)]
+    monkeypatch.setattr(traversal, "FEW_SEARCHES", 2)
+    asks = [("3", 1, None), ("4", 3, "B"), ("5", 4, "A"), ("5", 3, None)]
     requests = [
         {"request_id": n, "db_id": db_id, "entity_id": "0", "depth": depth, "relation": label}
         | {"relations": label and [label]}
@@ -136,7 +137,10 @@ def test_only_the_edges_that_deep_walks_may_take_are_copied(
     ]
     graph, requests = Tables(spark, multigraphs).graph, from_rows(spark, "graph_requests", requests)
     traversal.neighbors(graph, requests)
-    traversal.traverse(graph, requests.where("depth > 1"))
+    traversal.traverse(graph, requests)
+    shallow = Tables(spark, multigraphs).calls("graph_requests").where("depth <= 2")
+    for walk in (traversal.traverse, traversal.subgraph_paths, traversal.extract_subgraphs):
+        walk(graph, requests.where("request_id < 3") if max_edges < 0 else shallow)
     expected = sorted(graph.edges.where("db_id = '5' OR db_id = '4' AND label = 'B'").collect())
     assert [sorted(copy.select(graph.edges.columns).collect()) for copy in copies] == [expected] * 2
 
@@ -178,6 +182,42 @@ def test_landmarks_never_change_an_overlap(spark, multigraphs, small_landmarks):
     assert_same_table(result, run_statement(statements()["neighbor_similarity"], multigraphs))
 
 
+def test_fifty_hubs_are_each_expanded_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(small_spaces, "MAX_EDGES", -1)
+    monkeypatch.setattr(landmarks, "MIN_DEGREE", 10)
+    rng, hubs, leaves = random.Random(5), range(50), range(50, 650)
+    links = [(leaf, hub) for leaf in leaves for hub in {leaf % 50, rng.choice(hubs)}]
+    folder = write_tables(
+        tmp_path,
+        kg_nodes=[
+            {"node_key": key, "db_id": "d", "label": "Entity", "entity_id": str(key)}
+            for key in (*hubs, *leaves)
+        ],
+        kg_edges=[
+            {"edge_key": key, "db_id": "d", "src": src, "dst": dst, "label": "A"}
+            for key, (src, dst) in enumerate(links)
+        ],
+        graph_requests=[
+            {"request_id": 2 * leaf + turn, "db_id": "d", "op": op, "depth": 2 + leaf % 2}
+            | {"entity_id": str(leaf), "other_id": str(rng.choice(leaves))}
+            for leaf in leaves
+            for turn, op in enumerate(["neighbors", "similarity"])
+        ],
+    )
+    unhalted, explore = [], landmarks.explore
+
+    def recorded(seeds, steps, halt_at=None):
+        if halt_at is None:
+            unhalted.append(sorted(seed.node for seed in seeds.collect()))
+        return explore(seeds, steps, halt_at=halt_at)
+
+    monkeypatch.setattr(landmarks, "explore", recorded)
+    for name in ("graph_neighbors", "neighbor_similarity"):
+        result = getattr(graph_reads, name)(spark, folder).toArrow()
+        assert_same_table(result, run_statement(statements()[name], folder))
+    assert unhalted == [[*hubs]] * 2
+
+
 def test_landmarks_never_change_the_nearest_colleagues(spark, sample, small_landmarks):
     result = hybrid.neighborhood_vector_search(spark, sample).toArrow()
     assert_same_table(result, run_statement(statements()["neighborhood_vector_search"], sample))
