@@ -33,13 +33,12 @@ class Append:
 class Merge:
     """One row per changed key; a true ``removed`` column, if there is one, deletes the key.
 
-    The newest row of a key wins, or the first by the SQL ordering ``order`` if that is given.
-    Only the changes are written, until enough have piled up to rewrite the table.
+    The newest row of a key wins. Only the changes are written, until enough have piled up to
+    rewrite the table.
     """
 
     rows: DataFrame
     keys: Sequence[str]
-    order: str | None = None
 
 
 Change = DataFrame | Append | Merge
@@ -100,7 +99,7 @@ class VersionedFolder:
         else:
             rows, earlier = change.rows, previous["parts"]
             rows = rows if REMOVED in rows.columns else rows.selectExpr("*", f"false AS {REMOVED}")
-            entry = {"keys": list(change.keys), "order": change.order}
+            entry = {"keys": list(change.keys)}
         rows.write.parquet(f"{self.path}/{folder}/{name}")
         entry |= {"schema": rows.schema.jsonValue(), "parts": [*earlier, f"{folder}/{name}"]}
         if "keys" in entry and len(earlier) >= MAX_PENDING_MERGES:
@@ -117,10 +116,7 @@ class VersionedFolder:
         )
         if changes:
             keys, changed = entry["keys"], reduce(DataFrame.unionByName, changes)
-            rivals = changed
-            if entry["order"]:
-                rivals = changed.unionByName(rows.join(changed, keys, "left_semi"))
-            winners = first_row(rivals, keys, entry["order"] or "_age DESC")
+            winners = first_row(changed, keys, "_age DESC")
             rows = winners.unionByName(rows.join(changed, keys, "left_anti"))
         return rows.where(f"{REMOVED} IS NOT TRUE").drop("_age", REMOVED)
 

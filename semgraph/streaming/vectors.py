@@ -10,29 +10,38 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from semgraph.functions.times import utc_day
 from semgraph.model import DIMENSION, VECTOR_KEY
-from semgraph.operators.embedding import decode_replies, first_good_replies
-from semgraph.operators.keyed import first_row
-from semgraph.operators.vector.changes import STORED_COLUMNS, check_items, final_rows, screen_items
-from semgraph.runtime import materialize, measure, spread
+from semgraph.operators.embedding import decode_replies
+from semgraph.operators.vector.changes import (
+    STORED_COLUMNS,
+    accept_items,
+    check_items,
+    final_rows,
+    screen_items,
+)
+from semgraph.runtime import measure, spread
 from semgraph.sources.tables import of_kind
 from semgraph.sources.versions import REMOVED, Append, Merge, VersionedFolder
 from semgraph.streaming.runner import write_versions
+from semgraph.streaming.state import winners
 
 
 def load_upserts(
     items: DataFrame, spaces: DataFrame, folder: VersionedFolder, dim: int = DIMENSION
 ) -> DataStreamWriter:
-    """Keep in ``vectors`` the upsert with the highest ``seq`` of every id."""
+    """Keep in ``vectors`` the upsert with the highest ``seq`` of every id.
+
+    Spark's state holds that number per id, so a batch never reads the table. An invalid item is a
+    key of its own, which sends it to ``quarantine`` once.
+    """
 
     def handle(batch: DataFrame) -> dict:
-        accepted, refused = screen_items(batch, spaces, dim)
-        rows = accepted.selectExpr(*VECTOR_KEY, "embedding", "metadata", "seq", "fresh_seq")
-        return {
-            "vectors": Merge(first_row(rows, VECTOR_KEY, "seq DESC"), VECTOR_KEY, "seq DESC"),
-            "quarantine": _once(refused, "seq"),
-        }
+        rows = accept_items(batch).select(*VECTOR_KEY, "embedding", "metadata", "seq", "fresh_seq")
+        refused = batch.where("reason IS NOT NULL")
+        return {"vectors": Merge(rows, VECTOR_KEY), "quarantine": Append(refused)}
 
-    return write_versions(of_kind(items, "upsert"), folder, handle)
+    checked = check_items(of_kind(items, "upsert"), spaces, dim)
+    key = "IF(reason IS NULL AND clean_id IS NOT NULL, clean_id || db_id, string(seq))"
+    return write_versions(winners(checked, key, rank="seq"), folder, handle)
 
 
 def apply_changes(
@@ -107,14 +116,17 @@ def fill_cache(
         folder.commit({"cache": cache.selectExpr("*", "bigint(NULL) AS text_id")})
 
     def handle(batch: DataFrame) -> dict:
-        decoded = materialize(decode_replies(batch, dim))
-        bad = decoded.where("outcome NOT IN ('ok', 'no_reply')").drop("embedding")
+        good = batch.where("outcome = 'ok'").select("content_hash", "embedding", "text_id")
         return {
-            "cache": Merge(first_good_replies(decoded, cache), ["content_hash"], "text_id"),
-            "quarantine": _once(bad, "text_id"),
+            "cache": Merge(good.join(cache, "content_hash", "left_anti"), ["content_hash"]),
+            "quarantine": Append(batch.where("outcome != 'ok'").drop("embedding")),
         }
 
-    return write_versions(calls, folder, handle)
+    replies = decode_replies(calls.where("status IS NOT NULL"), dim)
+    replies = replies.withColumn("response", F.expr("IF(outcome = 'ok', NULL, response)"))
+    key = "IF(outcome = 'ok' AND content_hash IS NOT NULL, content_hash, string(text_id))"
+    earliest = winners(replies, key, rank="~text_id")
+    return write_versions(earliest.where("outcome != 'ok' OR content IS NOT NULL"), folder, handle)
 
 
 def _once(rows: DataFrame, key: str) -> Merge:

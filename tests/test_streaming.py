@@ -1,13 +1,19 @@
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from semgraph.plans import streams
 from semgraph.plans.sql import statements
+from semgraph.sources.schemas import schema_of
+from semgraph.sources.tables import from_rows
 from semgraph.sources.versions import VersionedFolder
+from semgraph.streaming.runner import drain
+from semgraph.streaming.vectors import load_upserts
 from tests.brute_force import as_uuid, is_valid
 from tests.comparison import assert_same_table, run_statement
 from tests.models import WRITES, decoded
-from tests.tables import calls_of, rows_of
+from tests.tables import calls_of, rows_of, uid
 
 
 def invalid_items(folder, *ops):
@@ -65,6 +71,7 @@ def set_aside(name, folder):
         ("stream_vector_changes", True),
         ("stream_embedding_cache", True),
         ("stream_hybrid_search", False),
+        ("stream_graph_reads", True),
     ],
 )
 def test_a_stopped_stream_resumes_without_loss_or_repeats(
@@ -90,3 +97,32 @@ def test_a_stopped_stream_resumes_without_loss_or_repeats(
         table, key, expected = refusals
         found = VersionedFolder(spark, tmp_path).read(table).select(key).collect()
         assert sorted(row[0] for row in found) == expected != []
+
+
+def test_late_items_lose_in_the_state_store_across_restarts(spark, tmp_path):
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    spaces = from_rows(spark, "kg_spaces", [{"db_id": "d"}])
+
+    def deliver(*items):
+        rows = [
+            {"seq": seq, "db_id": "d", "op": "upsert", "vector_id": id_, "embedding": embedding}
+            for seq, id_, embedding in items
+        ]
+        from_rows(spark, "vector_changes", rows).repartition(2).write.parquet(inbox, "append")
+        stream = spark.readStream.schema(schema_of("vector_changes")).parquet(inbox)
+        drain(load_upserts(stream, spaces, VersionedFolder(spark, out), dim=2))
+
+    large, invalid = 2**60 + 1, (7, uid(1), [math.nan, None])
+    deliver(*((seq, uid(1), [seq, 0]) for seq in range(100, 600)), (large, None, [1, 1]), invalid)
+    deliver((50, uid(1).upper(), [50, 0]), (large, None, [1, 1]), (5, uid(2), [5, 0]), invalid)
+    deliver((599, uid(1), [599, 0]), (4, uid(2), [4, 0]), (6, uid(2), [6, 0]))
+
+    folder = VersionedFolder(spark, out)
+    current = folder.read("vectors").select("seq", "embedding", "fresh_seq")
+    assert sorted(current.collect()) == [(6, [6, 0], None), (599, [599, 0], None), (large, [1, 1], large)]
+    ever_written = spark.read.parquet(f"{out}/data/*/vectors").collect()
+    assert sorted(row.seq for row in ever_written) == [5, 6, 599, large]
+    (refused,) = folder.read("quarantine").collect()
+    assert math.isnan(refused.embedding[0]) and refused.embedding[1] is None
+    state = spark.read.format("statestore").load(f"{out}/checkpoint").select("value.groupState.*")
+    assert sorted(state.collect()) == [(6,), (7,), (599,), (large,)]
