@@ -1,8 +1,8 @@
 """Ad-hoc questions: graph patterns as chains of joins, and the user's own Spark SQL."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY, Graph
 from semgraph.operators.blocks import SplitTable
+from semgraph.operators.graph.cycles import NO_KEYS, bridges
 from semgraph.operators.graph.walks import both_ways
 from semgraph.runtime import concurrently, join_side, materialize, spread
 
@@ -47,25 +48,24 @@ def match(graph: Graph, *pattern: Node | Edge) -> DataFrame:
     """All matches of alternating nodes and edges in which no edge is used twice.
 
     Each node gives a struct column with the vertex. Each edge gives its ``edge_key``, or an array
-    of them if it may be longer or shorter than one hop.
+    of them if it may be longer or shorter than one hop. A stretch that leads back to a vertex of
+    the pattern is grown from both of its ends: see ``cycles``.
     """
     nodes, edges = pattern[::2], pattern[1::2]
     kinds = [type(element) for element in pattern]
     if kinds != [Node, Edge] * len(edges) + [Node]:
         raise ValueError("a pattern alternates nodes and edges, and starts and ends with a node")
-    tables = concurrently(
-        graph.nodes.sparkSession, *(lambda edge=edge: _steps(graph, edge) for edge in edges)
-    )
-    rows = spread(_vertices(graph, nodes[0]), "_at").selectExpr(
-        "*", "CAST(array() AS array<bigint>) AS _used"
-    )
-    for edge, steps, node in zip(edges, tables, nodes[1:]):
-        rows = _follow(rows, edge, steps)
-        if node.name in rows.columns:
-            closed = rows.where(f"`{node.name}`.node_key = _at")
-            rows = closed.join(_vertices(graph, node), "_at", "left_semi")
+    stretches = [*_stretches([node.name for node in nodes])]
+    followed = [start for start, _, closes in stretches if not closes]
+    splitting = (partial(SplitTable, _steps(graph, edges[n]), ["_at"], "_edge") for n in followed)
+    tables = dict(zip(followed, concurrently(graph.nodes.sparkSession, *splitting)))
+    rows = spread(_vertices(graph, nodes[0]), "_at").selectExpr("*", f"{NO_KEYS} AS _used")
+    for start, stop, closes in stretches:
+        if closes:
+            rows = _close(graph, rows, nodes[start : stop + 1], edges[start:stop])
         else:
-            rows = rows.join(_vertices(graph, node), "_at")
+            rows = _follow(rows, edges[start], tables[start])
+            rows = rows.join(_vertices(graph, nodes[stop]), "_at")
     return rows.selectExpr(*dict.fromkeys(f"`{element.name}`" for element in pattern))
 
 
@@ -122,27 +122,67 @@ def _vertices(graph: Graph, node: Node) -> DataFrame:
     return rows.where(node.where).selectExpr("node_key AS _at", f"struct(*) AS `{node.name}`")
 
 
-def _steps(graph: Graph, edge: Edge) -> SplitTable:
+def _stretches(names: list[str]) -> Iterator[tuple[int, int, bool]]:
+    """The first and last node of single edges, and of the longer stretches that close a cycle."""
+    start = 0
+    while start < len(names) - 1:
+        again = next((n for n in range(start + 1, len(names)) if names[n] in names[:n]), None)
+        closes = again is not None and names[again] in names[: start + 1]
+        stop = again if closes else start + 1
+        yield start, stop, closes
+        start = stop
+
+
+def _close(
+    graph: Graph, rows: DataFrame, nodes: Sequence[Node], edges: Sequence[Edge]
+) -> DataFrame:
+    """Match a stretch whose last node is bound already, once for each distinct pair of ends."""
+    ends, goal = ["_from", "_to"], f"`{nodes[-1].name}`.node_key AS _at"
+    rows = rows.selectExpr("* EXCEPT (_at)", "_at AS _from", goal)
+    rows = rows.join(_vertices(graph, nodes[-1]), "_at", "left_semi")
+    rows = materialize(rows.withColumn("_to", F.col("_at")))
+    legs = [_steps(graph, edge) for edge in edges]
+    for number, node in enumerate(nodes[1:-1]):
+        for beside, end in ((number, "_next"), (number + 1, "_at")):
+            if edges[beside].max_hops == 1:
+                allowed = _vertices(graph, node).select(F.col("_at").alias(end))
+                legs[beside] = legs[beside].join(allowed, end, "left_semi")
+    lengths = [range(edge.min_hops, edge.max_hops + 1) for edge in edges]
+    trails = SplitTable(bridges(rows.select(ends).distinct(), legs, lengths), ends, "_edges")
+    rows = trails.join(rows).where("NOT arrays_overlap(_used, _edges)")
+    for number, (edge, node) in enumerate(zip(edges, nodes[1:])):
+        first, last = f"_offsets[{number}]", f"_offsets[{number + 1}]"
+        walked = _keys(edge, f"slice(_edges, {first} + 1, {last} - {first})")
+        rows = rows.selectExpr("* EXCEPT (_at)", walked, f"_nodes[{last}] AS _at")
+        if number + 1 < len(edges):
+            rows = rows.join(_vertices(graph, node), "_at")
+    used = F.concat("_used", "_edges")
+    return rows.withColumn("_used", used).drop(*ends, "_nodes", "_edges", "_offsets")
+
+
+def _keys(edge: Edge, walked: str) -> str:
+    """SQL for the column of an edge, from SQL for the array of the keys that it has ``walked``."""
+    return f"{walked}{'[0]' if edge.min_hops == edge.max_hops == 1 else ''} AS `{edge.name}`"
+
+
+def _steps(graph: Graph, edge: Edge) -> DataFrame:
     rows = graph.edges.where(edge.where)
     if edge.labels:
         rows = rows.where(F.col("label").isin(*edge.labels))
     ends = {"out": ("src", "dst"), "in": ("dst", "src"), "both": ("node", "next")}[edge.direction]
     if edge.direction == "both":
         rows = both_ways(rows, "edge_key")
-    return SplitTable(
-        rows.select(*ends, "edge_key").toDF("_at", "_next", "_edge"), ["_at"], "_edge"
-    )
+    return rows.select(*ends, "edge_key").toDF("_at", "_next", "_edge")
 
 
 def _follow(rows: DataFrame, edge: Edge, steps: SplitTable) -> DataFrame:
     bound = [f"`{column}`" for column in rows.columns if column not in ("_at", "_used")]
-    single = edge.min_hops == edge.max_hops == 1
     lengths = []
     for hops in range(edge.max_hops + 1):
         if hops:
             moved = steps.join(rows).where("NOT array_contains(_used, _edge)")
             rows = moved.selectExpr(*bound, "_next AS _at", "concat(_used, array(_edge)) AS _used")
         if hops >= edge.min_hops:
-            walked = f"slice(_used, size(_used) - {hops} + 1, {hops})" + ("[0]" if single else "")
-            lengths.append(rows.selectExpr("*", f"{walked} AS `{edge.name}`"))
+            walked = _keys(edge, f"slice(_used, size(_used) - {hops} + 1, {hops})")
+            lengths.append(rows.selectExpr("*", walked))
     return reduce(DataFrame.unionByName, lengths)
