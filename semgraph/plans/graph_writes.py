@@ -14,6 +14,7 @@ from semgraph.functions.ids import origin_ref
 from semgraph.functions.pairs import sorted_pairs
 from semgraph.model import HAS_TYPE, Graph, Screened, types_of
 from semgraph.operators.graph import changes
+from semgraph.operators.graph.merging import merge_entities
 from semgraph.operators.people import upsert_people
 from semgraph.runtime import spread
 from semgraph.sources.tables import Tables
@@ -43,6 +44,21 @@ def entity_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _delete_vertices(Tables(spark, data_dir), "delete_entity", out_dir)
 
 
+def entity_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the entities that share an id, and their edges; lists what remains with its ``copies``.
+
+    Also writes ``redirects``: which removed key went into which surviving one.
+    """
+    merged = merge_entities(Tables(spark, data_dir).graph)
+    nodes, edges = merged.nodes.select(_NODE), merged.edges.select(_EDGE)
+    publish(spark, out_dir, nodes=nodes, edges=edges, redirects=merged.redirects)
+    nodes = merged.nodes.selectExpr("'node' AS kind", "node_key AS element_key", "*")
+    edges = merged.edges.selectExpr("'edge' AS kind", "edge_key AS element_key", "*")
+    return nodes.unionByName(edges, allowMissingColumns=True).select(
+        "kind", "element_key", *_NODE[1:], "src", "dst", "rel_id", "copies"
+    )
+
+
 def type_create(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the types that are missing from each catalogue; returns all types."""
     tables = Tables(spark, data_dir)
