@@ -10,14 +10,20 @@ from urllib.request import Request, urlopen
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from semgraph.functions.bindings import let
 from semgraph.functions.matrices import unit_rows
 from semgraph.functions.replies import read_reply
 from semgraph.model import DIMENSION
 
 # Takes a batch of texts and returns one vector per text, or None for a text that it refuses. It
-# runs on the executors.
-Embedder = Callable[[list[str]], Sequence[Sequence[float] | None]]
+# runs on the executors. An expression over the column ``text`` serves as well, and stays in the JVM.
+Embedder = Callable[[list[str]], Sequence[Sequence[float] | None]] | Column
+
+# The white space of Unicode, at which texts are split into words.
+_BLANKS = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def service_embedder(
@@ -47,8 +53,29 @@ def service_embedder(
     return embed
 
 
+def hashed_embedding(text: str = "text", dim: int = DIMENSION) -> Column:
+    """Signed feature hashing of the words, their adjacent pairs and the exact text.
+
+    A feature's dimension and sign make an odd code. Sorted together with all even numbers, the codes
+    are counted by the gaps between those, so the cost is not the words times the dimensions.
+    """
+    code = f"int(4 * (hash % {dim}) + 2 * (hash DIV {dim} % 2) + 1)"
+    balance = "2D * marks[n] - marks[n - 1] - marks[n + 1]"
+    unit = let(
+        "transform(counts, count -> float(count / greatest(length, 1)))",
+        words=f"transform(split({text}, r'[{_BLANKS}]+'), word -> crc32(word))",
+        pairs="transform(slice(words, 2, size(words)), (word, n) -> words[n] * 1000003 + word)",
+        codes=f"transform(concat(words, pairs, array(crc32({text}))), hash -> {code})",
+        merged=f"sort_array(concat(codes, sequence(0, {4 * dim}, 2)))",
+        marks="array_remove(transform(merged, (code, n) -> IF(code % 2 = 0, n, -1)), -1)",
+        counts=f"transform(sequence(1, {2 * dim}, 2), n -> {balance})",
+        length="sqrt(aggregate(counts, 0D, (sum, count) -> sum + count * count))",
+    )
+    return F.expr(f"IF({text} IS NULL, NULL, {unit})")
+
+
 def hashing_embedder(dim: int = DIMENSION) -> Embedder:
-    """Signed feature hashing of the words, their adjacent pairs and the exact text."""
+    """The vectors of ``hashed_embedding`` without Spark, as for the text of a single query."""
 
     def embed(texts: list[str]) -> np.ndarray:
         split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.functions.embedders import Embedder
@@ -93,7 +93,10 @@ def embed_missing(
         .dropDuplicates(["content_hash"])
         .join(cache, "content_hash", "left_anti")
     )
-    embedded = missing.mapInArrow(embed, "content_hash string, embedding array<float>")
+    if isinstance(embedder, Column):
+        embedded = missing.select("content_hash", embedder.cast("array<float>").alias("embedding"))
+    else:
+        embedded = missing.mapInArrow(embed, "content_hash string, embedding array<float>")
     return Screened.by_reason(
         materialize(embedded.withColumn("reason", vector_problem("embedding", dim)))
     )

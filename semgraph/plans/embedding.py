@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semgraph.functions.embedders import Embedder, hashing_embedder
+from semgraph.functions.embedders import Embedder, hashed_embedding
 from semgraph.functions.ids import canonical_id
 from semgraph.functions.vectors import is_nonzero
 from semgraph.model import DEFAULT_K, Screened
@@ -61,9 +61,10 @@ def embed_documents(
     documents, folder = Tables(spark, data_dir).read("documents"), VersionedFolder(spark, out_dir)
     cache = folder.read("cache") if folder.has("cache") else empty_table(spark, "embedding_cache")
     commits = commits or 1 + (documents.count() // DOCUMENTS_IN_ONE_COMMIT).bit_length()
+    embedder = hashed_embedding() if embedder is None else embedder
     for turn in range(commits):
         share = documents.where(f"pmod(xxhash64(text), {commits}) = {turn}")
-        added, refused = embedding.embed_missing(share, cache, embedder or hashing_embedder())
+        added, refused = embedding.embed_missing(share, cache, embedder)
         if folder.has("refused"):
             tried = added.select("content_hash").union(refused.select("content_hash"))
             refused = refused.union(folder.read("refused").join(tried, "content_hash", "left_anti"))

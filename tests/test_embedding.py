@@ -6,7 +6,7 @@ from urllib.error import HTTPError
 
 import numpy as np
 
-from semgraph.functions.embedders import hashing_embedder, service_embedder
+from semgraph.functions.embedders import hashed_embedding, hashing_embedder, service_embedder
 from semgraph.model import DIMENSION
 from semgraph.operators.embedding import embed_calls
 from semgraph.plans import embedding
@@ -39,6 +39,16 @@ def test_the_default_embedder_reads_to_the_end():
     assert (first != second).any() and np.isfinite(empty).all() and len(empty) == DIMENSION
 
 
+def test_the_default_embedder_needs_no_python_worker(spark, tmp_path, monkeypatch):
+    blanks = "x".join(filter(str.isspace, map(chr, range(0x3100))))
+    texts = ["", " ", " a  b ", "a\u200bb \U0001f600", blanks, "word " * 100_000 + "end"]
+    folder = write_tables(tmp_path, documents=[{"doc_id": n, "text": t} for n, t in enumerate(texts)])
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", None)
+    rows = sorted(embedding.embed_documents(spark, folder).collect())
+    assert [row.embedding for row in rows] == hashing_embedder()(texts).tolist()
+    assert spark.range(1).select(hashed_embedding("string(NULL)")).first() == (None,)
+
+
 def test_the_service_embedder_posts_texts_and_checks_replies(monkeypatch):
     # The service and its replies are made up for the test; nothing is sent anywhere.
     def reply_to(request, timeout):
