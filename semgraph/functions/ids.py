@@ -8,10 +8,14 @@ UUID_PATTERN = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9
 IDENTIFIER_PATTERN = "[A-Za-z_][A-Za-z0-9_]*"
 
 
+def is_uuid(text: str) -> str:
+    """SQL for whether a text is a UUID and nothing else."""
+    return rf"{text} RLIKE r'\A{UUID_PATTERN}\z'"
+
+
 def canonical_id(column: str) -> Column:
     """The UUID in lower case, as it is stored; null for anything that is no UUID."""
-    is_uuid = rf"{column} RLIKE r'\A{UUID_PATTERN}\z'"
-    return F.expr(f"IF({is_uuid}, translate({column}, 'ABCDEF', 'abcdef'), NULL)")
+    return F.expr(f"IF({is_uuid(column)}, translate({column}, 'ABCDEF', 'abcdef'), NULL)")
 
 
 def derived_id(*columns: str) -> Column:

@@ -26,19 +26,22 @@ STEP_SCHEMA = f"""call_id bigint, path array<int>, scope array<int>, tool string
     arguments string, given struct<{argument_schema(*TOOLS)}>, mistyped array<string>"""
 
 
-def unfold(calls: DataFrame, levels: float, dim: int = DIMENSION) -> DataFrame:
+def unfold(calls: DataFrame, levels: float, dim: int = DIMENSION, strict: bool = False) -> DataFrame:
     """One step per call and per operation of a batch, opening batches ``levels`` deep.
 
     ``path`` holds a step's positions in the batches around it. ``scope`` is the path of the
     outermost batch that its failure would end, or its own path if none. ``given`` has the values
     under the tool's own keys, of a repeated key the last, and ``mistyped`` names the keys whose
     values do not fit. Only a call itself keeps its raw ``arguments``.
+
+    If ``strict``, a mistyped batch is not opened, an operation's arguments must be an object or
+    null, and the conditions on a table must be texts or null.
     """
     schema = to_arrow_schema(StructType.fromDDL(STEP_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (call for batch in batches for call in batch.to_pylist())
-        steps = (step for call in rows for step in _steps(call, levels, dim))
+        steps = (step for call in rows for step in _steps(call, levels, dim, strict))
         for some in batched(steps, STEPS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(some, schema)
 
@@ -91,25 +94,27 @@ def batch_outcomes(calls: DataFrame, spaces: DataFrame, dim: int = DIMENSION) ->
     )
 
 
-def _steps(call: dict, levels: float, dim: int) -> Iterator[dict]:
+def _steps(call: dict, levels: float, dim: int, strict: bool) -> Iterator[dict]:
     given = {} if call["arguments"] is None else parse(call["arguments"])
     pending = [((), (), call["tool"], given)]
     while pending:
         path, scope, tool, arguments = pending.pop()
-        operations = _object(arguments).get("operations")
-        if tool == "batch" and len(path) < levels and isinstance(operations, list):
-            tolerant = arguments.get("continue_on_error") is True
+        operations, option = (_object(arguments).get(key) for key in TOOLS["batch"].keys)
+        opens = isinstance(operations, list) and (isinstance(option, bool | None) or not strict)
+        if tool == "batch" and len(path) < levels and opens:
+            tolerant = option is True
             for position, element in enumerate(operations, 1):
                 name, own = (_object(element).get(key) for key in ("name", "arguments"))
                 named = as_string(name) if name and isinstance(name, str) else UNNAMED
                 inner = (*path, position)
-                pending.append((inner, inner if tolerant else scope, named, _object(own)))
+                own = own if strict and own is not None else _object(own)
+                pending.append((inner, inner if tolerant else scope, named, own))
             arguments = {"operations": [], "continue_on_error": tolerant}
         place = {"call_id": call["call_id"], "path": path, "scope": scope, "tool": tool}
-        yield ({} if path else call) | place | _inspect(tool, arguments, dim)
+        yield ({} if path else call) | place | _inspect(tool, arguments, dim, strict)
 
 
-def _inspect(tool: str, arguments: Any, dim: int) -> dict:
+def _inspect(tool: str, arguments: Any, dim: int, strict: bool) -> dict:
     if tool not in TOOLS:
         return {"problem": "unknown_tool"}
     if not isinstance(arguments, dict):
@@ -118,6 +123,9 @@ def _inspect(tool: str, arguments: Any, dim: int) -> dict:
         if arguments.get(key) is None:
             return {"problem": "missing_argument", "missing_key": key}
     given, mistyped = typed_arguments(TOOLS[tool].keys, arguments)
+    conditions = _object(arguments.get("where")).values() if strict and given.get("table") else ()
+    if not all(isinstance(wanted, str | None) for wanted in conditions):
+        mistyped.append("where")
     vector = arguments.get("vector")
     is_vector = isinstance(vector, list) and len(vector) == dim and all_numbers(vector)
     return {

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.functions.ids import canonical_id, derived_id
+from semgraph.functions.ids import derived_id, is_uuid
 from semgraph.functions.vectors import vector_problem
 from semgraph.model import MAX_DEPTH
 from semgraph.operators.hybrid import RelationalTable, request_problem
@@ -49,17 +49,21 @@ def decide_steps(
 def _typed_steps(calls: DataFrame, tables: Mapping[str, RelationalTable], dim: int) -> DataFrame:
     """Adds the arguments as columns, and the ``flaw`` that only shows in their types and values."""
     typed = (
-        unfold(calls, math.inf, dim)
+        unfold(calls, math.inf, dim, strict=True)
         .selectExpr("* EXCEPT (db_id, arguments, given)", "given.*", "string(path) AS place")
         .withColumnsRenamed({"vector": "query_vector", "table": "join_table"})
         .withColumn("conditions", F.expr("map_entries(`where`)"))
     )
     takes_vector = F.col("tool").isin([name for name in TOOLS if "vector" in TOOLS[name].keys])
+    vector_ids = """CASE WHEN tool = 'vector_batch_delete' THEN ids
+        WHEN tool = 'cross_join_query' THEN array_compact(array(source_id))
+        WHEN tool = 'vector_add' THEN array_remove(array(id), '')
+        WHEN tool IN ('vector_get', 'vector_query_by_id') THEN array(id) END"""
     flaw = F.coalesce(
         F.when(takes_vector & F.col("bad_vector"), "bad_vector"),
         F.expr("IF(size(mistyped) > 0, 'bad_argument', NULL)"),
         F.when(F.expr("query_vector IS NOT NULL"), vector_problem("query_vector", dim)),
-        F.when(F.expr("tool = 'vector_add' AND id != ''") & F.isnull(canonical_id("id")), "bad_id"),
+        F.expr(f"IF(exists({vector_ids}, one -> ({is_uuid('one')}) IS NOT TRUE), 'bad_id', NULL)"),
         F.when(F.expr("tool = 'cross_join_query'"), request_problem(tables)),
         F.expr(f"IF(depth NOT BETWEEN 1 AND {MAX_DEPTH}, 'bad_depth', NULL)"),
         F.expr("IF(tool = 'graph_create_relationship' AND relation = '', 'bad_argument', NULL)"),

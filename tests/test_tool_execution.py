@@ -18,21 +18,22 @@ from tests.tables import calls_of, rows_of, uid, vector, write_tables
 
 KINDS = {
     int: "k depth",
-    bool: "upsert include_vector include_neighbors",
+    bool: "upsert continue_on_error include_vector include_neighbors",
     dict: "properties metadata metadata_filter where",
     list: "operations items ids vector",
 }
-ELEMENTS = {"vector": {int, float}, "ids": {str, type(None)}}
 
 
-def fits(key, value):
-    if key == "continue_on_error":
-        return True
+def fits(tool, key, value):
     if type(value) is not next((kind for kind in KINDS if key in KINDS[kind].split()), str):
         return False
-    return key not in ELEMENTS or (
-        {*map(type, value)} <= ELEMENTS[key] and (key == "ids" or is_valid(floats(value)))
-    )
+    if key == "vector":
+        return {*map(type, value)} <= {int, float} and is_valid(floats(value))
+    if key == "ids":
+        return all(isinstance(id_, str) and as_uuid(id_) for id_ in value)
+    if (tool.partition("_")[0], key) in (("vector", "id"), ("cross", "source_id")):
+        return as_uuid(value) or (tool, value) == ("vector_add", "")
+    return True
 
 
 class Interpreter:
@@ -56,7 +57,7 @@ class Interpreter:
         if tool == "batch" and not failed:
             for position, step in enumerate(arguments["operations"], 1):
                 step = step if isinstance(step, dict) else {}
-                given = step.get("arguments") if isinstance(step.get("arguments"), dict) else {}
+                given = {} if step.get("arguments") is None else step["arguments"]
                 outcome = self.run((*path, position), step.get("name"), given, skip or failed)
                 failed |= outcome == "error" and arguments.get("continue_on_error") is not True
         elif not (failed or skip):
@@ -73,12 +74,12 @@ class Interpreter:
         conditions = own.get("where", {}) if own.get("table") else {}
         return (
             not own.keys() >= {*TOOLS[tool].required}
-            or not all(fits(key, value) for key, value in own.items())
+            or not all(fits(tool, key, value) for key, value in own.items())
             or ("db_id" in own and own["db_id"] not in self.spaces)
             or own.get("depth") not in (None, 1, 2, 3, 4, 5)
             or own.get("table") not in (None, "", "people")
             or not conditions.keys() <= {"region", "role"}
-            or (tool == "vector_add" and own["id"] != "" and not as_uuid(own["id"]))
+            or not {*map(type, conditions.values())} <= {str, type(None)}
             or (tool == "graph_create_relationship" and not own["relation"])
             or (tool == "cross_join_query" and not own.keys() & {"vector", "source_id"})
         )
@@ -277,9 +278,12 @@ def test_mistyped_arguments_and_a_drop_that_skips_another(spark):
         return "batch", {"operations": [{"name": n, "arguments": a} for n, a in steps], **options}
 
     drop_a, drop_b = ("delete_db", {"db_id": "a"}), ("delete_db", {"db_id": "b"})
-    read_b = ("vector_get", {"db_id": "b", "id": "x"})
-    mistyped = ("vector_query_by_id", {"db_id": "b", "id": "x", "k": "many"})
-    log = [drop_a, batch(drop_a, drop_b), batch(read_b, continue_on_error="yes"), mistyped]
+    read_b = ("vector_get", {"db_id": "b", "id": uid(1).upper()})
+    mistyped = ("vector_query_by_id", {"db_id": "b", "id": uid(1), "k": "many"})
+    log = [drop_a, batch(drop_a, drop_b), batch(read_b, continue_on_error=None), mistyped]
+    log += [batch(drop_b, continue_on_error="yes"), ("vector_get", {"db_id": "b", "id": "x"})]
+    log.append(batch(("vector_batch_delete", {"db_id": "b", "ids": [uid(1), None]}), drop_b))
+    log.append(batch(("create_db", [1]), ("create_db", None), read_b, continue_on_error=True))
     rows = [{"call_id": n, "tool": t, "arguments": json.dumps(a)} for n, (t, a) in enumerate(log)]
     spaces = from_rows(spark, "kg_spaces", [{"db_id": "a"}, {"db_id": "b"}])
     steps = decide_steps(from_rows(spark, "tool_calls", rows), spaces, {}, dim=2)
@@ -288,6 +292,9 @@ def test_mistyped_arguments_and_a_drop_that_skips_another(spark):
         *["operation_failed", "unknown_namespace", "skipped"],
         *["ok", "ok"],
         "bad_argument",
+        *["bad_argument", "bad_id"],
+        *["operation_failed", "bad_id", "skipped"],
+        *["ok", "bad_json", "ok", "ok"],
     ]
 
 
