@@ -22,6 +22,16 @@ def limit(request) -> int:
     return 10 if request.k is None else min(max(request.k, 1), 200)
 
 
+def depth_of(request, default: int) -> int:
+    """The depth of a request, or 0 if it is out of range."""
+    depth = default if request.depth is None else request.depth
+    return depth if 1 <= depth <= 5 else 0
+
+
+def joined(keys) -> str:
+    return ",".join(map(str, keys))
+
+
 def floats(values) -> list[float]:
     with np.errstate(over="ignore"):
         return np.array([float(str(value)) for value in values], np.float32).tolist()
@@ -310,6 +320,212 @@ class Model:
                 stopped |= not sound and batch.get("continue_on_error") is not True
                 yield call.call_id, position, name, outcome
 
+    def graph_traverse(self):
+        for r in self._calls("graph_requests", "traverse"):
+            for nodes, edges in self._trails(r, 3, r.direction, r.relations):
+                if (end := self._graph.nodes[nodes[-1]]).label == "Entity":
+                    yield r.request_id, joined(nodes), joined(edges), len(edges), end.entity_id
+
+    def subgraph_paths(self):
+        for r in self._calls("graph_requests", "subgraph"):
+            for nodes, edges in self._trails(r, 2):
+                shown = [key for key in nodes if self._is_shown(r, key)]
+                yield r.request_id, joined(shown), joined(edges), len(edges)
+
+    def subgraph_extract(self):
+        steps = self._graph.steps()
+        for r in self._calls("graph_requests", "subgraph"):
+            nodes = dict.fromkeys(self._graph.entities(r.db_id, r.entity_id), 0)
+            edges = {}
+            for hops in range(1, depth_of(r, 2) + 1):
+                for edge, there in [step for here in nodes for step in steps[here].items()]:
+                    nodes.setdefault(there, hops)
+                    edges.setdefault(edge, hops)
+            for key, hops in nodes.items() if depth_of(r, 2) else ():
+                if self._is_shown(r, key):
+                    yield r.request_id, "node", key, self._graph.nodes[key].label, hops
+            for edge in map(self._edges.get, edges):
+                if self._is_shown(r, edge.src) and self._is_shown(r, edge.dst):
+                    yield r.request_id, "edge", edge.edge_key, edge.label, edges[edge.edge_key]
+
+    def entity_merge(self):
+        vertices, edges, survivor = defaultdict(list), defaultdict(list), {}
+        for key, n in sorted(self._graph.nodes.items()):
+            merges = n.label == "Entity" and n.entity_id is not None
+            twins = vertices[(n.db_id, n.entity_id) if merges else key]
+            twins.append(n)
+            survivor[key] = twins[0].node_key
+        for twins in vertices.values():
+            fields = zip(*((n.name, n.description, n.entity_type) for n in twins))
+            firsts = [next((v for v in values if v is not None), None) for values in fields]
+            about = twins[0].node_key, twins[0].db_id, twins[0].label, twins[0].entity_id
+            yield "node", *about, *firsts, None, None, None, len(twins)
+        for e in self._graph.edges:
+            ends = survivor[e.src], survivor[e.dst], e.rel_id
+            edges[e.db_id, e.label, ends, frozenset(e.props.items())].append(e.edge_key)
+        for (db_id, label, ends, _), keys in edges.items():
+            yield "edge", min(keys), db_id, label, None, None, None, None, *ends, len(keys)
+
+    def entity_get(self):
+        for r in self._calls("graph_requests", "get_entity"):
+            found = map(self._graph.nodes.get, self._graph.entities(r.db_id, r.entity_id))
+            records = [(n.node_key, n.name, n.description, n.entity_type) for n in found]
+            yield r.request_id, *min(records, default=[None] * 4)
+
+    def entity_update(self):
+        self._change_graph("update_entity")
+        for n in self._graph.nodes.values():
+            yield n.node_key, n.db_id, n.label, n.entity_id, n.name, n.description, n.entity_type
+
+    def type_assign(self):
+        self._change_graph("assign_type")
+        for e in self._graph.edges:
+            if e.label == "HAS_TYPE":
+                yield str(e.edge_key).split()[0], e.src, e.dst, e.db_id
+
+    def type_list(self):
+        links = {(e.src, e.dst) for e in self._graph.edges if e.label == "HAS_TYPE"}
+        members = Counter(dst for src, dst in links if self._graph.nodes[src].label == "Entity")
+        for n in self._graph.nodes.values():
+            if n.label == "kg_type":
+                yield n.node_key, n.db_id, n.name, members[n.node_key]
+
+    def relationship_get(self):
+        named = defaultdict(list)
+        for e in self._graph.edges:
+            record = e.edge_key, e.src, e.dst, e.label, sorted(e.props.items())
+            named[e.db_id, e.rel_id] += [record] * (e.rel_id is not None)
+        for r in self._calls("graph_requests", "get_relationship"):
+            yield r.request_id, *min(named[r.db_id, r.rel_id], default=[None] * 5)
+
+    def relationship_find(self):
+        edges, nodes = self._graph.entity_edges(), self._graph.nodes
+        for r, e in product(self._calls("graph_requests", "find_relationships"), edges):
+            for a, b in {(e.src, e.dst), (e.dst, e.src)} if e.db_id == r.db_id else ():
+                wanted = r.entity_id, r.other_id, r.relation
+                held = nodes[a].entity_id, nodes[b].entity_id, e.label
+                if all(not one or one == other for one, other in zip(wanted, held)):
+                    yield r.request_id, e.edge_key, a, b, a == e.src, e.label, e.rel_id
+
+    def relationship_update(self):
+        self._change_graph("update_relationship")
+        for e in self._graph.edges:
+            yield e.edge_key, e.db_id, e.src, e.dst, e.label, e.rel_id, sorted(e.props.items())
+
+    def pattern_chain_match(self):
+        wrote, edges = defaultdict(list), self._graph.entity_edges()
+        for e in edges:
+            wrote[e.dst] += [e] * (e.label == "WROTE")
+        for cite in (e for e in edges if e.label == "CITES"):
+            for first, last in product(wrote[cite.src], wrote[cite.dst]):
+                if first is not last and self._graph.nodes[first.src].entity_type == "Staffer":
+                    keys = first.edge_key, cite.edge_key, last.edge_key
+                    yield *keys, cite.db_id, first.src, cite.src, cite.dst, last.src
+
+    def graph_query_adhoc(self):
+        nodes, firms = self._graph.nodes, self._targets("WORKS_FOR")
+        teams = defaultdict(list)
+        for member in (n.node_key for n in self._entities if n.entity_type == "Staffer"):
+            for keys, edges in self._onward([member], [], 3, "out", ["REPORTS_TO"]):
+                teams[keys[-1]].append((member, len(edges)))
+        for key, lines in teams.items():
+            sizes = len({member for member, _ in lines}), max(hops for _, hops in lines)
+            for firm in firms[key]:
+                yield nodes[key].db_id, key, nodes[key].name, firm, nodes[firm].name, *sizes
+
+    def graph_schema(self):
+        counts = Counter((n.db_id, "vertex", n.label) for n in self._graph.nodes.values())
+        counts.update((e.db_id, "edge", e.label) for e in self._graph.edges)
+        always = [("vertex", "Entity"), ("vertex", "kg_type"), ("edge", "HAS_TYPE")]
+        counts.update({(db_id, *label): 0 for db_id, label in product(self._spaces, always)})
+        return [(*label, count) for label, count in counts.items()]
+
+    def namespace_drop(self):
+        tables = self._graph.nodes.values(), self._graph.edges, self._vectors.values()
+        sizes = [Counter(row.db_id for row in table) for table in tables]
+        for space in rows_of(self._folder, "kg_spaces"):
+            own, dropped = [size[space.db_id] for size in sizes], space.drop_asked_at is not None
+            yield space.db_id, dropped, *([*own, 0, 0, 0] if dropped else [0, 0, 0, *own])
+
+    def vector_validate(self):
+        for item in self._calls("vector_changes", "upsert", "insert"):
+            values = item.embedding or []
+            findings = {
+                "unknown_namespace": item.db_id not in self._spaces,
+                "null_vector": item.embedding is None,
+                "bad_dim": len(values) != 768,
+                "null_element": None in values,
+                "non_finite": not is_valid(values),
+                "bad_id": item.vector_id and not as_uuid(item.vector_id),
+            }
+            verdict = next((name for name, holds in findings.items() if holds), "ok")
+            dim = None if item.embedding is None else len(values)
+            yield item.seq, verdict, dim, as_uuid(item.vector_id)
+
+    def vector_batch_counts(self):
+        valid = {seq for seq, verdict, *_ in self.vector_validate() if verdict == "ok"}
+        calls = defaultdict(Counter)
+        for item in self._calls("vector_changes", "upsert", "insert", "delete"):
+            before = len(self._vectors)
+            self._write([item])
+            kind = item.op if item.seq in valid or item.op == "delete" else "error"
+            calls[item.call_id].update(["item", kind, len(self._vectors) - before])
+        for call_id, counts in calls.items():
+            yield call_id, *(counts[kind] for kind in ("item", "insert", "upsert", "error", 1, -1))
+
+    def hybrid_filter_first(self):
+        for r in self._calls("search_requests", "hybrid"):
+            source = self._vectors.get((r.db_id, as_uuid(r.source_id)))
+            query = source and source.embedding if r.query_vector is None else r.query_vector
+            joinable = r.join_table in (None, "", "people")
+            if not (is_valid(query) and any(query) and joinable and depth_of(r, 1)):
+                continue
+            wanted, passing = {c["key"]: c["value"] for c in r.conditions or []}, {}
+            for key in (key for key in self._vectors if key[0] == r.db_id):
+                person = self._people.get(key) if r.join_table else None
+                row = {"region": person.region, "role": person.role} if person else {}
+                meets = row and None not in wanted.values() and wanted.items() <= row.items()
+                if meets or not r.join_table:
+                    passing[key] = row.get("region"), row.get("role")
+            hits = ranking(query, map(self._vectors.get, passing))[: limit(r)]
+            for rank, (score, id_) in enumerate(hits, 1):
+                around = self._around(r.db_id, id_, depth_of(r, 1), r.relation)
+                keys = None if r.include_neighbors is False else sorted(n.node_key for n in around)
+                yield r.request_id, rank, id_, score, *passing[r.db_id, id_], keys
+
+    def nearest_self_join(self):
+        rows = sorted((r.vec_id, r.embedding) for r in rows_of(self._folder, "embeddings"))
+        rows = [(id_, np.array(values, float)) for id_, values in rows if len(values or []) == 64]
+        ids, vectors = zip(*((id_, v) for id_, v in rows if np.isfinite(v).all() and v.any()))
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        for own, scores in enumerate(np.abs((1 - units @ units.T).round(6))):
+            others = [other for other in np.argsort(scores, kind="stable") if other != own]
+            for rank, other in enumerate(others[:10], 1):
+                yield ids[own], rank, ids[other], scores[other]
+
+    def _change_graph(self, op):
+        for call in self._calls("graph_changes", op):
+            self._graph.apply(call, self._spaces)
+
+    def _is_shown(self, request, key):
+        return request.include_types is not False or self._graph.nodes[key].label != "kg_type"
+
+    def _trails(self, request, default_depth, *allowed):
+        for start in self._graph.entities(request.db_id, request.entity_id):
+            yield from self._onward([start], [], depth_of(request, default_depth), *allowed)
+
+    def _onward(self, nodes, edges, depth, direction=None, relations=None):
+        """The vertex and edge keys of every trail that continues the given one."""
+        if None not in self._steps:
+            self._steps[None] = self._graph.steps()
+        for key, there in self._steps[None][nodes[-1]].items() if len(edges) < depth else ():
+            edge = self._edges[key]
+            right_way = there == {"out": edge.dst, "in": edge.src}.get(direction, there)
+            if key not in edges and right_way and (not relations or edge.label in relations):
+                trail = [*nodes, there], [*edges, key]
+                yield trail
+                yield from self._onward(*trail, depth, direction, relations)
+
     def _calls(self, log, *ops):
         return calls_of(self._folder, log, *ops)
 
@@ -373,6 +589,10 @@ class Model:
             found |= dict.fromkeys(frontier, hops)
         return found
 
+    @cached_property
+    def _edges(self):
+        return {edge.edge_key: edge for edge in self._graph.edges}
+
     @cached_property
     def _entities(self):
         return [node for node in self._graph.nodes.values() if node.label == "Entity"]

@@ -34,8 +34,12 @@ def test_job_equals_its_statement(results, data_dir, name):
 
 @pytest.mark.parametrize("name", [name for name in vars(Model) if not name.startswith("_")])
 def test_job_equals_its_model(results, data_dir, name):
+    def frozen(value):
+        parts = [*value.values()] if isinstance(value, dict) else value
+        return tuple(map(frozen, parts)) if isinstance(parts, list) else value
+
     def bag(rows):
-        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
+        return Counter(frozen([*row]) for row in rows)
 
     result = results[name, data_dir].result()
     if {"ref", "vector_id"} <= {*result.column_names}:
