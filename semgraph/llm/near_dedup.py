@@ -8,6 +8,8 @@ Those pairs are never listed:
    others that follow this leader. That settles a group of near copies of any size in linear time.
 2. A bucket that still holds several classes from several homes is cut into bounded tiles, leaving
    out those within its largest class. Signatures rule out most members of a tile.
+3. Boilerplate crowds buckets with texts that are no copies. Before such a bucket is tiled, each
+   member's shingles are counted against those of other classes, which rules out most pairs exactly.
 
 A text is fetched once per tile and verified there, and only links that join two classes come out.
 """
@@ -26,7 +28,7 @@ from semgraph.llm.shingles import WeightedShingles
 from semgraph.llm.words import gram_hashes
 from semgraph.operators.graph.components import linked_groups
 from semgraph.operators.keyed import join_facts, salted_join
-from semgraph.runtime import join_side, measure, spill
+from semgraph.runtime import Measured, join_side, measure, spill
 
 # One side of a tile holds about this much text, where each member counts for at least a little.
 BLOCK_BYTES = 2 << 20
@@ -34,6 +36,7 @@ MEMBER_BYTES = 2 << 10
 # A pair is ruled out if its signatures agree less than the threshold by this many standard errors.
 SIGNATURE_MARGIN = 5
 
+_CROWDED = "minor_blocks > 1"
 _TILE = ["bucket", "left_block", "right_block"]
 _SEATS = """bucket bigint, left_block bigint, right_block bigint, is_left boolean,
     node bigint, class bigint, home bigint"""
@@ -84,7 +87,14 @@ def near_duplicate_classes(
     homes = _homes(members, bodies.select("node", "weight"))
     links = verified(_home_tiles(homes))
     settled = candidates.select("node", "signature").join(homes.drop("leader", "block"), "node")
-    open_tiles = _open_tiles(members, spill(_with_class(settled, links))).groupBy(*_TILE)
+    classed = spill(_with_class(settled, links))
+    seats = members.drop("size").join(join_side(classed.drop("signature")), "node")
+    seats = seats.withColumn("party", F.col("class"))
+    mixed = _mixed_buckets(seats)
+    if not mixed.where(_CROWDED).is_empty:
+        seats = _thinned(seats, mixed.where(_CROWDED), bodies, width, threshold)
+        mixed = _mixed_buckets(seats)
+    open_tiles = _open_tiles(seats, mixed, classed).groupBy(*_TILE)
     links = links.union(verified(open_tiles.applyInArrow(shortlist, _SEATS)))
     return _choose(_with_class(ledger, links))
 
@@ -155,27 +165,65 @@ def _home_tiles(homes: DataFrame) -> DataFrame:
     return seats.distinct().selectExpr("*", "true AS is_left", "node AS class", "node AS home")
 
 
-def _open_tiles(members: DataFrame, classed: DataFrame) -> DataFrame:
-    """Seat the members of mixed buckets so that any two that are undecided meet in a tile.
-
-    The blocks of a bucket's largest class are numbered last, and only ever take the right side.
-    """
-    seats = members.drop("size").join(join_side(classed.drop("signature")), "node")
+def _mixed_buckets(seats: DataFrame) -> Measured:
+    """The buckets with undecided pairs. Members of one ``party`` need not meet each other."""
     mixed = (
-        seats.groupBy("bucket", "class")
+        seats.groupBy("bucket", "party")
         .agg(F.expr("sum(weight) AS weight"), F.expr("min(home) low"), F.expr("max(home) high"))
         .groupBy("bucket")
         .agg(
-            F.expr("max_by(class, struct(weight, class)) AS largest"),
+            F.expr("max_by(party, struct(weight, party)) AS largest"),
             F.expr(f"ceil((sum(weight) - max(weight)) / {BLOCK_BYTES}) AS minor_blocks"),
             F.expr(f"ceil(max(weight) / {BLOCK_BYTES}) AS major_blocks"),
             F.expr("min(low) = max(high) AS have_met"),
         )
         .where("minor_blocks > 0 AND NOT have_met")
     )
-    block = """IF(class = largest, minor_blocks + pmod(xxhash64(node), major_blocks),
+    return measure(mixed, _CROWDED)
+
+
+def _thinned(
+    seats: DataFrame, crowded: Measured, bodies: DataFrame, width: int, threshold: float
+) -> DataFrame:
+    """Narrow the crowded buckets by the share of each text's weight that other classes also hold.
+
+    Texts with the shares a and b in common are no more similar than 1 / (1/a + 1/b - 1). So a text
+    whose share is below the threshold t has no partner left. Two texts whose shares are below
+    2t / (1 + t) are not each other's, and all such form one party.
+    """
+
+    def shares(texts: pa.Array) -> list[pa.Array]:
+        shingles = WeightedShingles.of(texts, width)
+        text = arrays.owners(np.diff(shingles.offsets))
+        own = shingles.weights / np.bincount(text, shingles.weights)[text]
+        both = pa.StructArray.from_arrays([shingles.hashes.view(np.int64), own], ["shingle", "share"])
+        return [arrays.as_lists(both, shingles.offsets)]
+
+    flags = crowded.project("bucket", "true AS crowded")
+    flagged = join_facts(seats, flags, ["bucket"], spread_by="node", how="left")
+    crowd = join_side(flagged.where("crowded").select("node", "class").distinct())
+    entries = derive(
+        bodies.select("node", "text").join(crowd, "node"),
+        shares,
+        "shingles array<struct<shingle: bigint, share: double>>",
+    ).selectExpr("node", "class", "inline(shingles)")
+    common = entries.groupBy("shingle").agg(F.expr("min(class) < max(class) AS is_common"))
+    held = join_facts(entries, common.where("is_common"), ["shingle"], spread_by="node")
+    held = held.groupBy("node").agg(F.expr("sum(share) + 1e-9 AS share"))
+    party = F.expr(f"IF(crowded AND share < {2 * threshold / (1 + threshold)}, -1, party)")
+    kept = flagged.join(join_side(held), "node", "left")
+    kept = kept.where(f"crowded IS NULL OR share >= {threshold}")
+    return spill(kept.withColumn("party", party).select(seats.columns))
+
+
+def _open_tiles(seats: DataFrame, mixed: Measured, classed: DataFrame) -> DataFrame:
+    """Seat the members of mixed buckets so that any two that are undecided meet in a tile.
+
+    The blocks of a bucket's largest party are numbered last, and only ever take the right side.
+    """
+    block = """IF(party = largest, minor_blocks + pmod(xxhash64(node), major_blocks),
                   pmod(xxhash64(node), minor_blocks))"""
-    facing = "explode(sequence(0L, minor_blocks + IF(class = largest, 0, major_blocks) - 1))"
+    facing = "explode(sequence(0L, minor_blocks + IF(party = largest, 0, major_blocks) - 1))"
     return (
         join_facts(seats, mixed, ["bucket"], spread_by="node")
         .join(classed.select("node", "signature"), "node")

@@ -75,6 +75,26 @@ def test_small_tiles_lose_no_link(spark, rows, monkeypatch, nothing_is_small):
     assert in_order(row[:4] for row in found) == in_order(brute_force(rows))
 
 
+def test_pages_that_share_a_footer_cost_linear_work(spark, monkeypatch):
+    seats, open_tiles = [], near_dedup._open_tiles
+
+    def counted(*arguments):
+        seats.append(open_tiles(*arguments).count())
+        return open_tiles(*arguments)
+
+    monkeypatch.setattr(near_dedup, "_open_tiles", counted)
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 50_000)
+    rng = random.Random(7)
+    footer = prose(rng, 120)
+    short = [prose(rng, 12) + footer, prose(rng, 16) + footer]
+    pages = [prose(rng, 25) + footer for _ in range(1200)]
+    for count in (600, 1200):
+        rows = [*enumerate(map(" ".join, [*short, *pages[:count], [*pages[0], "edited"]]))]
+        found = near_duplicate_classes(table(spark, rows)).where("NOT kept").collect()
+        assert sorted(row[:2] for row in found) == [(1, 0), (count + 2, 2)]
+    assert seats[1] <= 2.2 * seats[0] and seats[1] < 25 * 1200
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "all alone")]])
 def test_tables_without_any_pair(spark, rows):
     found = near_duplicate_classes(table(spark, rows)).collect()
