@@ -38,6 +38,8 @@ from semgraph.runtime import join_side
 
 SHARD_BYTES = 32 << 20
 WORDS_PER_CALL = 256
+# The fewest samples from which zstandard trains a dictionary.
+MIN_SAMPLES = 7
 
 _PACKS = """shard int, first_doc_id bigint, last_doc_id bigint, dictionary_sha256 string,
     doc_ids array<bigint>, byte_offsets array<int>, token_offsets array<bigint>, payload binary"""
@@ -255,11 +257,9 @@ def _train(
         "ids binary",
     )
     samples = sorted(serialised.toArrow()["ids"].to_pylist())
-    try:
-        trained = zstandard.train_dictionary(size, samples, k=256, d=6, level=level)
-    except zstandard.ZstdError:
+    if len(samples) < MIN_SAMPLES:
         return b""
-    return trained.as_bytes()
+    return zstandard.train_dictionary(size, samples, k=256, d=6, level=level).as_bytes()
 
 
 def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
