@@ -50,7 +50,8 @@ def score_quality(
 
     Null and contradicted labels are ignored. A null text is scored as an empty one, whose
     statistics are finite like all others. With labels of only one class, or none, every score is
-    the smoothed share of label 1.
+    the smoothed share of label 1. A repeated label counts once, but for every row that has its id,
+    be that row repeated or not. Texts of any length are read whole, and other columns are ignored.
     """
     described = spill(describe(docs))
     model = Discriminant.fit(described.join(usable_labels(labels), "doc_id"), pooling, sphering)

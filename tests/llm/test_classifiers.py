@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ from semgraph.llm.block_max import BlockMaxIndex
 from semgraph.llm.quality import Discriminant, describe, score_quality
 from semgraph.llm.toxicity import STEM_BYTES, score_toxicity
 from tests.llm.rows import in_order, odd_rows, prose, table
+from tests.tables import rows_of
 
 LABELS = "doc_id bigint, label int"
 # Nonsense words that stand for abuse, made up for the test.
@@ -58,21 +60,54 @@ def test_held_out_labels_are_never_learnt(spark, sample):
     assert {remainder for (remainder,) in learnt.collect()} == {1, 2, 3, 4}
 
 
+def textbook_probabilities(groups, points, pooling, sphering):
+    covariances = [np.cov(group.T, bias=True) for group in groups]
+    pooled = np.average(covariances, axis=0, weights=[*map(len, groups)])
+    sphere, log_densities = np.diag(np.maximum(np.vstack(groups).var(axis=0), 1e-4)), []
+    for group, own in zip(groups, covariances):
+        shrunk = (1 - sphering) * ((1 - pooling) * own + pooling * pooled) + sphering * sphere
+        centred = points - group.mean(axis=0)
+        distances = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(shrunk), centred)
+        log_densities.append(np.log(len(group) + 1) - (distances + np.linalg.slogdet(shrunk)[1]) / 2)
+    return np.exp(log_densities[1] - np.logaddexp(*log_densities))
+
+
+def plain_statistics(text):
+    data = (text or "").encode()
+    words, lines = data.split(), re.findall(rb"[^\n\r]+", data)
+    trigrams = [*zip(words, words[1:], words[2:])]
+    of_bytes = [sum(map(data.count, kind.encode())) for kind in quality._BYTE_KINDS.values()]
+    of_words = [
+        len(words) - len({*words}),
+        max(Counter(words).values(), default=1) - 1,
+        sum(word == following for word, following in zip(words, words[1:])),
+        len(trigrams) - len({*trigrams}),
+        sum(chr(word[0]) in string.punctuation for word in words),
+    ]
+    of_lines = [len(lines) - len({*lines}), sum(chr(line[-1]) not in ".!?\"')" for line in lines)]
+    counts = (of_bytes, data), (of_words, words), (of_lines, lines)
+    shares = [count / (len(whole) + 1) for some, whole in counts for count in some]
+    sizes = [len(words), len(data) / (len(words) + 1), len(words) / (len(lines) + 1)]
+    return [*map(math.log1p, sizes), *(math.asin(share**0.5) for share in shares)]
+
+
 def test_the_discriminant_equals_the_textbook_formula(spark):
     rng, size = np.random.default_rng(0), len(quality.STATISTICS)
     groups = [rng.normal(0, 1, (40, size)), rng.normal(0.2, 1.2, (70, size))]
     rows = [(point, label) for label, group in enumerate(groups) for point in group.tolist()]
     examples = spark.createDataFrame(rows, "statistics array<double>, label int")
-    covariances = [np.cov(group.T, bias=True) for group in groups]
-    pooled, points = (40 * covariances[0] + 70 * covariances[1]) / 110, np.vstack(groups)
-    densities = []
-    for group, own in zip(groups, covariances):
-        shrunk = 0.8 * (0.7 * own + 0.3 * pooled) + 0.2 * np.diag(points.var(axis=0))
-        centred = points - group.mean(axis=0)
-        distances = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(shrunk), centred)
-        densities.append((len(group) + 1) * np.exp(-distances / 2) / np.linalg.det(shrunk) ** 0.5)
-    found = Discriminant.fit(examples, pooling=0.3, sphering=0.2).probabilities(points)
-    assert found == pytest.approx(densities[1] / sum(densities))
+    found = Discriminant.fit(examples, pooling=0.3, sphering=0.2).probabilities(np.vstack(groups))
+    assert found == pytest.approx(textbook_probabilities(groups, np.vstack(groups), 0.3, 0.2))
+
+
+def test_quality_scores_equal_a_plain_model_from_texts_to_scores(spark, sample):
+    rows = [(doc.doc_id, doc.text) for doc in rows_of(sample, "documents")] + odd_rows(10**9)[:4]
+    labels = {row.doc_id: row.quality for row in rows_of(sample, "labels")}
+    points = np.array([plain_statistics(text) for _, text in rows])
+    groups = [points[[labels.get(doc_id) == label for doc_id, _ in rows]] for label in (0, 1)]
+    found = dict(score_quality(table(spark, rows), table(spark, [*labels.items()], LABELS)).collect())
+    expected = textbook_probabilities(groups, points, pooling=0.05, sphering=0.05)
+    assert [found[doc_id] for doc_id, _ in rows] == pytest.approx(expected, abs=1e-6)
 
 
 def test_statistics_by_hand(spark):
