@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
 ``documents``, ``labels`` and ``benchmark``. The filters return the rows they keep unchanged, with
 all their columns. A null text counts as empty, rows that share an id are judged by their own texts,
-one of several repeated rows survives deduplication, and an empty table stays empty.
+one of several repeated rows survives deduplication, and an empty table stays empty. Texts of any
+length are read whole, and further columns may have any name: only ``doc_id`` and ``text`` count.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the texts that are equal but for white space, keep the longest."""
+    """Of the texts that are equal but for white space, keep the longest, then the smallest id."""
     return survivors(docs, deduplicate(in_batches(docs)))
 
 
