@@ -27,7 +27,6 @@ from semgraph.llm.block_max import BlockMaxIndex
 from semgraph.llm.corpus import derive, keyed_texts, share, texts_of, usable_labels
 from semgraph.llm.shingles import WeightedShingles
 from semgraph.llm.words import NOT_ALPHANUMERIC, Words
-from semgraph.operators.keyed import top_rows
 from semgraph.runtime import spill
 
 STEM_BYTES = (4, 6)
@@ -115,7 +114,8 @@ def _labelled(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _examples(labelled: DataFrame, limit: int, size_limit: int) -> DataFrame:
     """The labelled rows to index. The rarer label keeps more of its share, as it needs to."""
     sized = labelled.selectExpr("doc_id", "label", "octet_length(text) AS size")
-    drawn = top_rows(sized, ["label"], "xxhash64(doc_id, label)", limit // 2)
+    by_draw = (sized.where(f"label = {n}").orderBy(F.xxhash64("doc_id", "label")) for n in (0, 1))
+    drawn = DataFrame.union(*(rows.limit(limit // 2) for rows in by_draw))
     fitting = drawn.selectExpr("doc_id", "sum(size) OVER (ORDER BY size, doc_id) AS total")
     return labelled.join(F.broadcast(fitting.where(f"total <= {size_limit}")), "doc_id", "semi")
 
