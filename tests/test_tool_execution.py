@@ -134,7 +134,8 @@ class Interpreter:
             given = item.items() if isinstance(item, dict) else []
             item = {k: v for k, v in given if k in ("id", "vector", "metadata") and v is not None}
             id_ = as_uuid(str(item["id"])) if item.get("id") else f"fresh {call.seq} {position}"
-            valid = id_ and "vector" in item and all(fits(*entry) for entry in item.items())
+            typed = all(fits("vector_add", *entry) for entry in item.items())
+            valid = id_ and "vector" in item and typed
             counts["errors" if not valid else "updated" if call.upsert else "inserted"] += 1
             if valid and (call.upsert or (call.db_id, id_) not in self.vectors):
                 metadata = json.dumps(item.get("metadata") or {})
