@@ -38,10 +38,11 @@ class Surroundings(NamedTuple):
     balls: DataFrame
 
 
-def find_landmarks(edges: DataFrame, searches: DataFrame) -> Measured:
+def find_landmarks(edges: DataFrame, searches: DataFrame, few: bool = False) -> Measured:
     """The landmarks for the given searches: ``db_id``, ``node`` and a ``slot`` counting from 0.
 
-    The most ``slots`` that any namespace fills are observed.
+    The most ``slots`` that any namespace fills are observed. Ask for ``few`` if a landmark will be
+    searched much further than the searches go themselves.
     """
     busy = measure(searches.groupBy("db_id").count().where(f"count >= {MIN_SEARCHES}"))
     if busy.is_empty:
@@ -53,7 +54,8 @@ def find_landmarks(edges: DataFrame, searches: DataFrame) -> Measured:
         .count()
         .where(f"count >= {MIN_DEGREE}")
     )
-    largest = top_rows(hubs, ["db_id"], "count DESC, node", MAX_PER_NAMESPACE)
+    most = min(LANDMARKS_EARNED, MAX_PER_NAMESPACE) if few else MAX_PER_NAMESPACE
+    largest = top_rows(hubs, ["db_id"], "count DESC, node", most)
     earned = largest.drop("count").join(busy.for_join, "db_id")
     earned = earned.where(f"rank <= count * {LANDMARKS_EARNED} / {MIN_SEARCHES}")
     return measure(earned.selectExpr("db_id", "node", "rank - 1 AS slot"), slots="max(slot) + 1")

@@ -82,7 +82,7 @@ def _hop_by_hop(graph: Graph, asked: DataFrame) -> DataFrame:
     links, landmarks, _ = concurrently(
         spark,
         partial(_links, asked, searches),
-        partial(find_landmarks, graph.edges, searches.rows.where("longest_from > 2")),
+        partial(find_landmarks, graph.edges, searches.rows.where("longest_from > 2"), few=True),
         lambda: steps.saved,
     )
     seeds = starts(graph, searches)
