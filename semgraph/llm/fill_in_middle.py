@@ -46,7 +46,7 @@ def fill_in_middle(
     suffix_first_percent: int = 80,
     sentinels: Sentinels = Sentinels(),
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n`` units, ``form``, ``prefix_chars``, ``middle_chars``, ``text``.
+    """Per row: ``doc_id``, ``n`` units, ``form``, ``prefix_chars``, ``middle_chars``, ``text``.
 
     ``percent`` of the documents are rearranged. Of these, ``suffix_first_percent`` take the form
     'spm' (suffix, prefix, middle) and the others 'psm'; any part may be empty. The rest stay

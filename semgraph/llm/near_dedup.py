@@ -196,7 +196,8 @@ def _thinned(
         shingles = WeightedShingles.of(texts, width)
         text = arrays.owners(np.diff(shingles.offsets))
         own = shingles.weights / np.bincount(text, shingles.weights)[text]
-        both = pa.StructArray.from_arrays([shingles.hashes.view(np.int64), own], ["shingle", "share"])
+        hashes = shingles.hashes.view(np.int64)
+        both = pa.StructArray.from_arrays([hashes, own], ["shingle", "share"])
         return [arrays.as_lists(both, shingles.offsets)]
 
     flags = crowded.project("bucket", "true AS crowded")

@@ -68,7 +68,8 @@ def textbook_probabilities(groups, points, pooling, sphering):
         shrunk = (1 - sphering) * ((1 - pooling) * own + pooling * pooled) + sphering * sphere
         centred = points - group.mean(axis=0)
         distances = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(shrunk), centred)
-        log_densities.append(np.log(len(group) + 1) - (distances + np.linalg.slogdet(shrunk)[1]) / 2)
+        spread = np.linalg.slogdet(shrunk).logabsdet
+        log_densities.append(np.log(len(group) + 1) - (distances + spread) / 2)
     return np.exp(log_densities[1] - np.logaddexp(*log_densities))
 
 
@@ -105,7 +106,8 @@ def test_quality_scores_equal_a_plain_model_from_texts_to_scores(spark, sample):
     labels = {row.doc_id: row.quality for row in rows_of(sample, "labels")}
     points = np.array([plain_statistics(text) for _, text in rows])
     groups = [points[[labels.get(doc_id) == label for doc_id, _ in rows]] for label in (0, 1)]
-    found = dict(score_quality(table(spark, rows), table(spark, [*labels.items()], LABELS)).collect())
+    given = table(spark, [*labels.items()], LABELS)
+    found = dict(score_quality(table(spark, rows), given).collect())
     expected = textbook_probabilities(groups, points, pooling=0.05, sphering=0.05)
     assert [found[doc_id] for doc_id, _ in rows] == pytest.approx(expected, abs=1e-6)
 
