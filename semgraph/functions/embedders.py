@@ -19,7 +19,7 @@ from semgraph.functions.replies import read_reply
 from semgraph.model import DIMENSION
 
 # Takes a batch of texts and returns one vector per text, or None for a text that it refuses. It
-# runs on the executors. An expression over the column ``text`` serves as well, and stays in the JVM.
+# runs on the executors. An expression over the column ``text`` serves too, and stays in the JVM.
 Embedder = Callable[[list[str]], Sequence[Sequence[float] | None]] | Column
 
 # The white space of Unicode, at which texts are split into words.
@@ -56,8 +56,8 @@ def service_embedder(
 def hashed_embedding(text: str = "text", dim: int = DIMENSION) -> Column:
     """Signed feature hashing of the words, their adjacent pairs and the exact text.
 
-    A feature's dimension and sign make an odd code. Sorted together with all even numbers, the codes
-    are counted by the gaps between those, so the cost is not the words times the dimensions.
+    A feature's dimension and sign make an odd code. Sorted together with all even numbers, the
+    codes are counted by the gaps between those, so the cost is not words times dimensions.
     """
     code = f"int(4 * (hash % {dim}) + 2 * (hash DIV {dim} % 2) + 1)"
     balance = "2D * marks[n] - marks[n - 1] - marks[n + 1]"

@@ -20,7 +20,7 @@ SCREENING_LOSS = 0.1
 
 
 class Hashing(NamedTuple):
-    """Finds the pairs that lie just within the cosine distance ``radius`` at the rate ``recall``."""
+    """Finds the pairs just within the cosine distance ``radius`` at the rate ``recall``."""
 
     radius: float
     recall: float

@@ -74,7 +74,7 @@ def _parsed(text: str) -> str:
 
 
 def _nodes(text: str, wanted: str = "true") -> str:
-    """The ``level``, ``path`` and ``value`` of each ``wanted`` node of a document, level by level."""
+    """The ``level``, ``path`` and ``value`` of each ``wanted`` node, level by level."""
     below = f"""transform({_children("node.value")}, child ->
         named_struct('level', level, 'path', node.path || child.step, 'value', child.value))"""
     found = f"flatten(transform(filter(known, node -> node.level = level - 1), node -> {below}))"

@@ -141,7 +141,9 @@ class Tiling:
             f"{side.block(f'{own}s')} AS {own}",
             f"explode(sequence(0, {other}s - 1)) AS {other}",
         )
-        return (side.complete(rows.repartition(*tile), own, other) if in_tile else rows).groupBy(tile)
+        if in_tile:
+            rows = side.complete(rows.repartition(*tile), own, other)
+        return rows.groupBy(tile)
 
 
 class SplitTable:

@@ -20,11 +20,14 @@ NO_KEYS = "CAST(array() AS array<bigint>)"
 
 _PLACE = ["_at", "leg"]
 # Where either end of a partial trail stands and which leg it is on; backwards is negative.
-_ENDS = {"ahead": ("element_at(head, -1)", "todo[0]"), "behind": ("tail[0]", "-element_at(todo, -1)")}
+_ENDS = {
+    "ahead": ("element_at(head, -1)", "todo[0]"),
+    "behind": ("tail[0]", "-element_at(todo, -1)"),
+}
 
 
 def bridges(ends: DataFrame, legs: Sequence[DataFrame], lengths: Sequence[range]) -> DataFrame:
-    """The trails from ``_from`` to ``_to`` that take, leg after leg, one of its ``lengths`` of steps.
+    """The trails from ``_from`` to ``_to`` that follow each leg for one of its ``lengths``.
 
     A leg's steps have ``_at``, ``_next`` and ``_edge``. A trail adds its ``_nodes`` and ``_edges``
     to the ends, and the ``_offsets`` in those at which the legs begin and the last one stops.

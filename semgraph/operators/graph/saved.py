@@ -41,7 +41,7 @@ _RUN = f"{lane('label', 'way')} AS run"
 
 @dataclass(frozen=True)
 class SavedGraph:
-    """The steps, the long runs among them if there are any, the entities by id, and the vertices."""
+    """The steps, any long runs among them, the entities by id, and the vertices."""
 
     steps: Shelves
     ids: Shelves
@@ -85,9 +85,9 @@ class SavedGraph:
         A row has ``request_id``, ``op``, ``hops``, the ``node_keys``, ``edge_keys`` and ``labels``
         of a trail, and the record of the last vertex listed. A neighbour lists only itself.
         """
-        untyped = F.col("op") == "subgraph"
         walks = reduce(DataFrame.union, (with_depth(of_kind(requests, op), op) for op in READS[1:]))
-        walks = walks.withColumns({c: F.when(~untyped, F.col(c)) for c in ("direction", "relations")})
+        for setting in ("direction", "relations"):
+            walks = walks.withColumn(setting, F.expr(f"IF(op = 'traverse', {setting}, NULL)"))
         asks = with_depth(of_kind(requests, "neighbors"), "neighbors")
         routes = partial(self._trails, walks), partial(self._neighbors, asks)
         found = DataFrame.unionByName(*concurrently(requests.sparkSession, *routes), True)

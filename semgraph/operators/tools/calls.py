@@ -26,7 +26,9 @@ STEP_SCHEMA = f"""call_id bigint, path array<int>, scope array<int>, tool string
     arguments string, given struct<{argument_schema(*TOOLS)}>, mistyped array<string>"""
 
 
-def unfold(calls: DataFrame, levels: float, dim: int = DIMENSION, strict: bool = False) -> DataFrame:
+def unfold(
+    calls: DataFrame, levels: float, dim: int = DIMENSION, strict: bool = False
+) -> DataFrame:
     """One step per call and per operation of a batch, opening batches ``levels`` deep.
 
     ``path`` holds a step's positions in the batches around it. ``scope`` is the path of the

@@ -73,7 +73,7 @@ def assign(vectors: DataFrame, cells: DataFrame, chooser: str = "centre") -> Dat
 
 
 def with_distances(vectors: DataFrame, labels: DataFrame, cells: DataFrame) -> DataFrame:
-    """Put each vector in the ``cell`` and ``page`` of its label. A task meets one page at a time."""
+    """Put each vector in the ``cell`` and ``page`` of its label, one page at a time."""
 
     def place(known: pa.Table, block: pa.Table) -> pa.Table:
         own = pc.index_in(block["cell"], known["cell"].combine_chunks()).to_numpy()

@@ -6,8 +6,8 @@
 3. Each vector is sent once to every block of the other table in which it has a candidate, and the
    true distances are a matrix product. A pair lies in one such tile, so it comes out only once.
 
-Every namespace takes the number of bits that costs least for its sizes. Where one side is small that
-is none at all: its blocks simply meet all those of the other side, and nothing is missed.
+Every namespace takes the number of bits that costs least for its sizes. Where one side is small
+that is none at all: its blocks simply meet all those of the other side, and nothing is missed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -79,7 +79,7 @@ def distance_join(
 
 
 def measure_pair_recall(exact: DataFrame, found: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Per ``scope``, the number of exact ``pairs``, how many were ``found``, and their ``recall``."""
+    """Per ``scope``, the number of exact ``pairs``, of those ``found``, and the ``recall``."""
     both = exact.selectExpr(*scope, "true AS exact").union(found.selectExpr(*scope, "false"))
     counts = F.expr("count_if(exact) AS pairs"), F.expr("count_if(NOT exact) AS found")
     return both.groupBy(*scope).agg(*counts).selectExpr("*", "found / pairs AS recall")
@@ -104,6 +104,7 @@ class _Join:
             total = f"{per_row}D * (lefts + rights) + {per_pair}D * lefts * rights"
             return f"named_struct('cost', {total}, 'bits', {bits}, 'tables', {tables})"
 
+        costs = ", ".join(cost(bits, tables) for bits, tables in options.items())
         both = self.left.selectExpr(*self.keys, "true AS is_left").union(
             self.right.selectExpr(*self.keys, "false")
         )
@@ -111,7 +112,7 @@ class _Join:
             both.groupBy(*self.keys)
             .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
             .where("lefts > 0 AND rights > 0")
-            .selectExpr("*", f"array_min(array({', '.join(map(cost, *zip(*options.items())))})) best")
+            .selectExpr("*", f"array_min(array({costs})) AS best")
             .selectExpr(
                 *self.keys,
                 "best.bits",

@@ -3,7 +3,7 @@
 A coarse quantiser groups the centres into *regions*. A vector or a query is compared with the few
 coarse centres, and then sent to the nearest regions to meet just their centres. How many regions
 that takes is measured on trial queries. This goes for learning the cells, for placing new vectors
-and for searching, so the centres of such a namespace never come together, on the driver or anywhere.
+and for searching, so the centres of such a namespace never come together in one place.
 
 The table of regions has ``db_id``, ``region``, its ``centre``, its ``cells``, and the ``probes`` of
 the namespace in regions: see ``kmeans.probe_counts``.

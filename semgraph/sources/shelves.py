@@ -1,4 +1,4 @@
-"""Tables that are written once, bucketed by the column ``shelf``, and then joined where they lie."""
+"""Tables that are written once, bucketed by the column ``shelf``, and joined where they lie."""
 
 import uuid
 from collections.abc import Iterator
@@ -30,7 +30,8 @@ class Shelves:
         location = qualified(spark, path).replace("\\", r"\\").replace("'", r"\'")
         with _passing_name(spark) as name:
             spark.sql(f"""CREATE TABLE {name} ({schema}) USING parquet
-                CLUSTERED BY (shelf) SORTED BY (shelf) INTO {buckets} BUCKETS LOCATION '{location}'""")
+                CLUSTERED BY (shelf) SORTED BY (shelf) INTO {buckets} BUCKETS
+                LOCATION '{location}'""")
             return cls(spark.table(name))
 
     def meet(self, probes: Measured) -> DataFrame:
@@ -41,7 +42,7 @@ class Shelves:
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
-    """Spark knows buckets only through its catalogue. Unlisting an external table keeps its files."""
+    """Spark knows buckets only by its catalogue. Unlisting an external table keeps its files."""
     name = f"semgraph_{uuid.uuid4().hex}"
     try:
         yield name

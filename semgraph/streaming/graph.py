@@ -51,10 +51,12 @@ def ingest_graph(
     return write_versions(creates.dropDuplicates(["seq"]), folder, handle)
 
 
-def serve_reads(requests: DataFrame, graph: SavedGraph, folder: VersionedFolder) -> DataStreamWriter:
+def serve_reads(
+    requests: DataFrame, graph: SavedGraph, folder: VersionedFolder
+) -> DataStreamWriter:
     """Append the surroundings that each request asks for to ``answers``, however often it comes."""
     once = of_kind(requests, *READS).dropDuplicates(["request_id"])
-    return write_versions(once, folder, lambda batch: {"answers": Append(graph.surroundings(batch))})
+    return write_versions(once, folder, lambda rows: {"answers": Append(graph.surroundings(rows))})
 
 
 def _naming(relationships: DataFrame, entities: DataFrame) -> DataFrame:

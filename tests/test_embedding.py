@@ -42,7 +42,8 @@ def test_the_default_embedder_reads_to_the_end():
 def test_the_default_embedder_needs_no_python_worker(spark, tmp_path, monkeypatch):
     blanks = "x".join(filter(str.isspace, map(chr, range(0x3100))))
     texts = ["", " ", " a  b ", "a\u200bb \U0001f600", blanks, "word " * 100_000 + "end"]
-    folder = write_tables(tmp_path, documents=[{"doc_id": n, "text": t} for n, t in enumerate(texts)])
+    documents = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    folder = write_tables(tmp_path, documents=documents)
     monkeypatch.setattr(type(spark.range(1)), "mapInArrow", None)
     rows = sorted(embedding.embed_documents(spark, folder).collect())
     assert [row.embedding for row in rows] == hashing_embedder()(texts).tolist()

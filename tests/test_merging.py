@@ -42,7 +42,8 @@ def test_twins_merge_with_their_edges_and_a_second_run_changes_nothing(
 
     out = tmp_path / "out"
     copies, kept_nodes, kept_edges, redirects = merged(folder)
-    assert [row[:6] for row in kept_nodes] == [(1, "d", "Entity", "ada", "Ada", "first"), *nodes[3:]]
+    ada = (1, "d", "Entity", "ada", "Ada", "first")
+    assert [row[:6] for row in kept_nodes] == [ada, *nodes[3:]]
     assert [(e.edge_key, e.src, e.dst, e.props) for e in kept_edges] == [
         (10, 1, 4, [("b", None), ("a", "1")]),
         (12, 1, 4, [("a", "1")]),

@@ -89,7 +89,7 @@ def test_a_lone_walker_opens_only_the_bucket_of_its_lane(spark, star, star_folde
 def test_a_hop_neither_shuffles_nor_checkpoints_the_edges(spark, star, capsys, nothing_is_small):
     moved = hop(spark, star, 0, "")
     operators = re.findall(r"- (?:\*\(\d+\) )?(\w+)", final_plan(moved, capsys))
-    from_join_to_edges = operators[operators.index("SortMergeJoin") + 1 : operators.index("FileScan")]
-    assert {*from_join_to_edges} <= {"Sort", "Project", "Filter", "ColumnarToRow"}
+    above_edges = operators[operators.index("SortMergeJoin") + 1 : operators.index("FileScan")]
+    assert {*above_edges} <= {"Sort", "Project", "Filter", "ColumnarToRow"}
     assert all("/steps/" in name for name in moved.inputFiles()) and moved.inputFiles()
     assert sorted(step.next for step in moved.collect()) == [1, *LEAVES]

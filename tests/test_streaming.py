@@ -119,7 +119,8 @@ def test_late_items_lose_in_the_state_store_across_restarts(spark, tmp_path):
 
     folder = VersionedFolder(spark, out)
     current = folder.read("vectors").select("seq", "embedding", "fresh_seq")
-    assert sorted(current.collect()) == [(6, [6, 0], None), (599, [599, 0], None), (large, [1, 1], large)]
+    expected = [(6, [6, 0], None), (599, [599, 0], None), (large, [1, 1], large)]
+    assert sorted(current.collect()) == expected
     ever_written = spark.read.parquet(f"{out}/data/*/vectors").collect()
     assert sorted(row.seq for row in ever_written) == [5, 6, 599, large]
     (refused,) = folder.read("quarantine").collect()
