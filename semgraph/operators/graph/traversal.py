@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY_KEY, MAX_DEPTH, TYPE, Graph
+from semgraph.operators.blocks import SplitTable
 from semgraph.operators.graph.landmarks import explore_sharing, find_landmarks
 from semgraph.operators.graph.small_spaces import reach_in_blocks, split_by_size
 from semgraph.operators.graph.walks import (
@@ -23,13 +24,16 @@ from semgraph.operators.graph.walks import (
     number_searches,
     starts,
 )
-from semgraph.runtime import Measured, concurrently, measure
+from semgraph.operators.keyed import join_facts, numbered
+from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
 
 # The depth of each kind of request that gives none.
 DEFAULT_DEPTHS = {"neighbors": 1, "paths": 5, "traverse": 3, "subgraph": 2, "similarity": 2}
 # Searches up to this depth, and so few deeper ones, join the edges where they lie at every hop.
 SHALLOW_DEPTH = 2
 FEW_SEARCHES = 64
+# What a caller is told about a neighbour, and the order in which neighbours are listed.
+NEIGHBOR_COLUMNS = ["entity_id", "name", "description"]
 
 _TYPE_ENDS = ("src_is_type", "dst_is_type")
 _LABEL = "nullif(relation, '')"
@@ -148,6 +152,28 @@ def with_neighbor_keys(graph: Graph, rows: DataFrame) -> DataFrame:
     )
 
 
+def with_neighbor_records(graph: Graph, rows: DataFrame) -> DataFrame:
+    """Repeat asks once per entity that they reach, with its record as the struct ``neighbor``.
+
+    ``neighbor_no`` counts from 1 by the ``NEIGHBOR_COLUMNS``, nulls last. An ask that reaches
+    nothing keeps one row, with a null record and the number 0. Equal asks are numbered once, and
+    the neighbours of a hub are neither gathered into one value nor sorted in one task.
+    """
+    searches, found = reach(graph, rows)
+    found, record = materialize(found), ["node_key", *NEIGHBOR_COLUMNS, "entity_type"]
+    wanted = join_side(found.select("node_key").distinct())
+    records = graph.entities.select(record).join(wanted, "node_key", "left_semi")
+    described = join_facts(found, records, ["node_key"], spread_by="search")
+    order = [F.asc_nulls_last(column) for column in (*NEIGHBOR_COLUMNS, "node_key")]
+    listed = numbered(described, ["search"], order, "neighbor_no")
+    listed = listed.select("search", "neighbor_no", F.struct(*record, "hops").alias("neighbor"))
+    lists = SplitTable(listed, ["search"], "neighbor_no")
+    asks = rows.join(searches.for_join, search_key(rows), "left")
+    alone = asks.join(lists.rows.where("neighbor_no = 1"), "search", "left_anti")
+    answered = lists.join(asks).unionByName(alone.withColumn("neighbor_no", F.lit(0)), True)
+    return answered.select(*rows.columns, "neighbor_no", "neighbor")
+
+
 def traverse(graph: Graph, requests: DataFrame) -> DataFrame:
     """Every trail that ends at an entity, by ``direction`` and, if any, the listed ``relations``.
 

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from semgraph.functions.ids import IDENTIFIER_PATTERN
 from semgraph.functions.vectors import clamped_k, query_problem
 from semgraph.model import DIMENSION, MAX_DEPTH, VECTOR_KEY, Graph, Screened
-from semgraph.operators.graph.traversal import with_neighbor_keys
+from semgraph.operators.graph.traversal import with_neighbor_keys, with_neighbor_records
 from semgraph.operators.keyed import join_facts
 from semgraph.operators.vector.index import VectorIndex
 from semgraph.operators.vector.knn import nearest
 from semgraph.operators.vector.search import with_source
 from semgraph.runtime import join_side, materialize
 
-NEIGHBOR_COLUMNS = ["entity_id", "name", "description"]
 _SETTINGS = ["db_id", "join_table", "conditions", "include_neighbors", "depth", "relation"]
 
 
@@ -97,6 +96,7 @@ def hybrid_search(
     *,
     filter_first: bool = False,
     index: VectorIndex | None = None,
+    records: bool = False,
     dim: int = DIMENSION,
 ) -> Screened:
     """Answer distinct requests, and refuse with a reason those that cannot be answered.
@@ -105,6 +105,7 @@ def hybrid_search(
     remain; ``filter_first`` gives ``k`` that all pass. With an ``index`` the search is approximate.
     A hit has ``rank``, ``vector_id``, ``score``, ``metadata``, ``embedding``, ``neighbor_keys``
     and for each table a struct ``<table>_row``, which is null unless the request joined it.
+    With ``records`` it has a row per ``neighbor`` instead of the keys, as suits large hubs.
     """
     resolved = with_source(requests, vectors, "embedding AS source_vector")
     query = F.coalesce("query_vector", "source_vector")
@@ -120,7 +121,9 @@ def hybrid_search(
         settled.withColumn("reason", reason).drop("source_vector", "metadata_filter")
     )
     queries, refused = Screened.by_reason(checked)
-    hits = answer(queries, graph, vectors, tables, filter_first=filter_first, index=index)
+    hits = passing_hits(queries, vectors, tables, filter_first=filter_first, index=index)
+    with_neighbors = with_neighbor_records if records else with_neighbor_keys
+    hits = with_neighbors(graph, hits).drop(*_SETTINGS, "entity_id", "k", "as_of")
     return Screened(hits, refused.select("request_id", "db_id", "reason"))
 
 
@@ -159,16 +162,18 @@ def request_problem(tables: Mapping[str, RelationalTable]) -> Column:
              ELSE 'unknown_table' END""")
 
 
-def answer(
+def passing_hits(
     queries: DataFrame,
-    graph: Graph,
     vectors: DataFrame,
     tables: Mapping[str, RelationalTable],
     *,
     filter_first: bool = False,
     index: VectorIndex | None = None,
 ) -> DataFrame:
-    """The hits of requests that are checked and have their defaults and query vectors."""
+    """The hits of requests that are checked and have their defaults and query vectors.
+
+    Each is also an ask for its neighbours, with a null ``entity_id`` if none are wanted.
+    """
     keep = [*_SETTINGS, *(["as_of"] if "as_of" in queries.columns else []), "metadata", "embedding"]
     if filter_first and tables:
         if index is not None:
@@ -184,23 +189,7 @@ def answer(
             .where(f"NOT {joined} OR ({row} IS NOT NULL AND {meets})")
             .withColumn(row, F.expr(f"IF({joined}, {row}, NULL)"))
         )
-    hits = materialize(hits.selectExpr("*", "IF(include_neighbors, vector_id, NULL) AS entity_id"))
-    return with_neighbor_keys(graph, hits).drop(*_SETTINGS, "entity_id", "k", "as_of")
-
-
-def with_neighbor_records(hits: DataFrame, graph: Graph) -> DataFrame:
-    """One row per hit and neighbour, with its ``NEIGHBOR_COLUMNS`` and a ``neighbor_no`` by them.
-
-    A hit without neighbours keeps one row, with nulls and the number 0.
-    """
-    hits = materialize(hits)
-    listed = hits.selectExpr("* EXCEPT (neighbor_keys)", "explode_outer(neighbor_keys) AS node_key")
-    wanted = join_side(listed.select("node_key").distinct())
-    records = graph.entities.select("node_key", *NEIGHBOR_COLUMNS).join(wanted, "node_key", "semi")
-    order = ", ".join(f"{column} NULLS LAST" for column in (*NEIGHBOR_COLUMNS, "node_key"))
-    number = f"row_number() OVER (PARTITION BY request_id, rank ORDER BY {order})"
-    joined = join_facts(listed, records, ["node_key"], spread_by="request_id", how="left")
-    return joined.withColumn("neighbor_no", F.expr(f"nvl2(node_key, {number}, 0)"))
+    return materialize(hits.selectExpr("*", "IF(include_neighbors, vector_id, NULL) AS entity_id"))
 
 
 def _nearest_compliant(

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from semgraph.runtime import Measured, measure
+from semgraph.runtime import Measured, materialize, measure
 
 KEY_LANES = 1 << 16
 JOIN_LANES = 1 << 12
@@ -44,6 +44,26 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows of each non-null key from 1, without sorting a key in one task.
+
+    The table is cut into even ranges of key and ``order``, and each range is numbered on its own.
+    Only the first key of a range can have begun in an earlier one, so at most one offset per
+    partition is broadcast.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged, piece = materialize(ranged), [*keys, "_range"]
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(piece).count()
+    offsets = sizes.select(*piece, F.sum("count").over(earlier).alias("_offset")).dropna()
+    within = F.row_number().over(Window.partitionBy(piece).orderBy(*order))
+    return (
+        ranged.join(F.broadcast(offsets), piece, "left")
+        .withColumn(name, within + F.zeroifnull("_offset"))
+        .select(*rows.columns, name)
+    )
+
+
 def join_facts(
     rows: DataFrame,
     facts: DataFrame | Measured,

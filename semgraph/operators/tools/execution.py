@@ -18,7 +18,7 @@ from semgraph.model import DIMENSION, ENTITY_KEY, Graph, Screened, Store
 from semgraph.operators import hybrid
 from semgraph.operators.graph.changes import create_entities, create_relationships, dated
 from semgraph.operators.graph.similarity import neighbor_overlap
-from semgraph.operators.graph.traversal import neighbors, with_depth
+from semgraph.operators.graph.traversal import search_key, with_depth, with_neighbor_records
 from semgraph.operators.keyed import first_row, join_facts
 from semgraph.operators.namespaces import drop_namespaces
 from semgraph.operators.tools.outcomes import decide_steps
@@ -34,8 +34,9 @@ _VERTEX = "to_json(struct(node_key, entity_id AS id, name, description, entity_t
 class Execution(NamedTuple):
     """The store afterwards, and per step its ``outcome`` with a JSON ``result`` or an ``error``.
 
-    A hub has too many neighbours for one value, so a 'graph_neighbors' step only counts them in
-    its result, and lists them as rows of ``neighbors``.
+    A hub has too many neighbours for one value, so a 'graph_neighbors' step and each hit of a
+    'cross_join_query' only count them in the result. Their records are the rows of ``neighbors``,
+    by step, ``rank`` of the hit if there is one, and ``neighbor_no``.
     """
 
     store: Store
@@ -60,20 +61,18 @@ def execute(
     graph, (items, history) = concurrently(
         spark, partial(_write_graph, store, run), partial(_write_vectors, store, run, dim)
     )
-    found, *answers = concurrently(
+    (found, searched), *answers = concurrently(
         spark,
-        lambda: materialize(neighbors(graph, _using(run, "graph_neighbors"))),
-        partial(_search_results, run, graph, history, tables),
+        partial(_search, run, graph, history, tables),
         partial(_similarity_results, run, graph),
         partial(_lookup_results, run, graph, history),
         partial(_write_results, run, graph, store.vectors, items),
     )
-    answers.append(found.groupBy("request_id").agg(F.expr("to_json(struct(count(*) neighbors))")))
+    answered = _union([searched, *answers]).toDF("seq", "result")
     otherwise = f"""CASE WHEN tool = 'create_db' THEN to_json(struct(db_id))
                          WHEN tool = 'delete_db' THEN to_json(struct(db_id AS deleted))
-                         WHEN tool = 'graph_neighbors' THEN to_json(struct(0 AS neighbors))
                          WHEN tool IN {SEARCHES} THEN '[]' ELSE 'null' END"""
-    results = steps.join(_union(answers).toDF("seq", "result"), "seq", "left").selectExpr(
+    results = steps.join(answered, "seq", "left").selectExpr(
         "call_id",
         _STEP,
         "tool",
@@ -81,8 +80,10 @@ def execute(
         "error",
         f"IF(outcome = 'ok', coalesce(result, {otherwise}), NULL) AS result",
     )
-    askers = _using(run, "graph_neighbors").selectExpr("request_id", "call_id", _STEP)
-    listed = join_facts(found, askers, ["request_id"], spread_by="node_key").drop("request_id")
+    askers = _using(run, "graph_neighbors", "cross_join_query")
+    askers = askers.selectExpr("request_id", "call_id", _STEP)
+    listed = join_facts(found, askers, ["request_id"], spread_by="rank, neighbor_no")
+    listed = listed.select("call_id", "step", "rank", "neighbor_no", "neighbor.*")
     return Execution(_final_store(store, calls, run, graph, items.rows), results, listed)
 
 
@@ -197,9 +198,28 @@ def _similarity_results(run: DataFrame, graph: Graph) -> DataFrame:
     return materialize(neighbor_overlap(graph, pairs).selectExpr("as_of", "string(similarity)"))
 
 
-def _search_results(
+def _search(
     run: DataFrame, graph: Graph, history: DataFrame, tables: Mapping[str, hybrid.RelationalTable]
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The neighbours that steps and hits ask for, from one traversal, and those steps' results."""
+    hits = hybrid.passing_hits(_queries(run, history), history, tables)
+    walks = with_depth(_using(run, "graph_neighbors"), "neighbors").fillna({"relation": ""})
+    asker, ask = ["request_id", "rank"], ["request_id", *search_key(hits)]
+    asks = hits.select("rank", *ask).unionByName(walks.select(ask), allowMissingColumns=True)
+    found = with_neighbor_records(graph, asks.where("entity_id IS NOT NULL"))
+    found = materialize(found.select(*asker, "neighbor_no", "neighbor"))
+    counts = found.groupBy(asker).agg(F.max("neighbor_no").alias("neighbors"))
+    walked = counts.where("rank IS NULL").selectExpr("request_id", "to_json(struct(neighbors))")
+
+    rows = "".join(f", {name}_row" for name in tables)
+    hit = _vector_json(f"vector_id AS id, rank, score, embedding AS vector, neighbors{rows}")
+    ranked = f"sort_array(collect_list(struct(rank, {hit} AS hit))).hit"
+    listed = F.expr(f"concat('[', array_join({ranked}, ','), ']')")
+    searched = hits.join(counts, asker, "left").groupBy("request_id").agg(listed)
+    return found.where("neighbor_no > 0"), materialize(searched.union(walked))
+
+
+def _queries(run: DataFrame, history: DataFrame) -> DataFrame:
     """The two plain searches are hybrid ones without a table and without neighbours."""
     is_hybrid, by_id = "tool = 'cross_join_query'", "tool = 'vector_query_by_id'"
     requests = _using(run, *SEARCHES).selectExpr(
@@ -217,13 +237,7 @@ def _search_results(
         "coalesce(query_vector, embedding) AS query_vector",
         "IF(anchored, vector_id, NULL) AS exclude_id",
     )
-    queries = materialize(hybrid.with_defaults(resolved).where(is_nonzero("query_vector")))
-    rows = "".join(f", {name}_row" for name in tables)
-    hit = _vector_json(f"vector_id AS id, score, embedding AS vector, neighbor_keys{rows}")
-    ranked = f"sort_array(collect_list(struct(rank, {hit} AS hit))).hit"
-    listed = f"concat('[', array_join({ranked}, ','), ']')"
-    hits = hybrid.answer(queries, graph, history, tables)
-    return materialize(hits.groupBy("request_id").agg(F.expr(listed)))
+    return materialize(hybrid.with_defaults(resolved).where(is_nonzero("query_vector")))
 
 
 def _final_store(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from semgraph.operators import hybrid
 from semgraph.operators.graph.changes import replay, screen_calls
+from semgraph.operators.graph.traversal import NEIGHBOR_COLUMNS
 from semgraph.operators.namespaces import row_counts
 from semgraph.operators.people import upsert_people
 from semgraph.operators.vector.changes import replay_items
@@ -42,18 +43,19 @@ def store_update_and_search(
         store.graph,
         folder.read("vectors").withColumn("vector_id", tagged),
         joinable_tables(store),
+        records=True,
     )
     folder.commit({"refused": refused})
-    return hybrid.with_neighbor_records(hits, store.graph).selectExpr(
+    return hits.selectExpr(
         "request_id",
         "rank",
-        "neighbor_no",
+        "int(neighbor_no) AS neighbor_no",
         "substring_index(vector_id, ' ', 1) AS ref",
         "score",
         "metadata",
         "people_row.region",
         "people_row.role",
-        *hybrid.NEIGHBOR_COLUMNS,
+        *(f"neighbor.{column}" for column in NEIGHBOR_COLUMNS),
     )
 
 

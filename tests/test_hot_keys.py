@@ -4,11 +4,13 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from semgraph import runtime
+from semgraph.operators import keyed
 from semgraph.operators.blocks import Side, SplitTable, Tiling, sum_vectors
-from semgraph.operators.keyed import join_facts, running, top_rows, with_fresh_keys
+from semgraph.operators.keyed import join_facts, numbered, running, top_rows, with_fresh_keys
 
 
 def plan_of(rows, capsys):
@@ -92,3 +94,21 @@ def test_long_rankings_are_cut_in_lanes_first(spark, capsys):
     best = top_rows(spark.range(5000).selectExpr("id % 2 AS key", "id"), ["key"], "id", 1500)
     assert "_lane" in plan_of(best, capsys)
     assert sorted(best.collect()) == sorted((n % 2, n, n // 2 + 1) for n in range(3000))
+
+
+def test_a_hot_key_is_numbered_across_ranges(spark, skewed, monkeypatch, request):
+    setting, ranges = "spark.sql.adaptive.coalescePartitions.enabled", []
+
+    def recorded(rows):
+        ranges.append(runtime.materialize(rows))
+        return ranges[-1]
+
+    spark.conf.set(setting, "false")
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    monkeypatch.setattr(keyed, "materialize", recorded)
+    rows = skewed.selectExpr("*", "nullif(string(seq % 7), '0') AS name")
+    order = [F.asc_nulls_last("name"), F.desc("seq")]
+    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    assert {*numbered(rows, ["key"], order, "n").collect()} == {*expected.collect()}
+    assert max(row["count"] for row in ranges[0].groupBy("_range").count().collect()) < 100
+    assert numbered(rows.limit(0), ["key"], order, "n").collect() == []

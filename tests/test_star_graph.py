@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from semgraph.cli import jobs
+from semgraph.operators.graph.traversal import with_neighbor_records
 from semgraph.operators.namespaces import with_namespace_check
 from semgraph.plans.sql import statements
 from semgraph.sources.tables import Tables
@@ -60,6 +61,18 @@ def test_a_star_is_one_community_within_two_hops(spark, star):
         assert row.reach == pytest.approx(1 if row.node_key and row.depth == 1 else 401, rel=0.05)
 
 
+def test_a_hubs_neighbours_are_numbered_for_every_ask(spark, star):
+    ids = [uid(0), uid(0), uid(5), "unknown", None]
+    asks = spark.createDataFrame(
+        [(number, "d", id_, "", 1) for number, id_ in enumerate(ids)],
+        "ask int, db_id string, entity_id string, relation string, depth int",
+    )
+    rows = with_neighbor_records(Tables(spark, star).graph, asks)
+    around_hub = [(ask, key, uid(key)) for ask in (0, 1) for key in (1, *LEAVES)]
+    expected = [*around_hub, (2, 1, uid(0)), (3, 0, None), (4, 0, None)]
+    assert sorted(rows.select("ask", "neighbor_no", "neighbor.entity_id").collect()) == expected
+
+
 def test_a_popular_text_is_embedded_for_all(spark, star):
     rows = jobs()["embed_documents"](spark, star).groupBy("first_doc_id").agg(F.count("embedding"))
     assert dict(rows.collect()) == {1: 201, None: 0}

@@ -1,7 +1,7 @@
 """The set-based run of a tool log against an interpreter that takes one call at a time."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from types import SimpleNamespace
 from unittest.mock import ANY
 
@@ -108,17 +108,19 @@ class Interpreter:
         return next(((n.name, n.description) for n in map(self.graph.nodes.get, keys)), None)
 
     def graph_neighbors(self, call):
-        found = self.graph.neighbors(call.db_id, call.entity_id, call.depth or 1, call.relation)
-        return sorted((hops, str(self.graph.nodes[key].entity_id)) for key, hops in found.items())
+        return self.records_around(call, call.entity_id)
+
+    def records_around(self, call, entity_id):
+        found = self.graph.neighbors(call.db_id, entity_id, call.depth or 1, call.relation)
+        return Counter(record(self.graph.nodes[key], hops) for key, hops in found.items())
 
     def graph_similarity(self, call):
+        def identity(key):
+            entity_id = self.graph.nodes[key].entity_id
+            return (key,) if entity_id is None else entity_id
+
         a, b = (
-            {
-                (
-                    key,
-                ) if self.graph.nodes[key].entity_id is None else self.graph.nodes[key].entity_id
-                for key in self.graph.neighbors(call.db_id, id_, call.depth or 2)
-            }
+            {*map(identity, self.graph.neighbors(call.db_id, id_, call.depth or 2))}
             for id_ in (call.entity_a, call.entity_b)
         )
         return len(a & b) / max(len(a | b), 1)
@@ -165,8 +167,8 @@ class Interpreter:
             wanted = call.where or {}
             meets = person and None not in wanted.values() and wanted.items() <= person.items()
             if not call.table or meets:
-                found = self.graph.neighbors(call.db_id, id_, call.depth or 1, call.relation)
-                result.append((score, None if call.include_neighbors is False else len(found)))
+                found = self.records_around(call, id_)
+                result.append((score, None if call.include_neighbors is False else found))
         return result
 
     def search(self, call, query, source_id, wanted=None, without=None):
@@ -179,6 +181,17 @@ class Interpreter:
         return hits[: 10 if call.k is None else min(max(call.k, 1), 200)]
 
 
+def record(node, hops):
+    return hops, node.entity_id, node.name, node.description
+
+
+def listed_records(answer, neighbors):
+    """The records that belong to a step's result or to one of its hits, if that counts any."""
+    own = [node for node in neighbors if node.rank == answer.get("rank")]
+    assert sorted(node.neighbor_no - 1 for node in own) == [*range(answer.get("neighbors", 0))]
+    return Counter(record(node, node.hops) for node in own) if "neighbors" in answer else None
+
+
 def summarize(tool, text, neighbors):
     result = json.loads(text or "null")
     if result is None or tool == "create_db":
@@ -189,15 +202,13 @@ def summarize(tool, text, neighbors):
         return result["relation"], result["properties"]
     if tool == "graph_neighbors":
         assert result == {"neighbors": len(neighbors)}
-        return sorted((node.hops, str(node.entity_id)) for node in neighbors)
+        return listed_records(result, neighbors)
     if tool == "vector_get":
         return result.get("metadata"), "vector" in result
     if tool in ("vector_nearest_neighbors", "vector_query_by_id"):
         return [hit["score"] for hit in result]
     if tool == "cross_join_query":
-        return [
-            (h["score"], len(h["neighbor_keys"]) if "neighbor_keys" in h else None) for h in result
-        ]
+        return [(hit["score"], listed_records(hit, neighbors)) for hit in result]
     return result
 
 
