@@ -21,6 +21,18 @@ CITATION_CHAIN = (
     Node("cited_author"),
 )
 
+COAUTHORS_IN_ONE_FIRM = (
+    Node("author"),
+    Edge("job_edge", "WORKS_FOR"),
+    Node("firm"),
+    Edge("coauthor_job_edge", "WORKS_FOR", direction="in"),
+    Node("coauthor"),
+    Edge("coauthor_report_edge", "WROTE"),
+    Node("report"),
+    Edge("report_edge", "WROTE", direction="in"),
+    Node("author"),
+)
+
 CHAIN_OF_COMMAND = (
     Node("member"),
     Edge("line", "REPORTS_TO", min_hops=1, max_hops=3),
@@ -161,6 +173,19 @@ def pattern_chain_match(
     )
 
 
+def pattern_cycle_match(
+    spark: SparkSession, data_dir: str, cycle: Sequence[Node | Edge] = COAUTHORS_IN_ONE_FIRM
+) -> DataFrame:
+    """The keys of every match of a cycle; by default, authors of one report who share a firm.
+
+    A match grows at whichever end has fewer edges, so the staff of a large firm is never paired.
+    Two authors match in both orders, and one with parallel edges is their own coauthor.
+    """
+    if cycle[0].name != cycle[-1].name:
+        raise ValueError("a cycle ends at the node where it starts")
+    return pattern_chain_match(spark, data_dir, cycle)
+
+
 def pattern_triangle_match(
     spark: SparkSession, data_dir: str, link: str = "WORKS_WITH", membership: str = "WORKS_FOR"
 ) -> DataFrame:
