@@ -250,7 +250,6 @@ def _groups(table: pa.Table, keys: list[str]) -> Iterator[tuple[tuple, pa.Table]
         return
     table = table.combine_chunks()
     numbered = table.select(keys).append_column("_row", pa.array(np.arange(len(table))))
-    for group in numbered.group_by(
-        keys, use_threads=False
-    ).aggregate([("_row", "list")]).to_pylist():
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    for group in groups.to_pylist():
         yield tuple(group[key] for key in keys), table.take(group["_row_list"])

@@ -69,7 +69,7 @@ def search_neighborhood(
     """
     related = Graph(graph.nodes, graph.edges.where(F.col("label") == relation))
     asks = anchored.selectExpr("db_id", "exclude_id AS entity_id", f"{depth} AS depth")
-    landmarks = find_landmarks(related.edges, asks)
+    landmarks = find_landmarks(related, asks)
     around = surroundings(related, asks, landmarks)
     anchors = around.searches.for_join.selectExpr("search", "db_id", "entity_id AS exclude_id")
     circle = materialize(

@@ -10,9 +10,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.model import ENTITY_KEY, Graph
+from semgraph.model import ENTITY_KEY
 from semgraph.operators.blocks import SplitTable
-from semgraph.operators.graph.walks import DUE, Steps, explore, lane, number_searches, starts
+from semgraph.operators.graph.walks import (
+    DUE,
+    Adjacency,
+    Searchable,
+    Walkable,
+    explore,
+    lane,
+    number_searches,
+    starts,
+    steps_for,
+)
 from semgraph.operators.keyed import top_rows
 from semgraph.runtime import Measured, measure
 
@@ -38,7 +48,14 @@ class Surroundings(NamedTuple):
     balls: DataFrame
 
 
-def find_landmarks(edges: DataFrame, searches: DataFrame, few: bool = False) -> Measured:
+def hub_degrees(edges: DataFrame) -> DataFrame:
+    """The ``db_id``, ``node`` and ``degree`` of each vertex that is large enough for a landmark."""
+    ends = edges.selectExpr("db_id", "explode(array(src, dst)) AS node")
+    degrees = ends.groupBy("db_id", "node").agg(F.expr("count(*) AS degree"))
+    return degrees.where(f"degree >= {MIN_DEGREE}")
+
+
+def find_landmarks(graph: Searchable, searches: DataFrame, few: bool = False) -> Measured:
     """The landmarks for the given searches: ``db_id``, ``node`` and a ``slot`` counting from 0.
 
     The most ``slots`` that any namespace fills are observed. Ask for ``few`` if a landmark will be
@@ -47,21 +64,18 @@ def find_landmarks(edges: DataFrame, searches: DataFrame, few: bool = False) ->
     busy = measure(searches.groupBy("db_id").count().where(f"count >= {MIN_SEARCHES}"))
     if busy.is_empty:
         return Measured(busy.rows.selectExpr("db_id", "0L AS node", "0 AS slot"), size=0)
-    hubs = (
-        edges.join(busy.for_join, "db_id", "left_semi")
-        .selectExpr("db_id", "explode(array(src, dst)) AS node")
-        .groupBy("db_id", "node")
-        .count()
-        .where(f"count >= {MIN_DEGREE}")
-    )
+    if isinstance(graph, Adjacency):
+        hubs = graph.hubs.join(busy.for_join, "db_id", "left_semi")
+    else:
+        hubs = hub_degrees(graph.edges.join(busy.for_join, "db_id", "left_semi"))
     most = min(LANDMARKS_EARNED, MAX_PER_NAMESPACE) if few else MAX_PER_NAMESPACE
-    largest = top_rows(hubs, ["db_id"], "count DESC, node", most)
-    earned = largest.drop("count").join(busy.for_join, "db_id")
+    largest = top_rows(hubs, ["db_id"], "degree DESC, node", most)
+    earned = largest.join(busy.for_join, "db_id")
     earned = earned.where(f"rank <= count * {LANDMARKS_EARNED} / {MIN_SEARCHES}")
     return measure(earned.selectExpr("db_id", "node", "rank - 1 AS slot"), slots="max(slot) + 1")
 
 
-def explore_sharing(seeds: DataFrame, steps: Steps, landmarks: Measured) -> DataFrame:
+def explore_sharing(seeds: DataFrame, steps: Walkable, landmarks: Measured) -> DataFrame:
     """The ``search``, ``node`` and least ``hops`` of ``explore``, passing each landmark once."""
     listed = explore(seeds, steps, halt_at=landmarks).rows
     gates = (
@@ -81,10 +95,10 @@ def explore_sharing(seeds: DataFrame, steps: Steps, landmarks: Measured) -> Data
     )
 
 
-def surroundings(graph: Graph, asks: DataFrame, landmarks: Measured) -> Surroundings:
+def surroundings(graph: Searchable, asks: DataFrame, landmarks: Measured) -> Surroundings:
     """The vertices within ``depth`` undirected hops of each distinct ``entity_id``."""
     searches = number_searches(asks.select(*ENTITY_KEY, "depth").dropna().distinct())
-    steps, any_lane = Steps(graph.edges, searches), f"{lane()} AS lane"
+    steps, any_lane = steps_for(graph, searches), f"{lane()} AS lane"
     listed = explore(starts(graph, searches).selectExpr("*", any_lane), steps, halt_at=landmarks)
     gates = (
         listed.rows.where(DUE)

@@ -10,17 +10,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.model import ENTITY_KEY, MAX_DEPTH, Graph
+from semgraph.model import ENTITY_KEY, MAX_DEPTH
 from semgraph.operators.graph.landmarks import find_landmarks
 from semgraph.operators.graph.small_spaces import link_in_blocks, split_by_size
 from semgraph.operators.graph.walks import (
     CLOSES,
-    Steps,
+    Adjacency,
+    Searchable,
+    Walkable,
     closed_trails,
     explore,
     lane,
     number_searches,
     starts,
+    steps_for,
 )
 from semgraph.operators.keyed import first_row, top_rows
 from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
@@ -30,7 +33,7 @@ PAIR_KEY = [*ENTITY_KEY, "other_id", "depth"]
 _LINK_KEY = ["search", "other", "longest"]
 
 
-def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
+def shortest_paths(graph: Searchable, pairs: DataFrame) -> DataFrame:
     """Add ``hops``, ``node_keys`` and ``edge_keys`` of a shortest undirected trail, or nulls.
 
     It leads from an entity with ``entity_id`` to one with ``other_id`` in 1 to ``depth`` edges,
@@ -39,6 +42,8 @@ def shortest_paths(graph: Graph, pairs: DataFrame) -> DataFrame:
     asked = number_searches(pairs.selectExpr(*PAIR_KEY).dropna().distinct())
     if asked.metrics["deepest"] > MAX_DEPTH:
         raise ValueError(f"depth must be at most {MAX_DEPTH}, not {asked.metrics['deepest']}")
+    if isinstance(graph, Adjacency):
+        return pairs.join(_hop_by_hop(graph, asked.rows.select(PAIR_KEY)), PAIR_KEY, "left")
     small, large = split_by_size(graph, asked)
     answers = []
     if not large.is_empty:
@@ -66,7 +71,7 @@ def with_path_ids(paths: DataFrame, nodes: DataFrame) -> DataFrame:
     return with_path_values(paths, "node_keys", nodes.selectExpr("node_key AS key", name), "ids")
 
 
-def _hop_by_hop(graph: Graph, asked: DataFrame) -> DataFrame:
+def _hop_by_hop(graph: Searchable, asked: DataFrame) -> DataFrame:
     """Each of the distinct pairs that has a trail, with a shortest one."""
     ends = """inline(array(
         struct(entity_id, int((depth - 1) DIV 2) AS radius, depth AS longest),
@@ -78,12 +83,12 @@ def _hop_by_hop(graph: Graph, asked: DataFrame) -> DataFrame:
         longest="coalesce(max(longest_from), 0)",
     )
     radius, longest = searches.metrics["deepest"], searches.metrics["longest"]
-    spark, steps = asked.sparkSession, Steps(graph.edges, searches)
+    spark, steps = asked.sparkSession, steps_for(graph, searches)
     links, landmarks, _ = concurrently(
         spark,
         partial(_links, asked, searches),
-        partial(find_landmarks, graph.edges, searches.rows.where("longest_from > 2"), few=True),
-        lambda: steps.saved,
+        partial(find_landmarks, graph, searches.rows.where("longest_from > 2"), few=True),
+        steps.prepare,
     )
     seeds = starts(graph, searches)
     routes = [partial(_meet_half_way, links, seeds, steps, landmarks, radius)]
@@ -106,7 +111,7 @@ def _shortest(trails: DataFrame) -> DataFrame:
 
 
 def _meet_half_way(
-    links: Measured, seeds: DataFrame, steps: Steps, landmarks: Measured, radius: int
+    links: Measured, seeds: DataFrame, steps: Walkable, landmarks: Measured, radius: int
 ) -> DataFrame:
     """Trails that pass no landmark, each found at its middle edge.
 
@@ -136,7 +141,7 @@ def _meet_half_way(
 
 
 def _pass_landmarks(
-    links: Measured, seeds: DataFrame, steps: Steps, landmarks: Measured, longest: int
+    links: Measured, seeds: DataFrame, steps: Walkable, landmarks: Measured, longest: int
 ) -> DataFrame:
     """Trails from a start to a landmark and on to the other id, or to a second start."""
     seeds = seeds.select("search", "node")
@@ -169,7 +174,7 @@ def _pass_landmarks(
     return trails.unionByName(_cycles(reached.where(half), steps, returning, longest))
 
 
-def _cycles(around: Measured, steps: Steps, returning: DataFrame, track: int) -> DataFrame:
+def _cycles(around: Measured, steps: Walkable, returning: DataFrame, track: int) -> DataFrame:
     """The cycles that close in the landmarks' searches, turned to begin at a start they pass.
 
     A cycle of up to five edges stays within two hops of its landmark. That close to the root, if

@@ -4,6 +4,10 @@ Every edge is saved as a step out of each of its ends, on the *shelf* of that ve
 the walkers to their shelves, so the edges are never shuffled or copied again, and few walkers read
 only a few row groups. A hub's steps of one label and direction, a *run*, are dealt over shelves of
 their own: many tasks share them, and a walker that would reject them never sees them.
+
+Besides its own ``surroundings``, a saved graph serves ``neighbors``, ``shortest_paths``,
+``neighbor_overlap`` and ``hybrid_search``. The degrees of its hubs are saved too, so that busy
+batches choose their landmarks without counting edges.
 """
 
 import uuid
@@ -15,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.model import ENTITY, ENTITY_KEY, Graph
+from semgraph.operators.graph.landmarks import find_landmarks, hub_degrees
 from semgraph.operators.graph.traversal import reach_from, trail_searches, walk_trails, with_depth
-from semgraph.operators.graph.walks import STEP_KEY, both_ways, lane
+from semgraph.operators.graph.walks import STEP_KEY, Adjacency, both_ways, lane
 from semgraph.operators.keyed import join_facts
 from semgraph.runtime import Measured, concurrently, measure
 from semgraph.sources.shelves import Shelves
@@ -40,12 +45,13 @@ _RUN = f"{lane('label', 'way')} AS run"
 
 
 @dataclass(frozen=True)
-class SavedGraph:
-    """The steps, any long runs among them, the entities by id, and the vertices."""
+class SavedGraph(Adjacency):
+    """The steps, any long runs among them, the entities by id, the vertices and the hubs."""
 
     steps: Shelves
     ids: Shelves
     vertices: Shelves
+    hubs: DataFrame
     runs: Shelves | None = None
 
     @classmethod
@@ -58,19 +64,42 @@ class SavedGraph:
         paths = {name: f"{folder.path}/{place}/{name}" for name in tables}
         concurrently(spark, *(partial(Shelves.write, tables[n], paths[n], buckets) for n in tables))
         layout = {"place": F.lit(place), "buckets": F.lit(buckets), "tables": F.lit([*tables])}
-        folder.commit({"adjacency": spark.range(1, numPartitions=1).withColumns(layout).drop("id")})
+        described = spark.range(1, numPartitions=1).withColumns(layout).drop("id")
+        folder.commit({"adjacency": described, "hubs": hub_degrees(graph.edges)})
         return cls.open(folder)
 
     @classmethod
     def open(cls, folder: VersionedFolder) -> "SavedGraph":
         place, buckets, names = folder.read("adjacency").first()
         paths = {name: f"{folder.path}/{place}/{name}" for name in names}
-        return cls(**{n: Shelves.open(folder.spark, paths[n], buckets, _SCHEMAS[n]) for n in names})
+        tables = {n: Shelves.open(folder.spark, paths[n], buckets, _SCHEMAS[n]) for n in names}
+        return cls(hubs=folder.read("hubs"), **tables)
 
     @classmethod
     def open_or_save(cls, folder: VersionedFolder, graph: Graph) -> "SavedGraph":
         return cls.open(folder) if folder.has("adjacency") else cls.save(folder, graph)
 
+    @property
+    def nodes(self) -> DataFrame:
+        """The ``node_key`` and the record of each vertex, and whether it ``is_entity``."""
+        return self.vertices.rows.withColumnRenamed("shelf", "node_key")
+
+    @property
+    def entities(self) -> DataFrame:
+        return self.nodes.where("is_entity")
+
+    @property
+    def undirected(self) -> "SavedSteps":
+        return SavedSteps(self)
+
+    def starts(self, searches: Measured) -> DataFrame:
+        return self.ids.meet(searches.project("*", _ID_SHELF)).drop("shelf", *ENTITY_KEY)
+
+    def only_entities(self, rows: DataFrame, column: str) -> DataFrame:
+        given = measure(rows)
+        keys = self._records(given, column).where("is_entity").select(column)
+        return join_facts(given.rows, keys, [column], spread_by=", ".join(rows.columns))
+
     def around(self, db_id: str, entity_id: str, op: str = "neighbors", **asked: Any) -> DataFrame:
         """The ``surroundings`` for one request, which may give any column of ``graph_requests``."""
         if op not in READS:
@@ -92,20 +121,23 @@ class SavedGraph:
         routes = partial(self._trails, walks), partial(self._neighbors, asks)
         found = DataFrame.unionByName(*concurrently(requests.sparkSession, *routes), True)
         found = measure(found.withColumn("shelf", F.element_at("node_keys", -1)))
-        records = self.vertices.meet(Measured(found.rows.select("shelf").distinct(), found.size))
+        records = self._records(found, "shelf")
         return (
             join_facts(found.rows, records, ["shelf"], spread_by="request_id, edge_keys")
             .where("is_entity OR op = 'subgraph'")
             .select("request_id", "op", "hops", "node_keys", "edge_keys", "labels", *_RECORD)
         )
 
-    def _starts(self, searches: Measured) -> DataFrame:
-        return self.ids.meet(searches.project("*", _ID_SHELF)).drop("shelf", *ENTITY_KEY)
+    def _records(self, keys: Measured, column: str) -> DataFrame:
+        """The vertices that ``column`` names, each once."""
+        wanted = keys.rows.select(F.col(column).alias("shelf")).distinct()
+        return self.vertices.meet(Measured(wanted, keys.size)).withColumnRenamed("shelf", column)
 
     def _neighbors(self, asks: DataFrame) -> DataFrame:
         own_lane = lane("nullif(relation, '')") + " AS lane"
         searches = measure(asks.selectExpr("request_id AS search", *ENTITY_KEY, "depth", own_lane))
-        return reach_from(self._starts(searches), SavedSteps(self)).selectExpr(
+        landmarks = find_landmarks(self, searches.rows.where("depth > 1"))
+        return reach_from(self.starts(searches), self.undirected, landmarks).selectExpr(
             "search AS request_id",
             "'neighbors' AS op",
             "hops",
@@ -118,7 +150,7 @@ class SavedGraph:
         searches = trail_searches(requests, "op", all_shown).drop("labels")
         searches = measure(searches, deepest="coalesce(max(depth), 1)")
         return walk_trails(
-            self._starts(searches),
+            self.starts(searches),
             SavedSteps(self, directed=True),
             searches.metrics["deepest"],
             shown="all_shown OR next_is_type IS NULL",
@@ -133,9 +165,8 @@ class SavedSteps:
     graph: SavedGraph
     directed: bool = False
 
-    def place(self, walkers: DataFrame, *subsets: str) -> Measured:
-        """Measure the walkers at their starts."""
-        return measure(walkers, *subsets)
+    def prepare(self) -> None:
+        """The steps were prepared when they were saved."""
 
     def follow(self, walkers: Measured) -> DataFrame:
         """Each walker once per step that leaves its ``node`` in its ``lane``."""

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.model import MAX_DEPTH, Graph
+from semgraph.model import MAX_DEPTH
 from semgraph.operators.graph.landmarks import find_landmarks, surroundings
 from semgraph.operators.graph.paths import shortest_paths
 from semgraph.operators.graph.traversal import reach
+from semgraph.operators.graph.walks import Searchable
 from semgraph.operators.keyed import count_shared
 from semgraph.runtime import Measured, concurrently, join_side, materialize
 
@@ -18,7 +19,7 @@ _SIDES = {"a": "entity_id", "b": "other_id"}
 _WORD_SLOTS = 63 // MAX_DEPTH
 
 
-def neighbor_overlap(graph: Graph, pairs: DataFrame) -> DataFrame:
+def neighbor_overlap(graph: Searchable, pairs: DataFrame) -> DataFrame:
     """Compare the neighbours within ``depth`` of each pair's ``entity_id`` and ``other_id``.
 
     Adds ``size_a``, ``size_b``, ``shared`` and ``similarity``. Neighbours that share an id count
@@ -26,7 +27,7 @@ def neighbor_overlap(graph: Graph, pairs: DataFrame) -> DataFrame:
     their own, so they cannot share landmarks.
     """
     deep = pairs.where("depth > 1")
-    if "as_of" in pairs.columns or (landmarks := find_landmarks(graph.edges, deep)).is_empty:
+    if "as_of" in pairs.columns or (landmarks := find_landmarks(graph, deep)).is_empty:
         counted = _count_listed(graph, pairs)
     else:
         around_hubs = deep.join(landmarks.for_join, "db_id", "left_semi")
@@ -47,13 +48,13 @@ def _asks(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"entity_id": ids, "relation": F.lit("")})
 
 
-def _members(graph: Graph, vertices: DataFrame, key: str) -> DataFrame:
+def _members(graph: Searchable, vertices: DataFrame, key: str) -> DataFrame:
     """The entities among the vertices, each with the ``member`` that it counts as."""
     identity = "nvl(concat('id:', entity_id), string(node_key)) AS member"
     return vertices.join(graph.entities.selectExpr(f"node_key AS {key}", identity), key)
 
 
-def _count_listed(graph: Graph, pairs: DataFrame) -> DataFrame:
+def _count_listed(graph: Searchable, pairs: DataFrame) -> DataFrame:
     searches, found = reach(graph, _asks(pairs))
     members = _members(graph, found, "node_key").selectExpr("search AS set_id", "member")
     counted = _count(pairs, searches.rows, materialize(members.distinct()))
@@ -75,7 +76,7 @@ def _count(pairs: DataFrame, searches: DataFrame, members: DataFrame, *carried:
     return pairs.join(shared, sets, "left").fillna(0, _COUNTS)
 
 
-def _count_by_class(graph: Graph, pairs: DataFrame, landmarks: Measured) -> DataFrame:
+def _count_by_class(graph: Searchable, pairs: DataFrame, landmarks: Measured) -> DataFrame:
     """Count what lies beyond landmarks without listing it for each pair.
 
     One bit stands for each ball, a landmark with a radius. A member's ``mask`` has the balls that
@@ -130,7 +131,7 @@ def _count_by_class(graph: Graph, pairs: DataFrame, landmarks: Measured) -> Data
     return _without_unreached_starts(graph, pairs, with_starts)
 
 
-def _without_unreached_starts(graph: Graph, pairs: DataFrame, counted: DataFrame) -> DataFrame:
+def _without_unreached_starts(graph: Searchable, pairs: DataFrame, counted: DataFrame) -> DataFrame:
     """Correct counts that took every id for its own neighbour: that needs a trail back to it."""
     ends = {"a": "entity_id, entity_id", "b": "other_id, other_id", "ab": "entity_id, other_id"}
     probes = f"stack(3, {', '.join(ends.values())}) AS (entity_id, other_id)"

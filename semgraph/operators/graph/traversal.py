@@ -17,12 +17,17 @@ from semgraph.operators.graph.landmarks import explore_sharing, find_landmarks
 from semgraph.operators.graph.small_spaces import reach_in_blocks, split_by_size
 from semgraph.operators.graph.walks import (
     DUE,
+    Adjacency,
+    Searchable,
     Steps,
+    Walkable,
     closed_trails,
     explore,
     lane,
     number_searches,
+    place,
     starts,
+    steps_for,
 )
 from semgraph.operators.keyed import join_facts, numbered
 from semgraph.runtime import Measured, concurrently, join_side, materialize, measure
@@ -57,12 +62,14 @@ def search_key(asks: DataFrame) -> list[str]:
     return [*ENTITY_KEY, "relation", "depth", *(["as_of"] if "as_of" in asks.columns else [])]
 
 
-def reach(graph: Graph, asks: DataFrame) -> Reach:
+def reach(graph: Searchable, asks: DataFrame) -> Reach:
     """The entities that end an undirected trail of 1 to ``depth`` edges; equal asks walk once.
 
     An empty ``relation`` allows any label. A start is found only if a trail leads back to it.
     With ``as_of``, an ask sees the graph as it was before that ``created_seq``.
     """
+    if isinstance(graph, Adjacency) and "as_of" in asks.columns:
+        raise ValueError("a saved graph has no earlier states")
     distinct = asks.where("entity_id IS NOT NULL").selectExpr(*search_key(asks)).distinct()
     shallow, deep = "depth <= 1", "depth > 1"
     searches = number_searches(distinct, shallow, deep)
@@ -75,20 +82,23 @@ def reach(graph: Graph, asks: DataFrame) -> Reach:
     return Reach(searches, graph.only_entities(found, "node_key"))
 
 
-def _seeds(graph: Graph, searches: Measured) -> DataFrame:
+def _seeds(graph: Searchable, searches: Measured) -> DataFrame:
     return starts(graph, searches).selectExpr("* EXCEPT (relation)", f"{lane(_LABEL)} AS lane")
 
 
-def _adjacent(graph: Graph, searches: Measured) -> DataFrame:
+def _adjacent(graph: Searchable, searches: Measured) -> DataFrame:
     """One hop is one join with the edges where they lie."""
-    steps = Steps(searches.prune(graph.edges, "db_id"), searches=None)
+    if isinstance(graph, Adjacency):
+        steps = graph.undirected
+    else:
+        steps = Steps(searches.prune(graph.edges, "db_id"), searches=None)
     arrivals = steps.follow(measure(_seeds(graph, searches)))
     return arrivals.selectExpr("search", "next AS node_key", "1 AS hops").distinct()
 
 
-def _within_depth(graph: Graph, searches: Measured) -> DataFrame:
-    """Small namespaces are searched in one pass; large ones, and past states, by a join per hop."""
-    if "as_of" in searches.rows.columns:
+def _within_depth(graph: Searchable, searches: Measured) -> DataFrame:
+    """The edge tables of small namespaces are searched in one pass; all else by a join per hop."""
+    if isinstance(graph, Adjacency) or "as_of" in searches.rows.columns:
         return _hop_by_hop(graph, searches)
     small, large = split_by_size(graph, searches)
     found = []
@@ -99,17 +109,17 @@ def _within_depth(graph: Graph, searches: Measured) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def _hop_by_hop(graph: Graph, searches: Measured) -> DataFrame:
+def _hop_by_hop(graph: Searchable, searches: Measured) -> DataFrame:
     """What lies beyond a landmark is searched once for all, unless each sees its own graph."""
-    steps, seeds = Steps(graph.edges, searches, labels=f"array({_LABEL})"), _seeds(graph, searches)
+    steps, seeds = steps_for(graph, searches, labels=f"array({_LABEL})"), _seeds(graph, searches)
     if "as_of" in seeds.columns:
         return reach_from(seeds, steps)
-    choose = partial(find_landmarks, graph.edges, searches.rows)
-    landmarks, _ = concurrently(seeds.sparkSession, choose, lambda: steps.saved)
+    choose = partial(find_landmarks, graph, searches.rows)
+    landmarks, _ = concurrently(seeds.sparkSession, choose, steps.prepare)
     return reach_from(seeds, steps, landmarks)
 
 
-def reach_from(seeds: DataFrame, steps: Steps, landmarks: Measured | None = None) -> DataFrame:
+def reach_from(seeds: DataFrame, steps: Walkable, landmarks: Measured | None = None) -> DataFrame:
     """Per ``search`` of the seeds, each ``node_key`` that ends a trail, and the least ``hops``.
 
     Whether a trail leads back to a start shows within half the depth.
@@ -130,7 +140,7 @@ def reach_from(seeds: DataFrame, steps: Steps, landmarks: Measured | None = None
     return returned.union(around.where("hops > 0").selectExpr("search", "node", "hops"))
 
 
-def neighbors(graph: Graph, requests: DataFrame) -> DataFrame:
+def neighbors(graph: Searchable, requests: DataFrame) -> DataFrame:
     """One row per request and entity within its ``depth``, along its ``relation`` if it has one."""
     asks = with_depth(requests, "neighbors").fillna({"relation": ""})
     searches, found = reach(graph, asks)
@@ -143,7 +153,7 @@ def neighbors(graph: Graph, requests: DataFrame) -> DataFrame:
     )
 
 
-def with_neighbor_keys(graph: Graph, rows: DataFrame) -> DataFrame:
+def with_neighbor_keys(graph: Searchable, rows: DataFrame) -> DataFrame:
     """Add to asks the ascending ``neighbor_keys`` they reach; null where ``entity_id`` is null."""
     searches, found = reach(graph, rows)
     lists = found.groupBy("search").agg(F.expr("sort_array(collect_list(node_key)) AS found"))
@@ -152,7 +162,7 @@ def with_neighbor_keys(graph: Graph, rows: DataFrame) -> DataFrame:
     )
 
 
-def with_neighbor_records(graph: Graph, rows: DataFrame) -> DataFrame:
+def with_neighbor_records(graph: Searchable, rows: DataFrame) -> DataFrame:
     """Repeat asks once per entity that they reach, with its record as the struct ``neighbor``.
 
     ``neighbor_no`` counts from 1 by the ``NEIGHBOR_COLUMNS``, nulls last. An ask that reaches
@@ -223,7 +233,7 @@ def trail_searches(requests: DataFrame, *carried: str) -> DataFrame:
 
 
 def walk_trails(
-    seeds: DataFrame, steps: Steps, deepest: int, shown: str = "true", with_labels: bool = False
+    seeds: DataFrame, steps: Walkable, deepest: int, shown: str = "true", with_labels: bool = False
 ) -> DataFrame:
     """Each seed once per trail of 1 to ``depth`` steps in its ``lanes`` that leaves its ``node``.
 
@@ -239,7 +249,7 @@ def walk_trails(
         *["CAST(array() AS array<string>) AS labels"] * with_labels,
         "explode(lanes) AS lane",
     )
-    walkers, levels = steps.place(walkers), []
+    walkers, levels = place(walkers, steps), []
     while True:
         moved = steps.follow(walkers).where("NOT array_contains(edge_keys, edge_key)")
         level = moved.selectExpr(

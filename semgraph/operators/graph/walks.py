@@ -6,8 +6,10 @@ is part of the join key, so a search that passes a hub never looks at edges it w
 """
 
 import sys
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property, partial, reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,47 @@ def both_ways(edges: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+class Walkable(Protocol):
+    """Steps along which walkers can be moved."""
+
+    def prepare(self) -> None:
+        """Do whatever has to be done once before the first hop."""
+
+    def follow(self, walkers: Measured) -> DataFrame:
+        """Each walker once per step that leaves its ``node`` in its ``lane``."""
+
+
+class Adjacency(ABC):
+    """A graph that is laid out by vertex already, so that no search has to scan or copy its edges.
+
+    Searches for neighbours, shortest paths and overlaps take one in place of a ``Graph``. Its
+    ``hubs`` are those of ``landmarks.hub_degrees``.
+    """
+
+    hubs: DataFrame
+
+    @property
+    @abstractmethod
+    def entities(self) -> DataFrame:
+        """The ``node_key`` and the record of each entity."""
+
+    @property
+    @abstractmethod
+    def undirected(self) -> Walkable:
+        """All edges, to be walked either way."""
+
+    @abstractmethod
+    def starts(self, searches: Measured) -> DataFrame:
+        """Each search at every entity, ``node``, that has its ``entity_id``."""
+
+    @abstractmethod
+    def only_entities(self, rows: DataFrame, column: str) -> DataFrame:
+        """Keep the rows whose vertex ``column`` is an entity."""
+
+
+Searchable = Graph | Adjacency
+
+
 class Steps:
     """The steps of a graph, with any further ``columns`` of their edges.
 
@@ -66,10 +109,9 @@ class Steps:
         wanted = allowed_edges(self._edges, self._searches, self._labels)
         return measure(wanted.select("src", "dst", *self._columns).repartition("edge_key"))
 
-    def place(self, walkers: DataFrame, *subsets: str) -> Measured:
-        """Measure the walkers at their starts, while the steps are being prepared."""
-        measuring = partial(measure, walkers, *subsets)
-        return concurrently(walkers.sparkSession, measuring, lambda: self.saved)[0]
+    def prepare(self) -> None:
+        """Save the edges, unless that has been done."""
+        _ = self.saved
 
     def follow(self, walkers: Measured) -> DataFrame:
         """Each walker once per step that leaves its ``node`` in its ``lane``.
@@ -95,6 +137,13 @@ class Steps:
         return steps.selectExpr("*", lanes)
 
 
+def steps_for(graph: Searchable, searches: Measured, labels: str | None = None) -> Walkable:
+    """The undirected steps for searches of several hops."""
+    if isinstance(graph, Adjacency):
+        return graph.undirected
+    return Steps(graph.edges, searches, labels=labels)
+
+
 def allowed_edges(edges: DataFrame, searches: Measured, labels: str | None) -> DataFrame:
     """The edges whose namespace has a search, and whose label is among its ``labels`` if given."""
     edges = searches.prune(edges, "db_id")
@@ -112,14 +161,22 @@ def number_searches(searches: DataFrame, *subsets: str, **metrics: str) -> Measu
     return measure(numbered, *subsets, deepest="coalesce(max(depth), 0)", **metrics)
 
 
-def starts(graph: Graph, searches: Measured) -> DataFrame:
+def starts(graph: Searchable, searches: Measured) -> DataFrame:
     """Each search at every entity, ``node``, that has its ``entity_id``."""
+    if isinstance(graph, Adjacency):
+        return graph.starts(searches)
     dated = {"created_seq"} & {*graph.nodes.columns}
     entities = searches.prune(graph.entities, "db_id")
     entities = entities.selectExpr(*ENTITY_KEY, "node_key AS node", *dated)
     return in_time(entities.join(searches.for_join, ENTITY_KEY)).drop(*ENTITY_KEY, *dated)
 
 
+def place(walkers: DataFrame, steps: Walkable, *subsets: str) -> Measured:
+    """Measure the walkers at their starts, while the steps are being prepared."""
+    measuring = partial(measure, walkers, *subsets)
+    return concurrently(walkers.sparkSession, measuring, steps.prepare)[0]
+
+
 def in_time(rows: DataFrame) -> DataFrame:
     """Hide from searches with an ``as_of`` whatever has a ``created_seq`` at or after it."""
     timed = {"as_of", "created_seq"} <= {*rows.columns}
@@ -128,7 +185,7 @@ def in_time(rows: DataFrame) -> DataFrame:
 
 def explore(
     seeds: DataFrame,
-    steps: Steps,
+    steps: Walkable,
     *,
     track: int = 0,
     subsets: Sequence[str] = (),
@@ -145,7 +202,7 @@ def explore(
     trail = [f"{kind}_{hop}" for hop in range(track) for kind in ("node", "edge")]
     best = [F.expr("min(hops) AS hops"), *(F.expr(f"min_by({c}, via) AS {c}") for c in trail)]
     first = seeds.selectExpr(*fixed, "node", "0 AS hops", *(f"bigint(NULL) AS {c}" for c in trail))
-    levels = [steps.place(first, DUE, *subsets)]
+    levels = [place(first, steps, DUE, *subsets)]
     while not (frontier := levels[-1].where(DUE)).is_empty:
         hop = len(levels) - 1
         taken = {f"node_{hop}": "node", f"edge_{hop}": "edge_key"}
@@ -165,7 +222,7 @@ def explore(
     return reduce(Measured.union, levels)
 
 
-def closed_trails(near: Measured, far: Measured, steps: Steps) -> DataFrame:
+def closed_trails(near: Measured, far: Measured, steps: Walkable) -> DataFrame:
     """Trails from a seed to a seed that cross from a ``near`` to a ``far`` row of one search.
 
     A trail may not use an edge twice, so going there and back is none. It has to leave by one

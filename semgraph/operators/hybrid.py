@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from semgraph.functions.ids import IDENTIFIER_PATTERN
 from semgraph.functions.vectors import clamped_k, query_problem
-from semgraph.model import DIMENSION, MAX_DEPTH, VECTOR_KEY, Graph, Screened
+from semgraph.model import DIMENSION, MAX_DEPTH, VECTOR_KEY, Screened
 from semgraph.operators.graph.traversal import with_neighbor_keys, with_neighbor_records
+from semgraph.operators.graph.walks import Searchable
 from semgraph.operators.keyed import join_facts
 from semgraph.operators.vector.index import VectorIndex
 from semgraph.operators.vector.knn import nearest
@@ -90,7 +91,7 @@ def is_identifier(name: str) -> bool:
 
 def hybrid_search(
     requests: DataFrame,
-    graph: Graph,
+    graph: Searchable,
     vectors: DataFrame,
     tables: Mapping[str, RelationalTable],
     *,

@@ -14,7 +14,7 @@ from semgraph.plans.vector_writes import VECTOR_ROW
 from semgraph.sources.tables import Tables, empty_table
 from semgraph.sources.versions import VersionedFolder
 from semgraph.streaming import search, vectors
-from semgraph.streaming.graph import ingest_graph, serve_reads
+from semgraph.streaming.graph import ingest_graph, serve_paths, serve_reads, serve_similarities
 from semgraph.streaming.runner import drain, replay
 
 
@@ -71,11 +71,12 @@ def stream_nearest_neighbors(
 def stream_hybrid_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Answer arriving hybrid searches."""
+    """Save the graph by vertex once, then answer arriving hybrid searches."""
     tables, folder = Tables(spark, data_dir), VersionedFolder(spark, out_dir)
+    graph = SavedGraph.open_or_save(folder, tables.graph)
     requests = replay(tables.deliveries("search_requests", "hybrid"), folder)
     joinable = joinable_tables(tables)
-    drain(search.serve_hybrid(requests, tables.graph, tables.vectors, joinable, folder))
+    drain(search.serve_hybrid(requests, graph, tables.vectors, joinable, folder))
     return folder.read("answers")
 
 
@@ -103,3 +104,23 @@ def stream_graph_reads(spark: SparkSession, data_dir: str, out_dir: str | None =
     drain(serve_reads(requests, graph, folder))
     others = "* EXCEPT (request_id, node_keys, edge_keys)"
     return folder.read("answers").selectExpr("request_id", *PATH_TEXT, others)
+
+
+def stream_graph_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the graph by vertex once, then find one shortest trail for each arriving pair."""
+    tables, folder = Tables(spark, data_dir), VersionedFolder(spark, out_dir)
+    graph = SavedGraph.open_or_save(folder, tables.graph)
+    requests = replay(tables.deliveries("graph_requests", "paths"), folder)
+    drain(serve_paths(requests, graph, folder))
+    return folder.read("answers")
+
+
+def stream_neighbor_similarity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save the graph by vertex once, then score arriving pairs by their shared neighbours."""
+    tables, folder = Tables(spark, data_dir), VersionedFolder(spark, out_dir)
+    graph = SavedGraph.open_or_save(folder, tables.graph)
+    requests = replay(tables.deliveries("graph_requests", "similarity"), folder)
+    drain(serve_similarities(requests, graph, folder))
+    return folder.read("answers")

@@ -1,12 +1,17 @@
 """Growing a graph from a stream of writes, and serving a stream of reads from a saved one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.graph.changes import dated, new_entities, new_relationships, screen_calls
+from semgraph.operators.graph.paths import PAIR_KEY, shortest_paths, with_path_ids
 from semgraph.operators.graph.saved import READS, SavedGraph
+from semgraph.operators.graph.similarity import neighbor_overlap
+from semgraph.operators.graph.traversal import with_depth
 from semgraph.operators.keyed import with_fresh_keys
 from semgraph.runtime import join_side, materialize, measure
 from semgraph.sources.tables import of_kind
@@ -55,8 +60,41 @@ def serve_reads(
     requests: DataFrame, graph: SavedGraph, folder: VersionedFolder
 ) -> DataStreamWriter:
     """Append the surroundings that each request asks for to ``answers``, however often it comes."""
-    once = of_kind(requests, *READS).dropDuplicates(["request_id"])
-    return write_versions(once, folder, lambda rows: {"answers": Append(graph.surroundings(rows))})
+    return _serve(of_kind(requests, *READS), folder, graph.surroundings)
+
+
+def serve_paths(
+    requests: DataFrame, graph: SavedGraph, folder: VersionedFolder
+) -> DataStreamWriter:
+    """Append one shortest trail per 'paths' request to ``answers``, or nulls if there is none."""
+
+    def answer(batch: DataFrame) -> DataFrame:
+        trails = with_path_ids(shortest_paths(graph, _pairs(batch, "paths")), graph.nodes)
+        return trails.select("request_id", "hops", "node_keys", "edge_keys", "ids")
+
+    return _serve(of_kind(requests, "paths"), folder, answer)
+
+
+def serve_similarities(
+    requests: DataFrame, graph: SavedGraph, folder: VersionedFolder
+) -> DataStreamWriter:
+    """Append to ``answers`` how much the two neighbourhoods of a 'similarity' request overlap."""
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return neighbor_overlap(graph, _pairs(batch, "similarity")).drop(*PAIR_KEY)
+
+    return _serve(of_kind(requests, "similarity"), folder, answer)
+
+
+def _serve(
+    requests: DataFrame, folder: VersionedFolder, answer: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    once = requests.dropDuplicates(["request_id"])
+    return write_versions(once, folder, lambda batch: {"answers": Append(answer(batch))})
+
+
+def _pairs(requests: DataFrame, kind: str) -> DataFrame:
+    return with_depth(requests, kind).select("request_id", *PAIR_KEY)
 
 
 def _naming(relationships: DataFrame, entities: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from semgraph.model import DIMENSION, Graph, Screened
+from semgraph.model import DIMENSION, Screened
+from semgraph.operators.graph.walks import Searchable
 from semgraph.operators.hybrid import RelationalTable, hybrid_search
 from semgraph.operators.vector.knn import HIT_COLUMNS, nearest
 from semgraph.operators.vector.search import screen_queries
@@ -32,7 +33,7 @@ def serve_nearest(
 
 def serve_hybrid(
     requests: DataFrame,
-    graph: Graph,
+    graph: Searchable,
     vectors: DataFrame,
     tables: Mapping[str, RelationalTable],
     folder: VersionedFolder,

@@ -72,6 +72,7 @@ def set_aside(name, folder):
         ("stream_embedding_cache", True),
         ("stream_hybrid_search", False),
         ("stream_graph_reads", True),
+        ("stream_neighbor_similarity", False),
     ],
 )
 def test_a_stopped_stream_resumes_without_loss_or_repeats(

@@ -6,9 +6,11 @@ import pytest
 
 from semgraph.operators import blocks
 from semgraph.operators.graph import landmarks, lookups, small_spaces, traversal, walks
-from semgraph.plans import graph_reads, hybrid
+from semgraph.operators.graph.saved import SavedGraph
+from semgraph.plans import graph_reads, hybrid, streams
 from semgraph.plans.sql import statements
 from semgraph.sources.tables import Tables, from_rows
+from semgraph.sources.versions import VersionedFolder
 from tests.brute_force import GraphModel, as_uuid, assert_is_trail, ranking, shortest_trail
 from tests.comparison import assert_same_table, run_statement
 from tests.tables import calls_of, rows_of, uid, vector, write_tables
@@ -32,20 +34,17 @@ def multigraphs(spark, tmp_path_factory):
             for key in keys:
                 others = [str(key), str(rng.choice(keys))] * 5 + [None]
                 ids = {"entity_id": str(key), "other_id": rng.choice(others)}
-                walk = {
-                    "depth": rng.choice([1, 2, 3, 4, 5, 5]), "relation": rng.choice([None, "A"])
-                }
-                requests.append(
-                    {"request_id": len(requests), "db_id": db_id, "op": op} | ids | walk
-                )
+                depth, relation = rng.choice([1, 2, 3, 4, 5, 5]), rng.choice([None, "A"])
+                asked = {"db_id": db_id, "op": op, "depth": depth, "relation": relation}
+                requests.append({"request_id": len(requests)} | asked | ids)
     folder = tmp_path_factory.mktemp("multigraphs")
     return write_tables(folder, kg_nodes=nodes, kg_edges=edges, graph_requests=requests)
 
 
-def assert_shortest_paths(spark, folder):
+def assert_shortest_paths(spark, folder, job=graph_reads.graph_paths):
     model = GraphModel.load(folder)
     steps = model.steps()
-    rows = {row.request_id: row for row in graph_reads.graph_paths(spark, folder).collect()}
+    rows = {row.request_id: row for row in job(spark, folder).collect()}
     for request in calls_of(folder, "graph_requests", "paths"):
         depth = 5 if request.depth is None else request.depth
         if not 1 <= depth <= 5:
@@ -284,3 +283,20 @@ def test_found_entities_match_their_filters(spark, data_dir, monkeypatch, as_if_
         limit = 50 if request.max_rows is None else max(request.max_rows, 0)
         assert sorted(row.slot for row in own) == list(range(1, min(limit, len(matches)) + 1))
         assert [row[2:] for row in sorted(own)] == sorted(matches)[:limit]
+
+
+@pytest.mark.parametrize("small_landmarks", [2], indirect=True)
+def test_a_saved_graph_gives_the_same_answers(spark, multigraphs, monkeypatch, small_landmarks):
+    monkeypatch.setattr("semgraph.operators.graph.saved.SHELF_STEPS", 2)
+    graph = SavedGraph.save(VersionedFolder(spark), Tables(spark, multigraphs).graph)
+    assert graph.runs and not graph.hubs.isEmpty()
+    monkeypatch.setattr(Tables, "graph", graph)
+    monkeypatch.setattr(walks.Steps, "follow", lambda *_: pytest.fail("an edge table was read"))
+    assert_neighbors(spark, multigraphs)
+    assert_shortest_paths(spark, multigraphs)
+    expected = run_statement(statements()["neighbor_similarity"], multigraphs)
+    assert_same_table(graph_reads.neighbor_similarity(spark, multigraphs).toArrow(), expected)
+
+
+def test_streamed_pairs_get_shortest_trails(spark, data_dir):
+    assert_shortest_paths(spark, data_dir, streams.stream_graph_paths)
