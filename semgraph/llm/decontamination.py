@@ -26,7 +26,7 @@ from semgraph.llm import arrays
 from semgraph.llm.corpus import WORD_SPANS, derive, keyed_texts, share
 from semgraph.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes
 from semgraph.operators.keyed import join_facts
-from semgraph.runtime import join_side, spill
+from semgraph.runtime import measure, spill
 
 BENCHMARK_BLOCK_BYTES = 4 << 20
 SHINGLE_WORDS = 3
@@ -205,6 +205,18 @@ def _shingles(rows: DataFrame, words: str, place: str) -> DataFrame:
     )
 
 
+def _frequencies(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``count`` of each wanted ``shingle`` among those seen.
+
+    If the wanted ones are too many to broadcast, all are counted before the join, so a shingle that
+    fills the corpus leaves each task as one row.
+    """
+    distinct = measure(wanted.select("shingle").distinct())
+    if distinct.is_small:
+        return seen.join(distinct.for_join, "shingle", "left_semi").groupBy("shingle").count()
+    return seen.groupBy("shingle").count().join(distinct.rows, "shingle")
+
+
 def _shuffled_join(texts: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     """Each text with what it contains of a table of windows, however large."""
     docs = _with_words(texts).withColumn("key", F.struct("doc_id", "text_hash"))
@@ -212,9 +224,8 @@ def _shuffled_join(texts: DataFrame, windows: DataFrame, window: int) -> DataFra
     seen = _shingles(docs.withColumn("width", F.explode(widths)), "words", "place")
     seen = seen.selectExpr("key", "size(words) AS n_words", "place", "shingle")
     wanted = _shingles(windows, "passage", "shift")
-    known = seen.join(join_side(wanted.select("shingle").distinct()), "shingle", "left_semi")
     rarity = "row_number() OVER (PARTITION BY item_id, passage ORDER BY count NULLS FIRST, shift)"
-    frequencies = known.groupBy("shingle").count()
+    frequencies = _frequencies(seen, wanted)
     prefixes = (
         join_facts(wanted, frequencies, ["shingle"], spread_by="item_id, passage", how="left")
         .withColumn("rank", F.expr(rarity))

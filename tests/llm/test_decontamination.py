@@ -81,6 +81,14 @@ def test_a_large_benchmark_is_never_collected(spark, corpus, monkeypatch, nothin
     assert in_order(listed) == in_order(brute_force(rows, items, 0.6))
 
 
+def test_a_frequent_shingle_is_counted_before_it_is_joined(spark, capsys, nothing_is_small):
+    seen = spark.range(1000).selectExpr("least(id, 7) AS shingle")
+    frequencies = decontamination._frequencies(seen, spark.range(6, 9).toDF("shingle"))
+    frequencies.explain()
+    assert "Join" not in capsys.readouterr().out.split("partial_count")[1]
+    assert dict(frequencies.collect()) == {6: 1, 7: 993}
+
+
 def test_empty_tables(spark):
     docs, benchmark = table(spark, [(1, "two words")]), table(spark, [(1, "words")], ITEMS)
     assert find_contamination(docs.limit(0), benchmark).collect() == []
