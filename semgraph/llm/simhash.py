@@ -53,10 +53,27 @@ def simhash_components(docs: DataFrame, radius: int = 2, width: int = 3) -> Data
     Null, empty and blank texts have the fingerprint 0, which is linked like any other. A bit on
     which the shingles tie is 0. Repeated rows all count and get the same verdict.
     """
-    if not 0 <= radius <= MAX_RADIUS or width < 1:
-        raise ValueError(f"radius must lie between 0 and {MAX_RADIUS}, and width must be positive")
+    return fingerprint_components(fingerprint_table(docs, width), radius)
+
+
+def fingerprint_table(docs: DataFrame, width: int = 3) -> DataFrame:
+    """Per document: ``doc_id``, ``text_hash`` and ``fingerprint``, which is all that links need."""
+    if width < 1:
+        raise ValueError("width must be positive")
     texts = keyed_texts(docs)
-    signed = spill(derive(texts, lambda chunk: [fingerprints(chunk, width)], "fingerprint bigint"))
+    return derive(texts, lambda chunk: [fingerprints(chunk, width)], "fingerprint bigint")
+
+
+def fingerprint_components(table: DataFrame, radius: int = 2) -> DataFrame:
+    """What ``simhash_components`` gives, from the rows of a ``fingerprint_table``.
+
+    An earlier result is such a table too. So a corpus can take in a new batch, or be linked at
+    another radius, without its texts being read again. A null fingerprint counts as 0, and other
+    columns are ignored.
+    """
+    if not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"radius must lie between 0 and {MAX_RADIUS}")
+    signed = spill(table.selectExpr("doc_id", "text_hash", "nvl(fingerprint, 0L) AS fingerprint"))
     nodes = spill(
         signed.groupBy("fingerprint").agg(
             F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash)) AS first"),

@@ -96,6 +96,20 @@ def test_components_equal_those_found_by_hand(spark):
     assert survivors(docs, found).count() == len(set(groups.values()))
 
 
+def test_a_batch_joins_the_components_of_a_saved_result(spark, tmp_path):
+    text = "the only text of the new batch"
+    own = int(np.uint64(fingerprint(text)).view(np.int64))
+    stored = [(1, 0, own ^ 0b0011), (2, 0, own ^ 0b1100), (3, 0, ~own), (4, 0, None)]
+    stored = table(spark, stored, "doc_id bigint, text_hash bigint, fingerprint bigint")
+    simhash.fingerprint_components(stored).write.parquet(f"{tmp_path}/earlier")
+    earlier = spark.read.parquet(f"{tmp_path}/earlier")
+    assert earlier.where("kept").count() == 4
+    batch = simhash.fingerprint_table(table(spark, [(9, text), (10, "")]))
+    grown = simhash.fingerprint_components(earlier.unionByName(batch, allowMissingColumns=True))
+    found = dict(grown.select("doc_id", "component_id").collect())
+    assert found == {1: 1, 2: 1, 9: 1, 3: 3, 4: 4, 10: 4}
+
+
 def test_the_job_on_realistic_documents(spark, sample):
     expected = by_hand((doc.doc_id, doc.text) for doc in rows_of(sample, "documents"))
     spelled = [(doc_id, f"{value:016x}", *rest) for doc_id, value, *rest in expected]
