@@ -68,12 +68,27 @@ class LinkCounts:
                 yield from _merged(tallies).to_batches()
 
         texts = texts_of(docs).select(F.make_valid_utf8("text").alias("text"))
-        tallied = texts.mapInArrow(tally, "pair bigint, n bigint")
+        return cls._summed(texts.mapInArrow(tally, "pair bigint, n bigint"), aligner)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, byte_level: str, pieces: str) -> "LinkCounts":
+        """Take up the rows of ``table`` again, under the tokenizers that they were counted with.
+
+        The rows of a pair are added, so a union of tables has the counts of all their corpora, and
+        a corpus that grows is never counted twice. Rows with a null id or count are ignored.
+        """
+        keyed = table.selectExpr("shiftleft(bigint(a_id), 32) | b_id AS pair", "count").dropna()
+        tallied = keyed.groupBy("pair").agg(F.sum("count").alias("n"))
+        return cls._summed(tallied, share(table.sparkSession, Aligner(byte_level, pieces)))
+
+    @classmethod
+    def _summed(cls, tallied: DataFrame, aligner: Broadcast) -> "LinkCounts":
+        """From partial counts ``n``, of which a partition has at most one per ``pair``."""
         tallied = spill(tallied.withColumn("branch", F.spark_partition_id()))
         distinct = tallied.groupBy("pair").agg(F.max("branch").alias("branch")).toArrow()
         pairs = PerfectHash(distinct["pair"].to_numpy())
         tasks = distinct["branch"].to_numpy().max(initial=0) + 1
-        return cls(docs.sparkSession, aligner, pairs, _tree_sum(tallied, pairs, tasks))
+        return cls(tallied.sparkSession, aligner, pairs, _tree_sum(tallied, pairs, tasks))
 
     @property
     def is_best(self) -> np.ndarray:

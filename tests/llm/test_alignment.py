@@ -132,6 +132,18 @@ def test_counts_and_groups_equal_those_made_by_hand(spark, monkeypatch):
     assert in_order(counted.align(table(spark, others)).collect()) == [*by_hand(others, counts)]
 
 
+def test_saved_counts_of_parts_add_up_to_those_of_the_whole(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(n, " ".join(prose(rng, 30, vocabulary=80))) for n in range(60)]
+    for part in (rows[:25], rows[25:], []):
+        counted = LinkCounts.of(table(spark, part), *FILES)
+        counted.table().write.mode("append").parquet(f"{tmp_path}/counts")
+    saved = spark.read.parquet(f"{tmp_path}/counts")
+    with_nulls = saved.union(saved.selectExpr("NULL", "b_id", "count", "is_best"))
+    found = LinkCounts.from_table(with_nulls, *FILES).align(table(spark, rows))
+    assert in_order(found.collect()) == in_order(by_hand(rows, link_counts(rows)))
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "▁"]])
 def test_tables_without_any_token(spark, texts):
     found = align_tokens(table(spark, [*enumerate(texts)]), *FILES).collect()
