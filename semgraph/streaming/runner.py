@@ -40,7 +40,8 @@ def replay(log: DataFrame, folder: VersionedFolder, batches: int = 3) -> DataFra
     """A recorded log as a file stream that delivers it by ``received_at``, in several batches.
 
     The rows are laid out once, unchanged, in the folder's inbox, so a later call resumes. A layout
-    that was cut short is written again, which looks to the stream like repeated deliveries.
+    that was cut short is written again, which looks to the stream like repeated deliveries. Rows
+    without an arrival time come first.
     """
     spark, inbox = log.sparkSession, f"{folder.path}/inbox"
     if not exists(spark, f"{inbox}.complete"):
@@ -49,7 +50,8 @@ def replay(log: DataFrame, folder: VersionedFolder, batches: int = 3) -> DataFra
         width = (last - first) // batches + 1
         for start in range(first, last + 1, width):
             period = f"timestamp_micros({start}) AND timestamp_micros({start + width - 1})"
-            log.where(f"received_at BETWEEN {period}").write.mode("append").parquet(inbox)
+            due = f"received_at BETWEEN {period} OR received_at IS NULL AND {start == first}"
+            log.where(due).write.mode("append").parquet(inbox)
         create_text(spark, f"{inbox}.complete", "")
     files = file_count(spark.read.schema(log.schema).parquet(inbox))
     reader = spark.readStream.schema(log.schema)

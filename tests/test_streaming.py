@@ -8,7 +8,7 @@ from semgraph.plans.sql import statements
 from semgraph.sources.schemas import schema_of
 from semgraph.sources.tables import from_rows
 from semgraph.sources.versions import VersionedFolder
-from semgraph.streaming.runner import drain
+from semgraph.streaming.runner import drain, replay
 from semgraph.streaming.vectors import load_upserts
 from tests.brute_force import as_uuid, is_valid
 from tests.comparison import assert_same_table, run_statement
@@ -128,3 +128,10 @@ def test_late_items_lose_in_the_state_store_across_restarts(spark, tmp_path):
     assert math.isnan(refused.embedding[0]) and refused.embedding[1] is None
     state = spark.read.format("statestore").load(f"{out}/checkpoint").select("value.groupState.*")
     assert sorted(state.collect()) == [(6,), (7,), (599,), (large,)]
+
+
+def test_a_replay_delivers_rows_without_an_arrival_time(spark):
+    log = spark.range(9).selectExpr("id", "timestamp_seconds(nullif(id, 4)) AS received_at")
+    folder = VersionedFolder(spark)
+    replay(log, folder)
+    assert sorted(spark.read.parquet(f"{folder.path}/inbox").collect()) == log.collect()
