@@ -3,6 +3,7 @@
 import json
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,8 @@ BROADCAST_BYTES = 32 << 20
 PUSHDOWN_BYTES = 16 << 10
 # A scan of this few files may be a task or two, as Parquet splits only between row groups.
 FEW_FILES = 3
+# An observation that has not arrived this long after its job is taken to be lost.
+OBSERVATION_SECONDS = 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -126,6 +129,8 @@ def measure(rows: DataFrame, *subsets: str, **metrics: str) -> Measured:
     """Materialize ``rows`` and take their size in the same pass.
 
     ``subsets`` are SQL conditions whose rows are sized too, ``metrics`` named SQL aggregates.
+    The figures arrive as a listener event, which a busy application may drop. They are then taken
+    from the checkpoint in a second pass.
     """
     each = row_bytes(rows)
     sizes = ", ".join(f"nvl(sum(IF({test}, {each}, 0)), 0)" for test in ("true", *subsets))
@@ -133,7 +138,7 @@ def measure(rows: DataFrame, *subsets: str, **metrics: str) -> Measured:
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in wanted.items()]
     saved = materialize(rows.observe(observation, *columns))
-    seen = dict(observation.get)
+    seen = dict(observation.get) if _arrives(observation) else saved.agg(*columns).first().asDict()
     size, *parts = json.loads(seen.pop("_sizes"))
     return Measured(saved, size, seen, dict(zip(subsets, parts)))
 
@@ -165,6 +170,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
+def _arrives(observation: Observation) -> bool:
+    """Wait for the figures, but not for ever as ``Observation.get`` would."""
+    result, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if result.isCompleted():
+            return True
+        time.sleep(0.001)
+    return False
+
+
 def _column_bytes(column: T.StructField) -> str:
     name, kind = f"`{column.name}`", column.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):

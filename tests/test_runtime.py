@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from semgraph import runtime
 from semgraph.cli import jobs
 from semgraph.operators.vector.knn import nearest
 from semgraph.plans.sql import statements
@@ -46,3 +47,21 @@ def test_pushing_keys_into_scans_changes_no_result(spark, awkward, monkeypatch,
     monkeypatch.setattr("semgraph.runtime.FEW_FILES", 0)
     result = jobs()[name](spark, awkward).toArrow()
     assert_same_table(result, run_statement(statements()[name], awkward))
+
+
+@pytest.mark.parametrize("count", [0, 100])
+def test_a_lost_observation_is_made_up_from_the_checkpoint(spark, monkeypatch, count):
+    def figures():
+        rows = spark.range(count).selectExpr("id", "string(id) AS name")
+        measured = runtime.measure(rows, "id < 10", highest="max(id)")
+        return measured.size, measured.subsets, measured.metrics, measured.rows.count()
+
+    def observe_in_vain(rows, *arguments):
+        observe(rows, *arguments)
+        return rows
+
+    observed, frame = figures(), type(spark.range(0))
+    observe = frame.observe
+    monkeypatch.setattr(runtime, "OBSERVATION_SECONDS", 0.2)
+    monkeypatch.setattr(frame, "observe", observe_in_vain)
+    assert figures() == observed
