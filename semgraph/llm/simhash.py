@@ -12,19 +12,18 @@ Otherwise the nodes are sent to their shards. Only links that span a component l
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semgraph.llm import arrays
 from semgraph.llm.bk_tree import Forest
 from semgraph.llm.corpus import derive, keyed_texts
-from semgraph.llm.words import Words
+from semgraph.llm.words import WHITE_SPACE, Words
+from semgraph.llm.xxh64 import hash_stretches
 from semgraph.operators.graph.components import linked_groups, local_roots
 from semgraph.operators.keyed import join_facts
 from semgraph.runtime import measure, spill
@@ -38,6 +37,7 @@ PROBES_AT_ONCE = 1 << 11
 SHINGLES_AT_ONCE = 1 << 17
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
+_AS_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _FOREST = "shard bigint, names array<bigint>, fingerprints array<bigint>, edges array<bigint>"
 _LINKS = "src bigint, dst bigint"
 
@@ -108,20 +108,17 @@ def fingerprints(texts: pa.Array, width: int) -> np.ndarray:
     Words are joined by one space, and repeats count. A text of fewer words is one shingle.
     """
     words = Words.split(pc.ascii_lower(texts))
-    spelled, empty = words.take(np.arange(len(words))), pa.scalar(b"", pa.large_binary())
-    spaced = pc.binary_join_element_wise(spelled, empty, pa.scalar(b" ", pa.large_binary()))
-    joined, starts = arrays.from_binary(spaced)
-    data, widths = joined.tobytes(), np.minimum(words.counts, width)
+    data, starts = _single_spaced(words), arrays.offsets_of(words.ends - words.starts + 1)
+    widths = np.minimum(words.counts, width)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     firsts, owners = arrays.ranges(words.offsets[:-1], counts), arrays.owners(counts)
     votes = np.zeros((len(texts), 8, 8))
     for begin in range(0, len(firsts), SHINGLES_AT_ONCE):
         first, owner = (column[begin : begin + SHINGLES_AT_ONCE] for column in (firsts, owners))
-        spans = map(slice, starts[first].tolist(), (starts[first + widths[owner]] - 1).tolist())
-        hashed = map(xxhash.xxh64_intdigest, map(data.__getitem__, spans), repeat(HASH_SEED))
-        hash_bytes = np.fromiter(hashed, "<u8", len(first)).view(np.uint8).reshape(-1, 8)
+        hashes = hash_stretches(data, starts[first], starts[first + widths[owner]] - 1, HASH_SEED)
+        hash_bytes, tally = hashes.view(np.uint8).reshape(-1, 8), owner * 256
         for place, values in enumerate(hash_bytes.T):
-            seen = np.bincount(owner * 256 + values, minlength=len(texts) * 256)
+            seen = np.bincount(tally + values, minlength=len(texts) * 256)
             votes[:, place] += seen.reshape(-1, 256) @ _BITS_OF_BYTE
     is_set = 2 * votes.reshape(-1, 64) > counts[:, None]
     return np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel()
@@ -153,6 +150,14 @@ def spanning_links(nodes: DataFrame, radius: int) -> DataFrame:
     return probes.mapInArrow(search_in_place, _LINKS)
 
 
+def _single_spaced(words: Words) -> bytes:
+    """All the words, each followed by one space."""
+    data = np.frombuffer(words.data.translate(_AS_SPACES), np.uint8)
+    kept = data != ord(" ")
+    kept[words.ends] = True
+    return data[kept].tobytes()
+
+
 def _buckets(nodes: DataFrame, radius: int) -> DataFrame:
     """(``bucket``, ``fingerprint``) such that any two near nodes share a bucket of bounded size.
 
