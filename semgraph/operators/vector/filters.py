@@ -29,24 +29,46 @@ def matching_vectors(filters: DataFrame, vectors: DataFrame, keep: Sequence[str]
     rarest term, and only those of filters with several terms are then checked in full. Metadata
     is parsed only in namespaces that have a filter.
     """
-    wanted = _wanted_terms(filters)
+    wanted = wanted_terms(filters)
     postings = _postings(vectors.selectExpr(*VECTOR_KEY, *keep, "metadata"), wanted)
     frequencies = postings.rows.groupBy(*_TERM_KEY).agg(F.expr("count(*) AS holders"))
     counted = wanted.rows.join(frequencies, _TERM_KEY, "left")
     rarest = first_row(counted, FILTER_KEY, "holders, term").withColumnRenamed("plain", "simple")
     likely = postings.rows.join(join_side(rarest), _TERM_KEY)
     pairs = likely.where("NOT decided").join(vectors.select(*VECTOR_KEY, "metadata"), VECTOR_KEY)
-    contained = has_contents("metadata", "metadata_filter", wanted.metrics["levels"])
+    any_odd = wanted.metrics["odd"] or postings.metrics["odd"]
+    checked = rechecked(pairs, wanted.metrics["levels"], any_odd)
     columns = [*FILTER_KEY, "vector_id", *keep]
-    checked = pairs.where(f"plain AND simple AND {contained}").select(columns)
-    if wanted.metrics["odd"] or postings.metrics["odd"]:
-        odd = pairs.where("NOT (plain AND simple)")
-        odd = odd.where(json_contains("metadata", "metadata_filter"))
-        checked = checked.union(odd.select(columns))
-    return likely.where("decided").select(columns).union(checked)
+    return likely.where("decided").select(columns).union(checked.select(columns))
 
 
-def _wanted_terms(filters: DataFrame) -> Measured:
+def rechecked(pairs: DataFrame, levels: int, any_odd: bool) -> DataFrame:
+    """The pairs whose ``metadata`` contains their ``metadata_filter`` of at most ``levels``.
+
+    The JVM decides where the one is ``plain`` and the other ``simple``, and Python the odd rest.
+    """
+    contained = has_contents("metadata", "metadata_filter", levels)
+    checked = pairs.where(f"plain AND simple AND {contained}")
+    if not any_odd:
+        return checked
+    odd = pairs.where("NOT (plain AND simple)")
+    return checked.union(odd.where(json_contains("metadata", "metadata_filter")))
+
+
+def held_terms(vectors: DataFrame) -> Measured:
+    """The key of each vector with every ``term`` of its metadata, and whether that is ``plain``."""
+    listed = f"explode_outer(coalesce({stored_terms('metadata')}, array(''))) AS term"
+    texts = vectors.select(*VECTOR_KEY, "metadata")
+    held = measure(spread(texts, "vector_id").selectExpr(*VECTOR_KEY, listed), _UNREAD)
+    unread = held.where(_UNREAD)
+    if unread.is_empty:
+        return _completed(held)
+    odd = texts.join(unread.for_join, VECTOR_KEY, "left_semi")
+    odd = odd.select(*VECTOR_KEY, F.explode_outer(document_terms("metadata")).alias("term"))
+    return _completed(held, odd)
+
+
+def wanted_terms(filters: DataFrame) -> Measured:
     """Each ``term`` of each filter, and whether holding that one term has ``decided`` a match."""
     outlined = (
         filters.where("metadata_filter IS NOT NULL")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from semgraph.model import Graph
 from semgraph.operators.graph.saved import READS, SavedGraph
+from semgraph.operators.vector.saved import LOOKUPS, SavedVectors
 from semgraph.plans.graph_reads import PATH_TEXT
 from semgraph.plans.graph_writes import with_end_refs
 from semgraph.plans.hybrid import joinable_tables
@@ -68,6 +69,28 @@ def stream_nearest_neighbors(
     return folder.read("answers")
 
 
+def stream_vector_reads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save the vectors by id once, then fetch or compare those that arriving requests name."""
+    tables, folder = Tables(spark, data_dir), VersionedFolder(spark, out_dir)
+    saved = SavedVectors.open_or_save(folder, tables.vectors)
+    requests = replay(tables.deliveries("search_requests", *LOOKUPS), folder)
+    drain(search.serve_lookups(requests, saved, folder))
+    return folder.read("answers")
+
+
+def stream_filter_match(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Index the metadata once, then list the vectors that pass each new filter that arrives."""
+    tables, folder = Tables(spark, data_dir), VersionedFolder(spark, out_dir)
+    saved = SavedVectors.open_or_save(folder, tables.vectors)
+    filters = tables.deliveries("search_requests").select("db_id", "metadata_filter", "received_at")
+    drain(search.serve_filters(replay(filters, folder), saved, folder))
+    return folder.read("answers")
+
+
 def stream_hybrid_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Answering streams of search requests against a store that does not change.
 
 The ids of answered requests are the stream's state, so each is answered once however late or often
-it arrives. Every batch appends to ``answers`` and ``refused``.
+it arrives. Every batch appends to ``answers``, and one of searches also to ``refused``.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from semgraph.model import DIMENSION, Screened
 from semgraph.operators.graph.walks import Searchable
 from semgraph.operators.hybrid import RelationalTable, hybrid_search
+from semgraph.operators.vector.filters import FILTER_KEY
 from semgraph.operators.vector.knn import HIT_COLUMNS, nearest
+from semgraph.operators.vector.saved import LOOKUPS, SavedVectors
 from semgraph.operators.vector.search import screen_queries
 from semgraph.sources.tables import of_kind
 from semgraph.sources.versions import Append, VersionedFolder
@@ -48,6 +50,22 @@ def serve_hybrid(
     return _serve(of_kind(requests, "hybrid"), folder, answer)
 
 
+def serve_lookups(
+    requests: DataFrame, vectors: SavedVectors, folder: VersionedFolder
+) -> DataStreamWriter:
+    """Answer the 'get' and 'cosine' requests from just the vectors that they name."""
+    once = of_kind(requests, *LOOKUPS).dropDuplicates(["request_id"])
+    return write_versions(once, folder, lambda batch: {"answers": Append(vectors.look_up(batch))})
+
+
+def serve_filters(
+    requests: DataFrame, vectors: SavedVectors, folder: VersionedFolder
+) -> DataStreamWriter:
+    """List the vectors that pass a ``metadata_filter`` when its namespace first uses it."""
+    new = requests.select(FILTER_KEY).dropna().dropDuplicates()
+    return write_versions(new, folder, lambda batch: {"answers": Append(vectors.matching(batch))})
+
+
 def _serve(
     requests: DataFrame, folder: VersionedFolder, answer: Callable[[DataFrame], Screened]
 ) -> DataStreamWriter:

@@ -73,6 +73,8 @@ def set_aside(name, folder):
         ("stream_hybrid_search", False),
         ("stream_graph_reads", True),
         ("stream_neighbor_similarity", False),
+        ("stream_vector_reads", True),
+        ("stream_filter_match", False),
     ],
 )
 def test_a_stopped_stream_resumes_without_loss_or_repeats(
