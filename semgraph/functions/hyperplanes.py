@@ -17,6 +17,7 @@ MAX_BITS = 24
 MAX_TABLES = 4096
 # The share of the allowed loss that goes to ruling pairs out by their whole signatures.
 SCREENING_LOSS = 0.1
+PAIRS_AT_ONCE = 1 << 18
 
 
 class Hashing(NamedTuple):
@@ -61,9 +62,26 @@ class Hashing(NamedTuple):
         )
 
 
-def differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The differing bits of every pair of signatures, each a row of 64-bit words."""
-    apart = np.zeros((len(left), len(right)), np.uint16)
+def collisions(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the pairs that share a bucket, each pair once; a row lists buckets."""
+    order = np.argsort(right, axis=None)
+    listed, wanted = right.ravel()[order], left.ravel()
+    firsts = np.searchsorted(listed, wanted)
+    counts = np.searchsorted(listed, wanted, "right") - firsts
+    met, matched = np.zeros((len(left), len(right)), bool), np.flatnonzero(counts)
+    cuts = np.flatnonzero(np.diff(counts[matched].cumsum() // PAIRS_AT_ONCE)) + 1
+    for entries in np.split(matched, cuts):
+        sizes = counts[entries]
+        places = np.arange(sizes.sum()) + (firsts[entries] + sizes - sizes.cumsum()).repeat(sizes)
+        met[(entries // left.shape[1]).repeat(sizes), order[places] // right.shape[1]] = True
+    return np.divmod(np.flatnonzero(met), len(right))
+
+
+def differences(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The differing bits of the given pairs of signatures, each a row of 64-bit words."""
+    apart = np.zeros(len(rows), np.uint16)
     for own, other in zip(left.T, right.T):
-        apart += np.bitwise_count((own[:, None] ^ other).view(np.uint64))
+        apart += np.bitwise_count((own[rows] ^ other[columns]).view(np.uint64))
     return apart

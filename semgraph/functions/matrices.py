@@ -1,18 +1,74 @@
 """Conversions between Arrow list columns and NumPy matrices."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 
 SCORE_SCALE = 1e6
 # Products of matrices are taken in pieces of at most this many entries.
 SCORES_AT_ONCE = 1 << 21
+# Blocks of vectors are widened to doubles in pieces of at most this many rows.
+ROWS_AT_ONCE = 256
+
+
+@dataclass(frozen=True)
+class UnitRows:
+    """The ``unit_rows`` of a column, made only for the rows that are indexed.
+
+    The values stay in Arrow's buffer, so a block of vectors is never held a second time.
+    """
+
+    values: np.ndarray
+    norms: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array | pa.ChunkedArray) -> "UnitRows":
+        values, norms = _as_stored(column), np.empty(len(column))
+        for part in pieces(len(values)):
+            norms[part] = row_norms(values[part].astype(np.float64))
+        return cls(values, norms, np.arange(len(values)))
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def __getitem__(self, which: slice | np.ndarray) -> np.ndarray:
+        rows = self.rows[which]
+        return self.values[rows] / np.where(self.norms[rows] > 0, self.norms[rows], 1.0)[:, None]
+
+    @property
+    def nonzero(self) -> np.ndarray:
+        return self.norms[self.rows] != 0
+
+    def take(self, which: np.ndarray) -> "UnitRows":
+        return UnitRows(self.values, self.norms, self.rows[which])
+
+    def dots(self, others: np.ndarray) -> np.ndarray:
+        """One row per row of ``others``, with its dot products with all of these."""
+        products = np.empty((len(others), len(self)))
+        for part in pieces(len(self)):
+            np.matmul(others, self[part].T, out=products[:, part])
+        return products
+
+
+def pieces(count: int, width: int = 1) -> Iterator[slice]:
+    """Slices of ``count`` rows, small enough to be widened and scored against ``width`` others."""
+    step = min(ROWS_AT_ONCE, max(SCORES_AT_ONCE // max(width, 1), 1))
+    return (slice(start, start + step) for start in range(0, count, step))
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row of doubles per list; the lists are non-null and equally long."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return _as_stored(column).astype(np.float64)
+
+
+def _as_stored(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
     values = lists.flatten().to_numpy(zero_copy_only=False)
-    return values.astype(np.float64).reshape(len(lists), len(values) // max(len(lists), 1))
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -35,11 +91,15 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(norms > 0, norms, 1.0)[:, None]
 
 
-def sum_by_label(matrix: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sum_by_label(
+    matrix: np.ndarray | UnitRows, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct labels in ascending order and the sum of the rows that carry each."""
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)
-    return distinct, np.stack([matrix[rows].sum(axis=0) for rows in np.split(order, starts[1:])])
+    groups = np.split(order, starts[1:])
+    sums = [sum(matrix[rows[part]].sum(axis=0) for part in pieces(len(rows))) for rows in groups]
+    return distinct, np.stack(sums)
 
 
 def to_score(values: np.ndarray) -> np.ndarray:

@@ -117,13 +117,16 @@ class Tiling:
             side.complete(_with_block_counts(side.rows, self._grid, keys, "inner"))
             for side in (self._left, self._right)
         )
-        lefts = right.sparkSession.sparkContext.broadcast(dict(_groups(left.toArrow(), keys)))
+        most, shared = self._left.block_rows if self._left.split_by else None, {}
+        for key, block in _blocks(left.toArrow(), keys, most):
+            shared.setdefault(key, []).append(block)
+        lefts = right.sparkSession.sparkContext.broadcast(shared)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for key, group in _groups(pa.Table.from_batches([batch]), keys):
-                    for start in range(0, len(group), step):
-                        yield from kernel(lefts.value[key], group.slice(start, step)).to_batches()
+                for key, block in _blocks(pa.Table.from_batches([batch]), keys, step):
+                    for other in lefts.value.get(key, ()):
+                        yield from kernel(other, block).to_batches()
 
         return right.mapInArrow(run, schema)
 
@@ -244,12 +247,17 @@ def _with_block_counts(
     return narrowed.join(counts.for_join, list(keys), how)
 
 
-def _groups(table: pa.Table, keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
-    if not keys:
-        yield (), table
-        return
-    table = table.combine_chunks()
-    numbered = table.select(keys).append_column("_row", pa.array(np.arange(len(table))))
-    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
-    for group in groups.to_pylist():
-        yield tuple(group[key] for key in keys), table.take(group["_row_list"])
+def _blocks(table: pa.Table, keys: list[str], most: int | None) -> Iterator[tuple[tuple, pa.Table]]:
+    """The rows of each key, at ``most`` so many at a time."""
+    table, numbers = table.combine_chunks(), np.arange(len(table))
+    groups = [{"_row_list": numbers}] if len(table) else []
+    if keys:
+        numbered = table.select(keys).append_column("_row", pa.array(numbers))
+        lists = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+        groups = lists.to_pylist()
+    for group in groups:
+        rows, step = group["_row_list"], most or len(table)
+        for start in range(0, len(rows), step):
+            own = rows[start : start + step]
+            block = table if len(own) == len(table) else table.take(own)
+            yield tuple(group[key] for key in keys), block

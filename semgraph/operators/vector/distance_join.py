@@ -1,8 +1,8 @@
 """Joining two tables of vectors by cosine distance, without an index or any training.
 
 1. Each vector gets a signature of hyperplane signs, and from it one bucket per hash table.
-2. The signatures, not the vectors, are joined on the bucket. Crowded buckets are cut into tiles,
-   and pairs whose signatures differ too much are dropped there.
+2. The signatures, not the vectors, are joined on the bucket, a *shard* of many buckets at a time.
+   Crowded shards are cut into tiles, and pairs whose signatures differ too much are dropped there.
 3. Each vector is sent once to every block of the other table in which it has a candidate, and the
    true distances are a matrix product. A pair lies in one such tile, so it comes out only once.
 
@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from semgraph.functions.hyperplanes import MAX_BITS, Hashing, differences
-from semgraph.functions.matrices import to_lists, to_matrix, to_score, unit_rows
+from semgraph.functions.hyperplanes import MAX_BITS, Hashing, collisions, differences
+from semgraph.functions.matrices import SCORE_SCALE, UnitRows, pieces, to_lists, to_matrix, to_score
 from semgraph.functions.vectors import query_problem
 from semgraph.model import DIMENSION
 from semgraph.operators.blocks import Side, Tiling
 from semgraph.runtime import Measured, concurrently, measure, spill
 
 BLOCK_ROWS = 1024
+# The exact join copies every vector to each block of the other side, so its blocks are larger.
+EXACT_BLOCK_ROWS = 8192
 DEFAULT_RECALL = 0.97
 # About how many microseconds it takes to compare two vectors, to sign one, to send a signature to
 # a bucket, and to compare two signatures.
@@ -96,7 +98,10 @@ class _Join:
     dim: int
 
     def cheapest(self, options: dict[int, int]) -> DataFrame:
-        """Per group on both sides, its ``bits`` and ``tables``, and the blocks of either side."""
+        """Per group on both sides, its ``bits``, ``tables``, ``shards`` and either side's blocks.
+
+        In a single shard a signature is copied per block of the other side, in many once per table.
+        """
 
         def cost(bits: int, tables: int) -> str:
             per_row = SIGNING_COST + tables * ENTRY_COST if bits else 0
@@ -105,6 +110,8 @@ class _Join:
             return f"named_struct('cost', {total}, 'bits', {bits}, 'tables', {tables})"
 
         costs = ", ".join(cost(bits, tables) for bits, tables in options.items())
+        blocks = "left_blocks, right_blocks"
+        half_full = f"2 * tables * greatest({blocks})"
         both = self.left.selectExpr(*self.keys, "true AS is_left").union(
             self.right.selectExpr(*self.keys, "false")
         )
@@ -119,18 +126,19 @@ class _Join:
                 "best.tables",
                 *(f"ceil({side}s / {BLOCK_ROWS}) AS {side}_blocks" for side in ("left", "right")),
             )
+            .selectExpr("*", f"IF(least({blocks}) <= tables, 1, {half_full}) AS shards")
         )
 
     def exactly(self, plans: Measured) -> DataFrame:
         left = self.left.join(plans.for_join, self.keys, "left_semi")
-        sides = (Side(rows, "id", BLOCK_ROWS) for rows in (left, self.right))
+        sides = (Side(rows, "id", EXACT_BLOCK_ROWS) for rows in (left, self.right))
         kernel = partial(_within, keys=self.keys, radius=self.hashing.radius)
         return Tiling(*sides, self.keys).apply(kernel, self._pairs("score double"))
 
     def by_hashing(self, plans: Measured) -> DataFrame:
         keys, radius = self.keys, self.hashing.radius
         signing = (partial(self._entries, side, plans) for side in ("left", "right"))
-        buckets = Tiling(*concurrently(self.left.sparkSession, *signing), [*keys, "bucket"])
+        buckets = Tiling(*concurrently(self.left.sparkSession, *signing), [*keys, "shard"])
         screen = partial(_candidates, keys=keys, limit=self.hashing.max_differences)
         pairs = spill(buckets.apply(screen, self._pairs("left_block bigint, right_block bigint")))
         schema = self._pairs("score double")
@@ -154,8 +162,8 @@ class _Join:
         return StructType([*ids, *self.left.select(self.keys).schema, *StructType.fromDDL(more)])
 
     def _entries(self, side: str, plans: Measured) -> Side:
-        """The ``id``, ``block`` and ``signature`` of each vector, once per ``bucket``."""
-        hashing, dim, carried = self.hashing, self.dim, [*self.keys, "id", "block"]
+        """The ``id``, ``block`` and ``signature`` of each vector, and its ``buckets`` by shard."""
+        hashing, dim, carried = self.hashing, self.dim, [*self.keys, "id", "block", "shards"]
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             planes = hashing.planes(dim)
@@ -173,17 +181,22 @@ class _Join:
         rows = rows.withColumn("block", F.expr(f"pmod(xxhash64(id), {side}_blocks)"))
         added = StructType.fromDDL("signature array<bigint>, buckets array<bigint>")
         signed = spill(rows.mapInArrow(sign, StructType([*rows.select(carried).schema, *added])))
-        entries = signed.selectExpr(*carried, "signature", "explode(buckets) AS bucket")
-        return Side(entries, "id", BLOCK_ROWS)
+        lists = "IF(shards = 1, array(buckets), transform(buckets, bucket -> array(bucket)))"
+        entries = signed.selectExpr(*carried, "signature", f"explode({lists}) AS buckets")
+        shard = "pmod(xxhash64(buckets[0]), shards) AS shard"
+        return Side(entries.selectExpr("* EXCEPT (shards)", shard), "id", BLOCK_ROWS)
 
 
 def _candidates(lefts: pa.Table, rights: pa.Table, keys: list[str], limit: int) -> pa.Table:
-    """Of a bucket's pairs with close signatures, enough to seat each vector in all its tiles."""
-    signatures = (
-        side["signature"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
-        for side in (lefts, rights)
-    )
-    rows, columns = np.nonzero(differences(*signatures) <= limit)
+    """Of the colliding pairs with close signatures, enough to seat each vector in all its tiles."""
+
+    def words(name: str) -> Iterator[np.ndarray]:
+        for side in (lefts, rights):
+            yield side[name].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
+
+    rows, columns = collisions(*words("buckets"))
+    close = differences(*words("signature"), rows, columns) <= limit
+    rows, columns = rows[close], columns[close]
     blocks = lefts["block"].to_numpy()[rows], rights["block"].to_numpy()[columns]
     seats = (rows << 32 | blocks[1], columns << 32 | blocks[0])
     kept = np.union1d(*(np.unique(seat, return_index=True)[1] for seat in seats))
@@ -192,13 +205,26 @@ def _candidates(lefts: pa.Table, rights: pa.Table, keys: list[str], limit: int)
 
 
 def _within(lefts: pa.Table, rights: pa.Table, keys: list[str], radius: float) -> pa.Table:
-    lefts, rights = (side.filter(side["embedding"].is_valid()) for side in (lefts, rights))
-    scores = np.zeros((len(lefts), len(rights)))
-    if scores.size:
-        first, second = (unit_rows(to_matrix(side["embedding"])) for side in (lefts, rights))
-        scores = to_score(1 - first @ second.T)
-    rows, columns = np.nonzero(scores <= radius)
-    return _paired(lefts, rights, rows, columns, keys, score=scores[rows, columns])
+    """Single precision rules out what is surely too far; all the rest is scored in double."""
+    lefts, rights = (
+        side.filter(side["embedding"].is_valid()) if side["embedding"].null_count else side
+        for side in (lefts, rights)
+    )
+    first, second = (UnitRows.of(side["embedding"]) for side in (lefts, rights))
+    rough = np.empty(second.values.shape, np.float32)
+    for part in pieces(len(second)):
+        rough[part] = second[part]
+    least = 1 - radius - 1 / SCORE_SCALE - (rough.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for part in pieces(len(first) if len(second) else 0, len(second)):
+        units = first[part]
+        near = units.astype(np.float32) @ rough.T >= least
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        scores = to_score(1 - second.take(columns).dots(units[rows]))
+        own, other = np.nonzero(scores <= radius)
+        found.append((part.start + rows[own], columns[other], scores[own, other]))
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    return _paired(lefts, rights, rows, columns, keys, score=scores)
 
 
 def _paired(

@@ -6,6 +6,7 @@ import pytest
 
 from semgraph.functions.hyperplanes import Hashing
 from semgraph.functions.matrices import to_lists, unit_rows
+from semgraph.operators import blocks
 from semgraph.operators.vector import distance_join as joins
 from semgraph.operators.vector.distance_join import distance_join
 from semgraph.plans import approximate
@@ -97,6 +98,40 @@ def test_a_crowded_bucket_is_split_and_loses_nothing(spark, monkeypatch):
     assert found == expected and len(found) == 300**2 + 20
 
 
+@pytest.mark.parametrize("radius, block_rows, most", [(0.3, 1024, 8), (0.001, 100, 400)])
+def test_small_buckets_are_screened_together(spark, monkeypatch, radius, block_rows, most):
+    calls, candidates = spark.sparkContext.accumulator(0), joins._candidates
+
+    def counted(lefts, rights, **more):
+        calls.add(1)
+        return candidates(lefts, rights, **more)
+
+    monkeypatch.setattr(joins, "_candidates", counted)
+    monkeypatch.setattr(joins, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(blocks, "IN_PLACE_BYTES", -1)
+    vectors = np.random.default_rng(3).normal(size=(600, DIM))
+    found, expected = join(spark, vectors, 2 * vectors, radius=radius, bits=12)
+    assert found == expected and len(found) == 600 and 0 < calls.value <= most
+
+
+def test_the_exact_join_tells_apart_the_scores_next_to_the_radius(spark):
+    rng = np.random.default_rng(4)
+    left = unit_rows(rng.normal(size=(600, DIM)))
+    right = np.vstack([turned(rng, left, distance) for distance in (0.3000004, 0.3000006)])
+    found, expected = join(spark, left, right, bits=0)
+    assert found == expected and len(found) == 600
+
+
+def test_a_broadcast_side_is_cut_into_blocks_too(spark, monkeypatch):
+    def sizes(left, right):
+        return pa.table({"lefts": [len(left)], "rights": [len(right)]})
+
+    monkeypatch.setattr(blocks, "MANY_FILES", 0)
+    side = blocks.Side(spark.range(300), "id", 50)
+    tiles = blocks.Tiling(side, side).apply(sizes, "lefts long, rights long").collect()
+    assert sum(a * b for a, b in tiles) == 300**2 and max(map(max, tiles)) == 50
+
+
 def test_the_widest_radius_and_bad_arguments(spark):
     vectors = np.vstack([np.eye(DIM)[:2], -np.eye(DIM)[:1], np.zeros((1, DIM))])
     found, expected = join(spark, vectors, vectors, radius=2)
