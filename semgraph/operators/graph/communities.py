@@ -3,9 +3,11 @@
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from semgraph.functions.modularity import best_groups
 from semgraph.model import Graph
 from semgraph.operators.graph.components import with_group
 from semgraph.operators.graph.walks import both_ways
@@ -14,6 +16,8 @@ from semgraph.runtime import materialize, measure, spill
 
 # Some vertices rest in each sweep, so it takes this many sweeps without a gain to be done.
 PATIENCE = 2
+# A namespace of up to this many edges takes all its sweeps in one task.
+BLOCK_EDGES = 1 << 18
 
 _VERTEX = ["node", "db_id", "degree", "total"]
 
@@ -24,11 +28,34 @@ def communities(graph: Graph, tolerance: float = 0.001) -> DataFrame:
     This is the local moving phase of the Louvain method, with all vertices deciding at once. Each
     namespace sweeps until its modularity stops gaining ``tolerance``, and keeps its best grouping.
     Groups only spread along links, and the same input gives the same groups.
+
+    The links of a small namespace are shuffled once. A large one needs joins in every sweep, and
+    gets the same groups that way.
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
-    links = both_ways(graph.entity_edges.where("src != dst"), "db_id")
-    links = materialize(links.drop("forward").distinct())
+    edges = graph.entity_edges.where("src != dst AND db_id IS NOT NULL")
+    large = measure(graph.edges.groupBy("db_id").count().where(f"count > {BLOCK_EDGES}"))
+    groups = _in_blocks(edges.join(large.for_join, "db_id", "left_anti"), tolerance)
+    if not large.is_empty:
+        groups = groups.union(_by_joins(edges.join(large.for_join, "db_id", "semi"), tolerance))
+    return with_group(graph, groups, "community")
+
+
+def _in_blocks(edges: DataFrame, tolerance: float) -> DataFrame:
+    def sweep(block: pa.Table) -> pa.Table:
+        ends = block.select(["src", "dst"])
+        links = pa.concat_tables([ends, ends.select([1, 0]).rename_columns(ends.column_names)])
+        links = links.group_by(ends.column_names, use_threads=False).aggregate([])
+        found = best_groups(links["src"].to_numpy(), links["dst"].to_numpy(), tolerance, PATIENCE)
+        return pa.table([*found], ["node", "best"])
+
+    spaces = edges.selectExpr("db_id", "bigint(src) AS src", "bigint(dst) AS dst").groupBy("db_id")
+    return spaces.applyInArrow(sweep, "node bigint, best bigint")
+
+
+def _by_joins(edges: DataFrame, tolerance: float) -> DataFrame:
+    links = materialize(both_ways(edges, "db_id").drop("forward").distinct())
     totals = links.groupBy("db_id").agg(F.expr("count(*) AS total"))
     degrees = links.groupBy("db_id", "node").agg(F.expr("count(*) AS degree"))
     vertices = spill(join_facts(degrees, totals, ["db_id"], spread_by="node"))
@@ -44,7 +71,7 @@ def communities(graph: Graph, tolerance: float = 0.001) -> DataFrame:
         )
         finished.append(judged.where(f"NOT {active}").select("node", "best"))
         if progress.where(active).is_empty:
-            return with_group(graph, reduce(DataFrame.union, finished), "community")
+            return reduce(DataFrame.union, finished)
         state, records = judged.where(active).drop("idle"), progress.rows.drop("improved")
 
 
@@ -67,17 +94,19 @@ def _moves(links: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
     A changing quarter of the vertices rests, or neighbours would swap for ever.
     """
     placed = measure(state)
-    groups = placed.project("node AS next", "community AS option")
-    volumes = placed.rows.groupBy(F.expr("community AS option")).agg(F.expr("sum(degree) volume"))
+    volumes = placed.rows.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    sized = join_facts(placed.rows, volumes, ["community"], spread_by="node")
+    groups = measure(sized.selectExpr("node AS next", "community AS option", "volume"))
     votes = (
         join_facts(links, groups, ["next"], spread_by="node")
-        .unionByName(placed.rows.selectExpr("node", "community AS option"), True)
-        .groupBy("node", "option")
+        .unionByName(groups.rows.withColumnRenamed("next", "node"), True)
+        .groupBy("node", "option", "volume")
         .agg(F.expr("count(next) AS ties"))
     )
     own, rests = "option = community", f"pmod(xxhash64({sweep}, node), 4) = 0"
     gain = f"ties - degree * ((volume - IF({own}, degree, 0)) / total)"
-    options = join_facts(votes, volumes, ["option"], spread_by="node")
+    # A join that is not a broadcast reads the votes twice.
+    options = votes if placed.is_small else spill(votes)
     return (
         join_facts(options, placed, ["node"], spread_by="option")
         .groupBy(*state.columns)

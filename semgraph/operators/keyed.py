@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from semgraph.operators import blocks
 from semgraph.runtime import Measured, materialize, measure
 
 KEY_LANES = 1 << 16
@@ -74,12 +75,30 @@ def join_facts(
 ) -> DataFrame:
     """Join rows whose ``keys`` may be hot to ``facts`` that have one row per key.
 
-    Facts that measure small are broadcast. Others go through ``salted_join``.
+    Facts that measure small are broadcast. Otherwise either side is shuffled once: only the rows
+    of a key that is counted as hot are hashed into lanes, by the SQL ``spread_by``.
     """
     known = facts if isinstance(facts, Measured) else measure(facts)
     if known.is_small:
         return rows.join(known.for_join, [*keys], how)
-    return salted_join(rows, known.rows, keys, spread_by=spread_by, how=how)
+    lanes = F.expr(f"least(ceil(count(*) / {blocks.PART_ROWS}), {JOIN_LANES}) AS _lanes")
+    hashed = _key_hash(rows, keys)
+    hot = measure(rows.groupBy(hashed.alias("_key")).agg(lanes).where("_lanes > 1"))
+    if hot.is_empty:
+        return rows.join(known.rows, [*keys], how)
+
+    def in_lanes(side: DataFrame, lane: str) -> DataFrame:
+        counted = side.withColumn("_key", hashed).join(hot.for_join, "_key", "left")
+        return counted.selectExpr("* EXCEPT (_key, _lanes)", f"{lane} AS _lane")
+
+    salted = in_lanes(rows, f"pmod(xxhash64({spread_by}), nvl(_lanes, 1))")
+    copies = in_lanes(known.rows, "explode(sequence(0L, nvl(_lanes, 1) - 1))")
+    return salted.join(copies, [*keys, "_lane"], how).drop("_lane")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal on both sides of a join with ``rows``, even if their types differ."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
 def salted_join(
