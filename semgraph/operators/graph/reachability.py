@@ -1,13 +1,20 @@
 """How far edges lead: exactly along one relation, or as an estimate along all of them."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.model import Graph
+from semgraph.model import ENTITY, Graph
 from semgraph.operators.blocks import SplitTable
 from semgraph.operators.graph.walks import both_ways
 from semgraph.runtime import materialize, measure
 
+# A namespace of up to this many links, counting both ways, takes all its hops in one task.
+BLOCK_LINKS = 1 << 19
+# A task gets about this many links, so that it can sort them in memory with a sketch on each.
+TASK_LINKS = 1 << 17
+
 
 def transitive_closure(graph: Graph, relation: str) -> DataFrame:
     """Each entity with every ``ancestor_key`` that ``relation`` leads to, at the least ``hops``.
@@ -41,7 +48,49 @@ def estimate_reach(graph: Graph, max_depth: int = 3, precision: int = 11) -> Dat
 
     Each vertex keeps a HyperLogLog sketch of ``2 ** precision`` registers and merges those of its
     neighbours once per hop (Boldi et al., "HyperANF"), so a hub costs no more than its edges.
+    Sketches are shuffled only in the namespaces that are too large for one task.
     """
+    weights = graph.edges.selectExpr("db_id", "2 AS n").union(graph.nodes.selectExpr("db_id", "1"))
+    too_many = f"links > {BLOCK_LINKS}"
+    counts = weights.groupBy("db_id").agg(F.expr("sum(n) AS links"))
+    spaces = measure(counts, too_many, fitting=f"nvl(sum(IF({too_many}, 0, links)), 0)")
+    large = spaces.where(too_many)
+    small, others = (
+        Graph(*(rows.join(large.for_join, "db_id", how) for rows in (graph.nodes, graph.edges)))
+        for how in ("left_anti", "left_semi")
+    )
+    cores = graph.nodes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(spaces.metrics["fitting"] // TASK_LINKS, cores)
+    rows = _reach_in_place(small, max_depth, precision, tasks)
+    if not large.is_empty:
+        rows = rows.union(_reach_by_joins(others, max_depth, precision))
+    sizes = f"array({', '.join(rows.columns[1:])})"
+    return rows.selectExpr("*", f"explode(sequence(1, {max_depth})) AS depth").selectExpr(
+        "node AS node_key", "depth", f"array_max(slice({sizes}, 1, depth)) AS reach"
+    )
+
+
+def _reach_in_place(graph: Graph, max_depth: int, precision: int, tasks: int) -> DataFrame:
+    """Every hop is a window over links that were partitioned once, by namespace.
+
+    The window leaves the sketch of a vertex on each link out of it. Links exist both ways, so
+    turning them round hands the sketch to the neighbours. Estimates stay on a vertex's own link.
+    """
+    own = f"label = '{ENTITY}' AS listed", f"label != '{ENTITY}' AS other"
+    itself = graph.nodes.selectExpr("db_id", "node_key AS node", "node_key AS next", *own)
+    links = both_ways(graph.edges, "db_id").where("node != next").drop("forward")
+    rows = links.unionByName(itself, allowMissingColumns=True).repartition(tasks, "db_id")
+    counted = "IF(any(other) OVER (PARTITION BY db_id, next), NULL, next) AS counted"
+    rows, merged = rows.selectExpr("*", counted), f"hll_sketch_agg(counted, {precision})"
+    sizes = [f"reach_{depth}" for depth in range(1, max_depth + 1)]
+    for size, end in zip(sizes, cycle(["node", "next"])):
+        rows = rows.withColumn("sketch", F.expr(f"{merged} OVER (PARTITION BY db_id, {end})"))
+        rows = rows.withColumn(size, F.expr("IF(listed, hll_sketch_estimate(sketch) - 1, NULL)"))
+        merged = "hll_union_agg(sketch)"
+    return rows.where("listed AND node IS NOT NULL").select("node", *sizes)
+
+
+def _reach_by_joins(graph: Graph, max_depth: int, precision: int) -> DataFrame:
     itself = graph.nodes.selectExpr("node_key", "node_key")
     around = materialize(both_ways(graph.edges).drop("forward").union(itself).distinct())
     merged = graph.only_entities(around, "next").groupBy("node")
@@ -54,7 +103,4 @@ def estimate_reach(graph: Graph, max_depth: int = 3, precision: int = 11) -> Dat
         # Spark takes a sketch for a few bytes, and must be kept from broadcasting them.
         received = around.join(sketches.toDF("next", "sketch").hint("merge"), "next")
         merged = received.groupBy("node").agg(F.expr("hll_union_agg(sketch) AS sketch"))
-    sizes = f"array({', '.join(rows.columns[1:])})"
-    return rows.selectExpr("*", f"explode(sequence(1, {max_depth})) AS depth").selectExpr(
-        "node AS node_key", "depth", f"array_max(slice({sizes}, 1, depth)) AS reach"
-    )
+    return rows
