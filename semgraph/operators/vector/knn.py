@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from semgraph.functions.containment import match_matrix
-from semgraph.functions.matrices import SCORE_SCALE, SCORES_AT_ONCE, to_matrix, unit_rows
+from semgraph.functions.matrices import SCORE_SCALE, UnitRows, pieces
 from semgraph.functions.variants import filter_mask, stored_terms
 from semgraph.model import MAX_K
 from semgraph.operators.blocks import Side, Tiling
@@ -85,17 +86,18 @@ def candidates(
     flags = ["include_vector"] if "embedding" in from_vectors else []
     queries = queries.selectExpr(*_unique(*scope, *from_queries, "query_vector", *rules, *flags))
     vectors = vectors.selectExpr(*_unique(*scope, *from_vectors, "embedding", *tested))
-    fields = [queries.schema[name] for name in from_queries]
-    fields += [vectors.schema[name] for name in from_vectors]
+    carried = _unique(*from_queries, *flags)
+    about_hit = [StructField(name, queries.schema[name].dataType) for name in carried]
+    about_hit += StructType.fromDDL("score double, rank int")
+    about_vector = [vectors.schema[name] for name in from_vectors]
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        stored = stored.sort_by("vector_id")
         rows, columns, scores, ranks = _best_of_tile(asked, stored)
-        result = {name: asked[name].take(rows) for name in from_queries}
-        for name in from_vectors:
-            shown = asked["include_vector"].take(rows) if name == "embedding" else True
-            result[name] = stored[name].take(pc.if_else(shown, columns, None))
-        return pa.table(result | {"score": scores, "rank": ranks})
+        hits = {name: asked[name].take(rows) for name in carried}
+        hits |= {"score": scores, "rank": ranks}
+        if flags:
+            return _by_vector(pa.table(hits), columns, stored.select(from_vectors))
+        return pa.table(hits | {name: stored[name].take(columns) for name in from_vectors})
 
     # The versions of one id are spread too: a single id may be rewritten without end.
     vector_identity = "vector_id, valid_from" if "as_of" in rules else "vector_id"
@@ -107,7 +109,13 @@ def candidates(
         terms = f"IF(_flags = 0, NULL, {stored_terms('metadata', '_flags')})"
         right = replace(right, derived={"terms": terms})
     tiling = Tiling(left, right, scope)
-    hits = tiling.apply(search, StructType(fields).add("score", "double").add("rank", "integer"))
+    if flags:
+        nested = StructType(about_vector).add("hits", ArrayType(StructType(about_hit)))
+        hits = tiling.apply(search, nested).selectExpr(*from_vectors, "inline(hits)")
+        hits = hits.withColumn("embedding", F.expr("IF(include_vector, embedding, NULL)"))
+    else:
+        hits = tiling.apply(search, StructType(about_hit + about_vector))
+    hits = hits.select(*from_queries, *from_vectors, "score", "rank")
     return Candidates(hits, final=not tiling.splits_right and "cells" not in rules)
 
 
@@ -115,28 +123,42 @@ def _unique(*names: str) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def _by_vector(hits: pa.Table, columns: np.ndarray, stored: pa.Table) -> pa.Table:
+    """Each vector that was hit, once, with the list of its ``hits``. Spark makes the copies."""
+    distinct, counts = np.unique(columns, return_counts=True)
+    wanted = columns[hits["include_vector"].fill_null(False).to_numpy()]
+    shown = pa.array(distinct, mask=~np.isin(distinct, wanted))
+    listed = hits.take(np.argsort(columns, kind="stable"))
+    fields = [column.combine_chunks() for column in listed.columns]
+    entries = pa.StructArray.from_arrays(fields, listed.column_names)
+    lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), entries)
+    own = {c: stored[c].take(shown if c == "embedding" else distinct) for c in stored.column_names}
+    return pa.table(own | {"hits": lists})
+
+
 def _best_of_tile(queries: pa.Table, vectors: pa.Table) -> tuple[np.ndarray, ...]:
     """Query positions, vector positions, scores and ranks of a tile's hits.
 
-    The vectors are sorted by id, so ``score * len(vectors) + position`` is a single integer that
+    With the vectors' places in id order, ``score * len(vectors) + place`` is a single integer that
     orders hits as required, ties included, and selection stays linear among any number of copies.
     """
-    stored = unit_rows(to_matrix(vectors["embedding"]))
-    asked = unit_rows(to_matrix(queries["query_vector"])) * -SCORE_SCALE
+    stored, asked = UnitRows.of(vectors["embedding"]), UnitRows.of(queries["query_vector"])
+    by_id = pc.sort_indices(vectors["vector_id"]).to_numpy().astype(np.int64)
+    places = np.argsort(by_id)
     limits = queries["k"].to_numpy()
     rules = list(_rules(queries, vectors))
     count = len(vectors)
     span = (2 * int(SCORE_SCALE) + 1) * count
     found = [np.empty(0, np.int64)]
-    for rows, columns in _cohorts(queries, vectors, np.flatnonzero(stored.any(axis=1))):
-        block = stored[columns].T
-        step = max(SCORES_AT_ONCE // len(columns), 1)
-        for chunk in np.split(rows, range(step, len(rows), step)):
-            codes = asked[chunk] @ block
+    for rows, columns in _cohorts(queries, vectors, np.flatnonzero(stored.nonzero)):
+        block = stored.take(columns)
+        for part in pieces(len(rows), len(columns)):
+            chunk = rows[part]
+            codes = block.dots(asked[chunk] * -SCORE_SCALE)
             codes += SCORE_SCALE + 0.5
             np.floor(codes, out=codes)
             codes *= count
-            codes += columns
+            codes += places[columns]
             for barred in rules:
                 np.putmask(codes, barred(chunk, columns), np.inf)
             owners, best = _smallest(codes, limits[chunk])
@@ -145,7 +167,7 @@ def _best_of_tile(queries: pa.Table, vectors: pa.Table) -> tuple[np.ndarray, ...
     ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
     kept = ranks <= limits[rows]
     scores, columns = np.divmod(codes[kept], count)
-    return rows[kept], columns, scores / SCORE_SCALE, ranks[kept]
+    return rows[kept], by_id[columns], scores / SCORE_SCALE, ranks[kept]
 
 
 def _smallest(codes: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,8 +202,8 @@ def _rules(queries: pa.Table, vectors: pa.Table) -> Iterator[Rule]:
         filters = pc.unique(queries["metadata_filter"])
         which = pc.index_in(queries["metadata_filter"], filters).to_numpy()
         documents, terms = vectors["metadata"].to_pylist(), vectors["terms"].combine_chunks()
-        fails = ~match_matrix(filters.to_pylist(), documents, terms)
-        yield lambda rows, columns: fails[np.ix_(which[rows], columns)]
+        passes = match_matrix(filters.to_pylist(), documents, terms)
+        yield lambda rows, columns: ~passes[np.ix_(which[rows], columns)]
     if given("exclude_id"):
         ids = vectors["vector_id"].combine_chunks()
         own = pc.index_in(ids, ids).to_numpy()
