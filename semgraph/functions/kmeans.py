@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from semgraph.functions.matrices import SCORES_AT_ONCE, sum_by_label, unit_rows
+from semgraph.functions.matrices import UnitRows, pieces, sum_by_label, unit_rows
 from semgraph.model import MAX_K
 
 # The share of vectors that must be nearest to their own centre for iterating to stop.
@@ -15,15 +15,15 @@ RECALL_ERROR = 0.02
 OVERSAMPLING = 6
 
 
-def closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def closest(units: np.ndarray | UnitRows, centres: np.ndarray) -> np.ndarray:
     """The nearest centre of each row. Differences as small as summation noise count as ties."""
-    directions = unit_rows(centres).T
-    step = max(SCORES_AT_ONCE // len(centres), 1)
-    chunks = np.split(units, range(step, len(units), step))
-    return np.concatenate([(chunk @ directions).round(10).argmax(axis=1) for chunk in chunks])
+    directions, nearest = unit_rows(centres).T, np.empty(len(units), np.int64)
+    for part in pieces(len(units), len(centres)):
+        nearest[part] = (units[part] @ directions).round(10).argmax(axis=1)
+    return nearest
 
 
-def kmeans(units: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def kmeans(units: np.ndarray | UnitRows, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Labels without gaps, and centres that are exactly the mean directions of those labels.
 
     Every iteration that moves a vector lowers the total distance, so the labels do settle.

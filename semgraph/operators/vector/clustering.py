@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from semgraph.functions.kmeans import SETTLED, closest, kmeans, probe_counts, trial_count
 from semgraph.functions.matrices import (
+    UnitRows,
+    pieces,
     row_dots,
     sum_by_label,
     to_lists,
@@ -98,20 +100,19 @@ def meet_cells(
     return tiling.apply(lambda known, block: kernel(block, known), schema)
 
 
-def _units(block: pa.Table) -> np.ndarray:
-    return unit_rows(to_matrix(block["embedding"]))
+def _units(block: pa.Table) -> UnitRows:
+    return UnitRows.of(block["embedding"])
 
 
 def _member_schema(vectors: DataFrame) -> StructType:
     return StructType([*vectors.schema, *StructType.fromDDL("cell int, page int, distance double")])
 
 
-def _with_cells(
-    block: pa.Table, units: np.ndarray, labels: np.ndarray, cells: pa.Table
-) -> pa.Table:
-    zero = ~units.any(axis=1)
+def _with_cells(block: pa.Table, units: UnitRows, labels: np.ndarray, cells: pa.Table) -> pa.Table:
+    zero, centres, distances = ~units.nonzero, UnitRows.of(cells["centre"]), np.empty(len(block))
     chosen = pa.array(labels, mask=zero)
-    distances = to_score(1 - row_dots(units, unit_rows(to_matrix(cells["centre"]))[labels]))
+    for part in pieces(len(block)):
+        distances[part] = to_score(1 - row_dots(units[part], centres[labels[part]]))
     return (
         block.append_column("cell", cells["cell"].take(chosen))
         .append_column("page", cells["page"].take(chosen))
@@ -123,7 +124,7 @@ def cluster_in_blocks(vectors: DataFrame, recall: float) -> Clustering:
     """The first member of each cell carries the cell's own columns, so one pass yields both."""
     carried = StructType.fromDDL("size bigint, centre array<float>, probes array<int>")
     rows = vectors.selectExpr("*", _DRAW).groupBy("db_id").applyInArrow(
-        lambda block: _cluster_block(block.sort_by("vector_id"), recall),
+        lambda block: _cluster_block(block, recall),
         StructType([*_member_schema(vectors), *carried]),
     )
     rows = materialize(rows)
@@ -132,12 +133,12 @@ def cluster_in_blocks(vectors: DataFrame, recall: float) -> Clustering:
 
 
 def _cluster_block(block: pa.Table, recall: float) -> pa.Table:
-    units = _units(block)
-    usable = np.flatnonzero(units.any(axis=1))
+    units, by_id = _units(block), pc.sort_indices(block["vector_id"]).to_numpy()
+    usable = by_id[units.nonzero[by_id]]
     labels, centres, probes = np.zeros(len(block), np.int64), units[:1], np.ones(1, np.int32)
     if len(usable):
         drawn = np.unique(block["draw"].to_numpy()[usable], return_index=True)[1]
-        labels[usable], centres, probes = _learn(units[usable], drawn, recall)
+        labels[usable], centres, probes = _learn(units.take(usable), drawn, recall)
     numbers = np.arange(len(centres), dtype=np.int32)
     pages = numbers // max(PAGE_ROWS // len(centres), 1)
     cells = pa.table({"cell": numbers, "page": pages, "centre": to_lists(centres)})
@@ -149,17 +150,20 @@ def _cluster_block(block: pa.Table, recall: float) -> pa.Table:
         .append_column("size", pa.array(np.bincount(labels[usable], minlength=1)).take(led))
         .append_column("centre", to_lists(centres.astype(np.float32)).take(led))
         .append_column("probes", to_lists(np.tile(probes, (len(centres), 1))).take(led))
-        .sort_by("cell")
+        .sort_by([("cell", "ascending"), ("vector_id", "ascending")])
     )
 
 
-def _learn(units: np.ndarray, drawn: np.ndarray, recall: float) -> tuple[np.ndarray, ...]:
+def _learn(units: UnitRows, drawn: np.ndarray, recall: float) -> tuple[np.ndarray, ...]:
     """Labels, centres and probes of vectors in id order; ``drawn`` lists the distinct ones."""
     labels, centres = kmeans(units, units[drawn[: math.ceil(math.sqrt(len(units)))]])
     trials = drawn[: trial_count(recall)]
-    scores = to_score(1 - units[trials] @ units.T)
-    scores[np.arange(len(trials)), trials] = np.inf
-    hits = np.argsort(scores, axis=1, kind="stable")[:, : min(MAX_K, len(units) - 1)]
+    hits = np.empty((len(trials), min(MAX_K, len(units) - 1)), np.int64)
+    for part in pieces(len(trials), len(units)):
+        for trial, dots, found in zip(trials[part], units.dots(units[trials[part]]), hits[part]):
+            scores = to_score(1 - dots)
+            scores[trial] = np.inf
+            found[:] = np.argsort(scores, kind="stable")[: len(found)]
     return labels, centres, probe_counts(units[trials], labels[hits], centres, recall)
 
 
@@ -232,7 +236,7 @@ def _probes(members: DataFrame, cells: DataFrame, recall: float) -> DataFrame:
     def calibrate(trials: pa.Table, known: pa.Table) -> pa.Table:
         hit_cells = np.array(trials["hit_cells"].to_pylist(), np.int64)
         centres = to_matrix(known.sort_by("cell")["centre"])
-        counts = probe_counts(_units(trials), hit_cells, centres, recall)
+        counts = probe_counts(_units(trials)[:], hit_cells, centres, recall)
         return pa.table({"db_id": trials["db_id"][:1], "probes": [counts]})
 
     tried, known = materialize(trial_hits(members, recall)), cells.select(*CELL_KEY, "centre")
@@ -274,5 +278,6 @@ def _block_sums(block: pa.Table, cells: pa.Table) -> pa.Table:
     settled = np.zeros(len(block))
     if "previous" in cells.column_names:
         settled = labels == closest(units, to_matrix(cells["previous"]))
-    used, sums = sum_by_label(np.column_stack([np.ones(len(block)), settled, units]), labels)
+    used, counts = sum_by_label(np.column_stack([np.ones(len(block)), settled]), labels)
+    sums = np.hstack([counts, sum_by_label(units, labels)[1]])
     return cells.select(CELL_KEY).take(used).append_column("sums", to_lists(sums))
