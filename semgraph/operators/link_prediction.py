@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semgraph.functions.matrices import to_lists, to_matrix, unit_rows
+from semgraph.functions.matrices import UnitRows, to_lists, to_matrix, unit_rows
 from semgraph.model import ENTITY_KEY, Graph
 from semgraph.operators.blocks import sum_vectors
 from semgraph.operators.keyed import top_rows
@@ -17,6 +17,8 @@ from semgraph.runtime import Measured, materialize, measure
 POSITION_SIZE = 96
 POSITION_LENGTH = 1024
 SMOOTHING_HOPS = 3
+# A namespace of up to this many links, counting both ways, takes all its hops in one task.
+BLOCK_LINKS = 1 << 17
 
 
 def suggest_links(graph: Graph, vectors: DataFrame, relation: str, top: int = 10) -> DataFrame:
@@ -74,30 +76,68 @@ def _positions(graph: Graph, vectors: DataFrame, links: Measured, members: DataF
     Coordinates are whole numbers, so their sums do not depend on how the rows are partitioned.
     """
 
-    def on_grid(positions: np.ndarray) -> pa.Array:
-        return to_lists(np.rint(unit_rows(positions) * POSITION_LENGTH))
+    def project(embeddings: pa.Array) -> pa.Array:
+        units = UnitRows.of(embeddings)
+        basis = np.random.default_rng(0).standard_normal((units.values.shape[1], POSITION_SIZE))
+        return to_lists(units.dots(basis.T).T)
 
-    def start(keys: pa.Array, embeddings: pa.Array) -> pa.Array:
-        digests = (hashlib.blake2b(key, digest_size=POSITION_SIZE // 8) for key in keys.to_numpy())
-        bits = np.unpackbits(np.frombuffer(b"".join(one.digest() for one in digests), np.uint8))
-        positions = bits.reshape(len(keys), POSITION_SIZE) * 2.0 - 1
-        units = unit_rows(to_matrix(embeddings.drop_null()))
-        basis = np.random.default_rng(0).standard_normal((units.shape[1], POSITION_SIZE))
-        positions[embeddings.is_valid().to_numpy(zero_copy_only=False)] += units @ basis
-        return on_grid(positions)
+    def start(keys: pa.Array, projections: pa.Array) -> pa.Array:
+        return to_lists(_first_positions(keys, projections))
 
-    def rescale(sums: pa.Array) -> pa.Array:
-        return on_grid(to_matrix(sums))
-
-    stored = vectors.selectExpr("db_id", "vector_id AS entity_id", "embedding")
-    positions = (
+    # Vectors are projected before they are shuffled, which leaves a fraction of their bytes.
+    stored = vectors.dropna(subset="embedding").select(
+        "db_id",
+        F.expr("vector_id AS entity_id"),
+        F.arrow_udf(project, "array<double>")("embedding").alias("embedding"),
+    )
+    seeds = (
         graph.entities.selectExpr("node_key AS node", *ENTITY_KEY)
         .join(members, "node", "left_semi")
         .join(stored.hint("merge"), ENTITY_KEY, "left")
-        .select("node", F.arrow_udf(start, "array<double>")("node", "embedding").alias("embedding"))
+        .drop("entity_id")
+    )
+    large = measure(links.rows.groupBy("db_id").count().where(f"count > {BLOCK_LINKS}"))
+    small = seeds.join(large.for_join, "db_id", "left_anti").groupBy("db_id")
+    blocks = small.cogroup(links.without(large, "db_id").rows.groupBy("db_id"))
+    smoothed = blocks.applyInArrow(_smooth_block, "node bigint, embedding array<double>")
+    if large.is_empty:
+        return smoothed
+    links = links.within(large, "db_id")
+    positions = seeds.join(large.for_join, "db_id", "left_semi").select(
+        "node", F.arrow_udf(start, "array<double>")("node", "embedding").alias("embedding")
     )
+    rescale = F.arrow_udf(lambda sums: to_lists(_on_grid(to_matrix(sums))), "array<double>")
     for _ in range(SMOOTHING_HOPS):
         sent = positions.join(links.for_join, "node").selectExpr("next AS node", "embedding")
         sums = sum_vectors(sent, "embedding", combine_first=True)
-        positions = sums.withColumn("embedding", F.arrow_udf(rescale, "array<double>")("embedding"))
-    return positions
+        positions = sums.withColumn("embedding", rescale("embedding"))
+    return smoothed.union(positions)
+
+
+def _on_grid(positions: np.ndarray) -> np.ndarray:
+    return np.rint(unit_rows(positions) * POSITION_LENGTH)
+
+
+def _first_positions(keys: pa.Array, projections: pa.Array) -> np.ndarray:
+    digests = (hashlib.blake2b(key, digest_size=POSITION_SIZE // 8) for key in keys.to_numpy())
+    bits = np.unpackbits(np.frombuffer(b"".join(one.digest() for one in digests), np.uint8))
+    positions = bits.reshape(len(keys), POSITION_SIZE) * 2.0 - 1
+    known = projections.is_valid().to_numpy(zero_copy_only=False)
+    positions[known] += to_matrix(projections.drop_null()).reshape(-1, POSITION_SIZE)
+    return _on_grid(positions)
+
+
+def _smooth_block(seeds: pa.Table, links: pa.Table) -> pa.Table:
+    keys = np.union1d(seeds["node"].to_numpy(), links["node"].to_numpy())
+    own, tails, heads = (
+        np.searchsorted(keys, column.to_numpy())
+        for column in (seeds["node"], links["node"], links["next"])
+    )
+    positions = np.zeros((len(keys), POSITION_SIZE))
+    np.add.at(positions, own, _first_positions(seeds["node"], seeds["embedding"]))
+    placed = np.bincount(own, minlength=len(keys)) > 0
+    for _ in range(SMOOTHING_HOPS):
+        sums = [np.bincount(heads, axis[tails], len(keys)) for axis in positions.T]
+        positions = _on_grid(np.column_stack(sums))
+        placed = np.bincount(heads, placed[tails], len(keys)) > 0
+    return pa.table({"node": keys[placed], "embedding": to_lists(positions[placed])})
