@@ -8,7 +8,7 @@ largest namespaces have a third table, through which a query finds the centres:
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from semgraph.functions.kmeans import OVERSAMPLING
-from semgraph.functions.matrices import SCORES_AT_ONCE, to_matrix, unit_rows
+from semgraph.functions.matrices import ROWS_AT_ONCE, to_matrix, unit_rows
 from semgraph.model import DEFAULT_K, MAX_K, VECTOR_KEY
 from semgraph.operators.blocks import Side
 from semgraph.operators.keyed import top_rows
@@ -187,11 +187,16 @@ class VectorIndex:
             matches = self._filter_counts(routed) if "metadata_filter" in queries.columns else None
             in_regions = partial(regions.plan_visits, routed, self.cells, self.regions, matches)
             in_others = partial(self._flat_visits, flat, by)
-            visits = _union(concurrently(queries.sparkSession, in_others, in_regions))
-        return measure(visits, largest_k="nvl(max(k), 0)")
+            listed, single = concurrently(queries.sparkSession, in_others, in_regions)
+            as_list = "* EXCEPT (page, cells)", "array(struct(page, cells)) AS visits"
+            visits = listed.unionByName(single.selectExpr(*as_list))
+        # A query is saved once, and only copied on the way to its pages.
+        saved = measure(visits, largest_k="nvl(max(k), 0)")
+        return replace(saved, rows=saved.rows.selectExpr("* EXCEPT (visits)", "inline(visits)"))
 
     def _flat_visits(self, queries: DataFrame, by: Sequence[str]) -> DataFrame:
-        schema = StructType([*queries.schema, *StructType.fromDDL("page int, cells array<int>")])
+        visits = StructType.fromDDL("visits array<struct<page int, cells array<int>>>")
+        schema = StructType([*queries.schema, *visits])
         if "metadata_filter" in queries.columns:
             queries = self._with_filter_counts(queries)
         blocks = Side(queries, ", ".join(by), QUERY_BLOCK_ROWS)
@@ -258,7 +263,7 @@ def _union(tables: Sequence[DataFrame | None]) -> DataFrame | None:
 def _plan_visits(queries: pa.Table, cells: pa.Table) -> pa.Table:
     cells = cells.sort_by("cell")
     centres = unit_rows(to_matrix(cells["centre"])).T
-    chunks = queries.to_batches(max(SCORES_AT_ONCE // len(cells), 1))
+    chunks = queries.to_batches(ROWS_AT_ONCE)
     return pa.Table.from_batches(
         _by_page(chunk, cells, _choose_cells(chunk, cells, centres)) for chunk in chunks
     )
@@ -292,8 +297,7 @@ def _by_page(queries: pa.RecordBatch, cells: pa.Table, chosen: np.ndarray) -> pa
     pages = cells["page"].to_numpy()[numbers]
     starts = np.flatnonzero(np.diff(rows * len(cells) + pages, prepend=-1))
     offsets = np.append(starts, len(rows)).astype(np.int32)
-    return (
-        queries.take(rows[starts])
-        .append_column("page", pa.array(pages[starts]))
-        .append_column("cells", pa.ListArray.from_arrays(offsets, numbers.astype(np.int32)))
-    )
+    lists = pa.ListArray.from_arrays(offsets, numbers.astype(np.int32))
+    visits = pa.StructArray.from_arrays([pa.array(pages[starts]), lists], ["page", "cells"])
+    firsts = np.searchsorted(rows[starts], np.arange(len(queries) + 1)).astype(np.int32)
+    return queries.append_column("visits", pa.ListArray.from_arrays(firsts, visits))
