@@ -110,6 +110,29 @@ def salted_join(
     return salted.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
+def split_by_keys(
+    rows: DataFrame, named: DataFrame | Measured, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The wide ``rows`` whose ``keys`` are not among the ``named``, and those whose keys are.
+
+    Keys that are too many to broadcast are broadcast as hashes, of eight bytes each. Only the rows
+    with such a hash are then shuffled, to be compared with the keys themselves.
+    """
+    if not isinstance(named, Measured):
+        named = measure(named.select(*keys).distinct())
+    ways = ("left_anti", "left_semi")
+    if not named.is_small:
+        hashed = _key_hash(rows, keys)
+        hashes = measure(named.rows.select(hashed.alias("_key")))
+        if hashes.is_small:
+            marked = rows.withColumn("_key", hashed)
+            clear, likely = (marked.join(hashes.for_join, "_key", how).drop("_key") for how in ways)
+            absent, present = (likely.join(named.rows, [*keys], how) for how in ways)
+            return absent.unionByName(clear), present
+    absent, present = (rows.join(named.for_join, [*keys], how) for how in ways)
+    return absent, present
+
+
 def slices_of(counter: str) -> tuple[str, str]:
     """Nested slices of a 64-bit counter. However dense or sparse, none has over 2**22 parts."""
     return f"{counter} >> 20", f"{counter} >> 42"

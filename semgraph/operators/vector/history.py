@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from semgraph.functions.ids import canonical_id
 from semgraph.model import VECTOR_KEY
-from semgraph.operators.keyed import running, slices_of
-from semgraph.runtime import join_side, materialize
+from semgraph.operators.keyed import running, slices_of, split_by_keys
+from semgraph.runtime import materialize, measure
 
 BEGINNING, END = -(2**63), 2**63 - 1
 
@@ -46,11 +46,13 @@ def versions(vectors: DataFrame, items: DataFrame, clock: Clock = LOG_ORDER) ->
     written = ended.where("op != 'delete' AND NOT moment <=> next_moment").selectExpr(
         *columns, "seq AS version_seq", "moment AS valid_from", valid_to
     )
-    first_changes = timed.groupBy(*VECTOR_KEY).agg(F.expr("min(moment) AS next_moment"))
-    stored = vectors.join(join_side(first_changes), VECTOR_KEY, "left").selectExpr(
-        *columns, "NULL", str(BEGINNING), valid_to
-    )
-    return materialize(written).union(stored)
+    firsts = measure(timed.groupBy(*VECTOR_KEY).agg(F.expr("min(moment) AS next_moment")))
+    if firsts.is_small:
+        stored = vectors.join(firsts.for_join, VECTOR_KEY, "left")
+    else:
+        lasting, changed = split_by_keys(vectors, firsts, VECTOR_KEY)
+        stored = changed.join(firsts.rows, VECTOR_KEY).unionByName(lasting, True)
+    return materialize(written).union(stored.selectExpr(*columns, "NULL", str(BEGINNING), valid_to))
 
 
 def visible_versions(reads: DataFrame, history: DataFrame, id_column: str) -> DataFrame:
@@ -59,9 +61,8 @@ def visible_versions(reads: DataFrame, history: DataFrame, id_column: str) -> Da
     Reads and versions of an id are merged in order rather than paired, for both may be many.
     """
     asked = reads.select("db_id", canonical_id(id_column).alias("vector_id"), "seq").dropna()
-    known = history.join(asked, VECTOR_KEY, "left_semi").selectExpr(
-        *VECTOR_KEY, "valid_from AS seq", "valid_from"
-    )
+    _, history = split_by_keys(history, asked, VECTOR_KEY)
+    known = history.selectExpr(*VECTOR_KEY, "valid_from AS seq", "valid_from")
     events = asked.unionByName(known, allowMissingColumns=True)
     latest = running(
         events, "since", "max", "valid_from", keys=VECTOR_KEY, order=["seq", "valid_from"]

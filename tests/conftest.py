@@ -59,3 +59,21 @@ def small_landmarks(request, monkeypatch):
     monkeypatch.setattr(landmarks, "MIN_SEARCHES", 1)
     monkeypatch.setattr(landmarks, "MIN_DEGREE", 4)
     monkeypatch.setattr(landmarks, "MAX_PER_NAMESPACE", request.param)
+
+
+@pytest.fixture
+def many_keys(spark, monkeypatch):
+    """2,000 vectors, and 50 of them whose keys are too long to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 1000)
+    spark.conf.set(setting, "-1")
+    rows = spark.range(2000).selectExpr(
+        "'a' AS db_id",
+        "format_string('00000000-0000-4000-8000-%012d', id) AS vector_id",
+        "array(1F, float(id)) AS embedding",
+        "'{}' AS metadata",
+        "'{}' AS payload",
+        "id AS seq",
+    )
+    yield rows.drop("seq"), runtime.materialize(rows.where("seq < 50"))
+    spark.conf.unset(setting)
