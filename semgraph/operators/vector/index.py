@@ -22,7 +22,7 @@ from semgraph.functions.kmeans import OVERSAMPLING
 from semgraph.functions.matrices import ROWS_AT_ONCE, to_matrix, unit_rows
 from semgraph.model import DEFAULT_K, MAX_K, VECTOR_KEY
 from semgraph.operators.blocks import Side
-from semgraph.operators.keyed import top_rows
+from semgraph.operators.keyed import split_by_keys, top_rows
 from semgraph.operators.vector import clustering, regions
 from semgraph.operators.vector.changes import final_rows
 from semgraph.operators.vector.clustering import (
@@ -86,7 +86,7 @@ class VectorIndex:
         """
         index = cls.open(folder)
         named = measure(items.select(VECTOR_KEY).distinct())
-        touched = index.members.join(named.for_join, VECTOR_KEY, "left_semi")
+        staying, touched = split_by_keys(index.members, named, VECTOR_KEY)
         final = final_rows(touched.selectExpr("*", "string(NULL) AS payload"), items)
         written = materialize(final.selectExpr(*VECTOR_KEY, "embedding", "metadata"))
         first = _cluster(written.join(index.cells, "db_id", "left_anti"))
@@ -97,7 +97,6 @@ class VectorIndex:
             .unionByName(first.members)
             .unionByName(removed, allowMissingColumns=True)
         )
-        staying = index.members.join(named.for_join, VECTOR_KEY, "left_anti")
         sizes = staying.select(CELL_KEY).union(changes.select(CELL_KEY)).groupBy(CELL_KEY).count()
         cells = (
             index.cells.unionByName(first.cells)

@@ -12,8 +12,9 @@ from semgraph.functions.vectors import (
     query_problem,
 )
 from semgraph.model import DEFAULT_K, DIMENSION, VECTOR_KEY, Screened
+from semgraph.operators.keyed import split_by_keys
 from semgraph.operators.vector.knn import HIT_COLUMNS, nearest
-from semgraph.runtime import join_side, materialize, spread
+from semgraph.runtime import materialize, measure, spread
 
 
 def screen_queries(requests: DataFrame, dim: int = DIMENSION) -> Screened:
@@ -25,8 +26,7 @@ def screen_queries(requests: DataFrame, dim: int = DIMENSION) -> Screened:
 def named_vectors(vectors: DataFrame, requests: DataFrame, *id_columns: str) -> DataFrame:
     """The vectors whose id, in either case, a request gives. Few ids only filter the scan."""
     named = F.explode(F.array(*map(canonical_id, id_columns))).alias("vector_id")
-    ids = join_side(requests.select("db_id", named).distinct())
-    return vectors.join(ids, VECTOR_KEY, "left_semi")
+    return split_by_keys(vectors, requests.select("db_id", named), VECTOR_KEY)[1]
 
 
 def with_source(requests: DataFrame, vectors: DataFrame, *stored: str) -> DataFrame:
@@ -47,7 +47,10 @@ def anchor_queries(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     asked = requests.drop("query_vector").withColumns(
         {"k": clamped_k(), "exclude_id": canonical_id("source_id")}
     )
-    anchored = materialize(anchors.join(join_side(asked), ["exclude_id", "db_id"]))
+    asked, key = measure(asked), ["exclude_id", "db_id"]
+    if not asked.is_small:
+        _, anchors = split_by_keys(anchors, asked.rows, key)
+    anchored = materialize(anchors.join(asked.for_join, key))
     return anchored.where(is_nonzero("query_vector"))
 
 

@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from semgraph.operators.keyed import first_row
+from semgraph.operators.keyed import first_row, split_by_keys
 from semgraph.runtime import concurrently, scratch_path
 from semgraph.sources.files import create_text, list_names, read_text
 
@@ -117,7 +117,7 @@ class VersionedFolder:
         if changes:
             keys, changed = entry["keys"], reduce(DataFrame.unionByName, changes)
             winners = first_row(changed, keys, "_age DESC")
-            rows = winners.unionByName(rows.join(changed, keys, "left_anti"))
+            rows = winners.unionByName(split_by_keys(rows, changed, keys)[0])
         return rows.where(f"{REMOVED} IS NOT TRUE").drop("_age", REMOVED)
 
 
