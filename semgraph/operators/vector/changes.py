@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from semgraph.functions.ids import canonical_id, derived_id
 from semgraph.functions.vectors import vector_problem
 from semgraph.model import DIMENSION, VECTOR_KEY, Screened
-from semgraph.operators.keyed import first_row, running
+from semgraph.operators.keyed import first_row, running, split_by_keys
 from semgraph.operators.namespaces import with_namespace_check
 from semgraph.runtime import join_side, materialize, spread
 
@@ -172,11 +172,9 @@ def batch_counts(vectors: DataFrame, screened: Screened) -> DataFrame:
 
 
 def _split(vectors: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Untouched and touched rows. For a batch of few ids the table is filtered, not shuffled."""
-    named = join_side(items.select(VECTOR_KEY).distinct())
-    vectors = vectors.selectExpr(*STORED_COLUMNS)
-    untouched = spread(vectors, "vector_id").join(named, VECTOR_KEY, "left_anti")
-    return untouched, vectors.join(named, VECTOR_KEY, "left_semi")
+    """Untouched and touched rows. The table is filtered, and at most the touched are shuffled."""
+    untouched, touched = split_by_keys(vectors.selectExpr(*STORED_COLUMNS), items, VECTOR_KEY)
+    return spread(untouched, "vector_id"), touched
 
 
 def _with_written(vectors: DataFrame, written: DataFrame) -> DataFrame:
