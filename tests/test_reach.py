@@ -16,5 +16,5 @@ def test_large_namespaces_get_the_same_estimates_by_joins(spark, data_dir, monke
 
     in_place = estimates()
     monkeypatch.setattr(reachability, "BLOCK_LINKS", 50)
-    # The estimate of a full sketch depends a little on the order in which it was merged.
+    # The two routes may estimate a full sketch slightly differently.
     assert estimates() == pytest.approx(in_place, rel=0.05)
