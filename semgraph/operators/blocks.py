@@ -20,6 +20,7 @@ IN_PLACE_BYTES = 4 << 20
 MANY_FILES = 16
 
 TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
+Combiner = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -63,10 +64,18 @@ class Tiling:
     If the left side measures small and the right is a scan of many files, the right is not
     shuffled at all: the left is broadcast, and meets the right batch by batch as it is read. The
     same goes for a left side of up to ``shared_bytes`` that would be copied to several blocks.
+    Such a task passes the results of all its batches through ``combine``, which may shrink them.
     """
 
-    def __init__(self, left: Side, right: Side, keys: Sequence[str] = (), shared_bytes: int = -1):
-        self._left, self._right, self._keys = left, right, list(keys)
+    def __init__(
+        self,
+        left: Side,
+        right: Side,
+        keys: Sequence[str] = (),
+        shared_bytes: int = -1,
+        combine: Combiner = iter,
+    ):
+        self._left, self._right, self._keys, self._combine = left, right, list(keys), combine
         about_left = f"{row_bytes(left.rows)} AS _bytes", f"{left.flags} AS _flags"
         both = left.rows.selectExpr(*keys, *about_left).union(
             right.rows.selectExpr(*keys, "NULL", "0L")
@@ -112,7 +121,7 @@ class Tiling:
         return lefts.cogroup(self._tiles(self._right, "_right", "_left")).applyInArrow(run, schema)
 
     def _apply_in_place(self, kernel: TileKernel, schema: StructType) -> DataFrame:
-        keys, step = self._keys, self._right.block_rows
+        keys, step, combine = self._keys, self._right.block_rows, self._combine
         left, right = (
             side.complete(_with_block_counts(side.rows, self._grid, keys, "inner"))
             for side in (self._left, self._right)
@@ -128,7 +137,7 @@ class Tiling:
                     for other in lefts.value.get(key, ()):
                         yield from kernel(other, block).to_batches()
 
-        return right.mapInArrow(run, schema)
+        return right.mapInArrow(lambda batches: combine(run(batches)), schema)
 
     def _tiles(self, side: Side, own: str, other: str):
         """Columns are derived before a row is copied, or else in its tile, where work is even."""

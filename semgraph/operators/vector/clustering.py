@@ -10,7 +10,7 @@ are too many to meet all at once, are left to ``regions``.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -34,7 +34,7 @@ from semgraph.functions.matrices import (
 )
 from semgraph.functions.vectors import is_nonzero, norm
 from semgraph.model import MAX_K, VECTOR_KEY
-from semgraph.operators.blocks import Side, Tiling, sum_vectors
+from semgraph.operators.blocks import Combiner, Side, Tiling, sum_vectors
 from semgraph.operators.keyed import first_row, join_facts, running, top_rows
 from semgraph.operators.vector.knn import nearest
 from semgraph.operators.vector.search import self_queries
@@ -91,12 +91,13 @@ def meet_cells(
     cells: DataFrame,
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    combine: Combiner = iter,
 ) -> DataFrame:
     """Run ``kernel(block, cells of its namespace)``.
 
     Where a namespace has several blocks, they stay in place and the cells go once to each executor.
     """
-    tiling = Tiling(Side(cells), blocks, ["db_id"], shared_bytes=CENTRE_BYTES)
+    tiling = Tiling(Side(cells), blocks, ["db_id"], shared_bytes=CENTRE_BYTES, combine=combine)
     return tiling.apply(lambda known, block: kernel(block, known), schema)
 
 
@@ -122,11 +123,13 @@ def _with_cells(block: pa.Table, units: UnitRows, labels: np.ndarray, cells: pa.
 
 def cluster_in_blocks(vectors: DataFrame, recall: float) -> Clustering:
     """The first member of each cell carries the cell's own columns, so one pass yields both."""
+
+    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _by_cell(_cluster_block(pa.Table.from_batches(batches).combine_chunks(), recall))
+
     carried = StructType.fromDDL("size bigint, centre array<float>, probes array<int>")
-    rows = vectors.selectExpr("*", _DRAW).groupBy("db_id").applyInArrow(
-        lambda block: _cluster_block(block, recall),
-        StructType([*_member_schema(vectors), *carried]),
-    )
+    schema = StructType([*_member_schema(vectors), *carried])
+    rows = vectors.selectExpr("*", _DRAW).groupBy("db_id").applyInArrow(cluster, schema)
     rows = materialize(rows)
     cells = rows.where("size IS NOT NULL").selectExpr(*CELL_COLUMNS)
     return Clustering(cells, rows.drop(*carried.names))
@@ -150,10 +153,16 @@ def _cluster_block(block: pa.Table, recall: float) -> pa.Table:
         .append_column("size", pa.array(np.bincount(labels[usable], minlength=1)).take(led))
         .append_column("centre", to_lists(centres.astype(np.float32)).take(led))
         .append_column("probes", to_lists(np.tile(probes, (len(centres), 1))).take(led))
-        .sort_by([("cell", "ascending"), ("vector_id", "ascending")])
     )
 
 
+def _by_cell(members: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The members in the order of their cells, a few at a time instead of as a sorted copy."""
+    order = pc.sort_indices(members, [("cell", "ascending"), ("vector_id", "ascending")])
+    for part in pieces(len(order)):
+        yield from members.take(order[part]).to_batches()
+
+
 def _learn(units: UnitRows, drawn: np.ndarray, recall: float) -> tuple[np.ndarray, ...]:
     """Labels, centres and probes of vectors in id order; ``drawn`` lists the distinct ones."""
     labels, centres = kmeans(units, units[drawn[: math.ceil(math.sqrt(len(units)))]])
@@ -259,11 +268,15 @@ def trial_hits(members: DataFrame, recall: float) -> DataFrame:
 
 
 def _cell_totals(vectors: DataFrame, cells: DataFrame) -> DataFrame:
-    """One iteration: per cell the sum and number of its vectors, and how many it had before."""
+    """One iteration: per cell the sum and number of its vectors, and how many it had before.
+
+    A task adds up its own sums. A second Python step for that would double the workers of every
+    executor, and they all stay alive and take turns at the blocks of later stages.
+    """
     schema = "db_id string, cell int, sums array<double>"
-    partial = meet_cells(Side(vectors, "vector_id", BLOCK_ROWS), cells, _block_sums, schema)
+    partial = meet_cells(Side(vectors, "vector_id", BLOCK_ROWS), cells, _block_sums, schema, _add_up)
     return materialize(
-        sum_vectors(partial, "sums", combine_first=True).selectExpr(
+        sum_vectors(partial, "sums").selectExpr(
             *CELL_KEY,
             "bigint(sums[0]) AS size",
             "sums[1] AS settled",
@@ -281,3 +294,15 @@ def _block_sums(block: pa.Table, cells: pa.Table) -> pa.Table:
     used, counts = sum_by_label(np.column_stack([np.ones(len(block)), settled]), labels)
     sums = np.hstack([counts, sum_by_label(units, labels)[1]])
     return cells.select(CELL_KEY).take(used).append_column("sums", to_lists(sums))
+
+
+def _add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of ``sums`` per cell. The cells were broadcast, so ``CENTRE_BYTES`` bounds them."""
+    totals = {}
+    for part in parts:
+        cells = zip(*(part[key].to_pylist() for key in CELL_KEY))
+        for cell, sums in zip(cells, to_matrix(part["sums"])):
+            totals[cell] = totals.get(cell, 0) + sums
+    if totals:
+        columns = [*map(list, zip(*totals)), to_lists(np.stack([*totals.values()]))]
+        yield pa.record_batch(columns, schema=part.schema)

@@ -132,8 +132,12 @@ def _by_vector(hits: pa.Table, columns: np.ndarray, stored: pa.Table) -> pa.Tabl
     fields = [column.combine_chunks() for column in listed.columns]
     entries = pa.StructArray.from_arrays(fields, listed.column_names)
     lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), entries)
-    own = {c: stored[c].take(shown if c == "embedding" else distinct) for c in stored.column_names}
-    return pa.table(own | {"hits": lists})
+    picks = {name: shown if name == "embedding" else distinct for name in stored.column_names}
+    # Arrow doubles its buffer again and again while it takes lists, so it gets a few at a time.
+    return pa.concat_tables(
+        pa.table({c: stored[c].take(picks[c][part]) for c in picks} | {"hits": lists[part]})
+        for part in pieces(max(len(distinct), 1))
+    )
 
 
 def _best_of_tile(queries: pa.Table, vectors: pa.Table) -> tuple[np.ndarray, ...]:

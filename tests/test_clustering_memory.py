@@ -4,7 +4,7 @@ import pytest
 
 from semgraph.functions.matrices import to_lists
 from semgraph.operators.vector import clustering
-from tests.usage import peak_megabytes
+from tests.usage import peak_megabytes, shuffled
 
 
 @pytest.fixture(scope="module")
@@ -21,3 +21,25 @@ def test_a_block_is_clustered_without_widening_it_whole(block):
 def test_a_block_is_summed_by_cell_without_widening_it_whole(block):
     cells = pa.table({"db_id": ["a", "a"], "cell": [0, 1], "centre": block["embedding"][:2]})
     assert peak_megabytes(lambda: clustering._block_sums(block, cells)) < 10
+
+
+def test_a_block_is_put_in_order_without_a_sorted_copy(block):
+    members = block.append_column("cell", pa.array(np.arange(len(block)) % 7))
+    before, order = pa.total_allocated_bytes(), []
+    for batch in clustering._by_cell(members):
+        assert pa.total_allocated_bytes() - before < block.nbytes / 4
+        order += batch["vector_id"].to_pylist()
+    assert order == sorted(range(len(block)), key=lambda id_: id_ % 7)
+
+
+def test_a_task_adds_up_its_blocks_in_one_python_worker(spark, monkeypatch, capsys):
+    monkeypatch.setattr(clustering, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(clustering, "materialize", lambda rows: rows)
+    axis = "array(float(1 - id % 2), float(id % 2))"
+    vectors = spark.range(0, 100, 1, 2).selectExpr("'a' db_id", "id vector_id", f"{axis} embedding")
+    cells = spark.range(2).selectExpr("'a' AS db_id", "int(id) AS cell", f"{axis} AS centre")
+    totals = clustering._cell_totals(vectors, cells)
+    totals.explain()
+    assert max(stage.count("InArrow") for stage in capsys.readouterr().out.split("Exchange")) == 1
+    assert shuffled(totals, "sums") == 2 * 2
+    assert sorted(totals.collect()) == [("a", 0, 50, 0, [50, 0]), ("a", 1, 50, 0, [0, 50])]
