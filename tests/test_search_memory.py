@@ -34,3 +34,13 @@ def test_an_embedding_leaves_a_tile_once_however_often_it_is_hit(spark, monkeypa
         (asker, id_): [1, id_] if asker < 30 else None for asker in range(40) for id_ in range(2)
     }
     assert returned[0].count() == 2
+
+
+def test_the_hits_of_many_cells_do_not_pile_up():
+    values, ids = np.random.default_rng(0).normal(size=(2048, 16)), np.arange(2048)
+    vectors = pa.table({"vector_id": ids, "cell": ids % 64, "embedding": to_lists(values)})
+    cells = to_lists(np.tile(np.arange(64), (2048, 1)))
+    queries = pa.table({"k": 1 + ids % 20, "query_vector": to_lists(values), "cells": cells})
+    exact, found = knn._best_of_tile(queries.drop_columns("cells"), vectors), []
+    assert peak_megabytes(lambda: found.extend(knn._best_of_tile(queries, vectors))) < 8
+    assert np.array_equal(found, exact)
