@@ -74,9 +74,12 @@ def needs_recheck(wanted: Any) -> bool:
 
 
 def match_matrix(
-    filters: Sequence[str | None], documents: Sequence[str | None], listed: pa.Array | None = None
+    filters: Sequence[str | None],
+    documents: Sequence[str | None],
+    listed: pa.Array | None = None,
+    packed: bool = False,
 ) -> np.ndarray:
-    """For each filter, which of the documents contain it.
+    """For each filter, which of the documents contain it; if ``packed``, as ``np.packbits`` does.
 
     A document whose terms are ``listed`` is parsed only if it has all of a filter that they cannot
     decide.
@@ -89,16 +92,16 @@ def match_matrix(
     for number in np.flatnonzero(listed.is_null()) if any(wanted) else ():
         for term in terms(parse(documents[number]), within=paths):
             holders[term].add(number)
-    matches = np.zeros((len(filters), len(documents)), dtype=bool)
-    for row, value, needed in zip(matches, wanted, needs):
-        if value == {}:
-            row[:] = True
-            continue
-        found = set.intersection(*(holders[term] for term in needed))
-        if needs_recheck(value):
-            found = [number for number in found if contains(parse(documents[number]), value)]
-        row[list(found)] = True
-    return matches
+    matches = np.empty((len(filters), (len(documents) + 7) // 8), np.uint8)
+    for bits, value, needed in zip(matches, wanted, needs):
+        row = np.full(len(documents), value == {})
+        if value != {}:
+            found = set.intersection(*(holders[term] for term in needed))
+            if needs_recheck(value):
+                found = [number for number in found if contains(parse(documents[number]), value)]
+            row[list(found)] = True
+        bits[:] = np.packbits(row)
+    return matches if packed else np.unpackbits(matches, axis=1, count=len(documents)).view(bool)
 
 
 def document_terms(column: str) -> Column:

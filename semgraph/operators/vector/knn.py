@@ -219,8 +219,9 @@ def _rules(queries: pa.Table, vectors: pa.Table) -> Iterator[Rule]:
         filters = pc.unique(queries["metadata_filter"])
         which = pc.index_in(queries["metadata_filter"], filters).to_numpy()
         documents, terms = vectors["metadata"].to_pylist(), vectors["terms"].combine_chunks()
-        passes = match_matrix(filters.to_pylist(), documents, terms)
-        yield lambda rows, columns: ~passes[np.ix_(which[rows], columns)]
+        passes = match_matrix(filters.to_pylist(), documents, terms, packed=True)
+        bits = (128 >> np.arange(len(vectors)) % 8).astype(np.uint8)
+        yield lambda rows, columns: (passes[np.ix_(which[rows], columns // 8)] & bits[columns]) == 0
     if given("exclude_id"):
         ids = vectors["vector_id"].combine_chunks()
         own = pc.index_in(ids, ids).to_numpy()

@@ -1,6 +1,9 @@
+import json
+
 import numpy as np
 import pyarrow as pa
 
+from semgraph.functions.containment import terms
 from semgraph.functions.matrices import to_lists, unit_rows
 from semgraph.operators.blocks import Tiling
 from semgraph.operators.vector import knn
@@ -44,3 +47,16 @@ def test_the_hits_of_many_cells_do_not_pile_up():
     exact, found = knn._best_of_tile(queries.drop_columns("cells"), vectors), []
     assert peak_megabytes(lambda: found.extend(knn._best_of_tile(queries, vectors))) < 8
     assert np.array_equal(found, exact)
+
+
+def test_many_different_filters_take_a_bit_per_vector():
+    ids = np.arange(6001)
+    owners = [{"owner": f"o{id_}"} for id_ in ids]
+    texts, listed = [*map(json.dumps, owners)], [[*terms(owner)] for owner in owners]
+    values = to_lists(np.ones((len(ids), 2)))
+    stored = {"vector_id": ids, "embedding": values, "metadata": texts, "terms": listed}
+    asked = {"k": np.full(len(ids), 2), "query_vector": values, "metadata_filter": texts}
+    vectors = pa.table(stored | {"cell": ids % 50})
+    queries = pa.table(asked | {"cells": to_lists(ids[:, None] % 50)})
+    assert np.array_equal(knn._best_of_tile(queries, vectors)[:2], [ids, ids])
+    assert peak_megabytes(lambda: knn._best_of_tile(queries, vectors)) < 20
