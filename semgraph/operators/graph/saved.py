@@ -10,9 +10,10 @@ Besides its own ``surroundings``, a saved graph serves ``neighbors``, ``shortest
 batches choose their landmarks without counting edges.
 """
 
+import math
 import uuid
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from semgraph.model import ENTITY, ENTITY_KEY, Graph
 from semgraph.operators.graph.landmarks import find_landmarks, hub_degrees
 from semgraph.operators.graph.traversal import reach_from, trail_searches, walk_trails, with_depth
-from semgraph.operators.graph.walks import STEP_KEY, Adjacency, both_ways, lane
+from semgraph.operators.graph.walks import Adjacency, both_ways, lane
 from semgraph.operators.keyed import join_facts
 from semgraph.runtime import Measured, concurrently, measure
 from semgraph.sources.shelves import Shelves
@@ -59,7 +60,9 @@ class SavedGraph(Adjacency):
         """Lay out a graph in place of whichever the folder holds, as one commit."""
         spark, place = folder.spark, f"adjacency/{uuid.uuid4().hex}"
         most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets = max(graph.edges.count() // BUCKET_EDGES, spark.sparkContext.defaultParallelism)
+        # A hop is one task per bucket, and a last wave of a few tasks takes as long as a full one.
+        cores = spark.sparkContext.defaultParallelism
+        buckets = cores * max(math.ceil(graph.edges.count() // BUCKET_EDGES / cores), 1)
         tables, buckets = _laid_out(graph), min(buckets, most)
         paths = {name: f"{folder.path}/{place}/{name}" for name in tables}
         concurrently(spark, *(partial(Shelves.write, tables[n], paths[n], buckets) for n in tables))
@@ -92,13 +95,23 @@ class SavedGraph(Adjacency):
     def undirected(self) -> "SavedSteps":
         return SavedSteps(self)
 
+    def runs_at(self, probes: Measured) -> Measured:
+        """At least the long runs of each probe's ``shelf``: all of them, if they are few."""
+        if self._all_runs.is_small:
+            return self._all_runs
+        places = Measured(probes.rows.select("shelf").distinct(), probes.size)
+        return measure(self.runs.meet(places))
+
+    @cached_property
+    def _all_runs(self) -> Measured:
+        return measure(self.runs.rows)
+
     def starts(self, searches: Measured) -> DataFrame:
         return self.ids.meet(searches.project("*", _ID_SHELF)).drop("shelf", *ENTITY_KEY)
 
     def only_entities(self, rows: DataFrame, column: str) -> DataFrame:
-        given = measure(rows)
-        keys = self._records(given, column).where("is_entity").select(column)
-        return join_facts(given.rows, keys, [column], spread_by=", ".join(rows.columns))
+        given = measure(rows).project(f"{column} AS shelf", "struct(*) AS given")
+        return self.vertices.attach(given, "given").where("is_entity").select("given.*")
 
     def around(self, db_id: str, entity_id: str, op: str = "neighbors", **asked: Any) -> DataFrame:
         """The ``surroundings`` for one request, which may give any column of ``graph_requests``."""
@@ -174,14 +187,11 @@ class SavedSteps:
         in_lane = f"lane IN ({lane('NULL', way)}, {lane('label', way)})"
         sent = walkers.project("*", "node AS shelf")
         if self.graph.runs:
-            places = Measured(sent.rows.select("shelf", *STEP_KEY).distinct(), sent.size)
-            runs = self.graph.runs.meet(places).where(in_lane)
-            runs = measure(runs.selectExpr(*STEP_KEY, "parts", _RUN))
-            if not runs.is_empty:
-                copies = walkers.rows.join(runs.for_join, STEP_KEY)
-                copies = copies.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
-                shelf = "xxhash64(node, run, part) AS shelf"
-                sent = sent.union(measure(copies.selectExpr(*walkers.rows.columns, shelf)))
+            copies = sent.rows.join(self.graph.runs_at(sent).for_join, "shelf").where(in_lane)
+            copies = copies.selectExpr("*", _RUN, "explode(sequence(0L, parts - 1)) AS part")
+            shelf = "xxhash64(node, run, part) AS shelf"
+            copies = measure(copies.selectExpr(*walkers.rows.columns, shelf))
+            sent = sent if copies.is_empty else sent.union(copies)
         # Shelves of runs may coincide. A second equality would make Spark shuffle the steps.
         return self.graph.steps.meet(sent).where(f"(tail ^ node) = 0 AND {in_lane}")
 

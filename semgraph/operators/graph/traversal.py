@@ -128,8 +128,13 @@ def reach_from(seeds: DataFrame, steps: Walkable, landmarks: Measured | None = N
     shared = landmarks is not None and not landmarks.is_empty
     radius = F.expr("int(depth DIV 2)" if shared else "depth")
     walkers = seeds.withColumns({"longest": F.col("depth"), "depth": radius})
-    reached = explore(walkers, steps, track=1, subsets=[near, far])
-    around = explore_sharing(seeds, steps, landmarks) if shared else reached.rows
+    tracking = partial(explore, walkers, steps, track=1, subsets=[near, far])
+    if shared:
+        sharing = partial(explore_sharing, seeds, steps, landmarks)
+        reached, around = concurrently(seeds.sparkSession, tracking, sharing)
+    else:
+        reached = tracking()
+        around = reached.rows
     ends = "explode(array(nvl(node_0, node), nvl(far.node_0, next))) AS node_key"
     returned = (
         closed_trails(reached.where(near), reached.where(far), steps)

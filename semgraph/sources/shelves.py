@@ -7,15 +7,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from semgraph.runtime import Measured
+from semgraph.operators.keyed import join_facts
+from semgraph.runtime import PUSHDOWN_BYTES, Measured, measure
 from semgraph.sources.files import qualified
 
+# Up to this measured size of probes per bucket, their distinct shelves fit a task's hash table.
+HASHED_BYTES = 256 << 20
+# A shelf with more probes than this is copied to them, lest one task get them all.
+CROWD = 1 << 18
+
 
 @dataclass(frozen=True)
 class Shelves:
     """A bucketed Parquet table with one file per bucket, sorted by ``shelf``."""
 
     rows: DataFrame
+    buckets: int
 
     @staticmethod
     def write(rows: DataFrame, path: str, buckets: int) -> None:
@@ -32,12 +39,41 @@ class Shelves:
             spark.sql(f"""CREATE TABLE {name} ({schema}) USING parquet
                 CLUSTERED BY (shelf) SORTED BY (shelf) INTO {buckets} BUCKETS
                 LOCATION '{location}'""")
-            return cls(spark.table(name))
+            return cls(spark.table(name), buckets)
 
     def meet(self, probes: Measured) -> DataFrame:
-        """Join on ``shelf``. Only the probes move, and very few open only their own buckets."""
-        moving = probes.for_join if probes.is_small else probes.rows.hint("merge")
-        return probes.prune(self.rows, "shelf").join(moving, "shelf")
+        """Join on ``shelf``. Only the probes move, and very few open only their own buckets.
+
+        Probes that are too many to broadcast are merged with the table. Spark sorts it anew for
+        that, so it is first narrowed to the shelves that they visit.
+        """
+        rows = probes.prune(self.rows, "shelf")
+        if probes.is_small:
+            return rows.join(probes.for_join, "shelf")
+        if PUSHDOWN_BYTES < probes.size <= HASHED_BYTES * self.buckets:
+            visited = self._dealt(probes.rows.select("shelf").distinct())
+            rows = rows.join(visited.hint("shuffle_hash"), "shelf", "left_semi")
+        return rows.join(self._dealt(probes.rows).hint("merge"), "shelf")
+
+    def attach(self, probes: Measured, spread_by: str) -> DataFrame:
+        """Join a table with one row per shelf to probes, any number of which may share a shelf.
+
+        The probes of a crowded shelf stay spread over the tasks, by the SQL ``spread_by``.
+        """
+        if probes.is_small:
+            return self.meet(probes)
+        counts = probes.rows.groupBy("shelf").count()
+        crowded = measure(counts.where(f"count > {CROWD}").select("shelf"))
+        others = self._dealt(probes.without(crowded, "shelf").rows)
+        met = self.rows.join(others.hint("merge"), "shelf")
+        if crowded.is_empty:
+            return met
+        crowds = join_facts(probes.rows, self.meet(crowded), ["shelf"], spread_by=spread_by)
+        return met.unionByName(crowds)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """One partition per bucket. If the rows had more, Spark would shuffle the table to them."""
+        return rows.repartition(self.buckets, "shelf")
 
 
 @contextmanager

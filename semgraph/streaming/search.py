@@ -7,6 +7,7 @@ it arrives. Every batch appends to ``answers``, and one of searches also to ``re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from semgraph.model import DIMENSION, Screened
@@ -44,6 +45,8 @@ def serve_hybrid(
     """Answer the 'hybrid' requests."""
 
     def answer(batch: DataFrame) -> Screened:
+        # Answers have no embeddings, so none need travel with the candidates of every tile.
+        batch = batch.withColumn("include_vector", F.lit(False))
         hits, refused = hybrid_search(batch, graph, vectors, tables, dim=dim)
         return Screened(hits.selectExpr(*HIT_COLUMNS, "neighbor_keys"), refused)
 

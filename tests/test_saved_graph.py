@@ -12,6 +12,7 @@ from semgraph.plans.sql import statements
 from semgraph.sources.tables import Tables, from_rows
 from semgraph.sources.versions import VersionedFolder
 from tests.comparison import assert_same_table, run_statement
+from tests.usage import shuffled
 
 LEAVES = range(2, 302)
 
@@ -93,3 +94,30 @@ def test_a_hop_neither_shuffles_nor_checkpoints_the_edges(spark, star, capsys, n
     assert {*above_edges} <= {"Sort", "Project", "Filter", "ColumnarToRow"}
     assert all("/steps/" in name for name in moved.inputFiles()) and moved.inputFiles()
     assert sorted(step.next for step in moved.collect()) == [1, *LEAVES]
+
+
+def test_many_walkers_sort_only_the_steps_that_they_visit(spark, star, capsys, nothing_is_small):
+    walkers = spark.range(3000).selectExpr("id", "2 + id % 3 AS node", "'' AS lane")
+    moved = SavedSteps(star).follow(runtime.measure(walkers))
+    operators = re.findall(r"- (?:\*\(\d+\) )?(\w+)", final_plan(moved, capsys))
+    below_sort = operators[operators.index("Sort") : operators.index("FileScan")]
+    assert "ShuffledHashJoin" in below_sort and shuffled(moved, "edge_key") == 0
+    assert sorted((step.id, step.next) for step in moved.collect()) == [(n, 0) for n in range(3000)]
+
+
+def test_a_crowd_at_one_vertex_is_not_sent_to_its_shelf(spark, star, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr("semgraph.sources.shelves.CROWD", 100)
+    rows = spark.range(3000).selectExpr("id", "IF(id < 400, nullif(id, 399), 0) AS vertex")
+    kept = star.only_entities(rows, "vertex")
+    assert shuffled(kept, "shelf") < 400
+    assert sorted(row.id for row in kept.collect()) == [0, *LEAVES, *range(400, 3000)]
+
+
+def test_the_buckets_fill_whole_waves_of_tasks(spark, awkward, monkeypatch):
+    graph, folder = Tables(spark, awkward).graph, VersionedFolder(spark)
+    cores = spark.sparkContext.defaultParallelism
+    edges = [{"edge_key": key, "src": 0, "dst": key, "label": "IN"} for key in range(cores + 1)]
+    monkeypatch.setattr(saved, "BUCKET_EDGES", 1)
+    many = SavedGraph.save(folder, Graph(graph.nodes, from_rows(spark, "kg_edges", edges)))
+    assert many.steps.buckets == 2 * cores
