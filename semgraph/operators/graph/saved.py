@@ -134,18 +134,12 @@ class SavedGraph(Adjacency):
         routes = partial(self._trails, walks), partial(self._neighbors, asks)
         found = DataFrame.unionByName(*concurrently(requests.sparkSession, *routes), True)
         found = measure(found.withColumn("shelf", F.element_at("node_keys", -1)))
-        records = self._records(found, "shelf")
         return (
-            join_facts(found.rows, records, ["shelf"], spread_by="request_id, edge_keys")
+            self.vertices.attach(found, spread_by="request_id, edge_keys")
             .where("is_entity OR op = 'subgraph'")
             .select("request_id", "op", "hops", "node_keys", "edge_keys", "labels", *_RECORD)
         )
 
-    def _records(self, keys: Measured, column: str) -> DataFrame:
-        """The vertices that ``column`` names, each once."""
-        wanted = keys.rows.select(F.col(column).alias("shelf")).distinct()
-        return self.vertices.meet(Measured(wanted, keys.size)).withColumnRenamed("shelf", column)
-
     def _neighbors(self, asks: DataFrame) -> DataFrame:
         own_lane = lane("nullif(relation, '')") + " AS lane"
         searches = measure(asks.selectExpr("request_id AS search", *ENTITY_KEY, "depth", own_lane))

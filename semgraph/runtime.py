@@ -186,6 +186,9 @@ def _column_bytes(column: T.StructField) -> str:
         return f"8L + coalesce(octet_length({name}), 0)"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"16L + 8L * coalesce(array_size({name}), 0)"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StringType):
+        letters = f"octet_length(concat_ws('', {name}))"
+        return f"16L + 8L * coalesce(array_size({name}), 0) + 2L * {letters}"
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
         return f"16L + 2L * coalesce(octet_length(to_json({name})), 0)"
     return "8L"

@@ -65,3 +65,9 @@ def test_a_lost_observation_is_made_up_from_the_checkpoint(spark, monkeypatch, c
     monkeypatch.setattr(runtime, "OBSERVATION_SECONDS", 0.2)
     monkeypatch.setattr(frame, "observe", observe_in_vain)
     assert figures() == observed
+
+
+def test_lists_of_strings_are_sized_without_spelling_them_as_json(spark):
+    rows = spark.sql("VALUES (array('abc', NULL, 'é')), (array()), (NULL) AS lists(labels)")
+    assert "to_json" not in runtime.row_bytes(rows)
+    assert runtime.measure(rows).size == 3 * 16 + 3 * 8 + 2 * 5

@@ -121,3 +121,11 @@ def test_the_buckets_fill_whole_waves_of_tasks(spark, awkward, monkeypatch):
     monkeypatch.setattr(saved, "BUCKET_EDGES", 1)
     many = SavedGraph.save(folder, Graph(graph.nodes, from_rows(spark, "kg_edges", edges)))
     assert many.steps.buckets == 2 * cores
+
+
+def test_many_answers_get_their_records_where_those_lie(star, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 5000)
+    answers = star.around("d", "e0")
+    assert shuffled(answers, "description") == 0
+    assert answers.inputFiles() and all("/vertices/" in name for name in answers.inputFiles())
+    assert sorted(row.entity_id for row in answers.collect()) == sorted(f"e{k}" for k in LEAVES)
