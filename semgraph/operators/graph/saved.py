@@ -187,7 +187,7 @@ class SavedSteps:
             copies = measure(copies.selectExpr(*walkers.rows.columns, shelf))
             sent = sent if copies.is_empty else sent.union(copies)
         # Shelves of runs may coincide. A second equality would make Spark shuffle the steps.
-        return self.graph.steps.meet(sent).where(f"(tail ^ node) = 0 AND {in_lane}")
+        return self.graph.steps.meet(sent, sparse=True).where(f"(tail ^ node) = 0 AND {in_lane}")
 
 
 def _laid_out(graph: Graph) -> dict[str, DataFrame]:

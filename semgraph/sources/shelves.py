@@ -41,16 +41,16 @@ class Shelves:
                 LOCATION '{location}'""")
             return cls(spark.table(name), buckets)
 
-    def meet(self, probes: Measured) -> DataFrame:
+    def meet(self, probes: Measured, sparse: bool = False) -> DataFrame:
         """Join on ``shelf``. Only the probes move, and very few open only their own buckets.
 
         Probes that are too many to broadcast are merged with the table. Spark sorts it anew for
-        that, so it is first narrowed to the shelves that they visit.
+        that, so for ``sparse`` probes it is first narrowed to the shelves that they visit.
         """
         rows = probes.prune(self.rows, "shelf")
         if probes.is_small:
             return rows.join(probes.for_join, "shelf")
-        if PUSHDOWN_BYTES < probes.size <= HASHED_BYTES * self.buckets:
+        if sparse and PUSHDOWN_BYTES < probes.size <= HASHED_BYTES * self.buckets:
             visited = self._dealt(probes.rows.select("shelf").distinct())
             rows = rows.join(visited.hint("shuffle_hash"), "shelf", "left_semi")
         return rows.join(self._dealt(probes.rows).hint("merge"), "shelf")
